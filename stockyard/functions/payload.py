@@ -1,49 +1,50 @@
 """Reading loosely typed JSON records against a declared list of keys.
 
-Producers send `5`, `"5"`, `null` or nothing at all for the same key, and the rules tell these apart.
-`from_json` alone cannot: it gives null for a missing key and for a JSON null, and respells `1.50` as
-`1.5`. So bare literals are first turned into strings with a marker in front; every declared key is then
-read as a string that still shows what the producer wrote.
+Producers send `5`, `"5"`, `null` or nothing at all for the same key, and the rules tell these apart. So
+each declared key is read as a variant, which remembers its JSON type, and `Field` converts it on demand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from stockyard.functions.clock import MICROS
+from stockyard.functions.evaluation import bind, computed_once
 
 RECORD = "record"
 
-# A Unicode noncharacter: reserved for use inside a program, so it does not occur in interchanged text.
+# Parsing respells `1.50` as `1.5`, but a number that serves as an id or tag must stay as written. Such
+# numbers are quoted beforehand and flagged with a Unicode noncharacter, which no real text contains.
 _MARK = "\ufdd0"
-_NULL = f"{_MARK}null"
-_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
-_LITERAL = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null|NaN|-?Infinity"
-_NEXT_LITERAL = rf"\G((?:{_STRING}|[\s,:\[\]{{}}])*+)({_LITERAL})(?=\s*[,\]}}])"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_NUMERIC = rf"\A{_MARK}?\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
-_ISO_TIME = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_RESPELLED_NUMBER = r":\s*+(-?(?:0|[1-9]\d*+)(?:\.\d*0|(?:\.\d++)?[eE][+-]?\d++)|-0)(?=\s*[,}])"
+
+_NUMERIC = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
+_DATE, _CLOCK, _ZONE = r"\A\d{4}-\d\d-\d\d", r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?", r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _YEAR_1 = -62_135_596_800
 _YEAR_10000 = 253_402_300_800
 
 
 def parse_records(rows: DataFrame, column: str, keys: Iterable[str]) -> DataFrame:
     """Add `record`, holding the given top-level keys; it is null unless the text is one JSON object."""
-    schema = StructType([StructField(key, StringType()) for key in dict.fromkeys([*keys, _MARK])])
-    # The parser stops after the first value. A closing element that it must reach exposes trailing text.
-    listed = F.concat(F.lit("["), _marked(F.col(column)), F.lit(f',{{"{_MARK}":""}}]'))
-    slots = StructType([StructField(_slot(key), StringType()) for key in schema.names])
-    # Filters cannot be pushed through a generator, which keeps them from repeating the parse.
-    parsed = F.explode(F.array(F.from_json(listed, ArrayType(schema), _STRICT)))
+    keys = dict.fromkeys([*keys, _MARK])
+    schema = ArrayType(StructType([StructField(key, VariantType()) for key in keys]))
+
+    def listed(text: Column) -> Column:
+        # Parsers stop after the first value. A closing element that they must reach exposes trailing text.
+        return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":0}}]'))
+
+    marked = F.regexp_replace(column, _RESPELLED_NUMBER, f':"{_MARK}$1"')
+    parsed = F.coalesce(F.try_parse_json(listed(marked)).try_cast(schema), _parse_slowly(listed(F.col(column)), schema))
     values = F.col(RECORD)
-    complete = (F.size(values) == 2) & F.get(values, 1)[_MARK].isNotNull()
-    return rows.withColumn(RECORD, parsed).withColumn(RECORD, F.when(complete, F.get(values, 0).cast(slots)))
+    is_complete = (F.size(values) == 2) & F.get(values, 1)[_MARK].isNotNull()
+    record = F.get(values, 0).cast(StructType([StructField(_slot(key), VariantType()) for key in keys]))
+    return rows.withColumn(RECORD, computed_once(parsed)).withColumn(RECORD, F.when(is_complete, record))
 
 
 def is_record() -> Column:
@@ -55,64 +56,63 @@ def field(key: str) -> Field:
     return Field(F.col(RECORD)[_slot(key)])
 
 
-def first_text(*keys: str, default: str | None = None) -> Column:
+def first_text(*keys: str, default: str) -> Column:
     """The text of the first key that is present and not null; an empty text counts."""
     return F.coalesce(*[field(key).text for key in keys], F.lit(default))
 
 
-def all_entries(json_object: Column) -> Column:
-    """`Field.entries` for a whole JSON object, whatever its keys."""
-    return Field(_marked(json_object)).entries
-
-
 class Field:
     """The ways to read one JSON value. Each gives null where the value is not of that kind."""
 
-    def __init__(self, token: Column):
-        self.token = token
+    def __init__(self, value: Column):
+        self.value = value
 
     @property
     def exists(self) -> Column:
         """The key is there, even if it holds a JSON null."""
-        return self.token.isNotNull()
+        return self.value.isNotNull()
 
     @property
     def is_present(self) -> Column:
         """The key is there and not null."""
-        return self.exists & (self.token != _NULL)
+        return self.exists & ~F.is_variant_null(self.value)
 
     @property
     def is_set(self) -> Column:
         """The key is there, not null and not empty."""
-        return self.exists & ~self.token.isin(_NULL, "")
+        return F.coalesce(self._string, F.lit("")) != ""
 
-    def equals(self, value: str | bool | float) -> Column:
+    def equals(self, other: str | bool | float) -> Column:
         """Equality without conversion: the number 1, the text "1" and true all differ."""
-        if isinstance(value, bool):
-            return self.token.eqNullSafe(_MARK + str(value).lower())
-        return (self.token if isinstance(value, str) else self.number).eqNullSafe(value)
+        if isinstance(other, bool):
+            return self._string.eqNullSafe(str(other).lower()) & self._is_literal
+        if isinstance(other, str):
+            return self._string.eqNullSafe(other) & ~self._is_literal
+        return self.number.eqNullSafe(other)
 
     @cached_property
     def text(self) -> Column:
         """A string's content, a number or boolean as written, a nested value as JSON."""
-        unmarked = F.regexp_replace(self.token, f'"?{_MARK}([^"]*)"?', "$1")
-        return F.when(~self.token.contains(_MARK), self.token).when(self.token != _NULL, unmarked)
+        return F.replace(self._string, F.lit(_MARK))
 
     @cached_property
     def numeric(self) -> Column:
         """A finite JSON number, or a string that spells one, as a double."""
-        value = self._digits.cast("double")
-        return F.when(F.abs(value) < float("inf"), value)
+        value = self.text.try_cast("double")
+        return F.when(self.text.rlike(_NUMERIC) & (F.abs(value) < float("inf")), value)
 
     @property
     def number(self) -> Column:
         """A finite JSON number as a double; strings do not count."""
         return F.when(self._is_literal, self.numeric)
 
-    def truncated(self, data_type: str, places: int = 0) -> Column:
-        """`numeric` cut toward zero on its decimal digits, so 0.29 stays 0.29; null if it does not fit."""
-        exact = self._digits.try_cast("decimal(38,19)")
-        return F.when(exact < 0, F.ceil(exact, places)).otherwise(F.floor(exact, places)).try_cast(data_type)
+    def whole(self, data_type: str) -> Column:
+        """`numeric` cut toward zero; null if it does not fit the integer type."""
+        return self._decimal("decimal(38,18)").try_cast(data_type)
+
+    def cents(self, data_type: str) -> Column:
+        """`numeric` cut toward zero to cents on its decimal digits, so that 0.29 stays 0.29."""
+        return ((self._decimal("decimal(34,16)") * 100).try_cast("long") * Decimal("0.01")).try_cast(data_type)
 
     @property
     def time(self) -> Column:
@@ -122,51 +122,62 @@ class Field:
     @property
     def lenient_time(self) -> Column:
         """`time`, or epoch seconds sent as a string, to the nearest microsecond."""
-        carry = self.token.rlike(r"\.\d{6}[5-9]").cast("long")
+        carry = self._string.rlike(r"\.\d{6}[5-9]").cast("long")
         return F.coalesce(F.timestamp_micros(F.unix_micros(self._iso_time) + carry), self._epoch_time)
 
     @property
     def entries(self) -> Column:
-        """An object's non-null entries as (key, value) structs, whose values `Field` reads; else empty."""
-        members = F.from_json(self.token, "map<string,string>")
-
-        def listed(found: Column) -> Column:
-            keys = F.filter(F.array_distinct(F.map_keys(found)), lambda key: found[key] != _NULL)
-            return F.transform(keys, lambda key: F.struct(key.alias("key"), found[key].alias("value")))
-
-        return F.coalesce(F.transform(F.array(members), listed)[0], F.array())
+        """An object's non-null entries as a map, whose values `Field` reads; empty for anything else."""
+        members = F.coalesce(self.value.try_cast("map<string,variant>"), F.create_map().cast("map<string,variant>"))
+        return F.map_filter(members, lambda _, value: Field(value).is_present)
 
     @property
     def texts(self) -> Column:
         """A list's elements as text."""
-        elements = F.when(self.token.startswith("["), F.from_json(self.token, "array<string>"))
-        return F.transform(elements, lambda element: Field(element).text)
+        return F.transform(self.value.try_cast("array<variant>"), lambda element: Field(element).text)
+
+    @cached_property
+    def _string(self) -> Column:
+        return self.value.cast("string")
 
     @property
     def _is_literal(self) -> Column:
-        return self.token.startswith(_MARK)
+        return (F.schema_of_variant(self.value) != "STRING") | self._string.startswith(_MARK)
 
-    @cached_property
-    def _digits(self) -> Column:
-        return F.when(self.token.rlike(_NUMERIC), F.replace(self.token, F.lit(_MARK)))
+    def _decimal(self, data_type: str) -> Column:
+        return F.when(self.text.rlike(_NUMERIC), self.text.try_cast(data_type))
 
     @property
     def _epoch_time(self) -> Column:
-        seconds = self._digits.try_cast("decimal(20,6)")
-        in_range = (seconds >= _YEAR_1) & (seconds < _YEAR_10000)
-        return F.timestamp_micros(F.when(in_range, seconds * MICROS).cast("long"))
+        micros = (self._decimal("decimal(18,6)") * MICROS).cast("long")
+        return F.timestamp_micros(F.when(micros.between(_YEAR_1 * MICROS, _YEAR_10000 * MICROS - 1), micros))
 
     @property
     def _iso_time(self) -> Column:
-        text = F.when(self.token.rlike(_ISO_TIME), self.token)
-        # Spell out a missing clock time, seconds and zone; the cast would assume the session's zone.
-        for short, rest in ((r"^.{10}$", "T00:00"), (r"^.{16}(?!:)", ":00"), (r"^.{19}[.\d]*$", "Z")):
-            text = F.regexp_replace(text, short, f"$0{rest}")
-        return text.try_cast("timestamp")
+        """The cast needs seconds before a zone, and assumes the session's zone where there is none."""
+        text = self._string
+        with_seconds = F.regexp_replace(text, "^.{16}(?!:)", "$0:00")
+        in_utc = F.concat(text, F.substr(F.lit("yyyy-MM-ddT00:00:00"), F.length(text) + 1), F.lit("Z"))
+        complete = F.when(text.rlike(rf"{_DATE}{_CLOCK}{_ZONE}\z"), with_seconds)
+        return complete.when(text.rlike(rf"{_DATE}(?:{_CLOCK})?\z"), in_utc).try_cast("timestamp")
+
+
+def all_texts(json_object: Column | str) -> Column:
+    """Every non-null top-level entry of a JSON object as text, whatever its key."""
+
+    def once_each(found: Column) -> Column:
+        keys = F.filter(F.array_distinct(F.map_keys(found)), lambda key: found[key].isNotNull())
+        return F.map_from_entries(F.transform(keys, lambda key: F.struct(key, found[key])))
+
+    return bind(F.from_json(json_object, "map<string,string>"), once_each)
 
 
-def _marked(json_text: Column) -> Column:
-    return F.regexp_replace(json_text, _NEXT_LITERAL, f'$1"{_MARK}$2"')
+def _parse_slowly(json_text: Column, schema: ArrayType) -> Column:
+    """For what the variant parser gives up on: repeated keys, or a mark that fell inside a string."""
+    wrapped = F.concat(F.lit('{"values":'), json_text, F.lit("}"))
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+    parsed = F.from_json(wrapped, StructType().add("values", schema).add("broken", "string"), options)
+    return bind(parsed, lambda result: F.when(result["broken"].isNull(), result["values"]))
 
 
 def _slot(key: str) -> str:

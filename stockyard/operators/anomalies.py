@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType
 
 from stockyard.functions import clock, stats
 from stockyard.functions.classify import BULK_SIZE
+from stockyard.functions.evaluation import bind, computed_once
 from stockyard.functions.text import non_empty
 from stockyard.operators import history
 from stockyard.operators.joins import join_summary
@@ -289,21 +290,19 @@ def as_alerts(scored: DataFrame, *columns: str) -> DataFrame:
 
 def iqr_outliers(events: DataFrame, fence: float = 1.5, min_peers: int = 4) -> DataFrame:
     """Events whose size lies outside the interquartile fences of the same item and action."""
-    sizes = F.sort_array(F.collect_list("size").over(history.peers(*_PATTERN)))
-    with_peers = history.own_rows(history.in_blocks(events).withColumn("sizes", sizes))
+    with_peers = history.in_blocks(events).withColumn("sizes", F.collect_list("size").over(history.peers(*_PATTERN)))
     q1, q3 = F.col("q1"), F.col("q3")
-    # The generator stops the filter below from being rewritten into one sort per mention of a quartile.
-    quartiles = F.transform(
-        F.array("sizes"),
-        lambda ordered: F.struct(_quantile(ordered, 0.25).alias("q1"), _quantile(ordered, 0.75).alias("q3")),
-    )
     return (
-        with_peers.select(
+        history.own_rows(with_peers)
+        .where(F.size("sizes") >= min_peers)
+        .withColumn("sizes", computed_once(F.sort_array("sizes")))
+        .select(
             "partition_no",
             "offset_no",
             *_PATTERN,
             F.col("size").alias("quantity_abs"),
-            F.inline(F.when(F.size("sizes") >= min_peers, quartiles)),
+            _quantile(F.col("sizes"), 0.25).alias("q1"),
+            _quantile(F.col("sizes"), 0.75).alias("q3"),
         )
         .withColumns({"lower_bound": q1 - fence * (q3 - q1), "upper_bound": q3 + fence * (q3 - q1)})
         .where(~F.col("quantity_abs").between(F.col("lower_bound"), F.col("upper_bound")))
@@ -397,12 +396,7 @@ def _most_frequent(values: Column, limit: int) -> Column:
                 ),
             )
 
-        return _bind(F.filter(F.sequence(F.lit(0), F.size(ordered)), differs), runs)
+        return bind(F.filter(F.sequence(F.lit(0), F.size(ordered)), differs), runs)
 
     pairs = F.transform(values, lambda value, i: F.struct(value.alias("value"), i.alias("seen")))
-    return F.slice(F.sort_array(_bind(F.sort_array(pairs), ranked)), 1, limit).value
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
+    return F.slice(F.sort_array(bind(F.sort_array(pairs), ranked)), 1, limit).value

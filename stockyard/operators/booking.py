@@ -19,10 +19,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockyard.operators import booking_fold
@@ -32,6 +35,8 @@ from stockyard.session import checkpoint, local_rows, rows_per_task
 # The fold travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(booking_fold)
 
+POSTING_COLUMNS = ("account", "stored", "change", "floor", "ceiling", "clamp")
+
 # Postings are narrow and every extra slice can cost a pass, so slices are larger than other tasks.
 _TASKS_PER_SLICE = 4
 _BALANCES = "slice int, account string, stored bigint, opening bigint, closing bigint, at_limit boolean"
@@ -67,41 +72,60 @@ def book(
     """
     spark = postings.sparkSession
     limit = rows_per_task(spark) * _TASKS_PER_SLICE
-    postings = checkpoint(postings)
+    fold, postings = _Fold(transaction, order), checkpoint(postings)
     group = F.col(independent_by) if independent_by else F.lit("everything")
     sizes = postings.groupBy(group.alias("_group")).count()
-    total, largest = sizes.select(F.sum("count"), F.max("count")).fillna(0).first()
-    schema = StructType([*postings.withColumn("slice", F.lit(0)).schema, *StructType.fromDDL(_RESULTS)]).toNullable()
-    no_openings = local_rows(spark, [], _BALANCES)
-
-    def fold(sliced: DataFrame, openings: DataFrame, report: Callable, columns: StructType | str) -> DataFrame:
-        slices = sliced.groupBy("slice").cogroup(openings.select("slice", "account", "opening").groupBy("slice"))
-        return slices.applyInArrow(lambda rows, start: report(BookedSlice(rows, start, transaction, order)), columns)
+    is_long = F.col("count") > limit
+    total, in_long_groups = sizes.select(F.sum("count"), F.sum(F.when(is_long, F.col("count")))).fillna(0).first()
 
     def packed(short_histories: DataFrame) -> DataFrame:
-        count = max(math.ceil(2 * total / limit), spark.sparkContext.defaultParallelism)
-        sliced = short_histories.withColumn("slice", F.pmod(F.xxhash64(group), F.lit(count)).cast("int"))
-        return fold(sliced, no_openings, BookedSlice.results, schema).drop("slice")
+        slices = max(math.ceil(2 * (total - in_long_groups) / limit), spark.sparkContext.defaultParallelism)
+        return fold.results(short_histories.withColumn("slice", F.pmod(F.xxhash64(group), F.lit(slices)).cast("int")))
 
-    def settled(long_histories: DataFrame, size: int) -> DataFrame:
-        ranged = long_histories.repartitionByRange(math.ceil(size / limit), group, *transaction)
+    def settled(long_histories: DataFrame) -> DataFrame:
+        ranged = long_histories.repartitionByRange(math.ceil(in_long_groups / limit), group, *transaction)
         sliced = checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
-        narrow = sliced.select("slice", "account", "stored", "change", "floor", "ceiling", "clamp", *transaction, *order)
-        openings = _settle(narrow, no_openings, lambda rows, start: fold(rows, start, BookedSlice.balances, _BALANCES))
-        return fold(sliced, openings, BookedSlice.results, schema).drop("slice")
+        return fold.results(sliced, _true_openings(sliced, fold))
 
-    if largest <= limit:
+    if in_long_groups == 0:
         return packed(postings)
-    if largest == total:
-        return settled(postings, total)
-    long_groups = checkpoint(sizes.where(F.col("count") > limit))
+    if in_long_groups == total:
+        return settled(postings)
+    long_groups = checkpoint(sizes.where(is_long))
     short, long = (postings.join(long_groups, group == F.col("_group"), how) for how in ("left_anti", "left_semi"))
-    return packed(short).unionByName(settled(long, long_groups.select(F.sum("count")).first()[0]))
+    return packed(short).unionByName(settled(long))
+
+
+@dataclass(frozen=True)
+class _Fold:
+    """Books each `slice` of postings from the given opening balances, else from the stored ones."""
+
+    transaction: Sequence[str]
+    order: Sequence[str]
+
+    def results(self, sliced: DataFrame, openings: DataFrame | None = None) -> DataFrame:
+        schema = StructType([*sliced.schema, *StructType.fromDDL(_RESULTS)]).toNullable()
+        return self._apply(sliced, openings, BookedSlice.results, schema).drop("slice")
+
+    def balances(self, sliced: DataFrame, openings: DataFrame | None = None) -> DataFrame:
+        needed = sliced.select("slice", *POSTING_COLUMNS, *self.transaction, *self.order)
+        return self._apply(needed, openings, BookedSlice.balances, StructType.fromDDL(_BALANCES))
+
+    def _apply(self, sliced: DataFrame, openings: DataFrame | None, report: Callable, schema: StructType) -> DataFrame:
+        if openings is None:
+            openings = local_rows(sliced.sparkSession, [], _BALANCES)
+        transaction, order, arrow_schema = self.transaction, self.order, to_arrow_schema(schema)
+
+        def book_slice(rows: pa.Table, start: pa.Table) -> pa.Table:
+            return report(BookedSlice(rows, start, transaction, order)).cast(arrow_schema)
+
+        starts = openings.select("slice", "account", "opening").groupBy("slice")
+        return sliced.groupBy("slice").cogroup(starts).applyInArrow(book_slice, schema)
 
 
-def _settle(sliced: DataFrame, assumed: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """The true opening balance of every account in every slice."""
-    balances = checkpoint(_with_corrections(fold(sliced, assumed)))
+def _true_openings(sliced: DataFrame, fold: _Fold) -> DataFrame:
+    """The opening balance of every account in every slice."""
+    balances = checkpoint(_with_corrections(fold.balances(sliced)))
     while True:
         unsettled = balances.where(F.col("opening") != F.col("corrected")).select("slice")
         if unsettled.isEmpty():
@@ -110,7 +134,7 @@ def _settle(sliced: DataFrame, assumed: DataFrame, fold: Callable[[DataFrame, Da
         unsettled = F.broadcast(unsettled.distinct())
         assumed = balances.join(unsettled, "slice", "left_semi").withColumn("opening", F.col("corrected"))
         kept = balances.join(unsettled, "slice", "left_anti").drop("corrected")
-        rebooked = fold(sliced.join(unsettled, "slice", "left_semi"), assumed)
+        rebooked = fold.balances(sliced.join(unsettled, "slice", "left_semi"), assumed)
         balances = checkpoint(_with_corrections(rebooked.unionByName(kept)))
 
 

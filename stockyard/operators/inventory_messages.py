@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import classify, clock
+from stockyard.functions.evaluation import computed_once
 from stockyard.functions.payload import RECORD, field, is_record, parse_records
 from stockyard.functions.text import all_of
 from stockyard.operators.events import inventory_topic
@@ -37,13 +38,13 @@ def validate(messages: DataFrame) -> DataFrame:
     faults = {
         "malformed": ~is_record(),
         "missing_field": ~all_of(field(key).exists for key in REQUIRED_KEYS),
-        "invalid_action": ~action.token.isin(*classify.STOCK_ACTIONS),
+        "invalid_action": ~action.text.isin(*classify.STOCK_ACTIONS).eqNullSafe(True),
         "invalid_quantity": quantity.numeric.isNull(),
-        "negative_stock_in": action.equals("stock_in") & (quantity.numeric < 0),
+        "negative_stock_in": (action.text == "stock_in") & (quantity.numeric < 0),
         "invalid_price": price.exists & price.numeric.isNull(),
     }
     parsed = parse_records(inventory_topic(messages), "payload", keys)
-    return parsed.withColumn("reject_reason", classify.first_label(faults))
+    return parsed.withColumn("reject_reason", computed_once(classify.first_label(faults)))
 
 
 def accepted(validated: DataFrame) -> DataFrame:

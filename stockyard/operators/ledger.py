@@ -5,24 +5,19 @@ A request has one leg at its location. A transfer has a second leg at its destin
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import classify, clock
 from stockyard.functions.text import any_of
-from stockyard.operators.booking import book, posting
+from stockyard.operators.booking import POSTING_COLUMNS, book, posting
 from stockyard.operators.joins import join_summary
-from stockyard.operators.listing import matching
 from stockyard.operators.ordering import OrderedGroups, has_large_group, min_before, sum_before
 
 MAX_BULK_ROWS = 100
 REQUEST_ORDER = ("requested_at", "request_id")
 PAIR = ("item_id", "location_id")
 
-_POSTING_COLUMNS = ("account", "stored", "change", "floor", "ceiling", "clamp", "failed", "balance_before")
-
 
 def with_own_fault(requests: DataFrame, items: DataFrame, locations: DataFrame) -> DataFrame:
     """Add `own_fault`: the first thing wrong with a request taken by itself, or null."""
@@ -229,18 +224,8 @@ def utilization(booked_legs: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def movement_listing(
-    booked: DataFrame,
-    items: DataFrame,
-    locations: DataFrame,
-    item_id: str | None = None,
-    location_id: str | None = None,
-    action: str | None = None,
-    first_date: date | str | None = None,
-    last_date: date | str | None = None,
-) -> DataFrame:
-    """The `movements` that pass the filters, with item name, zone and `risk_score`."""
-    wanted = matching({"item_id": item_id, "location_id": location_id, "action": action})
+def with_risk(booked: DataFrame, items: DataFrame, locations: DataFrame) -> DataFrame:
+    """`movements` with their item's name, their zone and their `risk_score`."""
     factors = classify.risk_factors(
         F.col("is_high_value"),
         F.abs("quantity") >= classify.LARGE_MOVEMENT,
@@ -248,8 +233,7 @@ def movement_listing(
         F.col("is_perishable"),
     )
     return (
-        booked.where(wanted & clock.date_within("requested_at", first_date, last_date))
-        .join(items, "item_id")
+        booked.join(items, "item_id")
         .join(locations, "location_id")
         .select(
             "request_id",
@@ -269,4 +253,4 @@ def movement_listing(
 def _with_balances(postings: DataFrame) -> DataFrame:
     before = F.col("balance_before")
     balances = {"previous_quantity": before, "new_quantity": before + F.col("change")}
-    return postings.withColumns(balances).drop(*_POSTING_COLUMNS)
+    return postings.withColumns(balances).drop(*POSTING_COLUMNS, "failed", "balance_before")

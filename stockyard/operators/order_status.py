@@ -66,12 +66,9 @@ def outcomes(requests: DataFrame, orders_with_path: DataFrame) -> DataFrame:
 def orders_after(orders_with_path: DataFrame) -> DataFrame:
     """The orders with their final status and shipping date, and the steps added to `status_history`."""
     path = F.col("path")
-    updates = {
-        "status": F.coalesce(_last(path).new_status, "status"),
-        "shipped_date": _shipped_date(path),
-        "status_history": F.concat("status_history", _history_entries()),
-    }
-    return orders_with_path.withColumns(updates).drop("path")
+    final = {"status": F.coalesce(_last(path).new_status, "status"), "shipped_date": _shipped_date(path)}
+    with_history = orders_with_path.withColumn("status_history", F.concat("status_history", _history_entries()))
+    return with_history.withColumns(final).drop("path")
 
 
 def history_rows(orders_with_path: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.classify import first_label
+from stockyard.functions.evaluation import computed_once
 from stockyard.functions.payload import field, is_record, parse_records
 from stockyard.operators.events import POSITION
 
@@ -30,7 +31,7 @@ def route(messages: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
     targets = {"timeseries": F.lit("points"), "search": _search_index(), "warehouse": _warehouse_table(record_type)}
     return (
         parse_records(messages, "payload", (*_KEYS, *keys))
-        .withColumn("record_type", F.when(is_record(), _record_type()))
+        .withColumn("record_type", computed_once(F.when(is_record(), _record_type())))
         .withColumns({store: F.when(record_type.isin(*types), targets[store]) for store, types in STORES.items()})
     )
 
@@ -40,26 +41,30 @@ def deliveries(routed: DataFrame) -> DataFrame:
     return routed.unpivot([*POSITION, "record_type"], [*STORES], "store", "target").where("target IS NOT NULL")
 
 
-def _lower(key: str) -> Column:
-    return F.lower(field(key).token)
+def _mentions(key: str, word: str) -> Column:
+    return field(key).text.rlike(f"(?i){word}")
+
+
+def _is_one_of(key: str, *words: str) -> Column:
+    return field(key).text.rlike(rf"(?i)\A(?:{'|'.join(words)})\z")
 
 
 def _record_type() -> Column:
     kinds = {
         "metrics": field("metric_name").is_present | field("measurement").is_present,
-        "alerts": _lower("event_type").contains("alert") | field("severity").is_set,
-        "aggregated": _lower("data_type").contains("aggregated"),
-        "performance": _lower("source").contains("performance"),
+        "alerts": _mentions("event_type", "alert") | field("severity").is_set,
+        "aggregated": _mentions("data_type", "aggregated"),
+        "performance": _mentions("source", "performance"),
         "logs": field("level").is_set | field("message").is_set,
     }
     return first_label(kinds, "events")
 
 
 def _search_index() -> Column:
-    event_type = _lower("event_type")
+    is_error = _is_one_of("level", "error", "critical")
     indices = {
-        "alerts": (event_type == "alert") | _lower("level").isin("error", "critical") | field("alert").is_present,
-        "audit": (event_type == "audit") | _lower("source").contains("audit"),
+        "alerts": _is_one_of("event_type", "alert") | is_error | field("alert").is_present,
+        "audit": _is_one_of("event_type", "audit") | _mentions("source", "audit"),
     }
     return first_label(indices, "logs")
 
@@ -67,7 +72,7 @@ def _search_index() -> Column:
 def _warehouse_table(record_type: Column) -> Column:
     tables = {
         "alert_events": record_type == "alerts",
-        "performance_metrics": _lower("event_type").contains("metric"),
+        "performance_metrics": _mentions("event_type", "metric"),
         "inventory_metrics": record_type == "aggregated",
     }
     return first_label(tables, "raw_events")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import clock
-from stockyard.functions.payload import Field, all_entries, field, first_text
+from stockyard.functions.payload import Field, all_texts, field, first_text
 from stockyard.functions.text import non_empty
 from stockyard.operators.events import POSITION
 from stockyard.operators.ordering import top_rows
@@ -114,9 +114,9 @@ def event_rows(records: DataFrame) -> DataFrame:
         _month("event_time"),
         first_text("event_type", default="unknown").alias("event_type"),
         *_copied(_EVENT_ORIGIN),
-        F.coalesce(field("quantity").truncated("int"), F.lit(0)).alias("quantity"),
+        F.coalesce(field("quantity").whole("int"), F.lit(0)).alias("quantity"),
         *_copied(_EVENT_SUBJECT),
-        F.coalesce(field("order_value").truncated("decimal(18,2)", places=2), F.lit(0)).alias("order_value"),
+        F.coalesce(field("order_value").cents("decimal(18,2)"), F.lit(0)).alias("order_value"),
         *_copied(_EVENT_SHIPMENT),
         F.col("payload").alias("raw_data"),
     )
@@ -143,10 +143,10 @@ def performance_rows(records: DataFrame) -> DataFrame:
         _record_time(field("timestamp")).alias("event_time"),
         *[text[name] for name in ("metric_name", "metric_type", "service_name")],
         F.coalesce(field("value").numeric, F.lit(0.0)).alias("metric_value"),
-        F.coalesce(field("count").truncated("bigint"), F.lit(1)).alias("sample_count"),
+        F.coalesce(field("count").whole("bigint"), F.lit(1)).alias("sample_count"),
         _pairs(field("labels").entries).alias("labels"),
         field("duration_ms").numeric.alias("duration_ms"),
-        field("status_code").truncated("int").alias("status_code"),
+        field("status_code").whole("int").alias("status_code"),
         text["error_message"],
     ).select("*", _month("event_time"))
 
@@ -157,7 +157,7 @@ def aggregate_rows(records: DataFrame) -> DataFrame:
         *POSITION,
         _record_time(field("timestamp")).alias("event_time"),
         *_copied(_AGGREGATE_TEXTS),
-        *[field(key).truncated("bigint").alias(key) for key in _AGGREGATE_COUNTS],
+        *[field(key).whole("bigint").alias(key) for key in _AGGREGATE_COUNTS],
         F.col("payload").alias("raw_data"),
     ).select("*", _month("event_time"))
 
@@ -168,9 +168,8 @@ def points(records: DataFrame) -> DataFrame:
     measurement = F.coalesce(
         non_empty(field("measurement").text), first_text("event_type", "metric_name", default="warehouse_metric")
     )
-    readings = F.transform(
-        _with_top_level(field("fields"), POINT_FIELDS), lambda entry: _reading(entry.key, Field(entry.value).numeric)
-    )
+    fields = F.map_entries(_with_top_level(field("fields"), POINT_FIELDS))
+    readings = F.transform(fields, lambda entry: _reading(entry.key, Field(entry.value).numeric))
     return records.select(
         *POSITION,
         measurement.alias("measurement"),
@@ -200,11 +199,9 @@ def untimed_points(all_points: DataFrame) -> DataFrame:
 
 def documents(records: DataFrame) -> DataFrame:
     """Search documents, the last write of each id. A record without an id is keyed by its position."""
-    stated = Field(F.coalesce(field("@timestamp").token, field("timestamp").token))
+    stated = Field(F.coalesce(field("@timestamp").value, field("timestamp").value))
     doc_id = F.coalesce(non_empty(field("id").text), non_empty(field("correlation_id").text))
-    others = F.filter(
-        all_entries(F.col("payload")), lambda entry: (entry.value != "") & ~entry.key.isin("id", *_DOCUMENT_TEXTS)
-    )
+    others = F.map_filter(all_texts("payload"), lambda key, text: (text != "") & ~key.isin("id", *_DOCUMENT_TEXTS))
     shaped = records.select(
         doc_id.alias("doc_id"),
         F.col("search").alias("index_name"),
@@ -212,7 +209,7 @@ def documents(records: DataFrame) -> DataFrame:
         *[non_empty(field(key).text).alias(key) for key in _DOCUMENT_TEXTS],
         field("processing_time_ms").numeric.alias("processing_time_ms"),
         field("tags").texts.alias("tags"),
-        F.transform_values(F.map_from_entries(others), lambda _, token: Field(token).text).alias("other_fields"),
+        others.alias("other_fields"),
         F.struct("broker_time", *POSITION).alias("written"),
     )
     position = F.concat_ws("/", F.lit("at"), *[f"written.{name}" for name in POSITION])
@@ -271,17 +268,17 @@ def _reading(name: Column, number: Column) -> Column:
 
 
 def _pairs(entries: Column) -> Column:
-    return F.sort_array(F.transform(entries, lambda entry: F.concat(entry.key, F.lit("="), Field(entry.value).text)))
+    pairs = F.transform_values(entries, lambda key, value: F.concat(key, F.lit("="), Field(value).text))
+    return F.sort_array(F.map_values(pairs))
 
 
 def _with_top_level(nested: Field, keys: Sequence[str]) -> Column:
     """A nested object's entries, overridden by those of the top-level keys that are present."""
     top_level = F.map_filter(
-        F.create_map(*[side for key in keys for side in (F.lit(key), field(key).token)]),
-        lambda _, token: Field(token).is_present,
+        F.create_map(*[side for key in keys for side in (F.lit(key), field(key).value)]),
+        lambda _, value: Field(value).is_present,
     )
-    merged = F.map_zip_with(top_level, F.map_from_entries(nested.entries), lambda _, top, own: F.coalesce(top, own))
-    return F.map_entries(merged)
+    return F.map_zip_with(top_level, nested.entries, lambda _, top, own: F.coalesce(top, own))
 
 
 RAW_EVENTS = Target(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions import stats
 from stockyard.functions.text import contains_ignoring_case
-from stockyard.operators.listing import matching
+from stockyard.operators.listing import Filters, matching
 from stockyard.operators.ordering import number_rows
 
 
@@ -17,24 +17,8 @@ def stock_per_item(stock_levels: DataFrame) -> DataFrame:
     )
 
 
-def active_items(
-    items: DataFrame,
-    category: str | None = None,
-    supplier_id: int | None = None,
-    is_perishable: bool | None = None,
-    is_high_value: bool | None = None,
-) -> DataFrame:
-    filters = {
-        "category": category,
-        "supplier_id": supplier_id,
-        "is_perishable": is_perishable,
-        "is_high_value": is_high_value,
-    }
-    return items.where(F.col("is_active") & matching(filters))
-
-
-def active_locations(locations: DataFrame, zone: str | None = None, location_type: str | None = None) -> DataFrame:
-    return locations.where(F.col("is_active") & matching({"warehouse_zone": zone, "location_type": location_type}))
+def active(items_or_locations: DataFrame, filters: Filters = None) -> DataFrame:
+    return items_or_locations.where(F.col("is_active") & matching(filters))
 
 
 def with_reorder_check(items: DataFrame, stock_levels: DataFrame) -> DataFrame:

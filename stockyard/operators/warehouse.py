@@ -25,7 +25,7 @@ _ZONE_DAY = ("event_date", "warehouse_zone")
 def transactions(raw_events: DataFrame, *columns: str) -> DataFrame:
     """Inventory rows with the producer's figures read from `raw_data`; missing figures are 0."""
     keys = ("processing_time_ms", "status", "transaction_value", "anomaly_score")
-    worth = field("transaction_value").truncated("decimal(21,2)", places=2)
+    worth = field("transaction_value").cents("decimal(18,2)")
     return parse_records(inventory_rows(raw_events), "raw_data", keys).select(
         *columns,
         clock.utc_date("event_time").alias("event_date"),

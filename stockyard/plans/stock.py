@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.functions import clock
 from stockyard.functions.classify import HIGH_MOVEMENT_RISK
 from stockyard.operators import ledger, stock
-from stockyard.operators.listing import matching
+from stockyard.operators.listing import Filters, matching
 from stockyard.session import checkpoint, concurrently
 from stockyard.sources.inputs import FILES_PER_BATCH, read_table, read_tables, stream_table
 from stockyard.sources.outputs import Output
@@ -82,29 +85,54 @@ def location_utilization_replay(spark: SparkSession, data_dir: str, *, output: s
     return written.select("location_id", "final_utilization", "peak_utilization", "movement_count", "overfilling_transfers")
 
 
-def movement_history(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
-    """Booked movements, newest first. Filters: `item_id`, `location_id`, `action`, `first_date`, `last_date`."""
-    items, locations = read_tables(spark, data_dir, "item_catalog", "storage_locations")
-    listed = ledger.movement_listing(checkpoint(_movements(spark, data_dir)), items, locations, **filters)
-    return listed.orderBy(F.desc("requested_at"), F.desc("request_id"), "leg")
-
+def movement_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    filters: Filters = None,
+    first_date: date | str | None = None,
+    last_date: date | str | None = None,
+    min_risk: int = 0,
+) -> DataFrame:
+    """Booked movements with their risk score, newest first.
+
+    `filters` can name `item_id`, `location_id` and `action`. Both dates are included.
+    """
+    lookups = read_tables(spark, data_dir, "item_catalog", "storage_locations")
+    wanted = matching(filters) & clock.date_within("requested_at", first_date, last_date)
+    listed = ledger.with_risk(_movements(spark, data_dir), *lookups).where(wanted & (F.col("risk_score") >= min_risk))
+    # Sorting samples its input first, which without the checkpoint would book everything twice.
+    return checkpoint(listed).orderBy(F.desc("requested_at"), F.desc("request_id"), "leg")
+
+
+def high_risk_movements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    filters: Filters = None,
+    first_date: date | str | None = None,
+    last_date: date | str | None = None,
+) -> DataFrame:
+    """The movements whose item, size and timing together make them risky; options as in `movement_history`."""
+    return movement_history(
+        spark, data_dir, filters=filters, first_date=first_date, last_date=last_date, min_risk=HIGH_MOVEMENT_RISK
+    )
 
-def high_risk_movements(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
-    """The movements of `movement_history` whose item, size and timing together make them risky."""
-    return movement_history(spark, data_dir, **filters).where(F.col("risk_score") >= HIGH_MOVEMENT_RISK)
 
+def active_item_stock(spark: SparkSession, data_dir: str, *, filters: Filters = None) -> DataFrame:
+    """Active items by name, with their stock and whether it calls for a reorder.
 
-def active_item_stock(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
-    """Active items with their stock, by name. Filters: `category`, `supplier_id`, `is_perishable`, `is_high_value`."""
+    `filters` can name `category`, `supplier_id`, `is_perishable`, `is_high_value` or any other item column.
+    """
     items, stock_levels = read_tables(spark, data_dir, "item_catalog", "stock_levels")
-    checked = stock.with_reorder_check(stock.active_items(items, **filters), stock_levels)
+    checked = stock.with_reorder_check(stock.active(items, filters), stock_levels)
     details = ("item_name", "category", "supplier_name", "reorder_point", "total_stock", "location_count")
     return checked.select("item_id", *details, "needs_reorder").orderBy("item_name", "item_id")
 
 
-def low_stock_items(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
-    """The items of `active_item_stock` that are at or below their reorder point."""
-    return active_item_stock(spark, data_dir, **filters).where("needs_reorder").drop("needs_reorder")
+def low_stock_items(spark: SparkSession, data_dir: str, *, filters: Filters = None) -> DataFrame:
+    """The active items at or below their reorder point, by name; `filters` as in `active_item_stock`."""
+    return active_item_stock(spark, data_dir, filters=filters).where("needs_reorder").drop("needs_reorder")
 
 
 def location_stock_report(
@@ -112,8 +140,8 @@ def location_stock_report(
 ) -> DataFrame:
     """Active locations by zone, each with its utilization and the stock that it holds."""
     locations, stock_levels, items = read_tables(spark, data_dir, "storage_locations", "stock_levels", "item_catalog")
-    report = stock.location_report(stock.active_locations(locations, zone, location_type), stock_levels, items)
-    return report.orderBy("warehouse_zone", "location_id")
+    wanted = stock.active(locations, {"warehouse_zone": zone, "location_type": location_type})
+    return stock.location_report(wanted, stock_levels, items).orderBy("warehouse_zone", "location_id")
 
 
 def zone_stock_listing(

@@ -93,7 +93,8 @@ def log_retention_purge(
     """Remove application logs from before midnight `days` ago from a copy of the indices, and report how many."""
     out = Output(spark, output)
     indices = out.table("indices", partition_by=["index_name"])
-    documents = indices.read() or read_table(spark, data_dir, "log_documents")
+    if (documents := indices.read()) is None:
+        documents = read_table(spark, data_dir, "log_documents")
     midnight = clock.instant(as_of).replace(hour=0, minute=0, second=0, microsecond=0)
     policy = retention.Retention("logged_at", {"logs": days}, "index_name")
     kept, _ = concurrently(

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MESSAGES_PER_BATCH = 1_000_000
+
 
 def stream_topics(
     spark: SparkSession,
@@ -15,7 +17,7 @@ def stream_topics(
     topics: Sequence[str],
     *,
     prefix: str = "",
-    messages_per_batch: int = 1_000_000,
+    messages_per_batch: int = MESSAGES_PER_BATCH,
     starting_offsets: str = "latest",
 ) -> DataFrame:
     """A stream with the columns of `topic_messages`; `prefix` is what the broker puts before each name."""

@@ -94,18 +94,29 @@ class Table:
         """Give a table that does not exist yet its first rows."""
         self.replace(rows, version=0)
 
+    def compact(self) -> None:
+        """Merge the upserts so far into one version, which spares readers from merging them each time.
+
+        It shares the number of the last version, so a stream that is started again carries on as before.
+        """
+        versions = self._current()
+        if any(version.mode == "upsert" for version in versions[1:]):
+            layout = self._layout(versions[-1])
+            rows = self.read().withColumn(_DELETED, F.lit(False))
+            self._commit(rows, _Version(versions[-1].number, "whole", uuid.uuid4().hex[:8]), layout)
+
+    def unused_folders(self) -> list[str]:
+        """Superseded versions and failed writes. They may be removed after a run that has ended well."""
+        versions = self._current()
+        depth = len(self._layout(versions[-1])["partition_by"]) if versions else 0
+        return sorted(set(self._all_folders(depth)) - set(self._folders(versions, depth)))
+
     def last_version(self) -> int | None:
         return max((version.number for version in self._versions()), default=None)
 
     def read(self, after: int | None = None, before: int | None = None) -> DataFrame | None:
         """The current rows, or those of the versions strictly between the bounds; None if there is none."""
-        versions = [
-            version
-            for version in self._versions()
-            if (after is None or version.number > after) and (before is None or version.number < before)
-        ]
-        start = max((i for i, version in enumerate(versions) if version.mode == "replace"), default=0)
-        versions = versions[start:]
+        versions = self._current(after, before)
         if not versions:
             return None
         layout = self._layout(versions[-1])
@@ -119,33 +130,43 @@ class Table:
         names = [path.rpartition("/")[2].split("-") for path in files.glob(self.spark, self.path, "_versions/0*")]
         return sorted(_Version(int(number), mode, attempt) for number, mode, attempt in names)
 
+    def _current(self, after: int | None = None, before: int | None = None) -> list[_Version]:
+        versions = [
+            version
+            for version in self._versions()
+            if (after is None or version.number > after) and (before is None or version.number < before)
+        ]
+        complete = [i for i, version in enumerate(versions) if version.mode in ("replace", "whole")]
+        return versions[max(complete, default=0) :]
+
     def _layout(self, version: _Version) -> dict:
         return json.loads(files.read_text(self.spark, f"{self.path}/_versions/{version}"))
 
     def _write(self, rows: DataFrame, mode: str, number: int | None) -> DataFrame:
-        existing = {version.number: version for version in self._versions()}
+        existing = {version.number: version for version in reversed(self._versions())}
         if number is None:
             number = max(existing, default=-1) + 1
-        version = existing.get(number) or _Version(number, mode, uuid.uuid4().hex[:8])
         layout = {
             "schema": rows.schema.jsonValue(),
             "key": [*self.key],
             "partition_by": [*self.partition_by],
+            "sort_by": [*self.sort_by],
             "format": self.file_format,
         }
         if number not in existing:
-            self._save(rows, version)
-            files.write_text(self.spark, f"{self.path}/_versions/{version}", json.dumps(layout))
-        return self._scan([version], layout).drop("version")
+            existing[number] = _Version(number, mode, uuid.uuid4().hex[:8])
+            self._commit(rows, existing[number], layout)
+        return self._scan([existing[number]], layout).drop("version")
 
-    def _save(self, rows: DataFrame, version: _Version) -> None:
+    def _commit(self, rows: DataFrame, version: _Version, layout: dict) -> None:
         folder, partitions = f"{self.path}/version={version}", []
-        if self.partition_by:
-            folder, partitions = self.path, [*self.partition_by, "version"]
+        if layout["partition_by"]:
+            folder, partitions = self.path, [*layout["partition_by"], "version"]
             rows = rows.withColumn("version", F.lit(str(version)))
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
-        rows.write.save(folder, self.file_format, "append", partitions, **_FORMAT_OPTIONS[self.file_format])
+        if layout["sort_by"]:
+            rows = rows.sortWithinPartitions(*partitions, *layout["sort_by"])
+        rows.write.save(folder, layout["format"], "append", partitions, **_FORMAT_OPTIONS[layout["format"]])
+        files.write_text(self.spark, f"{self.path}/_versions/{version}", json.dumps(layout))
 
     def _scan(self, versions: list[_Version], layout: dict) -> DataFrame:
         schema = StructType.fromJson(layout["schema"]).add("version", "string")
@@ -155,10 +176,13 @@ class Table:
         reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[layout["format"]])
         return reader.load(folders, layout["format"], schema).to(schema.toNullable())
 
+    def _all_folders(self, depth: int) -> list[str]:
+        return sorted(files.glob(self.spark, self.path, "*=*/" * depth + "version=*"))
+
     def _folders(self, versions: list[_Version], depth: int) -> list[str]:
         modes = {str(version): version.mode for version in versions}
         by_partition: dict[str, list[str]] = {}
-        for folder in sorted(files.glob(self.spark, self.path, "*=*/" * depth + "version=*")):
+        for folder in self._all_folders(depth):
             partition, _, name = folder.rpartition("/version=")
             if modes.get(name) == "partitions":
                 by_partition[partition] = [folder]
