@@ -47,6 +47,14 @@ def parse_records(rows: DataFrame, column: str, keys: Iterable[str]) -> DataFram
     return rows.withColumn(RECORD, computed_once(parsed)).withColumn(RECORD, F.when(is_complete, record))
 
 
+def may_mention(column: str, *words: str) -> Column:
+    """False for JSON text in which no key or value contains any of the words, in any case.
+
+    This costs far less than parsing. Text with `\\u` escapes could spell anything, so it always passes.
+    """
+    return F.col(column).rlike("(?i)" + "|".join([*words, r"\\u"]))
+
+
 def is_record() -> Column:
     return F.col(RECORD).isNotNull()
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions import clock, stats
 from stockyard.operators.events import TOPIC_POSITION
+from stockyard.operators.joins import stack
 from stockyard.operators.ordering import OrderedGroups, last_before, max_before, sum_before, top_rows
 
 WINDOW_MINUTES = (1, 5, 15, 60)
@@ -44,7 +45,7 @@ def trailing_throughput(events: DataFrame, window_minutes: Sequence[int] = WINDO
             change = F.when(leaves == 0, F.col(measure)).when(leaves == minutes, -F.col(measure))
             figures[f"{measure}_{minutes}m"] = sum_before(change)
     # Changes have no position and nulls sort first, so an event sees all changes of its own instant.
-    timeline = OrderedGroups.of(changes.unionByName(readers, True), [], ["micros", *TOPIC_POSITION])
+    timeline = OrderedGroups.of(stack(changes, readers), [], ["micros", *TOPIC_POSITION])
     return timeline.with_running(**figures).rows.where(leaves.isNull()).select(*events.columns, *figures)
 
 
@@ -53,20 +54,20 @@ def running_totals(events: DataFrame, items: DataFrame) -> DataFrame:
 
     A distinct count rises where a member is first seen, so it is a running sum of first sightings.
     """
-    first = F.min("first").alias("first")
-    sightings = (
-        events.select(F.struct(*EVENT_ORDER).alias("first"), "item_id", "location_id")
-        .unpivot("first", ["item_id", "location_id"], "kind", "member")
-        .where(F.col("member") != "")
-        .groupBy("kind", "member")
-        .agg(first)
-    )
+
+    def earliest(sightings: DataFrame) -> DataFrame:
+        members = sightings.unpivot("first", None, "kind", "member").where(F.col("member") != "")
+        return members.groupBy("kind", "member").agg(F.min("first").alias("first"))
+
+    seen = earliest(events.select(F.struct(*EVENT_ORDER).alias("first"), "item_id", "location_id"))
+    # A supplier is first seen with the first of its items, so only those sightings need the catalog.
+    ids = [F.when(F.col("kind") == name, F.col("member")).alias(name) for name in ("item_id", "location_id")]
     suppliers = items.select(F.lit("item_id").alias("kind"), F.col("item_id").alias("member"), "supplier_id")
-    supplier_sightings = sightings.join(suppliers, ["kind", "member"]).groupBy("supplier_id").agg(first)
-    markers = sightings.select("kind", "first").union(supplier_sightings.select(F.lit("supplier_id"), "first"))
+    with_supplier = seen.join(suppliers, ["kind", "member"], "left")
+    markers = earliest(with_supplier.select("first", *ids, F.col("supplier_id").cast("string")))
 
     kind = F.col("kind")
-    rows = events.select(*EVENT_ORDER, "size", "value").unionByName(markers.select("kind", "first.*"), True)
+    rows = stack(events.select(*EVENT_ORDER, "size", "value"), markers.select("kind", "first.*"))
     timeline = OrderedGroups.of(rows, [], [*EVENT_ORDER, kind.asc_nulls_last()]).with_running(
         transactions=sum_before(kind.isNull().cast("int")),
         volume=sum_before(F.col("size")),
@@ -157,18 +158,21 @@ def with_rates(totals: DataFrame, minutes: int) -> DataFrame:
     )
 
 
-def with_lateness(events: DataFrame, allowed_minutes: int = ALLOWED_LATENESS_MINUTES) -> DataFrame:
-    """Add how far each event lags the newest one that came before it in its partition, and `is_late`."""
+def late_events(events: DataFrame, allowed_minutes: int = ALLOWED_LATENESS_MINUTES) -> DataFrame:
+    """The events that lag the newest one before them in their partition by more than is allowed."""
     arrivals = OrderedGroups.in_spans(events, ["partition_no"], F.col("offset_no"), _SPAN)
-    lag = clock.seconds_between("event_time", "newest_seen")
-    return arrivals.with_running(newest_seen=max_before(F.col("event_time"))).rows.withColumns(
-        {"late_seconds": lag, "is_late": (lag > allowed_minutes * clock.MINUTE).eqNullSafe(True)}
+    return (
+        arrivals.with_running(newest_seen=max_before(F.col("event_time")))
+        .rows.withColumn("late_seconds", clock.seconds_between("event_time", "newest_seen"))
+        .where(F.col("late_seconds") > allowed_minutes * clock.MINUTE)
     )
 
 
-def lateness_per_partition(audited: DataFrame) -> DataFrame:
-    return audited.groupBy("partition_no").agg(
-        F.count_if("is_late").alias("late_events"),
-        F.count_if(~F.col("is_late")).alias("on_time_events"),
-        F.max(F.when(F.col("is_late"), F.col("late_seconds"))).alias("max_late_seconds"),
+def lateness_per_partition(events: DataFrame, late: DataFrame) -> DataFrame:
+    late_count = F.count("late_seconds")
+    rows = stack(events.select("partition_no", "offset_no"), late.select("partition_no", "late_seconds"))
+    return rows.groupBy("partition_no").agg(
+        late_count.alias("late_events"),
+        (F.count("offset_no") - late_count).alias("on_time_events"),
+        F.max("late_seconds").alias("max_late_seconds"),
     )

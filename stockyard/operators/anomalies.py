@@ -2,24 +2,24 @@
 
 The input has one row per event with `partition_no`, `offset_no` and whichever of these a rule reads:
 `item_id`, `location_id`, `action`, `event_time`, `size`, `total_value`, and the columns that
-`with_catalog` and `with_baseline` add. Sizes may be whole numbers, which are summed exactly, or doubles.
+`with_item_facts` adds. Sizes may be whole numbers, which are summed exactly, or doubles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType, StringType
 
 from stockyard.functions import clock, stats
 from stockyard.functions.classify import BULK_SIZE
-from stockyard.functions.evaluation import bind, computed_once
-from stockyard.functions.text import non_empty
-from stockyard.operators import history
-from stockyard.operators.joins import join_summary
+from stockyard.functions.evaluation import computed_once
+from stockyard.operators import history, history_scans
+from stockyard.operators.joins import lookup
 from stockyard.operators.stock import stock_per_item
 
 Z_THRESHOLD = 3.0
@@ -31,7 +31,7 @@ _PATTERN = ("item_id", "action")
 
 @dataclass(frozen=True)
 class Rule:
-    """`measures` are window columns over the history; the other expressions read them by name."""
+    """`measures` are window columns and `scans` further figures; the other expressions read both by name."""
 
     anomaly_type: str
     measures: Mapping[str, Column]
@@ -39,6 +39,7 @@ class Rule:
     evidence: Mapping[str, Column]
     confidence: Column | float
     severity: Column | str
+    scans: Mapping[str, history.Scan] = field(default_factory=dict)
 
 
 RuleFactory = Callable[[DataFrame], Rule]
@@ -81,14 +82,13 @@ def after_hours_rule(events: DataFrame, usual_share: float = 0.1) -> Rule:
 
 def frequency_rule(events: DataFrame, hourly_mean: float = 5.7, hourly_stddev: float = 2.1) -> Rule:
     """More events of one item and action within an hour than the expected rate allows."""
-    cutoff = _hour_ago()
-    recent = F.size(F.filter("peer_times", lambda micros: micros > cutoff)).cast("long")
+    recent = F.col("recent")
     z_score = (recent - hourly_mean) / hourly_stddev
-    could_fire = F.size("peer_times") >= hourly_mean + Z_THRESHOLD * hourly_stddev
     return Rule(
         "frequency_anomaly",
-        {"peer_times": F.collect_list(F.unix_micros("event_time")).over(history.peers(*_PATTERN))},
-        fires=could_fire & stats.exceeds(z_score, Z_THRESHOLD),
+        {},
+        scans={"recent": _last_hour(F.lit(1), LongType(), wanted=F.lit(True))},
+        fires=stats.exceeds(z_score, Z_THRESHOLD),
         evidence={"recent_count": recent, "z_score": z_score},
         confidence=1.0,
         severity="medium",
@@ -111,21 +111,13 @@ def negative_stock_rule(events: DataFrame, floor: int = -10) -> Rule:
 
 def rapid_depletion_rule(events: DataFrame, max_rate: float = 0.8) -> Rule:
     """A withdrawal when the last hour's withdrawals are large beside the stock that is left."""
-    stock, cutoff = F.col("stock_after"), _hour_ago()
-    withdrawal = F.when(_is_withdrawal(), F.struct(F.unix_micros("event_time").alias("micros"), "size"))
-    depleted = F.aggregate(
-        "withdrawals",
-        F.col("size") * 0,
-        lambda total, taken: F.when(taken.micros > cutoff, total + taken["size"]).otherwise(total),
-    )
-    rate = F.try_divide(depleted, stock)
+    stock, depleted = F.col("stock_after"), F.col("withdrawn")
+    applies, rate = _is_withdrawal() & (stock > 0), F.try_divide(depleted, stock)
     return Rule(
         "rapid_stock_depletion",
-        {
-            "stock_after": _estimated_stock(events),
-            "withdrawals": F.collect_list(withdrawal).over(history.peers("item_id")),
-        },
-        fires=_is_withdrawal() & (stock > 0) & (rate > max_rate),
+        {"stock_after": _estimated_stock(events)},
+        scans={"withdrawn": _last_hour(F.col("size"), events.schema["size"].dataType, wanted=applies)},
+        fires=applies & (rate > max_rate),
         evidence={"current_stock": stock, "depleted": depleted, "depletion_rate": rate},
         confidence=F.least(rate, F.lit(1.0)),
         severity="high",
@@ -134,21 +126,20 @@ def rapid_depletion_rule(events: DataFrame, max_rate: float = 0.8) -> Rule:
 
 def unusual_location_rule(events: DataFrame, rare_share: float = 0.05) -> Rule:
     """An item handled at a location that holds a small share of its recent events."""
-    count = F.size("peer_locations").cast("long")
+    count, has_location = F.col("located_peers"), F.col("location_id") != ""
     share = F.try_divide("peers_here", count)
-    is_located = (F.col("item_id") != "") & (F.col("location_id") != "")
+    fires = (F.col("item_id") != "") & has_location & (count >= MIN_PEERS) & (share <= rare_share)
+    top_three = partial(history_scans.commonest, limit=3)
+    usual = history.Scan(["item_id"], {"text": F.col("location_id")}, fires, top_three, ArrayType(StringType()))
     return Rule(
         "unusual_location",
         {
+            "located_peers": history.peer_count("item_id", where=has_location),
             "peers_here": history.peer_count("item_id", "location_id"),
-            "peer_locations": F.collect_list(non_empty("location_id")).over(history.peers("item_id")),
-        },
-        fires=is_located & (count >= MIN_PEERS) & (share <= rare_share),
-        evidence={
-            "peer_count": count,
-            "location_share": share,
-            "common_locations": _most_frequent(F.col("peer_locations"), 3),
         },
+        scans={"usual": usual},
+        fires=fires,
+        evidence={"peer_count": count, "location_share": share, "common_locations": F.col("usual")},
         confidence=1 - share,
         severity="medium",
     )
@@ -201,22 +192,21 @@ STANDARD_RULES: Sequence[RuleFactory] = (
 VERDICT = ("anomaly_detected", "rules_fired", "anomaly_type", "confidence", "severity", "details")
 
 
-def with_catalog(events: DataFrame, items: DataFrame) -> DataFrame:
-    return events.join(items.select("item_id", "supplier_id", "is_high_value", "unit_cost"), "item_id", "left")
-
-
-def with_baseline(events: DataFrame, stock_levels: DataFrame) -> DataFrame:
-    """Add the item's stock on record, from which the stock rules estimate its current stock."""
-    totals = stock_per_item(stock_levels).select("item_id", F.col("total_stock").alias("baseline"))
-    return join_summary(events, totals, "item_id").fillna({"baseline": 0})
+def with_item_facts(
+    events: DataFrame, items: DataFrame | None = None, stock_levels: DataFrame | None = None
+) -> DataFrame:
+    """Add what the rules need from the catalog, from the stock on record, or from both in a single join."""
+    facts = [] if items is None else [items.select("item_id", "supplier_id", "is_high_value", "unit_cost")]
+    if stock_levels is not None:
+        facts.append(stock_per_item(stock_levels).select("item_id", "total_stock"))
+    return lookup(events, reduce(lambda left, right: left.join(right, "item_id", "full"), facts), "item_id")
 
 
 def flag(events: DataFrame, make_rule: RuleFactory, *columns: str) -> DataFrame:
     """The events that one rule fires for: position, the given columns, evidence, confidence and severity."""
     rule = make_rule(events)
-    if rule.measures:
-        events = history.own_rows(history.in_blocks(events).withColumns(dict(rule.measures)))
-    return events.where(rule.fires).select(
+    measured = _measure(events, [rule]) if rule.measures or rule.scans else events
+    return measured.where(rule.fires).select(
         "partition_no",
         "offset_no",
         *columns,
@@ -230,30 +220,28 @@ def detect(
     events: DataFrame, rules: Sequence[RuleFactory] = STANDARD_RULES, min_confidence: float | None = None
 ) -> DataFrame:
     """Every event with its most confident finding (`VERDICT`); `details` is that rule's evidence as JSON."""
-    scored, findings = history.in_blocks(events), []
-    for position, make_rule in enumerate(rules):
-        rule = make_rule(events)
-        finding = F.struct(
-            F.lit(rule.confidence).alias("confidence"),
+    made = [make_rule(events) for make_rule in rules]
+
+    def finding(position: int, rule: Rule) -> Column:
+        confidence = F.lit(rule.confidence)
+        verdict = F.struct(
+            confidence.alias("confidence"),
             F.lit(-position).alias("precedence"),
             F.lit(rule.anomaly_type).alias("anomaly_type"),
             F.lit(rule.severity).alias("severity"),
             F.to_json(F.struct(*_evidence(rule))).alias("details"),
         )
-        fires = rule.fires if min_confidence is None else rule.fires & (F.lit(rule.confidence) >= min_confidence)
-        findings.append(f"_finding_{position}")
-        # Reducing each rule to its finding at once keeps its lists out of the next rule's sort.
-        scored = scored.withColumns(dict(rule.measures)).select(
-            *scored.columns, F.when(fires, finding).alias(findings[-1])
-        )
-    best = F.array_max("_fired")
+        return F.when(rule.fires if min_confidence is None else rule.fires & (confidence >= min_confidence), verdict)
+
+    findings = F.array_compact(F.array(*[finding(position, rule) for position, rule in enumerate(made)]))
+    best = F.array_max("findings")
     return (
-        history.own_rows(scored)
-        .withColumn("_fired", F.array_compact(F.array(*findings)))
+        _measure(events, made)
+        .withColumn("findings", computed_once(findings))
         .select(
             *events.columns,
-            (F.size("_fired") > 0).alias("anomaly_detected"),
-            F.size("_fired").alias("rules_fired"),
+            (F.size("findings") > 0).alias("anomaly_detected"),
+            F.size("findings").alias("rules_fired"),
             F.coalesce(best.anomaly_type, F.lit("none")).alias("anomaly_type"),
             F.coalesce(best.confidence, F.lit(0.0)).alias("confidence"),
             F.coalesce(best.severity, F.lit("medium")).alias("severity"),
@@ -266,7 +254,7 @@ def detect_in_messages(events: DataFrame, items: DataFrame, stock_levels: DataFr
     """`detect` for normalized messages. Their ids may be null, which the rules treat as empty."""
     ids = ("item_id", "location_id")
     prepared = events.withColumns({"size": F.col("quantity_abs"), **{f"_no_{i}": F.isnull(i) for i in ids}})
-    scored = detect(with_baseline(with_catalog(prepared.fillna("", [*ids]), items), stock_levels))
+    scored = detect(with_item_facts(prepared.fillna("", [*ids]), items, stock_levels))
     restored = scored.withColumns({name: F.when(~F.col(f"_no_{name}"), F.col(name)) for name in ids})
     return restored.select(*events.columns, *VERDICT)
 
@@ -344,6 +332,13 @@ def unusual_hours(events: DataFrame, baseline_hours: int = 100) -> DataFrame:
     )
 
 
+def _measure(events: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Rules that name the same measure share it."""
+    measures = {name: column for rule in rules for name, column in rule.measures.items()}
+    scans = {name: scan for rule in rules for name, scan in rule.scans.items()}
+    return history.own_rows(history.with_scans(history.in_blocks(events).withColumns(measures), scans))
+
+
 def _has_whole_sizes(events: DataFrame) -> bool:
     return isinstance(events.schema["size"].dataType, IntegralType)
 
@@ -360,13 +355,15 @@ def _is_withdrawal() -> Column:
 
 
 def _estimated_stock(events: DataFrame) -> Column:
-    """The baseline plus the history's movements of the item, the current event included."""
+    """The stock on record plus the history's movements of the item, the current event included."""
     change = F.when(_is_withdrawal(), -F.col("size")).otherwise(F.col("size"))
-    return F.col("baseline") + _sum_of(events, change, "item_id")
+    return F.coalesce("total_stock", F.lit(0)) + _sum_of(events, change, "item_id")
 
 
-def _hour_ago() -> Column:
-    return F.unix_micros("event_time") - clock.HOUR * clock.MICROS
+def _last_hour(amount: Column, data_type: DataType, wanted: Column) -> history.Scan:
+    """The total of the same item and action since an hour before the event. A late event counts newer ones too."""
+    inputs = {"amount": amount.cast(data_type), "micros": F.unix_micros("event_time")}
+    return history.Scan(_PATTERN, inputs, wanted, partial(history_scans.recent_total, seconds=clock.HOUR), data_type)
 
 
 def _evidence(rule: Rule) -> list[Column]:
@@ -377,26 +374,3 @@ def _quantile(ordered: Column, fraction: float) -> Column:
     position = (F.size(ordered) - 1) * fraction
     below, above = (F.get(ordered, index.cast("int")) for index in (F.floor(position), F.ceil(position)))
     return below + (above - below) * (position % 1)
-
-
-def _most_frequent(values: Column, limit: int) -> Column:
-    """The commonest elements, ties to the one seen first. Sorting makes equal elements one run."""
-
-    def ranked(ordered: Column) -> Column:
-        def differs(index: Column) -> Column:
-            return ~F.get(ordered, index).value.eqNullSafe(F.get(ordered, index - 1).value)
-
-        def runs(edges: Column) -> Column:
-            return F.transform(
-                F.slice(edges, 1, F.size(edges) - 1),
-                lambda start, i: F.struct(
-                    (start - edges[i + 1]).alias("minus_length"),
-                    ordered[start].seen.alias("seen"),
-                    ordered[start].value.alias("value"),
-                ),
-            )
-
-        return bind(F.filter(F.sequence(F.lit(0), F.size(ordered)), differs), runs)
-
-    pairs = F.transform(values, lambda value, i: F.struct(value.alias("value"), i.alias("seen")))
-    return F.slice(F.sort_array(bind(F.sort_array(pairs), ranked)), 1, limit).value

@@ -83,9 +83,10 @@ def book(
         return fold.results(short_histories.withColumn("slice", F.pmod(F.xxhash64(group), F.lit(slices)).cast("int")))
 
     def settled(long_histories: DataFrame) -> DataFrame:
-        ranged = long_histories.repartitionByRange(math.ceil(in_long_groups / limit), group, *transaction)
+        slices = math.ceil(in_long_groups / limit)
+        ranged = long_histories.repartitionByRange(slices, group, *transaction)
         sliced = checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
-        return fold.results(sliced, _true_openings(sliced, fold))
+        return fold.results(sliced, _true_openings(sliced, slices - 1, fold))
 
     if in_long_groups == 0:
         return packed(postings)
@@ -123,16 +124,18 @@ class _Fold:
         return sliced.groupBy("slice").cogroup(starts).applyInArrow(book_slice, schema)
 
 
-def _true_openings(sliced: DataFrame, fold: _Fold) -> DataFrame:
+def _true_openings(sliced: DataFrame, last_slice: int, fold: _Fold) -> DataFrame:
     """The opening balance of every account in every slice."""
     balances = checkpoint(_with_corrections(fold.balances(sliced)))
     while True:
-        unsettled = balances.where(F.col("opening") != F.col("corrected")).select("slice")
+        corrected = balances.withColumn("opening", F.col("corrected"))
+        # No slice starts where the last one ends, so that one need not be booked again to find out.
+        unsettled = balances.where((F.col("opening") != F.col("corrected")) & (F.col("slice") < last_slice))
         if unsettled.isEmpty():
-            return balances
+            return corrected
         # One row per slice, and a slice is a partition, so this list is always small.
-        unsettled = F.broadcast(unsettled.distinct())
-        assumed = balances.join(unsettled, "slice", "left_semi").withColumn("opening", F.col("corrected"))
+        unsettled = F.broadcast(unsettled.select("slice").distinct())
+        assumed = corrected.join(unsettled, "slice", "left_semi")
         kept = balances.join(unsettled, "slice", "left_anti").drop("corrected")
         rebooked = fold.balances(sliced.join(unsettled, "slice", "left_semi"), assumed)
         balances = checkpoint(_with_corrections(rebooked.unionByName(kept)))

@@ -58,7 +58,8 @@ class BookedSlice:
         self.before, self.closing = np.array(before, np.int64), np.array(balances, np.int64)
 
     def results(self) -> pa.Table:
-        added = {"booked": self.booked, "failed": self.failed, "balance_before": pa.array(self.before, mask=~self.booked)}
+        before = pa.array(self.before, mask=~self.booked)
+        added = {"booked": self.booked, "failed": self.failed, "balance_before": before}
         return pa.table({**{name: self.postings[name] for name in self.postings.column_names}, **added})
 
     def balances(self) -> pa.Table:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import clock, stats
-from stockyard.functions.payload import field, parse_records
+from stockyard.functions.payload import field
 from stockyard.functions.text import non_empty
-from stockyard.operators.events import once, size
+from stockyard.operators.events import once, parse_raw_data, size
 
 LATENCY_BOUNDS_MS = (5, 10, 25, 50, 75, 100, 250, 500, 750, 1000, 2500, 5000, 7500, 10000)
 
@@ -44,7 +44,7 @@ def category_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_size_percentiles(rows: DataFrame, accuracy: int = 2000) -> DataFrame:
+def approx_size_percentiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Percentiles per zone and category from a mergeable sketch; a rank is off by 1 / accuracy at most."""
     sketched = rows.groupBy("warehouse_zone", "item_category").agg(
         F.count("*").alias("event_count"),
@@ -68,7 +68,7 @@ def approx_daily_activity(rows: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
 def latency_histogram(raw_events: DataFrame, bounds: Sequence[float] = LATENCY_BOUNDS_MS) -> DataFrame:
     """Per topic and bound, the distinct messages that were processed within it."""
-    parsed = parse_records(raw_events, "raw_data", ["processing_time_ms"])
+    parsed = parse_raw_data(raw_events, "processing_time_ms")
     samples = once(parsed, field("processing_time_ms").number.alias("latency"))
     buckets = [
         F.struct(F.lit(str(bound)).alias("upper_ms"), F.count_if(F.col("latency") <= bound).alias("sample_count"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.functions.payload import may_mention, parse_records
+
 # Where a message sits in the log. Rows that share a position are copies of one message.
 POSITION = ("topic", "partition_no", "offset_no")
 TOPIC_POSITION = ("partition_no", "offset_no")
@@ -33,6 +35,13 @@ def inventory_rows(raw_events: DataFrame) -> DataFrame:
     return raw_events.where(F.col("event_type") == "inventory")
 
 
+def parse_raw_data(raw_events: DataFrame, *keys: str, only_with: str | None = None) -> DataFrame:
+    """Parse the producer's own fields; with `only_with`, just in the rows that may hold that word."""
+    if only_with:
+        raw_events = raw_events.withColumn("raw_data", F.when(may_mention("raw_data", only_with), F.col("raw_data")))
+    return parse_records(raw_events, "raw_data", keys)
+
+
 def size() -> Column:
     """Units moved, whatever the direction."""
     return F.abs(F.col("quantity").cast("long")).alias("size")

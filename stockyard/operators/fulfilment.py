@@ -12,7 +12,6 @@ The dependencies run one way, so the history can be worked out in stages instead
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from stockyard.functions.classify import first_label
 from stockyard.operators import ledger, order_intake, order_status, picking
 from stockyard.operators.booking import book, posting
+from stockyard.operators.joins import lookup, stack
 from stockyard.session import checkpoint, concurrently
 
 HISTORY_COLUMNS = (
@@ -35,6 +35,8 @@ HISTORY_COLUMNS = (
     "stock_after",
 )
 
+_PICK_DETAILS = ("task_id", "place", "picked")
+
 
 @dataclass(frozen=True)
 class Fulfilment:
@@ -62,13 +64,14 @@ def replay(
         lambda: checkpoint(ledger.validate(movement_requests.drop("reference_id", "notes"), items, locations)),
         lambda: checkpoint(picking.first_holders(picking.with_progress(picking.stored_tasks(orders), task_requests))),
     )
+    # Which attempt completes a task is for the ledger to decide.
     begun = begun.withColumn("complete", F.when(F.lit(False), F.col("complete")))
     attempts = checkpoint(_pick_attempts(task_requests, begun, items, locations))
     postings = checkpoint(_book(ledger.accepted(movements), attempts.where("own_fault IS NULL"), stock_levels))
 
     bookings = _booking_outcomes(postings)
     picks = attempts.join(bookings.where("is_pick"), "request_id", "left").select(
-        "request_id", "task_id", "place", "picked", F.coalesce("own_fault", "booking").alias("booking"), "stock_after"
+        "request_id", *_PICK_DETAILS, F.coalesce("own_fault", "booking").alias("booking"), "stock_after"
     )
     completions = picks.where("booking = 'applied'").select(
         "task_id", F.col("place").alias("complete"), F.col("picked").alias("newly_picked")
@@ -78,30 +81,37 @@ def replay(
 
     created = order_intake.new_orders(intake)
     status_requests = _status_requests(order_requests, picked_orders, created)
-    all_orders = picked_orders.drop("last_pick").unionByName(created.select("order_id", "status"), True)
-    paths = checkpoint(order_status.with_path(all_orders, status_requests))
+    all_orders = stack(picked_orders.drop("last_pick"), created.select("order_id", "status"))
+    paths = checkpoint(order_status.paths(all_orders, status_requests))
 
-    parts = (
-        intake.withColumns({"kind": F.lit("create"), "outcome": F.coalesce("reject_reason", F.lit("applied"))})
-        .withColumnRenamed("status", "order_status"),
-        order_status.outcomes(status_requests, paths)
-        .withColumns({"order_id": F.col("named_order"), "order_status": F.col("status_after")}),
-        picking.request_outcomes(task_requests, progress)
-        .join(picks.select("request_id", "booking", "stock_after"), "request_id", "left")
-        .withColumn("outcome", F.when(F.col("outcome") == "applied", F.coalesce("booking", "outcome")).otherwise(F.col("outcome"))),
-        movements.join(bookings.where("NOT is_pick"), "request_id", "left")
-        .withColumns({"kind": F.lit("movement"), "outcome": F.coalesce("reject_reason", "booking")}),
-    )
-    narrowed = [part.select(*[name for name in HISTORY_COLUMNS if name in part.columns]) for part in parts]
-    final_orders = order_status.orders_after(paths)
+    final_orders = order_status.orders_after(all_orders, paths)
     return Fulfilment(
-        history=reduce(lambda left, right: left.unionByName(right, True), narrowed).select(*HISTORY_COLUMNS),
+        history=_history(
+            intake,
+            order_status.outcomes(status_requests, paths),
+            picking.request_outcomes(task_requests, progress).join(picks.drop(*_PICK_DETAILS), "request_id", "left"),
+            movements.join(bookings.where("NOT is_pick"), "request_id", "left"),
+        ),
         orders=final_orders.where(F.col("created_at").isNotNull()),
         new_orders=created.drop("status").join(final_orders.select("order_id", "status", "shipped_date"), "order_id"),
         stock_levels=ledger.levels_after(stock_levels, postings.where("booked AND leg > 0")),
     )
 
 
+def _history(intake: DataFrame, status_changes: DataFrame, task_work: DataFrame, movements: DataFrame) -> DataFrame:
+    """The stages' outcomes in one shape. Where a request reached the ledger, its `booking` has the last word."""
+    booking = F.when(F.col("outcome") == "applied", F.col("booking"))
+    created = {"kind": F.lit("create"), "outcome": F.coalesce("reject_reason", F.lit("applied"))}
+    parts = (
+        intake.withColumns(created).withColumnRenamed("status", "order_status"),
+        status_changes.withColumns({"order_id": F.col("named_order"), "order_status": F.col("status_after")}),
+        task_work.withColumn("outcome", F.coalesce(booking, "outcome")),
+        movements.withColumns({"kind": F.lit("movement"), "outcome": F.coalesce("reject_reason", "booking")}),
+    )
+    narrowed = [part.select(*[name for name in HISTORY_COLUMNS if name in part.columns]) for part in parts]
+    return stack(*narrowed).select(*HISTORY_COLUMNS)
+
+
 def _pick_attempts(task_requests: DataFrame, begun: DataFrame, items: DataFrame, locations: DataFrame) -> DataFrame:
     """Completions that their task would accept if it were still open, with any fault of their stock-out."""
     attempts = picking.request_outcomes(task_requests.where("kind = 'complete'"), begun).where("outcome = 'applied'")
@@ -137,7 +147,7 @@ def _status_requests(order_requests: DataFrame, picked_orders: DataFrame, create
         "order_id", "last_pick.*", F.lit("packed").alias("new_status"), F.lit("pack").alias("kind")
     )
     requests = order_status.status_requests(order_requests).withColumn("kind", F.lit("set_status")).unionByName(packing)
-    births = created.select("order_id", F.struct(F.col("created_at").alias("requested_at"), "request_id").alias("birth"))
+    birth = F.struct(F.col("created_at").alias("requested_at"), "request_id").alias("birth")
     exists = F.isnull("birth") | (F.struct("requested_at", "request_id") > F.col("birth"))
     renamed = {"named_order": F.col("order_id"), "order_id": F.when(exists, F.col("order_id"))}
-    return requests.join(births, "order_id", "left").withColumns(renamed).drop("birth")
+    return lookup(requests, created.select("order_id", birth), "order_id").withColumns(renamed).drop("birth")

@@ -7,11 +7,25 @@ then lies within one block, whose size is bounded, and all windows share a singl
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructField, StructType
+
+from stockyard.operators import history_scans
+from stockyard.operators.history_scans import over_peers
+
+# The scans travel with their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(history_scans)
 
 HISTORY_OFFSETS = 1000
-BLOCK_BITS = 14
+# With its copies a block has under 4096 rows, the most that Spark windows without a spillable buffer.
+BLOCK_OFFSETS = 4096 - HISTORY_OFFSETS
 
 _BLOCK = "_block"
 
@@ -19,17 +33,17 @@ _BLOCK = "_block"
 def in_blocks(events: DataFrame) -> DataFrame:
     """Partition distinct events for the windows below. `own_rows` removes the copies afterwards."""
     offset = F.col("offset_no")
-    blocks = F.sequence(_block_of(offset), _block_of(offset + (HISTORY_OFFSETS - 1)))
-    return events.withColumn(_BLOCK, F.explode(blocks)).repartition("partition_no", _BLOCK)
+    blocks = F.sequence(_block_of(offset), _block_of(offset + (HISTORY_OFFSETS - 1)), F.lit(BLOCK_OFFSETS))
+    return events.withColumn(_BLOCK, F.explode(blocks)).repartition(_BLOCK, "partition_no")
 
 
 def own_rows(blocked: DataFrame) -> DataFrame:
-    return blocked.where(F.col(_BLOCK) == _block_of(F.col("offset_no"))).drop(_BLOCK)
+    return blocked.where(_is_own()).drop(_BLOCK)
 
 
 def in_order(*keys: str) -> WindowSpec:
     """The block's events that share the keys, in arrival order."""
-    return Window.partitionBy("partition_no", _BLOCK, *keys).orderBy("offset_no")
+    return Window.partitionBy(_BLOCK, "partition_no", *keys).orderBy("offset_no")
 
 
 def peers(*keys: str) -> WindowSpec:
@@ -48,5 +62,46 @@ def peer_count(*keys: str, where: Column | None = None) -> Column:
     return peer_total(F.lit(1) if where is None else where.cast("int"), *keys)
 
 
+@dataclass(frozen=True)
+class Scan:
+    """A figure from `history_scans` over the peers' `inputs`, for the events where `wanted` holds.
+
+    A window could collect each event's peers in a list instead, but for a hot item that is hundreds of
+    boxed values per row and several times slower than scanning the block as arrays.
+    """
+
+    keys: Sequence[str]
+    inputs: Mapping[str, Column]
+    wanted: Column
+    figure: history_scans.Figure
+    data_type: DataType
+
+
+def with_scans(blocked: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+    """Add a column per scan. Call it after all windows, which would otherwise need another shuffle."""
+    if not scans:
+        return blocked
+    schema = StructType([*blocked.schema, *[StructField(n, scan.data_type) for n, scan in scans.items()]]).toNullable()
+    arrow_schema, kept, reach = to_arrow_schema(schema), blocked.columns, HISTORY_OFFSETS
+    columns, plans = {}, {}
+    for name, scan in scans.items():
+        inputs = {**scan.inputs, "wanted": (_is_own() & scan.wanted).eqNullSafe(True)}
+        columns |= {f"_{name}_{part}": column for part, column in inputs.items()}
+        plans[name] = scan.keys, scan.figure, list(inputs)
+
+    def scan_block(block: pa.Table) -> pa.Table:
+        result = block.select(kept)
+        for name, (keys, figure, parts) in plans.items():
+            inputs = pa.table({part: block[f"_{name}_{part}"] for part in parts})
+            result = result.append_column(name, over_peers(block, keys, reach, figure, inputs))
+        return result.cast(arrow_schema)
+
+    return blocked.withColumns(columns).groupBy(_BLOCK, "partition_no").applyInArrow(scan_block, schema)
+
+
+def _is_own() -> Column:
+    return F.col(_BLOCK) == _block_of(F.col("offset_no"))
+
+
 def _block_of(offset: Column) -> Column:
-    return F.shiftright(offset, BLOCK_BITS)
+    return offset - F.pmod(offset, F.lit(BLOCK_OFFSETS))

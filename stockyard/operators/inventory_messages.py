@@ -15,7 +15,6 @@ REQUIRED_KEYS = ("item_id", "action", "quantity", "timestamp")
 TRACE_KEYS = ("event_id", "user_id", "correlation_id", "source")
 NORMALIZED_ACTIONS = {"stock_in": "inbound", "stock_out": "outbound"}
 
-BUSINESS_CONTEXT = ("hour_of_day", "day_of_week", "is_weekend", "is_business_hours", "shift")
 ITEM_DETAILS = (
     "item_name",
     "category",

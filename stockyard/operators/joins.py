@@ -7,19 +7,30 @@ splits the oversized partitions of a shuffled join at run time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to an aggregate that was grouped by the join key.
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """An equi-join for a key that may be hot and that a step before or after also groups or joins by.
 
-    Such an aggregate is already partitioned for the join, and Spark splits a hot key only where both
-    sides come straight from a shuffle. Reshuffling the small side gives it that freedom.
+    Spark would share one partitioning between such steps, and then it can neither split the hot key nor
+    aggregate it in parts. A null-safe comparison partitions by an expression instead, which keeps the
+    join's shuffle to itself. Null keys still match nothing.
     """
-    return rows.join(summary.hint("rebalance"), [on] if isinstance(on, str) else [*on], how)
+    names = {key: f"_key_{key}" for key in ([on] if isinstance(on, str) else on)}
+    keyed = table.dropna(subset=list(names)).withColumnsRenamed(names)
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in names.items()]
+    return rows.join(keyed, same_key, how).drop(*names.values())
 
 
 def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key also occurs in `others`."""
-    return join_summary(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def stack(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, with nulls where a part lacks a column."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

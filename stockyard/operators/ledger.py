@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockyard.functions import classify, clock
 from stockyard.functions.text import any_of
 from stockyard.operators.booking import POSTING_COLUMNS, book, posting
-from stockyard.operators.joins import join_summary
+from stockyard.operators.joins import lookup
 from stockyard.operators.ordering import OrderedGroups, has_large_group, min_before, sum_before
 
 MAX_BULK_ROWS = 100
@@ -59,7 +59,7 @@ def with_verdict(requests: DataFrame, whole_bulks: DataFrame | None = None) -> D
         .where(F.col("bulk_fault").isNotNull())
     )
     # Single requests join under their own id, to spread them over the tasks, and ignore any match.
-    judged = join_summary(requests.withColumn("_bulk", F.coalesce("bulk_id", "request_id")), bad_bulks, "_bulk")
+    judged = lookup(requests.withColumn("_bulk", F.coalesce("bulk_id", "request_id")), bad_bulks, "_bulk")
     reason = F.coalesce("own_fault", F.when(F.col("bulk_id").isNotNull(), F.col("bulk_fault")))
     action, quantity = F.col("action"), F.col("quantity").cast("long")
     signed = F.when(action == "adjustment", quantity).when(action == "stock_in", F.abs(quantity))
@@ -113,7 +113,10 @@ def replay(requests: DataFrame, stock_levels: DataFrame) -> DataFrame:
 
 def movements(replayed: DataFrame) -> DataFrame:
     """The booked legs with the time of day at which they happened."""
-    timing = {"is_business_hours": clock.is_business_hours_movement("requested_at"), "shift": clock.shift("requested_at")}
+    timing = {
+        "is_business_hours": clock.is_business_hours_movement("requested_at"),
+        "shift": clock.shift("requested_at"),
+    }
     return replayed.where("booked").drop("booked").withColumns(timing)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stockyard.functions import clock
-from stockyard.operators.joins import join_summary
+from stockyard.operators.joins import lookup
 from stockyard.operators.ordering import top_rows
 
 _INTERVALS = {"minute": clock.MINUTE, "hour": clock.HOUR, "day": clock.DAY}
@@ -89,7 +89,7 @@ def nested(
         documents = documents.withColumn(level.name, level.key(documents)).where(F.col(level.name).isNotNull())
         own = level.buckets(documents.groupBy(*keys, level.name).count(), keys)
         own = own.withColumnRenamed("count", level.count_as) if level.count_as else own.drop("count")
-        buckets = own if buckets is None else join_summary(own, buckets, keys, "inner")
+        buckets = own if buckets is None else lookup(own, buckets, keys, "inner")
         keys.append(level.name)
     if statistics:
         figures = [_STATISTICS[function](f"_of_{name}").alias(name) for name, (function, _) in statistics.items()]

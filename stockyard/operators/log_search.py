@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from stockyard.functions import clock
 from stockyard.functions.text import all_of, any_of, has_any_token, non_empty
 from stockyard.operators.events import once, size
-from stockyard.operators.joins import join_summary, sharing_keys
+from stockyard.operators.joins import lookup, sharing_keys, stack
 from stockyard.operators.listing import Filters, matching, sort_order
 from stockyard.operators.ordering import top_rows
 
@@ -29,8 +28,7 @@ Condition = Column | str
 
 def as_one_index(indices: Mapping[str, DataFrame]) -> DataFrame:
     """Several indices with differing fields as one table; `index_name` tells where a row came from."""
-    named = [documents.withColumn("index_name", F.lit(name)) for name, documents in indices.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+    return stack(*[documents.withColumn("index_name", F.lit(name)) for name, documents in indices.items()])
 
 
 def text_query(
@@ -82,9 +80,9 @@ def as_flat_columns(documents: DataFrame) -> DataFrame:
 def trace_errors(documents: DataFrame, raw_events: DataFrame) -> DataFrame:
     """Each error or critical entry with a summary of the events that share its correlation id."""
     errors = documents.where(F.lower("level").isin("error", "critical"))
-    correlated = raw_events.where(F.col("correlation_id") != "")
+    related = sharing_keys(raw_events.where(F.col("correlation_id") != ""), errors, ["correlation_id"])
     summaries = (
-        once(sharing_keys(correlated, errors, ["correlation_id"]), "correlation_id", "item_id", "event_time", size())
+        once(related, "correlation_id", "item_id", "event_time", size())
         .groupBy("correlation_id")
         .agg(
             F.count("*").alias("event_count"),
@@ -94,5 +92,5 @@ def trace_errors(documents: DataFrame, raw_events: DataFrame) -> DataFrame:
             F.max("event_time").alias("last_event_time"),
         )
     )
-    traced = join_summary(errors, summaries, "correlation_id").select("index_name", "doc_id", *summaries.columns)
+    traced = lookup(errors, summaries, "correlation_id").select("index_name", "doc_id", *summaries.columns)
     return traced.fillna(0, ["event_count", "item_count", "total_volume"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions import clock, stats
 from stockyard.functions.classify import first_label
-from stockyard.operators.joins import join_summary
+from stockyard.operators.joins import lookup
 from stockyard.operators.order_status import PRIORITIES, PROGRESSION, history_entry
 
 
@@ -57,7 +57,7 @@ def check_new_orders(order_requests: DataFrame, orders: DataFrame, items: DataFr
         "total_value": F.aggregate(lines, stats.money(F.lit(0)), lambda total, line: total + line_total(line)),
     }
     return (
-        join_summary(requests, customers, "customer_id")
+        lookup(requests, customers, "customer_id")
         .join(with_unknown_item, "request_id", "left")
         .select(*requests.columns, first_label(faults).alias("reject_reason"))
         .withColumns({name: F.when(F.isnull("reject_reason"), value) for name, value in order.items()})

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions import clock, stats
-from stockyard.operators.joins import join_summary
+from stockyard.operators.joins import lookup
 from stockyard.operators.order_intake import line_total, total_items
 from stockyard.operators.order_status import OPEN_STATUSES, PRIORITIES, PROGRESSION, is_allowed_step
 from stockyard.operators.ordering import number_rows
@@ -61,8 +61,8 @@ def stock_availability(orders: DataFrame, stock_levels: DataFrame, items: DataFr
     """Every order line against its item's whole stock. Orders do not reserve stock from one another."""
     lines = orders.select("order_id", F.inline("order_lines"))
     stock, required = F.coalesce("total_stock", F.lit(0)), F.col("quantity").cast("long")
-    named = lines.join(items.select("item_id", "item_name"), "item_id", "left")
-    return join_summary(named, stock_per_item(stock_levels), "item_id").select(
+    stocked = items.select("item_id", "item_name").join(stock_per_item(stock_levels), "item_id", "full")
+    return lookup(lines, stocked, "item_id").select(
         "order_id",
         "item_id",
         "item_name",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.classify import first_label, translate
-from stockyard.operators.joins import join_summary
+from stockyard.operators.joins import lookup
 from stockyard.operators.ordering import has_large_group, number_rows
 from stockyard.session import checkpoint
 
@@ -32,8 +32,8 @@ def status_requests(order_requests: DataFrame) -> DataFrame:
     return wanted.select("request_id", "requested_at", "order_id", "new_status", "user_name")
 
 
-def with_path(orders: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add `path`: the `status_requests` that are applied to the order, in order."""
+def paths(orders: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each order's starting status and shipping date, and its `path`: the `status_requests` that are applied."""
     steps = requests.where(F.col("order_id").isNotNull() & F.col("new_status").isin(*PROGRESSION, "cancelled")).select(
         "order_id", F.struct("requested_at", "request_id", "new_status", "user_name").alias("step")
     )
@@ -41,15 +41,14 @@ def with_path(orders: DataFrame, requests: DataFrame) -> DataFrame:
         steps = checkpoint(_without_hopeless(steps))
     lists = steps.groupBy("order_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
     path = _applied(F.coalesce("steps", F.array()), F.col("status"))
-    return orders.join(lists, "order_id", "left").select(*orders.columns, path.alias("path"))
+    return orders.join(lists, "order_id", "left").select("order_id", "status", "shipped_date", path.alias("path"))
 
 
-def outcomes(requests: DataFrame, orders_with_path: DataFrame) -> DataFrame:
+def outcomes(requests: DataFrame, order_paths: DataFrame) -> DataFrame:
     """Add each request's `outcome`, the order's status before and after it, and its `shipped_date` then."""
     place = F.struct("requested_at", "request_id")
     so_far = F.filter("path", lambda step: _place(step) <= place)
-    orders = orders_with_path.select("order_id", "status", "shipped_date", "path")
-    joined = join_summary(requests, orders, "order_id").withColumn("path", so_far)
+    joined = lookup(requests, order_paths, "order_id").withColumn("path", so_far)
 
     path = F.col("path")
     is_applied = _last(path).request_id == F.col("request_id")
@@ -63,18 +62,22 @@ def outcomes(requests: DataFrame, orders_with_path: DataFrame) -> DataFrame:
     )
 
 
-def orders_after(orders_with_path: DataFrame) -> DataFrame:
+def orders_after(orders: DataFrame, order_paths: DataFrame) -> DataFrame:
     """The orders with their final status and shipping date, and the steps added to `status_history`."""
     path = F.col("path")
     final = {"status": F.coalesce(_last(path).new_status, "status"), "shipped_date": _shipped_date(path)}
-    with_history = orders_with_path.withColumn("status_history", F.concat("status_history", _history_entries()))
-    return with_history.withColumns(final).drop("path")
+    return (
+        orders.join(order_paths.select("order_id", "path"), "order_id")
+        .withColumn("status_history", F.concat("status_history", _history_entries()))
+        .withColumns(final)
+        .drop("path")
+    )
 
 
-def history_rows(orders_with_path: DataFrame) -> DataFrame:
+def history_rows(order_paths: DataFrame) -> DataFrame:
     """One status history row per applied request."""
     entries = F.zip_with("path", _history_entries(), lambda step, entry: entry.withField("request_id", step.request_id))
-    return orders_with_path.select("order_id", F.inline(entries))
+    return order_paths.select("order_id", F.inline(entries))
 
 
 def history_entry(from_status: Column, to_status: Column, changed_by: Column, changed_at: Column) -> Column:
@@ -113,8 +116,8 @@ def _without_hopeless(steps: DataFrame) -> DataFrame:
         .groupBy("order_id", F.floor(F.col("place") / LIST_LIMIT))
         .agg(F.sort_array(F.collect_list("step")).alias("steps"))
     )
-    paths = F.transform(F.lit(list(PROGRESSION)), lambda start: _applied(F.col("steps"), start))
-    return stretches.select("order_id", F.explode(F.array_distinct(F.flatten(paths))).alias("step"))
+    possible = F.transform(F.lit(list(PROGRESSION)), lambda start: _applied(F.col("steps"), start))
+    return stretches.select("order_id", F.explode(F.array_distinct(F.flatten(possible))).alias("step"))
 
 
 def _place(step: Column) -> Column:

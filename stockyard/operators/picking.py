@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import clock
-from stockyard.functions.classify import first_label, translate
-from stockyard.operators.joins import join_summary
+from stockyard.functions.classify import all_labels, first_label, translate
+from stockyard.operators.joins import lookup
 from stockyard.operators.order_status import history_entry
 from stockyard.operators.ordering import OrderedGroups, has_large_group, number_rows, sum_before, top_rows
 from stockyard.operators.stock import stock_per_item
@@ -30,9 +32,9 @@ def is_ready_to_pack() -> Column:
 
 def shortages(orders: DataFrame, stock_levels: DataFrame) -> DataFrame:
     """The lines of orders in processing that all shelves together cannot fill."""
-    lines = join_summary(_lines_to_pick(orders), stock_per_item(stock_levels.where("quantity > 0")), "item_id")
-    available = F.coalesce("total_stock", F.lit(0))
-    return lines.where(F.col("needed") > available).select("order_id", "item_id", "needed", available.alias("available"))
+    lines = lookup(_lines_to_pick(orders), stock_per_item(stock_levels.where("quantity > 0")), "item_id")
+    available = F.coalesce("total_stock", F.lit(0)).alias("available")
+    return lines.select("order_id", "item_id", "needed", available).where("needed > available")
 
 
 def allocate(orders: DataFrame, stock_levels: DataFrame, short_lines: DataFrame) -> DataFrame:
@@ -125,39 +127,41 @@ def with_progress(tasks: DataFrame, requests: DataFrame) -> DataFrame:
     per_task = requests.groupBy("task_id").agg(F.count("*").alias("request_count"), F.min(assignment).alias("first"))
     first = F.when(status == "pending", F.col("first"))
 
-    # Tasks that share an id and a state share their progress, which is worked out once.
-    state = ["task_id", "status", "assigned_to"]
-    assigned = join_summary(tasks.select(*state).distinct(), per_task, "task_id", "inner").select(
-        *state, "request_count", first.place.alias("assign"), F.coalesce(first.new_worker, "assigned_to").alias("worker")
+    # The steps are found from the requests alone, for each status that the task may have to begin with.
+    # That way they are found once, however many orders share a task id.
+    case = ["task_id", "worker", "status"]
+    work = requests.withColumnRenamed("user_name", "worker")
+    origins = all_labels({"assigned": F.lit(True), "pending": place > F.col("first.place")})
+    starts = (
+        lookup(work.where(kind == "start"), per_task, "task_id")
+        .withColumn("status", F.explode(origins))
+        .groupBy(*case)
+        .agg(F.min(place).alias("start"))
+    )
+    reports = work.where(kind == "complete")
+    first_reports = (
+        reports.join(starts, ["task_id", "worker"])
+        .where(place > F.col("start"))
+        .unionByName(reports.withColumn("status", F.lit("in_progress")), allowMissingColumns=True)
+        .groupBy(*case, "picked")
+        .agg(F.min(place).alias("complete"))
     )
 
-    def by_the_worker(progress: DataFrame, wanted: str, previous_step: str) -> DataFrame:
-        candidates = requests.where(kind == wanted).select(F.col("task_id").alias("id"), "user_name", place, "picked")
-        is_due = (status == NEEDED_STATUS[wanted]) | (place > F.col(previous_step))
-        same = (F.col("id") == F.col("task_id")) & (F.col("user_name") == F.col("worker"))
-        return progress.join(candidates, same & is_due, "inner").unionByName(progress, allowMissingColumns=True)
-
-    started = by_the_worker(assigned, "start", "assign").groupBy(*assigned.columns).agg(F.min(place).alias("start"))
-    reported = (
-        by_the_worker(started, "complete", "start")
-        .groupBy(*started.columns, "picked")
-        .agg(F.min(place).alias("place"))
+    assigned = lookup(tasks, per_task, "task_id").select(
+        *tasks.columns,
+        "request_count",
+        first.place.alias("assign"),
+        F.coalesce(first.new_worker, "assigned_to").alias("worker"),
     )
-    fits = F.col("picked").between(0, F.col("quantity_to_pick"))
-    progress = [name for name in started.columns if name not in state]
-    return (
-        tasks.join(reported, state, "left")
-        .groupBy(*tasks.columns, *progress)
-        .agg(F.min(F.when(fits, F.struct(place, "picked"))).alias("completion"))
-        .withColumns(
-            {
-                "worker": F.coalesce("worker", "assigned_to"),
-                "complete": F.col("completion.place"),
-                "newly_picked": F.col("completion.picked"),
-            }
-        )
-        .drop("completion")
+    completions = (
+        assigned.where(status.isin(*OPEN_TASK_STATUSES))
+        .join(first_reports, case)
+        .where(F.col("picked").between(0, F.col("quantity_to_pick")))
+        .groupBy("order_id", "task_id")
+        .agg(F.min(F.struct("complete", F.col("picked").alias("newly_picked"))).alias("earliest"))
+        .select("order_id", "task_id", "earliest.*")
     )
+    return lookup(assigned, starts, case).join(completions, ["order_id", "task_id"], "left")
 
 
 def tasks_after(progress: DataFrame) -> DataFrame:
@@ -195,7 +199,7 @@ def request_outcomes(requests: DataFrame, progress: DataFrame) -> DataFrame:
         "wrong_worker": (kind != "assign") & (F.col("user_name") != F.col("worker")),
         "invalid_quantity": (kind == "complete") & (picked.isNull() | ~picked.between(0, F.col("quantity_to_pick"))),
     }
-    return join_summary(requests, first_holders(progress), "task_id").select(
+    return lookup(requests, first_holders(progress), "task_id").select(
         *requests.columns, "order_id", "item_id", "location_id", first_label(refusals, "applied").alias("outcome")
     )
 
@@ -216,7 +220,7 @@ def orders_after_picking(orders: DataFrame, progress: DataFrame) -> DataFrame:
         .agg(
             F.collect_list(F.struct("task_id", update)).alias("tasks"),
             F.sum("newly_picked").alias("units"),
-            F.max(F.when(F.isnotnull("complete"), F.col("complete").withField("user_name", F.col("worker")))).alias("last"),
+            F.max(F.col("complete").withField("user_name", F.col("worker"))).alias("last"),
         )
         .groupBy("order_id")
         .agg(
@@ -267,7 +271,8 @@ def worklists(orders: DataFrame, items: DataFrame, locations: DataFrame, visible
     With `visible_to`, only that worker's queue and the pending one.
     """
     worker = F.when(F.col("status") == "pending", "").otherwise(F.col("assigned_to"))
-    tasks = stored_tasks(orders, "priority").where(F.col("status").isin(*OPEN_TASK_STATUSES)).withColumn("worker", worker)
+    is_open = F.col("status").isin(*OPEN_TASK_STATUSES)
+    tasks = stored_tasks(orders, "priority").where(is_open).withColumn("worker", worker)
     if visible_to is not None:
         tasks = tasks.where(F.col("worker").isin("", visible_to))
     queued = number_rows(tasks, ["worker"], ["created_at", "task_id", "order_id"], "queue_no")
@@ -296,6 +301,6 @@ def _lines_to_pick(orders: DataFrame) -> DataFrame:
     return lines.where("quantity > 0").select("order_id", "item_id", F.col("quantity").alias("needed"))
 
 
-def _status_after(has_happened) -> Column:
+def _status_after(has_happened: Callable[[str], Column]) -> Column:
     steps = {"completed": "complete", "in_progress": "start", "assigned": "assign"}
     return F.coalesce(first_label({status: has_happened(step) for status, step in steps.items()}), "status")

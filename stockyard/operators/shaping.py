@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import clock
-from stockyard.functions.payload import Field, all_texts, field, first_text
+from stockyard.functions.payload import Field, all_texts, field, first_text, may_mention
 from stockyard.functions.text import non_empty
 from stockyard.operators.events import POSITION
 from stockyard.operators.ordering import top_rows
@@ -18,20 +18,26 @@ from stockyard.operators.routing import route
 
 @dataclass(frozen=True)
 class Target:
-    """A table of a store, the payload keys that it reads and the function that shapes its rows."""
+    """A table of a store, the payload keys that it reads and the function that shapes its rows.
+
+    Every record that is routed here holds one of the `telltales`, so other payloads need not be parsed.
+    A target without a `name` stands for its whole store.
+    """
 
     store: str
-    name: str
+    name: str | None
     keys: Sequence[str]
     shape: Callable[[DataFrame], DataFrame]
     sort_by: Sequence[str]
+    telltales: Sequence[str] = ()
 
     def takes(self) -> Column:
-        return F.col(self.store) == self.name
+        return F.col(self.store).isNotNull() if self.name is None else F.col(self.store) == self.name
 
     def records(self, messages: DataFrame) -> DataFrame:
         """The parsed records that are routed here, redeliveries included."""
-        return route(messages, self.keys).where(self.takes())
+        candidates = messages.where(may_mention("payload", *self.telltales)) if self.telltales else messages
+        return route(candidates, self.keys).where(self.takes())
 
 
 # Payload keys that are copied to the event table's column of the same name.
@@ -295,6 +301,7 @@ ALERT_EVENTS = Target(
     ("timestamp", "confidence_score", *_keys(_ALERT_TEXTS)),
     alert_rows,
     sort_by=("alert_type", "severity", "event_time"),
+    telltales=("alert", "severity"),
 )
 PERFORMANCE_METRICS = Target(
     "warehouse",
@@ -302,6 +309,7 @@ PERFORMANCE_METRICS = Target(
     ("timestamp", "value", "count", "labels", "duration_ms", "status_code", *_keys(_SAMPLE_TEXTS)),
     performance_rows,
     sort_by=("metric_name", "service_name", "event_time"),
+    telltales=("metric",),
 )
 INVENTORY_METRICS = Target(
     "warehouse",
@@ -309,6 +317,7 @@ INVENTORY_METRICS = Target(
     ("timestamp", *_AGGREGATE_TEXTS, *_AGGREGATE_COUNTS),
     aggregate_rows,
     sort_by=("event_time", "warehouse_zone", "item_category"),
+    telltales=("aggregated",),
 )
 POINTS = Target(
     "timeseries",
@@ -316,9 +325,15 @@ POINTS = Target(
     ("timestamp", "measurement", "metric_name", "tags", "fields", *POINT_TAGS, *POINT_FIELDS),
     lambda records: point_fields(points(records)),
     sort_by=("measurement", "field_name", "point_time"),
+    telltales=("metric_name", "measurement", "performance"),
 )
-DOCUMENT_KEYS = ("id", "@timestamp", "timestamp", "processing_time_ms", "tags", *_DOCUMENT_TEXTS)
-SEARCH_INDICES = tuple(
-    Target("search", name, DOCUMENT_KEYS, documents, sort_by=("logged_at",)) for name in ("logs", "alerts", "audit")
+SEARCH = Target(
+    "search",
+    None,
+    ("id", "@timestamp", "timestamp", "processing_time_ms", "tags", *_DOCUMENT_TEXTS),
+    documents,
+    sort_by=("logged_at",),
+    telltales=("alert", "severity", "level", "message"),
 )
+SEARCH_INDICES = tuple(replace(SEARCH, name=name) for name in ("logs", "alerts", "audit"))
 TARGETS = (POINTS, *SEARCH_INDICES, RAW_EVENTS, ALERT_EVENTS, PERFORMANCE_METRICS, INVENTORY_METRICS)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from stockyard.functions import clock, stats
 from stockyard.functions.classify import INBOUND_ACTIONS, OUTBOUND_ACTIONS, STOCK_ACTIONS
-from stockyard.functions.payload import field, parse_records
+from stockyard.functions.payload import field
 from stockyard.functions.text import non_empty
-from stockyard.operators.events import POSITION, inventory_rows, once, size
+from stockyard.operators.events import POSITION, inventory_rows, once, parse_raw_data, size
+from stockyard.operators.joins import stack
 from stockyard.operators.ordering import OrderedGroups, group_sum, sum_before
 from stockyard.operators.shipments import delivery_days
 from stockyard.session import rows_per_task
@@ -26,7 +27,7 @@ def transactions(raw_events: DataFrame, *columns: str) -> DataFrame:
     """Inventory rows with the producer's figures read from `raw_data`; missing figures are 0."""
     keys = ("processing_time_ms", "status", "transaction_value", "anomaly_score")
     worth = field("transaction_value").cents("decimal(18,2)")
-    return parse_records(inventory_rows(raw_events), "raw_data", keys).select(
+    return parse_raw_data(inventory_rows(raw_events), *keys).select(
         *columns,
         clock.utc_date("event_time").alias("event_date"),
         clock.utc_hour("event_time").alias("hour_of_day"),
@@ -117,9 +118,8 @@ def zone_kpis(raw_events: DataFrame, stock_levels: DataFrame, locations: DataFra
     """
     day = clock.utc_date("event_time").alias("event_date")
     is_movement = F.col("event_type") == "inventory"
-    parsed = parse_records(raw_events.where(F.col("event_type").isin("inventory", "order")), "raw_data", ["status"])
     events = once(
-        parsed,
+        parse_raw_data(raw_events.where(F.col("event_type").isin("inventory", "order")), "status", only_with="error"),
         day,
         "warehouse_zone",
         F.when(is_movement, size()).alias("units"),
@@ -171,7 +171,7 @@ def zone_kpis(raw_events: DataFrame, stock_levels: DataFrame, locations: DataFra
 
 def period_reports(raw_events: DataFrame, orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Movements, orders and shipments per day, week, month and quarter. Each source is summed by day first."""
-    parsed = parse_records(inventory_rows(raw_events), "raw_data", ["anomaly_score"])
+    parsed = parse_raw_data(inventory_rows(raw_events), "anomaly_score")
     is_anomaly = (field("anomaly_score").number > ANOMALOUS_SCORE).alias("is_anomaly")
     is_delivered = F.col("status") == "delivered"
     movements = _per_day(
@@ -197,7 +197,7 @@ def period_reports(raw_events: DataFrame, orders: DataFrame, shipments: DataFram
         transit_days=F.sum(delivery_days()),
         timed_shipments=F.count(delivery_days()),
     )
-    days = movements.unionByName(ordered, True).unionByName(shipped, True)
+    days = stack(movements, ordered, shipped)
     periods = F.create_map(
         *(F.lit("daily"), F.col("day")),
         *(F.lit("weekly"), F.trunc("day", "week")),

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import stats
-from stockyard.functions.payload import field, parse_records
+from stockyard.functions.payload import field
 from stockyard.operators.activity import EVENT_ORDER, STATISTICS_MINUTES, window_start
-from stockyard.operators.events import inventory_events, inventory_topic, size, value
+from stockyard.operators.events import inventory_events, inventory_topic, parse_raw_data, size, value
 from stockyard.operators.ordering import OrderedGroups, group_sum, has_large_group, sum_before
 
 # How much each percentage weighs in the quality score.
@@ -61,9 +61,7 @@ def quality_scores(raw_events: DataFrame, minutes: int = STATISTICS_MINUTES) ->
         "quantity_validity": F.col("quantity") != 0,
         "anomaly_rate": field("anomaly_detected").equals(True),
     }
-    # Few records can be flagged at all, and finding a word costs far less than parsing.
-    candidates = F.when(F.col("raw_data").contains("true"), F.col("raw_data"))
-    parsed = parse_records(raw_events.withColumn("raw_data", candidates), "raw_data", ["anomaly_detected"])
+    parsed = parse_raw_data(raw_events, "anomaly_detected", only_with="true")
     events = inventory_events(parsed, window_start(minutes), *[check.alias(name) for name, check in checks.items()])
     windows = events.groupBy("window_start").agg(
         F.count("*").alias("event_count"),

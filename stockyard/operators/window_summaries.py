@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions import clock, stats
 from stockyard.operators.activity import WINDOW_MINUTES
-from stockyard.operators.joins import join_summary
+from stockyard.operators.joins import lookup, stack
 from stockyard.operators.ordering import OrderedGroups, group_sum, min_before, sum_before
 from stockyard.session import checkpoint
 
@@ -52,7 +52,7 @@ def tumbling_summaries(events: DataFrame, window_minutes: Sequence[int] = WINDOW
     )
     action_count = F.when(F.col("action").isNotNull(), F.struct("action", F.col("transaction_count").alias("events")))
     summaries = merged(
-        per_action.unionByName(newcomers, True),
+        stack(per_action, newcomers),
         "window_minutes",
         "window_start",
         also=[
@@ -86,8 +86,8 @@ def minute_snapshots(events: DataFrame, window_minutes: Sequence[int] = WINDOW_M
     )
     spans = _spans(events, snapshots, window_minutes)
 
-    edges = [F.struct(F.lit(0).alias("length"), (minute - 1).alias("at"))] + [
-        F.struct(F.lit(n).alias("length"), F.col(f"until_{n}").alias("at")) for n in window_minutes
+    edges = [F.struct(F.lit(0).alias("length"), (minute - 1).alias("minute"))] + [
+        F.struct(F.lit(n).alias("length"), F.col(f"until_{n}").alias("minute")) for n in window_minutes
     ]
     length = F.col("length")
     changes, figures = [], {"later": sum_before(F.col("arrivals")), "everything": group_sum(F.col("arrivals"))}
@@ -99,9 +99,7 @@ def minute_snapshots(events: DataFrame, window_minutes: Sequence[int] = WINDOW_M
             changes.append(stats.total(change).alias(f"{name}_{n}"))
             figures[f"later_{name}_{n}"] = sum_before(F.col(f"{name}_{n}"))
     per_minute = (
-        spans.select("first_time", *_MEASURES, F.inline(F.array(*edges)))
-        .withColumnRenamed("at", "minute")
-        .unionByName(snapshots, True)
+        stack(spans.select("first_time", *_MEASURES, F.inline(F.array(*edges))), snapshots)
         .groupBy(minute)
         .agg(F.max("snapshot_time").alias("snapshot_time"), F.sum("arrivals").alias("arrivals"), *changes)
     )
@@ -154,8 +152,8 @@ def _spans(events: DataFrame, snapshots: DataFrame, window_minutes: Sequence[int
         return F.least(last, F.col("again") - 1).alias(f"until_{n}")
 
     return (
-        join_summary(counted, reaches, "minute")
-        .groupBy((minute + 0).alias("minute"), *[until(n) for n in window_minutes])
+        lookup(counted, reaches, "minute")
+        .groupBy(minute, *[until(n) for n in window_minutes])
         .agg(F.min("first_time").alias("first_time"), *[F.sum(name).alias(name) for name in _MEASURES])
     )
 

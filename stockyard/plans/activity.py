@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators import activity, forecast, window_stats
-from stockyard.operators.events import TOPIC_POSITION, inventory_events, size, value
+from stockyard.operators.activity import ALLOWED_LATENESS_MINUTES, STATISTICS_MINUTES
+from stockyard.operators.events import inventory_events, size, value
 from stockyard.session import checkpoint
 from stockyard.sources.inputs import FILES_PER_BATCH, read_table, read_tables, stream_table
 from stockyard.sources.outputs import Output
@@ -72,12 +73,12 @@ def closed_window_counts_stream(
 
 
 def late_event_audit(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, allowed_minutes: int = activity.ALLOWED_LATENESS_MINUTES
+    spark: SparkSession, data_dir: str, *, output: str | None = None, allowed_minutes: int = ALLOWED_LATENESS_MINUTES
 ) -> DataFrame:
     """The events that a stream with this allowance would drop; also writes late and on-time counts per partition."""
-    audited = checkpoint(activity.with_lateness(_events(spark, data_dir, "item_id", "event_time"), allowed_minutes))
-    Output(spark, output).table("lateness").replace(activity.lateness_per_partition(audited))
-    return audited.where("is_late").select(*TOPIC_POSITION, "item_id", "event_time", "newest_seen", "late_seconds")
+    late = checkpoint(activity.late_events(_events(spark, data_dir, "item_id", "event_time"), allowed_minutes))
+    Output(spark, output).table("lateness").replace(activity.lateness_per_partition(_events(spark, data_dir), late))
+    return late
 
 
 def trailing_window_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,22 +109,22 @@ def activity_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.distributions(events, read_table(spark, data_dir, "item_catalog"))
 
 
-def volume_window_statistics(spark: SparkSession, data_dir: str, *, minutes: int = activity.STATISTICS_MINUTES) -> DataFrame:
+def volume_window_statistics(spark: SparkSession, data_dir: str, *, minutes: int = STATISTICS_MINUTES) -> DataFrame:
     """Spread, percentiles and trend of transaction sizes per window, overall and by action."""
     return window_stats.volume_statistics(read_table(spark, data_dir, "raw_events"), minutes)
 
 
-def value_window_statistics(spark: SparkSession, data_dir: str, *, minutes: int = activity.STATISTICS_MINUTES) -> DataFrame:
+def value_window_statistics(spark: SparkSession, data_dir: str, *, minutes: int = STATISTICS_MINUTES) -> DataFrame:
     """Spread, percentiles and trend of transaction values per window, and how many were unusually valuable."""
     return window_stats.value_statistics(read_table(spark, data_dir, "raw_events"), minutes)
 
 
-def quality_window_scores(spark: SparkSession, data_dir: str, *, minutes: int = activity.STATISTICS_MINUTES) -> DataFrame:
+def quality_window_scores(spark: SparkSession, data_dir: str, *, minutes: int = STATISTICS_MINUTES) -> DataFrame:
     """How complete and valid the events of each window are."""
     return window_stats.quality_scores(read_table(spark, data_dir, "raw_events"), minutes)
 
 
-def throughput_rate_of_change(spark: SparkSession, data_dir: str, *, minutes: int = activity.STATISTICS_MINUTES) -> DataFrame:
+def throughput_rate_of_change(spark: SparkSession, data_dir: str, *, minutes: int = STATISTICS_MINUTES) -> DataFrame:
     """How fast the transaction count changes from one active window to the next."""
     return activity.rate_of_change(_events(spark, data_dir, "event_time"), minutes)
 

@@ -135,7 +135,8 @@ pairs AS (
 SELECT *, coalesce((transaction_count - previous_count) / gap_seconds, 0) AS change_per_second FROM pairs"""
 
 ITEM_DEMAND_TREND_FORECAST = f"""
-WITH {EVENTS}, span AS (SELECT min(event_time::DATE) AS first_day, max(event_time::DATE) - first_day + 1 AS n FROM events),
+WITH {EVENTS}, span AS (
+    SELECT min(event_time::DATE) AS first_day, max(event_time::DATE) - first_day + 1 AS n FROM events),
 demand AS (
     SELECT item_id, event_time::DATE - first_day AS day_no, sum(size) AS units FROM events, span
     WHERE action IN ('stock_out', 'picked', 'shipped') AND item_id <> '' GROUP BY 1, 2),

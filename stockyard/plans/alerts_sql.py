@@ -27,7 +27,8 @@ ALERT_MANAGER_STREAM = f"""
 WITH {MESSAGES}
 SELECT rule_name || '_' || coalesce({text("correlation_id")}, 'unknown') AS alert_id, rule_name, severity,
        min(broker_time) AS opened_at,
-       first(coalesce({text("source")}, 'unknown') ORDER BY broker_time, topic, partition_no, offset_no) AS triggered_by,
+       first(coalesce({text("source")}, 'unknown') ORDER BY broker_time, topic, partition_no, offset_no)
+           AS triggered_by,
        count(*) - 1 AS suppressed_count
 FROM ({_TRIGGERS}) GROUP BY ALL"""
 
@@ -55,7 +56,8 @@ states(alert_id, step, found, current_alert, is_active) AS (
 steps AS (SELECT * FROM numbered JOIN states USING (alert_id, step)),
 fates AS (
     SELECT found AS action_id, count(*) FILTER (action = 'raise' AND current_alert = found) AS suppressed,
-           bool_or(current_alert <> found) AS replaced, max(acted_at) FILTER (action = 'acknowledge') AS acknowledged_at,
+           bool_or(current_alert <> found) AS replaced,
+           max(acted_at) FILTER (action = 'acknowledge') AS acknowledged_at,
            last(user_name ORDER BY step) FILTER (action = 'acknowledge') AS acknowledged_by,
            max(acted_at) FILTER (action = 'resolve') AS resolved_at,
            min(acted_at) FILTER (action IN ('acknowledge', 'resolve')) AS handled_at
@@ -75,20 +77,23 @@ FROM alerts"""
 
 OPEN_ALERTS_STREAM = f"""
 WITH {_ALERTS}
-SELECT alert_id, row_number() OVER (ORDER BY list_position(['critical', 'error', 'warning', 'info'], severity) NULLS LAST,
-                                             raised_at, action_id) AS rank_no,
+SELECT alert_id,
+       row_number() OVER (ORDER BY list_position(['critical', 'error', 'warning', 'info'], severity) NULLS LAST,
+                                   raised_at, action_id) AS rank_no,
        action_id, severity, status, raised_at, acknowledged_by
 FROM unresolved"""
 
 OPEN_ALERT_STATISTICS = f"""
 WITH {_ALERTS}, bands AS (SELECT unnest(['info', 'warning', 'error', 'critical', 'other']) AS band)
-SELECT band AS severity, count(action_id) AS open_alerts, count(*) FILTER (status = 'acknowledged') AS acknowledged_alerts,
+SELECT band AS severity, count(action_id) AS open_alerts,
+       count(*) FILTER (status = 'acknowledged') AS acknowledged_alerts,
        (SELECT count(*) FROM unresolved) AS total_open
 FROM bands LEFT JOIN unresolved ON band = if(severity IN ('info', 'warning', 'error', 'critical'), severity, 'other')
 GROUP BY band"""
 
 ALERT_NOTIFICATION_OUTBOX = f"""
-WITH {_ALERTS}, judged AS (SELECT *, coalesce(severity IN ('warning', 'error', 'critical'), false) AS eligible FROM alerts),
+WITH {_ALERTS}, judged AS (
+    SELECT *, coalesce(severity IN ('warning', 'error', 'critical'), false) AS eligible FROM alerts),
 decided AS (
     SELECT *, eligible AND count(*) OVER same_minute > 50 AS in_burst,
            CASE WHEN NOT eligible THEN 'below_threshold'
@@ -113,7 +118,8 @@ WITH {_ALERTS}, listed AS (
     SELECT 'severe' AS list_name, * FROM unresolved WHERE severity IN ('high', 'critical', 'error')
     UNION ALL SELECT 'recent', * FROM unresolved WHERE raised_at >= {AS_OF} - INTERVAL 24 HOUR)
 SELECT list_name, (row_number() OVER (
-           PARTITION BY list_name ORDER BY raised_at DESC, confidence_score DESC NULLS LAST, action_id))::INT AS rank_no,
+           PARTITION BY list_name ORDER BY raised_at DESC, confidence_score DESC NULLS LAST, action_id))::INT
+               AS rank_no,
        alert_id, raised_at, alert_type, severity, title, confidence_score, item_id, warehouse_zone
 FROM listed QUALIFY rank_no <= 10"""
 

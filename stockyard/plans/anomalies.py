@@ -19,9 +19,7 @@ def anomaly_detection_backfill(
     """Judge every stored event by all eight rules, and write its most confident finding with the evidence."""
     items, stock_levels = read_tables(spark, data_dir, "item_catalog", "stock_levels")
     events = _events(spark, data_dir, "item_id", "location_id", "action", "event_time", size(), _total_value())
-    scored = anomalies.detect(
-        anomalies.with_baseline(anomalies.with_catalog(events, items), stock_levels), min_confidence=min_confidence
-    )
+    scored = anomalies.detect(anomalies.with_item_facts(events, items, stock_levels), min_confidence=min_confidence)
     findings = Output(spark, output).table("findings")
     return findings.replace(scored.select(*TOPIC_POSITION, "item_id", *anomalies.VERDICT)).drop("details")
 
@@ -46,14 +44,14 @@ def frequency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def negative_stock_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawals that would take an item's estimated stock well below zero."""
     events = _events(spark, data_dir, "item_id", "action", size())
-    events = anomalies.with_baseline(events, read_table(spark, data_dir, "stock_levels"))
+    events = anomalies.with_item_facts(events, stock_levels=read_table(spark, data_dir, "stock_levels"))
     return anomalies.flag(events, anomalies.negative_stock_rule, "item_id")
 
 
 def rapid_depletion_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawals at which the last hour has taken a large share of an item's estimated stock."""
     events = _events(spark, data_dir, "item_id", "action", "event_time", size())
-    events = anomalies.with_baseline(events, read_table(spark, data_dir, "stock_levels"))
+    events = anomalies.with_item_facts(events, stock_levels=read_table(spark, data_dir, "stock_levels"))
     return anomalies.flag(events, anomalies.rapid_depletion_rule, "item_id")
 
 
@@ -66,14 +64,14 @@ def unusual_location_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk movements of high-value items outside business hours."""
     events = _events(spark, data_dir, "item_id", "event_time", size(), _total_value())
-    events = anomalies.with_catalog(events, read_table(spark, data_dir, "item_catalog"))
+    events = anomalies.with_item_facts(events, read_table(spark, data_dir, "item_catalog"))
     return anomalies.flag(events, anomalies.high_value_rule, "item_id")
 
 
 def supplier_weekend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekend deliveries from suppliers that have lately delivered on weekdays only."""
     deliveries = _events(spark, data_dir, "item_id", "action", "event_time").where("action = 'stock_in'")
-    deliveries = anomalies.with_catalog(deliveries, read_table(spark, data_dir, "item_catalog"))
+    deliveries = anomalies.with_item_facts(deliveries, read_table(spark, data_dir, "item_catalog"))
     return anomalies.flag(deliveries, anomalies.supplier_weekend_rule, "item_id")
 
 

@@ -49,7 +49,12 @@ def log_text_search(
 
 
 def log_fuzzy_search(
-    spark: SparkSession, data_dir: str, *, text: str = "timeout jam", filters: Filters = None, size: int = log_search.MAX_PAGE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    text: str = "timeout jam",
+    filters: Filters = None,
+    size: int = log_search.MAX_PAGE,
 ) -> DataFrame:
     """The newest documents that hold any of some words, allowing for typing errors."""
     query = log_search.text_query(text, fuzzy=True, filters=filters)

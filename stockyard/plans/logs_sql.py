@@ -43,7 +43,8 @@ WITH counts AS (
 hours AS (
     SELECT index_name, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
     FROM counts GROUP BY 1)
-SELECT index_name, hour_start, coalesce(docs, 0) AS doc_count FROM hours LEFT JOIN counts USING (index_name, hour_start)"""
+SELECT index_name, hour_start, coalesce(docs, 0) AS doc_count
+FROM hours LEFT JOIN counts USING (index_name, hour_start)"""
 
 LOG_NESTED_AGGREGATION = """
 WITH sources AS (

@@ -30,11 +30,17 @@ def metric_dashboard_panels(
 
 
 def service_performance_trends(
-    spark: SparkSession, data_dir: str, *, metric: str = "request_duration", hours: int = 24, as_of: Moment = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    metric: str = "request_duration",
+    hours: int = 24,
+    as_of: Moment = DEFAULT_AS_OF,
 ) -> DataFrame:
     """One metric's hourly mean and extremes per service, since `hours` before `as_of`."""
     since, series = clock.instant(as_of) - timedelta(hours=hours), {"measurement": metric, "field_name": "value"}
-    return metrics.hourly_service_trend(metrics.in_range(read_table(spark, data_dir, "metric_points"), since, None, series))
+    points = metrics.in_range(read_table(spark, data_dir, "metric_points"), since, None, series)
+    return metrics.hourly_service_trend(points)
 
 
 def metric_range_lookup(
@@ -51,7 +57,10 @@ def metric_range_lookup(
     return metrics.in_range(read_table(spark, data_dir, "metric_points"), start, stop, filters).drop(*filters)
 
 
-def latest_metric_points(spark: SparkSession, data_dir: str, *, limit: int = 100, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
+def latest_metric_points(
+    spark: SparkSession, data_dir: str, *, limit: int = 100, as_of: Moment = DEFAULT_AS_OF
+) -> DataFrame:
     """Each measurement's newest points of the hour before `as_of`."""
     points = read_table(spark, data_dir, "metric_points")
-    return metrics.newest_per_measurement(metrics.in_range(points, clock.instant(as_of) - timedelta(hours=1), as_of), limit)
+    last_hour = metrics.in_range(points, clock.instant(as_of) - timedelta(hours=1), as_of)
+    return metrics.newest_per_measurement(last_hour, limit)

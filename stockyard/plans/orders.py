@@ -40,12 +40,13 @@ def order_intake(spark: SparkSession, data_dir: str, *, output: str | None = Non
 
 def order_status_replay(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Apply status changes in order, refusing illegal steps; write the updated orders and the steps taken."""
-    out, (order_requests, orders) = Output(spark, output), read_tables(spark, data_dir, "order_requests", "customer_orders")
+    out = Output(spark, output)
+    order_requests, orders = read_tables(spark, data_dir, "order_requests", "customer_orders")
     requests = order_status.status_requests(order_requests)
-    paths = checkpoint(order_status.with_path(orders, requests))
+    paths = checkpoint(order_status.paths(orders, requests))
     concurrently(
         spark,
-        lambda: out.table("orders").replace(order_status.orders_after(paths)),
+        lambda: out.table("orders").replace(order_status.orders_after(orders, paths)),
         lambda: out.table("status_history", key=["request_id"]).insert_missing(order_status.history_rows(paths)),
     )
     outcomes = order_status.outcomes(requests, paths)
@@ -53,10 +54,16 @@ def order_status_replay(spark: SparkSession, data_dir: str, *, output: str | Non
 
 
 def picking_allocation(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: Moment = DEFAULT_AS_OF, user_name: str = "allocation"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: Moment = DEFAULT_AS_OF,
+    user_name: str = "allocation",
 ) -> DataFrame:
     """Create picking tasks for the orders in processing; write them, the updated orders and the shortages."""
-    out, (orders, stock_levels) = Output(spark, output), read_tables(spark, data_dir, "customer_orders", "stock_levels")
+    out = Output(spark, output)
+    orders, stock_levels = read_tables(spark, data_dir, "customer_orders", "stock_levels")
     short_lines = out.table("refused_orders").replace(picking.shortages(orders, stock_levels))
     allocated = picking.allocate(orders, stock_levels, short_lines)
     tasks = out.table("picking_tasks").replace(allocated.withColumn("status", F.lit("pending")))
@@ -66,7 +73,8 @@ def picking_allocation(
 
 def picking_task_replay(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Apply assign, start and complete requests; write tasks, orders, stock-out requests and refusals."""
-    out, (order_requests, orders) = Output(spark, output), read_tables(spark, data_dir, "order_requests", "customer_orders")
+    out = Output(spark, output)
+    order_requests, orders = read_tables(spark, data_dir, "order_requests", "customer_orders")
     requests = picking.task_requests(order_requests)
     progress = checkpoint(picking.with_progress(picking.stored_tasks(orders), requests))
     refused = picking.request_outcomes(requests, progress).where("outcome != 'applied'").drop("place")
@@ -97,7 +105,8 @@ def order_fulfilment_replay(spark: SparkSession, data_dir: str, *, output: str |
 
 def order_stock_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line against the stock on hand, and whether its whole order can be filled."""
-    return order_reports.stock_availability(*read_tables(spark, data_dir, "customer_orders", "stock_levels", "item_catalog"))
+    inputs = read_tables(spark, data_dir, "customer_orders", "stock_levels", "item_catalog")
+    return order_reports.stock_availability(*inputs)
 
 
 def order_packing_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,17 +121,28 @@ def picking_worklists(spark: SparkSession, data_dir: str, *, visible_to: str | N
 
 
 def picking_task_search(
-    spark: SparkSession, data_dir: str, *, search: str = "", filters: Filters = None, sort: Sequence[str] = ("created_at",)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    search: str = "",
+    filters: Filters = None,
+    sort: Sequence[str] = ("created_at",),
 ) -> DataFrame:
     """Picking tasks of any status by filters and by words in task id, order id or item name, in a chosen order."""
     orders, items, locations = read_tables(spark, data_dir, "customer_orders", "item_catalog", "storage_locations")
     tasks = picking.with_names(picking.stored_tasks(orders), items, locations)
     found = tasks.where(matching(filters) & has_all_terms(["task_id", "order_id", "item_name"], search))
-    return number_rows(found, [], sort_order([*sort, "task_id", "order_id"]), "rank_no").select("rank_no", *found.columns)
+    ranked = number_rows(found, [], sort_order([*sort, "task_id", "order_id"]), "rank_no")
+    return ranked.select("rank_no", *found.columns)
 
 
 def order_statistics(
-    spark: SparkSession, data_dir: str, *, as_of: Moment = DEFAULT_AS_OF, start: Moment | None = None, end: Moment | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: Moment = DEFAULT_AS_OF,
+    start: Moment | None = None,
+    end: Moment | None = None,
 ) -> DataFrame:
     """Counts by status and priority, completion rate, mean value and backlog of the orders created in a range."""
     return order_reports.statistics(_orders(spark, data_dir, start, end), as_of)
@@ -145,7 +165,8 @@ def order_search(
 ) -> DataFrame:
     """Orders by filters, creation range and words in their id, customer name or notes, in a chosen order."""
     details = ("customer_name", "status", "created_at", "total_value")
-    found = _orders(spark, data_dir, start, end).where(matching(filters) & has_all_terms(order_reports.SEARCH_FIELDS, search))
+    is_hit = matching(filters) & has_all_terms(order_reports.SEARCH_FIELDS, search)
+    found = _orders(spark, data_dir, start, end).where(is_hit)
     needed = dict.fromkeys(["order_id", *details, *[name.removeprefix("-") for name in sort]])
     ranked = number_rows(found.select(*needed), [], sort_order([*sort, "order_id"]), "rank_no")
     return ranked.select("order_id", "rank_no", *details)

@@ -9,8 +9,8 @@ _ALLOWED = """('pending>confirmed', 'confirmed>processing', 'processing>picking'
     'picking>cancelled')"""
 _LINES = "(SELECT order_id, status, unnest(order_lines, recursive := true) FROM customer_orders)"
 _TASKS = "(SELECT order_id, priority, unnest(picking_tasks, recursive := true) FROM customer_orders)"
-_ENTRIES = """(SELECT order_id, generate_subscripts(status_history, 1) AS place, unnest(status_history, recursive := true)
-    FROM customer_orders)"""
+_ENTRIES = """(SELECT order_id, generate_subscripts(status_history, 1) AS place,
+    unnest(status_history, recursive := true) FROM customer_orders)"""
 _DELIVERY_DAYS = whole_days("shipped_date", "actual_delivery_date")
 
 
@@ -47,7 +47,8 @@ WITH RECURSIVE requests AS MATERIALIZED (
 states(order_id, step, status_before, status_after, shipped_date) AS (
     SELECT order_id, 0::BIGINT, status, status, shipped_date FROM customer_orders
     UNION ALL
-    SELECT r.order_id, r.step, status_after, if(status_after || '>' || new_status IN {_ALLOWED}, new_status, status_after),
+    SELECT r.order_id, r.step, status_after,
+           if(status_after || '>' || new_status IN {_ALLOWED}, new_status, status_after),
            if(status_after = 'packed' AND new_status = 'shipped', requested_at, shipped_date)
     FROM states s JOIN requests r ON r.order_id = s.order_id AND r.step = s.step + 1)
 SELECT request_id, order_id,
@@ -66,7 +67,8 @@ SELECT order_id, item_id, location_id, pick_no::INT AS pick_no, least(held, quan
        'PICK-' || sha256(to_json([order_id, item_id, location_id])::VARCHAR)[:32] AS task_id
 FROM lines JOIN shelves USING (item_id)
 WHERE ahead < quantity AND order_id NOT IN (
-    SELECT order_id FROM lines WHERE quantity > (SELECT coalesce(sum(held), 0) FROM shelves s WHERE s.item_id = lines.item_id))"""
+    SELECT order_id FROM lines
+    WHERE quantity > (SELECT coalesce(sum(held), 0) FROM shelves s WHERE s.item_id = lines.item_id))"""
 
 PICKING_TASK_REPLAY = f"""
 WITH RECURSIVE requests AS MATERIALIZED (
@@ -79,7 +81,8 @@ states(order_id, task_id, step, to_pick, applied, status, worker, picked, step_k
     SELECT s.order_id, s.task_id, r.step, to_pick,
            coalesce(CASE kind WHEN 'assign' THEN status = 'pending' AND assigned_to <> ''
                               WHEN 'start' THEN status = 'assigned' AND user_name = worker
-                              ELSE status = 'in_progress' AND user_name = worker AND quantity_picked BETWEEN 0 AND to_pick
+                              ELSE status = 'in_progress' AND user_name = worker
+                                   AND quantity_picked BETWEEN 0 AND to_pick
                     END, false) AS ok,
            if(ok, MAP {{'assign': 'assigned', 'start': 'in_progress', 'complete': 'completed'}}[kind], status),
            if(ok AND kind = 'assign', assigned_to, worker), if(ok AND kind = 'complete', quantity_picked, picked),
@@ -96,7 +99,8 @@ ORDER_STOCK_AVAILABILITY = f"""
 WITH lines AS (
     SELECT *, (SELECT coalesce(sum(s.quantity), 0)::BIGINT FROM stock_levels s WHERE s.item_id = l.item_id) AS stock
     FROM {_LINES} l)
-SELECT order_id, item_id, item_name, quantity::BIGINT AS required_quantity, least(stock, quantity) AS available_quantity,
+SELECT order_id, item_id, item_name, quantity::BIGINT AS required_quantity,
+       least(stock, quantity) AS available_quantity,
        greatest(quantity - stock, 0) AS shortage, shortage = 0 AS is_available,
        bool_and(stock >= quantity) OVER (PARTITION BY order_id) AS order_fully_available
 FROM lines LEFT JOIN item_catalog USING (item_id)"""
@@ -163,7 +167,8 @@ WITH details AS (
 trails AS (SELECT order_id, list(to_status ORDER BY changed_at DESC, place DESC) AS trail FROM {_ENTRIES} GROUP BY 1)
 SELECT order_id, customer_id, customer_name, status,
        row_number() OVER (PARTITION BY customer_id ORDER BY created_at DESC, order_id) AS recency_no,
-       coalesce(units, 0)::BIGINT AS total_items, coalesce(lines, []) AS line_details, coalesce(trail, []) AS status_trail
+       coalesce(units, 0)::BIGINT AS total_items, coalesce(lines, []) AS line_details,
+       coalesce(trail, []) AS status_trail
 FROM customer_orders LEFT JOIN details USING (order_id) LEFT JOIN trails USING (order_id)"""
 
 ORDER_STATUS_HISTORY = f"""

@@ -82,7 +82,9 @@ def location_utilization_replay(spark: SparkSession, data_dir: str, *, output: s
     followed = ledger.utilization(legs, read_table(spark, data_dir, "storage_locations"))
     updated = followed.withColumn("current_utilization", F.col("final_utilization"))
     written = Output(spark, output).table("storage_locations").replace(updated)
-    return written.select("location_id", "final_utilization", "peak_utilization", "movement_count", "overfilling_transfers")
+    return written.select(
+        "location_id", "final_utilization", "peak_utilization", "movement_count", "overfilling_transfers"
+    )
 
 
 def movement_history(
@@ -145,7 +147,12 @@ def location_stock_report(
 
 
 def zone_stock_listing(
-    spark: SparkSession, data_dir: str, *, zone: str | None = None, item_id: str | None = None, location_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    zone: str | None = None,
+    item_id: str | None = None,
+    location_id: str | None = None,
 ) -> DataFrame:
     """Each zone's stock rows with item details, numbered by item name and location."""
     stock_levels, items, locations = read_tables(spark, data_dir, "stock_levels", "item_catalog", "storage_locations")
@@ -168,7 +175,8 @@ def _bare(validated: DataFrame) -> DataFrame:
 
 
 def _movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.movements(ledger.replay(_bare(_validated(spark, data_dir)), read_table(spark, data_dir, "stock_levels")))
+    requests = _bare(_validated(spark, data_dir))
+    return ledger.movements(ledger.replay(requests, read_table(spark, data_dir, "stock_levels")))
 
 
 def _annotated(movements: DataFrame, validated: DataFrame) -> DataFrame:

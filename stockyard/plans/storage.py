@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions import clock
-from stockyard.operators import retention, routing, shaping, warehouse
+from stockyard.operators import retention, shaping, warehouse
 from stockyard.operators.events import POSITION
 from stockyard.plans import DEFAULT_AS_OF
 from stockyard.session import checkpoint, concurrently
@@ -70,8 +70,7 @@ def log_index_upsert(spark: SparkSession, data_dir: str, *, output: str | None =
     log, stored = read_tables(spark, data_dir, "topic_messages", "log_documents")
     indices = Output(spark, output).table("indices", key=shaping.DOCUMENT_KEY, partition_by=["index_name"])
     indices.seed(shaping.stored_documents(stored))
-    records = routing.route(log, shaping.DOCUMENT_KEYS).where(F.col("search").isNotNull())
-    indices.upsert(shaping.newer_documents(shaping.documents(records), indices.read()))
+    indices.upsert(shaping.newer_documents(shaping.documents(shaping.SEARCH.records(log)), indices.read()))
     return indices.read().select(
         "index_name",
         "doc_id",
@@ -88,7 +87,12 @@ def log_index_upsert(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def log_retention_purge(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: clock.Moment = DEFAULT_AS_OF, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: clock.Moment = DEFAULT_AS_OF,
+    days: int = 30,
 ) -> DataFrame:
     """Remove application logs from before midnight `days` ago from a copy of the indices, and report how many."""
     out = Output(spark, output)

@@ -158,7 +158,8 @@ WHERE index_name <> 'logs' OR logged_at >= {AS_OF} - INTERVAL 30 DAY"""
 STORE_RETENTION_SWEEP = f"""
 WITH stored AS (
     SELECT 'topic_messages' AS table_name, topic AS dataset, broker_time AS stored_at,
-           MAP {{'inventory': 7, 'orders': 30, 'shipments': 30, 'alerts': 14, 'audit': 90, 'metrics': 3}}[topic] AS kept_days
+           MAP {{'inventory': 7, 'orders': 30, 'shipments': 30, 'alerts': 14, 'audit': 90, 'metrics': 3}}[topic]
+               AS kept_days
     FROM topic_messages
     UNION ALL SELECT 'raw_events', 'all', event_time, 730 FROM raw_events
     UNION ALL SELECT 'log_documents', index_name, logged_at, MAP {{'logs': 30, 'alerts': 90, 'audit': 730}}[index_name]

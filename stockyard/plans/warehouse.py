@@ -40,7 +40,8 @@ def hourly_inventory_metrics_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the hourly metrics current as events arrive, counting a redelivered event once."""
-    return aggregates.hourly_metrics(stream_table(spark, data_dir, "raw_events", files_per_batch), Output(spark, output))
+    source = stream_table(spark, data_dir, "raw_events", files_per_batch)
+    return aggregates.hourly_metrics(source, Output(spark, output))
 
 
 def daily_inventory_summary(
@@ -60,7 +61,8 @@ def daily_zone_kpis(spark: SparkSession, data_dir: str, *, output: str | None =
 def period_performance_reports(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Bring the daily, weekly, monthly and quarterly reports on movements, orders and shipments up to date."""
     reports = Output(spark, output).table("performance_reports", key=["report_type", "period_start"])
-    reports.upsert(warehouse.period_reports(*read_tables(spark, data_dir, "raw_events", "customer_orders", "shipments")))
+    inputs = read_tables(spark, data_dir, "raw_events", "customer_orders", "shipments")
+    reports.upsert(warehouse.period_reports(*inputs))
     return reports.read()
 
 
@@ -84,7 +86,12 @@ def hourly_zone_movement(
 
 
 def zone_category_heatmap(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, start: Moment | None = None, end: Moment | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    start: Moment | None = None,
+    end: Moment | None = None,
 ) -> DataFrame:
     """Transactions per zone and item category; also writes the zones for the dashboard's selector."""
     Output(spark, output).table("zones").replace(inventory_zones(spark, data_dir))

@@ -69,7 +69,8 @@ WITH facts AS (
                              {whole_days("shipped_date", "actual_delivery_date")} AS transit_days FROM shipments)
 SELECT report_type, date_trunc(unit, placed_at)::DATE AS period_start,
        count(*) FILTER (fact = 'event') AS total_transactions,
-       count(*) FILTER (action = 'stock_in') AS stock_in_count, count(*) FILTER (action = 'stock_out') AS stock_out_count,
+       count(*) FILTER (action = 'stock_in') AS stock_in_count,
+       count(*) FILTER (action = 'stock_out') AS stock_out_count,
        count(*) FILTER (action = 'adjustment') AS adjustment_count,
        count(*) FILTER (action = 'transfer') AS transfer_count, count(*) FILTER (score > 0.7) AS anomalies_detected,
        count(*) FILTER (fact = 'order') AS orders_created,
@@ -94,7 +95,8 @@ SELECT warehouse_zone, sum(quantity)::BIGINT AS total_items FROM {INVENTORY_ROWS
 WHERE event_time >= {AS_OF} - INTERVAL 24 HOUR GROUP BY ALL"""
 
 HOURLY_ZONE_MOVEMENT = f"""
-SELECT date_trunc('hour', event_time) AS hour_start, warehouse_zone, sum(abs(quantity::BIGINT))::BIGINT AS total_quantity
+SELECT date_trunc('hour', event_time) AS hour_start, warehouse_zone,
+       sum(abs(quantity::BIGINT))::BIGINT AS total_quantity
 FROM {INVENTORY_ROWS} GROUP BY ALL"""
 
 ZONE_CATEGORY_HEATMAP = f"""
@@ -108,7 +110,8 @@ SELECT item_category, count(*) AS transactions, sum(size)::BIGINT AS total_quant
 FROM (SELECT item_category, abs(quantity::BIGINT) AS size FROM {INVENTORY_ROWS}) GROUP BY ALL"""
 
 HOURLY_ACTION_COUNTS = f"""
-SELECT date_trunc('hour', event_time) AS hour_start, action, count(*) AS event_count FROM {INVENTORY_ROWS} GROUP BY ALL"""
+SELECT date_trunc('hour', event_time) AS hour_start, action, count(*) AS event_count
+FROM {INVENTORY_ROWS} GROUP BY ALL"""
 
 PROCESSING_LATENCY_HISTOGRAM = f"""
 WITH samples AS (SELECT topic, {number("processing_time_ms")} AS time_ms FROM {_DISTINCT_EVENTS}),

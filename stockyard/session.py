@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM does not compile larger methods; beyond this size Spark generates many small ones instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A micro-batch generates more classes than the default cache holds, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -35,7 +35,8 @@ def tumbling_summaries(
         events = _with_earlier_rows(journal, journal.admit(batch, batch_no), ["period"], period)
         summaries.upsert(window_summaries.tumbling_summaries(events, window_minutes), batch_no)
 
-    run_batches(_events(source, "action", clock.floor_time("event_time", period).alias("period")), process, output, interval)
+    stream = _events(source, "action", clock.floor_time("event_time", period).alias("period"))
+    run_batches(stream, process, output, interval)
     return summaries.read()
 
 
@@ -118,12 +119,14 @@ def approx_daily_activity(source: DataFrame, output: Output, interval: str | Non
 
 
 def _events(source: DataFrame, *columns: Column | str) -> DataFrame:
-    return inventory_topic(source).select(*TOPIC_POSITION, "event_time", "item_id", "location_id", size(), value(), *columns)
+    measured = ("event_time", "item_id", "location_id", size(), value())
+    return inventory_topic(source).select(*TOPIC_POSITION, *measured, *columns)
 
 
 def _with_earlier_rows(journal: Journal, arrival: Arrival, keys: Sequence[str], group_seconds: int) -> DataFrame:
     """The new rows and the earlier rows of their groups, none of which spans more than `group_seconds`."""
-    nearby = journal.between(arrival.first_second - group_seconds, arrival.last_second + group_seconds, arrival.batch_no)
+    first, last = arrival.first_second - group_seconds, arrival.last_second + group_seconds
+    nearby = journal.between(first, last, before=arrival.batch_no)
     return arrival.rows if nearby is None else arrival.rows.unionByName(sharing_keys(nearby, arrival.rows, keys))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators import alert_lifecycle, alert_rules, notifications
 from stockyard.operators.events import POSITION
-from stockyard.operators.joins import join_summary, sharing_keys
+from stockyard.operators.joins import lookup, sharing_keys
 from stockyard.sources.outputs import Output
 from stockyard.streaming.batches import Journal, run_batches
 
@@ -30,19 +30,7 @@ def manage_alerts(
 
     def process(batch: DataFrame, batch_no: int) -> None:
         triggers = journal.admit(batch, batch_no, lambda rows: alert_rules.match_messages(rows, pack)).rows
-        opening = F.struct(F.col("broker_time").alias("opened_at"), *POSITION, *_ALERT_DETAILS)
-        rows = triggers.select("alert_id", opening.alias("opening"), F.lit(1).alias("triggers"), F.lit(batch_no).alias("since"))
-        if (stored := active.read(before=batch_no)) is not None:
-            known = sharing_keys(stored, triggers, ["alert_id"])
-            opened = F.struct("opened_at", *POSITION, *_ALERT_DETAILS)
-            rows = rows.union(known.select("alert_id", opened, F.col("suppressed_count") + 1, "first_batch"))
-        merged = rows.groupBy("alert_id").agg(
-            F.min("opening").alias("opening"),
-            (F.sum("triggers") - 1).alias("suppressed_count"),
-            F.min("since").alias("first_batch"),
-        )
-        alerts = active.upsert(merged.select("alert_id", "opening.*", "suppressed_count", "first_batch"), batch_no)
-
+        alerts = active.upsert(_merged(triggers, active.read(before=batch_no), batch_no), batch_no)
         record = notifications.outbound_record("alert_title", ["alert_id", "opened_at", *_ALERT_DETAILS])
         announced = alerts.where((F.col("first_batch") == batch_no) & notifications.is_notifiable(min_severity))
         outbox.append(announced.withColumns(record).select("alert_id", *record), batch_no)
@@ -68,8 +56,23 @@ def track_open_alerts(source: DataFrame, output: Output, interval: str | None =
     return open_alerts.read()
 
 
+def _merged(triggers: DataFrame, active: DataFrame | None, batch_no: int) -> DataFrame:
+    """The alerts that the triggers open or add to. Each trigger enters as an alert of its own."""
+    alerts = triggers.withColumnRenamed("broker_time", "opened_at").withColumns(
+        {"suppressed_count": F.lit(0), "first_batch": F.lit(batch_no)}
+    )
+    if active is not None:
+        alerts = alerts.unionByName(sharing_keys(active, triggers, ["alert_id"]))
+    merged = alerts.groupBy("alert_id").agg(
+        F.min(F.struct("opened_at", *POSITION, *_ALERT_DETAILS)).alias("opening"),
+        (F.sum("suppressed_count") + F.count("*") - 1).alias("suppressed_count"),
+        F.min("first_batch").alias("first_batch"),
+    )
+    return merged.select("alert_id", "opening.*", "suppressed_count", "first_batch")
+
+
 def _since_last_resolution(actions: DataFrame) -> DataFrame:
     """A resolution leaves an id without an alert, so nothing before it bears on what is open now."""
     place = F.struct("acted_at", "action_id")
     resolved = actions.where(F.col("action") == "resolve").groupBy("alert_id").agg(F.max(place).alias("resolved"))
-    return join_summary(actions, resolved, "alert_id").where(F.isnull("resolved") | (place > F.col("resolved")))
+    return lookup(actions, resolved, "alert_id").where(F.isnull("resolved") | (place > F.col("resolved")))

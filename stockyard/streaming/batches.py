@@ -18,6 +18,8 @@ from stockyard.session import local_rows
 from stockyard.sources import files
 from stockyard.sources.outputs import Output
 
+_SPAN = ("first_day", "last_day")
+
 
 def run_batches(
     stream: DataFrame,
@@ -70,9 +72,11 @@ class Journal:
         sort_by: Sequence[str] = (),
     ):
         self._identity, self._time = [*identity], time
-        self._table = output.table(name, partition_by=[*partition_by, "first_day", "last_day"], sort_by=sort_by or [time])
+        self._table = output.table(name, partition_by=[*partition_by, *_SPAN], sort_by=sort_by or [time])
 
-    def admit(self, batch: DataFrame, batch_no: int, prepare: Callable[[DataFrame], DataFrame] | None = None) -> Arrival:
+    def admit(
+        self, batch: DataFrame, batch_no: int, prepare: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Arrival:
         """Store the batch's rows that no earlier batch had, as `prepare` turns them out."""
         seconds = F.unix_seconds(self._time)
         first, last = batch.select(F.min(seconds), F.max(seconds)).fillna(0).first()
@@ -91,11 +95,11 @@ class Journal:
         overlaps = (F.col("first_day") <= last_second // clock.DAY) & (F.col("last_day") >= first_second // clock.DAY)
         start, end = (F.timestamp_seconds(F.lit(second)) for second in (first_second, last_second + 1))
         time = F.col(self._time)
-        return rows.where(overlaps & (time >= start) & (time < end)).drop("first_day", "last_day")
+        return rows.where(overlaps & (time >= start) & (time < end)).drop(*_SPAN)
 
     def read(self, after: int | None = None, before: int | None = None) -> DataFrame | None:
         rows = self._table.read(after, before)
-        return None if rows is None else rows.drop("first_day", "last_day")
+        return None if rows is None else rows.drop(*_SPAN)
 
     def last_batch(self) -> int | None:
         return self._table.last_version()

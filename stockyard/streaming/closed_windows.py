@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockyard.functions import clock, stats
 from stockyard.operators.activity import ALLOWED_LATENESS_MINUTES, STATISTICS_MINUTES, window_start
 from stockyard.operators.events import TOPIC_POSITION, inventory_topic
+from stockyard.operators.joins import stack
 from stockyard.session import concurrently
 from stockyard.sources.outputs import Output
 from stockyard.streaming.batches import Journal, run_batches
@@ -22,7 +23,9 @@ class ClosedWindowCounts:
     Batches write the even versions of the tables. The odd version after each is for `close_all`.
     """
 
-    def __init__(self, output: Output, minutes: int = STATISTICS_MINUTES, allowed_minutes: int = ALLOWED_LATENESS_MINUTES):
+    def __init__(
+        self, output: Output, minutes: int = STATISTICS_MINUTES, allowed_minutes: int = ALLOWED_LATENESS_MINUTES
+    ):
         self._output, self._minutes = output, minutes
         self._closing_delay = (minutes + allowed_minutes) * clock.MINUTE
         self._journal = Journal(output, "events", TOPIC_POSITION, "event_time")
@@ -37,7 +40,7 @@ class ClosedWindowCounts:
         arrival, last_closed = self._journal.admit(batch, batch_no), self._last_closed_start(version)
         was_closed = F.lit(False) if last_closed is None else start <= last_closed
 
-        counted = arrival.rows.select("window_start", F.lit(1).alias("counted_events"), F.col("event_time").alias("newest"))
+        counted = arrival.rows.selectExpr("window_start", "1 AS counted_events", "event_time AS newest")
         if (still_open := self._open.read(before=version)) is not None:
             counted = counted.unionByName(still_open)
         windows = (
@@ -65,10 +68,9 @@ class ClosedWindowCounts:
         late = self._late.read().select("window_start", F.lit(1).alias("late_events"))
         counted = self._closed.read().unionByName(self._open.read().drop("newest"))
         on_time, too_late = stats.total("counted_events"), stats.total("late_events")
-        return (
-            counted.unionByName(late, allowMissingColumns=True)
-            .groupBy("window_start")
-            .agg((on_time + too_late).alias("total_events"), on_time.alias("counted_events"), too_late.alias("late_events"))
+        per_window = stack(counted, late).groupBy("window_start")
+        return per_window.agg(
+            (on_time + too_late).alias("total_events"), on_time.alias("counted_events"), too_late.alias("late_events")
         )
 
     def _last_closed_start(self, version: int) -> int | None:

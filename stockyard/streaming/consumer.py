@@ -90,7 +90,8 @@ class InventoryConsumer:
         return (
             scored.join(published, [*TOPIC_POSITION], "left")
             .where(~F.col("old").eqNullSafe(verdict))
-            .select(*new.columns, *anomalies.VERDICT, F.col("old.anomaly_detected").eqNullSafe(True).alias("was_anomaly"))
+            .withColumn("was_anomaly", F.col("old.anomaly_detected").eqNullSafe(True))
+            .select(*new.columns, *anomalies.VERDICT, "was_anomaly")
         )
 
     def _detect(self, events: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ bookings before that, and books the rest again. For requests that arrive in orde
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +35,13 @@ class StockKeeper:
         return self._levels.read()
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        new = self._journal.admit(batch, batch_no, lambda rows: ledger.with_own_fault(rows, self._items, self._locations))
-        earlier = self._journal.read(before=batch_no)
+        check = partial(ledger.with_own_fault, items=self._items, locations=self._locations)
+        new, earlier = self._journal.admit(batch, batch_no, check).rows, self._journal.read(before=batch_no)
         if earlier is None:
-            booked = self._movements.upsert(_book(ledger.with_verdict(new.rows), self._opening), batch_no)
+            booked = self._movements.upsert(_book(ledger.with_verdict(new), self._opening), batch_no)
             self._levels.upsert(ledger.levels_after(self._opening, booked), batch_no)
         else:
-            self._rebook(new.rows, earlier, batch_no)
+            self._rebook(new, earlier, batch_no)
 
     def _rebook(self, new: DataFrame, earlier: DataFrame, batch_no: int) -> None:
         affected = new.unionByName(_bulk_mates(earlier, new))
@@ -48,7 +50,9 @@ class StockKeeper:
 
         requests = earlier.unionByName(new)
         again = checkpoint(requests.join(rewinds, "item_id").where(is_rewound).drop("rewind_to"))
-        stored = checkpoint(sharing_keys(self._movements.read(before=batch_no), rewinds, ["item_id"]).join(rewinds, "item_id"))
+        # Spark applies a semi join before it merges the table's versions, so only these items are merged.
+        of_these_items = sharing_keys(self._movements.read(before=batch_no), rewinds, ["item_id"])
+        stored = checkpoint(of_these_items.join(rewinds, "item_id"))
         kept, undone = stored.where(~is_rewound).select(*_LEG_COLUMNS), stored.where(is_rewound)
 
         opening = sharing_keys(self._opening, rewinds, ["item_id"])

@@ -11,7 +11,13 @@ _EVENT_TEXTS = """event_id source correlation_id user_id session_id warehouse_zo
 
 def message(offset_no, payload, **columns):
     text = json.dumps(payload) if isinstance(payload, dict) else payload
-    return {"topic": "inventory", "partition_no": 0, "offset_no": offset_no, "broker_time": MONDAY, "payload": text} | columns
+    return {
+        "topic": "inventory",
+        "partition_no": 0,
+        "offset_no": offset_no,
+        "broker_time": MONDAY,
+        "payload": text,
+    } | columns
 
 
 def inventory_payload(**fields):
@@ -71,7 +77,13 @@ def location(location_id, **columns):
 def stock(*holdings):
     """Stock rows from (item, location, quantity) triples."""
     return [
-        {"stock_id": i, "item_id": item_id, "location_id": location_id, "quantity": quantity, "last_updated": when(days=-9)}
+        {
+            "stock_id": i,
+            "item_id": item_id,
+            "location_id": location_id,
+            "quantity": quantity,
+            "last_updated": when(days=-9),
+        }
         for i, (item_id, location_id, quantity) in enumerate(holdings)
     ]
 
@@ -104,7 +116,13 @@ def order(order_id, status, **columns):
 
 
 def line(item_id, quantity, **columns):
-    return {"item_id": item_id, "quantity": quantity, "unit_price": Decimal(2), "picked_quantity": 0, "packed_quantity": 0} | columns
+    return {
+        "item_id": item_id,
+        "quantity": quantity,
+        "unit_price": Decimal(2),
+        "picked_quantity": 0,
+        "packed_quantity": 0,
+    } | columns
 
 
 def task(task_id, quantity_to_pick, **columns):

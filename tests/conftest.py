@@ -7,13 +7,16 @@ from stockyard.session import ROWS_PER_TASK, build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# Many short jobs: warming up fast matters more than peak speed.
+QUICK_START = "-XX:+UseParallelGC -Xmn384m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
     """A session far from UTC, so that any result that depends on the time zone fails its test."""
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": QUICK_START,
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",

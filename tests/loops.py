@@ -102,7 +102,9 @@ def strict_ledger(data_dir):
                 balances[request["item_id"], location_id] += quantity
                 used[location_id] = max(used[location_id] + quantity, 0)
             results[request["request_id"]] = "applied", balances[request["item_id"], request["location_id"]]
-        outcomes += [{"request_id": i, "outcome": outcome, "new_quantity": left} for i, (outcome, left) in results.items()]
+        outcomes += [
+            {"request_id": i, "outcome": outcome, "new_quantity": left} for i, (outcome, left) in results.items()
+        ]
     return outcomes, balances, used
 
 
@@ -125,7 +127,11 @@ class Warehouse:
         requests = _movement_requests(data_dir) + load_rows(data_dir, "order_requests")
         for request in sorted(requests, key=lambda r: (r["requested_at"], "kind" in r, r["request_id"])):
             kind = request.get("kind", "movement")
-            step = {"movement": self._move, "create": self._create, "set_status": self._set_status}.get(kind, self._work)
+            step = {
+                "movement": self._move,
+                "create": self._create,
+                "set_status": self._set_status,
+            }.get(kind, self._work)
             self.history[kind, request["request_id"]] = step(request)
 
     def _move(self, request):
@@ -197,7 +203,9 @@ def _movement_requests(data_dir):
 
 
 def _balances(data_dir):
-    return Counter({(row["item_id"], row["location_id"]): row["quantity"] for row in load_rows(data_dir, "stock_levels")})
+    return Counter(
+        {(row["item_id"], row["location_id"]): row["quantity"] for row in load_rows(data_dir, "stock_levels")}
+    )
 
 
 def _legs(request):

@@ -18,12 +18,20 @@ def bursty(spark, tmp_path):
     """A third of the events share one instant; the others sit on or next to the edges of the windows."""
     draw = random.Random(6)
     # Made up for the test: producer data that is cut off, mistyped or not an object.
-    raw_data = ['{"status": "error"', "[1]", "", '{"anomaly_detected": "true"}', '{"anomaly_detected": true, "anomaly_score": 0.70}']
+    raw_data = [
+        '{"status": "error"',
+        "[1]",
+        "",
+        '{"anomaly_detected": "true"}',
+        '{"anomaly_detected": true, "anomaly_score": 0.70}',
+    ]
     events = [
         event(
             i * 997,
             partition_no=i % 2,
-            event_time=when() if i % 3 == 0 else when(minutes=draw.randrange(-70, 70), microseconds=draw.choice([-1, 0, 0, 1])),
+            event_time=when() if i % 3 == 0 else when(
+                minutes=draw.randrange(-70, 70), microseconds=draw.choice([-1, 0, 0, 1])
+            ),
             item_id=draw.choice(["bolt", "nut", "ghost", ""]),
             location_id=draw.choice(["A", "B", "bolt", ""]),
             action=draw.choice(["stock_in", "picked", ""]),
@@ -63,7 +71,12 @@ def test_a_slope_or_value_exactly_at_its_threshold_does_not_count(spark, tmp_pat
         for w, quantities in enumerate(windows)
         for i, quantity in enumerate(quantities)
     ]
-    found = by(JOBS["value_window_statistics"](spark, write_tables(tmp_path, raw_events=events)), "window_start", "trend", "high_count")
+    found = by(
+        JOBS["value_window_statistics"](spark, write_tables(tmp_path, raw_events=events)),
+        "window_start",
+        "trend",
+        "high_count",
+    )
     assert [found[start] for start in sorted(found)] == [
         ("stable", 0),
         ("increasing", 0),
@@ -75,7 +88,9 @@ def test_a_slope_or_value_exactly_at_its_threshold_does_not_count(spark, tmp_pat
 
 def test_forecast_continues_a_straight_line(spark, tmp_path):
     events = [event(day, event_time=when(days=day), action="shipped", quantity=10 + 2 * day) for day in range(4)]
-    (forecast,) = rows_of(JOBS["item_demand_trend_forecast"](spark, write_tables(tmp_path, raw_events=events, stock_levels=[])))
+    (forecast,) = rows_of(
+        JOBS["item_demand_trend_forecast"](spark, write_tables(tmp_path, raw_events=events, stock_levels=[]))
+    )
     assert (forecast["daily_slope"], forecast["forecast_7d"]) == (2, sum(10 + 2 * day for day in range(4, 11)))
 
 
@@ -97,7 +112,9 @@ def test_estimated_percentiles_are_sizes_of_nearly_the_right_rank(spark, data_di
         count = estimate["event_count"]
         assert count == len(ordered)
         for name, fraction in PERCENTILES.items():
-            assert estimate[name] in [size for rank, size in enumerate(ordered, 1) if abs(rank - fraction * count) <= count / 1000 + 1]
+            assert estimate[name] in [
+                size for rank, size in enumerate(ordered, 1) if abs(rank - fraction * count) <= count / 1000 + 1
+            ]
 
 
 def test_a_rerun_replaces_the_hourly_metrics(spark, tiny_data_dir, tmp_path):
@@ -111,14 +128,20 @@ def test_rewriting_one_month_of_the_archive_keeps_the_others(spark, tmp_path):
     job, output = JOBS["raw_events_monthly_archive"], tmp_path / "out"
     job(spark, write_tables(tmp_path / "a", raw_events=[event(1), event(2, event_time=when(days=-30))]), output=output)
     corrected = write_tables(tmp_path / "b", raw_events=[event(3), event(4), event(5, event_time=when(days=30))])
-    assert by(job(spark, corrected, output=output, months=[202401]), "year_month", "row_count") == {202312: 1, 202401: 2}
+    assert by(
+        job(spark, corrected, output=output, months=[202401]), "year_month", "row_count"
+    ) == {202312: 1, 202401: 2}
     archive = Table(spark, f"{output}/archive").read()
-    assert by(between_times(archive, "event_time", when(days=-30), when(days=-1)), "offset_no", "year_month") == {2: 202312}
+    assert by(
+        between_times(archive, "event_time", when(days=-30), when(days=-1)), "offset_no", "year_month"
+    ) == {2: 202312}
 
 
 def test_ad_hoc_sql_runs_queries_only(spark, tiny_data_dir):
     job = JOBS["adhoc_sql_json_rows"]
     statement = "WITH s AS (SELECT * FROM Shipments) SELECT count(*) AS parcels, '{x}' AS note FROM s -- all of them\n;"
-    assert rows_of(job(spark, tiny_data_dir, statement=statement)) == [{"parcels": len(load_rows(tiny_data_dir, "shipments")), "note": "{x}"}]
+    assert rows_of(job(spark, tiny_data_dir, statement=statement)) == [
+        {"parcels": len(load_rows(tiny_data_dir, "shipments")), "note": "{x}"}
+    ]
     with pytest.raises(ParseException):
         job(spark, tiny_data_dir, statement="DROP VIEW shipments")

@@ -4,12 +4,12 @@ from decimal import Decimal
 
 import pytest
 
-from stockyard.operators.history import BLOCK_BITS
+from stockyard.operators.history import BLOCK_OFFSETS
 from stockyard.plans import anomalies as jobs
 from tests.builders import event, item, stock
 from tests.support import assert_same_rows, by, rows_of, run_sql, statement_for, stored, when, write_tables
 
-BORDER = 1 << BLOCK_BITS
+BORDER = 5 * BLOCK_OFFSETS
 
 
 def runs(**histories):
@@ -52,7 +52,10 @@ def test_one_in_twenty_is_an_unusual_location_and_ties_go_to_the_first_seen(spar
 
 def test_history_reaches_back_999_offsets_also_across_a_block_border(spark, tmp_path):
     def history(distance):
-        return [{"offset_no": BORDER - distance, "quantity": 100}, {"offset_no": BORDER, "action": "stock_out", "quantity": 20}]
+        return [
+            {"offset_no": BORDER - distance, "quantity": 100},
+            {"offset_no": BORDER, "action": "stock_out", "quantity": 20},
+        ]
 
     data = write_tables(tmp_path, raw_events=runs(remembered=history(999), forgotten=history(1000)), stock_levels=[])
     assert by(jobs.negative_stock_anomalies(spark, data), "item_id", "projected_stock") == {"forgotten": -20}
@@ -75,7 +78,9 @@ def crowded(spark, tmp_path):
         for offset in draw.sample(range(BORDER - 1500, BORDER + 1500), 2500)
     ]
     items = [item("bolt"), item("gem", is_high_value=True, supplier_id=2)]
-    return write_tables(tmp_path, raw_events=events + events[::7], item_catalog=items, stock_levels=stock(("bolt", "A", 900)))
+    return write_tables(
+        tmp_path, raw_events=events + events[::7], item_catalog=items, stock_levels=stock(("bolt", "A", 900))
+    )
 
 
 @pytest.mark.parametrize("job", ["anomaly_detection_backfill", "unusual_location_anomalies", "quantity_iqr_outliers"])

@@ -16,7 +16,11 @@ def warehouse(folder, requests, holdings=(("bolt", "A", 50),), locations=None, i
         stock_levels=stock(*holdings),
         item_catalog=items or [item("bolt"), item("nut"), item("retired", is_active=False)],
         storage_locations=locations
-        or [location("A", current_utilization=100), location("B", current_utilization=200), location("shut", is_active=False)],
+        or [
+            location("A", current_utilization=100),
+            location("B", current_utilization=200),
+            location("shut", is_active=False),
+        ],
     )
 
 
@@ -37,7 +41,10 @@ def contested(spark, tmp_path):
         )
         for i in range(260)
     ]
-    places = [location(name, capacity=150, current_utilization=used) for name, used in zip("ABCD", (0, -5, 170, 20), strict=True)]
+    places = [
+        location(name, capacity=150, current_utilization=used)
+        for name, used in zip("ABCD", (0, -5, 170, 20), strict=True)
+    ]
     return warehouse(tmp_path, requests, [("bolt", "A", 30), ("bolt", "B", -20), ("nut", "C", 0)], places)
 
 
@@ -171,7 +178,9 @@ def test_stock_reports_apply_their_filters(spark, tmp_path):
     data = warehouse(tmp_path, [], [("bolt", "A", 20), ("nut", "A", 50), ("ghost", "A", -1)], places, items)
 
     assert [row["item_id"] for row in rows_of(jobs.low_stock_items(spark, data))] == ["apple", "bolt"]
-    assert by(jobs.low_stock_items(spark, data, filters={"category": "Tools"}), "item_id", "total_stock") == {"bolt": 20}
+    assert by(
+        jobs.low_stock_items(spark, data, filters={"category": "Tools"}), "item_id", "total_stock"
+    ) == {"bolt": 20}
     report = rows_of(jobs.location_stock_report(spark, data))
     assert [(row["location_id"], row["utilization_percentage"]) for row in report] == [("B", 0.0), ("A", 25.0)]
     assert [held["item_name"] for held in report[1]["stock"]] == ["Bolt", None, "Nut"]

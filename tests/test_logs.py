@@ -28,7 +28,9 @@ def edits(a, b):
 @pytest.mark.parametrize(("query", "allowed"), [("ab", 0), ("abc", 1), ("abcab", 1), ("abcabc", 2), ("aabcca", 2)])
 def test_fuzzy_matching_agrees_with_the_edit_distance_on_all_short_words(spark, query, allowed):
     words = ["".join(letters) for length in range(1, 9) for letters in itertools.product("abc", repeat=length)]
-    matches = local_rows(spark, [(word,) for word in words], "word string").where(has_any_token(["word"], query, fuzzy=True))
+    matches = local_rows(
+        spark, [(word,) for word in words], "word string"
+    ).where(has_any_token(["word"], query, fuzzy=True))
     assert {row["word"] for row in rows_of(matches)} == {word for word in words if edits(word, query) <= allowed}
 
 
@@ -46,21 +48,42 @@ def test_words_match_whole_tokens_and_a_page_holds_a_thousand_hits_at_most(spark
     texts = ["read-TIMEOUT (slow)", "timeout_limit", "timeouts", "x" * 50_000 + " Kühlraum", "kuhlraum", None]
     documents = [document(i, title=text) for i, text in enumerate(texts)]
     data = write_tables(tmp_path, log_documents=documents + [document(i, index_name="audit") for i in range(1200)])
-    assert by(jobs.log_text_search(spark, data, text="timeout, KÜHLRAUM", filters=None), "doc_id", "rank_no") == {"0": 1, "3": 2}
+    assert by(
+        jobs.log_text_search(spark, data, text="timeout, KÜHLRAUM", filters=None), "doc_id", "rank_no"
+    ) == {"0": 1, "3": 2}
     page = rows_of(jobs.log_text_search(spark, data, text=None, filters=None, indices=["audit"], size=5000))
     assert (len(page), page[0]["total_hits"]) == (1000, 1200)
 
 
 def test_awkward_text_survives_the_export(spark, tmp_path):
     # Made up for the test: text that a careless CSV writer would damage.
-    texts = ['a, "b"', "one\ntwo", "one\r\ntwo\r", "  padded\t", "back\\", '\\"', "货架 ü", "#note", '"', '""', "null", "\x00"]
+    texts = [
+        'a, "b"',
+        "one\ntwo",
+        "one\r\ntwo\r",
+        "  padded\t",
+        "back\\",
+        '\\"',
+        "货架 ü",
+        "#note",
+        '"',
+        '""',
+        "null",
+        "\x00",
+    ]
     documents = [
-        document(i, level="error", message=text, tags=[text, None], logged_at=when(microseconds=i)) for i, text in enumerate(texts)
+        document(
+            i, level="error", message=text, tags=[text, None], logged_at=when(microseconds=i)
+        ) for i, text in enumerate(texts)
     ]
     output = tmp_path / "out"
     exported = jobs.log_search_export(spark, write_tables(tmp_path, log_documents=documents), output=output)
     assert by(exported, "logged_at", "message", "title", "tags_json") == {
-        row["logged_at"]: (row["message"], "", json.dumps(row["tags"], separators=(",", ":"), ensure_ascii=False)) for row in documents
+        row["logged_at"]: (
+            row["message"],
+            "",
+            json.dumps(row["tags"], separators=(",", ":"), ensure_ascii=False),
+        ) for row in documents
     }
 
     (csv_file,), (json_file,) = output.rglob("*.csv"), output.rglob("*.json")
@@ -82,7 +105,9 @@ def test_aggregation_levels_nest_in_any_order(spark, tmp_path):
         {"kind": "terms", "field": "tags", "size": 2, "count_as": "tagged"},
     ]
     data = write_tables(tmp_path, log_documents=documents)
-    buckets = jobs.log_nested_aggregation(spark, data, levels=levels, statistics={"mean": ("avg", "processing_time_ms")})
+    buckets = jobs.log_nested_aggregation(
+        spark, data, levels=levels, statistics={"mean": ("avg", "processing_time_ms")}
+    )
     assert sorted(tuple(row.values()) for row in rows_of(buckets)) == [
         (when(), "a", 2, 1, 10),
         (when(), "b", 2, 2, 20),
@@ -91,5 +116,8 @@ def test_aggregation_levels_nest_in_any_order(spark, tmp_path):
 
 
 def test_indices_with_different_fields_read_as_one(spark):
-    indices = {"logs": local_rows(spark, [("slow",)], "message string"), "audit": local_rows(spark, [(3,)], "shelf int")}
+    indices = {
+        "logs": local_rows(spark, [("slow",)], "message string"),
+        "audit": local_rows(spark, [(3,)], "shelf int"),
+    }
     assert by(as_one_index(indices), "index_name", "message", "shelf") == {"logs": ("slow", None), "audit": (None, 3)}

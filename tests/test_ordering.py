@@ -17,7 +17,9 @@ from stockyard.session import local_rows
 from tests.support import by
 
 draw = random.Random(2)
-ROWS = [(i, draw.choice(["hot"] * 8 + ["cold", None]), draw.choice([None] * 5 + [draw.randint(-9, 9)])) for i in range(300)]
+ROWS = [
+    (i, draw.choice(["hot"] * 8 + ["cold", None]), draw.choice([None] * 5 + [draw.randint(-9, 9)])) for i in range(300)
+]
 
 
 @pytest.fixture
@@ -43,7 +45,9 @@ def test_running_figures_do_not_depend_on_the_slicing(rows, arrange):
     for row_id, key, _ in ROWS:
         earlier = [v for i, k, v in ROWS if k == key and i < row_id and v is not None]
         total = sum(v or 0 for _, k, v in ROWS if k == key)
-        expected[row_id] = sum(earlier), max(earlier, default=None), min(earlier, default=None), [None, *earlier][-1], total
+        expected[row_id] = sum(earlier), max(
+            earlier, default=None
+        ), min(earlier, default=None), [None, *earlier][-1], total
     assert result.columns == [*rows.columns, *figures]
     assert by(result, "id", *figures) == expected
 
@@ -53,4 +57,6 @@ def test_rows_are_numbered_across_slices(rows, keys):
     expected = {row_id: sum(i >= row_id and (k == key or not keys) for i, k, _ in ROWS) for row_id, key, _ in ROWS}
     assert by(number_rows(rows, keys, [F.desc("id")], "number"), "id", "number") == expected
     for limit in (5, 5000):
-        assert by(top_rows(rows, [F.desc("id")], limit, keys), "id", "rank_no") == {i: n for i, n in expected.items() if n <= limit}
+        assert by(
+            top_rows(rows, [F.desc("id")], limit, keys), "id", "rank_no"
+        ) == {i: n for i, n in expected.items() if n <= limit}

@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, by, rows_of, run_sql, stored, when,
 
 
 def create(request_id, lines, **columns):
-    wanted = lines and [entry and {"item_id": entry[0], "quantity": entry[1], "unit_price": Decimal("2.50")} for entry in lines]
+    wanted = lines and [
+        entry and {"item_id": entry[0], "quantity": entry[1], "unit_price": Decimal("2.50")} for entry in lines
+    ]
     return request(request_id, kind="create", customer_id="acme", request_lines=wanted) | columns
 
 
@@ -53,7 +55,9 @@ def busy_floor(spark, tmp_path):
     ]
     confirm = {"kind": "set_status", "order_id": "ORD-20240115-00000400", "new_status": "confirmed"}
     requests += [request(1023, **confirm), create(1024, [("bolt", 1)]), request(1025, **confirm)]
-    moves = [movement(i, draw.choice(["stock_in", "stock_out"]), 4, requested_at=when(minutes=5 * i)) for i in range(40)]
+    moves = [
+        movement(i, draw.choice(["stock_in", "stock_out"]), 4, requested_at=when(minutes=5 * i)) for i in range(40)
+    ]
     return write_tables(
         tmp_path,
         customer_orders=orders,
@@ -77,7 +81,9 @@ def test_intake_rejects_with_the_first_reason_and_creates_no_order_twice(spark,
         create(8, [("bolt", 1), ("bolt", 2)]),
     ]
     customers = [order("o1", "pending"), order("o2", "pending", customer_id="gone", customer_active=False)]
-    data = write_tables(tmp_path, order_requests=requests, customer_orders=customers, item_catalog=[item("bolt"), item("nut")])
+    data = write_tables(
+        tmp_path, order_requests=requests, customer_orders=customers, item_catalog=[item("bolt"), item("nut")]
+    )
     output = tmp_path / "out"
     jobs.order_intake(spark, data, output=output)
     reasons = by(jobs.order_intake(spark, data, output=output), "request_id", "reject_reason")
@@ -133,8 +139,16 @@ def test_allocation_takes_the_fullest_shelves_and_refuses_an_order_with_a_short_
         ("fits", 2, "C", 8),
         ("fits", 3, "A", 1),
     ]
-    after = {o["order_id"]: (o["status"], len(o["picking_tasks"]), len(o["status_history"])) for o in stored(spark, output, "orders")}
-    assert after == {"fits": ("picking", 3, 1), "exact": ("picking", 1, 1), "short": ("processing", 0, 0), "waits": ("confirmed", 0, 0)}
+    after = {
+        o["order_id"]: (o["status"], len(o["picking_tasks"]), len(o["status_history"]))
+        for o in stored(spark, output, "orders")
+    }
+    assert after == {
+        "fits": ("picking", 3, 1),
+        "exact": ("picking", 1, 1),
+        "short": ("processing", 0, 0),
+        "waits": ("confirmed", 0, 0),
+    }
     assert by(stored(spark, output, "refused_orders"), "order_id", "item_id") == {"short": "nut"}
 
 
@@ -180,7 +194,9 @@ def test_fulfilment_matches_one_request_at_a_time(spark, tmp_path, request, tabl
     history = rows_of(jobs.order_fulfilment_replay(spark, data, output=output))
 
     assert len(history) == len(expected.history)
-    assert {(r["kind"], r["request_id"]): (r["outcome"], r["order_status"], r["stock_after"]) for r in history} == expected.history
+    assert {
+        (r["kind"], r["request_id"]): (r["outcome"], r["order_status"], r["stock_after"]) for r in history
+    } == expected.history
     assert {("pack", "applied"), ("complete", "insufficient_stock")} <= {(r["kind"], r["outcome"]) for r in history}
     levels = {(row["item_id"], row["location_id"]): row["quantity"] for row in stored(spark, output, "stock_levels")}
     assert levels == dict(expected.balances)
@@ -200,8 +216,12 @@ def test_search_terms_are_literal_and_may_lie_in_different_fields(spark, tmp_pat
     ]
     data = write_tables(tmp_path, customer_orders=orders)
     assert by(jobs.order_search(spark, data, search="100% MÜLLER"), "order_id", "rank_no") == {"d": 1, "a": 2}
-    assert by(jobs.order_search(spark, data, search="", filters={"status": ["shipped"]}), "order_id", "rank_no") == {"d": 1}
+    assert by(
+        jobs.order_search(spark, data, search="", filters={"status": ["shipped"]}), "order_id", "rank_no"
+    ) == {"d": 1}
 
 
 def test_a_worker_sees_their_own_queue_and_the_pending_one(spark, busy_floor):
-    assert {row["worker"] for row in rows_of(jobs.picking_worklists(spark, busy_floor, visible_to="kim"))} == {"", "kim"}
+    assert {
+        row["worker"] for row in rows_of(jobs.picking_worklists(spark, busy_floor, visible_to="kim"))
+    } == {"", "kim"}

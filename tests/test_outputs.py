@@ -56,8 +56,15 @@ def test_a_failed_write_is_invisible_and_nothing_is_ever_removed(spark, tmp_path
 
 @pytest.mark.parametrize("partition_by", [(), ("month",), ("kind", "constant")])
 def test_files_are_sorted(spark, tmp_path, partition_by):
-    columns = {"month": F.col("id") % 2, "kind": (F.col("id") % 3).cast("string"), "constant": F.lit(1), "rank": F.hash("id")}
-    Table(spark, str(tmp_path), partition_by=partition_by, sort_by=["rank"]).append(spark.range(500).withColumns(columns))
+    columns = {
+        "month": F.col("id") % 2,
+        "kind": (F.col("id") % 3).cast("string"),
+        "constant": F.lit(1),
+        "rank": F.hash("id"),
+    }
+    Table(
+        spark, str(tmp_path), partition_by=partition_by, sort_by=["rank"]
+    ).append(spark.range(500).withColumns(columns))
     ranks = [pq.ParquetFile(file).read()["rank"].to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert sum(map(len, ranks)) == 500
     assert all(in_file == sorted(in_file) for in_file in ranks)

@@ -17,7 +17,9 @@ def read(spark, configure, request):
 
     def evaluate(values, reading):
         rows = local_rows(spark, [(value, f'{{"a": {value}}}') for value in values], "value string, payload string")
-        return by(parse_records(rows, "payload", ["a"]).select("value", reading(field("a")).alias("read")), "value", "read")
+        return by(
+            parse_records(rows, "payload", ["a"]).select("value", reading(field("a")).alias("read")), "value", "read"
+        )
 
     return evaluate
 
@@ -26,10 +28,25 @@ def test_only_one_complete_object_is_a_record(spark):
     # Made up for the test: a sound payload, damaged at random.
     sound = '{"a": 1.50, "b": "x\\": 2.0, y", "c": [true, null, {"d": -0}], "e": 1e3}'
     draw = random.Random(1)
-    texts = {sound, "", "null", "42", "[{}]", "{} {}", "{},{}", "{}]", "{'a': 1}", '{"a": 01.50}', '{"a": 1, "a": 2}', " {} "}
+    texts = {
+        sound,
+        "",
+        "null",
+        "42",
+        "[{}]",
+        "{} {}",
+        "{},{}",
+        "{}]",
+        "{'a': 1}",
+        '{"a": 01.50}',
+        '{"a": 1, "a": 2}',
+        " {} ",
+    }
     for _ in range(1500):
         cut = draw.randrange(len(sound))
-        texts.add(sound[:cut] + draw.choice(['', '"', ",", "}", "]", "0", " ", "\n", "\\"]) + sound[cut + draw.randrange(3) :])
+        texts.add(
+            sound[:cut] + draw.choice(['', '"', ",", "}", "]", "0", " ", "\n", "\\"]) + sound[cut + draw.randrange(3) :]
+        )
 
     def is_object(text):
         try:
@@ -37,7 +54,9 @@ def test_only_one_complete_object_is_a_record(spark):
         except ValueError:
             return False
 
-    rows = parse_records(local_rows(spark, [(text,) for text in [*texts, None]], "payload string"), "payload", ["a", "c"])
+    rows = parse_records(
+        local_rows(spark, [(text,) for text in [*texts, None]], "payload string"), "payload", ["a", "c"]
+    )
     found = by(rows.select("payload", is_record().alias("ok")), "payload", "ok")
     assert found == {None: False} | {text: is_object(text) for text in texts}
 
@@ -50,7 +69,9 @@ def test_text_keeps_numbers_as_written(read):
 
 def test_numeric_takes_finite_numbers_and_strings_that_spell_one(read):
     expected = {"5": 5, "-2.50": -2.5, '" 12 "': 12, '"+.5"': 0.5, '"1e2"': 100}
-    expected |= dict.fromkeys(["1e999", "NaN", '"NaN"', '"1d"', '"0x10"', '"1,5"', '"5 pcs"', '""', "true", "null", "[5]"])
+    expected |= dict.fromkeys(
+        ["1e999", "NaN", '"NaN"', '"1d"', '"0x10"', '"1,5"', '"5 pcs"', '""', "true", "null", "[5]"]
+    )
     assert read(expected, lambda a: a.numeric) == expected
 
 
@@ -62,17 +83,27 @@ def test_number_and_equality_respect_the_json_type(read):
 
 def test_truncation_works_on_decimal_digits(read):
     cents = {"0.29": "0.29", "-13.649": "-13.64", '"1.005"': "1.00", "9999999999999999.999": "9999999999999999.99"}
-    assert read([*cents, "1e16"], lambda a: a.cents("decimal(18,2)")) == {"1e16": None} | {k: Decimal(v) for k, v in cents.items()}
+    assert read(
+        [*cents, "1e16"], lambda a: a.cents("decimal(18,2)")
+    ) == {"1e16": None} | {k: Decimal(v) for k, v in cents.items()}
     whole = {"2.9": 2, '"-2.9"': -2, "2147483647.9": 2**31 - 1, "2147483648": None, "1e30": None}
     assert read(whole, lambda a: a.whole("int")) == whole
 
 
 def test_times_are_read_in_utc_unless_they_name_a_zone(read):
     ten = datetime(2024, 1, 15, 10, tzinfo=UTC)
-    spellings = ["2024-01-15T10:00:00Z", "2024-01-15 10:00:00", "2024-01-15T10:00", "2024-01-15T15:30+05:30", "2024-01-15T09:00:00-0100"]
+    spellings = [
+        "2024-01-15T10:00:00Z",
+        "2024-01-15 10:00:00",
+        "2024-01-15T10:00",
+        "2024-01-15T15:30+05:30",
+        "2024-01-15T09:00:00-0100",
+    ]
     expected = dict.fromkeys([*map(json.dumps, spellings), "1705312800", "1705312800.0"], ten)
     expected |= {'"2024-01-15"': ten.replace(hour=0), "1705312800.65": ten.replace(microsecond=650_000)}
-    expected |= dict.fromkeys(["1705312800000", '"1705312800"', '"2024-02-30T10:00:00Z"', '"15/01/2024 10:00"', '"now"', "true"])
+    expected |= dict.fromkeys(
+        ["1705312800000", '"1705312800"', '"2024-02-30T10:00:00Z"', '"15/01/2024 10:00"', '"now"', "true"]
+    )
     assert read(expected, lambda a: a.time) == expected
 
     lenient = {'"1705312800"': ten, '"2024-01-15T09:59:59.9999995Z"': ten, "1705312800.0000004": ten, '"soon"': None}
@@ -82,5 +113,7 @@ def test_times_are_read_in_utc_unless_they_name_a_zone(read):
 def test_keys_are_top_level_and_case_sensitive(spark):
     rows = local_rows(spark, [('{"a": null, "A": 2, "x.y": 3, "device": {"b": 1}}',)], "payload string")
     a, capital, dotted, nested = map(field, keys := ["a", "A", "x.y", "b"])
-    found = parse_records(rows, "payload", keys).select(a.exists, a.is_present, capital.text, dotted.text, nested.exists)
+    found = parse_records(rows, "payload", keys).select(
+        a.exists, a.is_present, capital.text, dotted.text, nested.exists
+    )
     assert tuple(found.first()) == (True, False, "2", "3", False)

@@ -31,7 +31,9 @@ def test_messages_are_rejected_for_their_first_fault_and_quarantined_once(spark,
 def test_business_hours_shifts_and_risk(spark, tmp_path):
     times = [when(hours=-4, seconds=-1), when(hours=-2), when(hours=8, minutes=59), when(hours=9), when(days=5)]
     log = [message(i, inventory_payload(timestamp=time.isoformat(), quantity=1000)) for i, time in enumerate(times)]
-    data = write_tables(tmp_path, topic_messages=log, item_catalog=[item("bolt", is_perishable=True, category="Clothing")])
+    data = write_tables(
+        tmp_path, topic_messages=log, item_catalog=[item("bolt", is_perishable=True, category="Clothing")]
+    )
     context = by(message_jobs.inventory_event_normalization(spark, data), "offset_no", "is_business_hours", "shift")
     assert [context[i] for i in range(5)] == [
         (False, "night"),
@@ -40,12 +42,20 @@ def test_business_hours_shifts_and_risk(spark, tmp_path):
         (False, "afternoon"),
         (False, "morning"),
     ]
-    risk = by(message_jobs.inventory_risk_assessment(spark, data), "offset_no", "risk_factors", "risk_level", "seasonal_demand")
+    risk = by(
+        message_jobs.inventory_risk_assessment(spark, data),
+        "offset_no",
+        "risk_factors",
+        "risk_level",
+        "seasonal_demand",
+    )
     assert risk[0] == (["bulk_transaction", "after_hours", "perishable_item"], "medium", "high")
 
 
 def test_event_load_applies_defaults_and_adds_only_what_is_new(spark, tmp_path):
-    first = message(1, '{"correlation_id": 1.50, "quantity": "-7.9", "order_value": 0.299, "timestamp": 1705312800.0019}')
+    first = message(
+        1, '{"correlation_id": 1.50, "quantity": "-7.9", "order_value": 0.299, "timestamp": 1705312800.0019}'
+    )
     second = message(2, {"event_id": "", "correlation_id": "c", "quantity": 2**31, "timestamp": "1705000000"})
     data, output = write_tables(tmp_path, topic_messages=[first]), tmp_path / "out"
     jobs.raw_events_load(spark, data, output=output)
@@ -61,7 +71,10 @@ def test_event_load_applies_defaults_and_adds_only_what_is_new(spark, tmp_path):
 
 
 def test_top_level_keys_override_a_points_tags_and_fields(spark, tmp_path):
-    nested = {"tags": {"source": "probe", "lane": 2, "gone": None}, "fields": {"value": 1, "state": "open", "void": None}}
+    nested = {
+        "tags": {"source": "probe", "lane": 2, "gone": None},
+        "fields": {"value": 1, "state": "open", "void": None},
+    }
     log = [
         message(1, {"measurement": "", "metric_name": "belt", "source": "dock", "value": "2.5", **nested}),
         message(2, {"measurement": "bare", "tags": ["not", "an", "object"], "fields": '{"text": 1}'}),
@@ -88,14 +101,18 @@ def test_the_last_write_of_a_document_wins_also_when_merging_twice(spark, tmp_pa
     data, output = write_tables(tmp_path, topic_messages=log * 2, log_documents=existing), tmp_path / "out"
     jobs.log_index_upsert(spark, data, output=output)
     merged = rows_of(jobs.log_index_upsert(spark, data, output=output))
-    assert sorted((d["index_name"], d["doc_id"] or "", d["message"], d["level"], d["from_message"]) for d in merged) == [
+    assert sorted(
+        (d["index_name"], d["doc_id"] or "", d["message"], d["level"], d["from_message"]) for d in merged
+    ) == [
         ("alerts", "a", None, "ERROR", True),
         ("logs", "", "anonymous", None, True),
         ("logs", "", "anonymous", None, True),
         ("logs", "a", "newest", None, True),
         ("logs", "b", "untouched", None, False),
     ]
-    assert [d["other_fields"] for d in stored(spark, output, "indices") if d["message"] == "newest"] == [[("shelf", "7")]]
+    assert [
+        d["other_fields"] for d in stored(spark, output, "indices") if d["message"] == "newest"
+    ] == [[("shelf", "7")]]
 
 
 def test_purge_cuts_at_midnight_and_spares_other_indices(spark, tmp_path):
@@ -105,14 +122,24 @@ def test_purge_cuts_at_midnight_and_spares_other_indices(spark, tmp_path):
         document("just before", logged_at=when(days=-2, hours=-10, microseconds=-1)),
         document("audit", logged_at=when(days=-99), index_name="audit"),
     ]
-    data, options = write_tables(tmp_path, log_documents=documents), {"output": tmp_path / "out", "as_of": MONDAY, "days": 2}
+    data, options = write_tables(tmp_path, log_documents=documents), {
+        "output": tmp_path / "out",
+        "as_of": MONDAY,
+        "days": 2,
+    }
     for deleted in (1, 0):
-        assert {row["doc_id"] for row in rows_of(jobs.log_retention_purge(spark, data, **options))} == {"at the cut", "audit"}
-        assert by(stored(spark, tmp_path / "out", "purge_report"), "dataset", "expired_rows") == {"logs": deleted, "audit": 0}
+        assert {
+            row["doc_id"] for row in rows_of(jobs.log_retention_purge(spark, data, **options))
+        } == {"at the cut", "audit"}
+        assert by(
+            stored(spark, tmp_path / "out", "purge_report"), "dataset", "expired_rows"
+        ) == {"logs": deleted, "audit": 0}
 
 
 def test_sweep_writes_what_it_reports_as_kept(spark, tiny_data_dir, tmp_path):
-    report = rows_of(jobs.store_retention_sweep(spark, tiny_data_dir, output=tmp_path, days={"raw_events": {"all": 10}}))
+    report = rows_of(
+        jobs.store_retention_sweep(spark, tiny_data_dir, output=tmp_path, days={"raw_events": {"all": 10}})
+    )
     for name in ("topic_messages", "raw_events", "log_documents", "metric_points"):
         datasets = [row for row in report if row["table_name"] == name]
         assert sum(row["expired_rows"] for row in datasets) > 0
@@ -121,9 +148,14 @@ def test_sweep_writes_what_it_reports_as_kept(spark, tiny_data_dir, tmp_path):
 
 def test_kafka_records_become_messages_and_back(spark):
     # Made up for the test: the second value is not UTF-8.
-    records = [("warehouse.inventory", 1, offset, MONDAY, b"bolt", value) for offset, value in enumerate([b"{}", b"\xff"])]
+    records = [
+        ("warehouse.inventory", 1, offset, MONDAY, b"bolt", value) for offset, value in enumerate([b"{}", b"\xff"])
+    ]
     schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
     messages = kafka.as_messages(local_rows(spark, records, schema), prefix="warehouse.")
-    assert by(messages, "offset_no", "topic", "message_key", "payload") == {0: ("inventory", "bolt", "{}"), 1: ("inventory", "bolt", None)}
+    assert by(messages, "offset_no", "topic", "message_key", "payload") == {
+        0: ("inventory", "bolt", "{}"),
+        1: ("inventory", "bolt", None),
+    }
     outgoing = kafka.as_records(messages.selectExpr("message_key AS key", "struct(broker_time) AS value"))
     assert rows_of(outgoing)[0] == {"key": "bolt", "value": '{"broker_time":"2024-01-15T10:00:00.000Z"}'}

@@ -178,7 +178,9 @@ def test_closed_windows_and_late_events_add_up(spark, run_roughly, tiny_data_dir
 
 def test_a_window_closes_exactly_ten_minutes_after_its_end(spark, tmp_path):
     for offset, seconds in enumerate([(0, 899), (1, 900), (2, 301)]):
-        add_file(tmp_path, "raw_events", [event(10 * offset + i, event_time=when(seconds=s)) for i, s in enumerate(seconds)])
+        add_file(
+            tmp_path, "raw_events", [event(10 * offset + i, event_time=when(seconds=s)) for i, s in enumerate(seconds)]
+        )
     job, options = JOBS["closed_window_counts_stream"], {"output": tmp_path / "out", "files_per_batch": 1}
     counts = by(job(spark, str(tmp_path), input_ends=False, **options), "window_start", "counted_events", "late_events")
     assert counts == {when(): (2, 1), when(minutes=5): (1, 0), when(minutes=10): (1, 0), when(minutes=15): (1, 0)}
@@ -203,7 +205,9 @@ def test_a_failing_store_holds_up_no_other_and_catches_up(spark, tiny_data_dir,
     assert_same_rows(job(spark, data, output=output), expected)
     assert len(stored(spark, output, "timeseries/points")) == len(run_sql(data, statement_for("metric_points_load")))
     delivered = {(row["topic"], row["partition_no"], row["offset_no"]) for row in expected}
-    assert len(stored(spark, output, "quarantine")) == len(run_sql(data, statement_for("message_dedup_stream"))) - len(delivered)
+    assert len(stored(spark, output, "quarantine")) == len(
+        run_sql(data, statement_for("message_dedup_stream"))
+    ) - len(delivered)
 
 
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
