@@ -10,6 +10,7 @@ from typing import Any
 
 from stockyard.catalog import JOBS
 from stockyard.operators.alert_rules import RulePack
+from stockyard.operators.retention import WAREHOUSE_RETENTIONS
 from stockyard.session import build_session
 from stockyard.sources import kafka
 from stockyard.sources.inputs import read_tables
@@ -35,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a job and show its first rows")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, help="folder of the input tables")
+    run.add_argument("--data", required=True, help="folder of the input tables, or several separated by commas")
     run.add_argument("--output", help="folder for the tables that the job writes")
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="text or JSON")
     run.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder instead")
@@ -53,8 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--interval", default="1 minute")
     follow.set_defaults(command=_follow)
 
-    compact = commands.add_parser("compact", help="merge a table's upserts and list the folders it no longer needs")
+    compact = commands.add_parser("compact", help="merge a table's versions and list the folders it no longer needs")
     compact.add_argument("table", metavar="FOLDER")
+    compact.add_argument("--expire-as-of", metavar="TIME", help="leave out a warehouse table's expired rows")
     compact.set_defaults(command=_compact)
     return parser
 
@@ -123,5 +125,11 @@ def _follow(arguments: argparse.Namespace) -> None:
 
 def _compact(arguments: argparse.Namespace) -> None:
     table = Table(build_session(), arguments.table)
-    table.compact()
+    name = arguments.table.rstrip("/").rpartition("/")[2]
+    if arguments.expire_as_of is None:
+        table.compact()
+    elif name in WAREHOUSE_RETENTIONS:
+        table.compact(keep=~WAREHOUSE_RETENTIONS[name].is_expired(arguments.expire_as_of))
+    else:
+        raise SystemExit(f"No retention is declared for {name}, only for {', '.join(WAREHOUSE_RETENTIONS)}")
     print(*table.unused_folders(), sep="\n")

@@ -140,3 +140,11 @@ def with_risk(events: DataFrame) -> DataFrame:
             "seasonal_demand": classify.seasonal_demand(F.col("season"), F.col("category")),
         }
     )
+
+
+def counters(validated: DataFrame, scored: DataFrame) -> DataFrame:
+    """Distinct messages by outcome and their anomalies by type."""
+    outcomes = validated.select(F.lit("messages_processed"), F.coalesce("reject_reason", F.lit("accepted")))
+    findings = scored.where("anomaly_detected").select(F.lit("anomalies_detected"), "anomaly_type")
+    ticks = outcomes.union(findings).toDF("counter_name", "label")
+    return ticks.groupBy(*ticks.columns).agg(F.count("*").alias("total"))

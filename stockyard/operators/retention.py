@@ -4,35 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import clock
 from stockyard.functions.classify import translate
+from stockyard.functions.text import any_of
 
 
 @dataclass(frozen=True)
 class Retention:
     """Days to keep per dataset of a table; datasets that are not listed are kept for good.
 
-    A table without a `dataset_column` is the single dataset 'all'.
+    A table without a `dataset_column` is the single dataset 'all'. With `by_date`, its time column is a date.
     """
 
     time_column: str
     days: Mapping[str, int]
     dataset_column: str | None = None
+    by_date: bool = False
 
     def dataset(self) -> Column:
         return F.col(self.dataset_column) if self.dataset_column else F.lit("all")
 
-    def cutoff(self, dataset: Column, as_of: clock.Moment) -> Column:
-        cutoffs = {name: clock.instant(as_of) - timedelta(days=days) for name, days in self.days.items()}
-        return translate(dataset, cutoffs).cast("timestamp")
+    def cutoffs(self, as_of: clock.Moment) -> dict[str, datetime]:
+        return {name: clock.instant(as_of) - timedelta(days=days) for name, days in self.days.items()}
 
     def is_expired(self, as_of: clock.Moment) -> Column:
-        return (F.col(self.time_column) < self.cutoff(self.dataset(), as_of)).eqNullSafe(True)
+        """Plain comparisons, so that a scan for the other rows can skip files that have expired whole."""
+        time = F.col(self.time_column)
+        return any_of(
+            self.dataset().eqNullSafe(name) & (time < (cutoff.date() if self.by_date else cutoff))
+            for name, cutoff in self.cutoffs(as_of).items()
+        )
 
 
 DECLARED_RETENTIONS = {
@@ -45,6 +51,15 @@ DECLARED_RETENTIONS = {
         "point_time", {"metrics": 30, "alerts": 90, "performance": 7, "aggregates": 365}, "bucket_name"
     ),
 }
+# The warehouse tables that jobs write.
+WAREHOUSE_RETENTIONS = {
+    "raw_events": DECLARED_RETENTIONS["raw_events"],
+    "hourly_metrics": Retention("event_date", {"all": 365}, by_date=True),
+    "inventory_metrics": Retention("event_time", {"all": 365}),
+    "daily_kpis": Retention("event_date", {"all": 1095}, by_date=True),
+    "alert_events": Retention("event_time", {"all": 183}),
+    "performance_metrics": Retention("event_time", {"all": 30}),
+}
 
 
 def configured(days: Mapping[str, Mapping[str, int]] | None = None) -> dict[str, Retention]:
@@ -67,5 +82,5 @@ def expiry_report(rows: DataFrame, retention: Retention, as_of: clock.Moment) ->
         F.count_if(~expired).alias("kept_rows"),
         F.min(F.when(~expired, F.col(retention.time_column))).alias("oldest_kept"),
     )
-    cutoff = retention.cutoff(F.col("dataset"), as_of).alias("cutoff")
+    cutoff = translate("dataset", retention.cutoffs(as_of)).cast("timestamp").alias("cutoff")
     return counts.select("dataset", cutoff, "expired_rows", "kept_rows", "oldest_kept")

@@ -112,7 +112,7 @@ _DOCUMENT_TEXTS = (
 
 
 def event_rows(records: DataFrame) -> DataFrame:
-    """Inventory, order and shipment records. The table has no nulls: absent values are '' or 0."""
+    """Inventory, order and shipment records. Absent values are '' or 0; only a price can be null."""
     return records.withColumn("event_time", _record_time(field("timestamp"))).select(
         *POSITION,
         first_text("event_id", "correlation_id", default="").alias("event_id"),
@@ -121,6 +121,7 @@ def event_rows(records: DataFrame) -> DataFrame:
         first_text("event_type", default="unknown").alias("event_type"),
         *_copied(_EVENT_ORIGIN),
         F.coalesce(field("quantity").whole("int"), F.lit(0)).alias("quantity"),
+        field("unit_price").cents("decimal(10,2)").alias("unit_price"),
         *_copied(_EVENT_SUBJECT),
         F.coalesce(field("order_value").cents("decimal(18,2)"), F.lit(0)).alias("order_value"),
         *_copied(_EVENT_SHIPMENT),
@@ -290,7 +291,7 @@ def _with_top_level(nested: Field, keys: Sequence[str]) -> Column:
 RAW_EVENTS = Target(
     "warehouse",
     "raw_events",
-    ("event_id", "event_type", "timestamp", "quantity", "order_value")
+    ("event_id", "event_type", "timestamp", "quantity", "unit_price", "order_value")
     + (*_EVENT_ORIGIN, *_EVENT_SUBJECT, *_EVENT_SHIPMENT),
     event_rows,
     sort_by=("event_type", "event_time", "item_id"),

@@ -38,10 +38,11 @@ def value_statistics(raw_events: DataFrame, minutes: int = STATISTICS_MINUTES, s
     events = inventory_events(raw_events, "event_time", value().alias("amount")).where(F.col("amount") != 0)
     ranked = _ranked(events.select(window_start(minutes), "*"), ["window_start"], _is_crowded(raw_events, minutes))
     z_score = F.try_divide(_deviation(), F.sqrt(F.col("squares") / F.col("count")))
+    high_count = stats.total(F.when(stats.exceeds(z_score, sigmas), F.col("events")))
     described = (
-        ranked.with_running(squares=group_sum(F.pow(_deviation(), 2)))
+        ranked.with_running(squares=group_sum(_squares()))
         .rows.groupBy("window_start")
-        .agg(*_description("value"), F.count_if(stats.exceeds(z_score, sigmas)).alias("high_count"), _trend(unit=100))
+        .agg(*_description("value"), high_count.alias("high_count"), _trend(unit=100))
     )
     amounts = {name: stats.money(F.col(name)) for name in ("total_value", "min_value", "max_value")}
     return described.withColumns(amounts).select(
@@ -76,25 +77,34 @@ def _is_crowded(raw_events: DataFrame, minutes: int) -> bool:
 
 
 def _ranked(rows: DataFrame, keys: list[str], split: bool) -> OrderedGroups:
-    """Add each row's `position` in time and `rank` by amount, and its group's `count` and `sum`."""
+    """A histogram per group: each amount's `events`, their summed `positions` in time, and its `rank`."""
     in_time = OrderedGroups.of(rows, keys, EVENT_ORDER, split).with_running(position=sum_before(F.lit(1)))
-    by_amount = OrderedGroups.of(in_time.rows.drop(*EVENT_ORDER), keys, ["amount", "position"], split)
-    return by_amount.with_running(rank=sum_before(F.lit(1)), count=group_sum(F.lit(1)), sum=group_sum(F.col("amount")))
+    histogram = in_time.rows.groupBy(*keys, "amount").agg(
+        F.count("*").alias("events"), F.sum(stats.exact("position")).alias("positions")
+    )
+    events = F.col("events")
+    return OrderedGroups.of(histogram, keys, ["amount"], split).with_running(
+        rank=sum_before(events), count=group_sum(events), sum=group_sum(events * F.col("amount"))
+    )
 
 
 def _deviation() -> Column:
     return stats.deviation(F.col("amount"), F.col("count"), F.col("sum"))
 
 
+def _squares() -> Column:
+    return F.col("events") * F.pow(_deviation(), 2)
+
+
 def _description(noun: str) -> list[Column]:
-    amount = F.col("amount")
+    amount, count, total = F.col("amount"), F.max("count"), F.max("sum")
     return [
-        F.count("*").alias("event_count"),
-        F.sum(amount).alias(f"total_{noun}"),
-        stats.ratio(F.sum(amount), F.count("*")).alias(f"mean_{noun}"),
+        count.alias("event_count"),
+        total.alias(f"total_{noun}"),
+        stats.ratio(total, count).alias(f"mean_{noun}"),
         F.min(amount).alias(f"min_{noun}"),
         F.max(amount).alias(f"max_{noun}"),
-        F.sqrt(F.avg(F.pow(_deviation(), 2))).alias(f"stddev_{noun}"),
+        F.sqrt(F.sum(_squares()) / count).alias(f"stddev_{noun}"),
         *[
             stats.ranked_percentile(amount, F.col("rank"), F.col("count"), fraction).alias(name)
             for name, fraction in stats.PERCENTILES.items()
@@ -103,5 +113,5 @@ def _description(noun: str) -> list[Column]:
 
 
 def _trend(unit: int) -> Column:
-    weighted_sum = F.sum(stats.exact("position") * F.col("amount"))
-    return stats.trend(F.count("*"), stats.slope(F.count("*"), F.sum("amount"), weighted_sum, unit)).alias("trend")
+    count, weighted_sum = F.max("count"), F.sum(F.col("positions") * F.col("amount"))
+    return stats.trend(count, stats.slope(count, F.max("sum"), weighted_sum, unit)).alias("trend")

@@ -20,7 +20,7 @@ def inventory_consumer_stream(
     """Consume inventory messages: quarantine the bad, publish the rest enriched and scored, and raise alerts."""
     lookups = read_tables(spark, data_dir, "item_catalog", "stock_levels", "storage_locations")
     consumer = InventoryConsumer(Output(spark, output), *lookups)
-    return consumer.run(stream_table(spark, data_dir, "topic_messages", files_per_batch)).select(
+    return consumer.run(stream_table(spark, data_dir, "topic_messages", files_per_batch, spread=True)).select(
         *TOPIC_POSITION,
         "item_id",
         "action",
@@ -43,14 +43,14 @@ def anomaly_alert_stream(
 ) -> DataFrame:
     """Publish only the alerts: one keyed message, with its evidence, per anomalous inventory message."""
     consumer = InventoryConsumer(Output(spark, output), *read_tables(spark, data_dir, "item_catalog", "stock_levels"))
-    events = consumer.run(stream_table(spark, data_dir, "topic_messages", files_per_batch))
+    events = consumer.run(stream_table(spark, data_dir, "topic_messages", files_per_batch, spread=True))
     return anomalies.as_alerts(events.where("anomaly_detected"))
 
 
 def inventory_message_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Accept or reject each inventory message, and quarantine the rejected ones with their reason."""
     is_rejected = F.col("reject_reason").isNotNull()
-    validated = messages.validate(read_table(spark, data_dir, "topic_messages")).select(
+    validated = messages.validate(read_table(spark, data_dir, "topic_messages", spread=True)).select(
         "topic",
         *TOPIC_POSITION,
         "reject_reason",
@@ -108,17 +108,14 @@ def inventory_risk_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitoring counters: messages by outcome and anomalies by type."""
-    log, items, stock_levels = read_tables(spark, data_dir, "topic_messages", "item_catalog", "stock_levels")
+    log = read_table(spark, data_dir, "topic_messages", spread=True)
+    items, stock_levels = read_tables(spark, data_dir, "item_catalog", "stock_levels")
     read = ("reject_reason", "item_id", "location_id", "action", "event_time", "quantity_abs", "total_value")
     checked = checkpoint(messages.normalize(messages.validate(log)).select(*TOPIC_POSITION, *read).distinct())
-    found = anomalies.detect_in_messages(messages.accepted(checked), items, stock_levels).where("anomaly_detected")
-
-    outcomes = checked.select(F.lit("messages_processed"), F.coalesce("reject_reason", F.lit("accepted")))
-    ticks = outcomes.union(found.select(F.lit("anomalies_detected"), "anomaly_type")).toDF("counter_name", "label")
-    return ticks.groupBy(*ticks.columns).agg(F.count("*").alias("total"))
+    return messages.counters(checked, anomalies.detect_in_messages(messages.accepted(checked), items, stock_levels))
 
 
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Accepted messages, each once. Parsing comes first so that the shuffle does not carry the payloads."""
-    sound = messages.accepted(messages.validate(read_table(spark, data_dir, "topic_messages")))
+    sound = messages.accepted(messages.validate(read_table(spark, data_dir, "topic_messages", spread=True)))
     return messages.normalize(sound).select(*TOPIC_POSITION, "item_id", *columns).distinct()

@@ -46,7 +46,7 @@ def order_status_replay(spark: SparkSession, data_dir: str, *, output: str | Non
     paths = checkpoint(order_status.paths(orders, requests))
     concurrently(
         spark,
-        lambda: out.table("orders").replace(order_status.orders_after(orders, paths)),
+        lambda: out.table("customer_orders").replace(order_status.orders_after(orders, paths)),
         lambda: out.table("status_history", key=["request_id"]).insert_missing(order_status.history_rows(paths)),
     )
     outcomes = order_status.outcomes(requests, paths)
@@ -67,7 +67,7 @@ def picking_allocation(
     short_lines = out.table("refused_orders").replace(picking.shortages(orders, stock_levels))
     allocated = picking.allocate(orders, stock_levels, short_lines)
     tasks = out.table("picking_tasks").replace(allocated.withColumn("status", F.lit("pending")))
-    out.table("orders").replace(picking.orders_after_allocation(orders, tasks, short_lines, as_of, user_name))
+    out.table("customer_orders").replace(picking.orders_after_allocation(orders, tasks, short_lines, as_of, user_name))
     return tasks.drop("status")
 
 
@@ -81,7 +81,7 @@ def picking_task_replay(spark: SparkSession, data_dir: str, *, output: str | Non
     tasks, *_ = concurrently(
         spark,
         lambda: out.table("picking_tasks").replace(picking.tasks_after(progress)),
-        lambda: out.table("orders").replace(picking.orders_after_picking(orders, progress).drop("last_pick")),
+        lambda: out.table("customer_orders").replace(picking.orders_after_picking(orders, progress).drop("last_pick")),
         lambda: out.table("stock_out_requests").replace(picking.stock_out_requests(progress)),
         lambda: out.table("refused_requests").replace(refused),
     )
@@ -96,7 +96,7 @@ def order_fulfilment_replay(spark: SparkSession, data_dir: str, *, output: str |
     history, *_ = concurrently(
         spark,
         lambda: out.table("history", sort_by=["requested_at"]).replace(result.history),
-        lambda: out.table("orders").replace(result.orders),
+        lambda: out.table("customer_orders").replace(result.orders),
         lambda: out.table("new_orders").replace(result.new_orders),
         lambda: out.table("stock_levels").replace(result.stock_levels),
     )
@@ -148,9 +148,11 @@ def order_statistics(
     return order_reports.statistics(_orders(spark, data_dir, start, end), as_of)
 
 
-def overdue_orders(spark: SparkSession, data_dir: str, *, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
+def overdue_orders(
+    spark: SparkSession, data_dir: str, *, as_of: Moment = DEFAULT_AS_OF, filters: Filters = None
+) -> DataFrame:
     """Orders past their required date; `still_open` marks those that the warehouse has yet to ship."""
-    return order_reports.overdue(_orders(spark, data_dir), as_of)
+    return order_reports.overdue(_orders(spark, data_dir).where(matching(filters)), as_of)
 
 
 def order_search(

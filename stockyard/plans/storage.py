@@ -13,7 +13,7 @@ from stockyard.operators import retention, shaping, warehouse
 from stockyard.operators.events import POSITION
 from stockyard.plans import DEFAULT_AS_OF
 from stockyard.session import checkpoint, concurrently
-from stockyard.sources.inputs import FILES_PER_BATCH, read_table, read_tables, stream_table
+from stockyard.sources.inputs import FILES_PER_BATCH, read_table, stream_table
 from stockyard.sources.outputs import Output
 from stockyard.streaming.storage import Fanout, land_messages
 
@@ -29,12 +29,13 @@ def storage_fanout_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Deliver each record to the time-series, search and warehouse tables that its content calls for."""
-    return Fanout(Output(spark, output)).run(stream_table(spark, data_dir, "topic_messages", files_per_batch))
+    source = stream_table(spark, data_dir, "topic_messages", files_per_batch, spread=True)
+    return Fanout(Output(spark, output)).run(source)
 
 
 def raw_events_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load inventory, order and shipment records into the warehouse's event table."""
-    return _load(spark, data_dir, shaping.RAW_EVENTS, output)
+    return _load(spark, data_dir, shaping.RAW_EVENTS, output).drop("unit_price")
 
 
 def alert_events_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -55,8 +56,10 @@ def aggregated_records_load(spark: SparkSession, data_dir: str, *, output: str |
 def metric_points_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load metric records as tagged points, a row per field, and report those whose time is unreadable."""
     out, target = Output(spark, output), shaping.POINTS
-    points = checkpoint(shaping.points(target.records(read_table(spark, data_dir, "topic_messages"))).distinct())
-    series = out.table("points", key=POSITION, partition_by=["year_month"], sort_by=target.sort_by)
+    points = checkpoint(
+        shaping.points(target.records(read_table(spark, data_dir, "topic_messages", spread=True))).distinct()
+    )
+    series = out.monthly_table(target.name, key=POSITION, sort_by=target.sort_by, rebalance=True)
     concurrently(
         spark,
         lambda: series.insert_missing(shaping.point_fields(points)),
@@ -67,9 +70,9 @@ def metric_points_load(spark: SparkSession, data_dir: str, *, output: str | None
 
 def log_index_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge log, alert and audit records into a copy of the search indices; an id's last write wins."""
-    log, stored = read_tables(spark, data_dir, "topic_messages", "log_documents")
-    indices = Output(spark, output).table("indices", key=shaping.DOCUMENT_KEY, partition_by=["index_name"])
-    indices.seed(shaping.stored_documents(stored))
+    log = read_table(spark, data_dir, "topic_messages", spread=True)
+    indices = Output(spark, output).table("log_documents", key=shaping.DOCUMENT_KEY, partition_by=["index_name"])
+    indices.seed(shaping.stored_documents(read_table(spark, data_dir, "log_documents")))
     indices.upsert(shaping.newer_documents(shaping.documents(shaping.SEARCH.records(log)), indices.read()))
     return indices.read().select(
         "index_name",
@@ -96,7 +99,7 @@ def log_retention_purge(
 ) -> DataFrame:
     """Remove application logs from before midnight `days` ago from a copy of the indices, and report how many."""
     out = Output(spark, output)
-    indices = out.table("indices", partition_by=["index_name"])
+    indices = out.table("log_documents", partition_by=["index_name"])
     if (documents := indices.read()) is None:
         documents = read_table(spark, data_dir, "log_documents")
     midnight = clock.instant(as_of).replace(hour=0, minute=0, second=0, microsecond=0)
@@ -132,7 +135,7 @@ def raw_events_monthly_archive(
 ) -> DataFrame:
     """Archive the event history by month, without redeliveries, and summarize what the archive then holds."""
     order = shaping.RAW_EVENTS.sort_by
-    archive = Output(spark, output).table("archive", partition_by=["year_month"], sort_by=order)
+    archive = Output(spark, output).monthly_table("raw_events", sort_by=order)
     events = warehouse.monthly_archive(read_table(spark, data_dir, "raw_events"), months)
     # Ranges rather than months, so that a busy month is written by many tasks and its files do not overlap.
     archive.replace_partitions(events.repartitionByRange("year_month", *order, *POSITION))
@@ -141,7 +144,7 @@ def raw_events_monthly_archive(
 
 def _load(spark: SparkSession, data_dir: str, target: shaping.Target, output: str | None) -> DataFrame:
     """Add the target's records that its table lacks, stamped with the load time, and return the table."""
-    table = Output(spark, output).table(target.name, key=POSITION, partition_by=["year_month"], sort_by=target.sort_by)
-    rows = target.shape(target.records(read_table(spark, data_dir, "topic_messages"))).distinct()
+    table = Output(spark, output).monthly_table(target.name, key=POSITION, sort_by=target.sort_by, rebalance=True)
+    rows = target.shape(target.records(read_table(spark, data_dir, "topic_messages", spread=True))).distinct()
     table.insert_missing(rows.withColumn("loaded_at", F.current_timestamp()))
     return table.read().drop("loaded_at")

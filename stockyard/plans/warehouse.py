@@ -5,6 +5,7 @@ Dashboard jobs take `start` and `end`, both included and both optional.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from stockyard.operators import dashboards, warehouse
 from stockyard.operators.events import inventory_rows
 from stockyard.plans import DEFAULT_AS_OF
 from stockyard.sources.inputs import FILES_PER_BATCH, read_table, read_tables, run_select, stream_table
-from stockyard.sources.outputs import Output
+from stockyard.sources.outputs import Output, Table
 from stockyard.streaming import aggregates
 
 MONTHLY_USER_ACTIVITY = """
@@ -31,16 +32,16 @@ GROUP BY ALL
 
 def hourly_inventory_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build the table of inventory metrics per hour, zone, category and location."""
-    raw_events = read_table(spark, data_dir, "raw_events")
-    metrics = warehouse.hourly_metrics(warehouse.transactions(raw_events), warehouse.has_many_quantities(raw_events))
-    return _replace_months(Output(spark, output), "inventory_metrics", metrics, warehouse.HOURLY_KEY)
+    split = warehouse.has_many_quantities(read_table(spark, data_dir, "raw_events"))
+    metrics = warehouse.hourly_metrics(warehouse.transactions(_events_to_parse(spark, data_dir)), split)
+    return _replace_months(Output(spark, output), "hourly_metrics", metrics, warehouse.HOURLY_KEY)
 
 
 def hourly_inventory_metrics_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the hourly metrics current as events arrive, counting a redelivered event once."""
-    source = stream_table(spark, data_dir, "raw_events", files_per_batch)
+    source = stream_table(spark, data_dir, "raw_events", files_per_batch, spread=True)
     return aggregates.hourly_metrics(source, Output(spark, output))
 
 
@@ -48,7 +49,7 @@ def daily_inventory_summary(
     spark: SparkSession, data_dir: str, *, first_date: date | str | None = None, last_date: date | str | None = None
 ) -> DataFrame:
     """The hourly metrics rolled up to days by zone and category."""
-    raw_events = read_table(spark, data_dir, "raw_events").where(clock.date_within("event_time", first_date, last_date))
+    raw_events = _events_to_parse(spark, data_dir).where(clock.date_within("event_time", first_date, last_date))
     return warehouse.daily_summary(warehouse.transactions(raw_events))
 
 
@@ -61,15 +62,25 @@ def daily_zone_kpis(spark: SparkSession, data_dir: str, *, output: str | None =
 def period_performance_reports(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Bring the daily, weekly, monthly and quarterly reports on movements, orders and shipments up to date."""
     reports = Output(spark, output).table("performance_reports", key=["report_type", "period_start"])
-    inputs = read_tables(spark, data_dir, "raw_events", "customer_orders", "shipments")
-    reports.upsert(warehouse.period_reports(*inputs))
+    orders, shipments = read_tables(spark, data_dir, "customer_orders", "shipments")
+    reports.upsert(warehouse.period_reports(_events_to_parse(spark, data_dir), orders, shipments))
     return reports.read()
 
 
 def adhoc_sql_json_rows(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, statement: str = MONTHLY_USER_ACTIVITY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    statement: str = MONTHLY_USER_ACTIVITY,
+    tables: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Run any SELECT statement over the input tables and deliver its rows as JSON lines."""
+    """Run any SELECT statement over the input tables and deliver its rows as JSON lines.
+
+    `tables` makes output tables of other jobs available too, by name and folder.
+    """
+    for name, path in (tables or {}).items():
+        Table(spark, path).read().createOrReplaceTempView(name)
     return Output(spark, output).table("result", file_format="json").replace(run_select(spark, data_dir, statement))
 
 
@@ -126,7 +137,11 @@ def approx_quantity_percentiles(
 
 def processing_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative histogram of message processing times per topic."""
-    return dashboards.latency_histogram(read_table(spark, data_dir, "raw_events"))
+    return dashboards.latency_histogram(_events_to_parse(spark, data_dir))
+
+
+def _events_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_events", spread=True)
 
 
 def _rows(spark: SparkSession, data_dir: str, start: Moment | None, end: Moment | None) -> DataFrame:
@@ -134,5 +149,5 @@ def _rows(spark: SparkSession, data_dir: str, start: Moment | None, end: Moment
 
 
 def _replace_months(output: Output, name: str, rows: DataFrame, sort_by: tuple[str, ...]) -> DataFrame:
-    table = output.table(name, partition_by=["year_month"], sort_by=sort_by)
+    table = output.monthly_table(name, sort_by=sort_by)
     return table.replace_partitions(rows.withColumn("year_month", clock.year_month("event_date"))).drop("year_month")

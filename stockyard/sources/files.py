@@ -12,6 +12,18 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def size_of_file(spark: SparkSession, location: str) -> int | None:
+    """None for a folder."""
+    file_system, path = _resolve(spark, location)
+    status = file_system.getFileStatus(path)
+    return status.getLen() if status.isFile() else None
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     file_system, path = _resolve(spark, file)
     stream = file_system.open(path)

@@ -1,12 +1,21 @@
-"""The input tables and their declared schemas. A table is `NAME.parquet`, a file or a folder of files."""
+"""The input tables and their declared schemas.
+
+A table is `NAME.parquet`, a file or a folder of files, or else the output table `NAME` of another job.
+`data_dir` may list several folders, separated by commas; a table comes from the first one that has it.
+"""
 
 from __future__ import annotations
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from stockyard.sources import files
+from stockyard.sources.outputs import Table
 
 FILES_PER_BATCH = 1000
+_SMALL_FILE_BYTES = 16 * 1024 * 1024
 
 SCHEMAS = {
     "topic_messages": """
@@ -71,8 +80,13 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Pass `spread` for messages or events whose JSON is about to be parsed, see `_spread`."""
+    path = _locate(spark, data_dir, f"{name}.parquet", f"{name}/_versions")
+    if not path.endswith(".parquet"):
+        return Table(spark, path.removesuffix("/_versions")).read().to(StructType.fromDDL(SCHEMAS[name]))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return _spread(rows, path) if spread else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -80,12 +94,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH, spread: bool = False
 ) -> DataFrame:
-    """The table as a stream of its files, oldest first, including files that are added later."""
-    # The file source insists on a folder unless the path is a pattern; the braces make it one.
+    """`NAME.parquet` as a stream of its files, oldest first, including files that are added later."""
+    path = _locate(spark, data_dir, f"{name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    # The file source insists on a folder unless the path is a pattern; the braces make it one.
+    rows = reader.parquet(path.removesuffix("parquet") + "{parquet}")
+    return _spread(rows, path) if spread else rows
 
 
 def run_select(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
@@ -93,3 +109,19 @@ def run_select(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     for name in SCHEMAS.keys() & set(re.findall(r"\w+", statement.lower())):
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
     return spark.sql(f"SELECT * FROM (\n{statement.strip().removesuffix(';')}\n)")
+
+
+def _locate(spark: SparkSession, data_dir: str, *names: str) -> str:
+    for folder in str(data_dir).split(","):
+        for name in names:
+            if files.exists(spark, f"{folder}/{name}"):
+                return f"{folder}/{name}"
+    raise FileNotFoundError(f"There is no {names[0]} in {data_dir}")
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """One small file is read by one task. Shuffling it costs far less than letting that task parse it alone."""
+    size = files.size_of_file(rows.sparkSession, path)
+    if size is None or size > _SMALL_FILE_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "offset_no")

@@ -1,11 +1,11 @@
 """Output tables that can be written again, by a rerun or a replayed batch, without harm.
 
 Overwriting plain files is not atomic, and a job cannot overwrite a table that it is still reading. So
-nothing is ever overwritten or deleted. Each write appends a `version=...` partition and then leaves a
+nothing is ever overwritten or deleted. Each write appends a `table_version=...` partition and then leaves a
 marker in `_versions/`. Readers see marked versions only, so a write that dies halfway is invisible.
 
-    hourly_metrics/year_month=202401/version=0000000000-partitions-5e1c09aa/part-....parquet
-    hourly_metrics/_versions/0000000000-partitions-5e1c09aa
+    hourly_metrics/year_month=202401/table_version=0000000007-0000-partitions-5e1c09aa/part-....parquet
+    hourly_metrics/_versions/0000000007-0000-partitions-5e1c09aa
 
 A table has one writer at a time.
 """
@@ -18,14 +18,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockyard.session import local_rows, shared_folder
 from stockyard.sources import files
 
-_DELETED = "is_deleted"
+_VERSION, _DELETED = "table_version", "_deleted"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -44,12 +44,15 @@ _FORMAT_OPTIONS = {
 
 
 class _Version(NamedTuple):
+    """`revision` counts the compactions since write `number`; `attempt` keeps a retry apart from what failed."""
+
     number: int
+    revision: int
     mode: str
     attempt: str
 
     def __str__(self) -> str:
-        return f"{self.number:010d}-{self.mode}-{self.attempt}"
+        return f"{self.number:010d}-{self.revision:04d}-{self.mode}-{self.attempt}"
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,8 @@ class Table:
     """A folder of versions. To read one, `Table(spark, path).read()` is enough.
 
     The write methods return the rows they wrote, read back from the files. A stream passes its batch
-    number as `version`; writing a version that already exists does nothing.
+    number as `version`; writing a version that already exists does nothing. With `rebalance`, rows are
+    shuffled by partition first, so that tasks do not each write a small file to every partition.
     """
 
     spark: SparkSession
@@ -66,6 +70,7 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
+    rebalance: bool = False
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         return self._write(rows, "append", version)
@@ -73,7 +78,8 @@ class Table:
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Append the rows whose key the table does not hold yet."""
         stored = self.read()
-        return self.append(rows if stored is None else rows.join(stored, [*self.key], "left_anti").to(rows.schema))
+        missing = rows if stored is None else rows.join(stored, [*self.key], "left_anti")
+        return self.append(missing.select(*rows.columns))
 
     def upsert(self, rows: DataFrame, version: int | None = None, instead_of: DataFrame | None = None) -> DataFrame:
         """Replace or insert rows by key. Keys that `instead_of` has and `rows` lacks are deleted."""
@@ -94,16 +100,16 @@ class Table:
         """Give a table that does not exist yet its first rows."""
         self.replace(rows, version=0)
 
-    def compact(self) -> None:
-        """Merge the upserts so far into one version, which spares readers from merging them each time.
+    def compact(self, keep: Column | None = None) -> None:
+        """Merge all versions into one, which spares readers from doing so; with `keep`, of those rows only.
 
         It shares the number of the last version, so a stream that is started again carries on as before.
         """
         versions = self._current()
-        if any(version.mode == "upsert" for version in versions[1:]):
-            layout = self._layout(versions[-1])
-            rows = self.read().withColumn(_DELETED, F.lit(False))
-            self._commit(rows, _Version(versions[-1].number, "whole", uuid.uuid4().hex[:8]), layout)
+        if len(versions) > 1 or (versions and keep is not None):
+            rows, last = self.read(), versions[-1]
+            merged = _Version(last.number, last.revision + 1, "replace", uuid.uuid4().hex[:8])
+            self._commit(rows if keep is None else rows.where(keep), merged, self._layout(last))
 
     def unused_folders(self) -> list[str]:
         """Superseded versions and failed writes. They may be removed after a run that has ended well."""
@@ -122,28 +128,26 @@ class Table:
         layout = self._layout(versions[-1])
         rows = self._scan(versions, layout)
         if any(version.mode == "upsert" for version in versions[1:]):
-            newest_first = Window.partitionBy(*layout["key"]).orderBy(F.desc("version"))
-            rows = rows.withColumn("version", F.row_number().over(newest_first)).where("version = 1")
-        return _visible(rows.drop("version"))
+            newest_first = Window.partitionBy(*layout["key"]).orderBy(F.desc(_VERSION))
+            rows = rows.withColumn(_VERSION, F.row_number().over(newest_first)).where(F.col(_VERSION) == 1)
+        return _visible(rows.drop(_VERSION))
 
     def _versions(self) -> list[_Version]:
         names = [path.rpartition("/")[2].split("-") for path in files.glob(self.spark, self.path, "_versions/0*")]
-        return sorted(_Version(int(number), mode, attempt) for number, mode, attempt in names)
+        return sorted(_Version(int(number), int(revision), *rest) for number, revision, *rest in names)
 
     def _current(self, after: int | None = None, before: int | None = None) -> list[_Version]:
-        versions = [
-            version
-            for version in self._versions()
-            if (after is None or version.number > after) and (before is None or version.number < before)
-        ]
-        complete = [i for i, version in enumerate(versions) if version.mode in ("replace", "whole")]
+        versions = [version for version in self._versions() if before is None or version.number < before]
+        if after is not None:
+            versions = [version for version in versions if version.number > after and version.revision == 0]
+        complete = [i for i, version in enumerate(versions) if version.mode == "replace"]
         return versions[max(complete, default=0) :]
 
     def _layout(self, version: _Version) -> dict:
         return json.loads(files.read_text(self.spark, f"{self.path}/_versions/{version}"))
 
     def _write(self, rows: DataFrame, mode: str, number: int | None) -> DataFrame:
-        existing = {version.number: version for version in reversed(self._versions())}
+        existing = {version.number: version for version in self._versions() if version.revision == 0}
         if number is None:
             number = max(existing, default=-1) + 1
         layout = {
@@ -154,22 +158,24 @@ class Table:
             "format": self.file_format,
         }
         if number not in existing:
-            existing[number] = _Version(number, mode, uuid.uuid4().hex[:8])
+            existing[number] = _Version(number, 0, mode, uuid.uuid4().hex[:8])
             self._commit(rows, existing[number], layout)
-        return self._scan([existing[number]], layout).drop("version")
+        return self._scan([existing[number]], layout).drop(_VERSION)
 
     def _commit(self, rows: DataFrame, version: _Version, layout: dict) -> None:
-        folder, partitions = f"{self.path}/version={version}", []
+        folder, partitions, schema = f"{self.path}/{_VERSION}={version}", [], rows.schema.jsonValue()
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
         if layout["partition_by"]:
-            folder, partitions = self.path, [*layout["partition_by"], "version"]
-            rows = rows.withColumn("version", F.lit(str(version)))
+            folder, partitions = self.path, [*layout["partition_by"], _VERSION]
+            rows = rows.withColumn(_VERSION, F.lit(str(version)))
         if layout["sort_by"]:
             rows = rows.sortWithinPartitions(*partitions, *layout["sort_by"])
         rows.write.save(folder, layout["format"], "append", partitions, **_FORMAT_OPTIONS[layout["format"]])
-        files.write_text(self.spark, f"{self.path}/_versions/{version}", json.dumps(layout))
+        files.write_text(self.spark, f"{self.path}/_versions/{version}", json.dumps(layout | {"schema": schema}))
 
     def _scan(self, versions: list[_Version], layout: dict) -> DataFrame:
-        schema = StructType.fromJson(layout["schema"]).add("version", "string")
+        schema = StructType.fromJson(layout["schema"]).add(_VERSION, "string")
         folders = self._folders(versions, depth=len(layout["partition_by"]))
         if not folders:
             return local_rows(self.spark, [], schema)
@@ -177,13 +183,13 @@ class Table:
         return reader.load(folders, layout["format"], schema).to(schema.toNullable())
 
     def _all_folders(self, depth: int) -> list[str]:
-        return sorted(files.glob(self.spark, self.path, "*=*/" * depth + "version=*"))
+        return sorted(files.glob(self.spark, self.path, "*=*/" * depth + f"{_VERSION}=*"))
 
     def _folders(self, versions: list[_Version], depth: int) -> list[str]:
         modes = {str(version): version.mode for version in versions}
         by_partition: dict[str, list[str]] = {}
         for folder in self._all_folders(depth):
-            partition, _, name = folder.rpartition("/version=")
+            partition, _, name = folder.rpartition(f"/{_VERSION}=")
             if modes.get(name) == "partitions":
                 by_partition[partition] = [folder]
             elif name in modes:
@@ -201,6 +207,10 @@ class Output:
     def table(self, name: str, **layout) -> Table:
         return Table(self.spark, f"{self.path}/{name}", **layout)
 
+    def monthly_table(self, name: str, **layout) -> Table:
+        """A table partitioned by its column `year_month`."""
+        return self.table(name, partition_by=["year_month"], **layout)
+
 
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED) if _DELETED in rows.columns else rows

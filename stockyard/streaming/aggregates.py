@@ -99,7 +99,7 @@ def sliding_throughput(
 
 def hourly_metrics(source: DataFrame, output: Output, interval: str | None = None) -> DataFrame:
     journal = Journal(output, "transactions", POSITION, "event_time")
-    metrics = output.table("inventory_metrics", key=warehouse.HOURLY_KEY, sort_by=warehouse.HOURLY_KEY)
+    metrics = output.table("hourly_metrics", key=warehouse.HOURLY_KEY, sort_by=warehouse.HOURLY_KEY)
 
     def process(batch: DataFrame, batch_no: int) -> None:
         arrival = journal.admit(batch, batch_no, lambda rows: warehouse.transactions(rows, *POSITION, "event_time"))

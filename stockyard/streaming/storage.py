@@ -26,7 +26,7 @@ class DeliveryError(RuntimeError):
 
 def land_messages(source: DataFrame, output: Output, interval: str | None = None) -> DataFrame:
     """Store each message of an at-least-once feed once, in a folder per topic, and return them all."""
-    journal = Journal(output, "messages", POSITION, "broker_time", partition_by=["topic"])
+    journal = Journal(output, "topic_messages", POSITION, "broker_time", partition_by=["topic"])
     run_batches(source, journal.admit, output, interval)
     # A folder name cannot tell an empty topic from a missing one.
     return journal.read().fillna({"topic": ""})
@@ -56,9 +56,11 @@ class Fanout:
         self._output.table("quarantine").append(unreadable, batch_no)
         self._deliver(batch_no)
 
-    def table(self, target: shaping.Target) -> Table:
-        layout = {"key": shaping.DOCUMENT_KEY} if target.store == "search" else {"partition_by": ["year_month"]}
-        return self._output.table(f"{target.store}/{target.name}", sort_by=target.sort_by, **layout)
+    def _table(self, target: shaping.Target) -> Table:
+        name = f"{target.store}/{target.name}"
+        if target.store == "search":
+            return self._output.table(name, key=shaping.DOCUMENT_KEY, sort_by=target.sort_by)
+        return self._output.monthly_table(name, sort_by=target.sort_by, rebalance=True)
 
     def _deliver(self, batch_no: int) -> list[str]:
         """Bring all targets up to this batch and return the names of those that failed."""
@@ -72,7 +74,7 @@ class Fanout:
     def _attempt(self, target: shaping.Target, batch_no: int) -> tuple | None:
         """A row for the report, or None if the target already has this batch."""
         try:
-            table = self.table(target)
+            table = self._table(target)
             delivered = table.last_version()
             if delivered == batch_no:
                 return None

@@ -120,8 +120,8 @@ def test_estimated_percentiles_are_sizes_of_nearly_the_right_rank(spark, data_di
 def test_a_rerun_replaces_the_hourly_metrics(spark, tiny_data_dir, tmp_path):
     first = rows_of(JOBS["hourly_inventory_metrics"](spark, tiny_data_dir, output=tmp_path))
     JOBS["hourly_inventory_metrics"](spark, tiny_data_dir, output=tmp_path)
-    assert len(stored(spark, tmp_path, "inventory_metrics")) == len(first)
-    assert (tmp_path / "inventory_metrics" / "year_month=202401").is_dir()
+    assert len(stored(spark, tmp_path, "hourly_metrics")) == len(first)
+    assert (tmp_path / "hourly_metrics" / "year_month=202401").is_dir()
 
 
 def test_rewriting_one_month_of_the_archive_keeps_the_others(spark, tmp_path):
@@ -131,7 +131,7 @@ def test_rewriting_one_month_of_the_archive_keeps_the_others(spark, tmp_path):
     assert by(
         job(spark, corrected, output=output, months=[202401]), "year_month", "row_count"
     ) == {202312: 1, 202401: 2}
-    archive = Table(spark, f"{output}/archive").read()
+    archive = Table(spark, f"{output}/raw_events").read()
     assert by(
         between_times(archive, "event_time", when(days=-30), when(days=-1)), "offset_no", "year_month"
     ) == {2: 202312}

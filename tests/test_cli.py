@@ -3,8 +3,10 @@ import pytest
 
 from stockyard import cli
 from stockyard.catalog import JOBS
-from tests.builders import document
-from tests.support import write_tables
+from tests.builders import document, inventory_payload, message
+from tests.support import rows_of, write_tables
+
+DAYS = ["2023-01-14", "2023-01-15"]
 
 
 @pytest.fixture(autouse=True)
@@ -29,3 +31,16 @@ def test_a_job_takes_text_and_json_options(tmp_path):
 def test_an_unknown_option_is_refused_with_the_known_ones():
     with pytest.raises(SystemExit, match="has no option output; it has: limit"):
         cli.main(["run", "top_items_by_transactions", "--data", "anywhere", "--output", "somewhere"])
+
+
+def test_one_jobs_output_feeds_the_next_and_expires(spark, tmp_path):
+    payloads = [inventory_payload(event_type="inventory", unit_price=2.5, timestamp=day) for day in DAYS]
+    data = write_tables(tmp_path, topic_messages=[message(i, payload) for i, payload in enumerate(payloads)])
+    loaded, derived = tmp_path / "loaded", tmp_path / "derived"
+    cli.main(["run", "raw_events_load", "--data", data, "--output", str(loaded)])
+    cli.main(["run", "hourly_inventory_metrics", "--data", f"{data},{loaded}", "--output", str(derived)])
+    assert [row["total_value"] for row in rows_of(JOBS["value_window_statistics"](spark, loaded))] == [12.5, 12.5]
+
+    cli.main(["compact", f"{derived}/hourly_metrics", "--expire-as-of", "2024-01-15T12:00"])
+    options = {"statement": "SELECT event_date FROM hourly", "tables": {"hourly": f"{derived}/hourly_metrics"}}
+    assert [str(row["event_date"]) for row in rows_of(JOBS["adhoc_sql_json_rows"](spark, data, **options))] == DAYS[1:]

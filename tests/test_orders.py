@@ -117,7 +117,7 @@ def test_an_order_with_more_requests_than_fit_a_list_is_replayed_exactly(spark,
     result = jobs.order_status_replay(spark, data, output=tmp_path / "out")
     assert status == "returned"
     assert by(result, "request_id", "status_before", "status_after") == expected
-    (updated,) = stored(spark, tmp_path / "out", "orders")
+    (updated,) = stored(spark, tmp_path / "out", "customer_orders")
     assert [entry["from_status"] for entry in updated["status_history"]] + [updated["status"]] == list(PROGRESSION)
     assert updated["shipped_date"] == updated["status_history"][4]["changed_at"]
 
@@ -141,7 +141,7 @@ def test_allocation_takes_the_fullest_shelves_and_refuses_an_order_with_a_short_
     ]
     after = {
         o["order_id"]: (o["status"], len(o["picking_tasks"]), len(o["status_history"]))
-        for o in stored(spark, output, "orders")
+        for o in stored(spark, output, "customer_orders")
     }
     assert after == {
         "fits": ("picking", 3, 1),
@@ -178,7 +178,7 @@ def test_task_replay_writes_picks_stock_outs_and_refusals(spark, tmp_path):
         7: "wrong_status",
         8: "unknown_task",
     }
-    (updated,) = stored(spark, output, "orders")
+    (updated,) = stored(spark, output, "customer_orders")
     assert (updated["order_lines"][0]["picked_quantity"], updated["picking_tasks"][0]["assigned_to"]) == (6, "sam")
     assert by(stored(spark, output, "stock_out_requests"), "request_id", "action", "quantity") == {6: ("stock_out", 4)}
 
@@ -200,7 +200,7 @@ def test_fulfilment_matches_one_request_at_a_time(spark, tmp_path, request, tabl
     assert {("pack", "applied"), ("complete", "insufficient_stock")} <= {(r["kind"], r["outcome"]) for r in history}
     levels = {(row["item_id"], row["location_id"]): row["quantity"] for row in stored(spark, output, "stock_levels")}
     assert levels == dict(expected.balances)
-    final_orders = stored(spark, output, "orders") + stored(spark, output, "new_orders")
+    final_orders = stored(spark, output, "customer_orders") + stored(spark, output, "new_orders")
     assert len(final_orders) == len(expected.orders)
     for final in final_orders:
         for column in ("status", "order_lines", "picking_tasks"):

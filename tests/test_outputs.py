@@ -25,6 +25,9 @@ def test_upserts_replace_and_delete_by_key_before_and_after_compaction(spark, tm
     table.upsert(rows((2, 1, "back")), version=3)
     assert by(table.read(), "id", "note") == {1: "new", 2: "back", 3: "kept"}
     assert len(table.unused_folders()) == 2
+    for unwanted in (1, 2):
+        table.compact(keep=F.col("id") != unwanted)
+    assert by(table.read(), "id", "note") == {3: "kept"}
 
 
 def test_writing_a_version_again_changes_nothing(spark, tmp_path, rows):

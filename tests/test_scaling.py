@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockyard.catalog import JOBS
 from stockyard.operators.joins import lookup
 from stockyard.operators.ordering import top_rows
+from tests.support import write_tables
 
 
 @pytest.fixture
@@ -25,9 +26,9 @@ def test_a_panel_reads_only_its_columns_and_filters_in_the_scan(spark, data_dir,
     assert re.search(r"PushedFilters: .*EqualTo\(event_type,inventory\).*GreaterThanOrEqual\(event_time", text)
 
 
-def test_payloads_are_parsed_once_and_before_the_shuffle(spark, data_dir, plan):
-    text = plan(JOBS["inventory_event_normalization"](spark, data_dir), "simple")
-    assert text.count("from_json") == 1
+def test_payloads_are_parsed_once_and_before_the_shuffle(spark, tmp_path, plan):
+    text = plan(JOBS["inventory_event_normalization"](spark, write_tables(tmp_path, topic_messages=[])), "simple")
+    assert text.count("from_json") == text.count("Exchange") == 1
     assert text.index("Exchange") < text.index("from_json")
 
 

@@ -111,7 +111,7 @@ def test_the_last_write_of_a_document_wins_also_when_merging_twice(spark, tmp_pa
         ("logs", "b", "untouched", None, False),
     ]
     assert [
-        d["other_fields"] for d in stored(spark, output, "indices") if d["message"] == "newest"
+        d["other_fields"] for d in stored(spark, output, "log_documents") if d["message"] == "newest"
     ] == [[("shelf", "7")]]
 
 

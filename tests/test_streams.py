@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from stockyard.catalog import JOBS
 from stockyard.plans.messages_sql import INVENTORY_CONSUMER_STREAM
 from stockyard.sources import files
+from stockyard.sources.outputs import Table
 from stockyard.streaming.storage import DeliveryError
 from tests import loops
 from tests.builders import event, inventory_payload, item, location, message, movement, stock
@@ -67,11 +68,11 @@ def run_roughly(spark, tiny_data_dir, tmp_path, monkeypatch):
 @pytest.mark.parametrize(
     ("job", "source", "last_table"),
     [
-        ("message_dedup_stream", "topic_messages", "messages"),
+        ("message_dedup_stream", "topic_messages", "topic_messages"),
         ("aggregator_snapshot_stream", "raw_events", "snapshots"),
         ("tumbling_window_summary_stream", "raw_events", "aggregated_metrics"),
         ("sliding_throughput_stream", "raw_events", "sliding_throughput"),
-        ("hourly_inventory_metrics_stream", "raw_events", "inventory_metrics"),
+        ("hourly_inventory_metrics_stream", "raw_events", "hourly_metrics"),
         ("open_alerts_stream", "alert_actions", "open_alerts"),
     ],
 )
@@ -198,7 +199,8 @@ def test_a_failing_store_holds_up_no_other_and_catches_up(spark, tiny_data_dir,
     with monkeypatch.context() as patch, pytest.raises(DeliveryError, match="timeseries/points"):
         fail_commits(patch, "timeseries")
         job(spark, data, output=output, files_per_batch=1)
-    assert_same_rows(stored(spark, output, "warehouse/raw_events"), run_sql(data, statement_for("raw_events_load")))
+    events = Table(spark, f"{output}/warehouse/raw_events").read().drop("unit_price")
+    assert_same_rows(events, run_sql(data, statement_for("raw_events_load")))
     outcomes = {(row["store"], row["succeeded"]) for row in stored(spark, output, "delivery_report")}
     assert outcomes == {("timeseries", False), ("search", True), ("warehouse", True)}
 
@@ -216,4 +218,4 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     assert rows_of(job(spark, str(tmp_path), output=output)) == []
     add_file(tmp_path, "topic_messages", [message(1, None, topic=topic) for topic in ("", "007", "a/b")])
     assert {row["topic"] for row in rows_of(job(spark, str(tmp_path), output=output))} == {"", "007", "a/b"}
-    assert (output / "messages" / "topic=007").is_dir()
+    assert (output / "topic_messages" / "topic=007").is_dir()
