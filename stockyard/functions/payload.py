@@ -24,8 +24,13 @@ RECORD = "record"
 _MARK = "\ufdd0"
 _RESPELLED_NUMBER = r":\s*+(-?(?:0|[1-9]\d*+)(?:\.\d*0|(?:\.\d++)?[eE][+-]?\d++)|-0)(?=\s*[,}])"
 
-_NUMERIC = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
-_DATE, _CLOCK, _ZONE = r"\A\d{4}-\d\d-\d\d", r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?", r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_MANTISSA = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)"
+_NUMERIC = _MANTISSA + r"(?:[eE][+-]?\d++)?\s*\z"
+# Rescaling a decimal takes time that grows with its exponent, so `1e-99999999` must not get that far.
+_DECIMAL = _MANTISSA + r"(?:[eE][+-]?\d{1,3})?\s*\z"
+_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _YEAR_1 = -62_135_596_800
 _YEAR_10000 = 253_402_300_800
 
@@ -153,7 +158,7 @@ class Field:
         return (F.schema_of_variant(self.value) != "STRING") | self._string.startswith(_MARK)
 
     def _decimal(self, data_type: str) -> Column:
-        return F.when(self.text.rlike(_NUMERIC), self.text.try_cast(data_type))
+        return F.when(self.text.rlike(_DECIMAL), self.text.try_cast(data_type))
 
     @property
     def _epoch_time(self) -> Column:

@@ -124,4 +124,4 @@ def _spread(rows: DataFrame, path: str) -> DataFrame:
     size = files.size_of_file(rows.sparkSession, path)
     if size is None or size > _SMALL_FILE_BYTES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "offset_no")
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -61,7 +61,8 @@ class Table:
 
     The write methods return the rows they wrote, read back from the files. A stream passes its batch
     number as `version`; writing a version that already exists does nothing. With `rebalance`, rows are
-    shuffled by partition first, so that tasks do not each write a small file to every partition.
+    shuffled by partition first, so that tasks do not each write a small file to every partition. With
+    `compact_after`, upserts compact the table whenever it has that many versions.
     """
 
     spark: SparkSession
@@ -71,6 +72,7 @@ class Table:
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
     rebalance: bool = False
+    compact_after: int | None = None
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         return self._write(rows, "append", version)
@@ -87,7 +89,10 @@ class Table:
         if instead_of is not None:
             everything = changes.join(instead_of.select(*self.key).distinct(), [*self.key], "full")
             changes = everything.select(*changes.columns).fillna({_DELETED: True})
-        return _visible(self._write(changes, "upsert", version))
+        written = self._write(changes, "upsert", version)
+        if self.compact_after and len(self._current()) >= self.compact_after:
+            self.compact()
+        return _visible(written)
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions that `rows` has and keep the others."""

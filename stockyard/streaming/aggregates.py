@@ -60,13 +60,15 @@ def minute_snapshots(
         first = arrival.first_second - arrival.first_second % clock.MINUTE
         last = arrival.last_second - arrival.last_second % clock.MINUTE + reach
         context = journal.between(first - reach, last + clock.MINUTE - 1, before=batch_no)
-        before_context = stored.where(minute < _at(first - reach)).select(F.max(running)).first()[0] or 0
+        before_context = stored.where(minute < clock.at_second(first - reach)).select(F.max(running)).first()[0] or 0
         recomputed = (
             window_summaries.minute_snapshots(arrival.rows.unionByName(context), window_minutes)
-            .where(minute.between(_at(first), _at(last)))
+            .where(minute.between(clock.at_second(first), clock.at_second(last)))
             .withColumn("running_transactions", running + before_context)
         )
-        later = stored.where(minute > _at(last)).withColumn("running_transactions", running + arrival.rows.count())
+        later = stored.where(minute > clock.at_second(last)).withColumn(
+            "running_transactions", running + arrival.rows.count()
+        )
         snapshots.upsert(recomputed.unionByName(later), batch_no)
 
     run_batches(_events(source), process, output, interval)
@@ -84,7 +86,7 @@ def sliding_throughput(
         arrival, stored = journal.admit(batch, batch_no), windows.read(before=batch_no)
         totals = activity.sliding_totals(arrival.rows, length_minutes, slide_minutes)
         if stored is not None:
-            earliest = _at(arrival.first_second - length_minutes * clock.MINUTE)
+            earliest = clock.at_second(arrival.first_second - length_minutes * clock.MINUTE)
             touched = sharing_keys(stored.where(F.col("window_start") >= earliest), totals, ["window_start"])
             totals = (
                 totals.unionByName(touched.select(*totals.columns))
@@ -128,7 +130,3 @@ def _with_earlier_rows(journal: Journal, arrival: Arrival, keys: Sequence[str],
     first, last = arrival.first_second - group_seconds, arrival.last_second + group_seconds
     nearby = journal.between(first, last, before=arrival.batch_no)
     return arrival.rows if nearby is None else arrival.rows.unionByName(sharing_keys(nearby, arrival.rows, keys))
-
-
-def _at(epoch_seconds: int) -> Column:
-    return F.timestamp_seconds(F.lit(epoch_seconds))

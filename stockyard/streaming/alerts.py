@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.functions import clock
 from stockyard.operators import alert_lifecycle, alert_rules, notifications
 from stockyard.operators.events import POSITION
-from stockyard.operators.joins import lookup, sharing_keys
+from stockyard.operators.joins import sharing_keys, stack
+from stockyard.session import checkpoint
 from stockyard.sources.outputs import Output
-from stockyard.streaming.batches import Journal, run_batches
+from stockyard.streaming.batches import COMPACT_AFTER, Journal, run_batches
 
 _ALERT_DETAILS = ("rule_name", "severity", "triggered_by", "alert_title", "description", "alert_source")
+_AFTER_ANY_ACTION = 2**63 - 1
 
 
 def manage_alerts(
@@ -26,7 +29,8 @@ def manage_alerts(
     The earliest trigger counts as the opening one, even if it arrives late; that does not notify again.
     """
     journal = Journal(output, "triggers", [*POSITION, "rule_name"], "broker_time")
-    active, outbox = output.table("active_alerts", key=["alert_id"]), output.table("outbox")
+    active = output.table("active_alerts", key=["alert_id"], compact_after=COMPACT_AFTER)
+    outbox = output.table("outbox")
 
     def process(batch: DataFrame, batch_no: int) -> None:
         triggers = journal.admit(batch, batch_no, lambda rows: alert_rules.match_messages(rows, pack)).rows
@@ -40,17 +44,26 @@ def manage_alerts(
 
 
 def track_open_alerts(source: DataFrame, output: Output, interval: str | None = None) -> DataFrame:
-    """Keep a table of the unresolved alerts. A batch replays only the alert ids that it touches."""
+    """Keep a table of the unresolved alerts.
+
+    A batch replays only the alert ids that it touches, and only from its own earliest action on.
+    """
     journal = Journal(output, "actions", ["action_id"], "acted_at")
-    open_alerts = output.table("open_alerts", key=["alert_id"])
+    open_alerts = output.table("open_alerts", key=["alert_id"], compact_after=COMPACT_AFTER)
+
+    def still_open(actions: DataFrame) -> DataFrame:
+        alerts = alert_lifecycle.unresolved(alert_lifecycle.replay(actions))
+        return alerts.drop("suppressed_count", "resolved_at", "resolution_minutes")
 
     def process(batch: DataFrame, batch_no: int) -> None:
-        new, earlier = journal.admit(batch, batch_no).rows, journal.read(before=batch_no)
-        if earlier is None:
-            open_alerts.upsert(alert_lifecycle.unresolved(alert_lifecycle.replay(new)), batch_no)
-        else:
-            actions = _since_last_resolution(new.unionByName(sharing_keys(earlier, new, ["alert_id"])))
-            open_alerts.upsert(alert_lifecycle.unresolved(alert_lifecycle.replay(actions)), batch_no, instead_of=new)
+        arrival, stored = journal.admit(batch, batch_no), open_alerts.read(before=batch_no)
+        if stored is None:
+            open_alerts.upsert(still_open(arrival.rows), batch_no)
+            return
+        before = _as_actions(stored).where(F.col("acted_at") < clock.at_second(arrival.first_second))
+        since = journal.between(arrival.first_second, None, before=batch_no)
+        actions = checkpoint(stack(arrival.rows, sharing_keys(stack(before, since), arrival.rows, ["alert_id"])))
+        open_alerts.upsert(still_open(actions), batch_no, instead_of=arrival.rows)
 
     run_batches(source, process, output, interval)
     return open_alerts.read()
@@ -71,8 +84,19 @@ def _merged(triggers: DataFrame, active: DataFrame | None, batch_no: int) -> Dat
     return merged.select("alert_id", "opening.*", "suppressed_count", "first_batch")
 
 
-def _since_last_resolution(actions: DataFrame) -> DataFrame:
-    """A resolution leaves an id without an alert, so nothing before it bears on what is open now."""
-    place = F.struct("acted_at", "action_id")
-    resolved = actions.where(F.col("action") == "resolve").groupBy("alert_id").agg(F.max(place).alias("resolved"))
-    return lookup(actions, resolved, "alert_id").where(F.isnull("resolved") | (place > F.col("resolved")))
+def _as_actions(open_alerts: DataFrame) -> DataFrame:
+    """The raise and the first and last acknowledgement of each open alert.
+
+    They can stand in for an id's whole past: a late action never brings back an alert that has ended.
+    """
+    raises = open_alerts.withColumns({"action": F.lit("raise"), "acted_at": F.col("raised_at")})
+    acknowledgements = open_alerts.where(F.col("status") == "acknowledged").select(
+        "alert_id",
+        F.lit(_AFTER_ANY_ACTION).alias("action_id"),
+        F.lit("acknowledge").alias("action"),
+        F.explode(F.array_distinct(F.array("first_handled_at", "acknowledged_at"))).alias("acted_at"),
+        F.col("acknowledged_by").alias("user_name"),
+    )
+    return stack(
+        raises.select("alert_id", "action_id", "action", "acted_at", *alert_lifecycle.RAISE_DETAILS), acknowledgements
+    )

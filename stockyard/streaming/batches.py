@@ -18,6 +18,9 @@ from stockyard.session import local_rows
 from stockyard.sources import files
 from stockyard.sources.outputs import Output
 
+# A table that every batch searches by key is read whole anyway, so merging its versions now and then pays.
+COMPACT_AFTER = 32
+
 _SPAN = ("first_day", "last_day")
 
 
@@ -87,15 +90,16 @@ class Journal:
         days = {"first_day": F.lit(first // clock.DAY), "last_day": F.lit(last // clock.DAY)}
         return Arrival(self._table.append(rows.withColumns(days), batch_no).drop(*days), batch_no, first, last)
 
-    def between(self, first_second: int, last_second: int, before: int) -> DataFrame | None:
+    def between(self, first_second: int, last_second: int | None, before: int) -> DataFrame | None:
         """The rows of earlier batches whose time lies in these seconds; None if there is no earlier batch."""
-        rows = self._table.read(before=before)
+        rows, time = self._table.read(before=before), F.col(self._time)
         if rows is None:
             return None
-        overlaps = (F.col("first_day") <= last_second // clock.DAY) & (F.col("last_day") >= first_second // clock.DAY)
-        start, end = (F.timestamp_seconds(F.lit(second)) for second in (first_second, last_second + 1))
-        time = F.col(self._time)
-        return rows.where(overlaps & (time >= start) & (time < end)).drop(*_SPAN)
+        rows = rows.where((F.col("last_day") >= first_second // clock.DAY) & (time >= clock.at_second(first_second)))
+        if last_second is not None:
+            end = clock.at_second(last_second + 1)
+            rows = rows.where((F.col("first_day") <= last_second // clock.DAY) & (time < end))
+        return rows.drop(*_SPAN)
 
     def read(self, after: int | None = None, before: int | None = None) -> DataFrame | None:
         rows = self._table.read(after, before)

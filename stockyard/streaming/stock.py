@@ -1,8 +1,8 @@
 """Keeping stock levels current from a stream of movement requests.
 
 A late request can change which later ones were refused, and a late row can spoil a bulk that was already
-booked. So a batch takes each item that it touches back to the earliest request affected, keeps the
-bookings before that, and books the rest again. For requests that arrive in order, the rest is the batch.
+booked. So a batch takes each item that it touches back to the earliest request affected and books again
+from there. For requests that arrive in order, nothing is taken back and only the batch is booked.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.functions import clock
 from stockyard.operators import ledger
-from stockyard.operators.joins import sharing_keys
+from stockyard.operators.joins import lookup, sharing_keys, stack
+from stockyard.operators.ledger import PAIR, REQUEST_ORDER
+from stockyard.operators.ordering import OrderedGroups, has_large_group, last_before
 from stockyard.session import checkpoint
 from stockyard.sources.outputs import Output
-from stockyard.streaming.batches import Journal, run_batches
-
-_LEG_COLUMNS = ("request_id", "leg", *ledger.PAIR, "requested_at", "quantity")
+from stockyard.streaming.batches import COMPACT_AFTER, Journal, run_batches
 
 
 class StockKeeper:
@@ -27,8 +28,8 @@ class StockKeeper:
     def __init__(self, output: Output, stock_levels: DataFrame, items: DataFrame, locations: DataFrame):
         self._output, self._opening, self._items, self._locations = output, stock_levels, items, locations
         self._journal = Journal(output, "requests", ["request_id"], "requested_at")
-        self._movements = output.table("movements", key=["item_id", "request_id", "leg"])
-        self._levels = output.table("stock_levels", key=ledger.PAIR)
+        self._movements = output.table("movements", key=[*REQUEST_ORDER, "leg"])
+        self._levels = output.table("stock_levels", key=PAIR, compact_after=COMPACT_AFTER)
 
     def run(self, source: DataFrame, interval: str | None = None) -> DataFrame:
         run_batches(source.drop("user_name", "reference_id", "notes"), self.process, self._output, interval)
@@ -36,34 +37,83 @@ class StockKeeper:
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         check = partial(ledger.with_own_fault, items=self._items, locations=self._locations)
-        new, earlier = self._journal.admit(batch, batch_no, check).rows, self._journal.read(before=batch_no)
-        if earlier is None:
+        new, levels = self._journal.admit(batch, batch_no, check).rows, self._levels.read(before=batch_no)
+        if levels is None:
             booked = self._movements.upsert(_book(ledger.with_verdict(new), self._opening), batch_no)
             self._levels.upsert(ledger.levels_after(self._opening, booked), batch_no)
         else:
-            self._rebook(new, earlier, batch_no)
+            self._book_again(new, levels, batch_no)
 
-    def _rebook(self, new: DataFrame, earlier: DataFrame, batch_no: int) -> None:
-        affected = new.unionByName(_bulk_mates(earlier, new))
+    def _book_again(self, new: DataFrame, levels: DataFrame, batch_no: int) -> None:
+        affected = new.unionByName(self._whole_bulks(new, batch_no))
         rewinds = checkpoint(affected.groupBy("item_id").agg(F.min("requested_at").alias("rewind_to")))
-        is_rewound = F.col("requested_at") >= F.col("rewind_to")
+        earliest = rewinds.select(F.min(F.unix_seconds("rewind_to"))).fillna(0).first()[0]
 
-        requests = earlier.unionByName(new)
-        again = checkpoint(requests.join(rewinds, "item_id").where(is_rewound).drop("rewind_to"))
-        # Spark applies a semi join before it merges the table's versions, so only these items are merged.
-        of_these_items = sharing_keys(self._movements.read(before=batch_no), rewinds, ["item_id"])
-        stored = checkpoint(of_these_items.join(rewinds, "item_id"))
-        kept, undone = stored.where(~is_rewound).select(*_LEG_COLUMNS), stored.where(is_rewound)
+        def rewound(rows: DataFrame) -> DataFrame:
+            recent = rows.where(F.col("requested_at") >= clock.at_second(earliest))
+            return checkpoint(lookup(recent, rewinds, "item_id", "inner").where("requested_at >= rewind_to"))
 
-        opening = sharing_keys(self._opening, rewinds, ["item_id"])
-        rebooked = _book(ledger.with_verdict(again, _bulk_mates(requests, again)), ledger.levels_after(opening, kept))
-        rebooked = self._movements.upsert(rebooked, batch_no, instead_of=undone)
-        self._levels.upsert(ledger.levels_after(opening, kept.unionByName(rebooked)), batch_no, instead_of=undone)
+        requests = rewound(self._journal.between(earliest, None, before=batch_no + 1)).drop("rewind_to")
+        undone = rewound(self._movements.read(before=batch_no))
+        start = checkpoint(_without(sharing_keys(levels, rewinds, ["item_id"]), undone))
 
+        validated = ledger.with_verdict(requests, self._whole_bulks(requests, batch_no))
+        booked = self._movements.upsert(_continuing(_book(validated, start), start), batch_no, instead_of=undone)
+        changed = sharing_keys(start, stack(undone, booked), PAIR)
+        self._levels.upsert(_with(changed, booked, self._opening), batch_no, instead_of=undone)
 
-def _bulk_mates(requests: DataFrame, of: DataFrame) -> DataFrame:
-    return sharing_keys(requests.where(F.col("bulk_id").isNotNull()), of, ["bulk_id"])
+    def _whole_bulks(self, requests: DataFrame, batch_no: int) -> DataFrame:
+        """All rows so far of the requests' bulks. The range of their ids lets the scan skip older files."""
+        lowest, highest = requests.select(F.min("bulk_id"), F.max("bulk_id")).first()
+        nearby = self._journal.read(before=batch_no + 1).where(F.col("bulk_id").between(lowest, highest))
+        return sharing_keys(nearby, requests, ["bulk_id"])
 
 
 def _book(validated: DataFrame, levels: DataFrame) -> DataFrame:
-    return ledger.movements(ledger.replay(ledger.accepted(validated), levels)).select(*_LEG_COLUMNS)
+    """The booked legs. Each knows the time of its pair's `previous_leg`, so that it can be taken back."""
+    replayed = ledger.replay(ledger.accepted(validated), levels)
+    legs = checkpoint(replayed.where("booked").select(*REQUEST_ORDER, "leg", *PAIR, "quantity"))
+    in_order = OrderedGroups.of(legs, PAIR, REQUEST_ORDER, has_large_group(legs, PAIR))
+    return in_order.with_running(previous_leg=last_before(F.col("requested_at"))).rows
+
+
+def _continuing(legs: DataFrame, start: DataFrame) -> DataFrame:
+    """Link each pair's first leg to the last one of earlier batches."""
+    with_start = lookup(legs, start.select(*PAIR, "last_leg"), PAIR)
+    return with_start.withColumn("previous_leg", F.coalesce("previous_leg", "last_leg")).drop("last_leg")
+
+
+def _without(levels: DataFrame, undone: DataFrame) -> DataFrame:
+    """The levels as they were before these legs, with the time of their `last_leg` then."""
+    earliest = F.min(F.struct(*REQUEST_ORDER, "previous_leg"))
+    per_pair = undone.groupBy(*PAIR).agg(
+        F.sum("quantity").alias("units"), F.count("*").alias("legs"), earliest.previous_leg.alias("previous_leg")
+    )
+    last_leg = F.when(F.col("legs") > 0, F.col("previous_leg")).when(F.col("movement_count") > 0, F.col("last_updated"))
+    return (
+        levels.join(per_pair, [*PAIR], "left")
+        .fillna(0, ["units", "legs"])
+        .select(
+            *PAIR,
+            (F.col("quantity") - F.col("units")).alias("quantity"),
+            (F.col("movement_count") - F.col("legs")).alias("movement_count"),
+            last_leg.alias("last_leg"),
+        )
+    )
+
+
+def _with(start: DataFrame, booked: DataFrame, opening: DataFrame) -> DataFrame:
+    """The rows of the levels table once the legs are added to `_without`. A new pair without legs has none."""
+    additions = booked.selectExpr(*PAIR, "quantity", "1 AS movement_count", "requested_at AS last_leg")
+    totals = (
+        start.unionByName(additions)
+        .groupBy(*PAIR)
+        .agg(*[F.sum(name).alias(name) for name in ("quantity", "movement_count")], F.max("last_leg").alias("last_leg"))
+    )
+    original = opening.select(*PAIR, F.col("quantity").cast("long").alias("opening_quantity"), "last_updated")
+    return (
+        totals.join(original, [*PAIR], "left")
+        .where("movement_count > 0 OR opening_quantity IS NOT NULL")
+        .withColumn("last_updated", F.coalesce("last_leg", "last_updated"))
+        .select(*PAIR, "opening_quantity", "quantity", "movement_count", "last_updated")
+    )

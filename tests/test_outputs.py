@@ -76,3 +76,13 @@ def test_files_are_sorted(spark, tmp_path, partition_by):
 def test_jobs_without_an_output_folder_use_the_configured_shared_folder(spark):
     assert Output(spark).path.startswith(spark.conf.get("spark.checkpoint.dir", shared_folder(spark)))
     assert Output(spark).path != Output(spark).path
+
+
+def test_a_table_compacts_itself_without_disturbing_a_replayed_batch(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), key=["id"], compact_after=2)
+    for version in (1, 2, 2, 3):
+        written = table.upsert(rows((version % 2, version, "")), version)
+        assert by(written, "id", "month") == {version % 2: version}
+    assert by(table.read(before=3), "id", "month") == {1: 1, 0: 2}
+    assert by(table.read(), "id", "month") == {1: 3, 0: 2}
+    assert len(table.unused_folders()) == 4

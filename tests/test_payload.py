@@ -86,7 +86,7 @@ def test_truncation_works_on_decimal_digits(read):
     assert read(
         [*cents, "1e16"], lambda a: a.cents("decimal(18,2)")
     ) == {"1e16": None} | {k: Decimal(v) for k, v in cents.items()}
-    whole = {"2.9": 2, '"-2.9"': -2, "2147483647.9": 2**31 - 1, "2147483648": None, "1e30": None}
+    whole = {"2.9": 2, '"-2.9"': -2, "2147483647.9": 2**31 - 1, "2147483648": None, "1e30": None, "1e-99999999": None}
     assert read(whole, lambda a: a.whole("int")) == whole
 
 

@@ -13,7 +13,7 @@ from stockyard.sources import files
 from stockyard.sources.outputs import Table
 from stockyard.streaming.storage import DeliveryError
 from tests import loops
-from tests.builders import event, inventory_payload, item, location, message, movement, stock
+from tests.builders import alert_action, event, inventory_payload, item, location, message, movement, stock
 from tests.support import (
     add_file,
     assert_same_rows,
@@ -146,6 +146,53 @@ def test_a_late_bad_row_takes_back_its_booked_bulk(spark, tmp_path):
     assert by(job(spark, data, output=output), "location_id", "quantity", "last_updated") == {"A": (1, when(days=-9))}
 
 
+def in_jittered_batches(rows, batches, draw):
+    """Rows roughly in their order, as a real feed has them: most on time, some a batch or two late."""
+    size = len(rows) // batches
+    arriving = [row for _, row in sorted(enumerate(rows), key=lambda e: e[0] + draw.choice([0, 0, 0, 1.5 * size]))]
+    return [arriving[start : start + size] for start in range(0, len(rows), size)]
+
+
+def test_open_alerts_resume_from_their_stored_state(spark, tmp_path):
+    draw = random.Random(12)
+    actions = [
+        alert_action(
+            i,
+            draw.choice(["raise"] * 3 + ["acknowledge"] * 4 + ["resolve"]),
+            alert_id=f"alert {draw.randrange(300)}",
+            acted_at=when(minutes=i // 40),
+            user_name=f"user {i}",
+        )
+        for i in range(1600)
+    ]
+    for rows in in_jittered_batches(actions, 4, draw):
+        add_file(tmp_path, "alert_actions", rows)
+    result = JOBS["open_alerts_stream"](spark, str(tmp_path), files_per_batch=1)
+    assert_same_rows(result, run_sql(tmp_path, statement_for("open_alerts_stream")))
+
+
+def test_stock_levels_take_back_only_what_late_requests_affect(spark, tmp_path):
+    draw, names = random.Random(13), [f"item {n}" for n in range(40)]
+    requests = [
+        movement(
+            i,
+            draw.choice(["stock_in", "stock_out", "transfer"]),
+            draw.randint(0, 9),
+            item_id=draw.choice(names),
+            location_id=draw.choice("AB"),
+            destination_id=draw.choice("BCD"),
+            bulk_id=draw.choice([None, i // 6]),
+            requested_at=when(minutes=i // 3),
+        )
+        for i in range(800)
+    ]
+    lookups = {"item_catalog": [*map(item, names)], "storage_locations": [*map(location, "ABCD")]}
+    data = write_tables(tmp_path, stock_levels=stock(*[(name, "A", 5) for name in names[::2]]), **lookups)
+    for rows in in_jittered_batches(requests, 4, draw):
+        add_file(data, "movement_requests", rows)
+    assert_same_rows(JOBS["stock_levels_upsert_stream"](spark, data, files_per_batch=1), loops.stock_levels(data))
+
+
 def test_estimates_of_distinct_ids_are_close(run_roughly, tiny_data_dir):
     groups = defaultdict(list)
     for row in load_rows(tiny_data_dir, "raw_events"):
