@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +19,14 @@ from stockyard.functions import clock, stats
 from stockyard.functions.classify import BULK_SIZE
 from stockyard.functions.evaluation import computed_once
 from stockyard.operators import history, history_scans
-from stockyard.operators.joins import lookup
-from stockyard.operators.stock import stock_per_item
+from stockyard.operators.joins import lookup, stack
 
 Z_THRESHOLD = 3.0
 Z_SEVERE = 5.0
 MIN_PEERS = 5
 
 _PATTERN = ("item_id", "action")
+_CATALOG_FACTS = ("supplier_id", "is_high_value", "unit_cost")
 
 
 @dataclass(frozen=True)
@@ -196,10 +196,14 @@ def with_item_facts(
     events: DataFrame, items: DataFrame | None = None, stock_levels: DataFrame | None = None
 ) -> DataFrame:
     """Add what the rules need from the catalog, from the stock on record, or from both in a single join."""
-    facts = [] if items is None else [items.select("item_id", "supplier_id", "is_high_value", "unit_cost")]
+    parts, facts = [], []
+    if items is not None:
+        parts.append(items.select("item_id", *_CATALOG_FACTS))
+        facts += [F.max(name).alias(name) for name in _CATALOG_FACTS]
     if stock_levels is not None:
-        facts.append(stock_per_item(stock_levels).select("item_id", "total_stock"))
-    return lookup(events, reduce(lambda left, right: left.join(right, "item_id", "full"), facts), "item_id")
+        parts.append(stock_levels.select("item_id", "quantity"))
+        facts.append(F.sum("quantity").alias("total_stock"))
+    return lookup(events, stack(*parts).groupBy("item_id").agg(*facts), "item_id")
 
 
 def flag(events: DataFrame, make_rule: RuleFactory, *columns: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.classify import first_label
-from stockyard.operators import ledger, order_intake, order_status, picking
+from stockyard.operators import ledger, order_intake, order_reports, order_status, picking
 from stockyard.operators.booking import book, posting
 from stockyard.operators.joins import lookup, stack
 from stockyard.session import checkpoint, concurrently
@@ -44,7 +44,6 @@ class Fulfilment:
 
     history: DataFrame
     orders: DataFrame
-    new_orders: DataFrame
     stock_levels: DataFrame
 
 
@@ -79,12 +78,12 @@ def replay(
     progress = checkpoint(begun.drop("complete", "newly_picked").join(completions, "task_id", "left"))
     picked_orders = checkpoint(picking.orders_after_picking(orders, progress))
 
-    created = order_intake.new_orders(intake)
-    status_requests = _status_requests(order_requests, picked_orders, created)
-    all_orders = stack(picked_orders.drop("last_pick"), created.select("order_id", "status"))
+    all_orders = picked_orders.drop("last_pick").unionByName(
+        order_intake.as_customer_orders(intake, order_reports.customers(orders))
+    )
+    status_requests = _status_requests(order_requests, picked_orders, order_intake.new_orders(intake))
     paths = checkpoint(order_status.paths(all_orders, status_requests))
 
-    final_orders = order_status.orders_after(all_orders, paths)
     return Fulfilment(
         history=_history(
             intake,
@@ -92,8 +91,7 @@ def replay(
             picking.request_outcomes(task_requests, progress).join(picks.drop(*_PICK_DETAILS), "request_id", "left"),
             movements.join(bookings.where("NOT is_pick"), "request_id", "left"),
         ),
-        orders=final_orders.where(F.col("created_at").isNotNull()),
-        new_orders=created.drop("status").join(final_orders.select("order_id", "status", "shipped_date"), "order_id"),
+        orders=order_status.orders_after(all_orders, paths),
         stock_levels=ledger.levels_after(stock_levels, postings.where("booked AND leg > 0")),
     )
 

@@ -84,8 +84,33 @@ def new_lines(checked: DataFrame) -> DataFrame:
 
 
 def first_history_rows(checked: DataFrame) -> DataFrame:
-    entry = history_entry(F.lit(""), F.col("status"), F.col("user_name"), F.col("requested_at"))
-    return _accepted(checked).select("order_id", F.inline(F.array(entry)), "request_id")
+    return _accepted(checked).select("order_id", F.inline(_first_history()), "request_id")
+
+
+def as_customer_orders(checked: DataFrame, customers: DataFrame, currency: str = "USD") -> DataFrame:
+    """The new orders in the nested shape of `customer_orders`, with their customer's details."""
+    nothing = F.lit(0)
+    lines = F.transform(
+        "request_lines", lambda line: line.withField("picked_quantity", nothing).withField("packed_quantity", nothing)
+    )
+    return lookup(_accepted(checked), customers, "customer_id").select(
+        "order_id",
+        "customer_id",
+        "customer_name",
+        "customer_country",
+        F.lit(True).alias("customer_active"),
+        "status",
+        "priority",
+        F.col("requested_at").alias("created_at"),
+        "required_date",
+        F.lit(None).cast("timestamp").alias("shipped_date"),
+        "total_value",
+        F.lit(currency).alias("currency"),
+        F.lit("").alias("notes"),
+        lines.alias("order_lines"),
+        F.array().alias("picking_tasks"),
+        _first_history().alias("status_history"),
+    )
 
 
 def rejected_requests(checked: DataFrame) -> DataFrame:
@@ -94,3 +119,7 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
 
 def _accepted(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reject_reason").isNull())
+
+
+def _first_history() -> Column:
+    return F.array(history_entry(F.lit(""), F.col("status"), F.col("user_name"), F.col("requested_at")))

@@ -1,4 +1,4 @@
-"""Picking: deciding where to pick from, replaying the work on tasks, and each worker's list."""
+"""Picking tasks: replaying the work on them, and each worker's list."""
 
 from __future__ import annotations
 
@@ -7,12 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions import clock
 from stockyard.functions.classify import all_labels, first_label, translate
 from stockyard.operators.joins import lookup
-from stockyard.operators.order_status import history_entry
-from stockyard.operators.ordering import OrderedGroups, has_large_group, number_rows, sum_before, top_rows
-from stockyard.operators.stock import stock_per_item
+from stockyard.operators.ordering import number_rows, top_rows
 
 # The status that a task must have for each kind of request.
 NEEDED_STATUS = {"assign": "pending", "start": "assigned", "complete": "in_progress"}
@@ -30,78 +27,6 @@ def is_ready_to_pack() -> Column:
     return (F.size("picking_tasks") > 0) & all_completed & all_picked
 
 
-def shortages(orders: DataFrame, stock_levels: DataFrame) -> DataFrame:
-    """The lines of orders in processing that all shelves together cannot fill."""
-    lines = lookup(_lines_to_pick(orders), stock_per_item(stock_levels.where("quantity > 0")), "item_id")
-    available = F.coalesce("total_stock", F.lit(0)).alias("available")
-    return lines.select("order_id", "item_id", "needed", available).where("needed > available")
-
-
-def allocate(orders: DataFrame, stock_levels: DataFrame, short_lines: DataFrame) -> DataFrame:
-    """Tasks for the orders in processing that have no `shortages`, taking from the fullest shelves first.
-
-    A line uses the shelves that have fewer units ahead of them than it needs. To avoid pairing every line
-    with every shelf of its item, shelves are banded by the number of bits in that figure and a line joins
-    only the bands up to its need.
-    """
-    stocked = stock_levels.where("quantity > 0").select("item_id", "location_id", "quantity")
-    shelves = OrderedGroups.of(
-        stocked, ["item_id"], [F.desc("quantity"), "location_id"], has_large_group(stocked, ["item_id"])
-    ).with_running(ahead=sum_before(F.col("quantity")), earlier=sum_before(F.lit(1)))
-
-    def band(units: Column) -> Column:
-        return F.length(F.bin(units))
-
-    needed, ahead = F.col("needed"), F.col("ahead")
-    pick_no = (F.col("earlier") + 1).cast("int")
-    digest = F.sha2(F.to_json(F.array("order_id", "item_id", "location_id")), 256)
-    return (
-        _lines_to_pick(orders.join(short_lines, "order_id", "left_anti"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), band(needed - 1))))
-        .join(shelves.rows.withColumn("band", band(ahead)), ["item_id", "band"])
-        .where(ahead < needed)
-        .select(
-            "order_id",
-            "item_id",
-            "location_id",
-            pick_no.alias("pick_no"),
-            F.least("quantity", needed - ahead).cast("int").alias("quantity_to_pick"),
-            F.concat(F.lit("PICK-"), F.substring(digest, 1, 32)).alias("task_id"),
-        )
-    )
-
-
-def orders_after_allocation(
-    orders: DataFrame, tasks: DataFrame, short_lines: DataFrame, at: clock.Moment, user_name: str
-) -> DataFrame:
-    """Orders in processing without a shortage move to picking and get their tasks; others stay as they are."""
-    pending = F.struct(
-        "task_id",
-        "item_id",
-        "location_id",
-        "quantity_to_pick",
-        F.lit(0).alias("quantity_picked"),
-        F.lit("pending").alias("status"),
-        F.lit("").alias("assigned_to"),
-        clock.at(at).alias("created_at"),
-    )
-    new_tasks = tasks.groupBy("order_id").agg(F.sort_array(F.collect_list(pending)).alias("new_tasks"))
-    refused = short_lines.select("order_id", F.lit(True).alias("is_refused")).distinct()
-    step = history_entry(F.lit("processing"), F.lit("picking"), F.lit(user_name), clock.at(at))
-    updates = {
-        "status": F.lit("picking"),
-        "picking_tasks": F.concat("picking_tasks", F.coalesce("new_tasks", F.array())),
-        "status_history": F.concat("status_history", F.array(step)),
-    }
-    moves = (F.col("status") == "processing") & F.isnull("is_refused")
-    return (
-        orders.join(new_tasks, "order_id", "left")
-        .join(refused, "order_id", "left")
-        .withColumns({name: F.when(moves, value).otherwise(F.col(name)) for name, value in updates.items()})
-        .select(*orders.columns)
-    )
-
-
 def task_requests(order_requests: DataFrame) -> DataFrame:
     """Requests that work on a task; `place` orders them."""
     return order_requests.where(F.col("kind").isin(*NEEDED_STATUS)).select(
@@ -296,11 +221,6 @@ def with_names(tasks: DataFrame, items: DataFrame, locations: DataFrame) -> Data
     return named.select(*tasks.columns, "item_name", "warehouse_zone")
 
 
-def _lines_to_pick(orders: DataFrame) -> DataFrame:
-    lines = orders.where(F.col("status") == "processing").select("order_id", F.inline("order_lines"))
-    return lines.where("quantity > 0").select("order_id", "item_id", F.col("quantity").alias("needed"))
-
-
 def _status_after(has_happened: Callable[[str], Column]) -> Column:
     steps = {"completed": "complete", "in_progress": "start", "assigned": "assign"}
     return F.coalesce(first_label({status: has_happened(step) for status, step in steps.items()}), "status")

@@ -240,7 +240,7 @@ def stored_documents(log_documents: DataFrame) -> DataFrame:
             "processing_time_ms": F.col("processing_time_ms").cast("double"),
             "other_fields": F.create_map().cast("map<string,string>"),
             "written": F.lit(None).cast("struct<broker_time:timestamp,topic:string,partition_no:int,offset_no:bigint>"),
-            "doc_key": _id_key(),
+            "doc_key": F.coalesce(_id_key(), F.expr("uuid()")),
         }
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockyard.functions import clock
 from stockyard.functions.clock import Moment
 from stockyard.functions.text import has_all_terms
-from stockyard.operators import fulfilment, order_reports, order_status, picking, shipments
+from stockyard.operators import allocation, fulfilment, order_reports, order_status, picking, shipments
 from stockyard.operators import order_intake as intake
 from stockyard.operators.listing import Filters, matching, sort_order
 from stockyard.operators.ordering import number_rows
@@ -64,10 +64,10 @@ def picking_allocation(
     """Create picking tasks for the orders in processing; write them, the updated orders and the shortages."""
     out = Output(spark, output)
     orders, stock_levels = read_tables(spark, data_dir, "customer_orders", "stock_levels")
-    short_lines = out.table("refused_orders").replace(picking.shortages(orders, stock_levels))
-    allocated = picking.allocate(orders, stock_levels, short_lines)
+    short_lines = out.table("refused_orders").replace(allocation.shortages(orders, stock_levels))
+    allocated = allocation.allocate(orders, stock_levels, short_lines)
     tasks = out.table("picking_tasks").replace(allocated.withColumn("status", F.lit("pending")))
-    out.table("customer_orders").replace(picking.orders_after_allocation(orders, tasks, short_lines, as_of, user_name))
+    out.table("customer_orders").replace(allocation.orders_after(orders, tasks, short_lines, as_of, user_name))
     return tasks.drop("status")
 
 
@@ -97,7 +97,6 @@ def order_fulfilment_replay(spark: SparkSession, data_dir: str, *, output: str |
         spark,
         lambda: out.table("history", sort_by=["requested_at"]).replace(result.history),
         lambda: out.table("customer_orders").replace(result.orders),
-        lambda: out.table("new_orders").replace(result.new_orders),
         lambda: out.table("stock_levels").replace(result.stock_levels),
     )
     return history

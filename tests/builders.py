@@ -144,3 +144,23 @@ def alert_action(action_id, action, **columns):
 
 def document(doc_id, **columns):
     return {"doc_id": str(doc_id), "index_name": "logs", "logged_at": MONDAY} | columns
+
+
+def shipment(shipment_id, **columns):
+    return {
+        "shipment_id": shipment_id,
+        "order_id": "o",
+        "carrier_code": "FAST",
+        "priority": "standard",
+        "status": "in_transit",
+        "tracking_url_template": "",
+        "tracking_number": shipment_id,
+        "shipping_cost": Decimal(4),
+        "shipped_date": MONDAY,
+        "delivery_attempts": [],
+    } | columns
+
+
+def point(field_value, **columns):
+    series = {"bucket_name": "metrics", "measurement": "inventory_throughput", "field_name": "total_transactions"}
+    return series | {"point_time": MONDAY, "field_value": field_value} | columns

@@ -144,7 +144,8 @@ class Warehouse:
     def _create(self, request):
         checked = self._intake[request["request_id"]]
         if not checked["reject_reason"]:
-            self.orders[checked["order_id"]] = {"status": "pending"}
+            lines = [line | {"picked_quantity": 0, "packed_quantity": 0} for line in request["request_lines"]]
+            self.orders[checked["order_id"]] = {"status": "pending", "order_lines": lines, "picking_tasks": []}
         return checked["reject_reason"] or "applied", checked["status"], None
 
     def _set_status(self, request):

@@ -128,13 +128,11 @@ def test_rewriting_one_month_of_the_archive_keeps_the_others(spark, tmp_path):
     job, output = JOBS["raw_events_monthly_archive"], tmp_path / "out"
     job(spark, write_tables(tmp_path / "a", raw_events=[event(1), event(2, event_time=when(days=-30))]), output=output)
     corrected = write_tables(tmp_path / "b", raw_events=[event(3), event(4), event(5, event_time=when(days=30))])
-    assert by(
-        job(spark, corrected, output=output, months=[202401]), "year_month", "row_count"
-    ) == {202312: 1, 202401: 2}
+    summary = job(spark, corrected, output=output, months=[202401])
+    assert by(summary, "year_month", "row_count") == {202312: 1, 202401: 2}
     archive = Table(spark, f"{output}/raw_events").read()
-    assert by(
-        between_times(archive, "event_time", when(days=-30), when(days=-1)), "offset_no", "year_month"
-    ) == {2: 202312}
+    december = between_times(archive, "event_time", when(days=-30), when(days=-1))
+    assert by(december, "offset_no", "year_month") == {2: 202312}
 
 
 def test_ad_hoc_sql_runs_queries_only(spark, tiny_data_dir):

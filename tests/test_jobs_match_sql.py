@@ -35,3 +35,12 @@ def test_job_matches_its_statement(spark, data_dir, job):
 @pytest.mark.parametrize("job", SPLITTING)
 def test_splitting_large_groups_changes_nothing(spark, data_dir, small_tasks, job):
     assert_same_rows(JOBS[job](spark, data_dir), run_sql(data_dir, statement_for(job)))
+
+
+@pytest.mark.parametrize(
+    "wrong",
+    [[], [{"a": 1, "b": 0.5}] * 2, [{"a": 2, "b": 0.5}], [{"a": 1, "b": 0.500001}], [{"a": 1, "b": None}], [{"a": 1}]],
+)
+def test_the_comparison_notices_a_difference(wrong):
+    with pytest.raises(AssertionError):
+        assert_same_rows(wrong, [{"a": 1, "b": 0.5}])

@@ -178,9 +178,8 @@ def test_stock_reports_apply_their_filters(spark, tmp_path):
     data = warehouse(tmp_path, [], [("bolt", "A", 20), ("nut", "A", 50), ("ghost", "A", -1)], places, items)
 
     assert [row["item_id"] for row in rows_of(jobs.low_stock_items(spark, data))] == ["apple", "bolt"]
-    assert by(
-        jobs.low_stock_items(spark, data, filters={"category": "Tools"}), "item_id", "total_stock"
-    ) == {"bolt": 20}
+    tools = jobs.low_stock_items(spark, data, filters={"category": "Tools"})
+    assert by(tools, "item_id", "total_stock") == {"bolt": 20}
     report = rows_of(jobs.location_stock_report(spark, data))
     assert [(row["location_id"], row["utilization_percentage"]) for row in report] == [("B", 0.0), ("A", 25.0)]
     assert [held["item_name"] for held in report[1]["stock"]] == ["Bolt", None, "Nut"]

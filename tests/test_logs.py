@@ -48,9 +48,8 @@ def test_words_match_whole_tokens_and_a_page_holds_a_thousand_hits_at_most(spark
     texts = ["read-TIMEOUT (slow)", "timeout_limit", "timeouts", "x" * 50_000 + " Kühlraum", "kuhlraum", None]
     documents = [document(i, title=text) for i, text in enumerate(texts)]
     data = write_tables(tmp_path, log_documents=documents + [document(i, index_name="audit") for i in range(1200)])
-    assert by(
-        jobs.log_text_search(spark, data, text="timeout, KÜHLRAUM", filters=None), "doc_id", "rank_no"
-    ) == {"0": 1, "3": 2}
+    hits = jobs.log_text_search(spark, data, text="timeout, KÜHLRAUM", filters=None)
+    assert by(hits, "doc_id", "rank_no") == {"0": 1, "3": 2}
     page = rows_of(jobs.log_text_search(spark, data, text=None, filters=None, indices=["audit"], size=5000))
     assert (len(page), page[0]["total_hits"]) == (1000, 1200)
 

@@ -57,6 +57,5 @@ def test_rows_are_numbered_across_slices(rows, keys):
     expected = {row_id: sum(i >= row_id and (k == key or not keys) for i, k, _ in ROWS) for row_id, key, _ in ROWS}
     assert by(number_rows(rows, keys, [F.desc("id")], "number"), "id", "number") == expected
     for limit in (5, 5000):
-        assert by(
-            top_rows(rows, [F.desc("id")], limit, keys), "id", "rank_no"
-        ) == {i: n for i, n in expected.items() if n <= limit}
+        best = top_rows(rows, [F.desc("id")], limit, keys)
+        assert by(best, "id", "rank_no") == {i: n for i, n in expected.items() if n <= limit}

@@ -194,17 +194,30 @@ def test_fulfilment_matches_one_request_at_a_time(spark, tmp_path, request, tabl
     history = rows_of(jobs.order_fulfilment_replay(spark, data, output=output))
 
     assert len(history) == len(expected.history)
-    assert {
-        (r["kind"], r["request_id"]): (r["outcome"], r["order_status"], r["stock_after"]) for r in history
-    } == expected.history
+    outcomes = {(r["kind"], r["request_id"]): (r["outcome"], r["order_status"], r["stock_after"]) for r in history}
+    assert outcomes == expected.history
     assert {("pack", "applied"), ("complete", "insufficient_stock")} <= {(r["kind"], r["outcome"]) for r in history}
     levels = {(row["item_id"], row["location_id"]): row["quantity"] for row in stored(spark, output, "stock_levels")}
     assert levels == dict(expected.balances)
-    final_orders = stored(spark, output, "customer_orders") + stored(spark, output, "new_orders")
+    final_orders = stored(spark, output, "customer_orders")
     assert len(final_orders) == len(expected.orders)
     for final in final_orders:
         for column in ("status", "order_lines", "picking_tasks"):
-            assert final.get(column) == expected.orders[final["order_id"]].get(column)
+            assert final[column] == expected.orders[final["order_id"]][column]
+
+
+def test_history_is_audited_and_shown_by_time_then_by_stored_position(spark, tmp_path):
+    steps = [("confirmed", "packed", 5), ("", "pending", 0), ("pending", "confirmed", 0), ("picking", "cancelled", 9)]
+    history = [
+        {"from_status": old, "to_status": new, "changed_by": "sam", "changed_at": when(hours=hours)}
+        for old, new, hours in steps
+    ]
+    orders = [order("odd", "cancelled", status_history=history), order("bare", "pending")]
+    data = write_tables(tmp_path, customer_orders=orders, item_catalog=[])
+    violations = by(jobs.order_rule_violations(spark, data), "rule_name", "violations")
+    assert violations == {"illegal_step": 1, "history_gap": 1}
+    trails = by(jobs.customer_order_documents(spark, data), "order_id", "recency_no", "line_details", "status_trail")
+    assert trails == {"bare": (1, [], []), "odd": (2, [], ["cancelled", "packed", "confirmed", "pending"])}
 
 
 def test_search_terms_are_literal_and_may_lie_in_different_fields(spark, tmp_path):
@@ -216,12 +229,10 @@ def test_search_terms_are_literal_and_may_lie_in_different_fields(spark, tmp_pat
     ]
     data = write_tables(tmp_path, customer_orders=orders)
     assert by(jobs.order_search(spark, data, search="100% MÜLLER"), "order_id", "rank_no") == {"d": 1, "a": 2}
-    assert by(
-        jobs.order_search(spark, data, search="", filters={"status": ["shipped"]}), "order_id", "rank_no"
-    ) == {"d": 1}
+    shipped = jobs.order_search(spark, data, search="", filters={"status": ["shipped"]})
+    assert by(shipped, "order_id", "rank_no") == {"d": 1}
 
 
 def test_a_worker_sees_their_own_queue_and_the_pending_one(spark, busy_floor):
-    assert {
-        row["worker"] for row in rows_of(jobs.picking_worklists(spark, busy_floor, visible_to="kim"))
-    } == {"", "kim"}
+    workers = {row["worker"] for row in rows_of(jobs.picking_worklists(spark, busy_floor, visible_to="kim"))}
+    assert workers == {"", "kim"}

@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -78,6 +80,12 @@ def test_jobs_without_an_output_folder_use_the_configured_shared_folder(spark):
     assert Output(spark).path != Output(spark).path
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_table_compacts_itself_without_disturbing_a_replayed_batch(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), key=["id"], compact_after=2)
     for version in (1, 2, 2, 3):

@@ -83,9 +83,8 @@ def test_number_and_equality_respect_the_json_type(read):
 
 def test_truncation_works_on_decimal_digits(read):
     cents = {"0.29": "0.29", "-13.649": "-13.64", '"1.005"': "1.00", "9999999999999999.999": "9999999999999999.99"}
-    assert read(
-        [*cents, "1e16"], lambda a: a.cents("decimal(18,2)")
-    ) == {"1e16": None} | {k: Decimal(v) for k, v in cents.items()}
+    expected = {"1e16": None} | {written: Decimal(cut) for written, cut in cents.items()}
+    assert read(expected, lambda a: a.cents("decimal(18,2)")) == expected
     whole = {"2.9": 2, '"-2.9"': -2, "2147483647.9": 2**31 - 1, "2147483648": None, "1e30": None, "1e-99999999": None}
     assert read(whole, lambda a: a.whole("int")) == whole
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockyard.catalog import JOBS
 from stockyard.operators.joins import lookup
 from stockyard.operators.ordering import top_rows
-from tests.support import write_tables
+from tests.support import assert_same_rows, run_sql, statement_for, write_tables
 
 
 @pytest.fixture
@@ -36,6 +36,16 @@ def test_history_windows_share_the_shuffle_after_deduplication(spark, data_dir,
     assert plan(JOBS["unusual_location_anomalies"](spark, data_dir), "simple").count("Exchange") == 2
 
 
+@pytest.mark.parametrize("job", ["running_inventory_totals", "order_status_replay"])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, tiny_data_dir, job):
+    result = JOBS[job](spark, tiny_data_dir)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result, run_sql(tiny_data_dir, statement_for(job)))
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, plan):
     best = top_rows(spark.range(100).withColumn("key", F.col("id") % 2), ["id"], 3, ["key"])
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan(best, "simple"), re.DOTALL)

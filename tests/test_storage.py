@@ -70,6 +70,13 @@ def test_event_load_applies_defaults_and_adds_only_what_is_new(spark, tmp_path):
     assert loaded_at[1] < loaded_at[2]
 
 
+def test_a_record_is_routed_by_what_its_escapes_spell(spark, tmp_path):
+    payloads = [r'{"event_type": "\u0041LERT"}', {"severity": "", "message": "alert"}, {"severity": 3, "title": ""}]
+    data = write_tables(tmp_path, topic_messages=[message(i, payload) for i, payload in enumerate(payloads)])
+    alerts = by(jobs.alert_events_load(spark, data), "offset_no", "alert_type", "severity")
+    assert alerts == {0: ("ALERT", "info"), 2: ("", "3")}
+
+
 def test_top_level_keys_override_a_points_tags_and_fields(spark, tmp_path):
     nested = {
         "tags": {"source": "probe", "lane": 2, "gone": None},
@@ -101,18 +108,16 @@ def test_the_last_write_of_a_document_wins_also_when_merging_twice(spark, tmp_pa
     data, output = write_tables(tmp_path, topic_messages=log * 2, log_documents=existing), tmp_path / "out"
     jobs.log_index_upsert(spark, data, output=output)
     merged = rows_of(jobs.log_index_upsert(spark, data, output=output))
-    assert sorted(
-        (d["index_name"], d["doc_id"] or "", d["message"], d["level"], d["from_message"]) for d in merged
-    ) == [
+    essentials = [(d["index_name"], d["doc_id"] or "", d["message"], d["level"], d["from_message"]) for d in merged]
+    assert sorted(essentials) == [
         ("alerts", "a", None, "ERROR", True),
         ("logs", "", "anonymous", None, True),
         ("logs", "", "anonymous", None, True),
         ("logs", "a", "newest", None, True),
         ("logs", "b", "untouched", None, False),
     ]
-    assert [
-        d["other_fields"] for d in stored(spark, output, "log_documents") if d["message"] == "newest"
-    ] == [[("shelf", "7")]]
+    others = [d["other_fields"] for d in stored(spark, output, "log_documents") if d["message"] == "newest"]
+    assert others == [[("shelf", "7")]]
 
 
 def test_purge_cuts_at_midnight_and_spares_other_indices(spark, tmp_path):
@@ -128,12 +133,10 @@ def test_purge_cuts_at_midnight_and_spares_other_indices(spark, tmp_path):
         "days": 2,
     }
     for deleted in (1, 0):
-        assert {
-            row["doc_id"] for row in rows_of(jobs.log_retention_purge(spark, data, **options))
-        } == {"at the cut", "audit"}
-        assert by(
-            stored(spark, tmp_path / "out", "purge_report"), "dataset", "expired_rows"
-        ) == {"logs": deleted, "audit": 0}
+        kept = {row["doc_id"] for row in rows_of(jobs.log_retention_purge(spark, data, **options))}
+        assert kept == {"at the cut", "audit"}
+        report = stored(spark, tmp_path / "out", "purge_report")
+        assert by(report, "dataset", "expired_rows") == {"logs": deleted, "audit": 0}
 
 
 def test_sweep_writes_what_it_reports_as_kept(spark, tiny_data_dir, tmp_path):
