@@ -160,7 +160,9 @@ def with_rates(totals: DataFrame, minutes: int) -> DataFrame:
 
 def late_events(events: DataFrame, allowed_minutes: int = ALLOWED_LATENESS_MINUTES) -> DataFrame:
     """The events that lag the newest one before them in their partition by more than is allowed."""
-    arrivals = OrderedGroups.in_spans(events, ["partition_no"], F.col("offset_no"), _SPAN)
+    # Spark would infer this filter for the rows but not for their summaries, and then scan twice.
+    timed = events.where(F.col("event_time").isNotNull())
+    arrivals = OrderedGroups.in_spans(timed, ["partition_no"], F.col("offset_no"), _SPAN)
     return (
         arrivals.with_running(newest_seen=max_before(F.col("event_time")))
         .rows.withColumn("late_seconds", clock.seconds_between("event_time", "newest_seen"))

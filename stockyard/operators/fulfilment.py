@@ -56,7 +56,7 @@ def replay(
     locations: DataFrame,
 ) -> Fulfilment:
     """At equal times stock movements come before picks. A shared task id means the first order's task."""
-    task_requests = picking.task_requests(order_requests)
+    task_requests = checkpoint(picking.task_requests(order_requests))
     intake, movements, begun = concurrently(
         orders.sparkSession,
         lambda: checkpoint(order_intake.check_new_orders(order_requests, orders, items)),

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stockyard.functions import clock
+from stockyard.functions.text import all_of
 from stockyard.operators.joins import lookup
 from stockyard.operators.ordering import top_rows
+from stockyard.session import checkpoint
 
 _INTERVALS = {"minute": clock.MINUTE, "hour": clock.HOUR, "day": clock.DAY}
 _COUNTS = {"count": F.count, "cardinality": F.count_distinct}
@@ -29,8 +31,8 @@ class Terms:
     size: int | None = 10
     count_as: str | None = None
 
-    def key(self, documents: DataFrame) -> Column:
-        return F.explode(_terms(documents, self.field))
+    def keys(self, documents: DataFrame) -> Column:
+        return _terms(documents, self.field)
 
     def buckets(self, counts: DataFrame, parents: Sequence[str]) -> DataFrame:
         if self.size is None:
@@ -50,8 +52,8 @@ class DateHistogram:
     interval: str = "hour"
     count_as: str | None = None
 
-    def key(self, documents: DataFrame) -> Column:
-        return clock.epoch_units(self.field, _INTERVALS[self.interval])
+    def keys(self, documents: DataFrame) -> Column:
+        return F.array(clock.epoch_units(self.field, _INTERVALS[self.interval]))
 
     def buckets(self, counts: DataFrame, parents: Sequence[str]) -> DataFrame:
         spans = counts.groupBy(*parents).agg(F.min(self.name).alias("_first"), F.max(self.name).alias("_last"))
@@ -82,21 +84,19 @@ def nested(
 
     `statistics` maps a column name to a function and a field, such as ("avg", "processing_time_ms").
     """
-    keys, buckets = [], None
-    # Statistics read copies of their fields, because a level may take over a field's name.
-    documents = documents.withColumns({f"_of_{name}": F.col(f) for name, (_, f) in (statistics or {}).items()})
-    for level in levels:
-        documents = documents.withColumn(level.name, level.key(documents)).where(F.col(level.name).isNotNull())
-        own = level.buckets(documents.groupBy(*keys, level.name).count(), keys)
+    statistics, keys, buckets = statistics or {}, [], None
+    cells = checkpoint(_cells(documents, levels, statistics))
+    for depth, level in enumerate(levels):
+        cells = cells.where(F.col(level.name).isNotNull())
+        own = level.buckets(cells.groupBy(*keys, level.name).agg(F.sum(f"_count_{depth}").alias("count")), keys)
         own = own.withColumnRenamed("count", level.count_as) if level.count_as else own.drop("count")
         buckets = own if buckets is None else lookup(own, buckets, keys, "inner")
         keys.append(level.name)
     if statistics:
-        figures = [_STATISTICS[function](f"_of_{name}").alias(name) for name, (function, _) in statistics.items()]
         counting = [name for name, (function, _) in statistics.items() if function in _COUNTS]
-        buckets = buckets.join(documents.groupBy(*keys).agg(*figures), keys, "left").fillna(0, counting)
+        buckets = buckets.join(cells, keys, "left").fillna(0, counting)
     counts = [level.count_as for level in levels if level.count_as]
-    return buckets.select(*[level.label() for level in levels], *counts, *(statistics or {}))
+    return buckets.select(*[level.label() for level in levels], *counts, *statistics)
 
 
 def top_terms(documents: DataFrame, fields: Sequence[str], size: int = 20) -> DataFrame:
@@ -113,6 +113,19 @@ def top_terms(documents: DataFrame, fields: Sequence[str], size: int = 20) -> Da
     return ranked.select("field_name", "rank_no", "term", "doc_count")
 
 
+def _cells(documents: DataFrame, levels: Sequence[Level], statistics: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The only pass over the documents: statistics and a count per level for every combination of keys."""
+    rows, counts = documents, []
+    for depth, level in enumerate(levels):
+        rows = rows.select("*", F.posexplode_outer(level.keys(documents)).alias(f"_place_{depth}", f"_key_{depth}"))
+        # A list at a deeper level repeats its document, which this level must still count once.
+        is_first = all_of(F.coalesce(f"_place_{deeper}", F.lit(0)) == 0 for deeper in range(depth + 1, len(levels)))
+        counts.append(F.count_if(is_first).alias(f"_count_{depth}"))
+    keys = [F.col(f"_key_{depth}").alias(level.name) for depth, level in enumerate(levels)]
+    figures = [_STATISTICS[function](field).alias(name) for name, (function, field) in statistics.items()]
+    return rows.groupBy(*keys).agg(*counts, *figures)
+
+
 def _terms(documents: DataFrame, field: str) -> Column:
     """A document's values of a field; a list counts each of its elements once."""
     return F.array_distinct(field) if isinstance(documents.schema[field].dataType, ArrayType) else F.array(field)

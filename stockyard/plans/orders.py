@@ -75,7 +75,7 @@ def picking_task_replay(spark: SparkSession, data_dir: str, *, output: str | Non
     """Apply assign, start and complete requests; write tasks, orders, stock-out requests and refusals."""
     out = Output(spark, output)
     order_requests, orders = read_tables(spark, data_dir, "order_requests", "customer_orders")
-    requests = picking.task_requests(order_requests)
+    requests = checkpoint(picking.task_requests(order_requests))
     progress = checkpoint(picking.with_progress(picking.stored_tasks(orders), requests))
     refused = picking.request_outcomes(requests, progress).where("outcome != 'applied'").drop("place")
     tasks, *_ = concurrently(
