@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -13,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stockyard.sources import files
+
 ROWS_PER_TASK = "spark.stockyard.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -64,6 +69,45 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/stockyard-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder, which lasts until the application ends.
+
+    Later steps read only the columns they need, and the planner knows the true size. A join with the table is
+    broadcast if that size allows; otherwise Spark is free to split its hot keys.
+    """
+    folder = new_folder(rows.sparkSession, "scratch")
+    table = _write_and_read(rows, folder)
+    files.remove_on_exit(rows.sparkSession, folder)
+    return table
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a function like `materialize` whose tables are removed at the end of the block."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files.remove(spark, folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """The written table makes the shuffle files behind it useless, so Spark may release them at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLE_FILES)
+    spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All of them finish before any error is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

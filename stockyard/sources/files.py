@@ -46,6 +46,16 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         raise OSError(f"Could not create {file}")
 
 
+def remove(spark: SparkSession, scratch_folder: str) -> None:
+    file_system, path = _resolve(spark, scratch_folder)
+    file_system.delete(path, True)
+
+
+def remove_on_exit(spark: SparkSession, scratch_folder: str) -> None:
+    file_system, path = _resolve(spark, scratch_folder)
+    file_system.deleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     context = spark.sparkContext
     path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
