@@ -1,8 +1,8 @@
 """Toxicity scores that see through disguised spelling.
 
 Texts are restored first (see `deobfuscation`). The classifier then looks for cues in the restored text: pieces of
-words that are far more common in toxic documents than in others. Cues only ever raise a score, so no amount of
-harmless text around an insult hides it.
+words that are far more common in toxic documents than in others. Cues only ever raise a score, so friendly
+words around an insult do not cancel it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockyard.llm import deobfuscation
 from stockyard.llm.batches import chunks, map_batches, map_texts, run_starts
-from stockyard.llm.deobfuscation import Deobfuscator
+from stockyard.llm.deobfuscation import Alphabet, Deobfuscator
 from stockyard.llm.documents import balanced_sample, utf8
 from stockyard.session import scratch_tables
 
@@ -27,7 +27,9 @@ _PIECE_LENGTHS = (4, 5, 6)
 _ODD_MULTIPLIER = 0x9E3779B1
 _SIEVE_BITS = 18
 # A word that is repeated all over a document counts no more often than this.
-_MAX_REPEATS = 3
+_MAX_REPEATS = 5
+# A longer text holds more cues by chance, so beyond this length they weaken with its fourth root.
+_USUAL_CHARS = 2000
 
 
 @dataclass(frozen=True)
@@ -79,13 +81,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(map_texts(F.col("text"), model.scores, "double") < threshold)
 
 
-def _pieces(deobfuscator: Deobfuscator, texts: list[bytes], sieve: np.ndarray) -> tuple[np.ndarray, ...]:
+def _pieces(alphabet: Alphabet, points: np.ndarray, gaps: np.ndarray, sieve: np.ndarray) -> tuple[np.ndarray, ...]:
     """The text, hash and capped count of each distinct piece whose hash passes the sieve, ordered by text.
 
     A piece lies inside one restored word, and may include the word's start and end as spaces.
     """
-    points, gaps = deobfuscator.decode(texts)
-    is_letter = deobfuscator.alphabet.is_letter(points)
+    is_letter = alphabet.is_letter(points)
     points = ((points - ord(" ")) * is_letter + ord(" ")).astype(np.uint32)
     hashes, in_word, found = points * _ODD_MULTIPLIER, np.ones(len(points), bool), []
     for length in range(2, max(_PIECE_LENGTHS) + 1):
@@ -102,19 +103,22 @@ def _find_cues(deobfuscator: Deobfuscator, cues: np.ndarray, texts: list[bytes])
     """The text, the number and the strength of each cue that occurs, ordered by text."""
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[cues >> 32 - _SIEVE_BITS] = True
-    text, piece, count = _pieces(deobfuscator, texts, sieve)
+    points, gaps = deobfuscator.decode(texts)
+    text, piece, count = _pieces(deobfuscator.alphabet, points, gaps, sieve)
+    strength = np.sqrt(count) * np.minimum(_USUAL_CHARS / np.diff(gaps), 1)[text] ** 0.25
     is_cue = np.isin(piece, cues)
-    return text[is_cue], np.searchsorted(cues, piece[is_cue]), np.sqrt(count[is_cue])
+    return text[is_cue], np.searchsorted(cues, piece[is_cue]), strength[is_cue]
 
 
 def _piece_counts(examples: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
     """Per `piece`: how often it occurs in toxic and in clean examples, and in how many toxic ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        everything = np.ones(1 << _SIEVE_BITS, bool)
         for batch in batches:
             labels, tallies = batch["toxic"].to_numpy(zero_copy_only=False), []
             for texts in chunks(batch["text"]):
-                text, piece, count = _pieces(deobfuscator, texts, np.ones(1 << _SIEVE_BITS, bool))
+                text, piece, count = _pieces(deobfuscator.alphabet, *deobfuscator.decode(texts), everything)
                 is_toxic, labels = labels[text], labels[len(texts) :]
                 tallies.append(_summed(np.column_stack([piece, count * is_toxic, count * ~is_toxic, is_toxic])))
             yield _summed(np.concatenate(tallies)).T
@@ -130,7 +134,7 @@ def _summed(rows: np.ndarray) -> np.ndarray:
     return np.column_stack([rows[starts, 0], np.add.reduceat(rows[:, 1:], starts)])
 
 
-def _choose_cues(counts: DataFrame, max_cues: int, min_lift: float = 4.0) -> np.ndarray:
+def _choose_cues(counts: DataFrame, max_cues: int, min_lift: float = 6.0) -> np.ndarray:
     """The pieces that occur in toxic examples most in excess of what the clean ones would lead one to expect."""
     in_toxic, in_clean = counts.select(F.sum("in_toxic"), F.sum("in_clean")).fillna(0).first()
     lift = (F.col("in_toxic") + 1) / (F.col("in_clean") * (in_toxic / max(in_clean, 1)) + 1)
@@ -138,19 +142,22 @@ def _choose_cues(counts: DataFrame, max_cues: int, min_lift: float = 4.0) -> np.
     return np.sort(telling.orderBy(lift.desc(), "piece").limit(max_cues).toArrow()["piece"].to_numpy())
 
 
-def _regress(examples: pa.Table, n_cues: int, penalty: float = 0.05, steps: int = 500) -> tuple[np.ndarray, float]:
-    """Logistic regression with non-negative weights, kept sparse by an L1 penalty, fitted by AdaGrad."""
+def _regress(examples: pa.Table, n_cues: int, penalty: float = 0.02, steps: int = 300) -> tuple[np.ndarray, float]:
+    """Logistic regression with balanced classes, non-negative weights and an L2 penalty, fitted by AdaGrad."""
     cues, strengths = (examples[f"found.{name}"].combine_chunks() for name in ("cue", "strength"))
     example, cue, strength = (a.to_numpy() for a in (cues.value_parent_indices(), cues.flatten(), strengths.flatten()))
-    # One more example, clean and without cues, keeps plain text harmless even if all labels say toxic.
-    labels = np.append(examples["toxic"].to_numpy(), False)
+    labels = examples["toxic"].to_numpy().astype(bool)
+    importance = np.where(labels, max((~labels).sum() / max(labels.sum(), 1), 1), 1)
     parameters, squares = np.append(np.zeros(n_cues), -3.0), np.full(n_cues + 1, 1e-12)
     for _ in range(steps):
         errors = _sigmoid(parameters[-1] + np.bincount(example, parameters[cue] * strength, len(labels))) - labels
-        gradient = np.append(np.bincount(cue, errors[example] * strength, n_cues) + penalty, errors.sum())
+        errors *= importance
+        of_weights = np.bincount(cue, errors[example] * strength, n_cues) + penalty * parameters[:-1]
+        gradient = np.append(of_weights, errors.sum())
         squares += gradient**2
         parameters -= 0.5 * gradient / np.sqrt(squares)
-        parameters[:-1].clip(min=0, out=parameters[:-1])
+        # A text without cues is never called toxic, even if all examples are.
+        parameters[:-1], parameters[-1] = parameters[:-1].clip(min=0), min(parameters[-1], 0)
     return parameters[:-1], float(parameters[-1])
 
 
