@@ -8,8 +8,10 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Sequence
+from functools import cache
 from pathlib import Path
 
+import regex
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -23,6 +25,8 @@ from stockyard.session import materialize
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE splits a text before merging. Rank files do not hold their pattern.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# tiktoken's own splitter fails on a run of about a million spaces, so texts that could hold one are split here.
+_SPLITTER_STACK = 500_000
 
 
 class Tokenizer:
@@ -53,8 +57,18 @@ class Tokenizer:
             tokenizer.no_padding()
             return lambda text: tokenizer.encode(text, add_special_tokens=False)
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._content.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=self._split_pattern, mergeable_ranks=ranks, special_tokens={})
-        return encoding.encode_ordinary
+
+        @cache
+        def encoder(pattern: str) -> Callable[[str], list[int]]:
+            return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+        def encode(text: str) -> list[int]:
+            if len(text) < _SPLITTER_STACK:
+                return encoder(self._split_pattern)(text)
+            pieces = regex.finditer(self._split_pattern, text)
+            return [token for piece in pieces for token in encoder("(?s).+")(piece[0])]
+
+        return encode
 
 
 def with_token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
