@@ -22,12 +22,18 @@ RECORD = "record"
 # Parsing respells `1.50` as `1.5`, but a number that serves as an id or tag must stay as written. Such
 # numbers are quoted beforehand and flagged with a Unicode noncharacter, which no real text contains.
 _MARK = "\ufdd0"
-_RESPELLED_NUMBER = r":\s*+(-?(?:0|[1-9]\d*+)(?:\.\d*0|(?:\.\d++)?[eE][+-]?\d++)|-0)(?=\s*[,}])"
-
-_MANTISSA = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)"
+_RESPELLED = r"(?=-0\b(?!\.)|[-\d.]{19}|[-\d.]++[eE]|-?\d++\.\d*0\b)-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_RESPELLED_VALUE = _RESPELLED + r"(?=\s*+[,}\]])"
+# From the end of the last match, step over structure, whole strings and other numbers to the next such number.
+_UP_TO_RESPELLED = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_RESPELLED_VALUE})[-\d][-+.\deE]*+)*+)({_RESPELLED})'
+_MARKED = f'"{_MARK}([^"]*)"'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_MANTISSA = r"\A\s*+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)"
 _NUMERIC = _MANTISSA + r"(?:[eE][+-]?\d++)?\s*\z"
-# Rescaling a decimal takes time that grows with its exponent, so `1e-99999999` must not get that far.
-_DECIMAL = _MANTISSA + r"(?:[eE][+-]?\d{1,3})?\s*\z"
+# Shifting digits takes room that grows with the exponent, so `1e99999999` must not get that far.
+_DECIMAL = _MANTISSA + r"(?:[eE]([+-]?\d{1,3}))?\s*\z"
+_BASIC_TIME = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -40,12 +46,9 @@ def parse_records(rows: DataFrame, column: str, keys: Iterable[str]) -> DataFram
     keys = dict.fromkeys([*keys, _MARK])
     schema = ArrayType(StructType([StructField(key, VariantType()) for key in keys]))
 
-    def listed(text: Column) -> Column:
-        # Parsers stop after the first value. A closing element that they must reach exposes trailing text.
-        return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":0}}]'))
-
-    marked = F.regexp_replace(column, _RESPELLED_NUMBER, f':"{_MARK}$1"')
-    parsed = F.coalesce(F.try_parse_json(listed(marked)).try_cast(schema), _parse_slowly(listed(F.col(column)), schema))
+    # Parsers stop after the first value. A closing element that they must reach exposes trailing text.
+    listed = F.concat(F.lit("["), _marked(F.col(column)), F.lit(f',{{"{_MARK}":0}}]'))
+    parsed = F.coalesce(F.try_parse_json(listed).try_cast(schema), _parse_slowly(listed, schema))
     values = F.col(RECORD)
     is_complete = (F.size(values) == 2) & F.get(values, 1)[_MARK].isNotNull()
     record = F.get(values, 0).cast(StructType([StructField(_slot(key), VariantType()) for key in keys]))
@@ -106,7 +109,7 @@ class Field:
     @cached_property
     def text(self) -> Column:
         """A string's content, a number or boolean as written, a nested value as JSON."""
-        return F.replace(self._string, F.lit(_MARK))
+        return F.regexp_replace(self._string, rf"\A{_MARK}|{_MARKED}", "$1")
 
     @cached_property
     def numeric(self) -> Column:
@@ -121,22 +124,23 @@ class Field:
 
     def whole(self, data_type: str) -> Column:
         """`numeric` cut toward zero; null if it does not fit the integer type."""
-        return self._decimal("decimal(38,18)").try_cast(data_type)
+        return self._shifted(0).try_cast(data_type)
 
     def cents(self, data_type: str) -> Column:
         """`numeric` cut toward zero to cents on its decimal digits, so that 0.29 stays 0.29."""
-        return ((self._decimal("decimal(34,16)") * 100).try_cast("long") * Decimal("0.01")).try_cast(data_type)
+        return (self._shifted(2) * Decimal("0.01")).try_cast(data_type)
 
     @property
     def time(self) -> Column:
-        """An ISO-8601 string (UTC unless it names a zone) or a JSON number of epoch seconds."""
-        return F.when(self._is_literal, self._epoch_time).otherwise(self._iso_time)
+        """An ISO-8601 string (UTC unless it names a zone) or a JSON number of epoch seconds, cut to microseconds."""
+        return F.when(self._is_literal, _from_epoch(self._shifted(6))).otherwise(self._iso_time)
 
     @property
     def lenient_time(self) -> Column:
         """`time`, or epoch seconds sent as a string, to the nearest microsecond."""
         carry = self._string.rlike(r"\.\d{6}[5-9]").cast("long")
-        return F.coalesce(F.timestamp_micros(F.unix_micros(self._iso_time) + carry), self._epoch_time)
+        nearest = F.round(self._shifted(7) * Decimal("0.1")).cast("long")
+        return F.coalesce(F.timestamp_micros(F.unix_micros(self._iso_time) + carry), _from_epoch(nearest))
 
     @property
     def entries(self) -> Column:
@@ -157,22 +161,27 @@ class Field:
     def _is_literal(self) -> Column:
         return (F.schema_of_variant(self.value) != "STRING") | self._string.startswith(_MARK)
 
-    def _decimal(self, data_type: str) -> Column:
-        return F.when(self.text.rlike(_DECIMAL), self.text.try_cast(data_type))
+    def _shifted(self, places: int) -> Column:
+        """The number times 10^places, cut toward zero. The digits are cut as text, so nothing is ever rounded."""
 
-    @property
-    def _epoch_time(self) -> Column:
-        micros = (self._decimal("decimal(18,6)") * MICROS).cast("long")
-        return F.timestamp_micros(F.when(micros.between(_YEAR_1 * MICROS, _YEAR_10000 * MICROS - 1), micros))
+        def cut(text: Column) -> Column:
+            sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4))
+            length = F.length(whole) + F.coalesce(F.nullif(exponent, F.lit("")).cast("int"), F.lit(0)) + places
+            digits = F.rpad(F.concat(whole, fraction), F.greatest(length, F.lit(0)), "0")
+            return F.when(text.rlike(_DECIMAL), F.concat(sign, F.lit("0"), digits).try_cast("long"))
+
+        return bind(self.text, cut)
 
     @property
     def _iso_time(self) -> Column:
-        """The cast needs seconds before a zone, and assumes the session's zone where there is none."""
-        text = self._string
-        with_seconds = F.regexp_replace(text, "^.{16}(?!:)", "$0:00")
-        in_utc = F.concat(text, F.substr(F.lit("yyyy-MM-ddT00:00:00"), F.length(text) + 1), F.lit("Z"))
-        complete = F.when(text.rlike(rf"{_DATE}{_CLOCK}{_ZONE}\z"), with_seconds)
-        return complete.when(text.rlike(rf"{_DATE}(?:{_CLOCK})?\z"), in_utc).try_cast("timestamp")
+        def read(text: Column) -> Column:
+            """The cast needs seconds before a zone, and assumes the session's zone where there is none."""
+            with_seconds = F.regexp_replace(text, "^.{16}(?!:)", "$0:00")
+            in_utc = F.concat(text, F.substr(F.lit("yyyy-MM-ddT00:00:00"), F.length(text) + 1), F.lit("Z"))
+            complete = F.when(text.rlike(rf"{_DATE}{_CLOCK}{_ZONE}\z"), with_seconds)
+            return complete.when(text.rlike(rf"{_DATE}(?:{_CLOCK})?\z"), in_utc).try_cast("timestamp")
+
+        return bind(F.regexp_replace(self._string, _BASIC_TIME, "$1-$2-$3T$4:$5:$6"), read)
 
 
 def all_texts(json_object: Column | str) -> Column:
@@ -185,10 +194,42 @@ def all_texts(json_object: Column | str) -> Column:
     return bind(F.from_json(json_object, "map<string,string>"), once_each)
 
 
+def with_members(json_object: Column, *additions: Column) -> Column:
+    """The text of a JSON object with the members of others added, in place of any of its own with the same keys.
+
+    Unless a member has to go, the object's own text stays exactly as it is.
+    """
+
+    def members(text: Column) -> Column:
+        return F.nullif(F.regexp_extract(text, r"(?s)\{\s*(.*)\}", 1), F.lit(""))
+
+    def merged(added: Column) -> Column:
+        keys = F.flatten(F.transform(added, lambda text: F.json_object_keys(text)))
+        parsed = F.from_json(_marked(json_object), "map<string,variant>", _STRICT_JSON)
+        others = F.to_json(F.map_filter(parsed, lambda key, _: ~F.array_contains(keys, key)))
+        clashes = F.arrays_overlap(F.json_object_keys(json_object), keys)
+        pruned = F.when(clashes, F.regexp_replace(others, _MARKED, "$1"))
+        objects = F.array_prepend(added, F.coalesce(pruned, json_object))
+        return F.concat(F.lit("{"), F.concat_ws(",", F.transform(objects, members)), F.lit("}"))
+
+    return bind(F.array(*additions), merged)
+
+
+def _marked(json_text: Column) -> Column:
+    return F.regexp_replace(json_text, _UP_TO_RESPELLED, f'$1"{_MARK}$2"')
+
+
+def _from_epoch(micros: Column) -> Column:
+    def in_range(value: Column) -> Column:
+        return F.when(value.between(_YEAR_1 * MICROS, _YEAR_10000 * MICROS - 1), value)
+
+    return F.timestamp_micros(bind(micros, in_range))
+
+
 def _parse_slowly(json_text: Column, schema: ArrayType) -> Column:
-    """For what the variant parser gives up on: repeated keys, or a mark that fell inside a string."""
+    """For what the variant parser gives up on: repeated keys."""
     wrapped = F.concat(F.lit('{"values":'), json_text, F.lit("}"))
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "broken"}
     parsed = F.from_json(wrapped, StructType().add("values", schema).add("broken", "string"), options)
     return bind(parsed, lambda result: F.when(result["broken"].isNull(), result["values"]))
 

@@ -41,6 +41,7 @@ def test_only_one_complete_object_is_a_record(spark):
         '{"a": 01.50}',
         '{"a": 1, "a": 2}',
         " {} ",
+        '{"a": 1.50e}',
     }
     for _ in range(1500):
         cut = draw.randrange(len(sound))
@@ -67,6 +68,17 @@ def test_text_keeps_numbers_as_written(read):
     assert read(expected, lambda a: a.text) == expected
 
 
+def test_numbers_stay_as_written_whatever_stands_around_them(read):
+    long_id, nested = "1234567890" * 4, '{"b":[1.50,-0,{"c":1e3}],"d":"x: 2.50, y"}'
+    expected = {'1.50, "notes": "price: 2.50, ok"': "1.50", '1e3, "b": 1, "b": 2': "1e3", long_id: long_id}
+    expected |= {nested: nested, f'2.50, "b": {json.dumps(["x"] * 20_000)}, "c": 1.0': "2.50"}
+    assert read(expected, lambda a: a.text) == expected
+
+
+def test_words_for_impossible_numbers_are_not_json(read):
+    assert set(read(["NaN", "Infinity", "-Infinity"], lambda _: is_record()).values()) == {False}
+
+
 def test_numeric_takes_finite_numbers_and_strings_that_spell_one(read):
     expected = {"5": 5, "-2.50": -2.5, '" 12 "': 12, '"+.5"': 0.5, '"1e2"': 100}
     expected |= dict.fromkeys(
@@ -83,9 +95,11 @@ def test_number_and_equality_respect_the_json_type(read):
 
 def test_truncation_works_on_decimal_digits(read):
     cents = {"0.29": "0.29", "-13.649": "-13.64", '"1.005"': "1.00", "9999999999999999.999": "9999999999999999.99"}
+    cents |= {"0.99999999999999999": "0.99", "12999999999999999999e-19": "1.29"}
     expected = {"1e16": None} | {written: Decimal(cut) for written, cut in cents.items()}
     assert read(expected, lambda a: a.cents("decimal(18,2)")) == expected
     whole = {"2.9": 2, '"-2.9"': -2, "2147483647.9": 2**31 - 1, "2147483648": None, "1e30": None, "1e-99999999": None}
+    whole |= {"4.9999999999999999999": 4, "-5e-1": 0, "1.5E2": 150}
     assert read(whole, lambda a: a.whole("int")) == whole
 
 
@@ -95,11 +109,13 @@ def test_times_are_read_in_utc_unless_they_name_a_zone(read):
         "2024-01-15T10:00:00Z",
         "2024-01-15 10:00:00",
         "2024-01-15T10:00",
+        "20240115T100000Z",
         "2024-01-15T15:30+05:30",
         "2024-01-15T09:00:00-0100",
     ]
     expected = dict.fromkeys([*map(json.dumps, spellings), "1705312800", "1705312800.0"], ten)
     expected |= {'"2024-01-15"': ten.replace(hour=0), "1705312800.65": ten.replace(microsecond=650_000)}
+    expected |= {"1705312800.9999996": ten.replace(microsecond=999_999)}
     expected |= dict.fromkeys(
         ["1705312800000", '"1705312800"', '"2024-02-30T10:00:00Z"', '"15/01/2024 10:00"', '"now"', "true"]
     )
