@@ -60,9 +60,9 @@ def boolean_query(
 
 
 def search(documents: DataFrame, query: Column, sort: Sequence[str] = NEWEST_FIRST, size: int = 100) -> DataFrame:
-    """The first hits, `MAX_PAGE` at most, with their `rank_no` and the number of all hits."""
+    """The first `size` hits, with their `rank_no` and the number of all hits."""
     hits = documents.where(query)
-    page = top_rows(hits, sort_order([*sort, *_TIE_BREAK]), min(size, MAX_PAGE))
+    page = top_rows(hits, sort_order([*sort, *_TIE_BREAK]), size)
     return page.withColumn("total_hits", hits.select(F.count("*")).scalar())
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stockyard.functions import clock
 from stockyard.functions.clock import Moment
@@ -43,9 +43,9 @@ def log_text_search(
     sort: Sequence[str] = log_search.NEWEST_FIRST,
     size: int = 100,
 ) -> DataFrame:
-    """The first documents that hold any of some words and pass the filters, with the number of all hits."""
+    """The first documents, 1000 at most, that hold any of some words and pass the filters, and the number of hits."""
     query = log_search.text_query(text, indices=indices, filters=filters, start=start, end=end)
-    return log_search.search(_documents(spark, data_dir), query, sort, size).select(*_HIT, "message", "total_hits")
+    return _page(spark, data_dir, query, sort, size)
 
 
 def log_fuzzy_search(
@@ -53,12 +53,16 @@ def log_fuzzy_search(
     data_dir: str,
     *,
     text: str = "timeout jam",
+    indices: Sequence[str] | None = None,
     filters: Filters = None,
+    start: Moment | None = None,
+    end: Moment | None = None,
+    sort: Sequence[str] = log_search.NEWEST_FIRST,
     size: int = log_search.MAX_PAGE,
 ) -> DataFrame:
-    """The newest documents that hold any of some words, allowing for typing errors."""
-    query = log_search.text_query(text, fuzzy=True, filters=filters)
-    return log_search.search(_documents(spark, data_dir), query, size=size).select(*_HIT, "message", "total_hits")
+    """The first documents, 1000 at most, that hold any of some words, allowing for typing errors."""
+    query = log_search.text_query(text, fuzzy=True, indices=indices, filters=filters, start=start, end=end)
+    return _page(spark, data_dir, query, sort, size)
 
 
 def log_boolean_search(
@@ -82,13 +86,14 @@ def log_search_export(
     *,
     output: str | None = None,
     text: str | None = None,
+    fuzzy: bool = False,
     filters: Filters = _PROBLEMS,
     start: Moment | None = None,
     end: Moment | None = None,
     size: int = log_search.MAX_EXPORT,
 ) -> DataFrame:
     """Export a search's newest hits as CSV and as JSON, and return them as read back from the CSV."""
-    out, query = Output(spark, output), log_search.text_query(text, filters=filters, start=start, end=end)
+    out, query = Output(spark, output), log_search.text_query(text, fuzzy=fuzzy, filters=filters, start=start, end=end)
     hits = checkpoint(log_search.export_hits(_documents(spark, data_dir), query, size))
     exported, _ = concurrently(
         spark,
@@ -142,5 +147,10 @@ def error_event_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_search.trace_errors(*read_tables(spark, data_dir, "log_documents", "raw_events"))
 
 
+def _page(spark: SparkSession, data_dir: str, query: Column, sort: Sequence[str], size: int) -> DataFrame:
+    hits = log_search.search(_documents(spark, data_dir), query, sort, min(size, log_search.MAX_PAGE))
+    return hits.select(*_HIT, "message", "total_hits")
+
+
 def _documents(spark: SparkSession, data_dir: str, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
     return read_table(spark, data_dir, "log_documents").where(clock.time_within("logged_at", start, end))

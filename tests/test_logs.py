@@ -120,3 +120,23 @@ def test_indices_with_different_fields_read_as_one(spark):
         "audit": local_rows(spark, [(3,)], "shelf int"),
     }
     assert by(as_one_index(indices), "index_name", "message", "shelf") == {"logs": ("slow", None), "audit": (None, 3)}
+
+
+def test_a_boolean_search_returns_as_many_hits_as_asked_and_nulls_pass_only_exclusions(spark, tmp_path):
+    hit = {"processing_time_ms": 100, "level": "error"}
+    documents = [document(number, **hit) for number in range(1200)] + [
+        document("tagged", processing_time_ms=101, tags=["retry"]),
+        document("fast", **hit | {"processing_time_ms": 99}),
+        document("no level", processing_time_ms=100),
+        document("forbidden", source="gateway", **hit),
+    ]
+    hits = rows_of(jobs.log_boolean_search(spark, write_tables(tmp_path, log_documents=documents), size=5000))
+    assert (len(hits), hits[0]["doc_id"], hits[0]["total_hits"]) == (1201, "tagged", 1201)
+
+
+def test_fuzzy_search_takes_a_range_and_an_order_and_can_be_exported(spark, tmp_path):
+    documents = [document(day, message="tiemout", level="error", logged_at=when(days=day)) for day in range(4)]
+    data = write_tables(tmp_path, log_documents=documents)
+    hits = jobs.log_fuzzy_search(spark, data, start=when(days=1), end=when(days=2), sort=["logged_at"])
+    assert by(hits, "rank_no", "doc_id") == {1: "1", 2: "2"}
+    assert [jobs.log_search_export(spark, data, text="timeout", fuzzy=f).count() for f in (False, True)] == [0, 4]
