@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, LongType, StringType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, LongType, StringType
 
 from stockyard.functions import clock, stats
 from stockyard.functions.classify import BULK_SIZE
@@ -282,20 +282,16 @@ def as_alerts(scored: DataFrame, *columns: str) -> DataFrame:
 
 def iqr_outliers(events: DataFrame, fence: float = 1.5, min_peers: int = 4) -> DataFrame:
     """Events whose size lies outside the interquartile fences of the same item and action."""
-    with_peers = history.in_blocks(events).withColumn("sizes", F.collect_list("size").over(history.peers(*_PATTERN)))
+
+    def quartile(fraction: float) -> history.Scan:
+        figure = partial(history_scans.quantile, fraction=fraction, min_peers=min_peers)
+        return history.Scan(_PATTERN, {"amount": F.col("size")}, F.lit(True), figure, DoubleType())
+
+    with_quartiles = history.with_scans(history.in_blocks(events), {"q1": quartile(0.25), "q3": quartile(0.75)})
     q1, q3 = F.col("q1"), F.col("q3")
     return (
-        history.own_rows(with_peers)
-        .where(F.size("sizes") >= min_peers)
-        .withColumn("sizes", computed_once(F.sort_array("sizes")))
-        .select(
-            "partition_no",
-            "offset_no",
-            *_PATTERN,
-            F.col("size").alias("quantity_abs"),
-            _quantile(F.col("sizes"), 0.25).alias("q1"),
-            _quantile(F.col("sizes"), 0.75).alias("q3"),
-        )
+        history.own_rows(with_quartiles)
+        .select("partition_no", "offset_no", *_PATTERN, F.col("size").alias("quantity_abs"), q1, q3)
         .withColumns({"lower_bound": q1 - fence * (q3 - q1), "upper_bound": q3 + fence * (q3 - q1)})
         .where(~F.col("quantity_abs").between(F.col("lower_bound"), F.col("upper_bound")))
     )
@@ -372,9 +368,3 @@ def _last_hour(amount: Column, data_type: DataType, wanted: Column) -> history.S
 
 def _evidence(rule: Rule) -> list[Column]:
     return [column.alias(name) for name, column in rule.evidence.items()]
-
-
-def _quantile(ordered: Column, fraction: float) -> Column:
-    position = (F.size(ordered) - 1) * fraction
-    below, above = (F.get(ordered, index.cast("int")) for index in (F.floor(position), F.ceil(position)))
-    return below + (above - below) * (position % 1)

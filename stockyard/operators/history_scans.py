@@ -42,16 +42,43 @@ def recent_total(inputs: pa.Table, first_peer: np.ndarray, rows: np.ndarray, sec
 def commonest(inputs: pa.Table, first_peer: np.ndarray, rows: np.ndarray, limit: int) -> pa.Array:
     """The peers' most frequent non-empty `text`s, ties to the one seen first."""
     codes, is_set = _codes(inputs["text"]), pc.not_equal(inputs["text"], "").to_numpy()
-    chosen, lengths = [], np.zeros(len(inputs) + 1, np.int32)
-    for row in rows:
-        peers = slice(first_peer[row], row + 1)
-        counts = np.bincount(codes[peers])[codes[peers]] * is_set[peers]
-        while lengths[row + 1] < limit and counts[best := counts.argmax()]:
-            chosen.append(peers.start + best)
-            lengths[row + 1] += 1
-            counts[codes[peers] == codes[chosen[-1]]] = 0
-    texts = inputs["text"].combine_chunks().take(np.array(chosen, np.int64))
-    return pa.ListArray.from_arrays(lengths.cumsum(dtype=np.int32), texts)
+    counts = rows + 1 - first_peer[rows]
+    owners = np.repeat(rows, counts)
+    peers = np.arange(counts.sum()) + np.repeat(rows + 1 - counts.cumsum(), counts)
+    owners, peers = owners[is_set[peers]], peers[is_set[peers]]
+    _, firsts, frequencies = np.unique(owners * len(codes) + codes[peers], return_index=True, return_counts=True)
+    ranked = firsts[np.lexsort((firsts, -frequencies, owners[firsts]))]
+    chosen = ranked[np.arange(len(ranked)) - np.searchsorted(owners[ranked], owners[ranked]) < limit]
+    borders = np.searchsorted(owners[chosen], np.arange(len(inputs) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(borders, inputs["text"].combine_chunks().take(peers[chosen]))
+
+
+def quantile(inputs: pa.Table, first_peer: np.ndarray, _: np.ndarray, fraction: float, min_peers: int) -> pa.Array:
+    """The linearly interpolated quantile of the peers' `amount`, for all rows; null with fewer than `min_peers`."""
+    amounts, ends = inputs["amount"].to_numpy(), np.arange(1, len(inputs) + 1)
+    position = (ends - first_peer - 1) * fraction
+    below, above = (_nth_smallest(amounts, first_peer, ends, rounded(position)) for rounded in (np.floor, np.ceil))
+    return pa.array(below + (above - below) * (position % 1), mask=ends - first_peer < min_peers)
+
+
+def _nth_smallest(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For many ranges at once, at a cost that does not depend on their length.
+
+    This walks a wavelet matrix: the values are split by one bit of their rank at a time, keeping their order, and
+    each range follows the side that holds its answer.
+    """
+    distinct, ranks = np.unique(values, return_inverse=True)
+    for bit in reversed(range((len(distinct) - 1).bit_length())):
+        is_low = ranks >> bit & 1 == 0
+        lows = np.concatenate([[0], is_low.cumsum()])
+        lows_inside = lows[ends] - lows[starts]
+        goes_high = n >= lows_inside
+        n = n - goes_high * lows_inside
+        starts, ends = (
+            np.where(goes_high, lows[-1] + edge - lows[edge], lows[edge]) for edge in (starts, ends)
+        )
+        ranks = np.concatenate([ranks[is_low], ranks[~is_low]])
+    return distinct[ranks[starts]]
 
 
 def _codes(texts: pa.ChunkedArray) -> np.ndarray:

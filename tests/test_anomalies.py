@@ -93,3 +93,56 @@ def test_backfill_writes_the_evidence_and_can_ignore_weak_findings(spark, crowde
     assert min(row["confidence"] for row in result if row["anomaly_detected"]) >= 0.95
     volume = [row for row in stored(spark, tmp_path / "out", "findings") if row["anomaly_type"] == "volume_anomaly"]
     assert volume and all(json.loads(row["details"])["z_score"] > 3 for row in volume)
+
+
+def test_an_after_hours_share_of_exactly_a_tenth_is_usual(spark, tmp_path):
+    def history(length, hours):
+        return [{}] * (length - 1) + [{"event_time": when(hours=hours)}]
+
+    events = runs(tenth=history(10, 9), less=history(11, 9), at_six=history(11, 8), saturday=history(11, 5 * 24))
+    found = jobs.after_hours_anomalies(spark, write_tables(tmp_path, raw_events=events))
+    assert by(found, "partition_no", "hour_of_day", "after_hours_share") == {1: (19, 1 / 11), 3: (10, 1 / 11)}
+
+
+def test_a_depletion_rate_of_exactly_four_fifths_or_a_full_hour_ago_does_not_count(spark, tmp_path):
+    def taken(units, **time):
+        return {"action": "stock_out", "quantity": units, "event_time": when(**time)}
+
+    histories = {"exact": [taken(80)], "above": [taken(81)], "empty": [taken(180)]}
+    histories |= {"hour": [taken(80, hours=-1), taken(1)], "less": [taken(80, minutes=-59), taken(60)]}
+    data = write_tables(tmp_path, raw_events=runs(**histories), stock_levels=stock(*[(i, "A", 180) for i in histories]))
+    found = by(jobs.rapid_depletion_anomalies(spark, data), "item_id", "depletion_rate", "confidence")
+    assert found == {"above": (81 / 99, 81 / 99), "less": (3.5, 1)}
+
+
+def test_a_weekend_delivery_is_excused_by_its_tenth_predecessor_but_not_its_eleventh(spark, tmp_path):
+    weekend = [{"event_time": when(days=5)}]
+    histories = {"two": [{}] * 2 + weekend, "three": [{}] * 3 + weekend}
+    histories |= {"tenth": weekend + [{}] * 9 + weekend, "eleventh": weekend + [{}] * 10 + weekend}
+    data = write_tables(tmp_path, raw_events=runs(**histories), item_catalog=[*map(item, histories)])
+    found = by(jobs.supplier_weekend_anomalies(spark, data), "item_id", "earlier_deliveries")
+    assert found == {"three": 3, "eleventh": 11}
+
+
+def test_an_hour_exactly_three_deviations_from_its_baseline_is_usual(spark, tmp_path):
+    def hours(*counts):
+        return [{"event_time": when(hours=2 * hour)} for hour, count in enumerate(counts) for _ in range(count)]
+
+    events = runs(exact=hours(*[1, 3] * 3, 5), more=hours(*[1, 3] * 3, 6), young=hours(1, 3, 1, 3, 9))
+    found = jobs.frequency_baseline_anomalies(spark, write_tables(tmp_path, raw_events=events))
+    assert by(found, "item_id", "baseline_hours", "baseline_mean", "z_score") == {"more": (6, 2, 4)}
+
+
+def test_a_high_value_movement_needs_a_thousand_units_after_hours(spark, tmp_path):
+    night = {"event_time": when(hours=9)}
+    events = runs(gold=[{"quantity": 999, **night}, {"quantity": -1000, **night}, {"quantity": 1000}])
+    events.append(event(9, item_id="unknown", quantity=1000, **night))
+    data = write_tables(tmp_path, raw_events=events, item_catalog=[item("gold", is_high_value=True)])
+    assert by(jobs.high_value_anomalies(spark, data), "offset_no", "total_value") == {1: 0}
+
+
+def test_a_size_on_a_quartile_fence_is_no_outlier(spark, tmp_path):
+    sizes = {"on": (1, 2, 3, 4, 7), "beyond": (1, 2, 3, 4, 8), "few": (1, 1, 99), "between": (2, 2, 2, 10)}
+    events = runs(**{name: [{"quantity": size} for size in history] for name, history in sizes.items()})
+    found = jobs.quantity_iqr_outliers(spark, write_tables(tmp_path, raw_events=events))
+    assert by(found, "item_id", "q1", "q3", "upper_bound") == {"beyond": (2, 4, 7), "between": (2, 4, 7)}
