@@ -1,14 +1,19 @@
 """Predicting whether a raised alert will be confirmed as a real anomaly, from earlier verdicts.
 
 The model is a logistic regression. Categories are hashed, so that its size is fixed and unseen values need
-no handling, and the penalty shrinks the weights of categories that have few verdicts.
+no handling, and the penalty shrinks the weights of categories that have few verdicts. Features that say
+nothing still add noise, so they are used only if they clearly beat the anomaly score on the latest verdicts.
+Otherwise the model is a rising function of that score, and ranks exactly as well as it does.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,22 +27,32 @@ _HASH_BUCKETS = 4096
 _PRIOR_STDDEV = 0.5
 # Probabilities are rounded, since the order in which tasks finish stirs their last bits.
 _DIGITS = 6
+_VALIDATION_SHARE = 0.3
+# Log odds per ten points of score. Within these bounds, different scores give different probabilities.
+_SLOPE_RANGE = (0.01, 2.0)
 
 
 def fit(raises: DataFrame) -> LogisticRegressionModel | None:
     """Learn from the raises that have a verdict; None unless both verdicts occur."""
     labelled = raises.where(F.col("is_confirmed").isNotNull())
-    total, confirmed = labelled.select(F.count("*"), F.count_if("is_confirmed")).first()
-    if confirmed in (0, total):
+    total, rarer = _counts(labelled)
+    if not rarer:
         return None
-    regression = LogisticRegression(regParam=1 / (_PRIOR_STDDEV**2 * total), standardization=False, tol=1e-4)
-    return regression.fit(_with_features(labelled).withColumn("label", F.col("is_confirmed").cast("double")))
+    if _features_help(labelled):
+        return _fit_all_features(labelled, total)
+    lowest, highest = (Matrices.dense(1, 1, [slope]) for slope in _SLOPE_RANGE)
+    regression = LogisticRegression(lowerBoundsOnCoefficients=lowest, upperBoundsOnCoefficients=highest, tol=1e-4)
+    return regression.fit(_with_label(labelled).withColumn("features", array_to_vector(F.array(_centred_score()))))
 
 
 def score(raises: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
     """Add `confirm_probability`."""
     if model is None:
         return raises.withColumn("confirm_probability", F.lit(UNINFORMED))
+    if model.numFeatures == 1:
+        # Here the weights are rounded instead, which leaves no ties that the score does not have.
+        log_odds = round(float(model.coefficients[0]), 3) * _centred_score() + round(model.intercept, 3)
+        return raises.withColumn("confirm_probability", 1 / (1 + F.exp(-log_odds)))
     probability = F.round(vector_to_array(F.col("probability"))[1], _DIGITS)
     return model.transform(_with_features(raises)).select(*raises.columns, probability.alias("confirm_probability"))
 
@@ -45,7 +60,7 @@ def score(raises: DataFrame, model: LogisticRegressionModel | None) -> DataFrame
 def quality(scored: DataFrame) -> DataFrame:
     """Area under the ROC curve and Brier score of the model and, to compare, of the anomaly score alone.
 
-    Both predictions are rounded, so the window runs over a histogram of bounded size.
+    Both predictions take few different values, so the window runs over a histogram of bounded size.
     """
     predictions = scored.where(F.col("is_confirmed").isNotNull()).unpivot(
         "is_confirmed",
@@ -70,6 +85,38 @@ def quality(scored: DataFrame) -> DataFrame:
     )
 
 
+def _features_help(labelled: DataFrame) -> bool:
+    """Whether a model of the earlier verdicts beats the score on the latest by about two standard errors."""
+    hour = clock.epoch_units("acted_at", clock.HOUR)
+    is_latest = hour > labelled.select(F.percentile(hour, 1 - _VALIDATION_SHARE)).first()[0]
+    earlier, latest = labelled.where(~is_latest), labelled.where(is_latest)
+    (total, rarer_earlier), (_, rarer_latest) = _counts(earlier), _counts(latest)
+    if not rarer_earlier or not rarer_latest:
+        return False
+    validated = quality(score(latest, _fit_all_features(earlier, total)))
+    areas = dict(validated.select("predictor", "area_under_roc").collect())
+    return areas["model"] - areas["anomaly_score"] > 0.5 / math.sqrt(rarer_latest)
+
+
+def _fit_all_features(labelled: DataFrame, total: int) -> LogisticRegressionModel:
+    regression = LogisticRegression(regParam=1 / (_PRIOR_STDDEV**2 * total), standardization=False, tol=1e-4)
+    return regression.fit(_with_features(_with_label(labelled)))
+
+
+def _counts(labelled: DataFrame) -> tuple[int, int]:
+    """The number of verdicts, and of those of the rarer kind."""
+    total, confirmed = labelled.select(F.count("*"), F.count_if("is_confirmed")).first()
+    return total, min(confirmed, total - confirmed)
+
+
+def _with_label(labelled: DataFrame) -> DataFrame:
+    return labelled.withColumn("label", F.col("is_confirmed").cast("double"))
+
+
+def _centred_score() -> Column:
+    return (_anomaly_score() - 50) / 10
+
+
 def _anomaly_score() -> Column:
     return F.coalesce(F.col("anomaly_score").cast("double"), F.lit(50.0))
 
@@ -77,7 +124,7 @@ def _anomaly_score() -> Column:
 def _with_features(raises: DataFrame) -> DataFrame:
     """Scores are centred and widely scaled, so that the penalty barely touches their weights."""
     inputs = {
-        "_anomaly_score": (_anomaly_score() - 50) / 10,
+        "_anomaly_score": _centred_score(),
         "_confidence": (F.coalesce("confidence_score", F.lit(0.5)) - 0.5) * 10,
         "_no_confidence": F.isnull("confidence_score").cast("double"),
         "_after_hours": (~clock.is_business_hours_event("acted_at")).cast("double"),
