@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, follow Kafka topics, or compact an output table."""
+"""The command line: list the jobs, run one, follow Kafka topics, or expire old warehouse rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from stockyard.catalog import JOBS
@@ -13,14 +14,14 @@ from stockyard.operators.alert_rules import RulePack
 from stockyard.operators.retention import WAREHOUSE_RETENTIONS
 from stockyard.session import build_session
 from stockyard.sources import kafka
-from stockyard.sources.inputs import read_tables
-from stockyard.sources.outputs import Output, Table
+from stockyard.sources.inputs import read_table
+from stockyard.sources.outputs import Output
 from stockyard.streaming.alerts import manage_alerts
-from stockyard.streaming.consumer import ALERT_FEED, PROCESSED_FEED, InventoryConsumer
+from stockyard.streaming.consumer import ALERT_FEED, PROCESSED_FEED, WITHDRAWAL_FEED, InventoryConsumer
 from stockyard.streaming.storage import Fanout, land_messages
 
 TOPICS = ("inventory", "orders", "shipments", "alerts", "audit", "metrics", "logs")
-FEED_TOPICS = {PROCESSED_FEED: "processed.inventory", ALERT_FEED: "alerts"}
+FEED_TOPICS = {PROCESSED_FEED: "processed.inventory", ALERT_FEED: "alerts", WITHDRAWAL_FEED: "alerts.withdrawn"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -54,10 +55,11 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--interval", default="1 minute")
     follow.set_defaults(command=_follow)
 
-    compact = commands.add_parser("compact", help="merge a table's versions and list the folders it no longer needs")
-    compact.add_argument("table", metavar="FOLDER")
-    compact.add_argument("--expire-as-of", metavar="TIME", help="leave out a warehouse table's expired rows")
-    compact.set_defaults(command=_compact)
+    expire = commands.add_parser("expire", help="rewrite a monthly warehouse table without its expired rows")
+    expire.add_argument("table", choices=WAREHOUSE_RETENTIONS)
+    expire.add_argument("--output", required=True, help="the folder that holds the table")
+    expire.add_argument("--as-of", required=True, metavar="TIME")
+    expire.set_defaults(command=_expire)
     return parser
 
 
@@ -112,9 +114,10 @@ def _follow(arguments: argparse.Namespace) -> None:
     )
     match arguments.stream:
         case "consumer":
-            lookups = read_tables(spark, arguments.data, "item_catalog", "stock_levels", "storage_locations")
+            tables = partial(read_table, spark, arguments.data)
             feeds = {feed: arguments.prefix + topic for feed, topic in FEED_TOPICS.items()}
-            InventoryConsumer(output, *lookups, kafka.TopicPublisher(arguments.servers, feeds)).run(source, interval)
+            publisher = kafka.TopicPublisher(arguments.servers, feeds)
+            InventoryConsumer(output, tables, publish=publisher).run(source, interval)
         case "landing":
             land_messages(source, output, interval)
         case "fanout":
@@ -123,13 +126,8 @@ def _follow(arguments: argparse.Namespace) -> None:
             manage_alerts(source, RulePack.load(spark, arguments.rules), output, interval=interval)
 
 
-def _compact(arguments: argparse.Namespace) -> None:
-    table = Table(build_session(), arguments.table)
-    name = arguments.table.rstrip("/").rpartition("/")[2]
-    if arguments.expire_as_of is None:
-        table.compact()
-    elif name in WAREHOUSE_RETENTIONS:
-        table.compact(keep=~WAREHOUSE_RETENTIONS[name].is_expired(arguments.expire_as_of))
-    else:
-        raise SystemExit(f"No retention is declared for {name}, only for {', '.join(WAREHOUSE_RETENTIONS)}")
-    print(*table.unused_folders(), sep="\n")
+def _expire(arguments: argparse.Namespace) -> None:
+    table = Output(build_session(), arguments.output).monthly_table(arguments.table)
+    if (rows := table.read()) is None or "year_month" not in rows.columns:
+        raise SystemExit(f"There is no monthly table {arguments.table} in {arguments.output}")
+    table.overwrite(rows.where(~WAREHOUSE_RETENTIONS[arguments.table].is_expired(arguments.as_of)))

@@ -138,10 +138,9 @@ def rate_of_change(events: DataFrame, minutes: int = STATISTICS_MINUTES) -> Data
 
 
 def sliding_totals(events: DataFrame, length_minutes: int, slide_minutes: int) -> DataFrame:
-    """Count and volume per sliding window. Minutes are summed first, so only their sums are copied."""
-    minutes = events.groupBy(window_start(1)).agg(F.count("*").alias("count"), F.sum("size").alias("volume"))
-    windows = minutes.groupBy(F.window("window_start", f"{length_minutes} minutes", f"{slide_minutes} minutes"))
-    return windows.agg(F.sum("count").alias("transaction_count"), F.sum("volume").alias("total_volume")).select(
+    """Count and volume per sliding window, of a table or a stream."""
+    windows = events.groupBy(F.window("event_time", f"{length_minutes} minutes", f"{slide_minutes} minutes"))
+    return windows.agg(F.count("*").alias("transaction_count"), F.sum("size").alias("total_volume")).select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "transaction_count",

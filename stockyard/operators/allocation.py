@@ -8,28 +8,28 @@ from pyspark.sql import functions as F
 from stockyard.functions import clock
 from stockyard.operators.joins import lookup
 from stockyard.operators.order_status import history_entry
-from stockyard.operators.ordering import OrderedGroups, has_large_group, sum_before
+from stockyard.operators.ordering import OrderedGroups, sum_before
 from stockyard.operators.stock import stock_per_item
 
 
 def shortages(orders: DataFrame, stock_levels: DataFrame) -> DataFrame:
-    """The lines of orders in processing that all shelves together cannot fill."""
+    """The lines of these orders that all shelves together cannot fill."""
     lines = lookup(_lines_to_pick(orders), stock_per_item(stock_levels.where("quantity > 0")), "item_id")
     available = F.coalesce("total_stock", F.lit(0)).alias("available")
     return lines.select("order_id", "item_id", "needed", available).where("needed > available")
 
 
-def allocate(orders: DataFrame, stock_levels: DataFrame, short_lines: DataFrame) -> DataFrame:
-    """Tasks for the orders in processing that have no `shortages`, taking from the fullest shelves first.
+def allocate(orders: DataFrame, stock_levels: DataFrame) -> DataFrame:
+    """Tasks for orders that have no `shortages`, taking from the fullest shelves first.
 
     A line uses the shelves that have fewer units ahead of them than it needs. To avoid pairing every line
     with every shelf of its item, shelves are banded by the number of bits in that figure and a line joins
     only the bands up to its need.
     """
     stocked = stock_levels.where("quantity > 0").select("item_id", "location_id", "quantity")
-    shelves = OrderedGroups.of(
-        stocked, ["item_id"], [F.desc("quantity"), "location_id"], has_large_group(stocked, ["item_id"])
-    ).with_running(ahead=sum_before(F.col("quantity")), earlier=sum_before(F.lit(1)))
+    shelves = OrderedGroups.of(stocked, ["item_id"], [F.desc("quantity"), "location_id"]).with_running(
+        ahead=sum_before(F.col("quantity")), earlier=sum_before(F.lit(1))
+    )
 
     def band(units: Column) -> Column:
         return F.length(F.bin(units))
@@ -38,7 +38,7 @@ def allocate(orders: DataFrame, stock_levels: DataFrame, short_lines: DataFrame)
     pick_no = (F.col("earlier") + 1).cast("int")
     digest = F.sha2(F.to_json(F.array("order_id", "item_id", "location_id")), 256)
     return (
-        _lines_to_pick(orders.join(short_lines, "order_id", "left_anti"))
+        _lines_to_pick(orders)
         .withColumn("band", F.explode(F.sequence(F.lit(1), band(needed - 1))))
         .join(shelves.rows.withColumn("band", band(ahead)), ["item_id", "band"])
         .where(ahead < needed)
@@ -53,10 +53,8 @@ def allocate(orders: DataFrame, stock_levels: DataFrame, short_lines: DataFrame)
     )
 
 
-def orders_after(
-    orders: DataFrame, tasks: DataFrame, short_lines: DataFrame, at: clock.Moment, user_name: str
-) -> DataFrame:
-    """Orders in processing without a shortage move to picking and get their tasks; others stay as they are."""
+def with_tasks(orders: DataFrame, tasks: DataFrame, created_at: Column) -> DataFrame:
+    """The orders with the allocated tasks added as pending."""
     pending = F.struct(
         "task_id",
         "item_id",
@@ -65,19 +63,23 @@ def orders_after(
         F.lit(0).alias("quantity_picked"),
         F.lit("pending").alias("status"),
         F.lit("").alias("assigned_to"),
-        clock.at(at).alias("created_at"),
+        created_at.alias("created_at"),
     )
     new_tasks = tasks.groupBy("order_id").agg(F.sort_array(F.collect_list(pending)).alias("new_tasks"))
+    all_tasks = F.concat("picking_tasks", F.coalesce("new_tasks", F.array()))
+    return orders.join(new_tasks, "order_id", "left").withColumn("picking_tasks", all_tasks).select(*orders.columns)
+
+
+def orders_after(
+    orders: DataFrame, tasks: DataFrame, short_lines: DataFrame, at: clock.Moment, user_name: str
+) -> DataFrame:
+    """Orders in processing without a shortage move to picking and get their tasks; others stay as they are."""
     refused = short_lines.select("order_id", F.lit(True).alias("is_refused")).distinct()
     step = history_entry(F.lit("processing"), F.lit("picking"), F.lit(user_name), clock.at(at))
-    updates = {
-        "status": F.lit("picking"),
-        "picking_tasks": F.concat("picking_tasks", F.coalesce("new_tasks", F.array())),
-        "status_history": F.concat("status_history", F.array(step)),
-    }
+    updates = {"status": F.lit("picking"), "status_history": F.concat("status_history", F.array(step))}
     moves = (F.col("status") == "processing") & F.isnull("is_refused")
     return (
-        orders.join(new_tasks, "order_id", "left")
+        with_tasks(orders, tasks, clock.at(at))
         .join(refused, "order_id", "left")
         .withColumns({name: F.when(moves, value).otherwise(F.col(name)) for name, value in updates.items()})
         .select(*orders.columns)
@@ -85,5 +87,5 @@ def orders_after(
 
 
 def _lines_to_pick(orders: DataFrame) -> DataFrame:
-    lines = orders.where(F.col("status") == "processing").select("order_id", F.inline("order_lines"))
+    lines = orders.select("order_id", F.inline("order_lines"))
     return lines.where("quantity > 0").select("order_id", "item_id", F.col("quantity").alias("needed"))

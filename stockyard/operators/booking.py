@@ -1,18 +1,19 @@
-"""Booking transactions that may be refused, exactly as if one after the other, in bounded slices.
-
-Whether a withdrawal is refused depends on which earlier ones were, so a running sum cannot express it and
-some sequential work is unavoidable. It is kept to slices of bounded size that run side by side:
-
-* Groups that share no account (items, in the plain ledger) are independent. Small ones are packed into
-  slices and booked in a single pass.
-* A history too long for one slice is cut into consecutive slices. Each is booked from assumed opening
-  balances, the assumptions are corrected from what the earlier slices did, and the slices whose openings
-  changed are booked again. When none changes, every slice starts where its predecessors end, which makes
-  the result exact. Each pass settles at least one more slice; if refusals are rare, two passes settle all.
+"""Booking transactions that may be refused, exactly as if one after the other.
 
 A posting changes one `account` by `change`. `stored` is the account's balance before all postings. If a
 balance would fall below a posting's `floor` or rise above its `ceiling`, that posting has `failed` and its
 whole transaction is not `booked`. With `clamp`, a negative result becomes 0 instead.
+
+Whether a transaction is refused depends on which earlier ones were, so some sequential work is unavoidable.
+It is narrowed down in three steps:
+
+1. An account that stays within its limits whichever transactions are booked refuses nothing. Its balances are
+   running sums.
+2. The other, contested accounts fall into groups that no refusable transaction connects. Groups are booked side
+   by side.
+3. No task books more than one slice of bounded size. A group that spans several slices is booked from assumed
+   opening balances, the assumptions are corrected from what the earlier slices did, and the slices whose openings
+   changed are booked again. When none changes, the result is exact. Each pass settles at least one more slice.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from pyspark.sql.types import StructType
 
 from stockyard.operators import booking_fold
 from stockyard.operators.booking_fold import BookedSlice
+from stockyard.operators.components import connected_components, relabel
+from stockyard.operators.joins import lookup
+from stockyard.operators.ordering import OrderedGroups, sum_before
 from stockyard.session import checkpoint, local_rows, rows_per_task
 
 # The fold travels with its tasks, so executors need no copy of this package.
@@ -39,6 +43,8 @@ POSTING_COLUMNS = ("account", "stored", "change", "floor", "ceiling", "clamp")
 
 # Postings are narrow and every extra slice can cost a pass, so slices are larger than other tasks.
 _TASKS_PER_SLICE = 4
+# Each range of postings is booked by this many tasks, which take different groups.
+_LANES = 8
 _BALANCES = "slice int, account string, stored bigint, opening bigint, closing bigint, at_limit boolean"
 _RESULTS = "booked boolean, failed boolean, balance_before bigint"
 
@@ -68,33 +74,46 @@ def book(
     """Add `booked`, `failed` and, where booked, `balance_before` to each posting.
 
     The `transaction` columns identify and order the transactions, and `order` the postings within one.
-    `independent_by` names a column whose values share neither accounts nor transactions.
+    `independent_by` may name a column whose values share neither accounts nor transactions. That spares the
+    search for connected groups.
     """
-    spark = postings.sparkSession
-    limit = rows_per_task(spark) * _TASKS_PER_SLICE
-    fold, postings = _Fold(transaction, order), checkpoint(postings)
-    group = F.col(independent_by) if independent_by else F.lit("everything")
-    sizes = postings.groupBy(group.alias("_group")).count()
-    is_long = F.col("count") > limit
-    total, in_long_groups = sizes.select(F.sum("count"), F.sum(F.when(is_long, F.col("count")))).fillna(0).first()
-
-    def packed(short_histories: DataFrame) -> DataFrame:
-        slices = max(math.ceil(2 * (total - in_long_groups) / limit), spark.sparkContext.defaultParallelism)
-        return fold.results(short_histories.withColumn("slice", F.pmod(F.xxhash64(group), F.lit(slices)).cast("int")))
-
-    def settled(long_histories: DataFrame) -> DataFrame:
-        slices = math.ceil(in_long_groups / limit)
-        ranged = long_histories.repartitionByRange(slices, group, *transaction)
-        sliced = checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
-        return fold.results(sliced, _true_openings(sliced, slices - 1, fold))
-
-    if in_long_groups == 0:
-        return packed(postings)
-    if in_long_groups == total:
-        return settled(postings)
-    long_groups = checkpoint(sizes.where(is_long))
-    short, long = (postings.join(long_groups, group == F.col("_group"), how) for how in ("left_anti", "left_semi"))
-    return packed(short).unionByName(settled(long))
+    postings = checkpoint(postings)
+    marked = checkpoint(lookup(postings, contested_accounts(postings).withColumn("_at_risk", F.lit(True)), "account"))
+    contested, safe = (marked.where(f"_at_risk IS {test}").drop("_at_risk") for test in ("TRUE", "NULL"))
+    if independent_by:
+        grouped = contested.withColumn("_group", F.xxhash64(independent_by))
+    else:
+        grouped = _with_connected_groups(contested, transaction)
+    decided = checkpoint(_Fold(transaction, order).decide(grouped, contested.count()).drop("_group"))
+    refused = decided.where("failed").select(*transaction, F.lit(True).alias("_refused"))
+    return decided.unionByName(_summed_up(lookup(safe, refused, transaction), [*transaction, *order]))
+
+
+def contested_accounts(postings: DataFrame) -> DataFrame:
+    """The accounts that would pass a limit if all their debits, or all their credits, were booked alone."""
+    lowest = F.min("stored") + F.sum(F.least("change", F.lit(0)))
+    highest = F.max("stored") + F.sum(F.greatest("change", F.lit(0)))
+    at_risk = (lowest < F.max("floor")) | (highest > F.min("ceiling")) | (F.bool_or("clamp") & (lowest < 0))
+    return postings.groupBy("account").agg(at_risk.alias("at_risk")).where("at_risk").select("account")
+
+
+def _with_connected_groups(contested: DataFrame, transaction: Sequence[str]) -> DataFrame:
+    """Accounts are in one `_group` if a transaction that can be refused posts to both."""
+    contested = contested.withColumn("_group", F.xxhash64("account"))
+    refusable = (
+        contested.groupBy(*transaction)
+        .agg(F.collect_set("_group").alias("accounts"), F.count(F.coalesce("floor", "ceiling")).alias("limits"))
+        .where("limits > 0")
+    )
+    links = refusable.select(F.array_min("accounts").alias("a"), F.explode("accounts").alias("b"))
+    return relabel(contested, "_group", connected_components(links))
+
+
+def _summed_up(safe: DataFrame, order: Sequence[str]) -> DataFrame:
+    booked = F.isnull("_refused")
+    walked = OrderedGroups.of(safe, ["account"], order).with_running(_moved=sum_before(F.when(booked, F.col("change"))))
+    results = {"booked": booked, "failed": F.lit(False), "balance_before": F.when(booked, F.expr("stored + _moved"))}
+    return walked.rows.withColumns(results).drop("_refused", "_moved")
 
 
 @dataclass(frozen=True)
@@ -104,17 +123,32 @@ class _Fold:
     transaction: Sequence[str]
     order: Sequence[str]
 
-    def results(self, sliced: DataFrame, openings: DataFrame | None = None) -> DataFrame:
+    def decide(self, grouped: DataFrame, count: int) -> DataFrame:
+        ranges = max(math.ceil(count / (rows_per_task(grouped.sparkSession) * _TASKS_PER_SLICE)), 1)
+        number = (F.spark_partition_id() * _LANES + F.pmod("_group", F.lit(_LANES))).cast("int")
+        sliced = checkpoint(grouped.repartitionByRange(ranges, "_group", *self.transaction).withColumn("slice", number))
         schema = StructType([*sliced.schema, *StructType.fromDDL(_RESULTS)]).toNullable()
-        return self._apply(sliced, openings, BookedSlice.results, schema).drop("slice")
-
-    def balances(self, sliced: DataFrame, openings: DataFrame | None = None) -> DataFrame:
+        return self._apply(sliced, self._true_openings(sliced), BookedSlice.results, schema).drop("slice")
+
+    def _true_openings(self, sliced: DataFrame) -> DataFrame:
+        """The opening balance of every account in every slice."""
+        balances = self._balances(sliced, local_rows(sliced.sparkSession, [], _BALANCES))
+        while True:
+            balances = checkpoint(_with_corrections(balances))
+            corrected = balances.withColumn("opening", F.col("corrected"))
+            unsettled = balances.where("opening != corrected")
+            if unsettled.isEmpty():
+                return corrected
+            # One row per slice, and a partition has `_LANES` slices, so this list is always small.
+            unsettled = F.broadcast(unsettled.select("slice").distinct())
+            rebooked = self._balances(*[rows.join(unsettled, "slice", "left_semi") for rows in (sliced, corrected)])
+            balances = rebooked.unionByName(balances.join(unsettled, "slice", "left_anti").drop("corrected"))
+
+    def _balances(self, sliced: DataFrame, openings: DataFrame) -> DataFrame:
         needed = sliced.select("slice", *POSTING_COLUMNS, *self.transaction, *self.order)
         return self._apply(needed, openings, BookedSlice.balances, StructType.fromDDL(_BALANCES))
 
-    def _apply(self, sliced: DataFrame, openings: DataFrame | None, report: Callable, schema: StructType) -> DataFrame:
-        if openings is None:
-            openings = local_rows(sliced.sparkSession, [], _BALANCES)
+    def _apply(self, sliced: DataFrame, openings: DataFrame, report: Callable, schema: StructType) -> DataFrame:
         transaction, order, arrow_schema = self.transaction, self.order, to_arrow_schema(schema)
 
         def book_slice(rows: pa.Table, start: pa.Table) -> pa.Table:
@@ -124,23 +158,6 @@ class _Fold:
         return sliced.groupBy("slice").cogroup(starts).applyInArrow(book_slice, schema)
 
 
-def _true_openings(sliced: DataFrame, last_slice: int, fold: _Fold) -> DataFrame:
-    """The opening balance of every account in every slice."""
-    balances = checkpoint(_with_corrections(fold.balances(sliced)))
-    while True:
-        corrected = balances.withColumn("opening", F.col("corrected"))
-        # No slice starts where the last one ends, so that one need not be booked again to find out.
-        unsettled = balances.where((F.col("opening") != F.col("corrected")) & (F.col("slice") < last_slice))
-        if unsettled.isEmpty():
-            return corrected
-        # One row per slice, and a slice is a partition, so this list is always small.
-        unsettled = F.broadcast(unsettled.select("slice").distinct())
-        assumed = corrected.join(unsettled, "slice", "left_semi")
-        kept = balances.join(unsettled, "slice", "left_anti").drop("corrected")
-        rebooked = fold.balances(sliced.join(unsettled, "slice", "left_semi"), assumed)
-        balances = checkpoint(_with_corrections(rebooked.unionByName(kept)))
-
-
 def _with_corrections(balances: DataFrame) -> DataFrame:
     """Add a better assumption of each opening balance.
 

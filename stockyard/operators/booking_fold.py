@@ -28,8 +28,7 @@ class BookedSlice:
         is_edge = np.zeros(len(postings) + 1, bool)
         is_edge[[0, -1]] = True
         for name in transaction:
-            values = postings[name].to_numpy()
-            is_edge[1:-1] |= values[1:] != values[:-1]
+            is_edge[1:-1] |= pc.not_equal(postings[name][1:], postings[name][:-1]).to_numpy()
         self._book(np.flatnonzero(is_edge).tolist())
 
     def _book(self, edges: list[int]) -> None:

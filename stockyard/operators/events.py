@@ -27,7 +27,9 @@ def inventory_topic(rows: DataFrame) -> DataFrame:
 
 def inventory_events(raw_events: DataFrame, *columns: Column | str) -> DataFrame:
     """The stream processor's view: each message of the inventory topic once."""
-    return inventory_topic(raw_events).select(*TOPIC_POSITION, *columns).distinct()
+    events = inventory_topic(raw_events).select(*TOPIC_POSITION, *columns)
+    # A stream remembers what it compares, so it compares positions only.
+    return events.dropDuplicates([*TOPIC_POSITION]) if events.isStreaming else events.distinct()
 
 
 def inventory_rows(raw_events: DataFrame) -> DataFrame:

@@ -1,30 +1,36 @@
 """Orders, picking and stock as one history in which each request sees the effects of the earlier ones.
 
-The dependencies run one way, so the history can be worked out in stages instead of request by request:
+The history is worked out in stages instead of request by request:
 
-1. Assigning and starting a task depends only on the task.
-2. Completing it takes the units from the shelf. It competes with all other stock movements, and if the
-   shelf is short it is refused and the task stays in progress for another attempt.
-3. The completion that finishes an order's picking asks for the order to be packed.
-4. Status changes, those packing steps included, depend only on the order.
+1. Until an order is packed, its status depends only on its own requests.
+2. The step from processing to picking allocates its tasks. They are planned on the stock on record at the start of
+   the history and reserve nothing, as in `allocation`; the shelf is checked when the task is completed.
+3. Assigning and starting a task depends only on the task.
+4. Completing it takes the units from the shelf, in competition with all other stock movements. If the shelf is
+   short, or if the completion would finish an order that is not in picking and so cannot be packed, it is refused
+   and the task stays in progress.
+5. The completion that finishes an order packs it, after which it can be shipped.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.functions.arrays import total
 from stockyard.functions.classify import first_label
-from stockyard.operators import ledger, order_intake, order_reports, order_status, picking
+from stockyard.operators import allocation, ledger, order_intake, order_reports, order_status, picking
 from stockyard.operators.booking import book, posting
-from stockyard.operators.joins import lookup, stack
+from stockyard.operators.joins import lookup, sharing_keys, stack
 from stockyard.session import checkpoint, concurrently
 
 HISTORY_COLUMNS = (
-    "kind",
+    "request_log",
     "request_id",
+    "kind",
     "requested_at",
     "order_id",
     "task_id",
@@ -35,6 +41,9 @@ HISTORY_COLUMNS = (
     "stock_after",
 )
 
+# The two logs of order requests number their rows independently. Follow-ups are told apart by adding a half.
+_COMMON_ID = "decimal(20,1)"
+_FOLLOWUP = Decimal("0.5")
 _PICK_DETAILS = ("task_id", "place", "picked")
 
 
@@ -49,6 +58,7 @@ class Fulfilment:
 
 def replay(
     order_requests: DataFrame,
+    followups: DataFrame,
     movement_requests: DataFrame,
     orders: DataFrame,
     stock_levels: DataFrame,
@@ -56,33 +66,43 @@ def replay(
     locations: DataFrame,
 ) -> Fulfilment:
     """At equal times stock movements come before picks. A shared task id means the first order's task."""
-    task_requests = checkpoint(picking.task_requests(order_requests))
-    intake, movements, begun = concurrently(
-        orders.sparkSession,
+    spark = orders.sparkSession
+    intake, movements = concurrently(
+        spark,
         lambda: checkpoint(order_intake.check_new_orders(order_requests, orders, items)),
         lambda: checkpoint(ledger.validate(movement_requests.drop("reference_id", "notes"), items, locations)),
-        lambda: checkpoint(picking.first_holders(picking.with_progress(picking.stored_tasks(orders), task_requests))),
     )
+    created = order_intake.as_customer_orders(intake, order_reports.customers(orders))
+    all_orders, requests = concurrently(
+        spark,
+        lambda: checkpoint(orders.unionByName(created)),
+        lambda: checkpoint(_one_log(order_requests, followups, order_intake.new_orders(intake))),
+    )
+    status_requests = checkpoint(_status_requests(requests, all_orders, stock_levels))
+    until_packed = checkpoint(order_status.paths(all_orders, status_requests))
+    all_orders, new_tasks = _allocated(all_orders, stock_levels, order_status.outcomes(status_requests, until_packed))
+
+    task_requests = checkpoint(_task_requests(requests, new_tasks))
+    begun = checkpoint(picking.first_holders(picking.with_progress(picking.stored_tasks(all_orders), task_requests)))
     # Which attempt completes a task is for the ledger to decide.
     begun = begun.withColumn("complete", F.when(F.lit(False), F.col("complete")))
-    attempts = checkpoint(_pick_attempts(task_requests, begun, items, locations))
-    postings = checkpoint(_book(ledger.accepted(movements), attempts.where("own_fault IS NULL"), stock_levels))
+    attempts = checkpoint(_pick_attempts(task_requests, begun, until_packed, items, locations))
+    postings, vetoed = _book_with_vetoes(ledger.accepted(movements), attempts, all_orders, stock_levels)
 
     bookings = _booking_outcomes(postings)
-    picks = attempts.join(bookings.where("is_pick"), "request_id", "left").select(
-        "request_id", *_PICK_DETAILS, F.coalesce("own_fault", "booking").alias("booking"), "stock_after"
+    picks = (
+        attempts.join(bookings.where("is_pick"), "request_id", "left")
+        .join(vetoed.withColumn("veto", F.lit("order_not_in_picking")), "request_id", "left")
+        .withColumn("booking", F.coalesce("own_fault", "veto", "booking"))
+        .select("request_id", *_PICK_DETAILS, "booking", "stock_after")
     )
     completions = picks.where("booking = 'applied'").select(
         "task_id", F.col("place").alias("complete"), F.col("picked").alias("newly_picked")
     )
     progress = checkpoint(begun.drop("complete", "newly_picked").join(completions, "task_id", "left"))
-    picked_orders = checkpoint(picking.orders_after_picking(orders, progress))
-
-    all_orders = picked_orders.drop("last_pick").unionByName(
-        order_intake.as_customer_orders(intake, order_reports.customers(orders))
-    )
-    status_requests = _status_requests(order_requests, picked_orders, order_intake.new_orders(intake))
-    paths = checkpoint(order_status.paths(all_orders, status_requests))
+    picked_orders = checkpoint(picking.orders_after_picking(all_orders, progress))
+    status_requests = stack(status_requests, _packing_steps(picked_orders))
+    paths = checkpoint(order_status.paths(picked_orders, status_requests))
 
     return Fulfilment(
         history=_history(
@@ -91,33 +111,110 @@ def replay(
             picking.request_outcomes(task_requests, progress).join(picks.drop(*_PICK_DETAILS), "request_id", "left"),
             movements.join(bookings.where("NOT is_pick"), "request_id", "left"),
         ),
-        orders=order_status.orders_after(all_orders, paths),
+        orders=order_status.orders_after(picked_orders.drop("last_pick"), paths),
         stock_levels=ledger.levels_after(stock_levels, postings.where("booked AND leg > 0")),
     )
 
 
-def _history(intake: DataFrame, status_changes: DataFrame, task_work: DataFrame, movements: DataFrame) -> DataFrame:
-    """The stages' outcomes in one shape. Where a request reached the ledger, its `booking` has the last word."""
-    booking = F.when(F.col("outcome") == "applied", F.col("booking"))
-    created = {"kind": F.lit("create"), "outcome": F.coalesce("reject_reason", F.lit("applied"))}
-    parts = (
-        intake.withColumns(created).withColumnRenamed("status", "order_status"),
-        status_changes.withColumns({"order_id": F.col("named_order"), "order_status": F.col("status_after")}),
-        task_work.withColumn("outcome", F.coalesce(booking, "outcome")),
-        movements.withColumns({"kind": F.lit("movement"), "outcome": F.coalesce("reject_reason", "booking")}),
+def _one_log(order_requests: DataFrame, followups: DataFrame, created: DataFrame) -> DataFrame:
+    """The requests about existing orders. `order_id` is the `named_order`, or null until that has been created."""
+    births = created.select("order_id", _place("created_at").alias("birth"), F.col("request_id").alias("_creator"))
+    # Follow-ups that name their order directly join under their own id, to spread them over the tasks.
+    with_creator = followups.withColumn("_creator", F.coalesce("create_request_id", "request_id"))
+    followups = lookup(with_creator, births.selectExpr("_creator", "order_id AS created"), "_creator").withColumns(
+        {
+            "order_id": F.when(F.isnull("create_request_id"), F.col("order_id")).otherwise(F.col("created")),
+            "request_id": F.col("request_id") + _FOLLOWUP,
+        }
     )
-    narrowed = [part.select(*[name for name in HISTORY_COLUMNS if name in part.columns]) for part in parts]
-    return stack(*narrowed).select(*HISTORY_COLUMNS)
+    requests = stack(order_requests.where("kind != 'create'"), followups).select(
+        F.col("request_id").cast(_COMMON_ID),
+        *("requested_at", "kind", "user_name", "order_id", "new_status"),
+        *("task_id", "item_id", "pick_no", "assigned_to", "quantity_picked"),
+    )
+    renamed = {"named_order": F.col("order_id"), "order_id": _once_born("order_id")}
+    return lookup(requests, births.drop("_creator"), "order_id").withColumns(renamed).drop("birth")
+
+
+def _status_requests(requests: DataFrame, orders: DataFrame, stock_levels: DataFrame) -> DataFrame:
+    """A request to allocate asks for the step to picking, unless the order `is_short` of stock."""
+    wanted = requests.where("kind IN ('set_status', 'allocate')")
+    short = allocation.shortages(sharing_keys(orders, wanted, ["order_id"]), stock_levels)
+    with_shortage = lookup(wanted, short.select("order_id", F.lit(True).alias("is_short")).distinct(), "order_id")
+    new_status = F.when(F.col("kind") == "set_status", F.col("new_status")).when(F.isnull("is_short"), "picking")
+    kept = ("request_id", "requested_at", "kind", "user_name", "order_id", "named_order", "is_short")
+    return with_shortage.select(*kept, new_status.alias("new_status"))
 
 
-def _pick_attempts(task_requests: DataFrame, begun: DataFrame, items: DataFrame, locations: DataFrame) -> DataFrame:
+def _allocated(orders: DataFrame, stock_levels: DataFrame, status_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The orders with their new tasks, and those tasks. A plain status change allocates only if there are none."""
+    steps = status_changes.where("outcome = 'applied' AND new_status = 'picking' AND is_short IS NULL")
+    due = orders.join(steps.select("order_id", "kind", _place().alias("birth")), "order_id")
+    due = checkpoint(due.where("kind = 'allocate' OR size(picking_tasks) = 0"))
+    tasks = checkpoint(allocation.allocate(due, stock_levels).join(due.select("order_id", "birth"), "order_id"))
+    return checkpoint(allocation.with_tasks(orders, tasks, F.col("birth.requested_at"))), tasks
+
+
+def _task_requests(requests: DataFrame, new_tasks: DataFrame) -> DataFrame:
+    """A follow-up names its task by order, item and number. A request that comes before its task finds none."""
+    address, work = ["order_id", "item_id", "pick_no"], requests.where(F.col("kind").isin(*picking.NEEDED_STATUS))
+    named = lookup(work, new_tasks.select(*address, F.col("task_id").alias("allocated")), address)
+    named = named.withColumn("task_id", F.coalesce("task_id", "allocated"))
+    with_birth = lookup(named, new_tasks.select("task_id", "birth"), "task_id")
+    return picking.task_requests(with_birth.withColumn("task_id", _once_born("task_id")))
+
+
+def _pick_attempts(
+    task_requests: DataFrame, begun: DataFrame, paths: DataFrame, items: DataFrame, locations: DataFrame
+) -> DataFrame:
     """Completions that their task would accept if it were still open, with any fault of their stock-out."""
     attempts = picking.request_outcomes(task_requests.where("kind = 'complete'"), begun).where("outcome = 'applied'")
+    attempts = order_status.outcomes(attempts.drop("outcome"), paths)
     as_movement = {"action": F.lit("stock_out"), "quantity": F.col("picked"), "destination_id": F.col("location_id")}
     checked = ledger.with_own_fault(attempts.withColumns(as_movement), items, locations)
     return checked.withColumn("own_fault", F.when(F.col("picked") > 0, F.col("own_fault")))
 
 
+def _book_with_vetoes(
+    movements: DataFrame, attempts: DataFrame, orders: DataFrame, stock_levels: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The booked postings, and the attempts that were left out because they would finish an order outside picking.
+
+    Which attempts those are depends on the completions before them, and they change what later picks find. So
+    booking starts from the guess that no shelf is short and is repeated until it confirms the vetoes that it was
+    given. Causes precede their effects, so every pass gets a longer part of the history right.
+    """
+    sound = attempts.where("own_fault IS NULL")
+    vetoed = _vetoes(sound, sound, orders)
+    while True:
+        postings = checkpoint(_book(movements, sound.join(vetoed, "request_id", "left_anti"), stock_levels))
+        confirmed = _vetoes(sound, sound.join(postings.where("is_pick AND booked"), "request_id", "left_semi"), orders)
+        if vetoed.union(confirmed).groupBy("request_id").count().where("count = 1").isEmpty():
+            return postings, vetoed
+        vetoed = confirmed
+
+
+def _vetoes(attempts: DataFrame, successful: DataFrame, orders: DataFrame) -> DataFrame:
+    """The attempts outside picking after which, given the earlier successes, their order would be ready to pack."""
+    first = F.min(F.struct("place", "picked", "item_id", "task_id")).alias("pick")
+    picks = successful.groupBy("order_id", "task_id").agg(first).groupBy("order_id").agg(F.collect_list("pick"))
+    state = orders.select("order_id", "order_lines", "picking_tasks")
+    state = state.join(picks.toDF("order_id", "picks"), "order_id", "left")
+    earlier = F.filter(F.coalesce("picks", F.array()), lambda pick: pick.place < F.col("place"))
+    with_own = F.array_append(earlier, F.struct("place", "picked", "item_id", "task_id"))
+
+    def is_done(task: Column) -> Column:
+        return (task.status == "completed") | F.array_contains(F.col("picks").task_id, task.task_id)
+
+    def is_full(line: Column) -> Column:
+        units = total(F.filter("picks", lambda pick: pick.item_id == line.item_id).picked)
+        return line.picked_quantity + units >= line.quantity
+
+    outside = lookup(attempts.where("status_before != 'picking'"), state, "order_id").withColumn("picks", with_own)
+    finishing = outside.where(F.forall("picking_tasks", is_done) & F.forall("order_lines", is_full))
+    return checkpoint(finishing.select("request_id"))
+
+
 def _book(movements: DataFrame, attempts: DataFrame, stock_levels: DataFrame) -> DataFrame:
     """Book movements and picks together. Leg 0 of a pick spends its task's one right to be completed."""
     identity = ["is_pick", *ledger.REQUEST_ORDER, *ledger.PAIR, "leg", "quantity"]
@@ -139,13 +236,34 @@ def _booking_outcomes(postings: DataFrame) -> DataFrame:
     )
 
 
-def _status_requests(order_requests: DataFrame, picked_orders: DataFrame, created: DataFrame) -> DataFrame:
-    """Explicit requests and packing steps. One that comes before its order is created finds no order."""
-    packing = picked_orders.where(F.col("last_pick").isNotNull() & picking.is_ready_to_pack()).select(
-        "order_id", "last_pick.*", F.lit("packed").alias("new_status"), F.lit("pack").alias("kind")
+def _packing_steps(picked_orders: DataFrame) -> DataFrame:
+    finished = picked_orders.where(F.col("last_pick").isNotNull() & picking.is_ready_to_pack())
+    step = ("'packed' AS new_status", "'pack' AS kind")
+    return finished.selectExpr("order_id", "order_id AS named_order", "last_pick.*", *step)
+
+
+def _history(intake: DataFrame, status_changes: DataFrame, task_work: DataFrame, movements: DataFrame) -> DataFrame:
+    """The stages' outcomes in one shape. Where a request reached the ledger, its `booking` has the last word."""
+    booking = F.when(F.col("outcome") == "applied", F.col("booking"))
+    shortage = F.when(F.expr("kind = 'allocate' AND is_short AND status_before = 'processing'"), "insufficient_stock")
+    created = {"kind": F.lit("create"), "outcome": F.coalesce("reject_reason", F.lit("applied"))}
+    changed = {"order_id": F.col("named_order"), "outcome": F.coalesce(shortage, "outcome")}
+    parts = (
+        intake.withColumns(created).withColumnRenamed("status", "order_status"),
+        status_changes.withColumns(changed).withColumnRenamed("status_after", "order_status"),
+        task_work.withColumn("outcome", F.coalesce(booking, "outcome")),
+        movements.withColumns({"kind": F.lit("movement"), "outcome": F.coalesce("reject_reason", "booking")}),
     )
-    requests = order_status.status_requests(order_requests).withColumn("kind", F.lit("set_status")).unionByName(packing)
-    birth = F.struct(F.col("created_at").alias("requested_at"), "request_id").alias("birth")
-    exists = F.isnull("birth") | (F.struct("requested_at", "request_id") > F.col("birth"))
-    renamed = {"named_order": F.col("order_id"), "order_id": F.when(exists, F.col("order_id"))}
-    return lookup(requests, created.select("order_id", birth), "order_id").withColumns(renamed).drop("birth")
+    narrowed = [part.select(*[name for name in HISTORY_COLUMNS if name in part.columns]) for part in parts]
+    own_id = F.floor("request_id").cast("long")
+    logs = {"movement_requests": F.col("kind") == "movement", "order_followups": own_id != F.col("request_id")}
+    origin = {"request_log": first_label(logs, "order_requests"), "request_id": own_id}
+    return stack(*narrowed).withColumns(origin).select(*HISTORY_COLUMNS)
+
+
+def _place(time: str = "requested_at") -> Column:
+    return F.struct(F.col(time).alias("requested_at"), F.col("request_id").cast(_COMMON_ID).alias("request_id"))
+
+
+def _once_born(name: str) -> Column:
+    return F.when(F.isnull("birth") | (_place() > F.col("birth")), F.col(name))

@@ -58,7 +58,7 @@ def rejected(validated: DataFrame) -> DataFrame:
 
 
 def normalize(validated: DataFrame) -> DataFrame:
-    """Replace the parsed record by typed columns. Only rejected messages keep their payload.
+    """Replace the parsed record by typed columns.
 
     The action decides the sign of a quantity, whatever sign the producer gave it. A time that cannot be
     read falls back to the broker's, which unlike the clock is the same on every replay.
@@ -71,7 +71,6 @@ def normalize(validated: DataFrame) -> DataFrame:
             "quantity_abs": F.abs(field("quantity").numeric),
             "unit_price": field("unit_price").numeric,
             "event_time": field("timestamp").lenient_time,
-            "payload": F.when(F.col("reject_reason").isNotNull(), F.col("payload")),
         }
     )
     return typed.drop(RECORD).withColumns(

@@ -12,7 +12,7 @@ from stockyard.functions import classify, clock
 from stockyard.functions.text import any_of
 from stockyard.operators.booking import POSTING_COLUMNS, book, posting
 from stockyard.operators.joins import lookup
-from stockyard.operators.ordering import OrderedGroups, has_large_group, min_before, sum_before
+from stockyard.operators.ordering import OrderedGroups, min_before, sum_before
 
 MAX_BULK_ROWS = 100
 REQUEST_ORDER = ("requested_at", "request_id")
@@ -138,7 +138,7 @@ def replay_strictly(requests: DataFrame, stock_levels: DataFrame, locations: Dat
     """Book under the full rules: a transfer needs room at its destination, and a bulk is all or nothing.
 
     Every leg posts to its stock and to its location's space; `is_stock` tells the two apart. Space and
-    bulks tie all items together, so the requests form one history. A bulk runs at its first row's place.
+    bulks tie items together, so they cannot be booked one by one. A bulk runs at its first row's place.
     """
     starts = (
         requests.where(F.col("bulk_id").isNotNull())
@@ -207,7 +207,7 @@ def utilization(booked_legs: DataFrame, locations: DataFrame) -> DataFrame:
     )
     moved, start = F.col("moved_before") + F.col("quantity"), F.col("current_utilization").cast("long")
     walked = (
-        OrderedGroups.of(rows, ["location_id"], REQUEST_ORDER, has_large_group(booked_legs, ["location_id"]))
+        OrderedGroups.of(rows, ["location_id"], REQUEST_ORDER)
         .with_running(moved_before=sum_before(F.col("quantity")))
         .with_running(deepest=min_before(moved))
     )

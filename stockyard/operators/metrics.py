@@ -56,13 +56,38 @@ def downsample(
     rows = shown.select(
         F.explode(all_labels({panel.name: panel.shows() for panel in panels})).alias("panel"),
         *[F.coalesce(tag, F.lit("")).alias(tag) for tag in TAGS],
-        clock.plus_seconds(clock.floor_time("point_time", every_seconds), every_seconds).alias("window_end"),
+        _window_end(every_seconds),
         "field_value",
     )
     values = [F.when(F.col("panel") == panel.name, _STATISTICS[panel.statistic]("field_value")) for panel in panels]
     return rows.groupBy("panel", *TAGS, "window_end").agg(F.coalesce(*values).alias("panel_value"))
 
 
+def with_tag_list(points: DataFrame) -> DataFrame:
+    """Stored points with `tags`, the sorted 'key=value' texts of their tag columns, as loaded points have them."""
+    pairs = F.array(*[F.concat(F.lit(f"{tag}="), tag) for tag in TAGS])
+    return points.withColumn("tags", F.sort_array(F.array_compact(pairs)))
+
+
+def with_tag_columns(points: DataFrame, bucket_name: str) -> DataFrame:
+    """Loaded points with the bucket and tag columns by which queries select them."""
+
+    def value(tag: str) -> Column:
+        pair = F.get(F.filter("tags", lambda text: text.startswith(f"{tag}=")), 0)
+        return F.substr(pair, F.lit(len(tag) + 2))
+
+    return points.withColumns({"bucket_name": F.lit(bucket_name), **{tag: value(tag) for tag in TAGS}})
+
+
+def downsample_series(points: DataFrame, every_seconds: int = clock.HOUR) -> DataFrame:
+    """Statistics per series, named by all its `tags`, and window that has points. Every given point counts."""
+    series = F.concat_ws(",", "tags").alias("series")
+    return points.groupBy("bucket_name", "measurement", "field_name", series, _window_end(every_seconds)).agg(
+        F.count("*").alias("point_count"),
+        *[_STATISTICS[name]("field_value").alias(f"{name}_value") for name in ("sum", "mean", "max")],
+    )
+
+
 def in_range(
     points: DataFrame, start: clock.Moment, stop: clock.Moment | None, filters: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -86,3 +111,7 @@ def newest_per_measurement(points: DataFrame, limit: int) -> DataFrame:
     details = ("field_name", "field_value", "bucket_name", *TAGS)
     ranked = top_rows(points, [F.desc("point_time"), *details], limit, ["measurement"])
     return ranked.select("measurement", "rank_no", "point_time", *details)
+
+
+def _window_end(seconds: int) -> Column:
+    return clock.plus_seconds(clock.floor_time("point_time", seconds), seconds).alias("window_end")

@@ -86,20 +86,24 @@ def packing_readiness(orders: DataFrame) -> DataFrame:
     )
 
 
-def documents(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each order with its place among the customer's orders, its named and priced lines and its trail."""
+def lines(orders: DataFrame) -> DataFrame:
+    """One row per order line, with its price and whether it is picked and packed in full."""
     line = F.col("line")
-    detail = F.struct(
-        "item_id",
-        "item_name",
-        line.quantity.alias("quantity"),
+    return orders.select("order_id", F.explode("order_lines").alias("line")).select(
+        "order_id",
+        *("line.item_id", "line.quantity", "line.unit_price"),
         line_total(line).alias("total_price"),
+        *("line.picked_quantity", "line.packed_quantity"),
         (line.picked_quantity >= line.quantity).alias("is_fully_picked"),
         (line.packed_quantity >= line.quantity).alias("is_fully_packed"),
     )
+
+
+def documents(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each order with its place among the customer's orders, its named and priced lines and its trail."""
+    detail = F.struct("item_id", "item_name", "quantity", "total_price", "is_fully_picked", "is_fully_packed")
     details = (
-        orders.select("order_id", F.explode("order_lines").alias("line"))
-        .withColumn("item_id", line.item_id)
+        lines(orders)
         .join(items.select("item_id", "item_name"), "item_id", "left")
         .groupBy("order_id")
         .agg(F.sort_array(F.collect_list(detail)).alias("line_details"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.classify import first_label, translate
 from stockyard.operators.joins import lookup
-from stockyard.operators.ordering import has_large_group, number_rows
 from stockyard.session import checkpoint
 
 PROGRESSION = ("pending", "confirmed", "processing", "picking", "packed", "shipped", "delivered", "returned")
@@ -17,8 +16,9 @@ CANCELLABLE = PROGRESSION[:4]
 OPEN_STATUSES = PROGRESSION[:5]
 PRIORITIES = ("low", "normal", "high", "urgent")
 
-# The most requests of one order that are gathered in a list.
+# The most requests of one order that are gathered in a list before the hopeless ones are left out.
 LIST_LIMIT = 2048
+_SHORT_LIST = 32
 
 
 def is_allowed_step(current: Column, wanted: Column) -> Column:
@@ -37,9 +37,7 @@ def paths(orders: DataFrame, requests: DataFrame) -> DataFrame:
     steps = requests.where(F.col("order_id").isNotNull() & F.col("new_status").isin(*PROGRESSION, "cancelled")).select(
         "order_id", F.struct("requested_at", "request_id", "new_status", "user_name").alias("step")
     )
-    while has_large_group(steps, ["order_id"], LIST_LIMIT):
-        steps = checkpoint(_without_hopeless(steps))
-    lists = steps.groupBy("order_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    lists = _short_lists(steps)
     path = _applied(F.coalesce("steps", F.array()), F.col("status"))
     return orders.join(lists, "order_id", "left").select("order_id", "status", "shipped_date", path.alias("path"))
 
@@ -105,19 +103,21 @@ def _applied(steps: Column, start: Column) -> Column:
     return F.aggregate(steps, F.slice(steps, 1, 0), take)
 
 
-def _without_hopeless(steps: DataFrame) -> DataFrame:
-    """Leave out the requests that are refused whatever status the order has when their stretch begins.
+def _short_lists(steps: DataFrame) -> DataFrame:
+    """Each order's requests in order, gathered by stretch, then by partition and then as a whole.
 
-    Refused requests change nothing, so the rest replay to the same path. An order only moves forward,
-    which leaves a few dozen requests of each stretch.
+    At each level, requests are left out that are refused whatever status the order has when their list begins.
+    They change nothing, so the rest replay to the same path. An order only moves forward, which leaves a few dozen.
     """
-    stretches = (
-        number_rows(steps, [], ["order_id", "step"], "place")
-        .groupBy("order_id", F.floor(F.col("place") / LIST_LIMIT))
-        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    )
-    possible = F.transform(F.lit(list(PROGRESSION)), lambda start: _applied(F.col("steps"), start))
-    return stretches.select("order_id", F.explode(F.array_distinct(F.flatten(possible))).alias("step"))
+    stretch = {"partition": F.spark_partition_id(), "stretch": F.floor(F.monotonically_increasing_id() / LIST_LIMIT)}
+    in_order = steps.repartitionByRange("order_id", "step").sortWithinPartitions("order_id", "step")
+    lists = checkpoint(in_order.withColumns(stretch)).withColumn("steps", F.array("step"))
+    possible = F.flatten(F.transform(F.lit(list(PROGRESSION)), lambda start: _applied(F.col("steps"), start)))
+    hopeful = F.when(F.size("steps") > _SHORT_LIST, F.sort_array(F.array_distinct(possible))).otherwise(F.col("steps"))
+    for within in (["partition", "stretch"], ["partition"], []):
+        gathered = F.sort_array(F.flatten(F.collect_list("steps"))).alias("steps")
+        lists = lists.groupBy("order_id", *within).agg(gathered).withColumn("steps", hopeful)
+    return lists
 
 
 def _place(step: Column) -> Column:

@@ -1,8 +1,7 @@
 """Row numbers and running figures over groups of any size.
 
-A window puts a whole group in one task. Here a large group is cut into consecutive slices instead: the
-window runs within each slice, and a second window over one summary row per slice supplies what the
-earlier slices contribute.
+A window puts a whole group in one task. Here groups are cut into consecutive slices instead: the window runs
+within each slice, and a second window over summaries of the slices supplies what the earlier ones contribute.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockyard.session import checkpoint, rows_per_task
+from stockyard.session import checkpoint
 
-_GROUP, _SLICE, _PLACE = "_group", "_slice", "_place"
+_GROUP, _SLICE, _PLACE = "_of_group", "_slice", "_place"
 
 Order = Sequence[Column | str]
 
@@ -38,6 +37,9 @@ class Running:
             return F.max_by(self.value, F.when(self.value.isNotNull(), F.col(_PLACE)))
         return self.aggregate(self.value)
 
+    def from_other_slices(self, summary: Column, slices: WindowSpec) -> Column:
+        return _add(self.over(summary, slices), -summary) if self.whole_group else self.over(summary, slices)
+
 
 def sum_before(value: Column) -> Running:
     """The sum over the group's earlier rows; 0 for its first row."""
@@ -66,22 +68,21 @@ class OrderedGroups:
     """Rows in groups, each in a total order. Build it with `of` or `in_spans`."""
 
     _rows: DataFrame
-    _keys: Sequence[str]
-    _order: Order
-    _is_sliced: bool
+    _border_groups: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order, split: bool = True) -> OrderedGroups:
-        """Slice by sampled ranges. Pass `split=False` only if every group is known to fit in a task."""
-        if not split:
-            return cls(rows, keys, order, False)
-        return cls(_range_slices(rows, keys, order), [_GROUP, _SLICE], [_PLACE], True)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
+        """Slice by sampled ranges. Only the first group of a slice can have begun in an earlier one."""
+        placed = {_GROUP: _group(keys), _SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+        in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        # The checkpoint fixes the sampled bounds for every reader.
+        sliced = checkpoint(in_order.withColumns(placed))
+        return cls(sliced, sliced.where(F.col(_PLACE) == _first_place()).select(_GROUP))
 
     @classmethod
     def in_spans(cls, rows: DataFrame, keys: Sequence[str], place: Column, span: int) -> OrderedGroups:
-        """Slice without sampling, where the order is a whole number that is unique within a group."""
-        rows = rows.withColumns({_GROUP: _group(keys), _SLICE: F.floor(place / span), _PLACE: place})
-        return cls(rows, [_GROUP, _SLICE], [_PLACE], True)
+        """Slice without sampling, where the order is a number of which a group has few in any `span`."""
+        return cls(rows.withColumns({_GROUP: _group(keys), _SLICE: F.floor(place / span), _PLACE: place}))
 
     @property
     def rows(self) -> DataFrame:
@@ -89,52 +90,35 @@ class OrderedGroups:
 
     def with_running(self, **figures: Running) -> OrderedGroups:
         """Add a column per figure. A later call can build on the columns of an earlier one."""
-        rows, carried = self._rows, dict.fromkeys(figures, F.lit(None))
-        if self._is_sliced:
-            names = {name: f"_carried_{name}" for name in figures}
-            slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
-            summaries = rows.groupBy(_GROUP, _SLICE).agg(*[f.per_slice().alias(n) for n, f in figures.items()])
-            carries = [figure.over(F.col(name), slices).alias(names[name]) for name, figure in figures.items()]
-            rows = rows.join(summaries.select(_GROUP, _SLICE, *carries), [_GROUP, _SLICE], "left")
-            carried = {name: F.col(names[name]) for name in figures}
-
-        window = Window.partitionBy(*self._keys).orderBy(*self._order)
-
-        def merged(name: str, figure: Running) -> Column:
-            if figure.whole_group and self._is_sliced:
-                return figure.merge(F.lit(None), carried[name])
-            return figure.merge(figure.over(figure.value, window), carried[name])
-
-        added = [merged(name, figure).alias(name) for name, figure in figures.items()]
+        in_slice = Window.partitionBy(_GROUP, _SLICE).orderBy(_PLACE)
+        added = [
+            figure.merge(figure.over(figure.value, in_slice), F.col(f"_carried_{name}")).alias(name)
+            for name, figure in figures.items()
+        ]
+        rows = self._rows.join(self._carried(figures), [_GROUP, _SLICE], "left")
         return replace(self, _rows=rows.select(*self._rows.columns, *added))
 
-
-def has_large_group(rows: DataFrame, keys: Order, limit: int | None = None) -> bool:
-    """Whether some group has more rows than one task should take. It costs one pass over the keys."""
-    limit = limit or rows_per_task(rows.sparkSession)
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+    def _carried(self, figures: dict[str, Running]) -> DataFrame:
+        """What other slices contribute. Ranges give two rows per partition at most, few enough to broadcast."""
+        rows, slices = self._rows, Window.partitionBy(_GROUP).orderBy(_SLICE)
+        if self._border_groups is not None:
+            rows = rows.join(F.broadcast(self._border_groups), _GROUP, "left_semi")
+        summaries = rows.groupBy(_GROUP, _SLICE).agg(*[f.per_slice().alias(name) for name, f in figures.items()])
+        carries = [f.from_other_slices(F.col(name), slices).alias(f"_carried_{name}") for name, f in figures.items()]
+        carried = summaries.select(_GROUP, _SLICE, *carries)
+        return carried if self._border_groups is None else F.broadcast(carried)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1; without keys, all rows. `order` must not leave ties."""
-    if keys and not has_large_group(rows, keys):
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
-    sliced = _range_slices(rows, keys, order)
-    earlier = F.sum("size").over(Window.partitionBy(_GROUP).orderBy(_SLICE)) - F.col("size")
-    shifts = (
-        sliced.groupBy(_GROUP, _SLICE)
-        .agg(F.count("*").alias("size"), F.min(_PLACE).alias("first"))
-        .select(_GROUP, _SLICE, (earlier - F.col("first") + 1).alias("_shift"))
-    )
-    # Without keys there is one row per shuffle partition, which is always small enough to broadcast.
-    numbered = sliced.join(shifts if keys else F.broadcast(shifts), [_GROUP, _SLICE], "left")
-    return numbered.select(*rows.columns, (F.col(_PLACE) + F.col("_shift")).alias(name))
+    counted = OrderedGroups.of(rows, keys, order).with_running(**{name: sum_before(F.lit(1))})
+    return counted.rows.withColumn(name, F.col(name) + 1)
 
 
 def top_rows(rows: DataFrame, order: Order, limit: int, keys: Sequence[str] = ()) -> DataFrame:
     """The first `limit` rows, overall or per group, numbered in `rank_no`.
 
-    Spark keeps only each task's best rows before it shuffles, so a hot group does no harm.
+    Up to a limit of its own, Spark keeps only each task's best rows before it shuffles, so a hot group does no harm.
     """
     if keys and limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         numbered = number_rows(rows, keys, order, "rank_no").where(F.col("rank_no") <= limit)
@@ -145,10 +129,9 @@ def top_rows(rows: DataFrame, order: Order, limit: int, keys: Sequence[str] = ()
     return rows.orderBy(*order).limit(limit).withColumn("rank_no", rank)
 
 
-def _range_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Sort into evenly filled partitions. The checkpoint fixes the sampled bounds for every reader."""
-    placed = {_GROUP: _group(keys), _SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
-    return checkpoint(rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order).withColumns(placed))
+def _first_place() -> Column:
+    """Spark's increasing ids hold the partition's number above 33 bits that count its rows."""
+    return F.shiftleft(F.col(_SLICE).cast("long"), 33)
 
 
 def _group(keys: Sequence[str]) -> Column:

@@ -67,7 +67,10 @@ _SAMPLE_TEXTS = {
     "error_message": ("error_message",),
 }
 _AGGREGATE_TEXTS = ("warehouse_zone", "item_category", "location_id")
-_AGGREGATE_COUNTS = ("total_transactions", "inbound_transactions", "outbound_transactions", "total_quantity")
+_AGGREGATE_COUNTS = (
+    *("total_transactions", "inbound_transactions", "outbound_transactions"),
+    *("total_quantity", "inbound_quantity", "outbound_quantity", "error_count", "anomaly_count"),
+)
 
 # Top-level keys that become a point's tags and fields.
 POINT_TAGS = (
@@ -159,12 +162,13 @@ def performance_rows(records: DataFrame) -> DataFrame:
 
 
 def aggregate_rows(records: DataFrame) -> DataFrame:
-    """Figures that a producer has aggregated itself; the rest of each record stays in `raw_data`."""
+    """Figures that a producer has aggregated itself, 0 where it gives none. The rest stays in `raw_data`."""
     return records.select(
         *POSITION,
         _record_time(field("timestamp")).alias("event_time"),
         *_copied(_AGGREGATE_TEXTS),
-        *[field(key).whole("bigint").alias(key) for key in _AGGREGATE_COUNTS],
+        *[F.coalesce(field(key).whole("bigint"), F.lit(0)).alias(key) for key in _AGGREGATE_COUNTS],
+        F.coalesce(field("success_rate").numeric, F.lit(0.0)).alias("success_rate"),
         F.col("payload").alias("raw_data"),
     ).select("*", _month("event_time"))
 
@@ -315,7 +319,7 @@ PERFORMANCE_METRICS = Target(
 INVENTORY_METRICS = Target(
     "warehouse",
     "inventory_metrics",
-    ("timestamp", *_AGGREGATE_TEXTS, *_AGGREGATE_COUNTS),
+    ("timestamp", "success_rate", *_AGGREGATE_TEXTS, *_AGGREGATE_COUNTS),
     aggregate_rows,
     sort_by=("event_time", "warehouse_zone", "item_category"),
     telltales=("aggregated",),

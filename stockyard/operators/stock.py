@@ -28,21 +28,22 @@ def with_reorder_check(items: DataFrame, stock_levels: DataFrame) -> DataFrame:
 
 
 def location_report(locations: DataFrame, stock_levels: DataFrame, items: DataFrame) -> DataFrame:
-    """Each location with its utilization and its stock as one list; `zone_listing` has a row per item."""
-    held = (
-        stock_levels.join(locations, "location_id", "left_semi")
-        .join(items.select("item_id", "item_name"), "item_id", "left")
-        .groupBy("location_id")
-        .agg(F.sort_array(F.collect_list(F.struct("item_id", "item_name", "quantity"))).alias("stock"))
-    )
-    return locations.join(held, "location_id", "left").select(
-        "location_id",
-        "warehouse_zone",
-        "location_type",
-        "capacity",
-        "current_utilization",
-        stats.percent(F.col("current_utilization"), F.col("capacity")).alias("utilization_percentage"),
-        F.coalesce("stock", F.array()).alias("stock"),
+    """Each location, by zone, with its utilization and its stock as one list; `zone_listing` has a row per item.
+
+    The narrow rows are put in order first, so a list is built once, where it stays, and never shuffled.
+    """
+    order, details = ("warehouse_zone", "location_id"), ("location_type", "capacity", "current_utilization")
+    named = stock_levels.join(items.select("item_id", "item_name"), "item_id", "left")
+    held = named.select("location_id", F.struct("item_id", "item_name", "quantity").alias("held"))
+    utilization = stats.percent(F.col("current_utilization"), F.col("capacity")).alias("utilization_percentage")
+    return (
+        locations.select(*order, *details)
+        .join(held, "location_id", "left")
+        .repartitionByRange(*order)
+        .groupBy(*order, *details)
+        .agg(F.sort_array(F.collect_list("held")).alias("stock"))
+        .select("location_id", "warehouse_zone", *details, utilization, "stock")
+        .orderBy(*order)
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,11 @@ from pyspark.sql import functions as F
 from stockyard.functions import clock, stats
 from stockyard.functions.classify import INBOUND_ACTIONS, OUTBOUND_ACTIONS, STOCK_ACTIONS
 from stockyard.functions.payload import field
-from stockyard.functions.text import non_empty
+from stockyard.functions.text import any_of, non_empty
 from stockyard.operators.events import POSITION, inventory_rows, once, parse_raw_data, size
 from stockyard.operators.joins import stack
 from stockyard.operators.ordering import OrderedGroups, group_sum, sum_before
 from stockyard.operators.shipments import delivery_days
-from stockyard.session import rows_per_task
 
 HOURLY_KEY = ("event_date", "hour_of_day", "warehouse_zone", "item_category", "location_id")
 ANOMALOUS_SCORE = 0.7
@@ -42,13 +42,8 @@ def transactions(raw_events: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def has_many_quantities(rows: DataFrame) -> bool:
-    """Whether a group's histogram of quantities could outgrow a task."""
-    return rows.select(F.approx_count_distinct("quantity")).first()[0] > rows_per_task(rows.sparkSession)
-
-
-def hourly_metrics(rows: DataFrame, split: bool) -> DataFrame:
-    """Metrics of `transactions` per hour, zone, category and location; `split` is `has_many_quantities`.
+def hourly_metrics(rows: DataFrame) -> DataFrame:
+    """Metrics of `transactions` per hour, zone, category and location.
 
     Rows are first merged per quantity, which shrinks a hot group to its histogram before the shuffle.
     The exact percentiles and the deviation are read from that histogram.
@@ -66,7 +61,7 @@ def hourly_metrics(rows: DataFrame, split: bool) -> DataFrame:
         F.sum(F.when(score > 0, score)).alias("score_sum"),
         F.max(F.when(score > 0, score)).alias("score_max"),
     )
-    ranked = OrderedGroups.of(histogram, HOURLY_KEY, [quantity], split).with_running(
+    ranked = OrderedGroups.of(histogram, HOURLY_KEY, [quantity]).with_running(
         rank=sum_before(rows_with), count=group_sum(rows_with), sum=group_sum(rows_with * quantity)
     )
     count = F.sum(rows_with)
@@ -92,21 +87,26 @@ def hourly_metrics(rows: DataFrame, split: bool) -> DataFrame:
     )
 
 
-def daily_summary(rows: DataFrame) -> DataFrame:
-    """`transactions` per day, zone and category. Each hour and location weighs the same in the success rate."""
-    hourly = rows.groupBy(*HOURLY_KEY).agg(
-        F.count("*").alias("transactions"),
-        stats.total(F.when(F.col("is_inbound"), F.col("quantity"))).alias("inbound"),
-        stats.total(F.when(F.col("is_outbound"), size())).alias("outbound"),
+def hourly_totals(rows: DataFrame) -> DataFrame:
+    """The columns of `hourly_metrics` that `daily_summary` needs, which take no ranking."""
+    return rows.groupBy(*HOURLY_KEY).agg(
+        F.count("*").alias("total_transactions"),
+        stats.total(F.when(F.col("is_inbound"), F.col("quantity"))).alias("inbound_quantity"),
+        stats.total(F.when(F.col("is_outbound"), size())).alias("outbound_quantity"),
         (F.count_if(~F.col("is_error")) / F.count("*")).alias("success_rate"),
-        F.count_if(F.col("anomaly_score") > ANOMALOUS_SCORE).alias("anomalies"),
+        F.count_if(F.col("anomaly_score") > ANOMALOUS_SCORE).alias("anomaly_count"),
     )
+
+
+def daily_summary(hourly: DataFrame) -> DataFrame:
+    """Hourly metrics per day, zone and category. Each of the `metric_rows` weighs the same in the success rate."""
     return hourly.groupBy("event_date", "warehouse_zone", "item_category").agg(
-        F.sum("transactions").alias("total_transactions"),
-        F.sum("inbound").alias("total_inbound"),
-        F.sum("outbound").alias("total_outbound"),
+        F.count("*").alias("metric_rows"),
+        F.sum("total_transactions").alias("total_transactions"),
+        F.sum("inbound_quantity").alias("total_inbound"),
+        F.sum("outbound_quantity").alias("total_outbound"),
         F.avg("success_rate").alias("avg_success_rate"),
-        F.sum("anomalies").alias("total_anomalies"),
+        F.sum("anomaly_count").alias("total_anomalies"),
     )
 
 
@@ -227,8 +227,14 @@ def period_reports(raw_events: DataFrame, orders: DataFrame, shipments: DataFram
 
 def monthly_archive(raw_events: DataFrame, months: Sequence[int] | None = None) -> DataFrame:
     """Each event once, with its `year_month`; optionally of some months only."""
-    rows = raw_events.withColumn("year_month", clock.year_month(clock.utc_date("event_time")))
-    return (rows if months is None else rows.where(F.col("year_month").isin(*months))).distinct()
+
+    def within(year_month: int) -> Column:
+        year, month = divmod(year_month, 100)
+        start, end = datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1)
+        return (F.col("event_time") >= clock.at(start)) & (F.col("event_time") < clock.at(end))
+
+    rows = raw_events if months is None else raw_events.where(any_of(map(within, months)))
+    return rows.distinct().withColumn("year_month", clock.year_month(clock.utc_date("event_time")))
 
 
 def archive_summary(archive: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from stockyard.functions import stats
 from stockyard.functions.payload import field
 from stockyard.operators.activity import EVENT_ORDER, STATISTICS_MINUTES, window_start
-from stockyard.operators.events import inventory_events, inventory_topic, parse_raw_data, size, value
-from stockyard.operators.ordering import OrderedGroups, group_sum, has_large_group, sum_before
+from stockyard.operators.events import inventory_events, parse_raw_data, size, value
+from stockyard.operators.ordering import OrderedGroups, group_sum, sum_before
 
 # How much each percentage weighs in the quality score.
 QUALITY_WEIGHTS = {"item_completeness": 0.3, "location_completeness": 0.2, "quantity_validity": 0.3}
@@ -27,7 +27,7 @@ def volume_statistics(raw_events: DataFrame, minutes: int = STATISTICS_MINUTES)
     rows = events.select(window_start(minutes), F.explode(scopes).alias("scope"), "amount", *EVENT_ORDER)
     keys = ["window_start", "scope"]
     return (
-        _ranked(rows, keys, _is_crowded(raw_events, minutes))
+        _ranked(rows, keys)
         .rows.groupBy(*keys)
         .agg(*_description("volume"), _trend(unit=1))
     )
@@ -36,7 +36,7 @@ def volume_statistics(raw_events: DataFrame, minutes: int = STATISTICS_MINUTES)
 def value_statistics(raw_events: DataFrame, minutes: int = STATISTICS_MINUTES, sigmas: float = 2.0) -> DataFrame:
     """The distribution and trend of non-zero values per window, and how many lie `sigmas` above the mean."""
     events = inventory_events(raw_events, "event_time", value().alias("amount")).where(F.col("amount") != 0)
-    ranked = _ranked(events.select(window_start(minutes), "*"), ["window_start"], _is_crowded(raw_events, minutes))
+    ranked = _ranked(events.select(window_start(minutes), "*"), ["window_start"])
     z_score = F.try_divide(_deviation(), F.sqrt(F.col("squares") / F.col("count")))
     high_count = stats.total(F.when(stats.exceeds(z_score, sigmas), F.col("events")))
     described = (
@@ -72,18 +72,14 @@ def quality_scores(raw_events: DataFrame, minutes: int = STATISTICS_MINUTES) ->
     return windows.withColumn("quality_score", score + (100 - F.col("anomaly_rate")) * ANOMALY_WEIGHT)
 
 
-def _is_crowded(raw_events: DataFrame, minutes: int) -> bool:
-    return has_large_group(inventory_topic(raw_events), [window_start(minutes)])
-
-
-def _ranked(rows: DataFrame, keys: list[str], split: bool) -> OrderedGroups:
+def _ranked(rows: DataFrame, keys: list[str]) -> OrderedGroups:
     """A histogram per group: each amount's `events`, their summed `positions` in time, and its `rank`."""
-    in_time = OrderedGroups.of(rows, keys, EVENT_ORDER, split).with_running(position=sum_before(F.lit(1)))
+    in_time = OrderedGroups.of(rows, keys, EVENT_ORDER).with_running(position=sum_before(F.lit(1)))
     histogram = in_time.rows.groupBy(*keys, "amount").agg(
         F.count("*").alias("events"), F.sum(stats.exact("position")).alias("positions")
     )
     events = F.col("events")
-    return OrderedGroups.of(histogram, keys, ["amount"], split).with_running(
+    return OrderedGroups.of(histogram, keys, ["amount"]).with_running(
         rank=sum_before(events), count=group_sum(events), sum=group_sum(events * F.col("amount"))
     )
 

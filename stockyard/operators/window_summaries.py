@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockyard.functions import clock, stats
 from stockyard.operators.activity import WINDOW_MINUTES
 from stockyard.operators.joins import lookup, stack
-from stockyard.operators.ordering import OrderedGroups, group_sum, min_before, sum_before
+from stockyard.operators.ordering import OrderedGroups, min_before, sum_before
 from stockyard.session import checkpoint
 
 _DISTINCT = {"unique_items": "item_id", "unique_locations": "location_id"}
@@ -90,7 +90,7 @@ def minute_snapshots(events: DataFrame, window_minutes: Sequence[int] = WINDOW_M
         F.struct(F.lit(n).alias("length"), F.col(f"until_{n}").alias("minute")) for n in window_minutes
     ]
     length = F.col("length")
-    changes, figures = [], {"later": sum_before(F.col("arrivals")), "everything": group_sum(F.col("arrivals"))}
+    changes, figures = [], {}
     for n in window_minutes:
         changes.append(F.min(F.when(length == n, F.col("first_time"))).alias(f"first_time_{n}"))
         figures[f"later_first_time_{n}"] = min_before(F.col(f"first_time_{n}"))
@@ -116,13 +116,19 @@ def minute_snapshots(events: DataFrame, window_minutes: Sequence[int] = WINDOW_M
     rows = walked.where(F.col("snapshot_time").isNotNull()).select(
         F.timestamp_seconds(minute * clock.MINUTE).alias("minute_start"),
         F.inline(F.array(*[summary(n) for n in window_minutes])),
-        (F.col("everything") - F.col("later")).alias("running_transactions"),
-    )
-    return rows.withColumn("total_value", stats.money(F.col("total_value"))).select(
-        *rows.columns[:-1],
-        (F.col("transaction_count") / F.col("window_minutes")).alias("transactions_per_minute"),
-        "running_transactions",
+        "arrivals",
     )
+    rate = F.col("transaction_count") / F.col("window_minutes")
+    return rows.withColumns({"total_value": stats.money(F.col("total_value")), "transactions_per_minute": rate})
+
+
+def with_running_transactions(snapshots: DataFrame) -> DataFrame:
+    """Replace the `arrivals` of each snapshot's own minute by the count of all events up to it."""
+    minutes = snapshots.select("minute_start", "arrivals").distinct()
+    in_order = OrderedGroups.in_spans(minutes, [], clock.epoch_units("minute_start", clock.MINUTE), _SPAN)
+    totals = in_order.with_running(earlier=sum_before(F.col("arrivals"))).rows
+    running = totals.selectExpr("minute_start", "earlier + arrivals AS running_transactions")
+    return snapshots.drop("arrivals").join(running, "minute_start")
 
 
 def _spans(events: DataFrame, snapshots: DataFrame, window_minutes: Sequence[int]) -> DataFrame:

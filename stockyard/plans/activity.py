@@ -59,15 +59,15 @@ def closed_window_counts_stream(
     *,
     output: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    input_ends: bool = True,
+    input_ends: bool | None = None,
 ) -> DataFrame:
     """Publish each five-minute count once, after a ten-minute allowance, and set later arrivals aside.
 
-    Pass `input_ends=False` if more input will follow, to leave the last windows open for it.
+    With an `output` folder the job can be resumed, so the last windows stay open until a run says `input_ends`.
     """
     windows = ClosedWindowCounts(Output(spark, output))
     windows.run(stream_table(spark, data_dir, "raw_events", files_per_batch))
-    if input_ends:
+    if input_ends or (input_ends is None and output is None):
         windows.close_all()
     return windows.counts()
 

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators import anomalies
+from stockyard.operators import anomalies, processed_events
 from stockyard.operators import inventory_messages as messages
 from stockyard.operators.events import TOPIC_POSITION
 from stockyard.session import checkpoint
 from stockyard.sources.inputs import FILES_PER_BATCH, read_table, read_tables, stream_table
 from stockyard.sources.outputs import Output
-from stockyard.streaming.consumer import InventoryConsumer
+from stockyard.streaming.consumer import InventoryConsumer, publish_processed
 
 
 def inventory_consumer_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Consume inventory messages: quarantine the bad, publish the rest enriched and scored, and raise alerts."""
-    lookups = read_tables(spark, data_dir, "item_catalog", "stock_levels", "storage_locations")
-    consumer = InventoryConsumer(Output(spark, output), *lookups)
-    return consumer.run(stream_table(spark, data_dir, "topic_messages", files_per_batch, spread=True)).select(
+    consumer = InventoryConsumer(Output(spark, output), partial(read_table, spark, data_dir))
+    return consumer.run(stream_table(spark, data_dir, "topic_messages", files_per_batch)).select(
         *TOPIC_POSITION,
         "item_id",
         "action",
@@ -42,15 +43,24 @@ def anomaly_alert_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Publish only the alerts: one keyed message, with its evidence, per anomalous inventory message."""
-    consumer = InventoryConsumer(Output(spark, output), *read_tables(spark, data_dir, "item_catalog", "stock_levels"))
-    events = consumer.run(stream_table(spark, data_dir, "topic_messages", files_per_batch, spread=True))
+    consumer = InventoryConsumer(Output(spark, output), partial(read_table, spark, data_dir), alerts_only=True)
+    events = consumer.run(stream_table(spark, data_dir, "topic_messages", files_per_batch))
     return anomalies.as_alerts(events.where("anomaly_detected"))
 
 
+def processed_event_stream(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Publish each accepted message once with all its fields, derived values and current item and location details."""
+    source = stream_table(spark, data_dir, "topic_messages", files_per_batch)
+    feed = publish_processed(source, partial(read_table, spark, data_dir), Output(spark, output))
+    return processed_events.described(feed)
+
+
 def inventory_message_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Accept or reject each inventory message, and quarantine the rejected ones with their reason."""
     is_rejected = F.col("reject_reason").isNotNull()
-    validated = messages.validate(read_table(spark, data_dir, "topic_messages", spread=True)).select(
+    validated = messages.validate(read_table(spark, data_dir, "topic_messages")).select(
         "topic",
         *TOPIC_POSITION,
         "reject_reason",
@@ -108,7 +118,7 @@ def inventory_risk_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitoring counters: messages by outcome and anomalies by type."""
-    log = read_table(spark, data_dir, "topic_messages", spread=True)
+    log = read_table(spark, data_dir, "topic_messages")
     items, stock_levels = read_tables(spark, data_dir, "item_catalog", "stock_levels")
     read = ("reject_reason", "item_id", "location_id", "action", "event_time", "quantity_abs", "total_value")
     checked = checkpoint(messages.normalize(messages.validate(log)).select(*TOPIC_POSITION, *read).distinct())
@@ -117,5 +127,5 @@ def consumer_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Accepted messages, each once. Parsing comes first so that the shuffle does not carry the payloads."""
-    sound = messages.accepted(messages.validate(read_table(spark, data_dir, "topic_messages", spread=True)))
+    sound = messages.accepted(messages.validate(read_table(spark, data_dir, "topic_messages")))
     return messages.normalize(sound).select(*TOPIC_POSITION, "item_id", *columns).distinct()

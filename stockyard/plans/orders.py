@@ -16,8 +16,9 @@ from stockyard.operators.listing import Filters, matching, sort_order
 from stockyard.operators.ordering import number_rows
 from stockyard.plans import DEFAULT_AS_OF
 from stockyard.session import checkpoint, concurrently
-from stockyard.sources.inputs import read_table, read_tables
+from stockyard.sources.inputs import FILES_PER_BATCH, read_table, read_tables, stream_table
 from stockyard.sources.outputs import Output
+from stockyard.streaming.orders import track_orders
 
 _NORMAL_PRIORITY = {"priority": "normal"}
 
@@ -64,8 +65,9 @@ def picking_allocation(
     """Create picking tasks for the orders in processing; write them, the updated orders and the shortages."""
     out = Output(spark, output)
     orders, stock_levels = read_tables(spark, data_dir, "customer_orders", "stock_levels")
-    short_lines = out.table("refused_orders").replace(allocation.shortages(orders, stock_levels))
-    allocated = allocation.allocate(orders, stock_levels, short_lines)
+    due = orders.where(F.col("status") == "processing")
+    short_lines = out.table("refused_orders").replace(allocation.shortages(due, stock_levels))
+    allocated = allocation.allocate(due.join(short_lines, "order_id", "left_anti"), stock_levels)
     tasks = out.table("picking_tasks").replace(allocated.withColumn("status", F.lit("pending")))
     out.table("customer_orders").replace(allocation.orders_after(orders, tasks, short_lines, as_of, user_name))
     return tasks.drop("status")
@@ -89,8 +91,8 @@ def picking_task_replay(spark: SparkSession, data_dir: str, *, output: str | Non
 
 
 def order_fulfilment_replay(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Run order, picking and stock requests as one history; write the orders and stock that it leaves."""
-    out, requests = Output(spark, output), ("order_requests", "movement_requests")
+    """Run intake, allocation, picking and stock requests as one history; write the orders and stock it leaves."""
+    out, requests = Output(spark, output), ("order_requests", "order_followups", "movement_requests")
     state = ("customer_orders", "stock_levels", "item_catalog", "storage_locations")
     result = fulfilment.replay(*read_tables(spark, data_dir, *requests, *state))
     history, *_ = concurrently(
@@ -102,6 +104,28 @@ def order_fulfilment_replay(spark: SparkSession, data_dir: str, *, output: str |
     return history
 
 
+def order_tracking_stream(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Follow order and shipment events and keep one row per order, with its latest status and its shipments."""
+    return track_orders(stream_table(spark, data_dir, "raw_events", files_per_batch), Output(spark, output))
+
+
+def order_line_listing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    order_id: str | None = None,
+    item_id: str | None = None,
+    sort: Sequence[str] = ("-total_price",),
+) -> DataFrame:
+    """The lines of all orders, or of one order or item, with name, price and picking progress, in a chosen order."""
+    lines = order_reports.lines(_orders(spark, data_dir)).where(matching({"order_id": order_id, "item_id": item_id}))
+    ranked = number_rows(lines, [], sort_order([*sort, "order_id", "item_id"]), "rank_no")
+    named = ranked.join(read_table(spark, data_dir, "item_catalog").select("item_id", "item_name"), "item_id", "left")
+    return named.select("order_id", "item_id", "rank_no", "item_name", *lines.columns[2:])
+
+
 def order_stock_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line against the stock on hand, and whether its whole order can be filled."""
     inputs = read_tables(spark, data_dir, "customer_orders", "stock_levels", "item_catalog")
@@ -163,10 +187,14 @@ def order_search(
     start: Moment | None = "2023-09-01T00:00:00Z",
     end: Moment | None = DEFAULT_AS_OF,
     sort: Sequence[str] = ("-total_value",),
+    overdue_only: bool = False,
+    as_of: Moment = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Orders by filters, creation range and words in their id, customer name or notes, in a chosen order."""
     details = ("customer_name", "status", "created_at", "total_value")
     is_hit = matching(filters) & has_all_terms(order_reports.SEARCH_FIELDS, search)
+    if overdue_only:
+        is_hit &= order_reports.is_open_and_overdue(as_of)
     found = _orders(spark, data_dir, start, end).where(is_hit)
     needed = dict.fromkeys(["order_id", *details, *[name.removeprefix("-") for name in sort]])
     ranked = number_rows(found.select(*needed), [], sort_order([*sort, "order_id"]), "rank_no")

@@ -205,3 +205,25 @@ SELECT carrier_code, priority, count(*) AS shipment_count, count(*) FILTER (stat
        sum(len([a FOR a IN delivery_attempts IF a.outcome <> 'successful']))::BIGINT AS failed_attempts,
        count(*) FILTER (actual_delivery_date > required_date) AS late_count, sum(shipping_cost) AS shipping_cost
 FROM shipments LEFT JOIN (SELECT order_id, required_date FROM customer_orders) USING (order_id) GROUP BY 1, 2"""
+
+ORDER_LINE_LISTING = f"""
+SELECT order_id, item_id,
+       row_number() OVER (ORDER BY quantity * unit_price::DECIMAL(21, 2) DESC, order_id, item_id) AS rank_no,
+       item_name, quantity, unit_price, quantity * unit_price::DECIMAL(21, 2) AS total_price, picked_quantity,
+       packed_quantity, picked_quantity >= quantity AS is_fully_picked, packed_quantity >= quantity AS is_fully_packed
+FROM {_LINES} LEFT JOIN item_catalog USING (item_id)"""
+
+ORDER_TRACKING_STREAM = """
+WITH events AS (
+    SELECT *, topic = 'orders' AS ordered, 1 = row_number() OVER (
+        PARTITION BY order_id, topic ORDER BY event_time DESC, partition_no DESC, offset_no DESC) AS latest
+    FROM raw_events WHERE order_id <> '' AND topic IN ('orders', 'shipments'))
+SELECT order_id, max(order_status) FILTER (ordered AND latest) AS order_status,
+       max(customer_id) FILTER (ordered AND latest) AS customer_id,
+       max(order_value) FILTER (ordered AND latest) AS order_value, max(event_time) FILTER (ordered) AS status_time,
+       min(event_time) FILTER (ordered) AS first_order_time,
+       min(event_time) FILTER (NOT ordered) AS first_shipment_time,
+       count(DISTINCT shipment_id) FILTER (NOT ordered AND shipment_id <> '') AS shipment_count,
+       max(carrier) FILTER (NOT ordered AND latest) AS carrier,
+       max(tracking_number) FILTER (NOT ordered AND latest) AS tracking_number
+FROM events GROUP BY order_id"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions import clock
@@ -102,7 +102,10 @@ def movement_history(
     """
     lookups = read_tables(spark, data_dir, "item_catalog", "storage_locations")
     wanted = matching(filters) & clock.date_within("requested_at", first_date, last_date)
-    listed = ledger.with_risk(_movements(spark, data_dir), *lookups).where(wanted & (F.col("risk_score") >= min_risk))
+    # Other items and later requests cannot change what is booked, so they need not be booked at all.
+    of_item = matching({"item_id": (filters or {}).get("item_id")})
+    booked = _movements(spark, data_dir, of_item & clock.date_within("requested_at", None, last_date))
+    listed = ledger.with_risk(booked, *lookups).where(wanted & (F.col("risk_score") >= min_risk))
     # Sorting samples its input first, which without the checkpoint would book everything twice.
     return checkpoint(listed).orderBy(F.desc("requested_at"), F.desc("request_id"), "leg")
 
@@ -174,8 +177,8 @@ def _bare(validated: DataFrame) -> DataFrame:
     return ledger.accepted(validated).drop(*_ANNOTATIONS)
 
 
-def _movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = _bare(_validated(spark, data_dir))
+def _movements(spark: SparkSession, data_dir: str, is_relevant: Column | str = "true") -> DataFrame:
+    requests = _bare(_validated(spark, data_dir)).where(is_relevant)
     return ledger.movements(ledger.replay(requests, read_table(spark, data_dir, "stock_levels")))
 
 

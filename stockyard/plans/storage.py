@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions import clock
-from stockyard.operators import retention, shaping, warehouse
+from stockyard.operators import metrics, retention, shaping, warehouse
 from stockyard.operators.events import POSITION
+from stockyard.operators.joins import stack
 from stockyard.plans import DEFAULT_AS_OF
 from stockyard.session import checkpoint, concurrently
 from stockyard.sources.inputs import FILES_PER_BATCH, read_table, stream_table
-from stockyard.sources.outputs import Output
+from stockyard.sources.outputs import Output, Table
 from stockyard.streaming.storage import Fanout, land_messages
 
 
@@ -29,7 +30,7 @@ def storage_fanout_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Deliver each record to the time-series, search and warehouse tables that its content calls for."""
-    source = stream_table(spark, data_dir, "topic_messages", files_per_batch, spread=True)
+    source = stream_table(spark, data_dir, "topic_messages", files_per_batch)
     return Fanout(Output(spark, output)).run(source)
 
 
@@ -54,23 +55,24 @@ def aggregated_records_load(spark: SparkSession, data_dir: str, *, output: str |
 
 
 def metric_points_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load metric records as tagged points, a row per field, and report those whose time is unreadable."""
-    out, target = Output(spark, output), shaping.POINTS
-    points = checkpoint(
-        shaping.points(target.records(read_table(spark, data_dir, "topic_messages", spread=True))).distinct()
-    )
-    series = out.monthly_table(target.name, key=POSITION, sort_by=target.sort_by, rebalance=True)
-    concurrently(
-        spark,
-        lambda: series.insert_missing(shaping.point_fields(points)),
-        lambda: out.table("dropped_records", key=POSITION).insert_missing(shaping.untimed_points(points)),
-    )
-    return series.read().drop("year_month")
+    """Load metric records as tagged points, a row per field, into a store that the metric jobs can read."""
+    store, non_numeric = _load_points(spark, data_dir, Output(spark, output))
+    columns = (*POSITION, "measurement", "point_time", "tags", "field_name", "field_value")
+    return store.read().where(F.isnotnull("topic")).select(*columns).union(non_numeric.read().select(*columns))
+
+
+def metric_store_downsample(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every_seconds: int = clock.HOUR
+) -> DataFrame:
+    """Add metric messages to a copy of the time-series store, and downsample every series of that store."""
+    stored = metrics.with_tag_list(read_table(spark, data_dir, "metric_points").distinct())
+    store, _ = _load_points(spark, data_dir, Output(spark, output), stored)
+    return metrics.downsample_series(store.read(), every_seconds)
 
 
 def log_index_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge log, alert and audit records into a copy of the search indices; an id's last write wins."""
-    log = read_table(spark, data_dir, "topic_messages", spread=True)
+    log = read_table(spark, data_dir, "topic_messages")
     indices = Output(spark, output).table("log_documents", key=shaping.DOCUMENT_KEY, partition_by=["index_name"])
     indices.seed(shaping.stored_documents(read_table(spark, data_dir, "log_documents")))
     indices.upsert(shaping.newer_documents(shaping.documents(shaping.SEARCH.records(log)), indices.read()))
@@ -104,12 +106,13 @@ def log_retention_purge(
         documents = read_table(spark, data_dir, "log_documents")
     midnight = clock.instant(as_of).replace(hour=0, minute=0, second=0, microsecond=0)
     policy = retention.Retention("logged_at", {"logs": days}, "index_name")
-    kept, _ = concurrently(
-        spark,
-        lambda: indices.replace(retention.kept_rows(documents, policy, midnight)),
-        lambda: out.table("purge_report").replace(retention.expiry_report(documents, policy, midnight)),
-    )
-    return kept.select("index_name", "doc_id", "logged_at", "level", "message")
+    with out.together():
+        concurrently(
+            spark,
+            lambda: indices.overwrite(retention.kept_rows(documents, policy, midnight)),
+            lambda: out.table("purge_report").overwrite(retention.expiry_report(documents, policy, midnight)),
+        )
+    return indices.read().select("index_name", "doc_id", "logged_at", "level", "message")
 
 
 def store_retention_sweep(
@@ -124,10 +127,12 @@ def store_retention_sweep(
     out, writes, reports = Output(spark, output), [], []
     for name, policy in retention.configured(days).items():
         rows = read_table(spark, data_dir, name)
-        writes.append(partial(out.table(name).replace, retention.kept_rows(rows, policy, as_of)))
+        writes.append(partial(out.table(name).overwrite, retention.kept_rows(rows, policy, as_of)))
         reports.append(retention.expiry_report(rows, policy, as_of).select(F.lit(name).alias("table_name"), "*"))
-    concurrently(spark, *writes)
-    return reduce(DataFrame.unionByName, reports)
+    # The report is taken before the tables change, in case they are the ones being read.
+    with out.together():
+        report, *_ = concurrently(spark, lambda: checkpoint(stack(*reports)), *writes)
+    return report
 
 
 def raw_events_monthly_archive(
@@ -144,7 +149,35 @@ def raw_events_monthly_archive(
 
 def _load(spark: SparkSession, data_dir: str, target: shaping.Target, output: str | None) -> DataFrame:
     """Add the target's records that its table lacks, stamped with the load time, and return the table."""
-    table = Output(spark, output).monthly_table(target.name, key=POSITION, sort_by=target.sort_by, rebalance=True)
-    rows = target.shape(target.records(read_table(spark, data_dir, "topic_messages", spread=True))).distinct()
-    table.insert_missing(rows.withColumn("loaded_at", F.current_timestamp()))
+    table = Output(spark, output).monthly_table(target.name, key=POSITION, sort_by=target.sort_by)
+    rows = target.shape(target.records(read_table(spark, data_dir, "topic_messages")))
+    # One shuffle brings copies together and gives each task few months to write, however busy a month is.
+    stretches = rows.withColumn("stretch", F.shiftright("offset_no", 16))
+    distinct = stretches.repartition("year_month", "topic", "partition_no", "stretch").distinct().drop("stretch")
+    table.insert_missing(distinct.withColumn("loaded_at", F.current_timestamp()))
     return table.read().drop("loaded_at")
+
+
+def _load_points(
+    spark: SparkSession, data_dir: str, out: Output, first_points: DataFrame | None = None
+) -> tuple[Table, Table]:
+    """The store, which starts with `first_points`, and the fields that it cannot take because they are no numbers.
+
+    Records whose time is unreadable are reported in `dropped_records`.
+    """
+    target = shaping.POINTS
+    points = checkpoint(shaping.points(target.records(read_table(spark, data_dir, "topic_messages"))).distinct())
+    fields, is_number = shaping.point_fields(points).drop("year_month"), F.isnotnull("field_value")
+    month = {"year_month": clock.year_month(clock.utc_date("point_time"))}
+    store = out.table("metric_points", key=POSITION, derived=month, sort_by=target.sort_by, rebalance=True)
+    non_numeric = out.table("non_numeric_fields", key=POSITION)
+    loaded = metrics.with_tag_columns(fields.where(is_number), "metrics")
+    if first_points is not None and not store.exists():
+        loaded = stack(loaded, first_points)
+    concurrently(
+        spark,
+        lambda: store.insert_missing(loaded),
+        lambda: non_numeric.insert_missing(fields.where(~is_number)),
+        lambda: out.table("dropped_records", key=POSITION).insert_missing(shaping.untimed_points(points)),
+    )
+    return store, non_numeric

@@ -107,14 +107,15 @@ SELECT topic, partition_no, offset_no, {_record_time()} AS event_time, {_first("
        {_whole("status_code", "INT")} AS status_code, {_first("error_message")}
 FROM routed WHERE target = 'performance_metrics'"""
 
+_AGGREGATED_COUNTS = """total_transactions inbound_transactions outbound_transactions total_quantity inbound_quantity
+    outbound_quantity error_count anomaly_count""".split()
+
 AGGREGATED_RECORDS_LOAD = f"""
 WITH {_ROUTED}
 SELECT topic, partition_no, offset_no, {_record_time()} AS event_time,
        {_copied("warehouse_zone", "item_category", "location_id")},
-       {_whole("total_transactions", "BIGINT")} AS total_transactions,
-       {_whole("inbound_transactions", "BIGINT")} AS inbound_transactions,
-       {_whole("outbound_transactions", "BIGINT")} AS outbound_transactions,
-       {_whole("total_quantity", "BIGINT")} AS total_quantity, payload AS raw_data
+       {", ".join(f"coalesce({_whole(key, 'BIGINT')}, 0) AS {key}" for key in _AGGREGATED_COUNTS)},
+       coalesce({numeric("success_rate")}, 0) AS success_rate, payload AS raw_data
 FROM routed WHERE target = 'inventory_metrics'"""
 
 _TAG_KEYS = """['event_type', 'topic', 'source', 'warehouse_zone', 'location_id', 'item_category', 'action',
@@ -176,3 +177,17 @@ RAW_EVENTS_MONTHLY_ARCHIVE = """
 SELECT (year(event_time) * 100 + month(event_time))::INT AS year_month, event_type, count(*) AS row_count,
        sum(quantity)::BIGINT AS total_quantity, min(event_time) AS first_time, max(event_time) AS last_time
 FROM (SELECT DISTINCT * FROM raw_events) GROUP BY ALL"""
+
+METRIC_STORE_DOWNSAMPLE = f"""
+WITH store AS (
+    SELECT bucket_name, measurement, field_name, point_time, field_value,
+           ['source=' || source, 'node=' || node, 'warehouse_zone=' || warehouse_zone, 'severity=' || severity] AS tags
+    FROM (SELECT DISTINCT * FROM metric_points)
+    UNION ALL
+    SELECT 'metrics', measurement, field_name, point_time, field_value, tags
+    FROM ({METRIC_POINTS_LOAD}) WHERE field_value IS NOT NULL)
+SELECT bucket_name, measurement, field_name,
+       coalesce(array_to_string(list_sort([tag FOR tag IN tags IF tag IS NOT NULL]), ','), '') AS series,
+       date_trunc('hour', point_time) + INTERVAL 1 HOUR AS window_end, count(*) AS point_count,
+       sum(field_value) AS sum_value, avg(field_value) AS mean_value, max(field_value) AS max_value
+FROM store GROUP BY ALL"""

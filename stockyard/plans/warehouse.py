@@ -15,9 +15,10 @@ from stockyard.functions.clock import Moment
 from stockyard.operators import dashboards, warehouse
 from stockyard.operators.events import inventory_rows
 from stockyard.plans import DEFAULT_AS_OF
+from stockyard.session import checkpoint
 from stockyard.sources.inputs import FILES_PER_BATCH, read_table, read_tables, run_select, stream_table
-from stockyard.sources.outputs import Output, Table
-from stockyard.streaming import aggregates
+from stockyard.sources.outputs import Output
+from stockyard.streaming import warehouse as streams
 
 MONTHLY_USER_ACTIVITY = """
 SELECT user_id,
@@ -32,8 +33,7 @@ GROUP BY ALL
 
 def hourly_inventory_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build the table of inventory metrics per hour, zone, category and location."""
-    split = warehouse.has_many_quantities(read_table(spark, data_dir, "raw_events"))
-    metrics = warehouse.hourly_metrics(warehouse.transactions(_events_to_parse(spark, data_dir)), split)
+    metrics = warehouse.hourly_metrics(warehouse.transactions(read_table(spark, data_dir, "raw_events")))
     return _replace_months(Output(spark, output), "hourly_metrics", metrics, warehouse.HOURLY_KEY)
 
 
@@ -41,16 +41,25 @@ def hourly_inventory_metrics_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the hourly metrics current as events arrive, counting a redelivered event once."""
-    source = stream_table(spark, data_dir, "raw_events", files_per_batch, spread=True)
-    return aggregates.hourly_metrics(source, Output(spark, output))
+    source = stream_table(spark, data_dir, "raw_events", files_per_batch)
+    return streams.hourly_metrics(source, Output(spark, output))
+
+
+def warehouse_ingest_stream(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream messages into a copy of the event history, keep its hourly metrics current, and sum them up by day."""
+    source = stream_table(spark, data_dir, "topic_messages", files_per_batch)
+    metrics = streams.ingest(source, read_table(spark, data_dir, "raw_events"), Output(spark, output))
+    return warehouse.daily_summary(metrics)
 
 
 def daily_inventory_summary(
     spark: SparkSession, data_dir: str, *, first_date: date | str | None = None, last_date: date | str | None = None
 ) -> DataFrame:
     """The hourly metrics rolled up to days by zone and category."""
-    raw_events = _events_to_parse(spark, data_dir).where(clock.date_within("event_time", first_date, last_date))
-    return warehouse.daily_summary(warehouse.transactions(raw_events))
+    events = read_table(spark, data_dir, "raw_events").where(clock.date_within("event_time", first_date, last_date))
+    return warehouse.daily_summary(warehouse.hourly_totals(warehouse.transactions(events))).drop("metric_rows")
 
 
 def daily_zone_kpis(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -63,7 +72,7 @@ def period_performance_reports(spark: SparkSession, data_dir: str, *, output: st
     """Bring the daily, weekly, monthly and quarterly reports on movements, orders and shipments up to date."""
     reports = Output(spark, output).table("performance_reports", key=["report_type", "period_start"])
     orders, shipments = read_tables(spark, data_dir, "customer_orders", "shipments")
-    reports.upsert(warehouse.period_reports(_events_to_parse(spark, data_dir), orders, shipments))
+    reports.upsert(warehouse.period_reports(read_table(spark, data_dir, "raw_events"), orders, shipments))
     return reports.read()
 
 
@@ -79,9 +88,9 @@ def adhoc_sql_json_rows(
 
     `tables` makes output tables of other jobs available too, by name and folder.
     """
-    for name, path in (tables or {}).items():
-        Table(spark, path).read().createOrReplaceTempView(name)
-    return Output(spark, output).table("result", file_format="json").replace(run_select(spark, data_dir, statement))
+    result = checkpoint(run_select(spark, data_dir, statement, tables or {}))
+    Output(spark, output).table("result", file_format="json").overwrite(result)
+    return result
 
 
 def zone_quantity_last_day(spark: SparkSession, data_dir: str, *, as_of: Moment = DEFAULT_AS_OF) -> DataFrame:
@@ -137,11 +146,7 @@ def approx_quantity_percentiles(
 
 def processing_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative histogram of message processing times per topic."""
-    return dashboards.latency_histogram(_events_to_parse(spark, data_dir))
-
-
-def _events_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_events", spread=True)
+    return dashboards.latency_histogram(read_table(spark, data_dir, "raw_events"))
 
 
 def _rows(spark: SparkSession, data_dir: str, start: Moment | None, end: Moment | None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The warehouse tables and dashboard panels in DuckDB SQL."""
 
 from stockyard.plans.common_sql import AS_OF, INVENTORY_ROWS, cents, json_object, number, numeric, text, whole_days
+from stockyard.plans.storage_sql import AGGREGATED_RECORDS_LOAD, RAW_EVENTS_LOAD
 
 _DISTINCT_EVENTS = f"(SELECT *, {json_object('raw_data')} AS doc FROM (SELECT DISTINCT * FROM raw_events))"
 _OUTBOUND = "action IN ('stock_out', 'picked', 'shipped')"
@@ -36,6 +37,19 @@ SELECT event_date, warehouse_zone, item_category, sum(total_transactions)::BIGIN
        avg(success_rate) AS avg_success_rate, sum(anomaly_count)::BIGINT AS total_anomalies
 FROM ({HOURLY_INVENTORY_METRICS}) GROUP BY ALL"""
 
+_STORED_AND_LOADED = f"""(
+    SELECT *, {json_object("raw_data")} AS doc
+    FROM (SELECT DISTINCT * FROM raw_events UNION ALL BY NAME FROM ({RAW_EVENTS_LOAD})))"""
+
+WAREHOUSE_INGEST_STREAM = f"""
+SELECT event_date, warehouse_zone, item_category, count(*) AS metric_rows,
+       sum(total_transactions)::BIGINT AS total_transactions, sum(inbound_quantity)::BIGINT AS total_inbound,
+       sum(outbound_quantity)::BIGINT AS total_outbound, avg(success_rate) AS avg_success_rate,
+       sum(anomaly_count)::BIGINT AS total_anomalies
+FROM (FROM ({_hourly_metrics(_STORED_AND_LOADED)})
+      UNION ALL BY NAME SELECT *, event_time::DATE AS event_date FROM ({AGGREGATED_RECORDS_LOAD}))
+GROUP BY ALL"""
+
 DAILY_ZONE_KPIS = f"""
 WITH marked AS (
     SELECT *, event_time::DATE AS event_date, event_type = 'inventory' AS moved, abs(quantity::BIGINT) AS size,

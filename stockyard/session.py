@@ -33,6 +33,11 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A micro-batch generates more classes than the default cache holds, and would compile them every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every message's position. This store keeps that off the heap and writes only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -57,7 +62,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stockyard-"))
+    context.setCheckpointDir(folder := tempfile.mkdtemp(prefix="stockyard-"))
+    files.remove_on_exit(spark, folder)
     return context.getCheckpointDir()
 
 
@@ -99,15 +105,22 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """The written table makes the shuffle files behind it useless, so Spark may release them at once."""
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLE_FILES)
-    spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
-    try:
+    with setting(spark, _RELEASE_SHUFFLE_FILES, "true"):
         rows.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All of them finish before any error is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    file_system, path = _resolve(spark, f"{folder}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    """The matching paths, relative to the folder."""
+    file_system, path = _resolve(spark, f"{as_pattern(folder)}/{pattern}")
+    found = [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    return ["/".join(location.split("/")[-pattern.count("/") - 1 :]) for location in found]
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
+def as_pattern(location: str) -> str:
+    """A pattern that matches only this location."""
+    return re.sub(r"[][{}*?]", r"\\\g<0>", location)
 
 
-def size_of_file(spark: SparkSession, location: str) -> int | None:
-    """None for a folder."""
+def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
-    status = file_system.getFileStatus(path)
-    return status.getLen() if status.isFile() else None
+    return file_system.exists(path)
 
 
 def read_text(spark: SparkSession, file: str) -> str:
@@ -35,28 +38,46 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a file that appears whole or not at all."""
-    file_system, path = _resolve(spark, file)
-    _, draft = _resolve(spark, f"{file.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = f"{file.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, draft)
+    stream = file_system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, path):
-        raise OSError(f"Could not create {file}")
+    rename(spark, draft, file)
 
 
-def remove(spark: SparkSession, scratch_folder: str) -> None:
-    file_system, path = _resolve(spark, scratch_folder)
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path at which there is nothing yet."""
+    file_system, old = _resolve(spark, source)
+    _, new = _resolve(spark, target)
+    if file_system.exists(new) or not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Only for what the caller has made itself in this run."""
+    file_system, path = _resolve(spark, own_folder)
     file_system.delete(path, True)
 
 
-def remove_on_exit(spark: SparkSession, scratch_folder: str) -> None:
-    file_system, path = _resolve(spark, scratch_folder)
+def remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = _resolve(spark, own_folder)
     file_system.deleteOnExit(path)
 
 
 def _resolve(spark: SparkSession, location: str):
-    context = spark.sparkContext
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+    path_class, configuration = _hadoop(spark.sparkContext)
+    path = path_class(location)
+    return path.getFileSystem(configuration), path
+
+
+@cache
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

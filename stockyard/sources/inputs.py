@@ -7,15 +7,20 @@ A table is `NAME.parquet`, a file or a folder of files, or else the output table
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from contextlib import suppress
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockyard.sources import files
-from stockyard.sources.outputs import Table
 
 FILES_PER_BATCH = 1000
-_SMALL_FILE_BYTES = 16 * 1024 * 1024
+
+# Quoted text and comments, in which a semicolon ends nothing, or a semicolon.
+_SQL_TOKEN = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|;""", re.DOTALL)
+_SQL_TAIL = re.compile(r"(?:[\s;]|--[^\n]*|/\*.*?\*/)*+", re.DOTALL)
 
 SCHEMAS = {
     "topic_messages": """
@@ -59,6 +64,9 @@ SCHEMAS = {
         new_status string, task_id string, assigned_to string, quantity_picked int, customer_id string,
         priority string, required_date timestamp,
         request_lines array<struct<item_id: string, quantity: int, unit_price: decimal(10,2)>>""",
+    "order_followups": """
+        request_id bigint, requested_at timestamp, kind string, user_name string, create_request_id bigint,
+        order_id string, new_status string, item_id string, pick_no int, assigned_to string, quantity_picked int""",
     "shipments": """
         shipment_id string, order_id string, carrier_code string, carrier_name string,
         tracking_url_template string, tracking_number string, status string, priority string,
@@ -80,48 +88,54 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Pass `spread` for messages or events whose JSON is about to be parsed, see `_spread`."""
-    path = _locate(spark, data_dir, f"{name}.parquet", f"{name}/_versions")
-    if not path.endswith(".parquet"):
-        return Table(spark, path.removesuffix("/_versions")).read().to(StructType.fromDDL(SCHEMAS[name]))
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread(rows, path) if spread else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _in_declared_order(spark.read.schema(SCHEMAS[name]).parquet(_locate(spark, data_dir, name)), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH, spread: bool = False
-) -> DataFrame:
-    """`NAME.parquet` as a stream of its files, oldest first, including files that are added later."""
-    path = _locate(spark, data_dir, f"{name}.parquet")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The table as a stream of its files, oldest first, including files that are added later."""
+    path = _locate(spark, data_dir, name)
+    # The reader reports the columns of a partitioned folder that the declared schema lacks; a stream must know them.
+    schema = spark.read.schema(SCHEMAS[name]).parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless the path is a pattern; the braces make it one.
-    rows = reader.parquet(path.removesuffix("parquet") + "{parquet}")
-    return _spread(rows, path) if spread else rows
+    return _in_declared_order(reader.parquet(re.sub(r"\.parquet$", ".{parquet}", path)), name)
+
 
+def run_select(spark: SparkSession, data_dir: str, statement: str, more_tables: Mapping[str, str]) -> DataFrame:
+    """Run a query over the input tables and these Parquet folders. It runs as a subquery, so commands do not parse.
 
-def run_select(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """Run a query over the input tables it names. It runs as a subquery, so commands do not parse."""
+    A column name that occurs again gets a number: item_id, item_id_2, and so on.
+    """
     for name in SCHEMAS.keys() & set(re.findall(r"\w+", statement.lower())):
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    return spark.sql(f"SELECT * FROM (\n{statement.strip().removesuffix(';')}\n)")
+        # The word may be a column or stand in a comment. If it does name a missing table, Spark says so.
+        with suppress(FileNotFoundError):
+            spark.catalog.dropTempView(name)
+            read_table(spark, data_dir, name).createTempView(name)
+    for name, path in more_tables.items():
+        spark.read.parquet(path).createOrReplaceTempView(name)
+    semicolons = (token.start() for token in _SQL_TOKEN.finditer(statement) if token[0] == ";")
+    end = next((place for place in semicolons if _SQL_TAIL.fullmatch(statement, place)), len(statement))
+    result, names = spark.sql(f"SELECT * FROM (\n{statement[:end]}\n)"), {}
+    for name in result.columns:
+        numbered = (f"{name}_{number}" for number in count(2))
+        free = next(candidate for candidate in chain([name], numbered) if candidate.lower() not in names)
+        names[free.lower()] = free
+    return result.toDF(*names.values())
+
+
+def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    for folder in str(data_dir).split(","):
+        for path in (f"{folder}/{name}.parquet", f"{folder}/{name}"):
+            if files.exists(spark, path):
+                return path
+    raise FileNotFoundError(f"There is no {name}.parquet in {data_dir}")
 
 
-def _locate(spark: SparkSession, data_dir: str, *names: str) -> str:
-    for folder in str(data_dir).split(","):
-        for name in names:
-            if files.exists(spark, f"{folder}/{name}"):
-                return f"{folder}/{name}"
-    raise FileNotFoundError(f"There is no {names[0]} in {data_dir}")
-
-
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    """One small file is read by one task. Shuffling it costs far less than letting that task parse it alone."""
-    size = files.size_of_file(rows.sparkSession, path)
-    if size is None or size > _SMALL_FILE_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def _in_declared_order(rows: DataFrame, name: str) -> DataFrame:
+    """Spark puts partition columns last, and adds those that are not declared."""
+    return rows.selectExpr(*StructType.fromDDL(SCHEMAS[name]).names)

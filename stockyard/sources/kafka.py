@@ -42,11 +42,6 @@ def as_messages(records: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
-def as_records(messages: DataFrame) -> DataFrame:
-    """Rows of a text `key` and a struct `value` as the Kafka sink wants them."""
-    return messages.select("key", F.to_json("value", {"timeZone": "UTC"}).alias("value"))
-
-
 @dataclass(frozen=True)
 class TopicPublisher:
     """Sends each of a stream's feeds to the topic that `topics` names for it, at least once."""
@@ -54,6 +49,6 @@ class TopicPublisher:
     servers: str
     topics: Mapping[str, str]
 
-    def __call__(self, feed: str, messages: DataFrame, batch_no: int) -> None:
+    def __call__(self, feed: str, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topics[feed]}
-        as_records(messages).write.format("kafka").options(**options).save()
+        messages.select("key", "value").write.format("kafka").options(**options).save()

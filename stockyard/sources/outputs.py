@@ -1,31 +1,29 @@
-"""Output tables that can be written again, by a rerun or a replayed batch, without harm.
+"""Output tables: ordinary, optionally partitioned folders of Parquet, JSON or CSV that hold only current rows.
 
-Overwriting plain files is not atomic, and a job cannot overwrite a table that it is still reading. So
-nothing is ever overwritten or deleted. Each write appends a `table_version=...` partition and then leaves a
-marker in `_versions/`. Readers see marked versions only, so a write that dies halfway is invisible.
+Like Spark's own partition overwrite, a write is staged beside the table and then moved into place. It differs in
+two ways. Several writes can take effect together, which lets a stream repeat a batch after a failure. And files
+that an earlier run wrote are never deleted: they move to `_superseded`, which may be emptied at any time.
 
-    hourly_metrics/year_month=202401/table_version=0000000007-0000-partitions-5e1c09aa/part-....parquet
-    hourly_metrics/_versions/0000000007-0000-partitions-5e1c09aa
-
-A table has one writer at a time.
+An output folder has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockyard.session import local_rows, shared_folder
+from stockyard.session import checkpoint, local_rows, new_folder
 from stockyard.sources import files
 
-_VERSION, _DELETED = "table_version", "_deleted"
+# Files alone cannot tell the columns of a table without rows, or the types of partition columns.
+_SCHEMA_FILE = "_schema"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -42,180 +40,192 @@ _FORMAT_OPTIONS = {
     },
 }
 
+# A staged path and the path that it is to take, both relative to the output folder.
+Move = tuple[str, str]
+
+
+class Output:
+    """The folder that holds one job's tables; a new one in the shared folder unless a path is given."""
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self.spark, self.path = spark, str(path or new_folder(spark, "output"))
+        self._waiting: list[Move] | None = None
+        self._made_here: set[str] = set()
+        for interrupted in files.glob(spark, self.path, "_staging/*/moves"):
+            self._move(json.loads(files.read_text(spark, f"{self.path}/{interrupted}")))
 
-class _Version(NamedTuple):
-    """`revision` counts the compactions since write `number`; `attempt` keeps a retry apart from what failed."""
+    def table(self, name: str, **layout) -> Table:
+        return Table(self, name, **layout)
 
-    number: int
-    revision: int
-    mode: str
-    attempt: str
+    def monthly_table(self, name: str, **layout) -> Table:
+        """A table partitioned by its column `year_month`."""
+        return self.table(name, partition_by=["year_month"], **layout)
 
-    def __str__(self) -> str:
-        return f"{self.number:010d}-{self.revision:04d}-{self.mode}-{self.attempt}"
+    def note(self, name: str) -> str | None:
+        file = f"{self.path}/_notes/{name}"
+        return files.read_text(self.spark, file) if files.exists(self.spark, file) else None
+
+    def set_note(self, name: str, text: str) -> None:
+        """Keep a small fact, such as a stream's last batch, beside the tables."""
+        staged = f"{self.new_stage()}/{name}"
+        files.write_text(self.spark, f"{self.path}/{staged}", text)
+        self.publish([(staged, f"_notes/{name}")])
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """The block's writes, one per table at most, all take effect at its end. Until then reads see old rows."""
+        self._waiting = moves = []
+        try:
+            yield
+        finally:
+            self._waiting = None
+        self.publish(moves)
+
+    def new_stage(self) -> str:
+        return f"_staging/{uuid.uuid4().hex}"
+
+    def publish(self, moves: list[Move]) -> bool:
+        """Whether the moves are done already. They are recorded first, so that the next run can finish them."""
+        if self._waiting is not None:
+            self._waiting.extend(moves)
+            return False
+        record = self.new_stage()
+        files.write_text(self.spark, f"{self.path}/{record}/moves", json.dumps(moves))
+        self._move(moves)
+        self._made_here.update(target for _, target in moves if "/part-" not in target)
+        for stage in {record, *["/".join(staged.split("/")[:2]) for staged, _ in moves]}:
+            files.remove(self.spark, f"{self.path}/{stage}")
+        return True
+
+    def _move(self, moves: Iterable[Move]) -> None:
+        spark, folder = self.spark, self.path
+        for staged, target in moves:
+            if not files.exists(spark, f"{folder}/{staged}"):
+                continue
+            if files.exists(spark, f"{folder}/{target}"):
+                is_own, stage = self._made_here & {target, target.partition("/")[0]}, staged.split("/")[1]
+                aside = f"_staging/{stage}/replaced" if is_own else f"_superseded/{stage}"
+                files.rename(spark, f"{folder}/{target}", f"{folder}/{aside}/{target}")
+            files.rename(spark, f"{folder}/{staged}", f"{folder}/{target}")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of versions. To read one, `Table(spark, path).read()` is enough.
+    """A table of an output folder, and how it is laid out.
 
-    The write methods return the rows they wrote, read back from the files. A stream passes its batch
-    number as `version`; writing a version that already exists does nothing. With `rebalance`, rows are
-    shuffled by partition first, so that tasks do not each write a small file to every partition. With
-    `compact_after`, upserts compact the table whenever it has that many versions.
+    `derived` adds whole-number partition columns that are computed on writing and left out on reading. With
+    `rebalance`, rows are shuffled by partition first, so that tasks do not each write to every partition.
+    Methods that look rows up open only the partitions concerned, whose values must be numbers or plain words.
     """
 
-    spark: SparkSession
-    path: str
+    output: Output
+    name: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    derived: Mapping[str, Column] = field(default_factory=dict)
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
     rebalance: bool = False
-    compact_after: int | None = None
-
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        return self._write(rows, "append", version)
-
-    def insert_missing(self, rows: DataFrame) -> DataFrame:
-        """Append the rows whose key the table does not hold yet."""
-        stored = self.read()
-        missing = rows if stored is None else rows.join(stored, [*self.key], "left_anti")
-        return self.append(missing.select(*rows.columns))
-
-    def upsert(self, rows: DataFrame, version: int | None = None, instead_of: DataFrame | None = None) -> DataFrame:
-        """Replace or insert rows by key. Keys that `instead_of` has and `rows` lacks are deleted."""
-        changes = rows.withColumn(_DELETED, F.lit(False))
-        if instead_of is not None:
-            everything = changes.join(instead_of.select(*self.key).distinct(), [*self.key], "full")
-            changes = everything.select(*changes.columns).fillna({_DELETED: True})
-        written = self._write(changes, "upsert", version)
-        if self.compact_after and len(self._current()) >= self.compact_after:
-            self.compact()
-        return _visible(written)
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Replace the partitions that `rows` has and keep the others."""
-        return self._write(rows, "partitions", None)
+    @property
+    def path(self) -> str:
+        return f"{self.output.path}/{self.name}"
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        return self._write(rows, "replace", version)
+    def exists(self) -> bool:
+        return files.exists(self.output.spark, f"{self.path}/{_SCHEMA_FILE}")
 
-    def seed(self, rows: DataFrame) -> None:
-        """Give a table that does not exist yet its first rows."""
-        self.replace(rows, version=0)
-
-    def compact(self, keep: Column | None = None) -> None:
-        """Merge all versions into one, which spares readers from doing so; with `keep`, of those rows only.
-
-        It shares the number of the last version, so a stream that is started again carries on as before.
-        """
-        versions = self._current()
-        if len(versions) > 1 or (versions and keep is not None):
-            rows, last = self.read(), versions[-1]
-            merged = _Version(last.number, last.revision + 1, "replace", uuid.uuid4().hex[:8])
-            self._commit(rows if keep is None else rows.where(keep), merged, self._layout(last))
-
-    def unused_folders(self) -> list[str]:
-        """Superseded versions and failed writes. They may be removed after a run that has ended well."""
-        versions = self._current()
-        depth = len(self._layout(versions[-1])["partition_by"]) if versions else 0
-        return sorted(set(self._all_folders(depth)) - set(self._folders(versions, depth)))
-
-    def last_version(self) -> int | None:
-        return max((version.number for version in self._versions()), default=None)
-
-    def read(self, after: int | None = None, before: int | None = None) -> DataFrame | None:
-        """The current rows, or those of the versions strictly between the bounds; None if there is none."""
-        versions = self._current(after, before)
-        if not versions:
-            return None
-        layout = self._layout(versions[-1])
-        rows = self._scan(versions, layout)
-        if any(version.mode == "upsert" for version in versions[1:]):
-            newest_first = Window.partitionBy(*layout["key"]).orderBy(F.desc(_VERSION))
-            rows = rows.withColumn(_VERSION, F.row_number().over(newest_first)).where(F.col(_VERSION) == 1)
-        return _visible(rows.drop(_VERSION))
-
-    def _versions(self) -> list[_Version]:
-        names = [path.rpartition("/")[2].split("-") for path in files.glob(self.spark, self.path, "_versions/0*")]
-        return sorted(_Version(int(number), int(revision), *rest) for number, revision, *rest in names)
-
-    def _current(self, after: int | None = None, before: int | None = None) -> list[_Version]:
-        versions = [version for version in self._versions() if before is None or version.number < before]
-        if after is not None:
-            versions = [version for version in versions if version.number > after and version.revision == 0]
-        complete = [i for i, version in enumerate(versions) if version.mode == "replace"]
-        return versions[max(complete, default=0) :]
-
-    def _layout(self, version: _Version) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self.path}/_versions/{version}"))
-
-    def _write(self, rows: DataFrame, mode: str, number: int | None) -> DataFrame:
-        existing = {version.number: version for version in self._versions() if version.revision == 0}
-        if number is None:
-            number = max(existing, default=-1) + 1
-        layout = {
-            "schema": rows.schema.jsonValue(),
-            "key": [*self.key],
-            "partition_by": [*self.partition_by],
-            "sort_by": [*self.sort_by],
-            "format": self.file_format,
-        }
-        if number not in existing:
-            existing[number] = _Version(number, 0, mode, uuid.uuid4().hex[:8])
-            self._commit(rows, existing[number], layout)
-        return self._scan([existing[number]], layout).drop(_VERSION)
-
-    def _commit(self, rows: DataFrame, version: _Version, layout: dict) -> None:
-        folder, partitions, schema = f"{self.path}/{_VERSION}={version}", [], rows.schema.jsonValue()
-        if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        if layout["partition_by"]:
-            folder, partitions = self.path, [*layout["partition_by"], _VERSION]
-            rows = rows.withColumn(_VERSION, F.lit(str(version)))
-        if layout["sort_by"]:
-            rows = rows.sortWithinPartitions(*partitions, *layout["sort_by"])
-        rows.write.save(folder, layout["format"], "append", partitions, **_FORMAT_OPTIONS[layout["format"]])
-        files.write_text(self.spark, f"{self.path}/_versions/{version}", json.dumps(layout | {"schema": schema}))
-
-    def _scan(self, versions: list[_Version], layout: dict) -> DataFrame:
-        schema = StructType.fromJson(layout["schema"]).add(_VERSION, "string")
-        folders = self._folders(versions, depth=len(layout["partition_by"]))
-        if not folders:
-            return local_rows(self.spark, [], schema)
-        reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[layout["format"]])
-        return reader.load(folders, layout["format"], schema).to(schema.toNullable())
-
-    def _all_folders(self, depth: int) -> list[str]:
-        return sorted(files.glob(self.spark, self.path, "*=*/" * depth + f"{_VERSION}=*"))
-
-    def _folders(self, versions: list[_Version], depth: int) -> list[str]:
-        modes = {str(version): version.mode for version in versions}
-        by_partition: dict[str, list[str]] = {}
-        for folder in self._all_folders(depth):
-            partition, _, name = folder.rpartition(f"/{_VERSION}=")
-            if modes.get(name) == "partitions":
-                by_partition[partition] = [folder]
-            elif name in modes:
-                by_partition.setdefault(partition, []).append(folder)
-        return [folder for folders in by_partition.values() for folder in folders]
+    def read(self) -> DataFrame | None:
+        """None if the table has never been written."""
+        return self._scan(self.path, [""]) if self.exists() else None
 
+    def near(self, rows: DataFrame) -> DataFrame | None:
+        """The stored rows of the partitions that `rows` would go to."""
+        return self._scan(self.path, self._partitions_of(rows)) if self.exists() else None
 
-class Output:
-    """The folder that holds one job's tables; a new one in the shared folder unless a path is given."""
+    def onward_from(self, rows: DataFrame) -> DataFrame:
+        """The stored rows from the lowest partition of `rows` on, for a table with one numbered partition column."""
+        lowest = min(map(_number, self._partitions_of(rows)), default=float("inf"))
+        return self._scan(self.path, [name for name in self._partitions_in(self.path) if _number(name) >= lowest])
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        self.spark = spark
-        self.path = str(path or f"{shared_folder(spark)}/stockyard-{uuid.uuid4().hex}")
+    def overwrite(self, rows: DataFrame) -> None:
+        self._publish(self._stage(rows), [""])
 
-    def table(self, name: str, **layout) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", **layout)
-
-    def monthly_table(self, name: str, **layout) -> Table:
-        """A table partitioned by its column `year_month`."""
-        return self.table(name, partition_by=["year_month"], **layout)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Overwrite the table and return the rows as read back from their files."""
+        return self._scan(self._publish(self._stage(rows), [""]), [""])
 
+    def replace_partitions(self, rows: DataFrame) -> DataFrame:
+        """Replace the partitions that `rows` has and keep the others. Returns the rows as read back."""
+        staged = self._stage(rows)
+        partitions = self._partitions_in(f"{self.output.path}/{staged}")
+        return self._scan(self._publish(staged, partitions if self.exists() else [""]), partitions)
 
-def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED) if _DELETED in rows.columns else rows
+    def seed(self, rows: DataFrame) -> None:
+        """Give a table that does not exist yet its first rows."""
+        if not self.exists():
+            self.append(rows)
+
+    def append(self, rows: DataFrame) -> None:
+        staged, pattern = self._stage(rows), "*=*/" * len(self._partition_columns) + "part-*"
+        added = files.glob(self.output.spark, f"{self.output.path}/{staged}", pattern) if self.exists() else [""]
+        self._publish(staged, added)
+
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Append the rows whose key their partition does not hold yet."""
+        if self.exists():
+            rows = checkpoint(rows)
+            rows = rows.join(self.near(rows), [*self.key], "left_anti").select(*rows.columns)
+        self.append(rows)
+
+    def upsert(self, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
+        """Replace or insert rows by key, rewriting their partitions. Keys that only `instead_of` has are deleted."""
+        if not self.exists():
+            return self.append(rows)
+        rows = checkpoint(rows)
+        touched = rows if instead_of is None else rows.unionByName(instead_of.select(*self.key), True)
+        if partitions := self._partitions_of(touched):
+            kept = self._scan(self.path, partitions).join(touched.select(*self.key).distinct(), [*self.key], "anti")
+            staged = self._stage(rows.unionByName(kept))
+            for partition in partitions:
+                files.make_folder(self.output.spark, f"{self.output.path}/{staged}/{partition}")
+            self._publish(staged, partitions)
+
+    @property
+    def _partition_columns(self) -> list[str]:
+        return [*self.partition_by, *self.derived]
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        values = rows.withColumns(dict(self.derived)).select(*self._partition_columns).distinct().collect()
+        return ["/".join(f"{name}={value}" for name, value in row.asDict().items()) for row in values]
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        return files.glob(self.output.spark, folder, "/".join(f"{name}=*" for name in self._partition_columns))
+
+    def _stage(self, rows: DataFrame) -> str:
+        staged, partitions = f"{self.output.new_stage()}/table", self._partition_columns
+        folder, rows = f"{self.output.path}/{staged}", rows.withColumns(dict(self.derived))
+        if self.rebalance:
+            rows = rows.hint("rebalance", *partitions)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*partitions, *self.sort_by)
+        rows.write.save(folder, self.file_format, "error", partitions, **_FORMAT_OPTIONS[self.file_format])
+        files.write_text(self.output.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.toNullable().json())
+        return staged
+
+    def _publish(self, staged: str, parts: list[str]) -> str:
+        """Returns the folder in which the parts now lie. The part '' is the whole table."""
+        moves = [(f"{staged}/{part}".rstrip("/"), f"{self.name}/{part}".rstrip("/")) for part in parts]
+        return self.path if self.output.publish(moves) else f"{self.output.path}/{staged}"
+
+    def _scan(self, folder: str, partitions: list[str]) -> DataFrame:
+        spark = self.output.spark
+        schema = StructType.fromJson(json.loads(files.read_text(spark, f"{folder}/{_SCHEMA_FILE}")))
+        present = [path for name in partitions if files.exists(spark, path := f"{folder}/{name}")]
+        if not present:
+            return local_rows(spark, [], schema).drop(*self.derived)
+        reader = spark.read.options(basePath=folder, **_FORMAT_OPTIONS[self.file_format])
+        return reader.load(present, self.file_format, schema).to(schema).drop(*self.derived)
+
+
+def _number(partition: str) -> int:
+    return int(partition.partition("=")[2])

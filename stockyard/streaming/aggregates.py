@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import clock
-from stockyard.operators import activity, dashboards, warehouse, window_summaries
-from stockyard.operators.events import POSITION, TOPIC_POSITION, inventory_rows, inventory_topic, size, value
+from stockyard.operators import activity, dashboards, window_summaries
+from stockyard.operators.events import inventory_events, inventory_topic, size, value
 from stockyard.operators.joins import sharing_keys
-from stockyard.sources.outputs import Output
-from stockyard.streaming.batches import Arrival, Journal, run_batches
+from stockyard.session import checkpoint, concurrently
+from stockyard.sources.outputs import Output, Table
+from stockyard.streaming.batches import run_batches, table_by_time
 
 
 def tumbling_summaries(
@@ -26,17 +27,16 @@ def tumbling_summaries(
     window_minutes: Sequence[int] = activity.WINDOW_MINUTES,
     interval: str | None = None,
 ) -> DataFrame:
-    journal = Journal(output, "events", TOPIC_POSITION, "event_time")
-    summaries = output.table("aggregated_metrics", key=["window_minutes", "window_start"], sort_by=["window_start"])
+    history = table_by_time(output, "events", "period", sort_by=["period"])
+    summaries = table_by_time(output, "aggregated_metrics", "window_start", key=["window_minutes", "window_start"])
     # No window of any length crosses the border between two such periods.
-    period = math.lcm(*window_minutes) * clock.MINUTE
+    period = clock.floor_time("event_time", math.lcm(*window_minutes) * clock.MINUTE).alias("period")
 
-    def process(batch: DataFrame, batch_no: int) -> None:
-        events = _with_earlier_rows(journal, journal.admit(batch, batch_no), ["period"], period)
-        summaries.upsert(window_summaries.tumbling_summaries(events, window_minutes), batch_no)
+    def process(batch: DataFrame, _: int) -> None:
+        touched = window_summaries.tumbling_summaries(whole_groups(batch, history, ["period"]), window_minutes)
+        concurrently(output.spark, lambda: history.append(batch), lambda: summaries.upsert(touched))
 
-    stream = _events(source, "action", clock.floor_time("event_time", period).alias("period"))
-    run_batches(stream, process, output, interval)
+    run_batches(_events(source, "action", period), process, output, interval)
     return summaries.read()
 
 
@@ -46,87 +46,66 @@ def minute_snapshots(
     window_minutes: Sequence[int] = activity.WINDOW_MINUTES,
     interval: str | None = None,
 ) -> DataFrame:
-    """Snapshots whose windows can hold a new event are recomputed; later ones only get a higher running count."""
-    journal = Journal(output, "events", TOPIC_POSITION, "event_time")
-    snapshots = output.table("snapshots", key=["minute_start", "window_minutes"], sort_by=["minute_start"])
-    reach = max(window_minutes) * clock.MINUTE
-    minute, running = F.col("minute_start"), F.col("running_transactions")
-
-    def process(batch: DataFrame, batch_no: int) -> None:
-        arrival, stored = journal.admit(batch, batch_no), snapshots.read(before=batch_no)
-        if stored is None:
-            snapshots.upsert(window_summaries.minute_snapshots(arrival.rows, window_minutes), batch_no)
-            return
-        first = arrival.first_second - arrival.first_second % clock.MINUTE
-        last = arrival.last_second - arrival.last_second % clock.MINUTE + reach
-        context = journal.between(first - reach, last + clock.MINUTE - 1, before=batch_no)
-        before_context = stored.where(minute < clock.at_second(first - reach)).select(F.max(running)).first()[0] or 0
-        recomputed = (
-            window_summaries.minute_snapshots(arrival.rows.unionByName(context), window_minutes)
-            .where(minute.between(clock.at_second(first), clock.at_second(last)))
-            .withColumn("running_transactions", running + before_context)
+    """Only the snapshots whose windows can hold a new event are recomputed.
+
+    The table holds each minute's own `arrivals`. The running count is summed from these on reading, because a late
+    event would otherwise change every later row.
+    """
+    history = table_by_time(output, "events", "minute_start", sort_by=["minute_start"])
+    snapshots = table_by_time(output, "snapshots", "minute_start", key=["minute_start", "window_minutes"])
+    reach, minute = max(window_minutes), ["minute_start"]
+
+    def recomputed(batch: DataFrame) -> DataFrame:
+        if not history.exists():
+            return window_summaries.minute_snapshots(batch, window_minutes)
+        steps = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
+        nearby = checkpoint(
+            batch.select(*minute)
+            .distinct()
+            .withColumn("step", steps)
+            .groupBy(clock.plus_seconds("minute_start", F.col("step") * clock.MINUTE).alias("minute_start"))
+            .agg((F.max("step") >= 0).alias("is_affected"))
         )
-        later = stored.where(minute > clock.at_second(last)).withColumn(
-            "running_transactions", running + arrival.rows.count()
-        )
-        snapshots.upsert(recomputed.unionByName(later), batch_no)
+        events = batch.unionByName(sharing_keys(history.near(nearby), nearby, minute))
+        everything_nearby = window_summaries.minute_snapshots(events, window_minutes)
+        return sharing_keys(everything_nearby, nearby.where("is_affected"), minute)
+
+    def process(batch: DataFrame, _: int) -> None:
+        concurrently(output.spark, lambda: history.append(batch), lambda: snapshots.upsert(recomputed(batch)))
 
-    run_batches(_events(source), process, output, interval)
-    return snapshots.read()
+    events = _events(source, clock.floor_time("event_time", clock.MINUTE).alias("minute_start"))
+    run_batches(events, process, output, interval)
+    return window_summaries.with_running_transactions(snapshots.read())
 
 
 def sliding_throughput(
     source: DataFrame, output: Output, length_minutes: int, slide_minutes: int, interval: str | None = None
 ) -> DataFrame:
-    """Counts and sums add up, so a batch only adds its own totals to the stored ones."""
-    journal = Journal(output, "events", TOPIC_POSITION, "event_time")
-    windows = output.table("sliding_throughput", key=["window_start"], sort_by=["window_start"])
-
-    def process(batch: DataFrame, batch_no: int) -> None:
-        arrival, stored = journal.admit(batch, batch_no), windows.read(before=batch_no)
-        totals = activity.sliding_totals(arrival.rows, length_minutes, slide_minutes)
-        if stored is not None:
-            earliest = clock.at_second(arrival.first_second - length_minutes * clock.MINUTE)
-            touched = sharing_keys(stored.where(F.col("window_start") >= earliest), totals, ["window_start"])
-            totals = (
-                totals.unionByName(touched.select(*totals.columns))
-                .groupBy("window_start", "window_end")
-                .agg(*[F.sum(name).alias(name) for name in ("transaction_count", "total_volume")])
-            )
-        windows.upsert(activity.with_rates(totals, length_minutes), batch_no)
+    """A stateful aggregate: counts and sums add up, so no event is kept."""
+    windows = table_by_time(output, "sliding_throughput", "window_start", key=["window_start"])
+    events = inventory_events(source, "event_time", size())
+    totals = activity.with_rates(activity.sliding_totals(events, length_minutes, slide_minutes), length_minutes)
+    return keep_current(totals, windows, interval)
 
-    run_batches(inventory_topic(source).select(*TOPIC_POSITION, "event_time", size()), process, output, interval)
-    return windows.read()
 
+def approx_daily_activity(source: DataFrame, output: Output, interval: str | None = None) -> DataFrame:
+    """A stateful aggregate: its state is three sketches per day and zone, however many events there are."""
+    month = {"year_month": clock.year_month("event_date")}
+    estimates = output.table("daily_activity", key=["event_date", "warehouse_zone"], derived=month, rebalance=True)
+    return keep_current(dashboards.approx_daily_activity(inventory_topic(source)), estimates, interval)
 
-def hourly_metrics(source: DataFrame, output: Output, interval: str | None = None) -> DataFrame:
-    journal = Journal(output, "transactions", POSITION, "event_time")
-    metrics = output.table("hourly_metrics", key=warehouse.HOURLY_KEY, sort_by=warehouse.HOURLY_KEY)
-
-    def process(batch: DataFrame, batch_no: int) -> None:
-        arrival = journal.admit(batch, batch_no, lambda rows: warehouse.transactions(rows, *POSITION, "event_time"))
-        rows = _with_earlier_rows(journal, arrival, warehouse.HOURLY_KEY, clock.HOUR)
-        metrics.upsert(warehouse.hourly_metrics(rows, warehouse.has_many_quantities(rows)), batch_no)
 
-    read = ("event_time", "event_type", *warehouse.HOURLY_KEY[2:], "action", "quantity", "raw_data")
-    run_batches(inventory_rows(source).select(*POSITION, *read), process, output, interval)
-    return metrics.read()
+def keep_current(aggregate: DataFrame, table: Table, interval: str | None) -> DataFrame:
+    """Upsert the rows of a streaming aggregate as they change."""
+    run_batches(aggregate, lambda changed, _: table.upsert(changed), table.output, interval, "update")
+    return table.read()
 
 
-def approx_daily_activity(source: DataFrame, output: Output, interval: str | None = None) -> DataFrame:
-    """A stateful aggregate: its state is three sketches per day and zone, however many events there are."""
-    estimates = output.table("daily_activity", key=["event_date", "warehouse_zone"])
-    run_batches(dashboards.approx_daily_activity(inventory_topic(source)), estimates.upsert, output, interval, "update")
-    return estimates.read()
+def whole_groups(new: DataFrame, history: Table, keys: Sequence[str]) -> DataFrame:
+    """The new rows and the earlier rows of their groups. A group must lie within one partition of the history."""
+    nearby = history.near(new)
+    return new if nearby is None else new.unionByName(sharing_keys(nearby, new, keys))
 
 
 def _events(source: DataFrame, *columns: Column | str) -> DataFrame:
-    measured = ("event_time", "item_id", "location_id", size(), value())
-    return inventory_topic(source).select(*TOPIC_POSITION, *measured, *columns)
-
-
-def _with_earlier_rows(journal: Journal, arrival: Arrival, keys: Sequence[str], group_seconds: int) -> DataFrame:
-    """The new rows and the earlier rows of their groups, none of which spans more than `group_seconds`."""
-    first, last = arrival.first_second - group_seconds, arrival.last_second + group_seconds
-    nearby = journal.between(first, last, before=arrival.batch_no)
-    return arrival.rows if nearby is None else arrival.rows.unionByName(sharing_keys(nearby, arrival.rows, keys))
+    return inventory_events(source, "event_time", "item_id", "location_id", size(), value(), *columns)

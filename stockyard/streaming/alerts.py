@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions import clock
 from stockyard.operators import alert_lifecycle, alert_rules, notifications
 from stockyard.operators.events import POSITION
-from stockyard.operators.joins import sharing_keys, stack
-from stockyard.session import checkpoint
+from stockyard.operators.joins import lookup, stack
+from stockyard.session import checkpoint, concurrently
 from stockyard.sources.outputs import Output
-from stockyard.streaming.batches import COMPACT_AFTER, Journal, run_batches
+from stockyard.streaming.batches import run_batches, table_by_hash, table_by_time
 
 _ALERT_DETAILS = ("rule_name", "severity", "triggered_by", "alert_title", "description", "alert_source")
 _AFTER_ANY_ACTION = 2**63 - 1
@@ -26,62 +25,54 @@ def manage_alerts(
 ) -> DataFrame:
     """Keep one active alert per rule and correlation id, and put each in the outbox when it is first seen.
 
-    The earliest trigger counts as the opening one, even if it arrives late; that does not notify again.
+    The earliest trigger counts as the opening one, even if it arrives late; that does not notify again. Alerts are
+    a stateful aggregate, and are filed under the time of the batch that first saw them.
     """
-    journal = Journal(output, "triggers", [*POSITION, "rule_name"], "broker_time")
-    active = output.table("active_alerts", key=["alert_id"], compact_after=COMPACT_AFTER)
-    outbox = output.table("outbox")
+    active = table_by_time(output, "active_alerts", "first_seen", key=["alert_id"])
+    outbox = output.table("outbox", rebalance=True)
+    triggers = alert_rules.match_messages(source, pack).dropDuplicates([*POSITION, "rule_name"])
+    alerts = triggers.withColumn("seen", F.current_timestamp()).groupBy("alert_id").agg(
+        F.min(F.struct(F.col("broker_time").alias("opened_at"), *POSITION, *_ALERT_DETAILS)).alias("opening"),
+        (F.count("*") - 1).alias("suppressed_count"),
+        F.min("seen").alias("first_seen"),
+        F.max("seen").alias("last_seen"),
+    )
 
-    def process(batch: DataFrame, batch_no: int) -> None:
-        triggers = journal.admit(batch, batch_no, lambda rows: alert_rules.match_messages(rows, pack)).rows
-        alerts = active.upsert(_merged(triggers, active.read(before=batch_no), batch_no), batch_no)
+    def process(changed: DataFrame, _: int) -> None:
         record = notifications.outbound_record("alert_title", ["alert_id", "opened_at", *_ALERT_DETAILS])
-        announced = alerts.where((F.col("first_batch") == batch_no) & notifications.is_notifiable(min_severity))
-        outbox.append(announced.withColumns(record).select("alert_id", *record), batch_no)
+        announced = changed.where(F.expr("first_seen = last_seen") & notifications.is_notifiable(min_severity))
+        notices = announced.withColumns(record).select("alert_id", *record)
+        concurrently(output.spark, lambda: active.upsert(changed), lambda: outbox.append(notices))
 
-    run_batches(source.drop("message_key"), process, output, interval)
+    flat = alerts.select("alert_id", "opening.*", "suppressed_count", "first_seen", "last_seen")
+    run_batches(flat, process, output, interval, "update")
     return active.read()
 
 
 def track_open_alerts(source: DataFrame, output: Output, interval: str | None = None) -> DataFrame:
     """Keep a table of the unresolved alerts.
 
-    A batch replays only the alert ids that it touches, and only from its own earliest action on.
+    A batch replays only the alert ids that it touches, each from its own earliest new action on.
     """
-    journal = Journal(output, "actions", ["action_id"], "acted_at")
-    open_alerts = output.table("open_alerts", key=["alert_id"], compact_after=COMPACT_AFTER)
-
-    def still_open(actions: DataFrame) -> DataFrame:
-        alerts = alert_lifecycle.unresolved(alert_lifecycle.replay(actions))
-        return alerts.drop("suppressed_count", "resolved_at", "resolution_minutes")
-
-    def process(batch: DataFrame, batch_no: int) -> None:
-        arrival, stored = journal.admit(batch, batch_no), open_alerts.read(before=batch_no)
-        if stored is None:
-            open_alerts.upsert(still_open(arrival.rows), batch_no)
-            return
-        before = _as_actions(stored).where(F.col("acted_at") < clock.at_second(arrival.first_second))
-        since = journal.between(arrival.first_second, None, before=batch_no)
-        actions = checkpoint(stack(arrival.rows, sharing_keys(stack(before, since), arrival.rows, ["alert_id"])))
-        open_alerts.upsert(still_open(actions), batch_no, instead_of=arrival.rows)
-
-    run_batches(source, process, output, interval)
-    return open_alerts.read()
+    history = table_by_time(output, "actions", "acted_at")
+    open_alerts = table_by_hash(output, "open_alerts", "alert_id", key=["alert_id"])
 
+    def with_their_past(batch: DataFrame) -> DataFrame:
+        rewinds = batch.groupBy("alert_id").agg(F.min("acted_at").alias("rewind_to"))
+        before = lookup(_as_actions(open_alerts.near(batch)), rewinds, "alert_id").where("acted_at < rewind_to")
+        since = lookup(history.onward_from(batch), rewinds, "alert_id").where("acted_at >= rewind_to")
+        return checkpoint(stack(batch, before, since).drop("rewind_to"))
 
-def _merged(triggers: DataFrame, active: DataFrame | None, batch_no: int) -> DataFrame:
-    """The alerts that the triggers open or add to. Each trigger enters as an alert of its own."""
-    alerts = triggers.withColumnRenamed("broker_time", "opened_at").withColumns(
-        {"suppressed_count": F.lit(0), "first_batch": F.lit(batch_no)}
-    )
-    if active is not None:
-        alerts = alerts.unionByName(sharing_keys(active, triggers, ["alert_id"]))
-    merged = alerts.groupBy("alert_id").agg(
-        F.min(F.struct("opened_at", *POSITION, *_ALERT_DETAILS)).alias("opening"),
-        (F.sum("suppressed_count") + F.count("*") - 1).alias("suppressed_count"),
-        F.min("first_batch").alias("first_batch"),
-    )
-    return merged.select("alert_id", "opening.*", "suppressed_count", "first_batch")
+    def update(batch: DataFrame) -> None:
+        alerts = alert_lifecycle.replay(with_their_past(batch) if history.exists() else batch)
+        still_open = alert_lifecycle.unresolved(alerts).drop("suppressed_count", "resolved_at", "resolution_minutes")
+        open_alerts.upsert(still_open, instead_of=batch)
+
+    def process(batch: DataFrame, _: int) -> None:
+        concurrently(output.spark, lambda: history.append(batch), lambda: update(batch))
+
+    run_batches(source.dropDuplicates(["action_id"]), process, output, interval)
+    return open_alerts.read()
 
 
 def _as_actions(open_alerts: DataFrame) -> DataFrame:

@@ -1,27 +1,27 @@
-"""What all streams share: running micro-batches, and remembering which rows have been taken in.
+"""What all streams share: running micro-batches, and laying tables out so that a batch touches little of them.
 
-A redelivery may come at any time and late rows must still count, so a watermark cannot bound the state.
-It is kept in tables rather than in the state store. A batch reads only table versions before its own
-number and writes its own, which makes replaying it after a failure harmless.
+Redeliveries are dropped, and aggregates that can be merged are kept, in Spark's state store. A copy may come at
+any time and late rows must still count, so no watermark bounds that state. Where a result cannot be merged, the
+rows behind it are kept in a table that is partitioned by their own time or offset, and a batch opens only the
+partitions that its rows fall into.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import clock
-from stockyard.session import local_rows
-from stockyard.sources import files
-from stockyard.sources.outputs import Output
+from stockyard.session import local_rows, setting
+from stockyard.sources.outputs import Output, Table
 
-# A table that every batch searches by key is read whole anyway, so merging its versions now and then pays.
-COMPACT_AFTER = 32
-
-_SPAN = ("first_day", "last_day")
+# Session settings, and their defaults, that should follow the traffic: partitions ought to stay a few GB in size.
+# An output folder keeps the values that it was started with.
+PARTITION_HOURS = "spark.stockyard.partitionHours"
+KEY_BUCKETS = "spark.stockyard.keyBuckets"
+_DEFAULTS = {PARTITION_HOURS: 7 * 24, KEY_BUCKETS: 8}
 
 
 def run_batches(
@@ -31,79 +31,57 @@ def run_batches(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> None:
-    """Call `handle` with each batch and its number, from 1. Progress is recorded after it returns.
+    """Call `handle` with each batch that has rows, and its number from 1. Its writes take effect together, once.
 
-    Without an `interval` such as '30 seconds', the stream stops once it has read what is available.
+    The first batch is handled even if it is empty, so that the tables exist. Without an `interval` such as
+    '30 seconds', the stream stops once it has read what is available.
     """
-    progress = f"{output.path}/_progress"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch_no, done = batch_id + 1, last_batch(output)
+        try:
+            has_rows = batch.persist().count() > 0
+            if done is None or (has_rows and batch_no > done):
+                # A stateful stream turns adaptive planning off, but the handler needs it to split hot keys.
+                with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"), output.together():
+                    handle(batch, batch_no)
+                    set_last_batch(output, batch_no)
+        finally:
+            batch.unpersist()
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
-    query = writer.outputMode(output_mode).option("checkpointLocation", progress).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(process).outputMode(output_mode).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{output.path}/_progress").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not files.glob(output.spark, progress, "commits/*"):
-        # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
-        handle(local_rows(output.spark, [], stream.schema), 0)
+    if last_batch(output) is None:
+        process(local_rows(output.spark, [], stream.schema), -1)
 
 
-@dataclass(frozen=True)
-class Arrival:
-    """The rows that a batch was the first to bring, and the batch's span of time in epoch seconds."""
+def last_batch(output: Output) -> int | None:
+    number = output.note("last_batch")
+    return None if number is None else int(number)
 
-    rows: DataFrame
-    batch_no: int
-    first_second: int
-    last_second: int
 
+def set_last_batch(output: Output, batch_no: int) -> None:
+    output.set_note("last_batch", str(batch_no))
 
-class Journal:
-    """Every row that a stream has taken in, once.
 
-    A batch is filed under the first and last day that it covers, so a lookup by time opens only the
-    batches that overlap it. A copy has the time of its original, which makes deduplication such a lookup.
-    """
+def table_by_time(output: Output, name: str, time: Column | str, **layout) -> Table:
+    """A table with a partition for each span of `PARTITION_HOURS` of `time`."""
+    span = clock.epoch_units(time, _fixed_setting(output, PARTITION_HOURS) * clock.HOUR)
+    return output.table(name, derived={"time_span": span}, rebalance=True, **layout)
+
+
+def table_by_hash(output: Output, name: str, column: str, **layout) -> Table:
+    """A table with `KEY_BUCKETS` partitions, by a hash of the column."""
+    bucket = F.pmod(F.xxhash64(column), F.lit(_fixed_setting(output, KEY_BUCKETS)))
+    return output.table(name, derived={"key_bucket": bucket}, rebalance=True, **layout)
+
 
-    def __init__(
-        self,
-        output: Output,
-        name: str,
-        identity: Sequence[str],
-        time: str,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-    ):
-        self._identity, self._time = [*identity], time
-        self._table = output.table(name, partition_by=[*partition_by, *_SPAN], sort_by=sort_by or [time])
-
-    def admit(
-        self, batch: DataFrame, batch_no: int, prepare: Callable[[DataFrame], DataFrame] | None = None
-    ) -> Arrival:
-        """Store the batch's rows that no earlier batch had, as `prepare` turns them out."""
-        seconds = F.unix_seconds(self._time)
-        first, last = batch.select(F.min(seconds), F.max(seconds)).fillna(0).first()
-        rows = (prepare(batch) if prepare else batch).distinct()
-        seen = self.between(first, last, before=batch_no)
-        if seen is not None:
-            rows = rows.join(seen, self._identity, "left_anti").select(*rows.columns)
-        days = {"first_day": F.lit(first // clock.DAY), "last_day": F.lit(last // clock.DAY)}
-        return Arrival(self._table.append(rows.withColumns(days), batch_no).drop(*days), batch_no, first, last)
-
-    def between(self, first_second: int, last_second: int | None, before: int) -> DataFrame | None:
-        """The rows of earlier batches whose time lies in these seconds; None if there is no earlier batch."""
-        rows, time = self._table.read(before=before), F.col(self._time)
-        if rows is None:
-            return None
-        rows = rows.where((F.col("last_day") >= first_second // clock.DAY) & (time >= clock.at_second(first_second)))
-        if last_second is not None:
-            end = clock.at_second(last_second + 1)
-            rows = rows.where((F.col("first_day") <= last_second // clock.DAY) & (time < end))
-        return rows.drop(*_SPAN)
-
-    def read(self, after: int | None = None, before: int | None = None) -> DataFrame | None:
-        rows = self._table.read(after, before)
-        return None if rows is None else rows.drop(*_SPAN)
-
-    def last_batch(self) -> int | None:
-        return self._table.last_version()
+def _fixed_setting(output: Output, name: str) -> int:
+    if (value := output.note(name)) is None:
+        output.set_note(name, value := output.spark.conf.get(name, str(_DEFAULTS[name])))
+    return int(value)

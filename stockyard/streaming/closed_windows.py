@@ -5,79 +5,73 @@ A watermark would drop late events without a trace. Here they go to a side table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions import clock, stats
 from stockyard.operators.activity import ALLOWED_LATENESS_MINUTES, STATISTICS_MINUTES, window_start
-from stockyard.operators.events import TOPIC_POSITION, inventory_topic
+from stockyard.operators.events import inventory_events
 from stockyard.operators.joins import stack
 from stockyard.session import concurrently
 from stockyard.sources.outputs import Output
-from stockyard.streaming.batches import Journal, run_batches
+from stockyard.streaming.batches import run_batches
 
+# Windows that start at or before the epoch second in this note are closed.
+_LAST_CLOSED = "last_closed_start"
+_BEFORE_ALL_TIMES = -(2**62)
 
-class ClosedWindowCounts:
-    """A window closes after the batch that brings an event `allowed_minutes` or more past its end.
 
-    Batches write the even versions of the tables. The odd version after each is for `close_all`.
-    """
+class ClosedWindowCounts:
+    """A window closes after the batch that brings an event `allowed_minutes` or more past its end."""
 
     def __init__(
         self, output: Output, minutes: int = STATISTICS_MINUTES, allowed_minutes: int = ALLOWED_LATENESS_MINUTES
     ):
         self._output, self._minutes = output, minutes
         self._closing_delay = (minutes + allowed_minutes) * clock.MINUTE
-        self._journal = Journal(output, "events", TOPIC_POSITION, "event_time")
-        self._open, self._closed, self._late = map(output.table, ("open_windows", "closed_windows", "late_events"))
+        self._open, self._closed, self._late = (
+            output.table(name, rebalance=True) for name in ("open_windows", "closed_windows", "late_events")
+        )
 
     def run(self, source: DataFrame, interval: str | None = None) -> None:
-        events = inventory_topic(source).select(*TOPIC_POSITION, "event_time", "item_id", window_start(self._minutes))
-        run_batches(events, self.process, self._output, interval)
-
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        version, start = 2 * batch_no, F.unix_seconds("window_start")
-        arrival, last_closed = self._journal.admit(batch, batch_no), self._last_closed_start(version)
-        was_closed = F.lit(False) if last_closed is None else start <= last_closed
-
-        counted = arrival.rows.selectExpr("window_start", "1 AS counted_events", "event_time AS newest")
-        if (still_open := self._open.read(before=version)) is not None:
-            counted = counted.unionByName(still_open)
-        windows = (
-            counted.where(~was_closed)
-            .groupBy("window_start")
-            .agg(F.sum("counted_events").alias("counted_events"), F.max("newest").alias("newest"))
-        )
-        closes = start <= arrival.last_second - self._closing_delay
-        concurrently(
-            self._output.spark,
-            lambda: self._late.append(arrival.rows.where(was_closed), version),
-            lambda: self._closed.append(windows.where(closes).drop("newest"), version),
-            lambda: self._open.replace(windows.where(~closes), version),
-        )
+        events = inventory_events(source, "event_time", "item_id", window_start(self._minutes))
+        run_batches(events, self._process, self._output, interval)
 
     def close_all(self) -> None:
         """Close the remaining windows, when the input has ended."""
-        version = self._open.last_version() | 1
-        still_open = self._open.read(before=version)
-        self._closed.append(still_open.drop("newest"), version)
-        self._open.replace(still_open.limit(0), version)
+        still_open = self._open.read()
+        with self._output.together():
+            self._close(still_open, self._raised_to(still_open, F.unix_seconds("window_start")))
 
     def counts(self) -> DataFrame:
-        """Per window, the events that were counted in it and those that came too late."""
+        """Per window, open or closed: the events that were counted in it and those that came too late."""
         late = self._late.read().select("window_start", F.lit(1).alias("late_events"))
-        counted = self._closed.read().unionByName(self._open.read().drop("newest"))
         on_time, too_late = stats.total("counted_events"), stats.total("late_events")
-        per_window = stack(counted, late).groupBy("window_start")
+        per_window = stack(self._closed.read(), self._open.read(), late).groupBy("window_start")
         return per_window.agg(
             (on_time + too_late).alias("total_events"), on_time.alias("counted_events"), too_late.alias("late_events")
         )
 
-    def _last_closed_start(self, version: int) -> int | None:
-        """Windows that start at or before this epoch second were closed by earlier versions."""
-        still_open = self._open.read(before=version)
-        if still_open is None:
-            return None
-        overtaken = still_open.select((F.unix_seconds("newest") - self._closing_delay).alias("start"))
-        published = self._closed.read(before=version).select(F.unix_seconds("window_start"))
-        return overtaken.union(published).select(F.max("start")).first()[0]
+    def _process(self, batch: DataFrame, _: int) -> None:
+        was_closed = F.unix_seconds("window_start") <= self._last_closed_start()
+        counted = batch.where(~was_closed).selectExpr("window_start", "1 AS counted_events")
+        if self._open.exists():
+            counted = counted.unionByName(self._open.read())
+        windows = counted.groupBy("window_start").agg(F.sum("counted_events").alias("counted_events"))
+        concurrently(
+            self._output.spark,
+            lambda: self._late.append(batch.where(was_closed)),
+            lambda: self._close(windows, self._raised_to(batch, F.unix_seconds("event_time") - self._closing_delay)),
+        )
+
+    def _close(self, windows: DataFrame, last_start: int) -> None:
+        closes = F.unix_seconds("window_start") <= last_start
+        self._closed.append(windows.where(closes))
+        self._open.overwrite(windows.where(~closes))
+        self._output.set_note(_LAST_CLOSED, str(last_start))
+
+    def _last_closed_start(self) -> int:
+        return int(self._output.note(_LAST_CLOSED) or _BEFORE_ALL_TIMES)
+
+    def _raised_to(self, rows: DataFrame, start: Column) -> int:
+        return rows.select(F.greatest(F.max(start), F.lit(self._last_closed_start()))).first()[0]

@@ -1,140 +1,139 @@
 """The inventory consumer: validate, normalize, score and enrich messages, and publish the results.
 
-An event is judged against the events just before it in its partition. If one of those arrives in a later
-batch, the event is judged again and, where the verdict changes, published again with a higher `revision`.
+An event is judged against the events just before it in its partition. If one of those arrives in a later batch,
+the event is judged again. Only if its verdict changes is it published again, with a higher `revision`, and in the
+written feeds that message takes the place of the old one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.text import any_of
-from stockyard.operators import anomalies
+from stockyard.operators import anomalies, processed_events
 from stockyard.operators import inventory_messages as messages
 from stockyard.operators.events import TOPIC_POSITION, inventory_topic
 from stockyard.operators.history import HISTORY_OFFSETS
-from stockyard.session import concurrently
-from stockyard.sources.outputs import Output
-from stockyard.streaming.batches import Journal, run_batches
+from stockyard.operators.joins import lookup
+from stockyard.session import checkpoint, concurrently
+from stockyard.sources.outputs import Output, Table
+from stockyard.streaming.batches import run_batches
 
 PROCESSED_FEED = "processed_events"
 ALERT_FEED = "anomaly_alerts"
+WITHDRAWAL_FEED = "withdrawn_alerts"
 
-# Takes the feed's name, rows of `key` and `value`, and the batch number.
-Publisher = Callable[[str, DataFrame, int], object]
+# Gives an input table by its name. Every batch asks anew, so changed items and locations need no restart.
+Tables = Callable[[str], DataFrame]
+# Takes a feed's name and its messages: the event's position, a `key` and a JSON `value`.
+Publisher = Callable[[str, DataFrame], object]
 
-_SOURCE_COLUMNS = ("topic", *TOPIC_POSITION, "broker_time", "message_key", "processed_at")
-_MAX_RANGE_FILTERS = 200
+_ANNOUNCED = ("anomaly_detected", "anomaly_type", "confidence", "severity")
+_OFFSET_BLOCK_BITS = 16
+
+
+def publish_processed(source: DataFrame, tables: Tables, output: Output, interval: str | None = None) -> DataFrame:
+    """Publish each accepted message once, whole and enriched but not scored, and return the written feed."""
+    feed = output.table(PROCESSED_FEED, file_format="json")
+
+    def process(batch: DataFrame, _: int) -> None:
+        events = processed_events.enrich(_sound(batch), tables("item_catalog"), tables("storage_locations"))
+        published = processed_events.as_messages(events)
+        concurrently(output.spark, lambda: feed.append(published), lambda: _quarantine(output, batch))
+
+    run_batches(_checked(source), process, output, interval)
+    return feed.read()
 
 
 class InventoryConsumer:
-    """Publishes alerts and, given `locations` to enrich them with, the processed events.
+    """Publishes alerts and, unless `alerts_only`, the processed events with their verdicts.
 
-    Feeds go to JSON files in the output folder unless `publish` sends them elsewhere.
+    Feeds are tables of JSON files in the output folder unless `publish` sends them elsewhere.
     """
 
-    def __init__(
-        self,
-        output: Output,
-        items: DataFrame,
-        stock_levels: DataFrame,
-        locations: DataFrame | None = None,
-        publish: Publisher | None = None,
-    ):
-        self._output, self._items, self._stock_levels, self._locations = output, items, stock_levels, locations
-        self._publish = publish or self._write_feed
-        self._journal = Journal(output, "messages", TOPIC_POSITION, "broker_time", sort_by=TOPIC_POSITION)
-        self._events = output.table("scored_events", key=TOPIC_POSITION, sort_by=TOPIC_POSITION)
+    def __init__(self, output: Output, tables: Tables, alerts_only: bool = False, publish: Publisher | None = None):
+        self._output, self._tables, self._alerts_only, self._publisher = output, tables, alerts_only, publish
+        self._events = self._by_position("scored_events")
 
     def run(self, source: DataFrame, interval: str | None = None) -> DataFrame:
         """Consume a stream of topic messages and return all events with their current verdicts."""
-        run_batches(inventory_topic(source), self.process, self._output, interval)
+        run_batches(_checked(source), self._process, self._output, interval)
         return self._events.read()
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self._journal.admit(batch, batch_no, lambda rows: messages.normalize(messages.validate(rows))).rows
-        stamps = {"processed_at": F.current_timestamp(), "revision": F.lit(batch_no)}
-        events = self._events.upsert(self._enrich(self._score(arrived, batch_no)).withColumns(stamps), batch_no)
-
+    def _process(self, batch: DataFrame, batch_no: int) -> None:
+        events = self._score(_sound(batch)).withColumn("revision", F.lit(batch_no))
+        if not self._alerts_only:
+            events = processed_events.enrich(events, self._tables("item_catalog"), self._tables("storage_locations"))
+        events = checkpoint(events)
+        news = events.where("is_news")
+        withdrawn = news.where("was_anomaly AND NOT anomaly_detected")
         writes = [
-            lambda: self._output.table("quarantine").append(messages.rejected(arrived), batch_no),
-            lambda: self._publish(ALERT_FEED, _alert_messages(events), batch_no),
+            partial(_quarantine, self._output, batch),
+            partial(self._events.upsert, events.drop("is_news", "was_anomaly")),
+            partial(self._publish, ALERT_FEED, _alert_messages(news.where("anomaly_detected")), withdrawn),
+            partial(self._publish, WITHDRAWAL_FEED, _alert_messages(withdrawn)),
         ]
-        if self._locations is not None:
-            writes.append(lambda: self._publish(PROCESSED_FEED, _event_messages(events), batch_no))
+        if not self._alerts_only:
+            scored = processed_events.as_messages(news, *_ANNOUNCED, "revision")
+            writes.append(partial(self._publish, PROCESSED_FEED, scored))
         concurrently(self._output.spark, *writes)
 
-    def _score(self, arrived: DataFrame, batch_no: int) -> DataFrame:
-        """The new events, and the earlier ones whose verdict they change. `was_anomaly` is the old verdict."""
-        new, earlier = _sound(arrived), self._journal.read(before=batch_no)
-        if earlier is None:
-            return self._detect(new).withColumn("was_anomaly", F.lit(False))
+    def _score(self, new: DataFrame) -> DataFrame:
+        """The new events, and the earlier ones whose findings they change. `is_news` if the verdict is a new one."""
+        if not self._events.exists():
+            return self._detect(new).withColumns({"is_news": F.lit(True), "was_anomaly": F.lit(False)})
 
         # A history is no longer than a stretch, so an event can change verdicts in its own stretch and the
-        # next, and judging those takes the stretch before as well.
-        stretch = F.floor(F.col("offset_no") / HISTORY_OFFSETS)
-        stretches = (
+        # next, and judging those takes the stretch before as well. No stretch lies in two blocks.
+        bits = HISTORY_OFFSETS.bit_length()
+        stretch = F.shiftright("offset_no", bits)
+        stretches = checkpoint(
             new.select("partition_no", stretch.alias("stretch"), F.explode(F.lit([-1, 0, 1])).alias("step"))
             .groupBy("partition_no", (F.col("stretch") + F.col("step")).alias("stretch"))
             .agg((F.max("step") >= 0).alias("is_affected"))
         )
-        nearby = _near(new)
-        context = new.unionByName(_sound(earlier).where(nearby)).withColumn("stretch", stretch)
-        scored = self._detect(context.join(stretches, ["partition_no", "stretch"])).where("is_affected")
-
-        verdict = F.struct(*anomalies.VERDICT)
-        published = self._events.read(before=batch_no).where(nearby).select(*TOPIC_POSITION, verdict.alias("old"))
-        return (
-            scored.join(published, [*TOPIC_POSITION], "left")
-            .where(~F.col("old").eqNullSafe(verdict))
-            .withColumn("was_anomaly", F.col("old.anomaly_detected").eqNullSafe(True))
-            .select(*new.columns, *anomalies.VERDICT, "was_anomaly")
-        )
+        earlier = self._events.near(stretches.withColumn("offset_no", F.shiftleft("stretch", bits)))
+        context = new.unionByName(earlier.select(*new.columns, F.struct(*anomalies.VERDICT).alias("old")), True)
+        context = lookup(context.withColumn("stretch", stretch), stretches, ["partition_no", "stretch"], "inner")
+
+        old = F.col("old")
+        is_news = F.struct(*_ANNOUNCED) != F.struct(*[old[name].alias(name) for name in _ANNOUNCED])
+        changed = self._detect(context).where(F.col("is_affected") & ~old.eqNullSafe(F.struct(*anomalies.VERDICT)))
+        flags = {"is_news": is_news, "was_anomaly": old.anomaly_detected.eqNullSafe(True)}
+        return changed.withColumns(flags).select(*new.columns, *anomalies.VERDICT, *flags)
 
     def _detect(self, events: DataFrame) -> DataFrame:
-        return anomalies.detect_in_messages(events, self._items, self._stock_levels)
-
-    def _enrich(self, events: DataFrame) -> DataFrame:
-        if self._locations is None:
-            return events
-        return (
-            messages.with_business_context(events)
-            .transform(messages.with_item_details, self._items)
-            .transform(messages.with_location_details, self._locations)
-            .transform(messages.with_classification)
-            .transform(messages.with_risk)
-        )
+        return anomalies.detect_in_messages(events, self._tables("item_catalog"), self._tables("stock_levels"))
+
+    def _publish(self, feed: str, rows: DataFrame, instead_of: DataFrame | None = None) -> None:
+        if self._publisher:
+            self._publisher(feed, rows)
+        else:
+            self._by_position(feed, file_format="json").upsert(rows, instead_of)
 
-    def _write_feed(self, feed: str, rows: DataFrame, batch_no: int) -> None:
-        self._output.table(feed, file_format="json").append(rows, batch_no)
+    def _by_position(self, name: str, **layout) -> Table:
+        """A partition holds one block of offsets, so its size is bounded however long the stream has run."""
+        block = {"source_partition": F.col("partition_no"), "block": F.shiftright("offset_no", _OFFSET_BLOCK_BITS)}
+        position = {"key": TOPIC_POSITION, "sort_by": TOPIC_POSITION}
+        return self._output.table(name, derived=block, rebalance=True, **position, **layout)
 
 
-def _sound(journalled: DataFrame) -> DataFrame:
-    return messages.accepted(journalled).drop("payload", "reject_reason")
+def _checked(source: DataFrame) -> DataFrame:
+    return messages.normalize(messages.validate(inventory_topic(source).dropDuplicates([*TOPIC_POSITION])))
 
 
-def _near(events: DataFrame) -> Column:
-    """Each partition's range of offsets around the events, for the scan to skip older files by."""
-    spans = events.groupBy("partition_no").agg(F.min("offset_no"), F.max("offset_no")).take(_MAX_RANGE_FILTERS + 1)
-    if len(spans) > _MAX_RANGE_FILTERS:
-        return F.lit(True)
-    margin = 2 * HISTORY_OFFSETS
-    return any_of(
-        (F.col("partition_no") == partition) & F.col("offset_no").between(first - margin, last + margin)
-        for partition, first, last in spans
-    )
+def _sound(checked: DataFrame) -> DataFrame:
+    return messages.accepted(checked).drop("reject_reason")
 
 
-def _event_messages(events: DataFrame) -> DataFrame:
-    fields = events.drop(*_SOURCE_COLUMNS, "was_anomaly").columns
-    value = F.struct(*fields, F.struct(*_SOURCE_COLUMNS).alias("processing"))
-    return events.select(F.col("item_id").alias("key"), value.alias("value"))
+def _quarantine(output: Output, checked: DataFrame) -> None:
+    output.table("quarantine", rebalance=True).append(messages.rejected(checked))
 
 
 def _alert_messages(events: DataFrame) -> DataFrame:
-    """A message per anomaly. One with `anomaly_type` 'none' withdraws an earlier alert about its event."""
-    alerts = anomalies.as_alerts(events.where("anomaly_detected OR was_anomaly"), "revision")
-    return alerts.select(F.col("alert_key").alias("key"), F.struct(*alerts.drop("alert_key").columns).alias("value"))
+    alerts = anomalies.as_alerts(events, "revision")
+    value = processed_events.as_json(F.struct(*alerts.drop("alert_key").columns))
+    return alerts.select(*TOPIC_POSITION, F.col("alert_key").alias("key"), value.alias("value"))

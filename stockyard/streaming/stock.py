@@ -7,19 +7,19 @@ from there. For requests that arrive in order, nothing is taken back and only th
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions import clock
 from stockyard.operators import ledger
 from stockyard.operators.joins import lookup, sharing_keys, stack
 from stockyard.operators.ledger import PAIR, REQUEST_ORDER
-from stockyard.operators.ordering import OrderedGroups, has_large_group, last_before
-from stockyard.session import checkpoint
+from stockyard.operators.ordering import OrderedGroups, last_before
+from stockyard.session import checkpoint, concurrently
 from stockyard.sources.outputs import Output
-from stockyard.streaming.batches import COMPACT_AFTER, Journal, run_batches
+from stockyard.streaming.batches import run_batches, table_by_hash, table_by_time
+
+# Bulks with neighbouring ids share a partition, so a batch of recent ones opens one or two.
+_BULK_BLOCK_BITS, _BULK_PARTITIONS = 20, 1024
 
 
 class StockKeeper:
@@ -27,53 +27,63 @@ class StockKeeper:
 
     def __init__(self, output: Output, stock_levels: DataFrame, items: DataFrame, locations: DataFrame):
         self._output, self._opening, self._items, self._locations = output, stock_levels, items, locations
-        self._journal = Journal(output, "requests", ["request_id"], "requested_at")
-        self._movements = output.table("movements", key=[*REQUEST_ORDER, "leg"])
-        self._levels = output.table("stock_levels", key=PAIR, compact_after=COMPACT_AFTER)
+        block = F.pmod(F.shiftright("bulk_id", _BULK_BLOCK_BITS), F.lit(_BULK_PARTITIONS))
+        self._bulks = output.table("bulk_rows", derived={"block": block}, rebalance=True)
+        self._requests = table_by_time(output, "requests", "requested_at")
+        self._movements = table_by_time(output, "movements", "requested_at", key=[*REQUEST_ORDER, "leg"])
+        self._levels = table_by_hash(output, "stock_levels", "item_id", key=PAIR)
 
     def run(self, source: DataFrame, interval: str | None = None) -> DataFrame:
-        run_batches(source.drop("user_name", "reference_id", "notes"), self.process, self._output, interval)
+        requests = source.drop("user_name", "reference_id", "notes").dropDuplicates(["request_id"])
+        run_batches(requests, self._process, self._output, interval)
         return self._levels.read()
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        check = partial(ledger.with_own_fault, items=self._items, locations=self._locations)
-        new, levels = self._journal.admit(batch, batch_no, check).rows, self._levels.read(before=batch_no)
-        if levels is None:
-            booked = self._movements.upsert(_book(ledger.with_verdict(new), self._opening), batch_no)
-            self._levels.upsert(ledger.levels_after(self._opening, booked), batch_no)
-        else:
-            self._book_again(new, levels, batch_no)
+    def _process(self, batch: DataFrame, _: int) -> None:
+        new = checkpoint(ledger.with_own_fault(batch, self._items, self._locations))
+        concurrently(
+            self._output.spark,
+            lambda: self._book_again(new) if self._levels.exists() else self._book_first(new),
+            lambda: self._requests.append(new),
+            lambda: self._bulks.append(new.where("bulk_id IS NOT NULL")),
+        )
 
-    def _book_again(self, new: DataFrame, levels: DataFrame, batch_no: int) -> None:
-        affected = new.unionByName(self._whole_bulks(new, batch_no))
-        rewinds = checkpoint(affected.groupBy("item_id").agg(F.min("requested_at").alias("rewind_to")))
-        earliest = rewinds.select(F.min(F.unix_seconds("rewind_to"))).fillna(0).first()[0]
+    def _book_first(self, new: DataFrame) -> None:
+        booked = checkpoint(_book(ledger.with_verdict(new), self._opening))
+        self._movements.append(booked)
+        self._levels.append(ledger.levels_after(self._opening, booked))
+
+    def _book_again(self, new: DataFrame) -> None:
+        affected = new.unionByName(self._whole_bulks(new, new))
+        rewinds = checkpoint(affected.groupBy("item_id").agg(F.min("requested_at").alias("requested_at")))
 
         def rewound(rows: DataFrame) -> DataFrame:
-            recent = rows.where(F.col("requested_at") >= clock.at_second(earliest))
-            return checkpoint(lookup(recent, rewinds, "item_id", "inner").where("requested_at >= rewind_to"))
+            with_limit = lookup(rows, rewinds.withColumnRenamed("requested_at", "rewind_to"), "item_id", "inner")
+            return checkpoint(with_limit.where("requested_at >= rewind_to").drop("rewind_to"))
 
-        requests = rewound(self._journal.between(earliest, None, before=batch_no + 1)).drop("rewind_to")
-        undone = rewound(self._movements.read(before=batch_no))
-        start = checkpoint(_without(sharing_keys(levels, rewinds, ["item_id"]), undone))
+        requests = rewound(new.unionByName(self._requests.onward_from(rewinds)))
+        undone = rewound(self._movements.onward_from(rewinds))
+        start = checkpoint(_without(sharing_keys(self._levels.near(rewinds), rewinds, ["item_id"]), undone))
 
-        validated = ledger.with_verdict(requests, self._whole_bulks(requests, batch_no))
-        booked = self._movements.upsert(_continuing(_book(validated, start), start), batch_no, instead_of=undone)
+        validated = ledger.with_verdict(requests, self._whole_bulks(requests, new))
+        booked = checkpoint(_continuing(_book(validated, start), start))
         changed = sharing_keys(start, stack(undone, booked), PAIR)
-        self._levels.upsert(_with(changed, booked, self._opening), batch_no, instead_of=undone)
+        concurrently(
+            self._output.spark,
+            lambda: self._movements.upsert(booked, instead_of=undone),
+            lambda: self._levels.upsert(_with(changed, booked, self._opening), instead_of=undone),
+        )
 
-    def _whole_bulks(self, requests: DataFrame, batch_no: int) -> DataFrame:
-        """All rows so far of the requests' bulks. The range of their ids lets the scan skip older files."""
-        lowest, highest = requests.select(F.min("bulk_id"), F.max("bulk_id")).first()
-        nearby = self._journal.read(before=batch_no + 1).where(F.col("bulk_id").between(lowest, highest))
-        return sharing_keys(nearby, requests, ["bulk_id"])
+    def _whole_bulks(self, requests: DataFrame, new: DataFrame) -> DataFrame:
+        """All rows so far of the requests' bulks."""
+        in_bulks = requests.where("bulk_id IS NOT NULL")
+        return sharing_keys(new.unionByName(self._bulks.near(in_bulks)), in_bulks, ["bulk_id"])
 
 
 def _book(validated: DataFrame, levels: DataFrame) -> DataFrame:
     """The booked legs. Each knows the time of its pair's `previous_leg`, so that it can be taken back."""
     replayed = ledger.replay(ledger.accepted(validated), levels)
     legs = checkpoint(replayed.where("booked").select(*REQUEST_ORDER, "leg", *PAIR, "quantity"))
-    in_order = OrderedGroups.of(legs, PAIR, REQUEST_ORDER, has_large_group(legs, PAIR))
+    in_order = OrderedGroups.of(legs, PAIR, REQUEST_ORDER)
     return in_order.with_running(previous_leg=last_before(F.col("requested_at"))).rows
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,80 +12,99 @@ from pyspark.sql import functions as F
 from stockyard.functions.payload import RECORD, parse_records
 from stockyard.operators import routing, shaping
 from stockyard.operators.events import POSITION
-from stockyard.session import concurrently, local_rows
-from stockyard.sources.outputs import Output, Table
-from stockyard.streaming.batches import Journal, run_batches
+from stockyard.operators.joins import stack
+from stockyard.session import checkpoint, concurrently, local_rows
+from stockyard.sources.outputs import Output
+from stockyard.streaming.batches import last_batch, run_batches, set_last_batch, table_by_hash
 
 _log = logging.getLogger(__name__)
 
-_REPORT = "batch_no int, store string, target string, succeeded boolean, error string"
+_REPORT = "batch_no int, store string, succeeded boolean, error string"
 
 
 class DeliveryError(RuntimeError):
-    """Some stores are behind. Their records are safe in the journal and the next run delivers them."""
+    """Some stores are behind. Their records are safe in the backlog and the next run delivers them."""
 
 
 def land_messages(source: DataFrame, output: Output, interval: str | None = None) -> DataFrame:
     """Store each message of an at-least-once feed once, in a folder per topic, and return them all."""
-    journal = Journal(output, "topic_messages", POSITION, "broker_time", partition_by=["topic"])
-    run_batches(source, journal.admit, output, interval)
+    landed = output.table("topic_messages", partition_by=["topic"], sort_by=["broker_time"], rebalance=True)
+    run_batches(source.dropDuplicates([*POSITION]), lambda batch, _: landed.append(batch), output, interval)
     # A folder name cannot tell an empty topic from a missing one.
-    return journal.read().fillna({"topic": ""})
+    return landed.read().fillna({"topic": ""})
 
 
 class Fanout:
     """Delivers each record, in its target's shape, to a table `<store>/<target>` per store that takes it.
 
-    Records go to a journal first and every target follows it at its own pace. A failing store therefore
-    holds up no other, and catches up with the next batch or run. `delivery_report` logs each attempt.
+    Each store keeps its own progress. A batch that some store could not take goes to a backlog, so that store holds
+    up no other, and catches up with the next batch or run. `delivery_report` logs each attempt.
     """
 
     def __init__(self, output: Output):
-        self._output = output
-        self._journal = Journal(output, "routed", POSITION, "broker_time", sort_by=[*routing.STORES, "broker_time"])
+        self._output, self._stores = output, {}
+        self._backlog = output.table("backlog", partition_by=["batch_no"])
+        self._deliveries = output.table("deliveries", rebalance=True)
 
     def run(self, source: DataFrame, interval: str | None = None) -> DataFrame:
         """Consume a stream of topic messages and return one row per delivery."""
-        run_batches(source, self.process, self._output, interval)
-        if failed := self._deliver(self._journal.last_batch()):
+        routed = routing.route(source.dropDuplicates([*POSITION])).drop(RECORD)
+        run_batches(routed, self._process, self._output, interval)
+        if self._backlog.exists() and (failed := self._deliver([], last_batch(self._output))):
             raise DeliveryError(f"Could not write to {', '.join(failed)}")
-        return routing.deliveries(self._journal.read())
-
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self._journal.admit(batch, batch_no, lambda rows: routing.route(rows).drop(RECORD)).rows
-        unreadable = arrived.where(F.col("record_type").isNull()).select(*batch.columns)
-        self._output.table("quarantine").append(unreadable, batch_no)
-        self._deliver(batch_no)
-
-    def _table(self, target: shaping.Target) -> Table:
-        name = f"{target.store}/{target.name}"
-        if target.store == "search":
-            return self._output.table(name, key=shaping.DOCUMENT_KEY, sort_by=target.sort_by)
-        return self._output.monthly_table(name, sort_by=target.sort_by, rebalance=True)
-
-    def _deliver(self, batch_no: int) -> list[str]:
-        """Bring all targets up to this batch and return the names of those that failed."""
+        return self._deliveries.read()
+
+    def _process(self, routed: DataFrame, batch_no: int) -> None:
+        unreadable = routed.where(F.isnull("record_type")).drop("record_type", *routing.STORES)
+        failed, *_ = concurrently(
+            self._output.spark,
+            lambda: self._deliver([routed], batch_no),
+            lambda: self._deliveries.append(routing.deliveries(routed)),
+            lambda: self._output.table("quarantine", rebalance=True).append(unreadable),
+        )
+        if failed:
+            self._backlog.append(routed.withColumn("batch_no", F.lit(batch_no)))
+
+    def _deliver(self, batches: list[DataFrame], batch_no: int) -> list[str]:
+        """Bring all stores up to this batch and return the names of those that failed."""
         spark = self._output.spark
-        attempts = concurrently(spark, *[partial(self._attempt, target, batch_no) for target in shaping.TARGETS])
-        report = [attempt for attempt in attempts if attempt is not None]
-        if report:
+        attempts = concurrently(spark, *[partial(self._attempt, name, batches, batch_no) for name in routing.STORES])
+        if report := [attempt for attempt in attempts if attempt is not None]:
             self._output.table("delivery_report").append(local_rows(spark, report, _REPORT).coalesce(1))
-        return [f"{store}/{target}" for _, store, target, succeeded, _ in report if not succeeded]
+        return [name for _, name, succeeded, _ in report if not succeeded]
 
-    def _attempt(self, target: shaping.Target, batch_no: int) -> tuple | None:
-        """A row for the report, or None if the target already has this batch."""
+    def _attempt(self, name: str, batches: list[DataFrame], batch_no: int) -> tuple | None:
+        """A row for the report, or None if the store already has this batch."""
+        spark = self._output.spark
         try:
-            table = self._table(target)
-            delivered = table.last_version()
-            if delivered == batch_no:
+            # A store that failed is opened anew, which finishes any write that it had begun.
+            store = self._stores.pop(name, None) or Output(spark, f"{self._output.path}/{name}")
+            delivered = last_batch(store)
+            if delivered is not None and delivered >= batch_no:
                 return None
-            pending = self._journal.read(after=delivered, before=batch_no + 1).where(target.takes())
-            rows = target.shape(parse_records(pending, "payload", target.keys))
-            if target.store == "search":
-                table.upsert(shaping.newer_documents(rows, table.read()), batch_no)
-            else:
-                table.append(rows, batch_no)
+            if self._backlog.exists():
+                first_missed = local_rows(spark, [(0 if delivered is None else delivered + 1,)], "batch_no int")
+                batches = [*batches, self._backlog.onward_from(first_missed).drop("batch_no")]
+            writes = [_delivery(store, target, stack(*batches)) for target in shaping.TARGETS if target.store == name]
+            with store.together():
+                concurrently(spark, *writes)
+                set_last_batch(store, batch_no)
+            self._stores[name] = store
         except Exception as error:
-            _log.error("Batch %d did not reach %s/%s: %s", batch_no, target.store, target.name, error)
-            return batch_no, target.store, target.name, False, str(error)
-        return batch_no, target.store, target.name, True, None
+            _log.error("Batch %d did not reach the %s store: %s", batch_no, name, error)
+            return batch_no, name, False, str(error)
+        return batch_no, name, True, None
+
+
+def _delivery(store: Output, target: shaping.Target, routed: DataFrame) -> Callable[[], None]:
+    """An action that writes the target's records to its table."""
+    rows = target.shape(parse_records(routed.where(target.takes()), "payload", target.keys))
+    if target.store != "search":
+        return lambda: store.monthly_table(target.name, sort_by=target.sort_by, rebalance=True).append(rows)
+    index = table_by_hash(store, target.name, "doc_key", key=shaping.DOCUMENT_KEY, sort_by=target.sort_by)
+
+    def merge() -> None:
+        documents = checkpoint(rows)
+        index.upsert(shaping.newer_documents(documents, index.near(documents)))
+
+    return merge

@@ -1,9 +1,12 @@
 """The booking rules as plain loops over all requests, to check the distributed jobs against."""
 
+import hashlib
+import json
 from collections import Counter, defaultdict
 
 from stockyard.plans.orders_sql import ORDER_INTAKE
 from stockyard.plans.stock_sql import MOVEMENT_REQUEST_VALIDATION
+from tests import builders
 from tests.support import load_rows, run_sql
 
 STEPS = {
@@ -109,7 +112,7 @@ def strict_ledger(data_dir):
 
 
 class Warehouse:
-    """Orders, tasks and stock, taken through both request logs one request at a time."""
+    """Orders, tasks and stock, taken through all request logs one request at a time."""
 
     def __init__(self, data_dir):
         self.balances = _balances(data_dir)
@@ -124,15 +127,24 @@ class Warehouse:
         self._items = {row["item_id"] for row in load_rows(data_dir, "item_catalog") if row["is_active"]}
         self._places = {row["location_id"] for row in load_rows(data_dir, "storage_locations") if row["is_active"]}
 
-        requests = _movement_requests(data_dir) + load_rows(data_dir, "order_requests")
+        self._shelves = defaultdict(list)
+        for (item_id, location_id), units in sorted(self.balances.items(), key=lambda entry: (-entry[1], entry[0])):
+            self._shelves[item_id] += [(location_id, units)] if units > 0 else []
+
+        logs = {name: load_rows(data_dir, name) for name in ("order_requests", "order_followups")}
+        logs["movement_requests"] = _movement_requests(data_dir)
+        requests = [row | {"log": name} for name, rows in logs.items() for row in rows]
         for request in sorted(requests, key=lambda r: (r["requested_at"], "kind" in r, r["request_id"])):
+            if request.get("create_request_id") is not None:
+                request["order_id"] = self._intake.get(request["create_request_id"], {}).get("order_id")
             kind = request.get("kind", "movement")
             step = {
                 "movement": self._move,
                 "create": self._create,
                 "set_status": self._set_status,
+                "allocate": self._allocate,
             }.get(kind, self._work)
-            self.history[kind, request["request_id"]] = step(request)
+            self.history[request["log"], kind, request["request_id"]] = step(request)
 
     def _move(self, request):
         if request["reject_reason"] or _overdraws(request, self.balances):
@@ -145,7 +157,7 @@ class Warehouse:
         checked = self._intake[request["request_id"]]
         if not checked["reject_reason"]:
             lines = [line | {"picked_quantity": 0, "packed_quantity": 0} for line in request["request_lines"]]
-            self.orders[checked["order_id"]] = {"status": "pending", "order_lines": lines, "picking_tasks": []}
+            self.orders[checked["order_id"]] = builders.order(checked["order_id"], "pending", order_lines=lines)
         return checked["reject_reason"] or "applied", checked["status"], None
 
     def _set_status(self, request):
@@ -155,10 +167,40 @@ class Warehouse:
         if request["new_status"] not in STEPS.get(order["status"], ()):
             return "refused", order["status"], None
         order["status"] = request["new_status"]
+        if order["status"] == "picking" and not order["picking_tasks"]:
+            self._add_tasks(request, order)
         return "applied", order["status"], None
 
+    def _allocate(self, request):
+        order = self.orders.get(request["order_id"])
+        if order and order["status"] == "processing" and not self._add_tasks(request, order):
+            return "insufficient_stock", "processing", None
+        return self._set_status(request | {"new_status": "picking"})
+
+    def _add_tasks(self, request, order):
+        tasks = {}
+        for line in order["order_lines"]:
+            needed = line["quantity"]
+            for pick_no, (location_id, units) in enumerate(self._shelves[line["item_id"]], start=1):
+                if needed > 0:
+                    name = json.dumps([order["order_id"], line["item_id"], location_id], separators=",:")
+                    tasks[order["order_id"], line["item_id"], pick_no] = builders.task(
+                        f"PICK-{hashlib.sha256(name.encode()).hexdigest()[:32]}",
+                        min(needed, units),
+                        item_id=line["item_id"],
+                        location_id=location_id,
+                        created_at=request["requested_at"],
+                    )
+                needed -= units
+            if needed > 0:
+                return False
+        order["picking_tasks"] += sorted(tasks.values(), key=lambda task: task["task_id"])
+        self._tasks |= {name: (task, order) for address, task in tasks.items() for name in (address, task["task_id"])}
+        return True
+
     def _work(self, request):
-        kind, (task, order) = request["kind"], self._tasks.get(request["task_id"], (None, None))
+        name = request.get("task_id", (request["order_id"], request.get("item_id"), request.get("pick_no")))
+        kind, (task, order) = request["kind"], self._tasks.get(name, (None, None))
         if task is None:
             return "unknown_task", None, None
         if task["status"] != {"assign": "pending", "start": "assigned", "complete": "in_progress"}[kind]:
@@ -184,16 +226,21 @@ class Warehouse:
                 return "unknown_item", None, None
             if task["location_id"] not in self._places:
                 return "unknown_location", None, None
+        picked = [line["picked_quantity"] + units * (line["item_id"] == shelf[0]) for line in order["order_lines"]]
+        others_done = all(other is task or other["status"] == "completed" for other in order["picking_tasks"])
+        finishes = others_done and all(picked[i] >= line["quantity"] for i, line in enumerate(order["order_lines"]))
+        if finishes and order["status"] != "picking":
+            return "order_not_in_picking", None, None
+        if units:
             if self.balances[shelf] < units:
                 return "insufficient_stock", None, None
             left = self.balances[shelf] = self.balances[shelf] - units
         task.update(status="completed", quantity_picked=units)
-        for line in order["order_lines"]:
-            line["picked_quantity"] += units * (line["item_id"] == task["item_id"])
-        tasks_done = all(other["status"] == "completed" for other in order["picking_tasks"])
-        if tasks_done and all(line["picked_quantity"] >= line["quantity"] for line in order["order_lines"]):
+        for line, picked_quantity in zip(order["order_lines"], picked, strict=True):
+            line["picked_quantity"] = picked_quantity
+        if finishes:
             packing = {"order_id": order["order_id"], "new_status": "packed"}
-            self.history["pack", request["request_id"]] = self._set_status(packing)
+            self.history[request["log"], "pack", request["request_id"]] = self._set_status(packing)
         return "applied", None, left
 
 

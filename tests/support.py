@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockyard.catalog import JOBS
+from stockyard.sources import files
 from stockyard.sources.inputs import SCHEMAS
-from stockyard.sources.outputs import Table
 
 MONDAY = datetime(2024, 1, 15, 10, tzinfo=UTC)
 
@@ -36,8 +36,8 @@ def run_sql(data_dir, statement):
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                pattern = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
         return pa.table(connection.sql(statement)).to_pylist()
 
 
@@ -66,7 +66,23 @@ def rows_of(result):
 
 
 def stored(spark, output, name):
-    return rows_of(Table(spark, f"{output}/{name}").read())
+    """A table's rows as any reader of its folder finds them."""
+    folder = Path(output, name)
+    formats = {file.suffix[1:] for file in folder.rglob("part-*")}
+    assert folder.is_dir()
+    return rows_of(spark.read.load(str(folder), formats.pop())) if formats else []
+
+
+def fail_commits(patch, table):
+    """Let a write die halfway through being moved into place, when it comes to this table."""
+    rename = files.rename
+
+    def failing(spark, source, target):
+        if f"/{table}/" in f"{target}/" and "/_s" not in target:
+            raise OSError("the store is down")
+        rename(spark, source, target)
+
+    patch.setattr(files, "rename", failing)
 
 
 def by(result, key, *columns):

@@ -8,7 +8,6 @@ from pyspark.errors import ParseException
 from stockyard.catalog import JOBS
 from stockyard.functions.stats import PERCENTILES
 from stockyard.operators.warehouse import between_times
-from stockyard.sources.outputs import Table
 from tests.builders import event, item
 from tests.support import assert_same_rows, by, load_rows, rows_of, run_sql, statement_for, stored, when, write_tables
 
@@ -130,7 +129,7 @@ def test_rewriting_one_month_of_the_archive_keeps_the_others(spark, tmp_path):
     corrected = write_tables(tmp_path / "b", raw_events=[event(3), event(4), event(5, event_time=when(days=30))])
     summary = job(spark, corrected, output=output, months=[202401])
     assert by(summary, "year_month", "row_count") == {202312: 1, 202401: 2}
-    archive = Table(spark, f"{output}/raw_events").read()
+    archive = spark.read.parquet(f"{output}/raw_events")
     december = between_times(archive, "event_time", when(days=-30), when(days=-1))
     assert by(december, "offset_no", "year_month") == {2: 202312}
 
@@ -143,3 +142,13 @@ def test_ad_hoc_sql_runs_queries_only(spark, tiny_data_dir):
     ]
     with pytest.raises(ParseException):
         job(spark, tiny_data_dir, statement="DROP VIEW shipments")
+
+
+def test_ad_hoc_sql_takes_repeated_names_trailing_comments_and_any_type(spark, tiny_data_dir, tmp_path):
+    job = JOBS["adhoc_sql_json_rows"]
+    joined = "SELECT * FROM stock_levels s JOIN item_catalog i ON s.item_id = i.item_id; -- with names; all"
+    rows = rows_of(job(spark, tiny_data_dir, statement=joined))
+    assert rows and all(row["item_id"] == row["item_id_2"] for row in rows)
+    result = job(spark, tiny_data_dir, statement="SELECT map(1, '; --') AS m; /* done */", output=tmp_path)
+    assert rows_of(result) == [{"m": [(1, "; --")]}]
+    assert stored(spark, tmp_path, "result") == [{"m": {"1": "; --"}}]

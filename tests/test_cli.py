@@ -40,7 +40,9 @@ def test_one_jobs_output_feeds_the_next_and_expires(spark, tmp_path):
     cli.main(["run", "raw_events_load", "--data", data, "--output", str(loaded)])
     cli.main(["run", "hourly_inventory_metrics", "--data", f"{data},{loaded}", "--output", str(derived)])
     assert [row["total_value"] for row in rows_of(JOBS["value_window_statistics"](spark, loaded))] == [12.5, 12.5]
+    streamed = rows_of(JOBS["hourly_inventory_metrics_stream"](spark, loaded))
+    assert sorted(str(row["event_date"]) for row in streamed) == DAYS
 
-    cli.main(["compact", f"{derived}/hourly_metrics", "--expire-as-of", "2024-01-15T12:00"])
+    cli.main(["expire", "hourly_metrics", "--output", str(derived), "--as-of", "2024-01-15T12:00"])
     options = {"statement": "SELECT event_date FROM hourly", "tables": {"hourly": f"{derived}/hourly_metrics"}}
     assert [str(row["event_date"]) for row in rows_of(JOBS["adhoc_sql_json_rows"](spark, data, **options))] == DAYS[1:]

@@ -7,7 +7,7 @@ from tests.support import assert_same_rows, run_sql, statement_for
 
 WITH_SQL = [job for job in JOBS if statement_for(job)]
 
-# Jobs that take another route once a group outgrows a task.
+# Jobs whose groups are cut into slices; with small tasks, many groups span several.
 SPLITTING = [
     "trailing_window_throughput",
     "running_inventory_totals",

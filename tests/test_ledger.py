@@ -2,8 +2,10 @@ import random
 
 import pytest
 
+from stockyard.operators import ledger
+from stockyard.operators.booking import contested_accounts
 from stockyard.plans import stock as jobs
-from stockyard.session import ROWS_PER_TASK
+from stockyard.session import ROWS_PER_TASK, local_rows
 from tests import loops
 from tests.builders import item, location, movement, stock
 from tests.support import assert_same_rows, by, load_rows, rows_of, stored, when, write_tables
@@ -184,3 +186,33 @@ def test_stock_reports_apply_their_filters(spark, tmp_path):
     assert [(row["location_id"], row["utilization_percentage"]) for row in report] == [("B", 0.0), ("A", 25.0)]
     assert [held["item_name"] for held in report[1]["stock"]] == ["Bolt", None, "Nut"]
     assert by(jobs.location_stock_report(spark, data, zone="Y"), "location_id", "stock") == {"B": []}
+
+
+def test_only_accounts_that_can_reach_a_limit_are_contested(spark):
+    postings = [
+        *[("just enough", 5, change, 0, None, False) for change in (-2, 9, -3)],
+        *[("saved by a receipt at best", 5, change, 0, None, False) for change in (9, -6)],
+        *[("too full", 5, change, None, 10, True) for change in (-5, 6)],
+        ("stops at zero", 5, -6, None, None, True),
+        ("no limits", 5, -6, None, None, False),
+    ]
+    schema = "account string, stored long, change long, floor long, ceiling long, clamp boolean"
+    contested = {row.account for row in contested_accounts(local_rows(spark, postings, schema)).collect()}
+    assert contested == {"saved by a receipt at best", "too full", "stops at zero"}
+
+
+def test_a_listing_books_only_its_item_up_to_its_date_but_still_heeds_whole_bulks(spark, tmp_path, monkeypatch):
+    requests = [
+        movement(1, "stock_in", 100),
+        movement(2, "stock_in", 5, bulk_id=1),
+        movement(3, "stock_in", 0, bulk_id=1, item_id="nut", requested_at=when(days=5)),
+        movement(4, "stock_in", 5, item_id="nut"),
+        movement(5, "stock_out", 99, requested_at=when(hours=8)),
+        movement(6, "stock_out", 1, requested_at=when(hours=14)),
+    ]
+    replay, booked = ledger.replay, []
+    monkeypatch.setattr(ledger, "replay", lambda rows, levels: booked.append(rows.count()) or replay(rows, levels))
+    options = {"filters": {"item_id": "bolt"}, "last_date": "2024-01-15"}
+    listed = rows_of(jobs.movement_history(spark, warehouse(tmp_path, requests), **options))
+    assert [(row["request_id"], row["quantity"], row["risk_score"]) for row in listed] == [(5, -99, 1), (1, 100, 2)]
+    assert booked == [2]

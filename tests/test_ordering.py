@@ -30,11 +30,10 @@ def rows(spark, small_tasks):
 @pytest.mark.parametrize(
     "arrange",
     [
-        lambda rows: OrderedGroups.of(rows, ["key"], ["id"], split=False),
-        lambda rows: OrderedGroups.of(rows, ["key"], ["id"], split=True),
+        lambda rows: OrderedGroups.of(rows, ["key"], ["id"]),
         lambda rows: OrderedGroups.in_spans(rows, ["key"], F.col("id"), 7),
     ],
-    ids=["whole", "ranges", "spans"],
+    ids=["ranges", "spans"],
 )
 def test_running_figures_do_not_depend_on_the_slicing(rows, arrange):
     value = F.col("value")

@@ -62,6 +62,7 @@ def busy_floor(spark, tmp_path):
         tmp_path,
         customer_orders=orders,
         order_requests=requests,
+        order_followups=[],
         movement_requests=moves,
         stock_levels=stock(("bolt", "A", 6)),
         item_catalog=[item("bolt")],
@@ -194,8 +195,10 @@ def test_fulfilment_matches_one_request_at_a_time(spark, tmp_path, request, tabl
     history = rows_of(jobs.order_fulfilment_replay(spark, data, output=output))
 
     assert len(history) == len(expected.history)
-    outcomes = {(r["kind"], r["request_id"]): (r["outcome"], r["order_status"], r["stock_after"]) for r in history}
-    assert outcomes == expected.history
+    assert expected.history == {
+        (r["request_log"], r["kind"], r["request_id"]): (r["outcome"], r["order_status"], r["stock_after"])
+        for r in history
+    }
     assert {("pack", "applied"), ("complete", "insufficient_stock")} <= {(r["kind"], r["outcome"]) for r in history}
     levels = {(row["item_id"], row["location_id"]): row["quantity"] for row in stored(spark, output, "stock_levels")}
     assert levels == dict(expected.balances)
@@ -206,6 +209,41 @@ def test_fulfilment_matches_one_request_at_a_time(spark, tmp_path, request, tabl
             assert final[column] == expected.orders[final["order_id"]][column]
 
 
+def test_a_new_order_is_allocated_and_packed_and_a_cancelled_one_keeps_its_last_units(spark, tmp_path):
+    def pick(pick_no, units):
+        address = {"item_id": "bolt", "pick_no": pick_no, "assigned_to": "sam", "quantity_picked": units}
+        return [{"kind": kind, **address} for kind in ("assign", "start", "complete")]
+
+    def status(*names):
+        return [{"kind": "set_status", "new_status": name} for name in names]
+
+    allocate = [*status("confirmed", "processing"), {"kind": "allocate"}]
+    steps = {
+        1: [*allocate, *pick(2, 1), *status("cancelled"), *pick(1, 5)],
+        2: [*pick(1, 5)[:1], *allocate, *pick(1, 5), *pick(2, 2), *status("shipped")],
+        3: allocate,
+    }
+    data = write_tables(
+        tmp_path,
+        customer_orders=[order("known customer", "delivered")],
+        order_requests=[create(1, [("bolt", 6)]), create(2, [("bolt", 7)]), create(3, [("bolt", 10)])],
+        order_followups=[
+            request(100 * creator + i, create_request_id=creator, **step)
+            for creator, own in steps.items()
+            for i, step in enumerate(own)
+        ],
+        movement_requests=[],
+        stock_levels=stock(("bolt", "A", 5), ("bolt", "B", 4)),
+        item_catalog=[item("bolt")],
+        storage_locations=[location("A"), location("B")],
+    )
+    history = rows_of(jobs.order_fulfilment_replay(spark, data, output=tmp_path / "out"))
+    refused = {row["request_id"]: row["outcome"] for row in history if row["outcome"] != "applied"}
+    assert refused == {109: "order_not_in_picking", 200: "unknown_task", 302: "insufficient_stock"}
+    assert [(row["request_id"], row["order_status"]) for row in history if row["kind"] == "pack"] == [(209, "packed")]
+    assert by(stored(spark, tmp_path / "out", "stock_levels"), "location_id", "quantity") == {"A": 0, "B": 1}
+
+
 def test_history_is_audited_and_shown_by_time_then_by_stored_position(spark, tmp_path):
     steps = [("confirmed", "packed", 5), ("", "pending", 0), ("pending", "confirmed", 0), ("picking", "cancelled", 9)]
     history = [

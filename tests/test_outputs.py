@@ -6,8 +6,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stockyard.session import local_rows, shared_folder
-from stockyard.sources.outputs import Output, Table
-from tests.support import by, rows_of
+from stockyard.sources.outputs import Output
+from tests.support import by, fail_commits, rows_of, stored
 
 
 @pytest.fixture
@@ -15,48 +15,55 @@ def rows(spark):
     return lambda *values: local_rows(spark, values, "id int, month int, note string")
 
 
-def test_upserts_replace_and_delete_by_key_before_and_after_compaction(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path), key=["id"])
+def test_upserts_replace_and_delete_by_key_and_rewrite_only_their_partitions(spark, tmp_path, rows):
+    table = Output(spark, tmp_path).table("notes", key=["id"], derived={"tens": F.floor(F.col("id") / 10)})
     assert table.read() is None
-    table.upsert(rows((1, 1, "old"), (2, 1, "gone"), (3, 1, "kept")), version=1)
-    table.upsert(rows((1, 1, "new")), version=2, instead_of=rows((1, 0, ""), (2, 0, "")))
-    assert by(table.read(), "id", "note") == {1: "new", 3: "kept"}
-    assert by(table.read(before=2), "id", "note") == {1: "old", 2: "gone", 3: "kept"}
-
-    Table(spark, str(tmp_path)).compact()
-    table.upsert(rows((2, 1, "back")), version=3)
-    assert by(table.read(), "id", "note") == {1: "new", 2: "back", 3: "kept"}
-    assert len(table.unused_folders()) == 2
-    for unwanted in (1, 2):
-        table.compact(keep=F.col("id") != unwanted)
-    assert by(table.read(), "id", "note") == {3: "kept"}
-
-
-def test_writing_a_version_again_changes_nothing(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path))
-    table.append(rows((1, 1, "first")), version=4)
-    assert by(table.append(rows((1, 1, "second")), version=4), "id", "note") == {1: "first"}
-    assert len(rows_of(table.read())) == 1
+    table.upsert(rows((1, 1, "old"), (2, 1, "kept"), (10, 1, "gone"), (20, 1, "untouched")))
+    untouched = set((tmp_path / "notes" / "tens=2").iterdir())
+    table.upsert(rows((1, 1, "new")), instead_of=rows((1, 0, ""), (10, 0, "")))
+    assert by(stored(spark, tmp_path, "notes"), "id", "note") == {1: "new", 2: "kept", 20: "untouched"}
+    assert set((tmp_path / "notes" / "tens=2").iterdir()) == untouched
+    assert by(table.near(rows((29, 0, ""), (30, 0, ""))), "id", "note") == {20: "untouched"}
 
 
 def test_replacing_a_partition_leaves_the_others(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path), partition_by=["month"])
+    table = Output(spark, tmp_path).table("notes", partition_by=["month"])
     table.replace_partitions(rows((1, 1, "a"), (2, 2, "b"), (3, 2, "c")))
-    table.replace_partitions(rows((4, 2, "d")))
-    assert by(table.read(), "id", "month") == {1: 1, 4: 2}
+    assert by(table.replace_partitions(rows((4, 2, "d"))), "id", "month") == {4: 2}
+    assert by(pq.read_table(tmp_path / "notes").to_pylist(), "id", "month") == {1: 1, 4: 2}
     assert rows_of(table.replace(rows())) == rows_of(table.read()) == []
 
 
-def test_a_failed_write_is_invisible_and_nothing_is_ever_removed(spark, tmp_path, rows):
-    (tmp_path / "notes.txt").write_text("not the table's")
-    table = Table(spark, str(tmp_path))
-    table.replace(rows((1, 1, "a")))
-    before = set(tmp_path.rglob("*"))
+def test_a_run_deletes_only_its_own_files(spark, tmp_path, rows):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "letter.txt").write_text("not the table's")
+    table = Output(spark, tmp_path).table("notes")
+    for note in "abc":
+        table.overwrite(rows((1, 1, note)))
+    assert by(stored(spark, tmp_path, "notes"), "id", "note") == {1: "c"}
+    assert [file.name for file in (tmp_path / "_superseded").rglob("*.*")] == ["letter.txt"]
+    assert not any((tmp_path / "_staging").iterdir())
+
+
+def test_writes_together_take_effect_all_or_not_at_all(spark, tmp_path, rows, monkeypatch):
+    def write(note, fails=False):
+        output = Output(spark, tmp_path)
+        with output.together():
+            output.table("first").append(rows((1, 1, note)))
+            output.table("second").overwrite(rows((1, 1, note)).where(F.assert_true(F.lit(not fails)).isNull()))
+
+    def notes():
+        return [sorted(row["note"] for row in stored(spark, tmp_path, name)) for name in ("first", "second")]
+
+    write("a")
     with pytest.raises(PySparkException):
-        table.replace(spark.range(2).select(F.raise_error("broken").cast("string").alias("note")))
-    assert by(table.read(), "id", "note") == {1: "a"}
-    table.replace(rows((2, 1, "b")))
-    assert before <= set(tmp_path.rglob("*"))
+        write("b", fails=True)
+    assert notes() == [["a"], ["a"]]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        fail_commits(patch, "second")
+        write("c")
+    Output(spark, tmp_path)
+    assert notes() == [["a", "c"], ["c"]]
 
 
 @pytest.mark.parametrize("partition_by", [(), ("month",), ("kind", "constant")])
@@ -67,9 +74,8 @@ def test_files_are_sorted(spark, tmp_path, partition_by):
         "constant": F.lit(1),
         "rank": F.hash("id"),
     }
-    Table(
-        spark, str(tmp_path), partition_by=partition_by, sort_by=["rank"]
-    ).append(spark.range(500).withColumns(columns))
+    table = Output(spark, tmp_path).table("ranks", partition_by=partition_by, sort_by=["rank"])
+    table.append(spark.range(500).withColumns(columns))
     ranks = [pq.ParquetFile(file).read()["rank"].to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert sum(map(len, ranks)) == 500
     assert all(in_file == sorted(in_file) for in_file in ranks)
@@ -84,13 +90,3 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_a_table_compacts_itself_without_disturbing_a_replayed_batch(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path), key=["id"], compact_after=2)
-    for version in (1, 2, 2, 3):
-        written = table.upsert(rows((version % 2, version, "")), version)
-        assert by(written, "id", "month") == {version % 2: version}
-    assert by(table.read(before=3), "id", "month") == {1: 1, 0: 2}
-    assert by(table.read(), "id", "month") == {1: 3, 0: 2}
-    assert len(table.unused_folders()) == 4

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from stockyard.catalog import JOBS
 from stockyard.operators.joins import lookup
 from stockyard.operators.ordering import top_rows
-from tests.support import assert_same_rows, run_sql, statement_for, write_tables
+from stockyard.operators.warehouse import monthly_archive
+from stockyard.sources.inputs import read_table
+from tests.support import assert_same_rows, run_sql, statement_for
 
 
 @pytest.fixture
@@ -26,12 +28,17 @@ def test_a_panel_reads_only_its_columns_and_filters_in_the_scan(spark, data_dir,
     assert re.search(r"PushedFilters: .*EqualTo\(event_type,inventory\).*GreaterThanOrEqual\(event_time", text)
 
 
-def test_payloads_are_parsed_once_and_before_the_shuffle(spark, tmp_path, plan):
-    text = plan(JOBS["inventory_event_normalization"](spark, write_tables(tmp_path, topic_messages=[])), "simple")
+def test_payloads_are_parsed_once_and_before_the_shuffle(spark, data_dir, plan):
+    text = plan(JOBS["inventory_event_normalization"](spark, data_dir), "simple")
     assert text.count("from_json") == text.count("Exchange") == 1
     assert text.index("Exchange") < text.index("from_json")
 
 
+def test_archiving_some_months_filters_in_the_scan(spark, data_dir, plan):
+    text = plan(monthly_archive(read_table(spark, data_dir, "raw_events"), [202312]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time.*LessThan\(event_time", text)
+
+
 def test_history_windows_share_the_shuffle_after_deduplication(spark, data_dir, plan):
     assert plan(JOBS["unusual_location_anomalies"](spark, data_dir), "simple").count("Exchange") == 2
 

@@ -1,10 +1,11 @@
 from decimal import Decimal
 
 from stockyard.plans import messages as message_jobs
+from stockyard.plans import metrics as metric_jobs
 from stockyard.plans import storage as jobs
 from stockyard.session import local_rows
 from stockyard.sources import kafka
-from tests.builders import document, inventory_payload, item, message
+from tests.builders import document, inventory_payload, item, message, point
 from tests.support import MONDAY, add_file, by, rows_of, stored, when, write_tables
 
 
@@ -96,6 +97,18 @@ def test_top_level_keys_override_a_points_tags_and_fields(spark, tmp_path):
     assert by(stored(spark, tmp_path / "out", "dropped_records"), "offset_no", "stated_time") == {3: "soon"}
 
 
+def test_loaded_points_feed_the_metric_jobs_and_load_only_once(spark, tmp_path):
+    sent = {"measurement": "inventory_throughput", "source": "dock", "fields": {"total_transactions": 2, "state": "on"}}
+    log, kept = [message(1, sent), message(2, sent)], [point(5, source="dock"), point(5, source="dock"), point(7)]
+    data, output = write_tables(tmp_path, topic_messages=log * 2, metric_points=kept), tmp_path / "out"
+    for _ in range(2):
+        hours = jobs.metric_store_downsample(spark, data, output=output)
+        assert by(hours, "series", "point_count", "sum_value") == {"source=dock": (3, 9), "": (1, 7)}
+    assert len(stored(spark, output, "non_numeric_fields")) == 2
+    jobs.metric_points_load(spark, data, output=tmp_path / "loaded")
+    assert by(metric_jobs.metric_dashboard_panels(spark, tmp_path / "loaded"), "source", "panel_value") == {"dock": 2}
+
+
 def test_the_last_write_of_a_document_wins_also_when_merging_twice(spark, tmp_path):
     log = [
         message(1, {"id": "a", "message": "newest", "shelf": 7, "empty": ""}, broker_time=when(seconds=1)),
@@ -134,7 +147,7 @@ def test_purge_cuts_at_midnight_and_spares_other_indices(spark, tmp_path):
     }
     for deleted in (1, 0):
         kept = {row["doc_id"] for row in rows_of(jobs.log_retention_purge(spark, data, **options))}
-        assert kept == {"at the cut", "audit"}
+        assert kept == {"at the cut", "audit"} and len(stored(spark, tmp_path / "out", "log_documents")) == 2
         report = stored(spark, tmp_path / "out", "purge_report")
         assert by(report, "dataset", "expired_rows") == {"logs": deleted, "audit": 0}
 
@@ -149,7 +162,7 @@ def test_sweep_writes_what_it_reports_as_kept(spark, tiny_data_dir, tmp_path):
         assert len(stored(spark, tmp_path, name)) == sum(row["kept_rows"] for row in datasets)
 
 
-def test_kafka_records_become_messages_and_back(spark):
+def test_kafka_records_become_messages(spark):
     # Made up for the test: the second value is not UTF-8.
     records = [
         ("warehouse.inventory", 1, offset, MONDAY, b"bolt", value) for offset, value in enumerate([b"{}", b"\xff"])
@@ -160,5 +173,3 @@ def test_kafka_records_become_messages_and_back(spark):
         0: ("inventory", "bolt", "{}"),
         1: ("inventory", "bolt", None),
     }
-    outgoing = kafka.as_records(messages.selectExpr("message_key AS key", "struct(broker_time) AS value"))
-    assert rows_of(outgoing)[0] == {"key": "bolt", "value": '{"broker_time":"2024-01-15T10:00:00.000Z"}'}

@@ -3,14 +3,14 @@
 import json
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stockyard.catalog import JOBS
 from stockyard.plans.messages_sql import INVENTORY_CONSUMER_STREAM
-from stockyard.sources import files
-from stockyard.sources.outputs import Table
+from stockyard.sources.outputs import Output, Table
 from stockyard.streaming.storage import DeliveryError
 from tests import loops
 from tests.builders import alert_action, event, inventory_payload, item, location, message, movement, stock
@@ -18,6 +18,7 @@ from tests.support import (
     add_file,
     assert_same_rows,
     by,
+    fail_commits,
     load_rows,
     rows_of,
     run_sql,
@@ -30,25 +31,17 @@ from tests.support import (
 LOOKUPS = ("item_catalog", "storage_locations", "stock_levels")
 
 
-def fail_commits(patch, table):
-    """Let writes to a table die after their files are in place but before they are marked as complete."""
-    write_text = files.write_text
-
-    def failing(spark, file, text):
-        if f"/{table}/" in file:
-            raise OSError("the store is down")
-        write_text(spark, file, text)
-
-    patch.setattr(files, "write_text", failing)
+def published(spark, output, feed):
+    return [json.loads(row["value"]) | {"key": row["key"]} for row in stored(spark, output, feed)]
 
 
 @pytest.fixture
 def run_roughly(spark, tiny_data_dir, tmp_path, monkeypatch):
     """Feed a job shuffled and partly repeated rows in three batches, with a stop and then a crash between."""
 
-    def run(job, source, last_table, repeats=True):
+    def run(job, source, last_table):
         draw, rows = random.Random(11), load_rows(tiny_data_dir, source)
-        rows += draw.sample(rows, len(rows) // 5) if repeats else []
+        rows += draw.sample(rows, len(rows) // 5)
         draw.shuffle(rows)
         data = write_tables(tmp_path / "in", **{name: load_rows(tiny_data_dir, name) for name in LOOKUPS})
         options = {"output": tmp_path / "out", "files_per_batch": 1}
@@ -74,23 +67,24 @@ def run_roughly(spark, tiny_data_dir, tmp_path, monkeypatch):
         ("sliding_throughput_stream", "raw_events", "sliding_throughput"),
         ("hourly_inventory_metrics_stream", "raw_events", "hourly_metrics"),
         ("open_alerts_stream", "alert_actions", "open_alerts"),
+        ("order_tracking_stream", "raw_events", "order_tracking"),
     ],
 )
 def test_stream_gives_the_batch_result(run_roughly, tiny_data_dir, job, source, last_table):
     assert_same_rows(run_roughly(job, source, last_table), run_sql(tiny_data_dir, statement_for(job)))
 
 
-def test_consumer_gives_the_batch_result_and_publishes_every_event(spark, run_roughly, tiny_data_dir, tmp_path):
+def test_consumer_gives_the_batch_result_and_publishes_everything_once(spark, run_roughly, tiny_data_dir, tmp_path):
     result = run_roughly("inventory_consumer_stream", "topic_messages", "processed_events")
     assert_same_rows(result, run_sql(tiny_data_dir, INVENTORY_CONSUMER_STREAM))
 
-    latest = {}
-    for published in sorted(stored(spark, tmp_path / "out", "processed_events"), key=lambda m: m["value"]["revision"]):
-        value, source = published["value"], published["value"]["processing"]
-        assert published["key"] == value["item_id"]
-        assert source["topic"] == "inventory" and source["processed_at"] and source["broker_time"]
-        latest[source["partition_no"], source["offset_no"]] = value["anomaly_type"]
-    assert latest == {(row["partition_no"], row["offset_no"]): row["anomaly_type"] for row in result}
+    def findings(rows):
+        return sorted((row["partition_no"], row["offset_no"], row["anomaly_type"]) for row in rows)
+
+    events, alerts = (published(spark, tmp_path / "out", feed) for feed in ("processed_events", "anomaly_alerts"))
+    assert all(event["key"] == event["item_id"] and event["processing"]["processed_at"] for event in events)
+    assert findings(event | event["processing"] for event in events) == findings(result)
+    assert findings(alerts) == findings(row for row in result if row["anomaly_detected"])
 
     verdicts = run_sql(tiny_data_dir, statement_for("inventory_message_validation"))
     quarantined = Counter(row["reject_reason"] for row in stored(spark, tmp_path / "out", "quarantine"))
@@ -106,8 +100,84 @@ def test_a_late_receipt_withdraws_the_alert_that_its_absence_caused(spark, tmp_p
 
     add_file(data, "topic_messages", [message(1999, inventory_payload(quantity=500)), withdrawal])
     assert rows_of(JOBS["anomaly_alert_stream"](spark, data, output=tmp_path / "out")) == []
-    published = [row["value"] for row in stored(spark, tmp_path / "out", "anomaly_alerts")]
-    assert by(published, "revision", "anomaly_type") == {1: "negative_stock_risk", 2: "none"}
+    assert published(spark, tmp_path / "out", "anomaly_alerts") == []
+    assert by(published(spark, tmp_path / "out", "withdrawn_alerts"), "offset_no", "revision") == {2998: 2}
+
+
+def test_a_late_event_that_changes_only_the_evidence_is_no_news(spark, tmp_path):
+    withdrawal = message(5, inventory_payload(action="stock_out", quantity=50))
+    data = write_tables(tmp_path, topic_messages=[withdrawal], item_catalog=[item("bolt")], stock_levels=[])
+    add_file(data, "topic_messages", [message(1, inventory_payload(quantity=1))])
+    (alert,) = rows_of(JOBS["anomaly_alert_stream"](spark, data, output=tmp_path / "out", files_per_batch=1))
+    assert json.loads(alert["details"])["projected_stock"] == -49
+    assert by(published(spark, tmp_path / "out", "anomaly_alerts"), "offset_no", "revision") == {5: 1}
+
+
+def test_processed_events_keep_the_whole_record(run_roughly, tiny_data_dir):
+    def by_position(job):
+        rows = run_sql(tiny_data_dir, statement_for(job))
+        return {(r["partition_no"], r["offset_no"]): r for r in rows if r.get("topic", "inventory") == "inventory"}
+
+    jobs = ("message_dedup_stream", "inventory_event_normalization", "inventory_event_enrichment")
+    (log, events, enriched), risks = map(by_position, jobs), by_position("inventory_risk_assessment")
+    always = """processing normalized_action quantity_abs quantity_direction quantity_normalized timestamp_parsed
+        business_context classification risk_assessment seasonal_context""".split()
+    result = run_roughly("processed_event_stream", "topic_messages", "processed_events")
+    assert sorted((row["partition_no"], row["offset_no"]) for row in result) == sorted(events)
+    for row in result:
+        position = row["partition_no"], row["offset_no"]
+        expected, sent = events[position] | enriched[position] | risks[position], json.loads(log[position]["payload"])
+        optional = {"total_value": "total_value", "item_details": "item_name", "location_details": "warehouse_zone"}
+        added = {*always, *[key for key, column in optional.items() if expected[column] is not None]}
+        assert row["record_keys"] == sorted(added | sent.keys()) and row["message_key"] == expected["item_id"]
+        assert all(json.loads(row["record"])[key] == sent[key] for key in sent.keys() - added)
+        assert all(row[name] == expected[name] for name in ("item_name", "warehouse_zone", "risk_level"))
+
+
+def test_derived_keys_replace_the_producers_and_every_batch_sees_current_items(spark, tmp_path, monkeypatch):
+    sent = '{"classification": 1, "user_id": 1.50, "x": null, "deep": {"n": [1e400, 0.10]}, '
+    log = [message(offset, sent + json.dumps(inventory_payload())[1:]) for offset in (1, 2)]
+    data = write_tables(tmp_path, topic_messages=log[:1], item_catalog=[], storage_locations=[])
+    add_file(data, "topic_messages", log[1:])
+    set_note = Output.set_note
+
+    def add_item_after_first_batch(output, name, text):
+        if (name, text) == ("last_batch", "1"):
+            add_file(data, "item_catalog", [item("bolt")])
+        set_note(output, name, text)
+
+    monkeypatch.setattr(Output, "set_note", add_item_after_first_batch)
+    rows = rows_of(JOBS["processed_event_stream"](spark, data, files_per_batch=1))
+    assert by(rows, "offset_no", "item_name", "user_id") == {1: (None, "1.50"), 2: ("Bolt", "1.50")}
+    record = json.loads(rows[0]["record"], parse_float=Decimal)
+    assert rows[0]["record"].count('"classification"') == 1 and record["classification"]["urgency"] == "low"
+    assert (record["x"], record["deep"]) == (None, {"n": [Decimal("1e400"), Decimal("0.10")]})
+
+
+def test_ingested_messages_join_the_stored_history(spark, run_roughly, tiny_data_dir, tmp_path):
+    write_tables(tmp_path / "in", raw_events=load_rows(tiny_data_dir, "raw_events"))
+    summary = run_roughly("warehouse_ingest_stream", "topic_messages", "hourly_metrics")
+    assert_same_rows(summary, run_sql(tiny_data_dir, statement_for("warehouse_ingest_stream")))
+    computed = Output(spark, tmp_path / "out").table("hourly_metrics").read().where("origin = 'events'")
+    from_copy = JOBS["hourly_inventory_metrics"](spark, tmp_path / "out")
+    assert_same_rows(computed.select(*from_copy.columns), from_copy)
+
+
+@pytest.mark.parametrize("job", ["aggregator_snapshot_stream", "tumbling_window_summary_stream"])
+def test_a_batch_opens_no_more_files_as_the_history_grows(spark, tmp_path, monkeypatch, job):
+    batches = [[event(week, event_time=when(weeks=week))] for week in range(6)]
+    very_old_and_new = [event(98, event_time=when(weeks=-500)), event(99, event_time=when(weeks=5))]
+    batches += [[event(1, topic="orders")], very_old_and_new]
+    for rows in batches:
+        add_file(tmp_path, "raw_events", rows)
+    scan, stage, opened, written = Table._scan, Table._stage, [], []
+    monkeypatch.setattr(Table, "_scan", lambda *args: opened.append(rows := scan(*args)) or rows)
+    monkeypatch.setattr(Table, "_stage", lambda table, rows: written.append(table.name) or stage(table, rows))
+
+    assert_same_rows(JOBS[job](spark, tmp_path, files_per_batch=1), run_sql(tmp_path, statement_for(job)))
+    *by_batches, whole_result = [len(rows.inputFiles()) for rows in opened]
+    assert (sum(by_batches), whole_result) == (2, 7)
+    assert set(Counter(written).values()) == {len(batches) - 1}
 
 
 def test_a_late_event_revises_nearby_snapshots_and_the_running_count_of_later_ones(spark, tmp_path):
@@ -127,7 +197,7 @@ def test_alert_manager_notifies_once_per_alert(spark, run_roughly, tiny_data_dir
 
 
 def test_stock_levels_follow_the_ledger(run_roughly, tiny_data_dir):
-    levels = run_roughly("stock_levels_upsert_stream", "movement_requests", "stock_levels", repeats=False)
+    levels = run_roughly("stock_levels_upsert_stream", "movement_requests", "stock_levels")
     assert_same_rows(levels, loops.stock_levels(tiny_data_dir))
 
 
@@ -217,6 +287,7 @@ def test_estimates_stay_close_for_many_ids(spark, tmp_path):
 
 def test_closed_windows_and_late_events_add_up(spark, run_roughly, tiny_data_dir, tmp_path):
     windows = run_roughly("closed_window_counts_stream", "raw_events", "open_windows")
+    JOBS["closed_window_counts_stream"](spark, tmp_path / "in", output=tmp_path / "out", input_ends=True)
     totals = run_sql(tiny_data_dir, statement_for("throughput_rate_of_change"))
     assert by(windows, "window_start", "total_events") == by(totals, "window_start", "transaction_count")
     published = by(stored(spark, tmp_path / "out", "closed_windows"), "window_start", "counted_events")
@@ -230,10 +301,10 @@ def test_a_window_closes_exactly_ten_minutes_after_its_end(spark, tmp_path):
             tmp_path, "raw_events", [event(10 * offset + i, event_time=when(seconds=s)) for i, s in enumerate(seconds)]
         )
     job, options = JOBS["closed_window_counts_stream"], {"output": tmp_path / "out", "files_per_batch": 1}
-    counts = by(job(spark, str(tmp_path), input_ends=False, **options), "window_start", "counted_events", "late_events")
+    counts = by(job(spark, str(tmp_path), **options), "window_start", "counted_events", "late_events")
     assert counts == {when(): (2, 1), when(minutes=5): (1, 0), when(minutes=10): (1, 0), when(minutes=15): (1, 0)}
     assert len(stored(spark, tmp_path / "out", "closed_windows")) == 1
-    job(spark, str(tmp_path), **options)
+    job(spark, str(tmp_path), input_ends=True, **options)
     assert len(stored(spark, tmp_path / "out", "closed_windows")) == 4
 
 
@@ -243,10 +314,10 @@ def test_a_failing_store_holds_up_no_other_and_catches_up(spark, tiny_data_dir,
     add_file(data, "topic_messages", rows[0::2] + rows[1::10])
     job, expected = JOBS["storage_fanout_stream"], run_sql(data, statement_for("storage_fanout_stream"))
 
-    with monkeypatch.context() as patch, pytest.raises(DeliveryError, match="timeseries/points"):
+    with monkeypatch.context() as patch, pytest.raises(DeliveryError, match="timeseries"):
         fail_commits(patch, "timeseries")
         job(spark, data, output=output, files_per_batch=1)
-    events = Table(spark, f"{output}/warehouse/raw_events").read().drop("unit_price")
+    events = Output(spark, output / "warehouse").table("raw_events").read().drop("unit_price")
     assert_same_rows(events, run_sql(data, statement_for("raw_events_load")))
     outcomes = {(row["store"], row["succeeded"]) for row in stored(spark, output, "delivery_report")}
     assert outcomes == {("timeseries", False), ("search", True), ("warehouse", True)}
