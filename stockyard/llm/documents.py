@@ -33,7 +33,8 @@ def document_key(docs: DataFrame, *also: str) -> Column:
     """A value that rows share when they agree on id, text and `also`. Keys sort by id, null last."""
     doc_id = F.coalesce(docs["doc_id"].cast("long"), F.lit(_LAST_ID))
     content = F.xxhash64(*[docs[name] for name in ("text", *also)])
-    return F.struct(doc_id.alias("id"), content.alias("content"))
+    # With nullable fields, as a stored key has them, a join on the key can reuse a shuffle by it.
+    return F.struct(doc_id, content).cast("struct<id: long, content: long>")
 
 
 def keyed(docs: DataFrame, *also: str) -> DataFrame:
