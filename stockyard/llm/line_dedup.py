@@ -20,6 +20,7 @@ from stockyard.operators.components import connected_components, relabel
 from stockyard.session import materialize, scratch_tables
 
 _HALVES = ("half_0", "half_1")
+_FILTER_SLOTS = 1 << 20
 # One sum counts two bits of a hash at once, each in 32 bits of its own, which no array can overflow.
 _COUNTER_BITS = 32
 _TWO_COUNTERS = 1 << _COUNTER_BITS | 1
@@ -157,7 +158,7 @@ def _link(lines: DataFrame, similarity: Similarity, keep: Callable[[DataFrame],
     so only those lines are then compared with the rest.
     """
     members = keep(_bucket_members(keep(fingerprints(lines)), similarity, keep))
-    contents = keep(lines.join(keep(members.select("line").distinct()), "line").dropDuplicates(["line"]))
+    contents = keep(_matching(lines, keep(members.select("line").distinct()), "line").dropDuplicates(["line"]))
 
     members = members.withColumn("group", F.col("line"))
     leaders = members.groupBy("bucket").agg(F.min(F.struct(*members.drop("bucket").columns)).alias("leader"))
@@ -178,7 +179,19 @@ def _bucket_members(prints: DataFrame, similarity: Similarity, keep: Callable[[D
     keys = [F.xxhash64(F.col(half).bitwiseAND(mask)) for half in _HALVES for mask in similarity.key_masks()]
     entries = prints.select(F.explode(F.array(*keys)).alias("bucket"), "line")
     shared = keep(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return entries.join(shared, "bucket").join(prints, "line")
+    return _matching(entries, shared, "bucket").join(prints, "line")
+
+
+def _matching(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame:
+    """A semi-join that few rows pass, so a bit filter drops most of the others before they are shuffled.
+
+    The filter has `_FILTER_SLOTS` rows at most. As it fills up it lets more rows through, and never loses one.
+    """
+    slot = F.pmod(F.shiftright(hash_column, 6), F.lit(_FILTER_SLOTS))
+    bit = F.expr(f"shiftleft(1L, int({hash_column} & 63))")
+    bit_filter = F.broadcast(wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")))
+    likely = rows.join(bit_filter, (slot == F.col("slot")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+    return likely.join(wanted, hash_column, "left_semi")
 
 
 def _candidates(pivots: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
