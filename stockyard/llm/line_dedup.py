@@ -21,9 +21,10 @@ from stockyard.session import materialize, scratch_tables
 
 _HALVES = ("half_0", "half_1")
 _FILTER_SLOTS = 1 << 20
-# One sum counts two bits of a hash at once, each in 32 bits of its own, which no array can overflow.
-_COUNTER_BITS = 32
-_TWO_COUNTERS = 1 << _COUNTER_BITS | 1
+# One sum counts several bits of a hash at once, each in a lane of its own. Lanes of 8 bits are enough for a short
+# run of words, and lanes of 32 bits for all the words that an array can hold.
+_WORDS_PER_RUN = 127
+_NARROW_LANES, _WIDE_LANES = 0x0101010101010101, 0x0000000100000001
 
 
 @dataclass(frozen=True)
@@ -101,22 +102,28 @@ def repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 def fingerprints(lines: DataFrame) -> DataFrame:
     """Per distinct `line`: the `length` of its normalised `content` and the two halves of its SimHash."""
     distinct = lines.dropDuplicates(["line"]).select("line", F.length("content").alias("length"), "content")
-    words = distinct.select("line", "length", F.explode(F.array_distinct(F.split("content", " "))).alias("word"))
+    word_set = F.array_distinct(F.split("content", " "))
+    words = distinct.select("line", "length", F.posexplode_outer(word_set).alias("i", "word"))
     hashes = words.withColumns({half: F.xxhash64("word", F.lit(i)) for i, half in enumerate(_HALVES)})
-    counters = [
-        F.expr(f"sum(shiftrightunsigned({half}, {bit}) & {_TWO_COUNTERS}) AS {half}_{bit}")
-        for half in _HALVES
-        for bit in range(_COUNTER_BITS)
-    ]
-    votes = hashes.groupBy("line").agg(F.max("length").alias("length"), F.count("*").alias("n_words"), *counters)
+
+    def narrow_count(half: str, bit: int) -> Column:
+        return F.expr(f"sum(shiftright({half}, {bit}) & {_NARROW_LANES}) AS {half}_{bit}")
+
+    def wide_count(half: str, bit: int) -> Column:
+        return F.expr(f"sum(shiftright({half}_{bit % 8}, {bit // 8 * 8}) & {0xFF * _WIDE_LANES}) AS {half}_{bit}")
 
     def majority(half: str, bit: int) -> str:
-        """Raised by `lift`, a counter reaches the bit `top` exactly if it holds more than half of the words."""
-        top = _COUNTER_BITS - 2
-        lift = f"({2**top - 1} - shiftright(n_words, 1)) * {_TWO_COUNTERS}"
-        return f"shiftleft(shiftright({half}_{bit} + {lift}, {top}) & {_TWO_COUNTERS}, {bit})"
+        """Raised by `lift`, a lane reaches its bit 30 exactly if it counts more than half of the words."""
+        lift = f"({2**30 - 1} - shiftright(n_words, 1)) * {_WIDE_LANES}"
+        return f"shiftleft(shiftright({half}_{bit} + {lift}, 30) & {_WIDE_LANES}, {bit})"
 
-    halves = [" | ".join(majority(half, bit) for bit in range(_COUNTER_BITS)) + f" AS {half}" for half in _HALVES]
+    runs = hashes.groupBy("line", "length", F.expr(f"i div {_WORDS_PER_RUN}")).agg(
+        F.count("*").alias("n_words"), *[narrow_count(half, bit) for half in _HALVES for bit in range(8)]
+    )
+    votes = runs.groupBy("line", "length").agg(
+        F.sum("n_words").alias("n_words"), *[wide_count(half, bit) for half in _HALVES for bit in range(32)]
+    )
+    halves = [" | ".join(majority(half, bit) for bit in range(32)) + f" AS {half}" for half in _HALVES]
     return votes.selectExpr("line", "length", *halves)
 
 
