@@ -131,7 +131,8 @@ def within_edits(line: Column, other: Column, edits: Column) -> Column:
     """Whether the Levenshtein distance of two normalised lines is at most `edits`.
 
     That takes quadratic time. So the words that both lines begin and end with are cut off first, which keeps the
-    distance, and no search is needed if replacing the remaining words one by one is cheap enough.
+    distance. And no search is needed if one of two plain ways to edit the rest is cheap enough: replacing words
+    in place, or first deleting the words that the other line lacks.
     """
 
     def trimmed_and_turned(pair: Column) -> Column:
@@ -141,9 +142,19 @@ def within_edits(line: Column, other: Column, edits: Column) -> Column:
     def replacement_cost(word: Column, other_word: Column) -> Column:
         return F.when(word == other_word, 0).otherwise(F.greatest(F.length(word), F.length(other_word)) + 1)
 
+    def after_deleting(pair: Column) -> Column:
+        def cost(unshared: Column) -> Column:
+            shared = [F.filter(pair[side], lambda word: ~F.array_contains(unshared, word)) for side in (0, 1)]
+            deleted = F.filter(F.flatten(pair), lambda word: F.array_contains(unshared, word))
+            return F.length(F.concat_ws(" ", deleted, F.lit(""))) + total(F.zip_with(*shared, replacement_cost))
+
+        return let(F.concat(F.array_except(pair[0], pair[1]), F.array_except(pair[1], pair[0])), cost)
+
     def is_close(pair: Column) -> Column:
+        in_place = total(F.zip_with(pair[0], pair[1], replacement_cost))
         texts = [F.concat_ws(" ", pair[side], F.lit("")) for side in (0, 1)]
-        return (total(F.zip_with(pair[0], pair[1], replacement_cost)) <= edits) | (F.levenshtein(*texts) <= edits)
+        searched = F.call_function("levenshtein", *texts, edits.cast("int"))
+        return (in_place <= edits) | (after_deleting(pair) <= edits) | (searched >= 0)
 
     both = F.array(F.split(line, " "), F.split(other, " "))
     return let(let(let(both, trimmed_and_turned), trimmed_and_turned), is_close)
