@@ -25,10 +25,6 @@ def at(moment: Moment) -> Column:
     return F.lit(instant(moment))
 
 
-def at_second(epoch_second: int) -> Column:
-    return F.timestamp_seconds(F.lit(epoch_second))
-
-
 def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * MICROS)
 

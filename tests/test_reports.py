@@ -147,7 +147,8 @@ def test_loads_and_counters_read_loosely_typed_messages(run):
 
 
 def test_an_order_due_this_instant_is_not_overdue_and_a_returned_one_only_broadly(run):
-    assert values(run("order_statistics", as_of=MONDAY)) == [(4, 1, 0, 0, 1, 0, 0, 1, 0, 1, 0, 3, 0, 1, 25, 15.25, 1, 1)]
+    statuses, priorities = (1, 0, 0, 1, 0, 0, 1, 0, 1), (0, 3, 0, 1)
+    assert values(run("order_statistics", as_of=MONDAY)) == [(4, *statuses, *priorities, 25, 15.25, 1, 1)]
     overdue = by(run("overdue_orders", as_of=MONDAY), "order_id", "days_overdue", "still_open")
     assert overdue == {"late": (1, True), "back": (3, False)}
     assert by(run("order_search", search="acme", overdue_only=True, as_of=MONDAY), "order_id", "rank_no") == {"late": 1}
