@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.arrays import let, shared_prefix, total
+from stockyard.functions.arrays import shared_prefix, total
+from stockyard.functions.evaluation import bind
 from stockyard.llm import winnowing
 from stockyard.llm.batches import map_texts
 from stockyard.llm.documents import document_key
@@ -123,4 +124,4 @@ def _merged(spans: Column) -> Column:
         starts, ends = F.array_except(covered, following), F.array_except(following, covered)
         return F.arrays_zip(F.sort_array(starts).alias("start"), F.sort_array(ends).alias("end"))
 
-    return let(F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1))), runs)
+    return bind(F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1))), runs)

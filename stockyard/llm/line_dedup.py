@@ -14,7 +14,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.arrays import let, shared_prefix, total
+from stockyard.functions.arrays import shared_prefix, total
+from stockyard.functions.evaluation import bind
 from stockyard.llm.documents import document_key, keyed
 from stockyard.operators.components import connected_components, relabel
 from stockyard.session import materialize, scratch_tables
@@ -76,7 +77,7 @@ def remove_repeated_lines(
         return F.concat_ws("\n", F.transform(numbers, lambda number: lines[number]))
 
     text, is_changed = F.col("row.text"), F.col("line_numbers").isNotNull()
-    row = F.col("row").withField("text", F.when(is_changed, let(F.split(text, "\n"), remaining)).otherwise(text))
+    row = F.col("row").withField("text", F.when(is_changed, bind(F.split(text, "\n"), remaining)).otherwise(text))
     if count_as:
         row = row.withField(count_as, F.when(is_changed, F.size("line_numbers")).otherwise(0))
     return rows.select(row.alias("row")).select("row.*")
@@ -148,7 +149,7 @@ def within_edits(line: Column, other: Column, edits: Column) -> Column:
             deleted = F.filter(F.flatten(pair), lambda word: F.array_contains(unshared, word))
             return F.length(F.concat_ws(" ", deleted, F.lit(""))) + total(F.zip_with(*shared, replacement_cost))
 
-        return let(F.concat(F.array_except(pair[0], pair[1]), F.array_except(pair[1], pair[0])), cost)
+        return bind(F.concat(F.array_except(pair[0], pair[1]), F.array_except(pair[1], pair[0])), cost)
 
     def is_close(pair: Column) -> Column:
         in_place = total(F.zip_with(pair[0], pair[1], replacement_cost))
@@ -157,7 +158,7 @@ def within_edits(line: Column, other: Column, edits: Column) -> Column:
         return (in_place <= edits) | (after_deleting(pair) <= edits) | (searched >= 0)
 
     both = F.array(F.split(line, " "), F.split(other, " "))
-    return let(let(let(both, trimmed_and_turned), trimmed_and_turned), is_close)
+    return bind(bind(bind(both, trimmed_and_turned), trimmed_and_turned), is_close)
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.arrays import let
+from stockyard.functions.evaluation import bind
 from stockyard.llm import splitting_tree
 from stockyard.llm.batches import map_batches, ranges, scramble
 from stockyard.llm.documents import SPACE, WORD, document_key, keyed, word_count
@@ -61,7 +61,7 @@ class Mix:
             return F.transform("pieces", with_text)
 
         docs = keyed(self.docs, "source").join(wanted, "key")
-        pieces = docs.select("row.doc_id", "row.source", F.inline(let(spaced_words, cut)))
+        pieces = docs.select("row.doc_id", "row.source", F.inline(bind(spaced_words, cut)))
         return pieces.repartition("shard").sortWithinPartitions(*_PLACE)
 
 

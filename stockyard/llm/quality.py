@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.arrays import let, total
+from stockyard.functions.arrays import total
+from stockyard.functions.evaluation import bind
 from stockyard.llm import label_model
 from stockyard.llm.documents import SPACE, WORD, words
 from stockyard.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
@@ -77,7 +78,7 @@ def signals(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": let(F.col("words"), _repeat_words),
+        "n_repeat_words": bind(F.col("words"), _repeat_words),
         "n_lines": F.size("lines"),
         "n_sentence_lines": F.size(F.filter("lines", _ends_sentence)),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
@@ -129,6 +130,6 @@ def _repeat_words(words: Column) -> Column:
 
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(let(F.transform(words, lambda word: F.xxhash64(word)), all_differ), 0)
-        .otherwise(let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered))
+        .when(bind(F.transform(words, lambda word: F.xxhash64(word)), all_differ), 0)
+        .otherwise(bind(bind(F.sort_array(F.transform(starts, window)), repeated_starts), covered))
     )
