@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row. Named inside an array function, it would be evaluated once per element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 

@@ -20,13 +20,12 @@ from stockyard.functions.evaluation import bind, computed_once
 RECORD = "record"
 
 # Parsing respells `1.50` as `1.5`, but a number that serves as an id or tag must stay as written. Such
-# numbers are quoted beforehand and flagged with a Unicode noncharacter, which no real text contains.
+# numbers are quoted beforehand and enclosed in a Unicode noncharacter, which no real text contains.
 _MARK = "\ufdd0"
 _RESPELLED = r"(?=-0\b(?!\.)|[-\d.]{19}|[-\d.]++[eE]|-?\d++\.\d*0\b)-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _RESPELLED_VALUE = _RESPELLED + r"(?=\s*+[,}\]])"
 # From the end of the last match, step over structure, whole strings and other numbers to the next such number.
 _UP_TO_RESPELLED = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_RESPELLED_VALUE})[-\d][-+.\deE]*+)*+)({_RESPELLED})'
-_MARKED = f'"{_MARK}([^"]*)"'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _MANTISSA = r"\A\s*+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)"
@@ -109,7 +108,7 @@ class Field:
     @cached_property
     def text(self) -> Column:
         """A string's content, a number or boolean as written, a nested value as JSON."""
-        return F.regexp_replace(self._string, rf"\A{_MARK}|{_MARKED}", "$1")
+        return _unmarked(self._string)
 
     @cached_property
     def numeric(self) -> Column:
@@ -208,7 +207,7 @@ def with_members(json_object: Column, *additions: Column) -> Column:
         parsed = F.from_json(_marked(json_object), "map<string,variant>", _STRICT_JSON)
         others = F.to_json(F.map_filter(parsed, lambda key, _: ~F.array_contains(keys, key)))
         clashes = F.arrays_overlap(F.json_object_keys(json_object), keys)
-        pruned = F.when(clashes, F.regexp_replace(others, _MARKED, "$1"))
+        pruned = F.when(clashes, _unmarked(others))
         objects = F.array_prepend(added, F.coalesce(pruned, json_object))
         return F.concat(F.lit("{"), F.concat_ws(",", F.transform(objects, members)), F.lit("}"))
 
@@ -216,7 +215,14 @@ def with_members(json_object: Column, *additions: Column) -> Column:
 
 
 def _marked(json_text: Column) -> Column:
-    return F.regexp_replace(json_text, _UP_TO_RESPELLED, f'$1"{_MARK}$2"')
+    return F.regexp_replace(json_text, _UP_TO_RESPELLED, f'$1"{_MARK}$2{_MARK}"')
+
+
+def _unmarked(text: Column) -> Column:
+    """Inside JSON text, the quotes go with the marks."""
+    for added in (f'"{_MARK}', f'{_MARK}"', _MARK):
+        text = F.replace(text, F.lit(added))
+    return text
 
 
 def _from_epoch(micros: Column) -> Column:
