@@ -16,7 +16,7 @@ from stockyard.operators.listing import Filters, matching, sort_order
 from stockyard.operators.ordering import number_rows
 from stockyard.plans import DEFAULT_AS_OF
 from stockyard.session import checkpoint, concurrently
-from stockyard.sources.inputs import FILES_PER_BATCH, read_table, read_tables, stream_table
+from stockyard.sources.inputs import FILES_PER_BATCH, read_table, read_table_or_empty, read_tables, stream_table
 from stockyard.sources.outputs import Output
 from stockyard.streaming.orders import track_orders
 
@@ -91,10 +91,16 @@ def picking_task_replay(spark: SparkSession, data_dir: str, *, output: str | Non
 
 
 def order_fulfilment_replay(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Run intake, allocation, picking and stock requests as one history; write the orders and stock it leaves."""
-    out, requests = Output(spark, output), ("order_requests", "order_followups", "movement_requests")
-    state = ("customer_orders", "stock_levels", "item_catalog", "storage_locations")
-    result = fulfilment.replay(*read_tables(spark, data_dir, *requests, *state))
+    """Run intake, allocation, picking and stock requests as one history; write the orders and stock it leaves.
+
+    The table `order_followups` may be absent.
+    """
+    out, state = Output(spark, output), ("customer_orders", "stock_levels", "item_catalog", "storage_locations")
+    result = fulfilment.replay(
+        read_table(spark, data_dir, "order_requests"),
+        read_table_or_empty(spark, data_dir, "order_followups"),
+        *read_tables(spark, data_dir, "movement_requests", *state),
+    )
     history, *_ = concurrently(
         spark,
         lambda: out.table("history", sort_by=["requested_at"]).replace(result.history),

@@ -14,6 +14,7 @@ from itertools import chain, count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stockyard.session import local_rows
 from stockyard.sources import files
 
 FILES_PER_BATCH = 1000
@@ -92,6 +93,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _in_declared_order(spark.read.schema(SCHEMAS[name]).parquet(_locate(spark, data_dir, name)), name)
 
 
+def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    try:
+        return read_table(spark, data_dir, name)
+    except FileNotFoundError:
+        return local_rows(spark, [], SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 

@@ -3,6 +3,7 @@
 import hashlib
 import json
 from collections import Counter, defaultdict
+from pathlib import Path
 
 from stockyard.plans.orders_sql import ORDER_INTAKE
 from stockyard.plans.stock_sql import MOVEMENT_REQUEST_VALIDATION
@@ -131,7 +132,8 @@ class Warehouse:
         for (item_id, location_id), units in sorted(self.balances.items(), key=lambda entry: (-entry[1], entry[0])):
             self._shelves[item_id] += [(location_id, units)] if units > 0 else []
 
-        logs = {name: load_rows(data_dir, name) for name in ("order_requests", "order_followups")}
+        names = [name for name in ("order_requests", "order_followups") if Path(data_dir, f"{name}.parquet").exists()]
+        logs = {name: load_rows(data_dir, name) for name in names}
         logs["movement_requests"] = _movement_requests(data_dir)
         requests = [row | {"log": name} for name, rows in logs.items() for row in rows]
         for request in sorted(requests, key=lambda r: (r["requested_at"], "kind" in r, r["request_id"])):

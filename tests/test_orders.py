@@ -62,7 +62,6 @@ def busy_floor(spark, tmp_path):
         tmp_path,
         customer_orders=orders,
         order_requests=requests,
-        order_followups=[],
         movement_requests=moves,
         stock_levels=stock(("bolt", "A", 6)),
         item_catalog=[item("bolt")],
