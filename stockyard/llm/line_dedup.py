@@ -20,6 +20,8 @@ from stockyard.llm.documents import document_key, keyed
 from stockyard.operators.components import connected_components, relabel
 from stockyard.session import materialize, scratch_tables
 
+# Letters are ruled out first only because that test is cheap.
+_SEPARATOR = r"[[^a-z]&&[ \p{P}\p{Z}\p{Cc}]]"
 _HALVES = ("half_0", "half_1")
 _FILTER_SLOTS = 1 << 20
 # One sum counts several bits of a hash at once, each in a lane of its own. Lanes of 8 bits are enough for a short
@@ -52,8 +54,8 @@ class Similarity:
 
 
 def normalise(line: Column) -> Column:
-    words = F.split(F.regexp_replace(F.lower(line), r"[\p{P}\p{Z}\p{Cc}&&[^ ]]", " "), " ")
-    return F.concat_ws(" ", F.array_remove(words, ""))
+    """Most gaps between words are one space already, and the pattern passes over those."""
+    return F.trim(F.regexp_replace(F.lower(line), f"{_SEPARATOR}(?:{_SEPARATOR}++|(?<! ))", " "))
 
 
 def remove_repeated_lines(
