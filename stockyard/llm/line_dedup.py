@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.arrays import shared_prefix, total
+from stockyard.functions.arrays import shared_prefix
 from stockyard.functions.evaluation import bind
 from stockyard.llm.documents import document_key, keyed
 from stockyard.operators.components import connected_components, relabel
@@ -24,6 +24,7 @@ from stockyard.session import materialize, scratch_tables
 _SEPARATOR = r"[[^a-z]&&[ \p{P}\p{Z}\p{Cc}]]"
 _HALVES = ("half_0", "half_1")
 _FILTER_SLOTS = 1 << 20
+_LOOKAHEAD = 8
 # One sum counts several bits of a hash at once, each in a lane of its own. Lanes of 8 bits are enough for a short
 # run of words, and lanes of 32 bits for all the words that an array can hold.
 _WORDS_PER_RUN = 127
@@ -133,34 +134,32 @@ def fingerprints(lines: DataFrame) -> DataFrame:
 def within_edits(line: Column, other: Column, edits: Column) -> Column:
     """Whether the Levenshtein distance of two normalised lines is at most `edits`.
 
-    That takes quadratic time. So the words that both lines begin and end with are cut off first, which keeps the
-    distance. And no search is needed if one of two plain ways to edit the rest is cheap enough: replacing words
-    in place, or first deleting the words that the other line lacks.
+    Computing it takes quadratic time, and most pairs do not need that: one pass lines their words up, and it is cheap
+    enough to delete and insert the others. For the rest, the words that both begin and end with are cut off first.
     """
 
-    def trimmed_and_turned(pair: Column) -> Column:
-        skip = shared_prefix(pair[0], pair[1])
-        return F.transform(pair, lambda words: F.reverse(F.slice(words, skip + 1, F.size(words))))
+    def length_in_common(other_words: Column) -> Column:
+        def align(state: Column, word: Column) -> Column:
+            def advanced(steps: Column) -> Column:
+                gained = F.when(steps > 0, F.length(word) + 1).otherwise(0)
+                return F.array(state[0] + steps, state[1] + gained)
 
-    def replacement_cost(word: Column, other_word: Column) -> Column:
-        return F.when(word == other_word, 0).otherwise(F.greatest(F.length(word), F.length(other_word)) + 1)
+            return bind(F.array_position(F.slice(other_words, state[0], _LOOKAHEAD), word).cast("int"), advanced)
 
-    def after_deleting(pair: Column) -> Column:
-        def cost(unshared: Column) -> Column:
-            shared = [F.filter(pair[side], lambda word: ~F.array_contains(unshared, word)) for side in (0, 1)]
-            deleted = F.filter(F.flatten(pair), lambda word: F.array_contains(unshared, word))
-            return F.length(F.concat_ws(" ", deleted, F.lit(""))) + total(F.zip_with(*shared, replacement_cost))
+        next_word_and_length = F.lit([1, 0])
+        return F.aggregate(F.split(line, " "), next_word_and_length, align)[1]
 
-        return bind(F.concat(F.array_except(pair[0], pair[1]), F.array_except(pair[1], pair[0])), cost)
+    def trimmed_and_turned(pair: Column) -> Column:
+        skip = shared_prefix(pair[0], pair[1])
+        return F.transform(pair, lambda words: F.reverse(F.slice(words, skip + 1, F.size(words))))
 
     def is_close(pair: Column) -> Column:
-        in_place = total(F.zip_with(pair[0], pair[1], replacement_cost))
         texts = [F.concat_ws(" ", pair[side], F.lit("")) for side in (0, 1)]
-        searched = F.call_function("levenshtein", *texts, edits.cast("int"))
-        return (in_place <= edits) | (after_deleting(pair) <= edits) | (searched >= 0)
+        return F.call_function("levenshtein", *texts, edits.cast("int")) >= 0
 
+    unaligned = F.length(line) + F.length(other) + 2 - 2 * bind(F.split(other, " "), length_in_common)
     both = F.array(F.split(line, " "), F.split(other, " "))
-    return bind(bind(bind(both, trimmed_and_turned), trimmed_and_turned), is_close)
+    return (unaligned <= edits) | bind(bind(bind(both, trimmed_and_turned), trimmed_and_turned), is_close)
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:

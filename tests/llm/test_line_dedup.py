@@ -92,3 +92,10 @@ def test_shortcuts_keep_the_exact_edit_distance(spark):
         cases += [(a, b, edit_distance(a, b), True), (a, b, edit_distance(a, b) - 1, False)]
     pairs = local_rows(spark, cases, "a string, b string, edits int, expected boolean")
     assert pairs.where(line_dedup.within_edits(pairs.a, pairs.b, pairs.edits) != F.col("expected")).collect() == []
+
+
+def test_very_long_lines_with_scattered_edits_need_no_quadratic_search(spark):
+    draw = random.Random(2)
+    words = draw.choices(["the", "of", *invented_words(50)], k=150_000)
+    pair = local_rows(spark, [(" ".join(words), " ".join(edited(draw, words, 1500)))], "a string, b string")
+    assert pair.where(line_dedup.within_edits(pair.a, pair.b, F.length("a") / 5)).count() == 1
