@@ -25,10 +25,8 @@ _SEPARATOR = r"[[^a-z]&&[ \p{P}\p{Z}\p{Cc}]]"
 _HALVES = ("half_0", "half_1")
 _FILTER_SLOTS = 1 << 20
 _LOOKAHEAD = 8
-# One sum counts several bits of a hash at once, each in a lane of its own. Lanes of 8 bits are enough for a short
-# run of words, and lanes of 32 bits for all the words that an array can hold.
-_WORDS_PER_RUN = 127
-_NARROW_LANES, _WIDE_LANES = 0x0101010101010101, 0x0000000100000001
+# A line of fewer bytes has under 2^15 words, so that 16 bits can count them.
+_LONG_LINE_BYTES = 2**16 - 1
 
 
 @dataclass(frozen=True)
@@ -105,30 +103,8 @@ def repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
 def fingerprints(lines: DataFrame) -> DataFrame:
     """Per distinct `line`: the `length` of its normalised `content` and the two halves of its SimHash."""
-    distinct = lines.dropDuplicates(["line"]).select("line", F.length("content").alias("length"), "content")
-    word_set = F.array_distinct(F.split("content", " "))
-    words = distinct.select("line", "length", F.posexplode_outer(word_set).alias("i", "word"))
-    hashes = words.withColumns({half: F.xxhash64("word", F.lit(i)) for i, half in enumerate(_HALVES)})
-
-    def narrow_count(half: str, bit: int) -> Column:
-        return F.expr(f"sum(shiftright({half}, {bit}) & {_NARROW_LANES}) AS {half}_{bit}")
-
-    def wide_count(half: str, bit: int) -> Column:
-        return F.expr(f"sum(shiftright({half}_{bit % 8}, {bit // 8 * 8}) & {0xFF * _WIDE_LANES}) AS {half}_{bit}")
-
-    def majority(half: str, bit: int) -> str:
-        """Raised by `lift`, a lane reaches its bit 30 exactly if it counts more than half of the words."""
-        lift = f"({2**30 - 1} - shiftright(n_words, 1)) * {_WIDE_LANES}"
-        return f"shiftleft(shiftright({half}_{bit} + {lift}, 30) & {_WIDE_LANES}, {bit})"
-
-    runs = hashes.groupBy("line", "length", F.expr(f"i div {_WORDS_PER_RUN}")).agg(
-        F.count("*").alias("n_words"), *[narrow_count(half, bit) for half in _HALVES for bit in range(8)]
-    )
-    votes = runs.groupBy("line", "length").agg(
-        F.sum("n_words").alias("n_words"), *[wide_count(half, bit) for half in _HALVES for bit in range(32)]
-    )
-    halves = [" | ".join(majority(half, bit) for bit in range(32)) + f" AS {half}" for half in _HALVES]
-    return votes.selectExpr("line", "length", *halves)
+    is_long = F.octet_length("content") >= _LONG_LINE_BYTES
+    return _simhash(lines.where(~is_long), lane_bits=16).unionByName(_simhash(lines.where(is_long), lane_bits=32))
 
 
 def within_edits(line: Column, other: Column, edits: Column) -> Column:
@@ -170,6 +146,30 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("content") != "").withColumn("line", F.xxhash64("content"))
 
 
+def _simhash(lines: DataFrame, lane_bits: int) -> DataFrame:
+    """One sum counts several bits of the words' hashes at once, each in a lane of `lane_bits` bits.
+
+    Narrow lanes need fewer sums, which also keeps the generated code small enough for the JVM to compile.
+    """
+    distinct = lines.dropDuplicates(["line"]).select("line", F.length("content").alias("length"), "content")
+    words = distinct.select("line", "length", F.explode_outer(F.array_distinct(F.split("content", " "))).alias("word"))
+    hashes = words.withColumns({half: F.xxhash64("word", F.lit(i)) for i, half in enumerate(_HALVES)})
+
+    bits, lanes, flag = range(lane_bits), sum(1 << start for start in range(0, 64, lane_bits)), lane_bits - 2
+
+    def count(half: str, bit: int) -> Column:
+        return F.expr(f"coalesce(sum(shiftright({half}, {bit}) & {lanes}), 0) AS {half}_{bit}")
+
+    def majority(half: str, bit: int) -> str:
+        """Raised by `lift`, a lane reaches its bit `flag` exactly if it counts more than half of the words."""
+        return f"shiftleft(shiftright({half}_{bit} + lift, {flag}) & {lanes}, {bit})"
+
+    lift = F.expr(f"({2**flag - 1} - shiftright(count(*), 1)) * {lanes} AS lift")
+    votes = hashes.groupBy("line", "length").agg(lift, *[count(half, bit) for half in _HALVES for bit in bits])
+    halves = [" | ".join(majority(half, bit) for bit in bits) + f" AS {half}" for half in _HALVES]
+    return votes.selectExpr("line", "length", *halves)
+
+
 def _link(lines: DataFrame, similarity: Similarity, keep: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """Two tables of components that, applied in turn, take each line to its group.
 

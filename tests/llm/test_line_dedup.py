@@ -76,6 +76,15 @@ def test_case_punctuation_and_spacing_do_not_matter_and_blank_lines_stay(spark):
     }
 
 
+def test_fingerprints_take_the_majority_of_each_bit_however_long_the_line(spark):
+    sizes = (1, 2, 3, 128, 10_000, 2**15, 70_000)
+    contents = [" ".join(f"w{number}" for number in range(size)) for size in sizes]
+    contents += [contents[-1][:size].strip() for size in (2**16 - 2, 2**16 - 1)] + ["again and again"]
+    lines = local_rows(spark, [*enumerate(contents)] * 2, "line long, content string")
+    prints = line_dedup.fingerprints(lines).orderBy("line").collect()
+    assert [[row.half_0 % 2**64, row.half_1 % 2**64] for row in prints] == [*map(plain_halves, contents)]
+
+
 @pytest.mark.parametrize("blocks", [3, 4, 5])
 def test_close_fingerprints_always_share_a_key(blocks):
     draw, masks = random.Random(blocks), Similarity(blocks=blocks).key_masks()
