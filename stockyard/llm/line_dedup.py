@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from stockyard.llm.documents import document_key, keyed
 from stockyard.operators.components import connected_components, relabel
 from stockyard.session import materialize, scratch_tables
 
-# Letters are ruled out first only because that test is cheap.
-_SEPARATOR = r"[[^a-z]&&[ \p{P}\p{Z}\p{Cc}]]"
+_SEPARATOR = r"[\p{P}\p{Z}\p{Cc}]"
+# Most gaps between words are one space already. Spaces and plain letters are passed over by one table lookup each.
+_OTHER_GAP = f"[[^{ascii_lowercase} ]&&{_SEPARATOR}]{_SEPARATOR}*+"
 _HALVES = ("half_0", "half_1")
 _FILTER_SLOTS = 1 << 20
 _LOOKAHEAD = 8
@@ -53,8 +55,10 @@ class Similarity:
 
 
 def normalise(line: Column) -> Column:
-    """Most gaps between words are one space already, and the pattern passes over those."""
-    return F.trim(F.regexp_replace(F.lower(line), f"{_SEPARATOR}(?:{_SEPARATOR}++|(?<! ))", " "))
+    def single_spaced(spaced: Column) -> Column:
+        return F.when(spaced.contains("  "), F.regexp_replace(spaced, "  ++", " ")).otherwise(spaced)
+
+    return F.trim(bind(F.regexp_replace(F.lower(line), _OTHER_GAP, " "), single_spaced))
 
 
 def remove_repeated_lines(

@@ -76,6 +76,13 @@ def test_case_punctuation_and_spacing_do_not_matter_and_blank_lines_stay(spark):
     }
 
 
+def test_every_run_of_punctuation_spaces_and_controls_becomes_one_space(spark):
+    draw, characters = random.Random(3), "aZé7€   .,\t\x00\xa0\u2028。\U00010100\U0001e95e\U0001f600"
+    lines = corpus(spark, ["".join(draw.choices(characters, k=draw.randrange(12))) for _ in range(3000)])
+    plainly = F.trim(F.regexp_replace(F.lower("text"), r"[\p{P}\p{Z}\p{Cc}]+", " "))
+    assert lines.where(line_dedup.normalise(lines.text) != plainly).collect() == []
+
+
 def test_fingerprints_take_the_majority_of_each_bit_however_long_the_line(spark):
     sizes = (1, 2, 3, 128, 10_000, 2**15, 70_000)
     contents = [" ".join(f"w{number}" for number in range(size)) for size in sizes]
