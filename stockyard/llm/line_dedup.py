@@ -124,7 +124,8 @@ def within_edits(line: Column, other: Column, edits: Column) -> Column:
                 gained = F.when(steps > 0, F.length(word) + 1).otherwise(0)
                 return F.array(state[0] + steps, state[1] + gained)
 
-            return bind(F.array_position(F.slice(other_words, state[0], _LOOKAHEAD), word).cast("int"), advanced)
+            steps = F.array_position(F.slice(other_words, state[0], _LOOKAHEAD), word).cast("int")
+            return F.when(F.get(other_words, state[0] - 1) == word, advanced(F.lit(1))).otherwise(bind(steps, advanced))
 
         next_word_and_length = F.lit([1, 0])
         return F.aggregate(F.split(line, " "), next_word_and_length, align)[1]
