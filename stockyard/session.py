@@ -19,6 +19,7 @@ from stockyard.sources import files
 
 ROWS_PER_TASK = "spark.stockyard.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
+_COMPRESSION = "zstd"
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SETTINGS = {
@@ -93,20 +94,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession, compression: str = _COMPRESSION) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yields a function like `materialize` whose tables are removed at the end of the block."""
     folder = new_folder(spark, "scratch")
     try:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}", compression)
     finally:
         files.remove(spark, folder)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: str, compression: str = _COMPRESSION) -> DataFrame:
     """The written table makes the shuffle files behind it useless, so Spark may release them at once."""
     spark = rows.sparkSession
     with setting(spark, _RELEASE_SHUFFLE_FILES, "true"):
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
