@@ -29,6 +29,8 @@ _FILTER_SLOTS = 1 << 20
 _LOOKAHEAD = 8
 # A line of fewer bytes has under 2^15 words, so that 16 bits can count them.
 _LONG_LINE_BYTES = 2**16 - 1
+# Seven words are the most that lanes of four bits can count without reaching the sign bit.
+_RUN_WORDS, _RUN_LANE_BITS = 7, 4
 
 
 @dataclass(frozen=True)
@@ -156,25 +158,50 @@ def _simhash(lines: DataFrame, lane_bits: int) -> DataFrame:
 
     Narrow lanes need fewer sums, which also keeps the generated code small enough for the JVM to compile.
     """
-    distinct = lines.dropDuplicates(["line"]).select("line", F.length("content").alias("length"), "content")
-    words = distinct.select("line", "length", F.explode_outer(F.array_distinct(F.split("content", " "))).alias("word"))
-    hashes = words.withColumns({half: F.xxhash64("word", F.lit(i)) for i, half in enumerate(_HALVES)})
-
-    bits, lanes, flag = range(lane_bits), sum(1 << start for start in range(0, 64, lane_bits)), lane_bits - 2
+    bits, lanes, flag = range(lane_bits), _lanes(lane_bits), lane_bits - 2
 
     def count(half: str, bit: int) -> Column:
-        return F.expr(f"coalesce(sum(shiftright({half}, {bit}) & {lanes}), 0) AS {half}_{bit}")
+        in_run = f"shiftright({half}_run_{bit % _RUN_LANE_BITS}, {bit - bit % _RUN_LANE_BITS})"
+        return F.expr(f"coalesce(sum({in_run} & {lanes * (2**_RUN_LANE_BITS - 1)}), 0) AS {half}_{bit}")
 
     def majority(half: str, bit: int) -> str:
         """Raised by `lift`, a lane reaches its bit `flag` exactly if it counts more than half of the words."""
         return f"shiftleft(shiftright({half}_{bit} + lift, {flag}) & {lanes}, {bit})"
 
-    lift = F.expr(f"({2**flag - 1} - shiftright(count(*), 1)) * {lanes} AS lift")
-    votes = hashes.groupBy("line", "length").agg(lift, *[count(half, bit) for half in _HALVES for bit in bits])
+    lift = F.expr(f"({2**flag - 1} - shiftright(coalesce(max(n_words), 0), 1)) * {lanes} AS lift")
+    runs = _bit_counts_of_runs(lines.dropDuplicates(["line"]))
+    votes = runs.groupBy("line", "length").agg(lift, *[count(half, bit) for half in _HALVES for bit in bits])
     halves = [" | ".join(majority(half, bit) for bit in bits) + f" AS {half}" for half in _HALVES]
     return votes.selectExpr("line", "length", *halves)
 
 
+def _bit_counts_of_runs(lines: DataFrame) -> DataFrame:
+    """A row for every `_RUN_WORDS` distinct words of a line: adding within a row is cheaper than in an aggregate."""
+    words = F.array_distinct(F.split("content", " ")).alias("words")
+    lines = lines.select("line", F.length("content").alias("length"), words)
+    runs = lines.select("*", F.explode_outer(F.expr(f"sequence(0, size(words) - 1, {_RUN_WORDS})")).alias("start"))
+    places = range(_RUN_WORDS)
+    runs = runs.withColumns({f"word_{place}": F.get("words", F.col("start") + place) for place in places})
+    hashes = [
+        f"if(word_{place} IS NULL, 0, xxhash64(word_{place}, {seed})) AS {half}_word_{place}"
+        for seed, half in enumerate(_HALVES)
+        for place in places
+    ]
+    counts = [
+        " + ".join(f"(shiftright({half}_word_{place}, {bit}) & {_lanes(_RUN_LANE_BITS)})" for place in places)
+        + f" AS {half}_run_{bit}"
+        for half in _HALVES
+        for bit in range(_RUN_LANE_BITS)
+    ]
+    hashed = runs.selectExpr("line", "length", "size(words) AS n_words", *hashes)
+    return hashed.selectExpr("line", "length", "n_words", *counts)
+
+
+def _lanes(lane_bits: int) -> int:
+    """The lowest bit of every lane."""
+    return sum(1 << start for start in range(0, 64, lane_bits))
+
+
 def _link(lines: DataFrame, similarity: Similarity, keep: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """Two tables of components that, applied in turn, take each line to its group.
 
