@@ -121,16 +121,17 @@ def within_edits(line: Column, other: Column, edits: Column) -> Column:
     """
 
     def length_in_common(other_words: Column) -> Column:
+        """The state is one number: the next of `other_words` in its low 32 bits, the length not found above them."""
+
         def align(state: Column, word: Column) -> Column:
             def advanced(steps: Column) -> Column:
-                gained = F.when(steps > 0, F.length(word) + 1).otherwise(0)
-                return F.array(state[0] + steps, state[1] + gained)
+                return state + F.when(steps > 0, steps).otherwise(F.shiftleft(F.length(word).cast("long") + 1, 32))
 
-            steps = F.array_position(F.slice(other_words, state[0], _LOOKAHEAD), word).cast("int")
-            return F.when(F.get(other_words, state[0] - 1) == word, advanced(F.lit(1))).otherwise(bind(steps, advanced))
+            place = state.bitwiseAND(2**32 - 1).cast("int")
+            steps = F.array_position(F.slice(other_words, place + 1, _LOOKAHEAD), word)
+            return F.when(F.get(other_words, place) == word, state + 1).otherwise(bind(steps, advanced))
 
-        next_word_and_length = F.lit([1, 0])
-        return F.aggregate(F.split(line, " "), next_word_and_length, align)[1]
+        return F.length(line) + 1 - F.shiftright(F.aggregate(F.split(line, " "), F.lit(0).cast("long"), align), 32)
 
     def trimmed_and_turned(pair: Column) -> Column:
         skip = shared_prefix(pair[0], pair[1])
