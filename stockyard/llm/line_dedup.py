@@ -94,11 +94,10 @@ def repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     """Per `key` of a document that loses lines: their `line_numbers`, from 0, and whether it `is_emptied`."""
     with scratch_tables(docs.sparkSession) as keep:
         occurrences = keep(_occurrences(docs))
-        groups = occurrences.select("line", F.struct("key", "line_no").alias("place"), "n_lines")
-        for components in _link(occurrences.select("line", "content"), similarity, keep):
-            groups = relabel(groups, "line", components)
-        firsts = groups.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("occurrences"))
-        repeats = groups.join(keep(firsts.where("occurrences > 1")), "line").where("place != first")
+        groupings = _link(occurrences.select("line", "content"), similarity, keep)
+        places = keep(_places_in_groups(occurrences, groupings, keep))
+        firsts = keep(places.groupBy("group").agg(F.min("place").alias("first")))
+        repeats = places.join(firsts, "group").where("place != first")
         numbers = F.collect_set("place.line_no")
         return materialize(
             repeats.groupBy(F.col("place.key").alias("key")).agg(
@@ -154,6 +153,20 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("content") != "").withColumn("line", F.xxhash64("content"))
 
 
+def _places_in_groups(
+    occurrences: DataFrame, groupings: list[DataFrame], keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The `place` of every line that has a copy or a link, and its `group`. Most lines have neither."""
+    lines = occurrences.groupBy("line").count().where("count > 1").select("line")
+    for components in groupings:
+        lines = lines.union(components.select("node"))
+    groups = lines.distinct().withColumn("group", F.col("line"))
+    for components in groupings:
+        groups = relabel(groups, "group", components)
+    places = occurrences.select("line", F.struct("key", "line_no").alias("place"), "n_lines")
+    return _matching(places, keep(groups), "line", how="inner").drop("line")
+
+
 def _simhash(lines: DataFrame, lane_bits: int) -> DataFrame:
     """One sum counts several bits of the words' hashes at once, each in a lane of `lane_bits` bits.
 
@@ -235,8 +248,8 @@ def _bucket_members(prints: DataFrame, similarity: Similarity, keep: Callable[[D
     return _matching(entries, shared, "bucket").join(prints, "line")
 
 
-def _matching(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame:
-    """A semi-join that few rows pass, so a bit filter drops most of the others before they are shuffled.
+def _matching(rows: DataFrame, wanted: DataFrame, hash_column: str, how: str = "left_semi") -> DataFrame:
+    """A join that few rows pass, so a bit filter drops most of the others before they are shuffled.
 
     The filter has `_FILTER_SLOTS` rows at most. As it fills up it lets more rows through, and never loses one.
     """
@@ -244,7 +257,7 @@ def _matching(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame
     bit = F.expr(f"shiftleft(1L, int({hash_column} & 63))")
     bit_filter = F.broadcast(wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")))
     likely = rows.join(bit_filter, (slot == F.col("slot")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
-    return likely.join(wanted, hash_column, "left_semi")
+    return likely.join(wanted, hash_column, how)
 
 
 def _candidates(pivots: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
