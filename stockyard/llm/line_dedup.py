@@ -92,7 +92,8 @@ def remove_repeated_lines(
 
 def repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per `key` of a document that loses lines: their `line_numbers`, from 0, and whether it `is_emptied`."""
-    with scratch_tables(docs.sparkSession) as keep:
+    # The table of all lines is as large as the corpus and is read three times, so a fast codec pays.
+    with scratch_tables(docs.sparkSession, compression="snappy") as keep:
         occurrences = keep(_occurrences(docs))
         groupings = _link(occurrences.select("line", "content"), similarity, keep)
         places = keep(_places_in_groups(occurrences, groupings, keep))
