@@ -1,8 +1,9 @@
 """Removing lines that repeat across a corpus, exactly or nearly. Everything runs as DataFrame functions.
 
 Lines are compared in normalised form: lower case, without punctuation, with single spaces. Each distinct line gets
-a 128-bit SimHash of its set of words. Two lines are linked if their fingerprints share a pigeonhole key and are
-close, and their edit similarity confirms it. Of each connected group, the first occurrence in the corpus stays.
+a 128-bit SimHash of its set of words, and a sketch of its character n-grams (`line_sketches`) for the near copies whose
+fingerprints lie far apart. Two lines are compared if their fingerprints or their sketches share a key and are close,
+and linked if their edit similarity confirms it. Of each connected group, the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from stockyard.functions.arrays import shared_prefix
 from stockyard.functions.evaluation import bind
 from stockyard.llm.documents import document_key, keyed
+from stockyard.llm.line_sketches import MARKS, are_alike, sketches
 from stockyard.operators.components import connected_components, relabel
+from stockyard.operators.joins import stack
 from stockyard.session import materialize, scratch_tables
 
 _SEPARATOR = r"[\p{P}\p{Z}\p{Cc}]"
@@ -40,7 +43,7 @@ class Similarity:
     `min_edit_similarity` bounds 1 - edit distance / longer length. Each half of a fingerprint is cut into `blocks`
     blocks, and any two of them make a key. So fingerprints less than `2 * (blocks - 1)` bits apart always share a
     key, and more distant ones often do. More blocks find more pairs, by more and shorter keys. Pairs more than
-    `max_bit_distance` apart are taken for chance meetings.
+    `max_bit_distance` apart are taken for chance meetings. Neither setting limits the pairs that sketches find.
     """
 
     min_edit_similarity: float = 0.8
@@ -92,7 +95,7 @@ def remove_repeated_lines(
 
 def repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per `key` of a document that loses lines: their `line_numbers`, from 0, and whether it `is_emptied`."""
-    # The table of all lines is as large as the corpus and is read three times, so a fast codec pays.
+    # The table of all lines is as large as the corpus and is read several times, so a fast codec pays.
     with scratch_tables(docs.sparkSession, compression="snappy") as keep:
         occurrences = keep(_occurrences(docs))
         groupings = _link(occurrences.select("line", "content"), similarity, keep)
@@ -224,7 +227,8 @@ def _link(lines: DataFrame, similarity: Similarity, keep: Callable[[DataFrame],
     of near copies at linear cost. Any link that is still missing has an end outside the bucket's largest group,
     so only those lines are then compared with the rest.
     """
-    members = keep(_bucket_members(keep(fingerprints(lines)), similarity, keep))
+    with scratch_tables(lines.sparkSession, compression="snappy") as keep_briefly:
+        members = keep(_bucket_members(lines, similarity, keep_briefly))
     contents = keep(_matching(lines, keep(members.select("line").distinct()), "line").dropDuplicates(["line"]))
 
     members = members.withColumn("group", F.col("line"))
@@ -241,12 +245,16 @@ def _link(lines: DataFrame, similarity: Similarity, keep: Callable[[DataFrame],
     return [families, connected_components(relabel(relabel(links, "a", families), "b", families))]
 
 
-def _bucket_members(prints: DataFrame, similarity: Similarity, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _bucket_members(lines: DataFrame, similarity: Similarity, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each line once for every key, its `bucket`, that it shares with another line."""
     keys = [F.xxhash64(F.col(half).bitwiseAND(mask)) for half in _HALVES for mask in similarity.key_masks()]
-    entries = prints.select(F.explode(F.array(*keys)).alias("bucket"), "line")
+    prints, sketched = keep(fingerprints(lines)), keep(sketches(lines, similarity.min_edit_similarity))
+    entries = stack(
+        prints.withColumn("bucket", F.explode(F.array(*keys))),
+        sketched.withColumn("bucket", F.explode("bands")).drop("bands"),
+    )
     shared = keep(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return _matching(entries, shared, "bucket").join(prints, "line")
+    return _matching(entries, shared, "bucket")
 
 
 def _matching(rows: DataFrame, wanted: DataFrame, hash_column: str, how: str = "left_semi") -> DataFrame:
@@ -262,16 +270,17 @@ def _matching(rows: DataFrame, wanted: DataFrame, hash_column: str, how: str = "
 
 
 def _candidates(pivots: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs `a` < `b` of a pivot and a line of another group in its bucket that are close in bits and length."""
+    """The pairs `a` < `b` of a pivot and a line of another group in its bucket that are close and of like length."""
     one, other = F.col("one"), F.col("other")
     pivots, members = (
-        rows.select("bucket", F.struct("line", "group", "length", *_HALVES).alias(name))
+        rows.select("bucket", F.struct("line", "group", "length", *_HALVES, *MARKS).alias(name))
         for rows, name in ((pivots, "one"), (members, "other"))
     )
+    bit_distance = sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in _HALVES)
     return (
         pivots.join(members, "bucket")
         .where(one.group != other.group)
-        .where(sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in _HALVES) <= similarity.max_bit_distance)
+        .where(F.coalesce(bit_distance <= similarity.max_bit_distance, are_alike(one, other)))
         .where(F.abs(one.length - other.length) <= similarity.allowed_edits(one.length, other.length))
         .select(F.least(one.line, other.line).alias("a"), F.greatest(one.line, other.line).alias("b"))
         .distinct()

@@ -1,0 +1,93 @@
+"""MinHash sketches of the character n-grams of lines. Everything runs as DataFrame functions.
+
+Two sketches agree in each minimum as often as a random n-gram of either line is in both. A band of four minima is
+therefore a key that unrelated lines rarely share, and that a changed word or a typo often leaves as it was.
+"""
+
+from __future__ import annotations
+
+import random
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stockyard.functions.evaluation import bind
+
+MARKS = ("marks_0", "marks_1", "marks_2", "marks_3")
+
+_MINIMA, _BAND_MINIMA, _MARK_BITS = 64, 4, 4
+# Each hash serves eight minima: flipping its three highest bits puts another eighth of the n-grams first.
+_HASHES = _MINIMA // 8
+_PIECE_BYTES = 512
+# Lines with half of their n-grams in common have 34 equal marks on average, unrelated lines in one bucket about 12.
+_MIN_EQUAL_MARKS = 20
+# From which line length on, the size of the n-grams, and the number of bands. Long lines share short n-grams by
+# chance. An edit spoils a larger share of the n-grams where these are few or long, which more bands make up for.
+_SCALES = ((0, 2, 128), (20, 3, 128), (48, 4, 96), (160, 5, 96), (1280, 6, 128), (5120, 7, 128))
+
+
+def sketches(lines: DataFrame, min_length_ratio: float) -> DataFrame:
+    """Per distinct `line` and scale: the `length` of its `content`, the keys of its `bands`, and its `MARKS`.
+
+    A pair meets at the scale of its shorter line, so a line is sketched at every scale that such a partner can have.
+    """
+    draw, length, size = random.Random(0), F.col("length"), F.col("size")
+    flips = [(n // _HASHES << 61 | draw.getrandbits(61)) - 2**63 for n in range(_MINIMA)]
+    # Every shuffle puts each minimum in one band, so sketches that differ in fewer than 16 minima always share a key.
+    shuffles = max(count for *_, count in _SCALES) * _BAND_MINIMA // _MINIMA
+    bands = [band for _ in range(shuffles) for band in batched(draw.sample(range(_MINIMA), _MINIMA), _BAND_MINIMA)]
+
+    def keys(minima: Column) -> Column:
+        chosen = F.expr(f"slice(array({', '.join(f'array{tuple(band)}' for band in bands)}), 1, n_bands)")
+        return F.transform(chosen, lambda band, i: F.xxhash64(size, i, *[minima[band[j]] for j in range(_BAND_MINIMA)]))
+
+    def marks(part: int) -> Column:
+        numbers = enumerate(range(part, _MINIMA, len(MARKS)))
+        return F.expr(" | ".join(f"shiftleft(min_{n} & {2**_MARK_BITS - 1}, {_MARK_BITS * i})" for i, n in numbers))
+
+    ends = [start for start, *_ in _SCALES[1:]] + [2**31 - 1]
+    scales = ", ".join(f"struct{(*scale, end)}" for scale, end in zip(_SCALES, ends, strict=True))
+    scaled = (
+        lines.dropDuplicates(["line"])
+        .withColumn("length", F.length("content"))
+        .selectExpr("*", f"inline(array({scales})) AS (start, size, n_bands, end)")
+        .where((length >= F.col("start")) & (length * min_length_ratio < F.col("end")))
+    )
+    identity = ["line", "length", "size", "n_bands"]
+    grams = _with_grams(scaled).selectExpr(*identity, *[f"xxhash64(gram, {n}) AS hash_{n}" for n in range(_HASHES)])
+    lowest = [f"coalesce(min(hash_{n % _HASHES} ^ {flip}L), 0) AS min_{n}" for n, flip in enumerate(flips)]
+    minima = grams.groupBy(*identity).agg(*map(F.expr, lowest))
+    return minima.select(
+        "line",
+        "length",
+        bind(F.array(*[f"min_{n}" for n in range(_MINIMA)]), keys).alias("bands"),
+        *[marks(part).alias(name) for part, name in enumerate(MARKS)],
+    )
+
+
+def are_alike(one: Column, other: Column) -> Column:
+    """Whether two structs with `MARKS`, the lowest bits of each minimum, agree in more of them than chance explains."""
+    lowest_bits = sum(1 << start for start in range(0, 64, _MARK_BITS))
+
+    def unequal(name: str) -> Column:
+        differences = one[name].bitwiseXOR(other[name])
+        in_pairs = differences.bitwiseOR(F.shiftright(differences, 1))
+        return F.bit_count(in_pairs.bitwiseOR(F.shiftright(in_pairs, 2)).bitwiseAND(lowest_bits))
+
+    return sum(map(unequal, MARKS)) <= _MINIMA - _MIN_EQUAL_MARKS
+
+
+def _with_grams(lines: DataFrame) -> DataFrame:
+    """A row for each n-gram of `size` characters, hashed as `gram`. Padding puts each character in equally many.
+
+    Text of fixed width is cut without being scanned. It is first cut into pieces, so no long line is copied per n-gram.
+    """
+    padding = "repeat(' ', size - 1)"
+    return (
+        lines.selectExpr("*", f"encode(concat({padding}, content, {padding}), 'UTF-16BE') AS text", "2 * size AS width")
+        .selectExpr("*", f"explode_outer(sequence(1, octet_length(text) - width + 1, {_PIECE_BYTES})) AS cut")
+        .selectExpr("*", f"substring(text, cut, {_PIECE_BYTES} + width - 2) AS piece")
+        .selectExpr("*", "explode_outer(sequence(1, octet_length(piece) - width + 1, 2)) AS place")
+        .selectExpr("*", "xxhash64(substring(piece, place, width)) AS gram")
+    )

@@ -21,6 +21,10 @@ def edit_distance(a, b):
     return int(row[-1])
 
 
+def is_similar(a, b):
+    return 5 * edit_distance(a, b) <= max(len(a), len(b))
+
+
 def plain_halves(line):
     seeds = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line.split())]
     both = [[xxhash.xxh64_intdigest(half.to_bytes(4, "little"), seed) for seed in seeds] for half in (0, 1)]
@@ -36,7 +40,7 @@ def edited(draw, words, edits):
 
 
 def test_the_first_of_each_group_of_all_linked_pairs_stays(spark):
-    draw, similarity, variants = random.Random(0), Similarity(), []
+    draw, variants = random.Random(0), []
     for family in range(6):
         relatives = [invented_words(draw.choice([8, 45]), family)]
         for _ in range(14):
@@ -44,18 +48,7 @@ def test_the_first_of_each_group_of_all_linked_pairs_stays(spark):
         # The same words in another order share all keys with the family, and are similar only to each other.
         variants += [*relatives, relatives[0][::-1], relatives[0][::-1] + relatives[0][:1]]
     lines = draw.choices([" ".join(words) for words in variants], k=200)
-    halves = {line: plain_halves(line) for line in lines}
-
-    def is_linked(a, b):
-        differences = [x ^ y for x, y in zip(halves[a], halves[b], strict=True)]
-        return (
-            any(difference & mask == 0 for difference in differences for mask in masks)
-            and sum(map(int.bit_count, differences)) <= similarity.max_bit_distance
-            and 5 * edit_distance(a, b) <= max(len(a), len(b))
-        )
-
-    masks = similarity.key_masks()
-    groups = smallest_reachable(halves, is_linked)
+    groups = smallest_reachable(dict.fromkeys(lines), is_similar)
     assert len(set(groups.values())) < 0.8 * len(groups)
     firsts = {groups[line]: i for i, line in reversed([*enumerate(lines)])}.values()
     docs = corpus(spark, ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)])
@@ -64,6 +57,19 @@ def test_the_first_of_each_group_of_all_linked_pairs_stays(spark):
     }
 
 
+def test_changed_words_and_typos_are_found_in_short_and_long_lines(spark):
+    # The lines and their misspellings are made up for the test.
+    draw, pairs = random.Random(4), []
+    for seed in range(240):
+        words = invented_words(draw.choice([2, 5, 10, 20, 50, 120]), seed)
+        misspelt = [word[:2] + "x" + word[3:] if place % 3 == 0 else word for place, word in enumerate(words)]
+        copy = misspelt if seed % 2 else edited(draw, words, 1 + len(words) // 10)
+        pairs.append((" ".join(words), " ".join(copy)))
+    assert 200 < sum(is_similar(*pair) for pair in pairs) < len(pairs)
+    result = line_dedup.remove_repeated_lines(corpus(spark, map("\n".join, pairs)))
+    assert by(result, "doc_id", "n_lines_removed") == {i: int(is_similar(*pair)) for i, pair in enumerate(pairs)}
+
+
 def test_case_punctuation_and_spacing_do_not_matter_and_blank_lines_stay(spark):
     texts = ["All rights reserved.\n\n---\nOwn\nown", "ALL  rights,\treserved!\r\n\n---\nÉté", "été", None, ""]
     result = line_dedup.remove_repeated_lines(corpus(spark, texts))
