@@ -3,13 +3,17 @@
 The history is worked out in stages instead of request by request:
 
 1. Until an order is packed, its status depends only on its own requests.
-2. The step from processing to picking allocates its tasks. They are planned on the stock on record at the start of
-   the history and reserve nothing, as in `allocation`; the shelf is checked when the task is completed.
+2. The step from processing to picking allocates its tasks. They are planned on the shelves' balances at the time of
+   the request and reserve nothing, as in `allocation`; the shelf is checked when the task is completed.
 3. Assigning and starting a task depends only on the task.
 4. Completing it takes the units from the shelf, in competition with all other stock movements. If the shelf is
    short, or if the completion would finish an order that is not in picking and so cannot be packed, it is refused
    and the task stays in progress.
 5. The completion that finishes an order packs it, after which it can be shipped.
+
+Picks change what later allocations and picks find. So the first four stages start from the movements alone and are
+repeated until they ask for the very picks that were booked. Causes precede their effects, so every pass gets a longer
+part of the history right.
 """
 
 from __future__ import annotations
@@ -25,7 +29,8 @@ from stockyard.functions.classify import first_label
 from stockyard.operators import allocation, ledger, order_intake, order_reports, order_status, picking
 from stockyard.operators.booking import book, posting
 from stockyard.operators.joins import lookup, sharing_keys, stack
-from stockyard.session import checkpoint, concurrently
+from stockyard.operators.ordering import OrderedGroups, sum_before
+from stockyard.session import checkpoint, concurrently, local_rows, materialize
 
 HISTORY_COLUMNS = (
     "request_log",
@@ -44,7 +49,12 @@ HISTORY_COLUMNS = (
 # The two logs of order requests number their rows independently. Follow-ups are told apart by adding a half.
 _COMMON_ID = "decimal(20,1)"
 _FOLLOWUP = Decimal("0.5")
+_OFFERS = (
+    f"request_id {_COMMON_ID}, task_id string, item_id string, location_id string, action string, picked int, "
+    "is_vetoed boolean"
+)
 _PICK_DETAILS = ("task_id", "place", "picked")
+_BOOKING_ORDER = ("requested_at", "is_pick", "request_id")
 
 
 @dataclass(frozen=True)
@@ -78,17 +88,29 @@ def replay(
         lambda: checkpoint(orders.unionByName(created)),
         lambda: checkpoint(_one_log(order_requests, followups, order_intake.new_orders(intake))),
     )
-    status_requests = checkpoint(_status_requests(requests, all_orders, stock_levels))
-    until_packed = checkpoint(order_status.paths(all_orders, status_requests))
-    all_orders, new_tasks = _allocated(all_orders, stock_levels, order_status.outcomes(status_requests, until_packed))
-
-    task_requests = checkpoint(_task_requests(requests, new_tasks))
-    begun = checkpoint(picking.first_holders(picking.with_progress(picking.stored_tasks(all_orders), task_requests)))
-    # Which attempt completes a task is for the ledger to decide.
-    begun = begun.withColumn("complete", F.when(F.lit(False), F.col("complete")))
-    attempts = checkpoint(_pick_attempts(task_requests, begun, until_packed, items, locations))
-    postings, vetoed = _book_with_vetoes(ledger.accepted(movements), attempts, all_orders, stock_levels)
+    to_picking = requests.where("kind = 'allocate' OR kind = 'set_status' AND new_status = 'picking'")
+    demands = lookup(to_picking, all_orders.select("order_id", "order_lines"), "order_id", "inner")
+    demands = checkpoint(demands.select(*ledger.REQUEST_ORDER, "order_id", "order_lines"))
 
+    offered = stack(local_rows(spark, [], _OFFERS), requests.select("requested_at").limit(0))
+    while True:
+        postings = checkpoint(_book(ledger.accepted(movements), offered.where("NOT is_vetoed"), stock_levels))
+        # Written tables have true sizes. Checkpoints keep the estimates of joins, which multiply from pass to pass.
+        shelves = materialize(_shelves_seen(demands, postings, stock_levels))
+        status_requests = checkpoint(_status_requests(requests, demands, shelves))
+        until_packed = checkpoint(order_status.paths(all_orders, status_requests))
+        allocated, new_tasks = _allocated(all_orders, shelves, order_status.outcomes(status_requests, until_packed))
+
+        task_requests = checkpoint(_task_requests(requests, new_tasks))
+        begun = checkpoint(picking.first_holders(picking.with_progress(picking.stored_tasks(allocated), task_requests)))
+        # Which attempt completes a task is for the ledger to decide.
+        begun = begun.withColumn("complete", F.when(F.lit(False), F.col("complete")))
+        attempts = materialize(_pick_attempts(task_requests, begun, until_packed, items, locations))
+        previous, offered = offered, materialize(_offers(attempts, allocated, offered, postings))
+        if previous.exceptAll(offered).union(offered.exceptAll(previous)).isEmpty():
+            break
+
+    vetoed = offered.where("is_vetoed").select("request_id")
     bookings = _booking_outcomes(postings)
     picks = (
         attempts.join(bookings.where("is_pick"), "request_id", "left")
@@ -100,7 +122,7 @@ def replay(
         "task_id", F.col("place").alias("complete"), F.col("picked").alias("newly_picked")
     )
     progress = checkpoint(begun.drop("complete", "newly_picked").join(completions, "task_id", "left"))
-    picked_orders = checkpoint(picking.orders_after_picking(all_orders, progress))
+    picked_orders = checkpoint(picking.orders_after_picking(allocated, progress))
     status_requests = stack(status_requests, _packing_steps(picked_orders))
     paths = checkpoint(order_status.paths(picked_orders, status_requests))
 
@@ -136,22 +158,35 @@ def _one_log(order_requests: DataFrame, followups: DataFrame, created: DataFrame
     return lookup(requests, births.drop("_creator"), "order_id").withColumns(renamed).drop("birth")
 
 
-def _status_requests(requests: DataFrame, orders: DataFrame, stock_levels: DataFrame) -> DataFrame:
-    """A request to allocate asks for the step to picking, unless the order `is_short` of stock."""
+def _shelves_seen(demands: DataFrame, postings: DataFrame, stock_levels: DataFrame) -> DataFrame:
+    """Per `request_id` of the demands: the stocked shelves of its items, with their `quantity` at that moment."""
+    wanted = allocation.lines_to_pick(demands, ledger.REQUEST_ORDER).select(*ledger.REQUEST_ORDER, "item_id").distinct()
+    moved = postings.where("booked AND leg > 0").select(*ledger.PAIR, "quantity", *_BOOKING_ORDER)
+    # Opening stock has no time and so comes first. A reading takes its turn as a pick would.
+    changes = sharing_keys(stack(stock_levels.select(*ledger.PAIR, "quantity"), moved), wanted, ["item_id"])
+    readings = lookup(wanted, changes.where("quantity > 0").select(*ledger.PAIR).distinct(), "item_id", "inner")
+    timeline = stack(changes, readings.withColumns({"is_pick": F.lit(True), "is_reading": F.lit(True)}))
+    walked = OrderedGroups.of(timeline, ledger.PAIR, _BOOKING_ORDER).with_running(held=sum_before(F.col("quantity")))
+    return walked.rows.where("is_reading AND held > 0").selectExpr("request_id", *ledger.PAIR, "held AS quantity")
+
+
+def _status_requests(requests: DataFrame, demands: DataFrame, shelves: DataFrame) -> DataFrame:
+    """A request to allocate asks for the step to picking, unless the order `is_short` of stock at that moment."""
     wanted = requests.where("kind IN ('set_status', 'allocate')")
-    short = allocation.shortages(sharing_keys(orders, wanted, ["order_id"]), stock_levels)
-    with_shortage = lookup(wanted, short.select("order_id", F.lit(True).alias("is_short")).distinct(), "order_id")
+    short = allocation.shortages(demands, shelves, per=["request_id"])
+    with_shortage = lookup(wanted, short.select("request_id", F.lit(True).alias("is_short")).distinct(), "request_id")
     new_status = F.when(F.col("kind") == "set_status", F.col("new_status")).when(F.isnull("is_short"), "picking")
     kept = ("request_id", "requested_at", "kind", "user_name", "order_id", "named_order", "is_short")
     return with_shortage.select(*kept, new_status.alias("new_status"))
 
 
-def _allocated(orders: DataFrame, stock_levels: DataFrame, status_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _allocated(orders: DataFrame, shelves: DataFrame, status_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The orders with their new tasks, and those tasks. A plain status change allocates only if there are none."""
     steps = status_changes.where("outcome = 'applied' AND new_status = 'picking' AND is_short IS NULL")
-    due = orders.join(steps.select("order_id", "kind", _place().alias("birth")), "order_id")
+    due = orders.join(steps.select("order_id", "request_id", "kind", _place().alias("birth")), "order_id")
     due = checkpoint(due.where("kind = 'allocate' OR size(picking_tasks) = 0"))
-    tasks = checkpoint(allocation.allocate(due, stock_levels).join(due.select("order_id", "birth"), "order_id"))
+    tasks = allocation.allocate(due, sharing_keys(shelves, due, ["request_id"]), per=["request_id"])
+    tasks = checkpoint(tasks.join(due.select("order_id", "birth"), "order_id"))
     return checkpoint(allocation.with_tasks(orders, tasks, F.col("birth.requested_at"))), tasks
 
 
@@ -175,23 +210,16 @@ def _pick_attempts(
     return checked.withColumn("own_fault", F.when(F.col("picked") > 0, F.col("own_fault")))
 
 
-def _book_with_vetoes(
-    movements: DataFrame, attempts: DataFrame, orders: DataFrame, stock_levels: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The booked postings, and the attempts that were left out because they would finish an order outside picking.
+def _offers(attempts: DataFrame, orders: DataFrame, previous: DataFrame, postings: DataFrame) -> DataFrame:
+    """The attempts without a fault of their own. One that would finish an order outside picking `is_vetoed`.
 
-    Which attempts those are depends on the completions before them, and they change what later picks find. So
-    booking starts from the guess that no shelf is short and is repeated until it confirms the vetoes that it was
-    given. Causes precede their effects, so every pass gets a longer part of the history right.
+    That depends on the completions before it. `postings` tell how the `previous` offers fared, and new ones are
+    expected to succeed.
     """
     sound = attempts.where("own_fault IS NULL")
-    vetoed = _vetoes(sound, sound, orders)
-    while True:
-        postings = checkpoint(_book(movements, sound.join(vetoed, "request_id", "left_anti"), stock_levels))
-        confirmed = _vetoes(sound, sound.join(postings.where("is_pick AND booked"), "request_id", "left_semi"), orders)
-        if vetoed.union(confirmed).groupBy("request_id").count().where("count = 1").isEmpty():
-            return postings, vetoed
-        vetoed = confirmed
+    refused = previous.join(postings.where("is_pick AND booked"), "request_id", "left_anti")
+    vetoed = _vetoes(sound, sound.join(refused, "request_id", "left_anti"), orders).withColumn("is_vetoed", F.lit(True))
+    return sound.join(vetoed, "request_id", "left").fillna({"is_vetoed": False}).select(*previous.columns)
 
 
 def _vetoes(attempts: DataFrame, successful: DataFrame, orders: DataFrame) -> DataFrame:
@@ -225,7 +253,7 @@ def _book(movements: DataFrame, attempts: DataFrame, stock_levels: DataFrame) ->
     moved = ledger.legs(movements).withColumn("is_pick", F.lit(False)).select(*identity, "action")
     taken = picks.where("picked > 0").withColumn("leg", F.lit(1)).select(*identity, "action")
     stock = ledger.with_opening_stock(moved.union(taken), stock_levels).select(*identity, *ledger.stock_posting())
-    return book(stock.union(rights), ["requested_at", "is_pick", "request_id"], ["leg"], independent_by="item_id")
+    return book(stock.union(rights), _BOOKING_ORDER, ["leg"], independent_by="item_id")
 
 
 def _booking_outcomes(postings: DataFrame) -> DataFrame:

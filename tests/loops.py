@@ -128,10 +128,6 @@ class Warehouse:
         self._items = {row["item_id"] for row in load_rows(data_dir, "item_catalog") if row["is_active"]}
         self._places = {row["location_id"] for row in load_rows(data_dir, "storage_locations") if row["is_active"]}
 
-        self._shelves = defaultdict(list)
-        for (item_id, location_id), units in sorted(self.balances.items(), key=lambda entry: (-entry[1], entry[0])):
-            self._shelves[item_id] += [(location_id, units)] if units > 0 else []
-
         names = [name for name in ("order_requests", "order_followups") if Path(data_dir, f"{name}.parquet").exists()]
         logs = {name: load_rows(data_dir, name) for name in names}
         logs["movement_requests"] = _movement_requests(data_dir)
@@ -179,11 +175,15 @@ class Warehouse:
             return "insufficient_stock", "processing", None
         return self._set_status(request | {"new_status": "picking"})
 
+    def _shelves(self, item_id):
+        stocked = [(place, units) for (held, place), units in self.balances.items() if held == item_id and units > 0]
+        return sorted(stocked, key=lambda shelf: (-shelf[1], shelf[0]))
+
     def _add_tasks(self, request, order):
         tasks = {}
         for line in order["order_lines"]:
             needed = line["quantity"]
-            for pick_no, (location_id, units) in enumerate(self._shelves[line["item_id"]], start=1):
+            for pick_no, (location_id, units) in enumerate(self._shelves(line["item_id"]), start=1):
                 if needed > 0:
                     name = json.dumps([order["order_id"], line["item_id"], location_id], separators=",:")
                     tasks[order["order_id"], line["item_id"], pick_no] = builders.task(

@@ -243,6 +243,33 @@ def test_a_new_order_is_allocated_and_packed_and_a_cancelled_one_keeps_its_last_
     assert by(stored(spark, tmp_path / "out", "stock_levels"), "location_id", "quantity") == {"A": 0, "B": 1}
 
 
+def test_allocation_sees_the_movements_and_picks_before_it(spark, tmp_path):
+    def allocate(request_id, order_id):
+        return request(request_id, kind="allocate", order_id=order_id)
+
+    pick = {"order_id": "first", "item_id": "bolt", "pick_no": 1, "assigned_to": "sam", "quantity_picked": 8}
+    work = [request(30 + i, kind=kind, **pick) for i, kind in enumerate(("assign", "start", "complete"))]
+    needs = {"first": 8, "second": 6, "third": 3}
+    data = write_tables(
+        tmp_path,
+        customer_orders=[order(name, "processing", order_lines=[line("bolt", units)]) for name, units in needs.items()],
+        order_requests=[],
+        order_followups=[*map(allocate, (10, 20, 40, 60), ("first", "first", "second", "third")), *work],
+        movement_requests=[movement(20, "stock_in", 10, location_id="B"), movement(50, "stock_out", 5)],
+        stock_levels=stock(("bolt", "A", 5)),
+        item_catalog=[item("bolt")],
+        storage_locations=[location("A"), location("B")],
+    )
+    history = jobs.order_fulfilment_replay(spark, data, output=tmp_path / "out")
+    outcomes = by(history.where("kind = 'allocate'"), "request_id", "outcome")
+    assert outcomes == {10: "insufficient_stock", 20: "applied", 40: "applied", 60: "insufficient_stock"}
+    tasks = {
+        final["order_id"]: {task["location_id"]: task["quantity_to_pick"] for task in final["picking_tasks"]}
+        for final in stored(spark, tmp_path / "out", "customer_orders")
+    }
+    assert tasks == {"first": {"B": 8}, "second": {"A": 5, "B": 1}, "third": {}}
+
+
 def test_history_is_audited_and_shown_by_time_then_by_stored_position(spark, tmp_path):
     steps = [("confirmed", "packed", 5), ("", "pending", 0), ("pending", "confirmed", 0), ("picking", "cancelled", 9)]
     history = [
