@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast: Spark broadcasts a side whose size is under its threshold, and otherwise
-splits the oversized partitions of a shuffled join at run time.
+Nothing here forces a table into a broadcast: Spark broadcasts a side whose size is under its threshold, and
+otherwise splits the oversized partitions of a shuffled join at run time.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_HOT_KEYS, _ROWS_PER_SALT, _MAX_SALTS = 10_000, 256, 4096
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join for a key that may be hot and that a step before or after also groups or joins by.
@@ -26,6 +28,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(keyed, same_key, how).drop(*names.values())
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that deals the rows of a frequent key over many tasks, by a hash of `spread_by`.
+
+    Spark splits a partition by the size of what goes in. This also helps where narrow rows pick up wide values.
+    `rows` are read twice. Only the list of the `_HOT_KEYS` most frequent keys is broadcast.
+    """
+    counts = rows.groupBy(key).count().where(F.col("count") > _ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_MAX_SALTS)).alias("_salts")
+    hot = F.broadcast(counts.orderBy(F.desc("count"), key).limit(_HOT_KEYS).select(F.col(key).alias("_hot"), salts))
+    rows, table = (side.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left").drop("_hot") for side in (rows, table))
+    n_salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.withColumn("_salts", F.pmod(F.xxhash64(spread_by), n_salts))
+    copied = table.withColumn("_salts", F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1)))
+    return dealt.join(copied, [key, "_salts"], how).drop("_salts")
+
+
 def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key also occurs in `others`."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockyard.catalog import JOBS
-from stockyard.operators.joins import lookup
+from stockyard.operators.joins import lookup, salted_join
 from stockyard.operators.ordering import top_rows
 from stockyard.operators.warehouse import monthly_archive
 from stockyard.sources.inputs import read_table
-from tests.support import assert_same_rows, run_sql, statement_for
+from tests.support import assert_same_rows, rows_of, run_sql, statement_for
 
 
 @pytest.fixture
@@ -74,3 +74,12 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark, config
     counts = {row[0]: row[1] for row in result.collect()}
     assert (counts[0], counts[None]) == (30_060, None)
     assert "skew=true" in plan(result, "simple")
+
+
+def test_a_salted_join_deals_a_hot_key_over_the_tasks_and_keeps_every_row(spark, small_tasks):
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    table = spark.range(-1, 6000).selectExpr("id AS key", "explode(array('x', 'y')) AS value")
+    for how in ("inner", "left"):
+        assert_same_rows(salted_join(rows, table, "key", "id", how), rows.join(table, "key", how))
+    placed = salted_join(rows, table, "key", "id").selectExpr("key", "spark_partition_id() AS task")
+    assert len({row["task"] for row in rows_of(placed) if row["key"] == -1}) > 2
