@@ -41,6 +41,20 @@ def map_batches(
     return rows.mapInArrow(apply, spark_schema)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of exactly this many, and then the rest."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        table = pa.Table.from_batches(held)
+        while len(table) >= rows:
+            yield table[:rows]
+            table = table[rows:]
+        held = table.to_batches() if len(table) else []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
     """Whole texts in groups small enough for their working arrays to stay in the processor's cache."""
     chunk, size = [], 0

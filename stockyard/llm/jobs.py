@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from stockyard.llm import (
     decontamination,
     language_id,
+    lexical_search,
     line_dedup,
+    merkle,
+    minhash,
     mixing,
     pii,
     quality,
@@ -135,3 +138,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles are 85% alike, and mark the first of each as kept."""
+    resemblance = minhash.Resemblance(shingle_words=3, min_similarity=0.85)
+    groups = minhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), resemblance)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def benchmark_search_results(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
+    """Index all documents, and rank the fifty that best match each benchmark item."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.write_index(docs, index or new_folder(spark, "index")).search(benchmark, size=50)
+
+
+def manifest_verdicts(docs: DataFrame, manifest: str | None = None) -> DataFrame:
+    """Write the manifest of the documents, then verify each by its proof with its `received_text` as the text."""
+    written = merkle.write_manifest(docs, manifest or new_folder(docs.sparkSession, "manifest"))
+    received = merkle.leaf_digest(["received_text" if name == "text" else name for name in merkle.FIELDS])
+    claims = docs.select(merkle.leaf_digest().alias("leaf"), received.alias("received")).distinct()
+    proof, root = F.col("proof"), F.lit(written.root).cast("string")
+    checked = written.with_proofs(written.leaves.join(claims, "leaf")).select(
+        *("doc_id", "leaf", "subroot", root.alias("root")),
+        merkle.digest_of(F.flatten(proof.siblings)).alias("proof_sha256"),
+        merkle.folded_root(F.col("received"), proof).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == root)

@@ -5,7 +5,8 @@ from stockyard.session import local_rows
 LONG_TEXT = " ".join(f"w{number}" for number in range(70_000))
 
 # Names that the operators use for their own working columns.
-CLASHING = ("key", "row", "line", "size", "words", "fingerprint", "group", "votes", "name", "count", "odd.name")
+CLASHING = """key row line size words fingerprint group votes name count odd.name node digest tree rank bands term
+    score""".split()
 
 
 @pytest.fixture(scope="session")
