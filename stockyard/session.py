@@ -34,7 +34,7 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A micro-batch generates more classes than the default cache holds, and would compile them every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams remember every message's position. This store keeps that off the heap and writes only its changes.
+    # This store keeps the state of streams off the heap and writes only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -43,6 +43,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Writes rows to a scratch table and returns them as read from it.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They give the same results in any other session."""
@@ -55,6 +58,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks, and so files, a narrow table of that size needs. One per shuffle partition may be far more."""
+    return max(-(-n_rows // rows_per_task(spark)), 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may do without the setting."""
     context = spark.sparkContext
@@ -94,7 +102,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, compression: str = _COMPRESSION) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession, compression: str = _COMPRESSION) -> Iterator[Keep]:
     """Yields a function like `materialize` whose tables are removed at the end of the block."""
     folder = new_folder(spark, "scratch")
     try:
