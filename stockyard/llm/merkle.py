@@ -10,7 +10,7 @@ begin with the same digits descend as one row, so no node is a hot key, not even
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators.joins import salted_join, stack
 from stockyard.operators.ordering import Order, OrderedGroups, group_sum, sum_before
-from stockyard.session import concurrently, local_rows, materialize, scratch_tables
+from stockyard.session import Keep, concurrently, local_rows, materialize, scratch_tables, tasks_for
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ARITY = 3
@@ -102,7 +102,8 @@ def write_manifest(docs: DataFrame, folder: str, fields: Sequence[str] = FIELDS,
 
         inner = enumerate([*lower[1:], *upper[1:]], start=1)
         records = [level.select("digest", "children", F.lit(number).alias("level")) for number, level in inner]
-        nodes = stack(local_rows(spark, [], _NODES), *records).distinct()
+        tasks = tasks_for(spark, digests.count())
+        nodes = stack(local_rows(spark, [], _NODES), *records).distinct().repartition(tasks)
         concurrently(
             spark,
             lambda: _leaves(lower, upper, arity).write.parquet(f"{folder}/leaves", compression="zstd"),
@@ -133,16 +134,16 @@ def digest_of(digests: Column) -> Column:
     return F.sha2(F.concat_ws("", digests), 256)
 
 
-def _levels(bottom: DataFrame, order: Order, arity: int, keep: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+def _levels(bottom: DataFrame, order: Order, arity: int, keep: Keep) -> list[DataFrame]:
     """The nodes of every `tree`, level by level, each with its `rank` from 0 and the `width` of its tree there."""
-    in_order = OrderedGroups.of(bottom, ["tree"], order)
-    levels = [keep(in_order.with_running(rank=sum_before(F.lit(1)), width=group_sum(F.lit(1))).rows)]
-    widest = levels[0].select(F.max("width")).first()[0] or 0
+    spark, in_order = bottom.sparkSession, OrderedGroups.of(bottom, ["tree"], order)
+    ranked = in_order.with_running(rank=sum_before(F.lit(1)), width=group_sum(F.lit(1))).rows
+    levels = [keep(ranked.repartition(tasks_for(spark, bottom.count())))]
     run = [F.expr(f"rank div {arity} AS rank"), F.expr(f"(width + {arity - 1}) div {arity} AS width")]
     children = F.sort_array(F.collect_list(F.struct("rank", "digest"))).digest.alias("children")
-    while arity ** (len(levels) - 1) < widest:
-        parents = levels[-1].where("width > 1").groupBy("tree", *run).agg(children)
-        levels.append(keep(parents.withColumn("digest", digest_of(F.col("children")))))
+    while n_children := (unfinished := levels[-1].where("width > 1")).count():
+        parents = unfinished.groupBy("tree", *run).agg(children).withColumn("digest", digest_of(F.col("children")))
+        levels.append(keep(parents.repartition(tasks_for(spark, n_children))))
     return levels
 
 
