@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.payload import may_mention, parse_records
+from stockyard.operators.redeliveries import first_deliveries
 
 # Where a message sits in the log. Rows that share a position are copies of one message.
 POSITION = ("topic", "partition_no", "offset_no")
@@ -28,8 +29,7 @@ def inventory_topic(rows: DataFrame) -> DataFrame:
 def inventory_events(raw_events: DataFrame, *columns: Column | str) -> DataFrame:
     """The stream processor's view: each message of the inventory topic once."""
     events = inventory_topic(raw_events).select(*TOPIC_POSITION, *columns)
-    # A stream remembers what it compares, so it compares positions only.
-    return events.dropDuplicates([*TOPIC_POSITION]) if events.isStreaming else events.distinct()
+    return first_deliveries(events, TOPIC_POSITION) if events.isStreaming else events.distinct()
 
 
 def inventory_rows(raw_events: DataFrame) -> DataFrame:

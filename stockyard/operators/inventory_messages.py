@@ -30,9 +30,9 @@ ITEM_DETAILS = (
 LOCATION_DETAILS = ("warehouse_zone", "location_type", "capacity", "temperature_controlled", "automated")
 
 
-def validate(messages: DataFrame) -> DataFrame:
+def validate(messages: DataFrame, *more_keys: str) -> DataFrame:
     """Parse the inventory topic and add `reject_reason`: the first fault found, null for a sound message."""
-    keys = (*REQUIRED_KEYS, "location_id", "unit_price", *TRACE_KEYS)
+    keys = (*REQUIRED_KEYS, "location_id", "unit_price", *TRACE_KEYS, *more_keys)
     action, quantity, price = field("action"), field("quantity"), field("unit_price")
     faults = {
         "malformed": ~is_record(),

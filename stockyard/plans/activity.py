@@ -11,7 +11,7 @@ from stockyard.operators.events import inventory_events, size, value
 from stockyard.session import checkpoint
 from stockyard.sources.inputs import FILES_PER_BATCH, read_table, read_tables, stream_table
 from stockyard.sources.outputs import Output
-from stockyard.streaming import aggregates
+from stockyard.streaming import aggregates, watermarked
 from stockyard.streaming.closed_windows import ClosedWindowCounts
 
 
@@ -72,6 +72,19 @@ def closed_window_counts_stream(
     return windows.counts()
 
 
+def watermarked_window_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    allowed_minutes: int = ALLOWED_LATENESS_MINUTES,
+) -> DataFrame:
+    """Write the totals of 1, 5, 15 and 60 minute windows once each, as the watermark closes them, in flat state."""
+    source = stream_table(spark, data_dir, "raw_events", files_per_batch)
+    return watermarked.final_window_totals(source, Output(spark, output), allowed_minutes=allowed_minutes)
+
+
 def late_event_audit(
     spark: SparkSession, data_dir: str, *, output: str | None = None, allowed_minutes: int = ALLOWED_LATENESS_MINUTES
 ) -> DataFrame:

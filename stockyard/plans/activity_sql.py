@@ -150,3 +150,14 @@ SELECT item_id, total_demand, daily_slope, {_trend("n", "daily_slope")} AS trend
        greatest(list_sum([intercept + daily_slope * d FOR d IN range(n, n + 7)]), 0) AS forecast_7d,
        (SELECT coalesce(sum(quantity), 0)::BIGINT FROM stock_levels s WHERE s.item_id = fitted.item_id) AS total_stock
 FROM fitted"""
+
+# When all events are read in one batch or in time order, none is dropped.
+WATERMARKED_WINDOW_STREAM = f"""
+WITH {EVENTS}
+SELECT window_minutes, time_bucket(to_minutes(window_minutes), event_time) AS window_start,
+       count(*) AS transaction_count,
+       count(*) FILTER (action IN ('stock_in', 'received', 'restocked')) AS inbound_count,
+       count(*) FILTER (action IN ('stock_out', 'picked', 'shipped')) AS outbound_count,
+       sum(size)::BIGINT AS total_volume, max(size) AS max_volume, sum(value) AS total_value
+FROM events, {_LENGTHS} GROUP BY 1, 2
+HAVING window_start + to_minutes(window_minutes + 10) <= (SELECT max(event_time) FROM events)"""

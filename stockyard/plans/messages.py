@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators import anomalies, processed_events
+from stockyard.operators import anomalies, processed_events, security
 from stockyard.operators import inventory_messages as messages
+from stockyard.operators.alert_rules import RulePack
 from stockyard.operators.events import TOPIC_POSITION
 from stockyard.session import checkpoint
 from stockyard.sources.inputs import FILES_PER_BATCH, read_table, read_tables, stream_table
 from stockyard.sources.outputs import Output
 from stockyard.streaming.consumer import InventoryConsumer, publish_processed
+from stockyard.streaming.health import HealthMonitor
 
 
 def inventory_consumer_stream(
@@ -39,6 +41,17 @@ def inventory_consumer_stream(
     )
 
 
+def consumer_health_stream(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Run the consumer, count and time each of its batches, and keep its outcomes and delay per partition and hour."""
+    out = Output(spark, output)
+    monitor = HealthMonitor(out)
+    consumer = InventoryConsumer(out, partial(read_table, spark, data_dir), monitor=monitor)
+    consumer.run(stream_table(spark, data_dir, "topic_messages", files_per_batch))
+    return monitor.hourly()
+
+
 def anomaly_alert_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -125,6 +138,14 @@ def consumer_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.counters(checked, anomalies.detect_in_messages(messages.accepted(checked), items, stock_levels))
 
 
+def user_security_report(
+    spark: SparkSession, data_dir: str, *, rule_file: str | None = None, rule_name: str = "suspicious_user_activity"
+) -> DataFrame:
+    """Per day and user: stock operations in and after hours, invalid messages, audited and suspicious events."""
+    suspicion = RulePack.load(spark, rule_file).named(rule_name)
+    return security.daily_user_report(read_table(spark, data_dir, "topic_messages"), suspicion)
+
+
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Accepted messages, each once. Parsing comes first so that the shuffle does not carry the payloads."""
     sound = messages.accepted(messages.validate(read_table(spark, data_dir, "topic_messages")))

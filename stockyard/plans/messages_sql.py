@@ -1,7 +1,17 @@
 """The jobs on the inventory topic in DuckDB SQL."""
 
 from stockyard.plans.anomalies_sql import VERDICTS
-from stockyard.plans.common_sql import MESSAGES, business_hours, epoch_time, has_key, iso_time, numeric, shift, text
+from stockyard.plans.common_sql import (
+    MESSAGES,
+    business_hours,
+    epoch_time,
+    has_key,
+    iso_time,
+    number,
+    numeric,
+    shift,
+    text,
+)
 
 _STEPS = f"""{MESSAGES},
 validated AS (
@@ -80,3 +90,32 @@ WITH {_SCORED}
 SELECT 'messages_processed' AS counter_name, coalesce(reject_reason, 'accepted') AS label, count(*) AS total
 FROM validated GROUP BY 2
 UNION ALL SELECT 'anomalies_detected', anomaly_type, count(*) FROM verdicts WHERE anomaly_detected GROUP BY 2"""
+
+CONSUMER_HEALTH_STREAM = f"""
+WITH {_SCORED},
+delays AS (SELECT partition_no, offset_no, (epoch_us(broker_time) - epoch_us(stated_time)) / 1e6 AS delay FROM timed)
+SELECT partition_no, date_trunc('hour', broker_time) AS hour_start, count(*) - count(reject_reason) AS accepted,
+       count(reject_reason) AS rejected, count(*) FILTER (anomaly_detected) AS anomalies,
+       (sum(count(*)) OVER (PARTITION BY partition_no ORDER BY hour_start))::BIGINT AS messages_so_far,
+       max(offset_no) AS last_offset, avg(delay) AS avg_delay_seconds, max(delay) AS max_delay_seconds
+FROM validated LEFT JOIN delays USING (partition_no, offset_no) LEFT JOIN verdicts USING (partition_no, offset_no)
+GROUP BY 1, 2"""
+
+USER_SECURITY_REPORT = f"""
+WITH {_STEPS},
+seen AS (
+    SELECT broker_time::DATE AS activity_date, coalesce({text("user_id")}, '') AS user_id, topic, partition_no,
+           offset_no, coalesce({text("action")}, '') AS action, {number("user_activity_score")} > 0.8 AS is_suspicious
+    FROM messages WHERE topic IN ('inventory', 'audit')),
+operations AS (SELECT 'inventory' AS topic, partition_no, offset_no, is_business_hours FROM normalized),
+audits AS (
+    SELECT activity_date, user_id, list({{'action': action, 'events': events}} ORDER BY action) AS actions
+    FROM (SELECT activity_date, user_id, action, count(*) AS events FROM seen WHERE topic = 'audit' GROUP BY ALL)
+    GROUP BY ALL)
+SELECT activity_date, user_id, count(is_business_hours) AS stock_operations,
+       count(*) FILTER (NOT is_business_hours) AS after_hours_operations,
+       count(*) FILTER (topic = 'inventory') - stock_operations AS invalid_messages,
+       count(*) FILTER (topic = 'audit') AS audit_events, coalesce(any_value(actions), []) AS audit_actions,
+       count(*) FILTER (is_suspicious) AS suspicious_events
+FROM seen LEFT JOIN operations USING (topic, partition_no, offset_no) LEFT JOIN audits USING (activity_date, user_id)
+GROUP BY 1, 2"""

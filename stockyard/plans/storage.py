@@ -16,7 +16,7 @@ from stockyard.plans import DEFAULT_AS_OF
 from stockyard.session import checkpoint, concurrently
 from stockyard.sources.inputs import FILES_PER_BATCH, read_table, stream_table
 from stockyard.sources.outputs import Output, Table
-from stockyard.streaming.storage import Fanout, land_messages
+from stockyard.streaming.storage import Fanout, land_messages, track_offsets
 
 
 def message_dedup_stream(
@@ -26,6 +26,13 @@ def message_dedup_stream(
     return land_messages(stream_table(spark, data_dir, "topic_messages", files_per_batch), Output(spark, output))
 
 
+def offset_coverage_stream(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Land each message once and track the consumed offsets as ranges, with their redeliveries and the gaps."""
+    return track_offsets(stream_table(spark, data_dir, "topic_messages", files_per_batch), Output(spark, output))
+
+
 def storage_fanout_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -73,6 +73,16 @@ routed AS (
 
 MESSAGE_DEDUP_STREAM = "SELECT DISTINCT * FROM topic_messages"
 
+OFFSET_COVERAGE_STREAM = """
+WITH numbered AS (
+    SELECT *, offset_no - dense_rank() OVER (PARTITION BY topic, partition_no ORDER BY offset_no) AS run
+    FROM topic_messages)
+SELECT topic, partition_no, min(offset_no) AS first_offset, max(offset_no) AS last_offset,
+       count(DISTINCT offset_no) AS message_count, count(*) - message_count AS redeliveries,
+       min(broker_time) AS first_arrival, max(broker_time) AS last_arrival,
+       run - lag(run) OVER (PARTITION BY topic, partition_no ORDER BY run) AS missing_before
+FROM numbered GROUP BY topic, partition_no, run"""
+
 STORAGE_FANOUT_STREAM = f"WITH {_ROUTED} SELECT topic, partition_no, offset_no, record_type, store, target FROM routed"
 
 RAW_EVENTS_LOAD = f"""

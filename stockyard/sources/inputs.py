@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockyard.session import local_rows
-from stockyard.sources import files
+from stockyard.sources import changes, files
 
 FILES_PER_BATCH = 1000
 
@@ -90,7 +90,8 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _in_declared_order(spark.read.schema(SCHEMAS[name]).parquet(_locate(spark, data_dir, name)), name)
+    path = _locate(spark, data_dir, name)
+    return changes.up_to_date(_in_declared_order(spark.read.schema(SCHEMAS[name]).parquet(path), name), path)
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -25,7 +25,8 @@ from stockyard.sources import files
 _SCHEMA_FILE = "_schema"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _FORMAT_OPTIONS = {
-    "parquet": {},
+    # Small pages let a filter on the sort order skip nearly all of a file.
+    "parquet": {"parquet.page.row.count.limit": "1000"},
     "json": {**_EXACT_TIMES, "ignoreNullFields": "false"},
     "csv": {
         **_EXACT_TIMES,

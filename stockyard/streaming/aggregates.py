@@ -1,7 +1,7 @@
 """Streams that keep aggregate tables of the event history current.
 
 Exact distinct counts and percentiles cannot be merged from the results of two batches. Where a table has
-them, a batch runs the batch operator again over just the windows that it touches, and upserts those.
+them, a batch runs the batch operator again over just the windows that it touches, and updates those.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from stockyard.operators.events import inventory_events, inventory_topic, size,
 from stockyard.operators.joins import sharing_keys
 from stockyard.session import checkpoint, concurrently
 from stockyard.sources.outputs import Output, Table
-from stockyard.streaming.batches import run_batches, table_by_time
+from stockyard.streaming.batches import run_batches
+from stockyard.streaming.tables import CurrentTable, around, table_by_time
 
 
 def tumbling_summaries(
@@ -27,14 +28,15 @@ def tumbling_summaries(
     window_minutes: Sequence[int] = activity.WINDOW_MINUTES,
     interval: str | None = None,
 ) -> DataFrame:
-    history = table_by_time(output, "events", "period", sort_by=["period"])
-    summaries = table_by_time(output, "aggregated_metrics", "window_start", key=["window_minutes", "window_start"])
+    history = table_by_time(output, "events", "period")
+    key = ["window_minutes", "window_start"]
+    summaries = CurrentTable(table_by_time(output, "aggregated_metrics", "window_start", key=key))
     # No window of any length crosses the border between two such periods.
     period = clock.floor_time("event_time", math.lcm(*window_minutes) * clock.MINUTE).alias("period")
 
     def process(batch: DataFrame, _: int) -> None:
         touched = window_summaries.tumbling_summaries(whole_groups(batch, history, ["period"]), window_minutes)
-        concurrently(output.spark, lambda: history.append(batch), lambda: summaries.upsert(touched))
+        concurrently(output.spark, lambda: history.append(batch), lambda: summaries.update(touched))
 
     run_batches(_events(source, "action", period), process, output, interval)
     return summaries.read()
@@ -51,9 +53,9 @@ def minute_snapshots(
     The table holds each minute's own `arrivals`. The running count is summed from these on reading, because a late
     event would otherwise change every later row.
     """
-    history = table_by_time(output, "events", "minute_start", sort_by=["minute_start"])
-    snapshots = table_by_time(output, "snapshots", "minute_start", key=["minute_start", "window_minutes"])
-    reach, minute = max(window_minutes), ["minute_start"]
+    history = table_by_time(output, "events", "hour_start")
+    snapshots = CurrentTable(table_by_time(output, "snapshots", "minute_start", key=["minute_start", "window_minutes"]))
+    reach, minute, hour = max(window_minutes), ["minute_start"], clock.floor_time("minute_start", clock.HOUR)
 
     def recomputed(batch: DataFrame) -> DataFrame:
         if not history.exists():
@@ -66,15 +68,16 @@ def minute_snapshots(
             .groupBy(clock.plus_seconds("minute_start", F.col("step") * clock.MINUTE).alias("minute_start"))
             .agg((F.max("step") >= 0).alias("is_affected"))
         )
-        events = batch.unionByName(sharing_keys(history.near(nearby), nearby, minute))
+        earlier = around(history, nearby.select(hour.alias("hour_start")), "hour_start")
+        events = batch.unionByName(sharing_keys(earlier, nearby, minute))
         everything_nearby = window_summaries.minute_snapshots(events, window_minutes)
         return sharing_keys(everything_nearby, nearby.where("is_affected"), minute)
 
     def process(batch: DataFrame, _: int) -> None:
-        concurrently(output.spark, lambda: history.append(batch), lambda: snapshots.upsert(recomputed(batch)))
+        concurrently(output.spark, lambda: history.append(batch), lambda: snapshots.update(recomputed(batch)))
 
     events = _events(source, clock.floor_time("event_time", clock.MINUTE).alias("minute_start"))
-    run_batches(events, process, output, interval)
+    run_batches(events.withColumn("hour_start", hour), process, output, interval)
     return window_summaries.with_running_transactions(snapshots.read())
 
 
@@ -96,15 +99,16 @@ def approx_daily_activity(source: DataFrame, output: Output, interval: str | Non
 
 
 def keep_current(aggregate: DataFrame, table: Table, interval: str | None) -> DataFrame:
-    """Upsert the rows of a streaming aggregate as they change."""
-    run_batches(aggregate, lambda changed, _: table.upsert(changed), table.output, interval, "update")
-    return table.read()
+    """Write the rows of a streaming aggregate as they change."""
+    current = CurrentTable(table)
+    run_batches(aggregate, lambda changed, _: current.update(changed), table.output, interval, "update")
+    return current.read()
 
 
-def whole_groups(new: DataFrame, history: Table, keys: Sequence[str]) -> DataFrame:
-    """The new rows and the earlier rows of their groups. A group must lie within one partition of the history."""
-    nearby = history.near(new)
-    return new if nearby is None else new.unionByName(sharing_keys(nearby, new, keys))
+def whole_groups(new: DataFrame, history: Table, period: Sequence[str], others: Sequence[str] = ()) -> DataFrame:
+    """The new rows and the earlier rows of their groups. The history must be sorted by the columns of `period`."""
+    nearby = around(history, new, *period)
+    return new if nearby is None else new.unionByName(sharing_keys(nearby, new, [*period, *others]))
 
 
 def _events(source: DataFrame, *columns: Column | str) -> DataFrame:

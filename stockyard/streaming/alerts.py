@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from stockyard.operators import alert_lifecycle, alert_rules, notifications
 from stockyard.operators.events import POSITION
 from stockyard.operators.joins import lookup, stack
+from stockyard.operators.redeliveries import first_deliveries
 from stockyard.session import checkpoint, concurrently
 from stockyard.sources.outputs import Output
-from stockyard.streaming.batches import run_batches, table_by_hash, table_by_time
+from stockyard.streaming.batches import run_batches
+from stockyard.streaming.tables import CurrentTable, around, from_earliest, table_by_hash, table_by_time
 
 _ALERT_DETAILS = ("rule_name", "severity", "triggered_by", "alert_title", "description", "alert_source")
 _AFTER_ANY_ACTION = 2**63 - 1
@@ -26,11 +28,11 @@ def manage_alerts(
     """Keep one active alert per rule and correlation id, and put each in the outbox when it is first seen.
 
     The earliest trigger counts as the opening one, even if it arrives late; that does not notify again. Alerts are
-    a stateful aggregate, and are filed under the time of the batch that first saw them.
+    a stateful aggregate, so a batch writes only those that it changes.
     """
-    active = table_by_time(output, "active_alerts", "first_seen", key=["alert_id"])
+    active = CurrentTable(table_by_hash(output, "active_alerts", "alert_id", key=["alert_id"]))
     outbox = output.table("outbox", rebalance=True)
-    triggers = alert_rules.match_messages(source, pack).dropDuplicates([*POSITION, "rule_name"])
+    triggers = alert_rules.match_messages(first_deliveries(source, POSITION), pack)
     alerts = triggers.withColumn("seen", F.current_timestamp()).groupBy("alert_id").agg(
         F.min(F.struct(F.col("broker_time").alias("opened_at"), *POSITION, *_ALERT_DETAILS)).alias("opening"),
         (F.count("*") - 1).alias("suppressed_count"),
@@ -42,7 +44,7 @@ def manage_alerts(
         record = notifications.outbound_record("alert_title", ["alert_id", "opened_at", *_ALERT_DETAILS])
         announced = changed.where(F.expr("first_seen = last_seen") & notifications.is_notifiable(min_severity))
         notices = announced.withColumns(record).select("alert_id", *record)
-        concurrently(output.spark, lambda: active.upsert(changed), lambda: outbox.append(notices))
+        concurrently(output.spark, lambda: active.update(changed), lambda: outbox.append(notices))
 
     flat = alerts.select("alert_id", "opening.*", "suppressed_count", "first_seen", "last_seen")
     run_batches(flat, process, output, interval, "update")
@@ -55,23 +57,24 @@ def track_open_alerts(source: DataFrame, output: Output, interval: str | None =
     A batch replays only the alert ids that it touches, each from its own earliest new action on.
     """
     history = table_by_time(output, "actions", "acted_at")
-    open_alerts = table_by_hash(output, "open_alerts", "alert_id", key=["alert_id"])
+    open_alerts = CurrentTable(table_by_hash(output, "open_alerts", "alert_id", key=["alert_id"]))
 
     def with_their_past(batch: DataFrame) -> DataFrame:
         rewinds = batch.groupBy("alert_id").agg(F.min("acted_at").alias("rewind_to"))
-        before = lookup(_as_actions(open_alerts.near(batch)), rewinds, "alert_id").where("acted_at < rewind_to")
-        since = lookup(history.onward_from(batch), rewinds, "alert_id").where("acted_at >= rewind_to")
+        stored = _as_actions(around(open_alerts, batch, "alert_id"))
+        before = lookup(stored, rewinds, "alert_id").where("acted_at < rewind_to")
+        since = lookup(from_earliest(history, batch, "acted_at"), rewinds, "alert_id").where("acted_at >= rewind_to")
         return checkpoint(stack(batch, before, since).drop("rewind_to"))
 
     def update(batch: DataFrame) -> None:
         alerts = alert_lifecycle.replay(with_their_past(batch) if history.exists() else batch)
         still_open = alert_lifecycle.unresolved(alerts).drop("suppressed_count", "resolved_at", "resolution_minutes")
-        open_alerts.upsert(still_open, instead_of=batch)
+        open_alerts.update(still_open, instead_of=batch)
 
     def process(batch: DataFrame, _: int) -> None:
         concurrently(output.spark, lambda: history.append(batch), lambda: update(batch))
 
-    run_batches(source.dropDuplicates(["action_id"]), process, output, interval)
+    run_batches(first_deliveries(source, ["action_id"]), process, output, interval)
     return open_alerts.read()
 
 

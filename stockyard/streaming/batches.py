@@ -1,27 +1,25 @@
-"""What all streams share: running micro-batches, and laying tables out so that a batch touches little of them.
+"""What all streams share: running micro-batches, and logging how each of them went.
 
-Redeliveries are dropped, and aggregates that can be merged are kept, in Spark's state store. A copy may come at
-any time and late rows must still count, so no watermark bounds that state. Where a result cannot be merged, the
-rows behind it are kept in a table that is partitioned by their own time or offset, and a batch opens only the
-partitions that its rows fall into.
+The ranges of offsets that were seen, and the aggregates that can be merged, are kept in Spark's state store. Where a
+result cannot be merged, the rows behind it are kept in a table of which a batch reads little; see `tables`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Event
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
-from stockyard.functions import clock
 from stockyard.session import local_rows, setting
-from stockyard.sources.outputs import Output, Table
+from stockyard.sources import files
+from stockyard.sources.outputs import Output
 
-# Session settings, and their defaults, that should follow the traffic: partitions ought to stay a few GB in size.
-# An output folder keeps the values that it was started with.
-PARTITION_HOURS = "spark.stockyard.partitionHours"
-KEY_BUCKETS = "spark.stockyard.keyBuckets"
-_DEFAULTS = {PARTITION_HOURS: 7 * 24, KEY_BUCKETS: 8}
+_LISTENER_PATIENCE_SECONDS = 60
 
 
 def run_batches(
@@ -49,15 +47,19 @@ def run_batches(
         finally:
             batch.unpersist()
 
+    run_query(stream.writeStream.foreachBatch(process).outputMode(output_mode), output, interval)
+    if last_batch(output) is None:
+        process(local_rows(output.spark, [], stream.schema), -1)
+
+
+def run_query(writer: DataStreamWriter, output: Output, interval: str | None = None) -> None:
+    """Run the output folder's one query, from where it last stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process).outputMode(output_mode).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{output.path}/_progress").start()
+    query = writer.trigger(**trigger).start(queryName=output.path, checkpointLocation=f"{output.path}/_progress")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if last_batch(output) is None:
-        process(local_rows(output.spark, [], stream.schema), -1)
 
 
 def last_batch(output: Output) -> int | None:
@@ -69,19 +71,50 @@ def set_last_batch(output: Output, batch_no: int) -> None:
     output.set_note("last_batch", str(batch_no))
 
 
-def table_by_time(output: Output, name: str, time: Column | str, **layout) -> Table:
-    """A table with a partition for each span of `PARTITION_HOURS` of `time`."""
-    span = clock.epoch_units(time, _fixed_setting(output, PARTITION_HOURS) * clock.HOUR)
-    return output.table(name, derived={"time_span": span}, rebalance=True, **layout)
-
-
-def table_by_hash(output: Output, name: str, column: str, **layout) -> Table:
-    """A table with `KEY_BUCKETS` partitions, by a hash of the column."""
-    bucket = F.pmod(F.xxhash64(column), F.lit(_fixed_setting(output, KEY_BUCKETS)))
-    return output.table(name, derived={"key_bucket": bucket}, rebalance=True, **layout)
+def as_event_time(time: Column, name: str, watermarked: DataFrame, column: str) -> Column:
+    """`time` as the column that later steps compare with the watermark, in place of the one that it was set on."""
+    return time.alias(name, metadata=watermarked.schema[column].metadata)
 
 
-def _fixed_setting(output: Output, name: str) -> int:
-    if (value := output.note(name)) is None:
-        output.set_note(name, value := output.spark.conf.get(name, str(_DEFAULTS[name])))
-    return int(value)
+@contextmanager
+def progress_logged(output: Output) -> Iterator[None]:
+    """While the block runs the folder's query, add a JSON row to `batch_progress` as each batch finishes."""
+    log, queries = _ProgressLog(output), output.spark.streams
+    queries.addListener(log)
+    try:
+        yield
+    finally:
+        log.is_idle.wait(_LISTENER_PATIENCE_SECONDS)
+        queries.removeListener(log)
+
+
+class _ProgressLog(StreamingQueryListener):
+    """Spark measures every batch anyway, so the log costs no job."""
+
+    def __init__(self, output: Output):
+        self._output, self._run_id, self.is_idle = output, None, Event()
+        self.is_idle.set()
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        if event.name == self._output.path:
+            self._run_id = event.runId
+            self.is_idle.clear()
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        progress, spark = event.progress, self._output.spark
+        file = f"{self._output.path}/batch_progress/part-{progress.batchId + 1:010d}.json"
+        if progress.runId == self._run_id and "addBatch" in progress.durationMs and not files.exists(spark, file):
+            row = {
+                "batch_no": progress.batchId + 1,
+                "started_at": progress.timestamp,
+                "processing_ms": progress.batchDuration,
+                "input_rows": progress.numInputRows,
+                "watermark": progress.eventTime.get("watermark"),
+                "dropped_as_late": sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+                "state_rows": sum(state.numRowsTotal for state in progress.stateOperators),
+            }
+            files.write_text(spark, file, json.dumps(row))
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        if event.runId == self._run_id:
+            self.is_idle.set()

@@ -8,6 +8,7 @@ written feeds that message takes the place of the old one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,9 +19,11 @@ from stockyard.operators import inventory_messages as messages
 from stockyard.operators.events import TOPIC_POSITION, inventory_topic
 from stockyard.operators.history import HISTORY_OFFSETS
 from stockyard.operators.joins import lookup
+from stockyard.operators.redeliveries import first_deliveries
 from stockyard.session import checkpoint, concurrently
 from stockyard.sources.outputs import Output, Table
-from stockyard.streaming.batches import run_batches
+from stockyard.streaming.batches import progress_logged, run_batches
+from stockyard.streaming.health import HealthMonitor
 
 PROCESSED_FEED = "processed_events"
 ALERT_FEED = "anomaly_alerts"
@@ -51,16 +54,25 @@ def publish_processed(source: DataFrame, tables: Tables, output: Output, interva
 class InventoryConsumer:
     """Publishes alerts and, unless `alerts_only`, the processed events with their verdicts.
 
-    Feeds are tables of JSON files in the output folder unless `publish` sends them elsewhere.
+    Feeds are tables of JSON files in the output folder unless `publish` sends them elsewhere. With a `monitor`, each
+    batch is counted, and its processing time is logged in `batch_progress`.
     """
 
-    def __init__(self, output: Output, tables: Tables, alerts_only: bool = False, publish: Publisher | None = None):
+    def __init__(
+        self,
+        output: Output,
+        tables: Tables,
+        alerts_only: bool = False,
+        publish: Publisher | None = None,
+        monitor: HealthMonitor | None = None,
+    ):
         self._output, self._tables, self._alerts_only, self._publisher = output, tables, alerts_only, publish
-        self._events = self._by_position("scored_events")
+        self._events, self._monitor = self._by_position("scored_events"), monitor
 
     def run(self, source: DataFrame, interval: str | None = None) -> DataFrame:
         """Consume a stream of topic messages and return all events with their current verdicts."""
-        run_batches(_checked(source), self._process, self._output, interval)
+        with progress_logged(self._output) if self._monitor else nullcontext():
+            run_batches(_checked(source), self._process, self._output, interval)
         return self._events.read()
 
     def _process(self, batch: DataFrame, batch_no: int) -> None:
@@ -69,22 +81,24 @@ class InventoryConsumer:
             events = processed_events.enrich(events, self._tables("item_catalog"), self._tables("storage_locations"))
         events = checkpoint(events)
         news = events.where("is_news")
-        withdrawn = news.where("was_anomaly AND NOT anomaly_detected")
+        withdrawn = news.where("former_type IS NOT NULL AND NOT anomaly_detected")
         writes = [
             partial(_quarantine, self._output, batch),
-            partial(self._events.upsert, events.drop("is_news", "was_anomaly")),
+            partial(self._events.upsert, events.drop("is_news", "former_type")),
             partial(self._publish, ALERT_FEED, _alert_messages(news.where("anomaly_detected")), withdrawn),
             partial(self._publish, WITHDRAWAL_FEED, _alert_messages(withdrawn)),
         ]
         if not self._alerts_only:
             scored = processed_events.as_messages(news, *_ANNOUNCED, "revision")
             writes.append(partial(self._publish, PROCESSED_FEED, scored))
+        if self._monitor:
+            writes.append(partial(self._monitor.record, batch_no, batch, news))
         concurrently(self._output.spark, *writes)
 
     def _score(self, new: DataFrame) -> DataFrame:
         """The new events, and the earlier ones whose findings they change. `is_news` if the verdict is a new one."""
         if not self._events.exists():
-            return self._detect(new).withColumns({"is_news": F.lit(True), "was_anomaly": F.lit(False)})
+            return self._detect(new).withColumns({"is_news": F.lit(True), "former_type": F.lit(None).cast("string")})
 
         # A history is no longer than a stretch, so an event can change verdicts in its own stretch and the
         # next, and judging those takes the stretch before as well. No stretch lies in two blocks.
@@ -102,7 +116,7 @@ class InventoryConsumer:
         old = F.col("old")
         is_news = F.struct(*_ANNOUNCED) != F.struct(*[old[name].alias(name) for name in _ANNOUNCED])
         changed = self._detect(context).where(F.col("is_affected") & ~old.eqNullSafe(F.struct(*anomalies.VERDICT)))
-        flags = {"is_news": is_news, "was_anomaly": old.anomaly_detected.eqNullSafe(True)}
+        flags = {"is_news": is_news, "former_type": F.when(old.anomaly_detected, old.anomaly_type)}
         return changed.withColumns(flags).select(*new.columns, *anomalies.VERDICT, *flags)
 
     def _detect(self, events: DataFrame) -> DataFrame:
@@ -122,7 +136,7 @@ class InventoryConsumer:
 
 
 def _checked(source: DataFrame) -> DataFrame:
-    return messages.normalize(messages.validate(inventory_topic(source).dropDuplicates([*TOPIC_POSITION])))
+    return messages.normalize(messages.validate(first_deliveries(inventory_topic(source), TOPIC_POSITION)))
 
 
 def _sound(checked: DataFrame) -> DataFrame:

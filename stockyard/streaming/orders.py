@@ -9,17 +9,14 @@ from stockyard.operators.activity import EVENT_ORDER
 from stockyard.operators.joins import stack
 from stockyard.sources.outputs import Output
 from stockyard.streaming.aggregates import keep_current
-from stockyard.streaming.batches import table_by_time
+from stockyard.streaming.tables import table_by_hash
 
 _ORDER_DETAILS = ("order_status", "customer_id", "order_value")
 _SHIPMENT_DETAILS = ("carrier", "tracking_number")
 
 
 def track_orders(source: DataFrame, output: Output, interval: str | None = None) -> DataFrame:
-    """A stateful aggregate of constant size per order. A repeated event changes no minimum or maximum.
-
-    Rows are filed under the time at which the stream first saw their order, so updates fall into recent partitions.
-    """
+    """A stateful aggregate of constant size per order. A repeated event changes no minimum or maximum."""
     is_order, is_shipment = F.col("topic") == "orders", F.col("topic") == "shipments"
     events = source.where((is_order | is_shipment) & (F.col("order_id") != ""))
     shipments = events.where(is_shipment & (F.col("shipment_id") != "")).select("order_id", "shipment_id").distinct()
@@ -30,7 +27,6 @@ def track_orders(source: DataFrame, output: Output, interval: str | None = None)
     order, shipment = latest(is_order, _ORDER_DETAILS), latest(is_shipment, _SHIPMENT_DETAILS)
     tracked = (
         stack(events.select("order_id", "topic", *EVENT_ORDER, *_ORDER_DETAILS, *_SHIPMENT_DETAILS), shipments)
-        .withColumn("seen", F.current_timestamp())
         .groupBy("order_id")
         .agg(
             *[order[name].alias(name) for name in _ORDER_DETAILS],
@@ -39,8 +35,6 @@ def track_orders(source: DataFrame, output: Output, interval: str | None = None)
             F.min(F.when(is_shipment, F.col("event_time"))).alias("first_shipment_time"),
             F.count("shipment_id").alias("shipment_count"),
             *[shipment[name].alias(name) for name in _SHIPMENT_DETAILS],
-            F.min("seen").alias("first_seen"),
         )
     )
-    table = table_by_time(output, "order_tracking", "first_seen", key=["order_id"])
-    return keep_current(tracked, table, interval).drop("first_seen")
+    return keep_current(tracked, table_by_hash(output, "order_tracking", "order_id", key=["order_id"]), interval)

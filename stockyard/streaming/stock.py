@@ -14,9 +14,11 @@ from stockyard.operators import ledger
 from stockyard.operators.joins import lookup, sharing_keys, stack
 from stockyard.operators.ledger import PAIR, REQUEST_ORDER
 from stockyard.operators.ordering import OrderedGroups, last_before
+from stockyard.operators.redeliveries import first_deliveries
 from stockyard.session import checkpoint, concurrently
 from stockyard.sources.outputs import Output
-from stockyard.streaming.batches import run_batches, table_by_hash, table_by_time
+from stockyard.streaming.batches import run_batches
+from stockyard.streaming.tables import CurrentTable, around, from_earliest, narrowed, table_by_hash, table_by_time
 
 # Bulks with neighbouring ids share a partition, so a batch of recent ones opens one or two.
 _BULK_BLOCK_BITS, _BULK_PARTITIONS = 20, 1024
@@ -28,13 +30,13 @@ class StockKeeper:
     def __init__(self, output: Output, stock_levels: DataFrame, items: DataFrame, locations: DataFrame):
         self._output, self._opening, self._items, self._locations = output, stock_levels, items, locations
         block = F.pmod(F.shiftright("bulk_id", _BULK_BLOCK_BITS), F.lit(_BULK_PARTITIONS))
-        self._bulks = output.table("bulk_rows", derived={"block": block}, rebalance=True)
+        self._bulks = output.table("bulk_rows", derived={"block": block}, sort_by=["bulk_id"], rebalance=True)
         self._requests = table_by_time(output, "requests", "requested_at")
-        self._movements = table_by_time(output, "movements", "requested_at", key=[*REQUEST_ORDER, "leg"])
-        self._levels = table_by_hash(output, "stock_levels", "item_id", key=PAIR)
+        self._movements = CurrentTable(table_by_time(output, "movements", "requested_at", key=[*REQUEST_ORDER, "leg"]))
+        self._levels = CurrentTable(table_by_hash(output, "stock_levels", "item_id", key=PAIR))
 
     def run(self, source: DataFrame, interval: str | None = None) -> DataFrame:
-        requests = source.drop("user_name", "reference_id", "notes").dropDuplicates(["request_id"])
+        requests = first_deliveries(source.drop("user_name", "reference_id", "notes"), ["request_id"])
         run_batches(requests, self._process, self._output, interval)
         return self._levels.read()
 
@@ -49,8 +51,8 @@ class StockKeeper:
 
     def _book_first(self, new: DataFrame) -> None:
         booked = checkpoint(_book(ledger.with_verdict(new), self._opening))
-        self._movements.append(booked)
-        self._levels.append(ledger.levels_after(self._opening, booked))
+        self._movements.update(booked)
+        self._levels.update(ledger.levels_after(self._opening, booked))
 
     def _book_again(self, new: DataFrame) -> None:
         affected = new.unionByName(self._whole_bulks(new, new))
@@ -60,23 +62,24 @@ class StockKeeper:
             with_limit = lookup(rows, rewinds.withColumnRenamed("requested_at", "rewind_to"), "item_id", "inner")
             return checkpoint(with_limit.where("requested_at >= rewind_to").drop("rewind_to"))
 
-        requests = rewound(new.unionByName(self._requests.onward_from(rewinds)))
-        undone = rewound(self._movements.onward_from(rewinds))
-        start = checkpoint(_without(sharing_keys(self._levels.near(rewinds), rewinds, ["item_id"]), undone))
+        requests = rewound(new.unionByName(from_earliest(self._requests, rewinds, "requested_at")))
+        undone = rewound(from_earliest(self._movements, rewinds, "requested_at"))
+        levels, opening = around(self._levels, rewinds, "item_id"), narrowed(self._opening, rewinds, "item_id")
+        start = checkpoint(_without(sharing_keys(levels, rewinds, ["item_id"]), undone))
 
         validated = ledger.with_verdict(requests, self._whole_bulks(requests, new))
         booked = checkpoint(_continuing(_book(validated, start), start))
         changed = sharing_keys(start, stack(undone, booked), PAIR)
         concurrently(
             self._output.spark,
-            lambda: self._movements.upsert(booked, instead_of=undone),
-            lambda: self._levels.upsert(_with(changed, booked, self._opening), instead_of=undone),
+            lambda: self._movements.update(booked, instead_of=undone),
+            lambda: self._levels.update(_with(changed, booked, opening), instead_of=undone),
         )
 
     def _whole_bulks(self, requests: DataFrame, new: DataFrame) -> DataFrame:
         """All rows so far of the requests' bulks."""
         in_bulks = requests.where("bulk_id IS NOT NULL")
-        return sharing_keys(new.unionByName(self._bulks.near(in_bulks)), in_bulks, ["bulk_id"])
+        return sharing_keys(new.unionByName(around(self._bulks, in_bulks, "bulk_id")), in_bulks, ["bulk_id"])
 
 
 def _book(validated: DataFrame, levels: DataFrame) -> DataFrame:

@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.payload import RECORD, parse_records
-from stockyard.operators import routing, shaping
+from stockyard.operators import redeliveries, routing, shaping
 from stockyard.operators.events import POSITION
-from stockyard.operators.joins import stack
+from stockyard.operators.joins import sharing_keys, stack
+from stockyard.operators.redeliveries import first_deliveries
 from stockyard.session import checkpoint, concurrently, local_rows
-from stockyard.sources.outputs import Output
-from stockyard.streaming.batches import last_batch, run_batches, set_last_batch, table_by_hash
+from stockyard.sources.outputs import Output, Table
+from stockyard.streaming.batches import last_batch, progress_logged, run_batches, set_last_batch
+from stockyard.streaming.tables import CurrentTable, around, table_by_hash
 
 _log = logging.getLogger(__name__)
 
+_BLOCKS_PER_PARTITION_BITS = 4
 _REPORT = "batch_no int, store string, succeeded boolean, error string"
 
 
@@ -28,12 +31,36 @@ class DeliveryError(RuntimeError):
 
 def land_messages(source: DataFrame, output: Output, interval: str | None = None) -> DataFrame:
     """Store each message of an at-least-once feed once, in a folder per topic, and return them all."""
-    landed = output.table("topic_messages", partition_by=["topic"], sort_by=["broker_time"], rebalance=True)
-    run_batches(source.dropDuplicates([*POSITION]), lambda batch, _: landed.append(batch), output, interval)
+    landed = _landing_table(output)
+    run_batches(first_deliveries(source, POSITION), lambda batch, _: landed.append(batch), output, interval)
     # A folder name cannot tell an empty topic from a missing one.
     return landed.read().fillna({"topic": ""})
 
 
+def track_offsets(source: DataFrame, output: Output, interval: str | None = None) -> DataFrame:
+    """Land each message once, keep the table `offset_ranges`, and return the longest runs of consumed offsets.
+
+    Stored ranges end at the borders of offset blocks, so a batch needs only those of the blocks that it touches.
+    """
+    block = ["block", "topic", "partition_no"]
+    layout = {"key": [*block, "first_offset"], "derived": {"blocks": F.shiftright("block", _BLOCKS_PER_PARTITION_BITS)}}
+    landed, stored = _landing_table(output), CurrentTable(output.table("offset_ranges", sort_by=block, **layout))
+
+    def extend(batch: DataFrame) -> None:
+        new = redeliveries.as_ranges(batch).withColumn("block", redeliveries.block_of("first_offset"))
+        old = checkpoint(sharing_keys(around(stored, new, *block), new, block)) if stored.exists() else new.limit(0)
+        merged = checkpoint(redeliveries.merge_ranges(new.unionByName(old), block).select(*old.columns))
+        stored.update(merged.subtract(old), instead_of=old.subtract(merged))
+
+    def process(batch: DataFrame, _: int) -> None:
+        fresh = batch.where("NOT is_copy").drop("is_copy")
+        concurrently(output.spark, lambda: landed.append(fresh), lambda: extend(batch))
+
+    with progress_logged(output):
+        run_batches(redeliveries.with_copies_marked(source, POSITION), process, output, interval)
+    return redeliveries.coverage(stored.read())
+
+
 class Fanout:
     """Delivers each record, in its target's shape, to a table `<store>/<target>` per store that takes it.
 
@@ -48,7 +75,7 @@ class Fanout:
 
     def run(self, source: DataFrame, interval: str | None = None) -> DataFrame:
         """Consume a stream of topic messages and return one row per delivery."""
-        routed = routing.route(source.dropDuplicates([*POSITION])).drop(RECORD)
+        routed = routing.route(first_deliveries(source, POSITION)).drop(RECORD)
         run_batches(routed, self._process, self._output, interval)
         if self._backlog.exists() and (failed := self._deliver([], last_batch(self._output))):
             raise DeliveryError(f"Could not write to {', '.join(failed)}")
@@ -96,15 +123,19 @@ class Fanout:
         return batch_no, name, True, None
 
 
+def _landing_table(output: Output) -> Table:
+    return output.table("topic_messages", partition_by=["topic"], sort_by=["broker_time"], rebalance=True)
+
+
 def _delivery(store: Output, target: shaping.Target, routed: DataFrame) -> Callable[[], None]:
     """An action that writes the target's records to its table."""
     rows = target.shape(parse_records(routed.where(target.takes()), "payload", target.keys))
     if target.store != "search":
         return lambda: store.monthly_table(target.name, sort_by=target.sort_by, rebalance=True).append(rows)
-    index = table_by_hash(store, target.name, "doc_key", key=shaping.DOCUMENT_KEY, sort_by=target.sort_by)
+    index = CurrentTable(table_by_hash(store, target.name, "doc_key", key=shaping.DOCUMENT_KEY))
 
     def merge() -> None:
         documents = checkpoint(rows)
-        index.upsert(shaping.newer_documents(documents, index.near(documents)))
+        index.update(shaping.newer_documents(documents, around(index, documents, "doc_key")))
 
     return merge

@@ -9,23 +9,26 @@ from stockyard.functions import clock
 from stockyard.operators import routing, shaping, warehouse
 from stockyard.operators.events import POSITION
 from stockyard.operators.joins import stack
+from stockyard.operators.redeliveries import first_deliveries
 from stockyard.operators.warehouse import HOURLY_KEY
 from stockyard.session import checkpoint, concurrently
 from stockyard.sources.outputs import Output, Table
 from stockyard.streaming.aggregates import whole_groups
-from stockyard.streaming.batches import run_batches, table_by_time
+from stockyard.streaming.batches import run_batches
+from stockyard.streaming.tables import CurrentTable, table_by_time
 
 # The `origin` of a metrics row that the warehouse computed. A producer's own row has its message's position.
 COMPUTED = "events"
 
 
 def hourly_metrics(source: DataFrame, output: Output, interval: str | None = None) -> DataFrame:
-    history, metrics = _hourly_table(output, "transactions"), _hourly_table(output, "hourly_metrics", key=HOURLY_KEY)
+    history = _hourly_table(output, "transactions")
+    metrics = CurrentTable(_hourly_table(output, "hourly_metrics", key=HOURLY_KEY))
 
     def process(new: DataFrame, _: int) -> None:
-        concurrently(output.spark, lambda: history.append(new), lambda: metrics.upsert(_touched(new, history)))
+        concurrently(output.spark, lambda: history.append(new), lambda: metrics.update(_touched(new, history)))
 
-    transactions = warehouse.transactions(source, *POSITION).dropDuplicates([*POSITION]).drop(*POSITION)
+    transactions = first_deliveries(warehouse.transactions(source, *POSITION), POSITION).drop(*POSITION)
     run_batches(transactions, process, output, interval)
     return metrics.read()
 
@@ -37,7 +40,7 @@ def ingest(source: DataFrame, stored_events: DataFrame, output: Output, interval
     """
     events = output.monthly_table("raw_events", sort_by=shaping.RAW_EVENTS.sort_by, rebalance=True)
     history = _hourly_table(output, "transactions")
-    metrics = _hourly_table(output, "hourly_metrics", key=[*HOURLY_KEY, "origin"])
+    metrics = CurrentTable(_hourly_table(output, "hourly_metrics", key=[*HOURLY_KEY, "origin"]))
 
     def add(rows: DataFrame, *aggregated: DataFrame) -> None:
         new = checkpoint(warehouse.transactions(rows))
@@ -45,7 +48,7 @@ def ingest(source: DataFrame, stored_events: DataFrame, output: Output, interval
             output.spark,
             lambda: events.append(rows.select(*stored_events.columns, "year_month")),
             lambda: history.append(new),
-            lambda: metrics.upsert(stack(_touched(new, history).withColumn("origin", F.lit(COMPUTED)), *aggregated)),
+            lambda: metrics.update(stack(_touched(new, history).withColumn("origin", F.lit(COMPUTED)), *aggregated)),
         )
 
     def process(batch: DataFrame, _: int) -> None:
@@ -57,12 +60,12 @@ def ingest(source: DataFrame, stored_events: DataFrame, output: Output, interval
     if not events.exists():
         with output.together():
             add(checkpoint(warehouse.monthly_archive(stored_events)))
-    run_batches(source.dropDuplicates([*POSITION]), process, output, interval)
+    run_batches(first_deliveries(source, POSITION), process, output, interval)
     return metrics.read()
 
 
 def _touched(new: DataFrame, history: Table) -> DataFrame:
-    return warehouse.hourly_metrics(whole_groups(new, history, HOURLY_KEY))
+    return warehouse.hourly_metrics(whole_groups(new, history, HOURLY_KEY[:2], HOURLY_KEY[2:]))
 
 
 def _as_metrics(aggregated: DataFrame) -> DataFrame:
