@@ -26,6 +26,7 @@ _RESPELLED = r"(?=-0\b(?!\.)|[-\d.]{19}|[-\d.]++[eE]|-?\d++\.\d*0\b)-?(?:0|[1-9]
 _RESPELLED_VALUE = _RESPELLED + r"(?=\s*+[,}\]])"
 # From the end of the last match, step over structure, whole strings and other numbers to the next such number.
 _UP_TO_RESPELLED = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_RESPELLED_VALUE})[-\d][-+.\deE]*+)*+)({_RESPELLED})'
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^"{}\[\],]++|.'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _MANTISSA = r"\A\s*+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)"
@@ -196,24 +197,50 @@ def all_texts(json_object: Column | str) -> Column:
 def with_members(json_object: Column, *additions: Column) -> Column:
     """The text of a JSON object with the members of others added, in place of any of its own with the same keys.
 
-    Unless a member has to go, the object's own text stays exactly as it is.
+    The text of the members that stay is kept exactly as it is, and their values are never parsed.
     """
 
-    def members(text: Column) -> Column:
+    def body(text: Column) -> Column:
         return F.nullif(F.regexp_extract(text, r"(?s)\{\s*(.*)\}", 1), F.lit(""))
 
     def merged(added: Column) -> Column:
-        keys = F.flatten(F.transform(added, lambda text: F.json_object_keys(text)))
-        parsed = F.from_json(_marked(json_object), "map<string,variant>", _STRICT_JSON)
-        others = F.to_json(F.map_filter(parsed, lambda key, _: ~F.array_contains(keys, key)))
-        clashes = F.arrays_overlap(F.json_object_keys(json_object), keys)
-        pruned = F.when(clashes, _unmarked(others))
-        objects = F.array_prepend(added, F.coalesce(pruned, json_object))
-        return F.concat(F.lit("{"), F.concat_ws(",", F.transform(objects, members)), F.lit("}"))
+        def without(keys: Column) -> Column:
+            def clashes(text: Column) -> Column:
+                return F.arrays_overlap(F.json_object_keys(text), keys)
+
+            others = F.filter(_members(body(json_object)), lambda member: ~clashes(_braced(member)))
+            return F.when(clashes(json_object), others).otherwise(F.array(body(json_object)))
+
+        own = bind(F.flatten(F.transform(added, lambda text: F.json_object_keys(text))), without)
+        return _braced(F.concat_ws(",", own, F.transform(added, body)))
 
     return bind(F.array(*additions), merged)
 
 
+def _braced(text: Column) -> Column:
+    return F.concat(F.lit("{"), text, F.lit("}"))
+
+
+def _members(body: Column) -> Column:
+    """The text between an object's braces, cut at the commas that lie outside all strings and brackets."""
+
+    def cut(tokens: Column) -> Column:
+        def step(state: Column, place: Column) -> Column:
+            token = F.element_at(tokens, place)
+            depth = state.depth + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+            cuts = F.when((token == ",") & (depth == 0), F.array_append(state.cuts, place)).otherwise(state.cuts)
+            return F.struct(depth.alias("depth"), cuts.alias("cuts"))
+
+        def pieces(state: Column) -> Column:
+            ends = F.array_append(F.slice(state.cuts, 2, F.size(state.cuts)), F.size(tokens) + 1)
+            return F.zip_with(state.cuts, ends, lambda a, b: F.concat_ws("", F.slice(tokens, a + 1, b - a - 1)))
+
+        start = F.expr("struct(0, array(0))").cast("struct<depth: int, cuts: array<int>>")
+        return F.aggregate(F.sequence(F.lit(1), F.size(tokens)), start, step, pieces)
+
+    return bind(F.regexp_extract_all(body, F.lit(_TOKEN), 0), cut)
+
+
 def _marked(json_text: Column) -> Column:
     return F.regexp_replace(json_text, _UP_TO_RESPELLED, f'$1"{_MARK}$2{_MARK}"')
 

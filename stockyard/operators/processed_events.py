@@ -27,11 +27,13 @@ def as_messages(enriched: DataFrame, *more: str) -> DataFrame:
     """Each event's position, its item as `key`, and as `value` its payload with the derived keys and `more` columns.
 
     A derived key replaces a payload key of the same name. The value is left out without a price, and the details of
-    an item or a location without a match.
+    an item or a location without a match. A payload's own key of that name then stays, so `processing` tells which
+    lookups have matched.
     """
     source = ("topic", *TOPIC_POSITION, "broker_time", "message_key")
+    found = (F.isnotnull("item_name").alias("item_found"), F.isnotnull("warehouse_zone").alias("location_found"))
     always = F.struct(
-        F.struct(*source, F.current_timestamp().alias("processed_at")).alias("processing"),
+        F.struct(*source, F.current_timestamp().alias("processed_at"), *found).alias("processing"),
         *("normalized_action", "quantity_abs", "quantity_direction", "quantity_normalized"),
         F.col("event_time").alias("timestamp_parsed"),
         F.struct("hour_of_day", "day_of_week", "is_business_hours", "is_weekend", "shift").alias("business_context"),
@@ -59,14 +61,17 @@ def described(feed: DataFrame) -> DataFrame:
     def inner(outer: str, key: str) -> Column:
         return Field(F.variant_get(field(outer).value, f"$.{key}", "variant")).text.alias(key)
 
-    keys = ("user_id", "correlation_id", "item_details", "location_details", "risk_assessment")
+    def looked_up(table: str, key: str) -> Column:
+        return F.when(inner("processing", f"{table}_found") == "true", inner(f"{table}_details", key)).alias(key)
+
+    keys = ("user_id", "correlation_id", "processing", "item_details", "location_details", "risk_assessment")
     return parse_records(feed, "value", keys).select(
         *TOPIC_POSITION,
         F.col("key").alias("message_key"),
         F.col("value").alias("record"),
         F.sort_array(F.array_distinct(F.json_object_keys("value"))).alias("record_keys"),
         *[field(key).text.alias(key) for key in ("user_id", "correlation_id")],
-        inner("item_details", "item_name"),
-        inner("location_details", "warehouse_zone"),
+        looked_up("item", "item_name"),
+        looked_up("location", "warehouse_zone"),
         inner("risk_assessment", "risk_level"),
     )

@@ -62,6 +62,7 @@ def run_roughly(spark, tiny_data_dir, tmp_path, monkeypatch):
     ("job", "source", "last_table"),
     [
         ("message_dedup_stream", "topic_messages", "topic_messages"),
+        ("offset_coverage_stream", "topic_messages", "offset_ranges"),
         ("aggregator_snapshot_stream", "raw_events", "snapshots"),
         ("tumbling_window_summary_stream", "raw_events", "aggregated_metrics"),
         ("sliding_throughput_stream", "raw_events", "sliding_throughput"),
@@ -91,6 +92,17 @@ def test_consumer_gives_the_batch_result_and_publishes_everything_once(spark, ru
     assert quarantined == Counter(row["reject_reason"] for row in verdicts if not row["accepted"])
 
 
+def test_batch_counters_add_up_although_verdicts_change(spark, run_roughly, tiny_data_dir, tmp_path):
+    hours = run_roughly("consumer_health_stream", "topic_messages", "batch_counters")
+    assert_same_rows(hours, run_sql(tiny_data_dir, statement_for("consumer_health_stream")))
+    counters, totals = stored(spark, tmp_path / "out", "batch_counters"), Counter()
+    for row in counters:
+        totals[row["label"]] += row["total"]
+    assert totals == Counter(by(run_sql(tiny_data_dir, statement_for("consumer_counters")), "label", "total"))
+    times = by(stored(spark, tmp_path / "out", "batch_progress"), "batch_no", "processing_ms")
+    assert times.keys() == {row["batch_no"] for row in counters} == {1, 2, 3} and min(times.values()) > 0
+
+
 def test_a_late_receipt_withdraws_the_alert_that_its_absence_caused(spark, tmp_path):
     withdrawal = message(2998, inventory_payload(action="stock_out", quantity=50))
     data = write_tables(tmp_path, topic_messages=[withdrawal], item_catalog=[item("bolt")], stock_levels=[])
@@ -154,6 +166,17 @@ def test_derived_keys_replace_the_producers_and_every_batch_sees_current_items(s
     assert (record["x"], record["deep"]) == (None, {"n": [Decimal("1e400"), Decimal("0.10")]})
 
 
+def test_a_producers_own_details_are_no_match_and_repeated_nested_keys_hide_no_clash(spark, tmp_path):
+    # The details in this payload are made up to look like the consumer's.
+    own = '"item_details":{"item_name":"FAKE"},"location_details":{"warehouse_zone":"FAKE"},"n":{"a":1,"a":["},\\""]}'
+    sent = '{"classification":"mine",' + own + ',"classific\\u0061tion":[1,2],' + json.dumps(inventory_payload())[1:]
+    data = write_tables(tmp_path, topic_messages=[message(1, sent)], item_catalog=[], storage_locations=[])
+    (row,) = rows_of(JOBS["processed_event_stream"](spark, data))
+    assert (row["item_name"], row["warehouse_zone"], row["risk_level"]) == (None, None, "low")
+    keys = [key for key, _ in json.loads(row["record"], object_pairs_hook=list)]
+    assert own in row["record"] and keys.count("classification") == 1 and "mine" not in row["record"]
+
+
 def test_ingested_messages_join_the_stored_history(spark, run_roughly, tiny_data_dir, tmp_path):
     write_tables(tmp_path / "in", raw_events=load_rows(tiny_data_dir, "raw_events"))
     summary = run_roughly("warehouse_ingest_stream", "topic_messages", "hourly_metrics")
