@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,26 +11,23 @@ from stockyard.operators.order_status import history_entry
 from stockyard.operators.ordering import OrderedGroups, sum_before
 
 
-def shortages(orders: DataFrame, stock_levels: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The lines of these orders that all shelves together cannot fill.
-
-    An order sees only the stock levels that agree with it in the columns `per`, here and in `allocate`.
-    """
-    totals = stock_levels.where("quantity > 0").groupBy(*per, "item_id").agg(F.sum("quantity").alias("total_stock"))
-    lines = lookup(lines_to_pick(orders, per), totals, [*per, "item_id"])
+def shortages(orders: DataFrame, stock_levels: DataFrame) -> DataFrame:
+    """The lines of these orders that all shelves together cannot fill."""
+    totals = stock_levels.where("quantity > 0").groupBy("item_id").agg(F.sum("quantity").alias("total_stock"))
+    lines = lookup(lines_to_pick(orders), totals, "item_id")
     available = F.coalesce("total_stock", F.lit(0)).alias("available")
-    return lines.select(*per, "order_id", "item_id", "needed", available).where("needed > available")
+    return lines.select("order_id", "item_id", "needed", available).where("needed > available")
 
 
-def allocate(orders: DataFrame, stock_levels: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def allocate(orders: DataFrame, stock_levels: DataFrame) -> DataFrame:
     """Tasks for orders that have no `shortages`, taking from the fullest shelves first.
 
     A line uses the shelves that have fewer units ahead of them than it needs. To avoid pairing every line
     with every shelf of its item, shelves are banded by the number of bits in that figure and a line joins
     only the bands up to its need.
     """
-    stocked = stock_levels.where("quantity > 0").select(*per, "item_id", "location_id", "quantity")
-    shelves = OrderedGroups.of(stocked, [*per, "item_id"], [F.desc("quantity"), "location_id"]).with_running(
+    stocked = stock_levels.where("quantity > 0").select("item_id", "location_id", "quantity")
+    shelves = OrderedGroups.of(stocked, ["item_id"], [F.desc("quantity"), "location_id"]).with_running(
         ahead=sum_before(F.col("quantity")), earlier=sum_before(F.lit(1))
     )
 
@@ -41,11 +36,10 @@ def allocate(orders: DataFrame, stock_levels: DataFrame, per: Sequence[str] = ()
 
     needed, ahead = F.col("needed"), F.col("ahead")
     pick_no = (F.col("earlier") + 1).cast("int")
-    digest = F.sha2(F.to_json(F.array("order_id", "item_id", "location_id")), 256)
     return (
-        lines_to_pick(orders, per)
+        lines_to_pick(orders)
         .withColumn("band", F.explode(F.sequence(F.lit(1), band(needed - 1))))
-        .join(shelves.rows.withColumn("band", band(ahead)), [*per, "item_id", "band"])
+        .join(shelves.rows.withColumn("band", band(ahead)), ["item_id", "band"])
         .where(ahead < needed)
         .select(
             "order_id",
@@ -53,11 +47,17 @@ def allocate(orders: DataFrame, stock_levels: DataFrame, per: Sequence[str] = ()
             "location_id",
             pick_no.alias("pick_no"),
             F.least("quantity", needed - ahead).cast("int").alias("quantity_to_pick"),
-            F.concat(F.lit("PICK-"), F.substring(digest, 1, 32)).alias("task_id"),
+            task_id().alias("task_id"),
         )
     )
 
 
+def task_id() -> Column:
+    """An id for the task of an order, item and location that is the same on every run."""
+    digest = F.sha2(F.to_json(F.array("order_id", "item_id", "location_id")), 256)
+    return F.concat(F.lit("PICK-"), F.substring(digest, 1, 32))
+
+
 def with_tasks(orders: DataFrame, tasks: DataFrame, created_at: Column) -> DataFrame:
     """The orders with the allocated tasks added as pending."""
     pending = F.struct(
@@ -91,6 +91,6 @@ def orders_after(
     )
 
 
-def lines_to_pick(orders: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
-    lines = orders.select(*kept, "order_id", F.inline("order_lines"))
-    return lines.where("quantity > 0").select(*kept, "order_id", "item_id", F.col("quantity").alias("needed"))
+def lines_to_pick(orders: DataFrame) -> DataFrame:
+    lines = orders.select("order_id", F.inline("order_lines"))
+    return lines.where("quantity > 0").select("order_id", "item_id", F.col("quantity").alias("needed"))

@@ -1,68 +1,55 @@
 """Orders, picking and stock as one history in which each request sees the effects of the earlier ones.
 
-The history is worked out in stages instead of request by request:
-
-1. Until an order is packed, its status depends only on its own requests.
-2. The step from processing to picking allocates its tasks. They are planned on the shelves' balances at the time of
-   the request and reserve nothing, as in `allocation`; the shelf is checked when the task is completed.
-3. Assigning and starting a task depends only on the task.
-4. Completing it takes the units from the shelf, in competition with all other stock movements. If the shelf is
-   short, or if the completion would finish an order that is not in picking and so cannot be packed, it is refused
-   and the task stays in progress.
-5. The completion that finishes an order packs it, after which it can be shipped.
-
-Picks change what later allocations and picks find. So the first four stages start from the movements alone and are
-repeated until they ask for the very picks that were booked. Causes precede their effects, so every pass gets a longer
-part of the history right.
+Almost all of that history happens within one item: its movements, the choice of its fullest shelves, and the work on
+its picking tasks. So the items are played side by side (`item_fold`). Only two verdicts involve a whole order:
+
+- an allocation fails if any of the order's items is short;
+- a completion is refused if it would finish an order that is not in picking, and so cannot be packed.
+
+Items first assume that no such verdict goes against them. The orders then judge what the items report, and only the
+items that assumed wrongly are played again. Causes precede their effects, so the earliest wrong assumption is always
+put right, and the result is exact when none is left. The statuses follow from the applied steps afterwards.
+
+The events of one item pass through one task, as a sorted stream: which shelf is fullest depends on all earlier picks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructField, StructType
 
-from stockyard.functions.arrays import total
 from stockyard.functions.classify import first_label
-from stockyard.operators import allocation, ledger, order_intake, order_reports, order_status, picking
-from stockyard.operators.booking import book, posting
+from stockyard.operators import allocation, item_fold, ledger, order_intake, order_reports, order_status, picking
 from stockyard.operators.joins import lookup, sharing_keys, stack
-from stockyard.operators.ordering import OrderedGroups, sum_before
-from stockyard.session import checkpoint, concurrently, local_rows, materialize
-
-HISTORY_COLUMNS = (
-    "request_log",
-    "request_id",
-    "kind",
-    "requested_at",
-    "order_id",
-    "task_id",
-    "item_id",
-    "location_id",
-    "outcome",
-    "order_status",
-    "stock_after",
-)
-
-# The two logs of order requests number their rows independently. Follow-ups are told apart by adding a half.
-_COMMON_ID = "decimal(20,1)"
-_FOLLOWUP = Decimal("0.5")
-_OFFERS = (
-    f"request_id {_COMMON_ID}, task_id string, item_id string, location_id string, action string, picked int, "
-    "is_vetoed boolean"
-)
-_PICK_DETAILS = ("task_id", "place", "picked")
-_BOOKING_ORDER = ("requested_at", "is_pick", "request_id")
+from stockyard.operators.ledger import REQUEST_ORDER
+from stockyard.session import Keep, concurrently, materialize, scratch_tables
+
+# The fold travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(item_fold)
+
+# At equal times the logs take turns in this order.
+LOGS = ("movement_requests", "order_requests", "order_followups")
+
+# The logs number their rows independently. Within this module a `request_id` also tells the log, by this much each.
+_IDS_PER_LOG = f"{10**20}BD"
+_WORK = tuple(picking.NEEDED_STATUS)
+_SIGNAL = (*REQUEST_ORDER, "order_id", "item_id", "kind", "planned_status", "is_refused", "outcome", "closes", "opened")
 
 
 @dataclass(frozen=True)
 class Fulfilment:
-    """`history` has a row per request, plus one of kind 'pack' per completion that finished an order."""
+    """`history` has a row per request with its `outcome`. The other tables are what the applied requests leave."""
 
     history: DataFrame
     orders: DataFrame
+    status_history: DataFrame
+    movements: DataFrame
     stock_levels: DataFrame
 
 
@@ -75,223 +62,253 @@ def replay(
     items: DataFrame,
     locations: DataFrame,
 ) -> Fulfilment:
-    """At equal times stock movements come before picks. A shared task id means the first order's task."""
+    """Requests apply by time, log and id. A task id that several orders share means the first order's task."""
     spark = orders.sparkSession
     intake, movements = concurrently(
         spark,
-        lambda: checkpoint(order_intake.check_new_orders(order_requests, orders, items)),
-        lambda: checkpoint(ledger.validate(movement_requests.drop("reference_id", "notes"), items, locations)),
+        lambda: materialize(_of_log(order_intake.check_new_orders(order_requests, orders, items), "order_requests")),
+        lambda: materialize(_of_log(ledger.validate(movement_requests, items, locations), "movement_requests")),
     )
     created = order_intake.as_customer_orders(intake, order_reports.customers(orders))
     all_orders, requests = concurrently(
         spark,
-        lambda: checkpoint(orders.unionByName(created)),
-        lambda: checkpoint(_one_log(order_requests, followups, order_intake.new_orders(intake))),
-    )
-    to_picking = requests.where("kind = 'allocate' OR kind = 'set_status' AND new_status = 'picking'")
-    demands = lookup(to_picking, all_orders.select("order_id", "order_lines"), "order_id", "inner")
-    demands = checkpoint(demands.select(*ledger.REQUEST_ORDER, "order_id", "order_lines"))
-
-    offered = stack(local_rows(spark, [], _OFFERS), requests.select("requested_at").limit(0))
-    while True:
-        postings = checkpoint(_book(ledger.accepted(movements), offered.where("NOT is_vetoed"), stock_levels))
-        # Written tables have true sizes. Checkpoints keep the estimates of joins, which multiply from pass to pass.
-        shelves = materialize(_shelves_seen(demands, postings, stock_levels))
-        status_requests = checkpoint(_status_requests(requests, demands, shelves))
-        until_packed = checkpoint(order_status.paths(all_orders, status_requests))
-        allocated, new_tasks = _allocated(all_orders, shelves, order_status.outcomes(status_requests, until_packed))
-
-        task_requests = checkpoint(_task_requests(requests, new_tasks))
-        begun = checkpoint(picking.first_holders(picking.with_progress(picking.stored_tasks(allocated), task_requests)))
-        # Which attempt completes a task is for the ledger to decide.
-        begun = begun.withColumn("complete", F.when(F.lit(False), F.col("complete")))
-        attempts = materialize(_pick_attempts(task_requests, begun, until_packed, items, locations))
-        previous, offered = offered, materialize(_offers(attempts, allocated, offered, postings))
-        if previous.exceptAll(offered).union(offered.exceptAll(previous)).isEmpty():
-            break
-
-    vetoed = offered.where("is_vetoed").select("request_id")
-    bookings = _booking_outcomes(postings)
-    picks = (
-        attempts.join(bookings.where("is_pick"), "request_id", "left")
-        .join(vetoed.withColumn("veto", F.lit("order_not_in_picking")), "request_id", "left")
-        .withColumn("booking", F.coalesce("own_fault", "veto", "booking"))
-        .select("request_id", *_PICK_DETAILS, "booking", "stock_after")
+        lambda: materialize(orders.unionByName(created)),
+        lambda: materialize(_one_log(order_requests, followups, order_intake.new_orders(intake), orders)),
     )
-    completions = picks.where("booking = 'applied'").select(
-        "task_id", F.col("place").alias("complete"), F.col("picked").alias("newly_picked")
+    changes = order_status.status_requests(requests)
+    with scratch_tables(spark) as keep:
+        shares, planned = concurrently(
+            spark, lambda: keep(_shares(all_orders)), lambda: keep(order_status.paths(all_orders, changes))
+        )
+        events = stack(_stock_events(stock_levels, movements), _order_events(requests, planned, shares))
+        played = _settle(keep(_with_faults(events, items, locations)), _fixed_signals(shares, changes), keep)
+
+    steps = played.where("new_status IS NOT NULL AND outcome = 'applied'").select(*changes.columns).distinct()
+    paths, picked_orders = concurrently(
+        spark,
+        lambda: materialize(order_status.paths(all_orders, changes.union(steps))),
+        lambda: materialize(_after_picking(all_orders, played.where("outcome = 'applied'"))),
     )
-    progress = checkpoint(begun.drop("complete", "newly_picked").join(completions, "task_id", "left"))
-    picked_orders = checkpoint(picking.orders_after_picking(allocated, progress))
-    status_requests = stack(status_requests, _packing_steps(picked_orders))
-    paths = checkpoint(order_status.paths(picked_orders, status_requests))
-
+    booked = _ledger(played, movements)
     return Fulfilment(
-        history=_history(
-            intake,
-            order_status.outcomes(status_requests, paths),
-            picking.request_outcomes(task_requests, progress).join(picks.drop(*_PICK_DETAILS), "request_id", "left"),
-            movements.join(bookings.where("NOT is_pick"), "request_id", "left"),
-        ),
-        orders=order_status.orders_after(picked_orders.drop("last_pick"), paths),
-        stock_levels=ledger.levels_after(stock_levels, postings.where("booked AND leg > 0")),
+        history=_by_log(_history(intake, movements, order_status.outcomes(requests, paths), played)),
+        orders=order_status.orders_after(picked_orders, paths),
+        status_history=_by_log(order_intake.first_history_rows(intake).unionByName(order_status.history_rows(paths))),
+        movements=_by_log(booked),
+        stock_levels=ledger.levels_after(stock_levels, booked),
     )
 
 
-def _one_log(order_requests: DataFrame, followups: DataFrame, created: DataFrame) -> DataFrame:
-    """The requests about existing orders. `order_id` is the `named_order`, or null until that has been created."""
-    births = created.select("order_id", _place("created_at").alias("birth"), F.col("request_id").alias("_creator"))
-    # Follow-ups that name their order directly join under their own id, to spread them over the tasks.
-    with_creator = followups.withColumn("_creator", F.coalesce("create_request_id", "request_id"))
-    followups = lookup(with_creator, births.selectExpr("_creator", "order_id AS created"), "_creator").withColumns(
-        {
-            "order_id": F.when(F.isnull("create_request_id"), F.col("order_id")).otherwise(F.col("created")),
-            "request_id": F.col("request_id") + _FOLLOWUP,
-        }
-    )
-    requests = stack(order_requests.where("kind != 'create'"), followups).select(
-        F.col("request_id").cast(_COMMON_ID),
-        *("requested_at", "kind", "user_name", "order_id", "new_status"),
-        *("task_id", "item_id", "pick_no", "assigned_to", "quantity_picked"),
+def _of_log(requests: DataFrame, log: str) -> DataFrame:
+    return requests.withColumn("request_id", _common_id("request_id", log))
+
+
+def _common_id(column: str, log: str) -> Column:
+    return F.expr(f"CAST({column} + {LOGS.index(log)} * {_IDS_PER_LOG} AS decimal(21,0))")
+
+
+def _by_log(rows: DataFrame) -> DataFrame:
+    """Split the common id into the `source_log` and the `request_id` there."""
+    number = f"int(round(double(request_id) / {_IDS_PER_LOG}))"
+    own = (f"array{LOGS}[{number}] AS source_log", f"bigint(request_id - {number} * {_IDS_PER_LOG}) AS request_id")
+    return rows.selectExpr(*own, *rows.drop("request_id").columns)
+
+
+def _one_log(order_requests: DataFrame, followups: DataFrame, created: DataFrame, orders: DataFrame) -> DataFrame:
+    """All but the creations, with any stored `task` that they name. `order_id` is null until the order exists."""
+    is_work = F.col("kind").isin(*_WORK)
+    direct = _of_log(order_requests.where("kind != 'create'"), "order_requests")
+    task = F.struct("location_id", "quantity_to_pick", "status", "assigned_to").alias("task")
+    tasks = picking.first_holders(picking.stored_tasks(orders)).select("task_id", "order_id", "item_id", task)
+    on_stored_tasks = lookup(direct.where(is_work).drop("order_id"), tasks, "task_id")
+
+    followups = _of_log(followups, "order_followups").withColumn("may_allocate", F.lit(True))
+    by_creation = followups.where("create_request_id IS NOT NULL").drop("order_id")
+    by_creation = by_creation.withColumn("creation", _common_id("create_request_id", "order_requests"))
+    on_new_orders = lookup(by_creation, created.selectExpr("request_id AS creation", "order_id"), "creation")
+
+    on_named_orders = (direct.where(~is_work), followups.where("create_request_id IS NULL"))
+    requests = stack(*on_named_orders, on_stored_tasks, on_new_orders)
+    births = created.selectExpr("order_id", "struct(created_at AS requested_at, request_id) AS birth")
+    exists = F.isnull("birth") | (F.struct(*REQUEST_ORDER) > F.col("birth"))
+    is_known = is_work | F.expr("kind = 'set_status' OR kind = 'allocate' AND may_allocate IS TRUE")
+    return lookup(requests, births, "order_id").select(
+        *(*REQUEST_ORDER, "kind", is_known.alias("is_known"), "user_name"),
+        F.when(exists & is_known, F.col("order_id")).alias("order_id"),
+        *("new_status", "task_id", "task", "item_id", "pick_no", "assigned_to", "quantity_picked"),
     )
-    renamed = {"named_order": F.col("order_id"), "order_id": _once_born("order_id")}
-    return lookup(requests, births.drop("_creator"), "order_id").withColumns(renamed).drop("birth")
-
-
-def _shelves_seen(demands: DataFrame, postings: DataFrame, stock_levels: DataFrame) -> DataFrame:
-    """Per `request_id` of the demands: the stocked shelves of its items, with their `quantity` at that moment."""
-    wanted = allocation.lines_to_pick(demands, ledger.REQUEST_ORDER).select(*ledger.REQUEST_ORDER, "item_id").distinct()
-    moved = postings.where("booked AND leg > 0").select(*ledger.PAIR, "quantity", *_BOOKING_ORDER)
-    # Opening stock has no time and so comes first. A reading takes its turn as a pick would.
-    changes = sharing_keys(stack(stock_levels.select(*ledger.PAIR, "quantity"), moved), wanted, ["item_id"])
-    readings = lookup(wanted, changes.where("quantity > 0").select(*ledger.PAIR).distinct(), "item_id", "inner")
-    timeline = stack(changes, readings.withColumns({"is_pick": F.lit(True), "is_reading": F.lit(True)}))
-    walked = OrderedGroups.of(timeline, ledger.PAIR, _BOOKING_ORDER).with_running(held=sum_before(F.col("quantity")))
-    return walked.rows.where("is_reading AND held > 0").selectExpr("request_id", *ledger.PAIR, "held AS quantity")
-
-
-def _status_requests(requests: DataFrame, demands: DataFrame, shelves: DataFrame) -> DataFrame:
-    """A request to allocate asks for the step to picking, unless the order `is_short` of stock at that moment."""
-    wanted = requests.where("kind IN ('set_status', 'allocate')")
-    short = allocation.shortages(demands, shelves, per=["request_id"])
-    with_shortage = lookup(wanted, short.select("request_id", F.lit(True).alias("is_short")).distinct(), "request_id")
-    new_status = F.when(F.col("kind") == "set_status", F.col("new_status")).when(F.isnull("is_short"), "picking")
-    kept = ("request_id", "requested_at", "kind", "user_name", "order_id", "named_order", "is_short")
-    return with_shortage.select(*kept, new_status.alias("new_status"))
-
-
-def _allocated(orders: DataFrame, shelves: DataFrame, status_changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The orders with their new tasks, and those tasks. A plain status change allocates only if there are none."""
-    steps = status_changes.where("outcome = 'applied' AND new_status = 'picking' AND is_short IS NULL")
-    due = orders.join(steps.select("order_id", "request_id", "kind", _place().alias("birth")), "order_id")
-    due = checkpoint(due.where("kind = 'allocate' OR size(picking_tasks) = 0"))
-    tasks = allocation.allocate(due, sharing_keys(shelves, due, ["request_id"]), per=["request_id"])
-    tasks = checkpoint(tasks.join(due.select("order_id", "birth"), "order_id"))
-    return checkpoint(allocation.with_tasks(orders, tasks, F.col("birth.requested_at"))), tasks
-
-
-def _task_requests(requests: DataFrame, new_tasks: DataFrame) -> DataFrame:
-    """A follow-up names its task by order, item and number. A request that comes before its task finds none."""
-    address, work = ["order_id", "item_id", "pick_no"], requests.where(F.col("kind").isin(*picking.NEEDED_STATUS))
-    named = lookup(work, new_tasks.select(*address, F.col("task_id").alias("allocated")), address)
-    named = named.withColumn("task_id", F.coalesce("task_id", "allocated"))
-    with_birth = lookup(named, new_tasks.select("task_id", "birth"), "task_id")
-    return picking.task_requests(with_birth.withColumn("task_id", _once_born("task_id")))
-
-
-def _pick_attempts(
-    task_requests: DataFrame, begun: DataFrame, paths: DataFrame, items: DataFrame, locations: DataFrame
-) -> DataFrame:
-    """Completions that their task would accept if it were still open, with any fault of their stock-out."""
-    attempts = picking.request_outcomes(task_requests.where("kind = 'complete'"), begun).where("outcome = 'applied'")
-    attempts = order_status.outcomes(attempts.drop("outcome"), paths)
-    as_movement = {"action": F.lit("stock_out"), "quantity": F.col("picked"), "destination_id": F.col("location_id")}
-    checked = ledger.with_own_fault(attempts.withColumns(as_movement), items, locations)
-    return checked.withColumn("own_fault", F.when(F.col("picked") > 0, F.col("own_fault")))
-
-
-def _offers(attempts: DataFrame, orders: DataFrame, previous: DataFrame, postings: DataFrame) -> DataFrame:
-    """The attempts without a fault of their own. One that would finish an order outside picking `is_vetoed`.
-
-    That depends on the completions before it. `postings` tell how the `previous` offers fared, and new ones are
-    expected to succeed.
+
+
+def _shares(orders: DataFrame) -> DataFrame:
+    """Per order and item: the units `needed`, and the `open_tasks` and `missing_units` before any request.
+
+    An order without lines gets a share of nothing, under its own id, so that something answers its allocations.
     """
-    sound = attempts.where("own_fault IS NULL")
-    refused = previous.join(postings.where("is_pick AND booked"), "request_id", "left_anti")
-    vetoed = _vetoes(sound, sound.join(refused, "request_id", "left_anti"), orders).withColumn("is_vetoed", F.lit(True))
-    return sound.join(vetoed, "request_id", "left").fillna({"is_vetoed": False}).select(*previous.columns)
-
-
-def _vetoes(attempts: DataFrame, successful: DataFrame, orders: DataFrame) -> DataFrame:
-    """The attempts outside picking after which, given the earlier successes, their order would be ready to pack."""
-    first = F.min(F.struct("place", "picked", "item_id", "task_id")).alias("pick")
-    picks = successful.groupBy("order_id", "task_id").agg(first).groupBy("order_id").agg(F.collect_list("pick"))
-    state = orders.select("order_id", "order_lines", "picking_tasks")
-    state = state.join(picks.toDF("order_id", "picks"), "order_id", "left")
-    earlier = F.filter(F.coalesce("picks", F.array()), lambda pick: pick.place < F.col("place"))
-    with_own = F.array_append(earlier, F.struct("place", "picked", "item_id", "task_id"))
-
-    def is_done(task: Column) -> Column:
-        return (task.status == "completed") | F.array_contains(F.col("picks").task_id, task.task_id)
-
-    def is_full(line: Column) -> Column:
-        units = total(F.filter("picks", lambda pick: pick.item_id == line.item_id).picked)
-        return line.picked_quantity + units >= line.quantity
-
-    outside = lookup(attempts.where("status_before != 'picking'"), state, "order_id").withColumn("picks", with_own)
-    finishing = outside.where(F.forall("picking_tasks", is_done) & F.forall("order_lines", is_full))
-    return checkpoint(finishing.select("request_id"))
-
-
-def _book(movements: DataFrame, attempts: DataFrame, stock_levels: DataFrame) -> DataFrame:
-    """Book movements and picks together. Leg 0 of a pick spends its task's one right to be completed."""
-    identity = ["is_pick", *ledger.REQUEST_ORDER, *ledger.PAIR, "leg", "quantity"]
-    picks = attempts.withColumns({"is_pick": F.lit(True), "quantity": -F.col("picked").cast("long")})
-    rights = picks.withColumn("leg", F.lit(0)).select(
-        *identity, *posting([F.lit("task"), "task_id"], F.lit(1), F.lit(-1), floor=0)
+    lines = orders.select("order_id", F.inline_outer("order_lines")).selectExpr(
+        *("order_id", "coalesce(item_id, order_id) AS item_id", "coalesce(quantity, 0) AS needed"),
+        "bigint(quantity) - picked_quantity AS missing_units",
+    )
+    tasks = picking.stored_tasks(orders).select("order_id", "item_id", "status")
+    return (
+        stack(lines, tasks)
+        .groupBy("order_id", "item_id")
+        .agg(
+            F.max("needed").alias("needed"),
+            F.count_if(F.col("status") != "completed").alias("open_tasks"),
+            F.coalesce(F.max("missing_units"), F.lit(0)).alias("missing_units"),
+        )
     )
-    moved = ledger.legs(movements).withColumn("is_pick", F.lit(False)).select(*identity, "action")
-    taken = picks.where("picked > 0").withColumn("leg", F.lit(1)).select(*identity, "action")
-    stock = ledger.with_opening_stock(moved.union(taken), stock_levels).select(*identity, *ledger.stock_posting())
-    return book(stock.union(rights), _BOOKING_ORDER, ["leg"], independent_by="item_id")
 
 
-def _booking_outcomes(postings: DataFrame) -> DataFrame:
-    outcomes = {"applied": F.bool_and("booked"), "wrong_status": F.bool_or(F.col("failed") & (F.col("leg") == 0))}
-    return postings.groupBy("is_pick", "request_id").agg(
-        first_label(outcomes, "insufficient_stock").alias("booking"),
-        F.max(F.when(F.col("leg") == 1, F.col("balance_before") + F.col("change"))).alias("stock_after"),
+def _stock_events(stock_levels: DataFrame, movements: DataFrame) -> DataFrame:
+    """The opening stock has no time, and so comes first."""
+    moves = ledger.accepted(movements).selectExpr(
+        *(*REQUEST_ORDER, *ledger.PAIR, "action", "destination_id"), "signed_quantity AS quantity", "'movement' AS kind"
     )
+    return stack(moves, stock_levels.selectExpr(*ledger.PAIR, "quantity", "'stock' AS kind"))
 
 
-def _packing_steps(picked_orders: DataFrame) -> DataFrame:
-    finished = picked_orders.where(F.col("last_pick").isNotNull() & picking.is_ready_to_pack())
-    step = ("'packed' AS new_status", "'pack' AS kind")
-    return finished.selectExpr("order_id", "order_id AS named_order", "last_pick.*", *step)
-
+def _order_events(requests: DataFrame, planned: DataFrame, shares: DataFrame) -> DataFrame:
+    """The work on tasks, and each timely allocation once per line.
 
-def _history(intake: DataFrame, status_changes: DataFrame, task_work: DataFrame, movements: DataFrame) -> DataFrame:
-    """The stages' outcomes in one shape. Where a request reached the ledger, its `booking` has the last word."""
-    booking = F.when(F.col("outcome") == "applied", F.col("booking"))
-    shortage = F.when(F.expr("kind = 'allocate' AND is_short AND status_before = 'processing'"), "insufficient_stock")
-    created = {"kind": F.lit("create"), "outcome": F.coalesce("reject_reason", F.lit("applied"))}
-    changed = {"order_id": F.col("named_order"), "outcome": F.coalesce(shortage, "outcome")}
-    parts = (
-        intake.withColumns(created).withColumnRenamed("status", "order_status"),
-        status_changes.withColumns(changed).withColumnRenamed("status_after", "order_status"),
-        task_work.withColumn("outcome", F.coalesce(booking, "outcome")),
-        movements.withColumns({"kind": F.lit("movement"), "outcome": F.coalesce("reject_reason", "booking")}),
+    Until an order is allocated or packed, its status is the `planned_status` that its status requests alone give it.
+    """
+    asked = order_status.outcomes(requests.where("order_id IS NOT NULL AND kind != 'set_status'"), planned)
+    work = lookup(asked.where("kind != 'allocate'"), shares, ["order_id", "item_id"], "inner")
+    timely = asked.where("kind = 'allocate' AND status_before = 'processing'").drop("item_id")
+    allocations = lookup(timely, shares.where("needed IS NOT NULL"), "order_id", "inner")
+    next_of_share = F.lead("kind").over(Window.partitionBy("item_id", "order_id").orderBy(*REQUEST_ORDER))
+    return stack(work, allocations).select(
+        *(*REQUEST_ORDER, "kind", "user_name", "order_id", "item_id", "task.location_id", "task_id", "task"),
+        *("pick_no", "assigned_to", "open_tasks", "missing_units", F.col("status_before").alias("planned_status")),
+        F.expr("if(kind = 'allocate', needed, quantity_picked) AS quantity"),
+        next_of_share.isNull().alias("is_last"),
     )
-    narrowed = [part.select(*[name for name in HISTORY_COLUMNS if name in part.columns]) for part in parts]
-    own_id = F.floor("request_id").cast("long")
-    logs = {"movement_requests": F.col("kind") == "movement", "order_followups": own_id != F.col("request_id")}
-    origin = {"request_log": first_label(logs, "order_requests"), "request_id": own_id}
-    return stack(*narrowed).withColumns(origin).select(*HISTORY_COLUMNS)
 
 
-def _place(time: str = "requested_at") -> Column:
-    return F.struct(F.col(time).alias("requested_at"), F.col("request_id").cast(_COMMON_ID).alias("request_id"))
+def _with_faults(events: DataFrame, items: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add the `fault` that a withdrawal of the event's item would have, at its location if that is known yet."""
+    active_items = items.where("is_active").selectExpr("item_id", "true AS is_item")
+    active_locations = locations.where("is_active").selectExpr("location_id", "true AS is_location")
+    faults = {"unknown_item": "is_item IS NULL", "unknown_location": "is_location IS NULL AND location_id IS NOT NULL"}
+    fault = first_label({name: F.expr(condition) for name, condition in faults.items()})
+    looked_up = lookup(lookup(events, active_items, "item_id"), active_locations, "location_id")
+    return looked_up.select(*events.columns, fault.alias("fault"))
+
+
+def _fixed_signals(shares: DataFrame, changes: DataFrame) -> DataFrame:
+    """What orders know without their items: how many are open at first, and which requests would end the picking."""
+    at_first = shares.groupBy("order_id").agg(F.count_if(F.expr("open_tasks > 0 OR missing_units > 0")).alias("opened"))
+    exits = changes.where("order_id IS NOT NULL AND new_status IN ('packed', 'cancelled')")
+    return stack(at_first, exits.selectExpr(*REQUEST_ORDER, "order_id", "'exit' AS kind"))
+
+
+def _settle(events: DataFrame, fixed_signals: DataFrame, keep: Keep) -> DataFrame:
+    """The events of requests with their final results, and the `new_status` that they take their order to, if any."""
+    passes = [keep(_play(events.withColumn("is_refused", F.lit(False)), 0))]
+    judged = keep(_judge(_signals(passes[0]), fixed_signals))
+    while not (mistaken := judged.where("is_mistaken")).isEmpty():
+        refused = judged.where("must_be_refused").selectExpr("request_id", "true AS is_refused").distinct()
+        again = lookup(sharing_keys(events, mistaken, ["item_id"]), refused, "request_id")
+        passes.append(keep(_play(again.fillna({"is_refused": False}), len(passes))))
+        standing = judged.join(mistaken.select("item_id").distinct(), "item_id", "left_anti").select(*_SIGNAL)
+        judged = keep(_judge(standing.union(_signals(passes[-1])), fixed_signals))
+
+    results = stack(*passes)
+    last_passes = results.groupBy("item_id").agg(F.max("pass_no").alias("pass_no"))
+    final = lookup(results, last_passes, ["item_id", "pass_no"], "left_semi")
+    steps = judged.select("request_id", "item_id", "new_status")
+    return materialize(final.join(steps, ["request_id", "item_id"], "left"))
+
+
+def _play(events: DataFrame, pass_no: int) -> DataFrame:
+    result_type = DataType.fromDDL(item_fold.RESULT)
+    in_order = events.repartition("item_id").sortWithinPartitions("item_id", *REQUEST_ORDER)
+    schema = StructType([*events.schema, StructField("result", result_type)]).toNullable()
+    played = in_order.mapInArrow(partial(item_fold.play, result_type=to_arrow_type(result_type)), schema)
+    results = {name: F.col("result")[name] for name in result_type.names}
+    results |= {"location_id": F.coalesce("result.location_id", "location_id"), "pass_no": F.lit(pass_no)}
+    return played.where("kind != 'stock'").withColumns(results).drop("result", "task")
+
+
+def _signals(played: DataFrame) -> DataFrame:
+    """The events whose fate also depends on the other items of their order."""
+    return played.where("closes OR kind = 'allocate' AND outcome != 'refused'").select(*_SIGNAL)
+
+
+def _judge(signals: DataFrame, fixed_signals: DataFrame) -> DataFrame:
+    """Add whether each signal `must_be_refused`, and whether its item `is_mistaken` about that."""
+    in_order = Window.partitionBy("order_id").orderBy(*REQUEST_ORDER)
+    earlier, same_request = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rangeBetween(0, 0)
+
+    def latest(condition: str) -> Column:
+        return F.max(F.when(F.expr(condition), F.struct(*REQUEST_ORDER))).over(earlier)
+
+    allocated, left = latest("kind = 'allocate' AND outcome = 'applied'"), latest("kind = 'exit'")
+    as_planned = F.when(allocated.isNull(), F.col("planned_status") == "picking")
+    is_picking = as_planned.otherwise(left.isNull() | (left < allocated))
+    finishes = F.col("closes").eqNullSafe(True) & (F.sum("opened").over(earlier) == 1)
+    is_short = F.expr("kind = 'allocate' AND outcome = 'insufficient_stock'")
+    verdicts = {
+        "must_be_refused": F.bool_or(is_short).over(same_request) | finishes & ~is_picking,
+        "new_status": first_label({"picking": F.col("kind") == "allocate", "packed": finishes}),
+    }
+    judged = stack(signals, fixed_signals).withColumns(verdicts).where("item_id IS NOT NULL")
+    return judged.withColumn("is_mistaken", ~is_short & F.expr("must_be_refused != is_refused"))
+
+
+def _after_picking(orders: DataFrame, applied: DataFrame) -> DataFrame:
+    """The orders with their allocated tasks, the progress of all their tasks, and the picked units on their lines."""
+    picks = applied.select("order_id", "requested_at", F.inline("picks"))
+    allocated = allocation.with_tasks(orders, picks.withColumn("task_id", allocation.task_id()), F.col("requested_at"))
+
+    def of_step(kind: str, value: Column) -> Column:
+        return F.max(F.when(F.col("kind") == kind, value))
+
+    work = (
+        applied.where(F.col("kind").isin(*_WORK))
+        .groupBy("order_id", F.coalesce("task_id", allocation.task_id()).alias("task_id"))
+        .agg(
+            *[of_step(kind, F.struct(*REQUEST_ORDER)).alias(kind) for kind in _WORK],
+            of_step("assign", F.col("assigned_to")).alias("worker"),
+            of_step("complete", F.col("quantity").cast("int")).alias("newly_picked"),
+        )
+    )
+    progress = picking.stored_tasks(allocated).join(work, ["order_id", "task_id"])
+    progress = progress.withColumn("worker", F.coalesce("worker", "assigned_to"))
+    return picking.orders_after_picking(allocated, progress).drop("last_pick")
+
+
+def _ledger(played: DataFrame, movements: DataFrame) -> DataFrame:
+    """The booked legs. A pick is a withdrawal that refers to its order."""
+    booked = played.where("new_quantity IS NOT NULL")
+    annotations = movements.select("request_id", "user_name", "reference_id", "notes", "signed_quantity")
+    moves = booked.where("kind = 'movement'").drop("user_name").join(annotations, "request_id")
+    as_withdrawal = ("'stock_out' AS action", "-quantity AS signed_quantity", "order_id AS reference_id")
+    legs = ledger.legs(stack(moves, booked.where("kind = 'complete'").drop("action").selectExpr("*", *as_withdrawal)))
+    balance = "if(leg = 1, new_quantity, destination_quantity)"
+    return legs.selectExpr(
+        *("request_id", "leg", *ledger.PAIR, "action", "requested_at", "quantity"),
+        *(f"{balance} - quantity AS previous_quantity", f"{balance} AS new_quantity"),
+        *("user_name", "reference_id", "notes"),
+    )
 
 
-def _once_born(name: str) -> Column:
-    return F.when(F.isnull("birth") | (_place() > F.col("birth")), F.col(name))
+def _history(intake: DataFrame, movements: DataFrame, asked: DataFrame, played: DataFrame) -> DataFrame:
+    """All requests in one shape. Where a request reached its items, they have the last word on it."""
+    # Of an allocation's answers, 'insufficient_stock' sorts before the 'short_elsewhere' of the other items.
+    answers = played.groupBy("request_id").agg(
+        F.min("outcome").alias("answer"),
+        F.max("new_quantity").alias("new_quantity"),
+        F.when(F.count("picks") > 0, F.sort_array(F.flatten(F.collect_list("picks")))).alias("picks"),
+    )
+    unanswered = first_label({"unknown_kind": ~F.col("is_known"), "unknown_task": F.col("kind").isin(*_WORK)})
+    asked = asked.withColumn("outcome", F.coalesce(unanswered, "outcome"))
+    creation = ("'create' AS kind", "coalesce(reject_reason, 'applied') AS outcome", "status AS status_after")
+    requests = stack(
+        asked.select(*REQUEST_ORDER, "kind", "order_id", "outcome", "status_after"),
+        intake.selectExpr(*REQUEST_ORDER, "order_id", *creation),
+        movements.selectExpr(*REQUEST_ORDER, "'movement' AS kind", "reject_reason AS outcome"),
+    )
+    answered = requests.join(answers, "request_id", "left").withColumn("outcome", F.coalesce("answer", "outcome"))
+    return answered.withColumn("status_after", F.expr("if(outcome = 'applied', status_after, NULL)")).drop("answer")

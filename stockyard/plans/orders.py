@@ -91,7 +91,7 @@ def picking_task_replay(spark: SparkSession, data_dir: str, *, output: str | Non
 
 
 def order_fulfilment_replay(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Run intake, allocation, picking and stock requests as one history; write the orders and stock it leaves.
+    """Run intake, allocation, picking and stock requests as one history; write orders, tasks, ledger and stock.
 
     The table `order_followups` may be absent.
     """
@@ -101,13 +101,26 @@ def order_fulfilment_replay(spark: SparkSession, data_dir: str, *, output: str |
         read_table_or_empty(spark, data_dir, "order_followups"),
         *read_tables(spark, data_dir, "movement_requests", *state),
     )
+
+    def write_history() -> DataFrame:
+        written = out.table("history", sort_by=["requested_at"]).replace(result.history)
+        refused = written.where("outcome != 'applied'").drop("status_after", "new_quantity", "picks")
+        out.table("refused_requests").overwrite(refused)
+        return written
+
+    def write_orders() -> None:
+        out.table("picking_tasks").overwrite(picking.stored_tasks(out.table("customer_orders").replace(result.orders)))
+
     history, *_ = concurrently(
         spark,
-        lambda: out.table("history", sort_by=["requested_at"]).replace(result.history),
-        lambda: out.table("customer_orders").replace(result.orders),
-        lambda: out.table("stock_levels").replace(result.stock_levels),
+        write_history,
+        write_orders,
+        lambda: out.table("status_history").overwrite(result.status_history),
+        lambda: out.table("movements").overwrite(result.movements),
+        lambda: out.table("stock_levels").overwrite(result.stock_levels),
     )
-    return history
+    applied = "outcome = 'applied' AS applied"
+    return history.selectExpr("source_log", "request_id", applied, "status_after", "new_quantity", "picks")
 
 
 def order_tracking_stream(

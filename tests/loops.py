@@ -1,10 +1,13 @@
-"""The booking rules as plain loops over all requests, to check the distributed jobs against."""
+"""The rules of booking and alerting as plain loops over all requests, to check the distributed jobs against."""
 
 import hashlib
 import json
 from collections import Counter, defaultdict
+from datetime import UTC, datetime, timedelta
+from fractions import Fraction
 from pathlib import Path
 
+from stockyard.plans.alerts_sql import ALERT_RULE_MATCHES
 from stockyard.plans.orders_sql import ORDER_INTAKE
 from stockyard.plans.stock_sql import MOVEMENT_REQUEST_VALIDATION
 from tests import builders
@@ -19,6 +22,11 @@ STEPS = {
     "shipped": {"delivered"},
     "delivered": {"returned"},
 }
+KINDS = {
+    "movement_requests": {"movement"},
+    "order_requests": {"create", "set_status", "assign", "start", "complete"},
+    "order_followups": {"allocate", "set_status", "assign", "start", "complete"},
+}
 
 
 def ledger(data_dir):
@@ -112,13 +120,62 @@ def strict_ledger(data_dir):
     return outcomes, balances, used
 
 
+def token_bucket(times, per_minute, burst):
+    left, last = burst, None
+    for time in times:
+        minutes = Fraction((time - (last or time)) // timedelta(microseconds=1), 60 * 10**6)
+        left = min(burst, left + per_minute * minutes)
+        yield left >= 1
+        left, last = left - (left >= 1), time
+
+
+def rule_triggers(data_dir):
+    """The time, alert id, severity and offset of each match of a standard rule."""
+    log = {(row["topic"], row["partition_no"], row["offset_no"]): row for row in load_rows(data_dir, "topic_messages")}
+    for match in run_sql(data_dir, ALERT_RULE_MATCHES):
+        message = log[match["topic"], match["partition_no"], match["offset_no"]]
+        suffix = json.loads(message["payload"], parse_float=str).get("correlation_id")
+        alert_id = f"{match['rule_name']}_{'unknown' if suffix is None else suffix}"
+        yield message["broker_time"], alert_id, match["severity"], match["offset_no"]
+
+
+def alert_service(data_dir, more_calls=(), per_minute=10, burst=50, patience=timedelta(minutes=30)):
+    """A call is its time, its turn among the calls of that time, its alert id, its action and a severity."""
+    calls = [(time, (1, 0), alert_id, "raise", severity) for time, alert_id, severity, _ in rule_triggers(data_dir)]
+    for row in load_rows(data_dir, "alert_actions"):
+        calls.append((row["acted_at"], (0, row["action_id"]), row["alert_id"], row["action"], row["severity"]))
+    episodes = defaultdict(list)
+    for time, _, alert_id, action, severity in sorted([*calls, *more_calls], key=lambda call: call[:2]):
+        alert = episodes[alert_id][-1] if episodes[alert_id] else {"status": "resolved"}
+        if action == "raise" and alert["status"] == "active":
+            alert["suppressed_count"] += 1
+        elif action == "raise":
+            alert["status"] = alert["status"].replace("acknowledged", "replaced")
+            due = time + patience if time + patience <= datetime(2024, 1, 31, tzinfo=UTC) else None
+            opened = {"alert_id": alert_id, "episode_no": len(episodes[alert_id]) + 1, "severity": severity}
+            opened |= {"raised_at": time, "status": "active", "suppressed_count": 0, "acknowledged_at": None}
+            opened |= {"resolved_at": None, "escalated_at": due, "decision": "below_threshold"}
+            episodes[alert_id].append(opened)
+        elif action in ("acknowledge", "resolve") and alert["status"] != "resolved":
+            alert |= {"status": f"{action}d", f"{action}d_at": time}
+            if time <= alert["raised_at"] + patience:
+                alert["escalated_at"] = None
+    alerts = [alert for of_id in episodes.values() for alert in of_id]
+    eligible = [alert for alert in alerts if alert["severity"] in ("warning", "error", "critical")]
+    eligible.sort(key=lambda alert: (alert["raised_at"], alert["alert_id"], alert["episode_no"]))
+    verdicts = token_bucket([alert["raised_at"] for alert in eligible], per_minute, burst)
+    for alert, is_sent in zip(eligible, verdicts, strict=True):
+        alert["decision"] = "send" if is_sent else "rate_limited"
+    return alerts
+
+
 class Warehouse:
     """Orders, tasks and stock, taken through all request logs one request at a time."""
 
     def __init__(self, data_dir):
         self.balances = _balances(data_dir)
         self.orders = {row["order_id"]: row for row in load_rows(data_dir, "customer_orders")}
-        self.history = {}
+        self.history, self.steps = {}, []
         self._tasks = {
             task["task_id"]: (task, self.orders[order_id])
             for order_id in sorted(self.orders, reverse=True)
@@ -132,7 +189,7 @@ class Warehouse:
         logs = {name: load_rows(data_dir, name) for name in names}
         logs["movement_requests"] = _movement_requests(data_dir)
         requests = [row | {"log": name} for name, rows in logs.items() for row in rows]
-        for request in sorted(requests, key=lambda r: (r["requested_at"], "kind" in r, r["request_id"])):
+        for request in sorted(requests, key=lambda r: (r["requested_at"], [*KINDS].index(r["log"]), r["request_id"])):
             if request.get("create_request_id") is not None:
                 request["order_id"] = self._intake.get(request["create_request_id"], {}).get("order_id")
             kind = request.get("kind", "movement")
@@ -142,7 +199,10 @@ class Warehouse:
                 "set_status": self._set_status,
                 "allocate": self._allocate,
             }.get(kind, self._work)
-            self.history[request["log"], kind, request["request_id"]] = step(request)
+            self._picks = None
+            outcome, *effects = step(request) if kind in KINDS[request["log"]] else ["unknown_kind"]
+            effects = (*effects, self._picks) if outcome == "applied" else (None, None, None)
+            self.history[request["log"], request["request_id"]] = (outcome, *effects)
 
     def _move(self, request):
         if request["reject_reason"] or _overdraws(request, self.balances):
@@ -156,6 +216,7 @@ class Warehouse:
         if not checked["reject_reason"]:
             lines = [line | {"picked_quantity": 0, "packed_quantity": 0} for line in request["request_lines"]]
             self.orders[checked["order_id"]] = builders.order(checked["order_id"], "pending", order_lines=lines)
+            self.steps.append((request["log"], request["request_id"], checked["order_id"], "pending"))
         return checked["reject_reason"] or "applied", checked["status"], None
 
     def _set_status(self, request):
@@ -165,8 +226,7 @@ class Warehouse:
         if request["new_status"] not in STEPS.get(order["status"], ()):
             return "refused", order["status"], None
         order["status"] = request["new_status"]
-        if order["status"] == "picking" and not order["picking_tasks"]:
-            self._add_tasks(request, order)
+        self.steps.append((request["log"], request["request_id"], order["order_id"], order["status"]))
         return "applied", order["status"], None
 
     def _allocate(self, request):
@@ -197,7 +257,11 @@ class Warehouse:
             if needed > 0:
                 return False
         order["picking_tasks"] += sorted(tasks.values(), key=lambda task: task["task_id"])
-        self._tasks |= {name: (task, order) for address, task in tasks.items() for name in (address, task["task_id"])}
+        self._tasks |= {address: (task, order) for address, task in tasks.items()}
+        self._picks = [
+            {"item_id": item_id, "pick_no": pick_no, **{key: task[key] for key in ("location_id", "quantity_to_pick")}}
+            for (_, item_id, pick_no), task in sorted(tasks.items())
+        ]
         return True
 
     def _work(self, request):
@@ -217,7 +281,7 @@ class Warehouse:
             task["status"] = "in_progress"
         else:
             return self._complete(request, task, order)
-        return "applied", None, None
+        return "applied", order["status"], None
 
     def _complete(self, request, task, order):
         units, shelf, left = request["quantity_picked"], (task["item_id"], task["location_id"]), None
@@ -241,9 +305,8 @@ class Warehouse:
         for line, picked_quantity in zip(order["order_lines"], picked, strict=True):
             line["picked_quantity"] = picked_quantity
         if finishes:
-            packing = {"order_id": order["order_id"], "new_status": "packed"}
-            self.history[request["log"], "pack", request["request_id"]] = self._set_status(packing)
-        return "applied", None, left
+            self._set_status(request | {"order_id": order["order_id"], "new_status": "packed"})
+        return "applied", order["status"], left
 
 
 def _movement_requests(data_dir):

@@ -1,8 +1,10 @@
 import random
 from decimal import Decimal
+from operator import itemgetter
 
 import pytest
 
+from stockyard.operators import fulfilment
 from stockyard.operators.order_status import LIST_LIMIT, PROGRESSION
 from stockyard.plans import orders as jobs
 from stockyard.plans import orders_sql
@@ -187,18 +189,57 @@ def test_task_replay_copes_with_shared_ids_and_many_attempts(spark, busy_floor):
     assert_same_rows(jobs.picking_task_replay(spark, busy_floor), run_sql(busy_floor, orders_sql.PICKING_TASK_REPLAY))
 
 
-@pytest.mark.parametrize("tables", ["busy_floor", "data_dir"])
-def test_fulfilment_matches_one_request_at_a_time(spark, tmp_path, request, tables):
-    data, output = request.getfixturevalue(tables), tmp_path / "out"
+@pytest.fixture
+def contended_floor(tmp_path):
+    """Orders of several scarce items that ask again and again, and are often cancelled before their last pick."""
+    draw, names, steps = random.Random(4), ["bolt", "nut", "pin", "rod", "cog", "axle"], []
+    orders = [order(f"o{i}", "processing") for i in range(60)]
+    for start, wanted in enumerate(orders):
+        lines = [line(name, draw.randint(0, 6)) for name in draw.sample(names, draw.randrange(4))]
+        wanted["order_lines"] = [entry | {"picked_quantity": draw.choice([0, 9, 9])} for entry in lines]
+        own = [{"kind": draw.choice(["allocate"] * 9 + ["create"])} for _ in range(3)]
+        for address in [{"item_id": entry["item_id"], "pick_no": pick_no} for entry in lines for pick_no in (1, 2)]:
+            own += [{"kind": kind, "assigned_to": "sam", **address} for kind in ("assign", "start")]
+            own += [{"kind": "complete", "quantity_picked": units, **address} for units in (4, 2, 0)]
+        own.insert(draw.randrange(2 * len(own)), {"kind": "set_status", "new_status": "cancelled"})
+        for place, step in enumerate(own):
+            steps.append({"order_id": wanted["order_id"], "requested_at": when(minutes=9 * start + 2 * place), **step})
+    restock = {"action": "stock_in", "quantity": 3}
+    return write_tables(
+        tmp_path,
+        customer_orders=orders,
+        order_requests=[request(0, kind="allocate", order_id="o9")],
+        order_followups=[request(i - 50, **step) for i, step in enumerate(steps)],
+        movement_requests=[movement(400 * i, **restock, item_id=draw.choice(names)) for i in range(0, 80, 3)],
+        stock_levels=stock(*[(name, place, draw.randint(-1, 2)) for name in names for place in "ABC"]),
+        item_catalog=[item(name, is_active=name != "axle") for name in names],
+        storage_locations=[location(place, is_active=place != "C") for place in "ABC"],
+    )
+
+
+@pytest.mark.parametrize("tables", ["busy_floor", "contended_floor", "data_dir"])
+def test_fulfilment_matches_one_request_at_a_time(spark, tmp_path, request, monkeypatch, tables):
+    data, output, play, played = request.getfixturevalue(tables), tmp_path / "out", fulfilment._play, []
+    monkeypatch.setattr(fulfilment, "_play", lambda rows, pass_no: played.append(rows.count()) or play(rows, pass_no))
     expected = loops.Warehouse(data)
-    history = rows_of(jobs.order_fulfilment_replay(spark, data, output=output))
+    result = rows_of(jobs.order_fulfilment_replay(spark, data, output=output))
 
-    assert len(history) == len(expected.history)
-    assert expected.history == {
-        (r["request_log"], r["kind"], r["request_id"]): (r["outcome"], r["order_status"], r["stock_after"])
-        for r in history
+    assert len(result) == len(expected.history)
+    assert tables != "data_dir" or sum(played) < 3 * played[0]
+    assert {(*row.values(),)[:2]: (*row.values(),)[2:] for row in result} == {
+        key: (outcome == "applied", *effects) for key, (outcome, *effects) in expected.history.items()
+    }
+    reasons = {(r["source_log"], r["request_id"]): r["outcome"] for r in stored(spark, output, "refused_requests")}
+    assert reasons == {key: outcome for key, (outcome, *_) in expected.history.items() if outcome != "applied"}
+    assert {"insufficient_stock", "order_not_in_picking"} <= {*reasons.values()}
+    step = itemgetter("source_log", "request_id", "order_id", "to_status")
+    assert sorted(map(step, stored(spark, output, "status_history"))) == sorted(expected.steps)
+    legs = stored(spark, output, "movements")
+    assert {(r["source_log"], r["request_id"]): r["new_quantity"] for r in legs if r["leg"] == 1} == {
+        key: balance for key, (_, _, balance, _) in expected.history.items() if balance is not None
     }
-    assert {("pack", "applied"), ("complete", "insufficient_stock")} <= {(r["kind"], r["outcome"]) for r in history}
+    assert all(r["reference_id"] in expected.orders for r in legs if r["source_log"] != "movement_requests")
+    assert len(stored(spark, output, "picking_tasks")) == sum(len(o["picking_tasks"]) for o in expected.orders.values())
     levels = {(row["item_id"], row["location_id"]): row["quantity"] for row in stored(spark, output, "stock_levels")}
     assert levels == dict(expected.balances)
     final_orders = stored(spark, output, "customer_orders")
@@ -237,9 +278,9 @@ def test_a_new_order_is_allocated_and_packed_and_a_cancelled_one_keeps_its_last_
         storage_locations=[location("A"), location("B")],
     )
     history = rows_of(jobs.order_fulfilment_replay(spark, data, output=tmp_path / "out"))
-    refused = {row["request_id"]: row["outcome"] for row in history if row["outcome"] != "applied"}
+    refused = by(stored(spark, tmp_path / "out", "refused_requests"), "request_id", "outcome")
     assert refused == {109: "order_not_in_picking", 200: "unknown_task", 302: "insufficient_stock"}
-    assert [(row["request_id"], row["order_status"]) for row in history if row["kind"] == "pack"] == [(209, "packed")]
+    assert [row["request_id"] for row in history if row["status_after"] == "packed"] == [209]
     assert by(stored(spark, tmp_path / "out", "stock_levels"), "location_id", "quantity") == {"A": 0, "B": 1}
 
 
@@ -260,8 +301,9 @@ def test_allocation_sees_the_movements_and_picks_before_it(spark, tmp_path):
         item_catalog=[item("bolt")],
         storage_locations=[location("A"), location("B")],
     )
-    history = jobs.order_fulfilment_replay(spark, data, output=tmp_path / "out")
-    outcomes = by(history.where("kind = 'allocate'"), "request_id", "outcome")
+    jobs.order_fulfilment_replay(spark, data, output=tmp_path / "out")
+    history = stored(spark, tmp_path / "out", "history")
+    outcomes = by([row for row in history if row["kind"] == "allocate"], "request_id", "outcome")
     assert outcomes == {10: "insufficient_stock", 20: "applied", 40: "applied", 60: "insufficient_stock"}
     tasks = {
         final["order_id"]: {task["location_id"]: task["quantity_to_pick"] for task in final["picking_tasks"]}
