@@ -31,11 +31,22 @@ def tokens(text: str) -> list[str]:
     return list(dict.fromkeys(re.findall(r"\w+", text.lower())))
 
 
+def tokens_of(text: Column) -> Column:
+    """A column's tokens in their order, repeats included."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_WORD}+"), 0)
+
+
 def allowed_edits(token: str) -> int:
     """Longer words tolerate more typing errors."""
     return 0 if len(token) <= 2 else 1 if len(token) <= 5 else 2
 
 
+def edits_within_reach(token: Column, word: str) -> Column:
+    """The fewest edits between a token and the word; null if that is more than the word tolerates."""
+    reaches = range(allowed_edits(word) + 1)
+    return F.coalesce(*[F.when(token.rlike(rf"\A{_near(word, edits)}\z"), edits) for edits in reaches])
+
+
 def has_any_token(fields: Sequence[str], query: str, fuzzy: bool = False) -> Column:
     """Whether a token of any field equals a token of the query, or with `fuzzy` nearly does."""
     words = [_near(token, allowed_edits(token) if fuzzy else 0) for token in tokens(query)]

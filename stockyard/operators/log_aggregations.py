@@ -1,4 +1,4 @@
-"""Counting log documents by term and by time. All counts are exact."""
+"""Counting log documents by term, time and range. All counts are exact."""
 
 from __future__ import annotations
 
@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stockyard.functions import clock
+from stockyard.functions.classify import all_labels
 from stockyard.functions.text import all_of
 from stockyard.operators.joins import lookup
 from stockyard.operators.ordering import top_rows
 from stockyard.session import checkpoint
 
-_INTERVALS = {"minute": clock.MINUTE, "hour": clock.HOUR, "day": clock.DAY}
-_COUNTS = {"count": F.count, "cardinality": F.count_distinct}
-_STATISTICS = {**_COUNTS, "sum": F.sum, "avg": F.avg, "min": F.min, "max": F.max}
+_SECONDS = {"minute": clock.MINUTE, "hour": clock.HOUR}
+_DAYS = {"day": 1, "week": 7}
+_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+# Weeks begin on Monday, and the last one before the epoch was three days earlier.
+_DAYS_SINCE_MONDAY = 3
+COUNTS = {"count": F.count, "cardinality": F.count_distinct}
+STATISTICS = {**COUNTS, "sum": F.sum, "avg": F.avg, "min": F.min, "max": F.max}
 _STEPS_PER_LIST = 10_000
 
 
@@ -42,10 +47,13 @@ class Terms:
     def label(self) -> Column:
         return F.col(self.name)
 
+    def text(self) -> Column:
+        return self.label().cast("string")
+
 
 @dataclass(frozen=True)
 class DateHistogram:
-    """Every UTC minute, hour or day from a parent bucket's first document to its last, quiet ones too."""
+    """Every UTC minute, hour, day, week, month, quarter or year from a parent bucket's first document to its last."""
 
     field: str
     name: str
@@ -53,7 +61,13 @@ class DateHistogram:
     count_as: str | None = None
 
     def keys(self, documents: DataFrame) -> Column:
-        return F.array(clock.epoch_units(self.field, _INTERVALS[self.interval]))
+        """The period's number, so that the next one is always one more."""
+        day = clock.utc_date(self.field)
+        if self.interval in _MONTHS:
+            return F.array(F.floor((F.year(day) * 12 + F.month(day) - 1) / _MONTHS[self.interval]))
+        if self.interval in _DAYS:
+            return F.array(F.floor((F.unix_date(day) + _DAYS_SINCE_MONDAY) / _DAYS[self.interval]))
+        return F.array(clock.epoch_units(self.field, _SECONDS[self.interval]))
 
     def buckets(self, counts: DataFrame, parents: Sequence[str]) -> DataFrame:
         spans = counts.groupBy(*parents).agg(F.min(self.name).alias("_first"), F.max(self.name).alias("_last"))
@@ -64,17 +78,65 @@ class DateHistogram:
         return counts.unionByName(zeros).groupBy(*parents, self.name).agg(F.sum("count").alias("count"))
 
     def label(self) -> Column:
-        start = F.timestamp_seconds(F.col(self.name) * _INTERVALS[self.interval])
-        return (clock.utc_date(start) if self.interval == "day" else start).alias(self.name)
+        number = F.col(self.name)
+        if self.interval in _MONTHS:
+            start = F.add_months(F.expr("make_date(0, 1, 1)"), (number * _MONTHS[self.interval]).cast("int"))
+        elif self.interval in _DAYS:
+            start = F.date_from_unix_date((number * _DAYS[self.interval] - _DAYS_SINCE_MONDAY).cast("int"))
+        else:
+            start = F.timestamp_seconds(number * _SECONDS[self.interval])
+        return start.alias(self.name)
+
+    def text(self) -> Column:
+        if self.interval in _SECONDS:
+            since_epoch = F.make_dt_interval(secs=F.col(self.name) * _SECONDS[self.interval])
+            return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")
+        return self.label().cast("string")
+
+
+@dataclass(frozen=True)
+class Ranges:
+    """Ranges of a number, each from its lower bound up to but not including its upper one. None is no bound.
+
+    They may overlap, and each is a bucket even if it is empty.
+    """
+
+    field: str
+    name: str
+    ranges: Sequence[Sequence[float | None]]
+    count_as: str | None = None
+
+    def keys(self, documents: DataFrame) -> Column:
+        value, is_open = F.col(self.field), F.isnotnull(self.field)
+        return all_labels(
+            {
+                label: (is_open if low is None else value >= low) & (is_open if high is None else value < high)
+                for label, (low, high) in self._by_label().items()
+            }
+        )
+
+    def buckets(self, counts: DataFrame, parents: Sequence[str]) -> DataFrame:
+        return self.within(counts.select(*parents).distinct()).join(counts, [*parents, self.name], "left").fillna(0)
+
+    def within(self, parents: DataFrame) -> DataFrame:
+        return parents.withColumn(self.name, F.explode(F.lit([*self._by_label()])))
+
+    def label(self) -> Column:
+        return F.col(self.name)
+
+    text = label
+
+    def _by_label(self) -> dict[str, Sequence[float | None]]:
+        return {"-".join("*" if bound is None else str(bound) for bound in bounds): bounds for bounds in self.ranges}
 
 
-Level = Terms | DateHistogram
+Level = Terms | DateHistogram | Ranges
 
 
 def level_from(spec: Mapping[str, Any]) -> Level:
     """A level from plain data, such as {"kind": "terms", "field": "source", "size": 5}."""
     options = {"name": spec["field"], **spec}
-    return {"terms": Terms, "date_histogram": DateHistogram}[options.pop("kind")](**options)
+    return {"terms": Terms, "date_histogram": DateHistogram, "range": Ranges}[options.pop("kind")](**options)
 
 
 def nested(
@@ -93,7 +155,7 @@ def nested(
         buckets = own if buckets is None else lookup(own, buckets, keys, "inner")
         keys.append(level.name)
     if statistics:
-        counting = [name for name, (function, _) in statistics.items() if function in _COUNTS]
+        counting = [name for name, (function, _) in statistics.items() if function in COUNTS]
         buckets = buckets.join(cells, keys, "left").fillna(0, counting)
     counts = [level.count_as for level in levels if level.count_as]
     return buckets.select(*[level.label() for level in levels], *counts, *statistics)
@@ -122,7 +184,7 @@ def _cells(documents: DataFrame, levels: Sequence[Level], statistics: Mapping[st
         is_first = all_of(F.coalesce(f"_place_{deeper}", F.lit(0)) == 0 for deeper in range(depth + 1, len(levels)))
         counts.append(F.count_if(is_first).alias(f"_count_{depth}"))
     keys = [F.col(f"_key_{depth}").alias(level.name) for depth, level in enumerate(levels)]
-    figures = [_STATISTICS[function](field).alias(name) for name, (function, field) in statistics.items()]
+    figures = [STATISTICS[function](field).alias(name) for name, (function, field) in statistics.items()]
     return rows.groupBy(*keys).agg(*counts, *figures)
 
 

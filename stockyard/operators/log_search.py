@@ -1,4 +1,4 @@
-"""Searching log documents. A search is a predicate; hits are sorted by a field, not by relevance."""
+"""Searching log documents. A search is a predicate; hits are sorted by a field; see also `log_relevance`."""
 
 from __future__ import annotations
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stockyard.functions import clock
 from stockyard.functions.clock import Moment
-from stockyard.operators import log_aggregations, log_search
+from stockyard.operators import aggregation_tree, log_aggregations, log_relevance, log_search
 from stockyard.operators.listing import Filters
 from stockyard.operators.log_search import Condition
 from stockyard.plans import DEFAULT_AS_OF
@@ -28,6 +29,13 @@ _USERS_AND_TIMES = {
     "avg_time_ms": ("avg", "processing_time_ms"),
     "max_time_ms": ("max", "processing_time_ms"),
 }
+_LATENCY = {"kind": "range", "field": "processing_time_ms", "ranges": [*pairwise([None, 100, 1000, 5000, None])]}
+_WEEK, _MONTH = ({"kind": "date_histogram", "field": "logged_at", "interval": name} for name in ("week", "month"))
+_OVERVIEW = {
+    "level": {"kind": "terms", "field": "level", "size": 5, "children": {"week": _WEEK, "latency": _LATENCY}},
+    "month": {**_MONTH, "children": {"tags": {"kind": "terms", "field": "tags", "size": 3}}},
+    "latency": _LATENCY,
+}
 _HIT = ("rank_no", "index_name", "doc_id", "logged_at", "level")
 
 
@@ -65,6 +73,24 @@ def log_fuzzy_search(
     return _page(spark, data_dir, query, sort, size)
 
 
+def log_relevance_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    text: str = "conveyor timeout refused",
+    fields: Sequence[str] = log_search.FUZZY_FIELDS,
+    indices: Sequence[str] | None = None,
+    filters: Filters = None,
+    start: Moment | None = None,
+    end: Moment | None = None,
+    size: int = log_search.MAX_PAGE,
+) -> DataFrame:
+    """The documents whose best field matches some words best, allowing for typing errors, with their scores."""
+    only = log_search.text_query(indices=indices, filters=filters, start=start, end=end)
+    hits = log_relevance.search(_documents(spark, data_dir), text, fields, only, size)
+    return hits.select(*_HIT, "message", "score", "total_hits")
+
+
 def log_boolean_search(
     spark: SparkSession,
     data_dir: str,
@@ -142,6 +168,22 @@ def log_nested_aggregation(
     return log_aggregations.nested(documents, [log_aggregations.level_from(level) for level in levels], statistics)
 
 
+def log_aggregation_tree(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tree: aggregation_tree.Specification = _OVERVIEW,
+    statistics: aggregation_tree.Statistics = _USERS_AND_TIMES,
+    text: str | None = None,
+    filters: Filters = None,
+    start: Moment | None = None,
+    end: Moment | None = None,
+) -> DataFrame:
+    """Sibling and nested buckets of terms, ranges and periods, with statistics, all from one scan."""
+    documents = _documents(spark, data_dir, start, end).where(log_search.text_query(text, filters=filters))
+    return aggregation_tree.aggregate(documents, tree, statistics)
+
+
 def error_event_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each error log entry with a summary of the business events that share its correlation id."""
     return log_search.trace_errors(*read_tables(spark, data_dir, "log_documents", "raw_events"))

@@ -1,4 +1,4 @@
-"""The log jobs in DuckDB SQL. Fuzzy search has no statement: DuckDB lacks its edit distance."""
+"""The log jobs in DuckDB SQL. The fuzzy searches have no statement: DuckDB lacks their edit distance."""
 
 from stockyard.plans.common_sql import AS_OF
 
@@ -57,6 +57,37 @@ SELECT days.*, count(doc_id) AS doc_count, count(DISTINCT user_id) AS distinct_u
        avg(processing_time_ms) AS avg_time_ms, max(processing_time_ms) AS max_time_ms
 FROM days LEFT JOIN log_documents d ON d.source = days.source AND d.logged_at::DATE = log_date GROUP BY ALL"""
 
+LOG_AGGREGATION_TREE = """
+WITH docs AS (
+    SELECT *, date_trunc('week', logged_at)::DATE AS week, date_trunc('month', logged_at)::DATE AS month,
+           CASE WHEN processing_time_ms < 100 THEN '*-100' WHEN processing_time_ms < 1000 THEN '100-1000'
+                WHEN processing_time_ms < 5000 THEN '1000-5000' WHEN processing_time_ms >= 5000 THEN '5000-*'
+           END AS latency
+    FROM log_documents),
+tagged AS (SELECT *, unnest(list_distinct(tags)) AS tag FROM docs),
+levels AS (
+    SELECT level, min(week) AS first_week, max(week) AS last_week
+    FROM docs WHERE level IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 5),
+ranges AS (SELECT unnest(['*-100', '100-1000', '1000-5000', '5000-*']) AS latency),
+buckets(node, parent_key, bucket_key) AS (
+    SELECT 'level', '', level FROM levels
+    UNION ALL SELECT 'level/week', level, unnest(generate_series(first_week, last_week, INTERVAL 7 DAY))::DATE::TEXT
+    FROM levels
+    UNION ALL SELECT 'level/latency', level, latency FROM levels, ranges
+    UNION ALL SELECT 'month', '', unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE::TEXT
+    FROM docs
+    UNION ALL SELECT 'month/tags', month::TEXT, tag FROM tagged GROUP BY month, tag
+    QUALIFY row_number() OVER (PARTITION BY month ORDER BY count(*) DESC, tag) <= 3
+    UNION ALL SELECT 'latency', '', latency FROM ranges),
+members(node, parent_key, bucket_key, user_id, time_ms, one) AS (
+    SELECT unnest(['level', 'level/week', 'level/latency', 'month', 'latency']), unnest(['', level, level, '', '']),
+           unnest([level, week::TEXT, latency, month::TEXT, latency]), user_id, processing_time_ms, 1
+    FROM docs
+    UNION ALL SELECT 'month/tags', month::TEXT, tag, user_id, processing_time_ms, 1 FROM tagged)
+SELECT node, parent_key, bucket_key, count(one) AS doc_count, count(DISTINCT user_id) AS distinct_users,
+       avg(time_ms) AS avg_time_ms, max(time_ms) AS max_time_ms
+FROM buckets LEFT JOIN members USING (node, parent_key, bucket_key) GROUP BY ALL"""
+
 ERROR_EVENT_TRACE = """
 SELECT index_name, doc_id, d.correlation_id, count(e.offset_no) AS event_count,
        count(DISTINCT nullif(e.item_id, '')) AS item_count,
