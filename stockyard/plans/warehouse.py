@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.functions import clock
 from stockyard.functions.clock import Moment
-from stockyard.operators import dashboards, warehouse
+from stockyard.operators import dashboards, ledger, warehouse, zone_days
 from stockyard.operators.events import inventory_rows
 from stockyard.plans import DEFAULT_AS_OF
 from stockyard.session import checkpoint
@@ -68,6 +68,17 @@ def daily_zone_kpis(spark: SparkSession, data_dir: str, *, output: str | None =
     return _replace_months(Output(spark, output), "daily_kpis", kpis, ("event_date", "warehouse_zone"))
 
 
+def daily_zone_stock_and_costs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Build the table of time-weighted stock, turnover, processing time and shipping costs for every day and zone."""
+    names = ("movement_requests", "item_catalog", "storage_locations", "stock_levels")
+    requests, items, locations, stock_levels = read_tables(spark, data_dir, *names)
+    accepted = ledger.accepted(ledger.validate(requests.drop("user_name", "reference_id", "notes"), items, locations))
+    days = requests.select(clock.utc_date("requested_at").alias("kpi_date"))
+    stock = zone_days.stock_by_day(ledger.replay(accepted, stock_levels).where("booked"), stock_levels, locations, days)
+    indicators = zone_days.with_times_and_costs(stock, *read_tables(spark, data_dir, "raw_events", "shipments"))
+    return _replace_months(Output(spark, output), "daily_stock_and_costs", indicators, zone_days.ZONE_DAY)
+
+
 def period_performance_reports(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Bring the daily, weekly, monthly and quarterly reports on movements, orders and shipments up to date."""
     reports = Output(spark, output).table("performance_reports", key=["report_type", "period_start"])
@@ -154,5 +165,6 @@ def _rows(spark: SparkSession, data_dir: str, start: Moment | None, end: Moment
 
 
 def _replace_months(output: Output, name: str, rows: DataFrame, sort_by: tuple[str, ...]) -> DataFrame:
+    """The first column of `sort_by` is the date."""
     table = output.monthly_table(name, sort_by=sort_by)
-    return table.replace_partitions(rows.withColumn("year_month", clock.year_month("event_date"))).drop("year_month")
+    return table.replace_partitions(rows.withColumn("year_month", clock.year_month(sort_by[0]))).drop("year_month")
