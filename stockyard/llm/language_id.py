@@ -1,7 +1,7 @@
 """Language identification with a bidirectional GRU over the bytes of a text.
 
 The network gives every byte a distribution over the languages, and a document's distribution is their mean.
-Texts are read whole, in consecutive windows, so that a long one runs as many short sequences side by side.
+Texts are read whole. By default a long one runs as many consecutive windows side by side; see `LanguageModel`.
 """
 
 from __future__ import annotations
@@ -21,15 +21,21 @@ from stockyard.llm.documents import balanced_sample, utf8
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_WINDOW_BYTES = 128
-_WINDOWS_PER_PASS = 256
+WINDOW_BYTES = 128
+_BYTES_PER_PASS = 1 << 15
 _WINDOWS_PER_UPDATE = 48
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """The network starts afresh every `window_bytes`, which by default is the length that it was trained on.
+
+    With None it reads each text in one unbroken pass. That is exact, but takes a step per byte of the longest text.
+    """
+
     languages: tuple[str, ...]
     weights: gru.Weights | None
+    window_bytes: int | None = WINDOW_BYTES
 
     def pooled(self, texts: list[bytes]) -> list[tuple[str, float, list[tuple[str, float]]]]:
         """Per text: the likeliest language, its probability, and the probabilities of all languages."""
@@ -41,59 +47,61 @@ class LanguageModel:
     def spans(self, texts: list[bytes]) -> Iterator[list[tuple[int, int, str]]]:
         """Per text: the runs of bytes that have the same likeliest language."""
         passes = [probabilities.argmax(axis=0).T.ravel() for _, probabilities in self._read(texts)]
-        labels, offset = np.concatenate([np.empty(0, int), *passes]), 0
+        labels, offset, width = np.concatenate([np.empty(0, int), *passes]), 0, self._width(texts)
         for text in texts:
             own = labels[offset : offset + len(text)]
             borders = [*run_starts(own).tolist(), len(own)]
             yield [(start, end, self.languages[own[start]]) for start, end in pairwise(borders)]
-            offset += _window_count(text) * _WINDOW_BYTES
+            offset += _window_count(text, width) * width
 
     def _verdict(self, shares: np.ndarray) -> tuple[str, float, list[tuple[str, float]]]:
         return self.languages[shares.argmax()], shares.max(), [*zip(self.languages, shares, strict=True)]
 
+    def _width(self, texts: list[bytes]) -> int:
+        return self.window_bytes or max([1, *map(len, texts)])
+
     def _read(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For some windows at a time: the text that each belongs to, and the probabilities at every byte."""
         if self.weights is None:
             return
-        windows, owners = _windows(texts), np.repeat(np.arange(len(texts)), [*map(_window_count, texts)])
-        for first in range(0, len(windows), _WINDOWS_PER_PASS):
-            part = slice(first, first + _WINDOWS_PER_PASS)
+        width = self._width(texts)
+        windows, per_pass = _windows(texts, width), max(_BYTES_PER_PASS // width, 1)
+        owners = np.repeat(np.arange(len(texts)), [_window_count(text, width) for text in texts])
+        for first in range(0, len(windows), per_pass):
+            part = slice(first, first + per_pass)
             yield owners[part], gru.probabilities(self.weights, windows[part].T)
 
 
 def fit(
     docs: DataFrame,
     max_documents: int = 8000,
-    excerpt_bytes: int = 1024,
+    window_bytes: int | None = WINDOW_BYTES,
     units: int = 16,
     updates: int = 200,
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn `lang` from `text`, on one excerpt each of at most `max_documents` documents.
+    """Learn `lang` from `text`, on windows from anywhere in the whole texts of at most `max_documents` documents.
 
     Rows with a null `lang` or without a letter are not used. If no row is left, the model knows no language.
     """
-    text = utf8(F.col("text"))
-    start = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.length(text) - excerpt_bytes + 1, F.lit(1)))
-    excerpts = docs.where(F.col("text").rlike(_LETTER)).select(
-        "doc_id", "lang", F.substring(text, (start + 1).cast("int"), excerpt_bytes).alias("excerpt")
-    )
-    sample = balanced_sample(excerpts, "lang", max_documents).collect()
+    usable = docs.where(F.col("text").rlike(_LETTER)).select("doc_id", "lang", utf8(F.col("text")).alias("text"))
+    sample = balanced_sample(usable, "lang", max_documents).collect()
     languages = tuple(sorted({row.lang for row in sample}))
     if not languages:
         return LanguageModel((), None)
     random = np.random.default_rng(seed)
     weights = gru.initial_weights(units, len(languages), random)
-    by_language = [[bytes(row.excerpt) for row in sample if row.lang == language] for language in languages]
+    by_language = [[bytes(row.text) for row in sample if row.lang == language] for language in languages]
     gru.train(weights, _training_batches(by_language, random), np.linspace(0.03, 0.002, updates))
-    return LanguageModel(languages, weights)
+    return LanguageModel(languages, weights, window_bytes)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Set the column `language`, a struct of `lang`, its `score` and the `probabilities` of all languages.
 
     A text that is null or has no letter is 'und' with score 0, and so is any text if the model knows no
-    language. A tie goes to the first language by code point. Every row is kept, repeated ones too.
+    language. A tie goes to the first language by code point. Every row is kept, repeated ones too, and a given column
+    of that name is replaced. An empty corpus gives no rows.
     """
     text = F.when(F.col("text").rlike(_LETTER), F.col("text"))
     result = "struct<lang: string, score: double, probabilities: map<string, double>>"
@@ -101,7 +109,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def label_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Set `language_spans`, the label of every position as runs of UTF-8 bytes; empty for null and empty texts."""
+    """Set or replace `language_spans`: the label of every position, as runs of UTF-8 bytes; none for a null text."""
     result = "array<struct<start: long, end: long, lang: string>>"
     return docs.withColumn("language_spans", map_texts(F.col("text"), model.spans, result))
 
@@ -109,23 +117,23 @@ def label_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _training_batches(
     by_language: list[list[bytes]], random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    def window(excerpts: list[bytes]) -> bytes:
-        excerpt = excerpts[random.integers(len(excerpts))]
+    def window(texts: list[bytes]) -> bytes:
+        text = texts[random.integers(len(texts))]
         # Some windows are cut short, as short texts and the ends of long ones are.
-        length = min(random.integers(4, 4 * _WINDOW_BYTES), _WINDOW_BYTES, len(excerpt))
-        start = random.integers(len(excerpt) - length + 1)
-        return excerpt[start : start + length]
+        length = min(random.integers(4, 4 * WINDOW_BYTES), WINDOW_BYTES, len(text))
+        start = random.integers(len(text) - length + 1)
+        return text[start : start + length]
 
     while True:
         labels = random.integers(len(by_language), size=_WINDOWS_PER_UPDATE)
-        sequences = _windows([window(by_language[label]) for label in labels]).T
+        sequences = _windows([window(by_language[label]) for label in labels], WINDOW_BYTES).T
         yield sequences, np.broadcast_to(labels, sequences.shape)
 
 
-def _window_count(text: bytes) -> int:
-    return -(-len(text) // _WINDOW_BYTES)
+def _window_count(text: bytes, width: int) -> int:
+    return -(-len(text) // width)
 
 
-def _windows(texts: list[bytes]) -> np.ndarray:
-    padded = b"".join(text.ljust(_window_count(text) * _WINDOW_BYTES, bytes([gru.PAD])) for text in texts)
-    return np.frombuffer(padded, np.uint8).reshape(-1, _WINDOW_BYTES)
+def _windows(texts: list[bytes], width: int) -> np.ndarray:
+    padded = b"".join(text.ljust(_window_count(text, width) * width, bytes([gru.PAD])) for text in texts)
+    return np.frombuffer(padded, np.uint8).reshape(-1, width)

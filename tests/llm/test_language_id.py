@@ -1,7 +1,10 @@
 import zlib
+from dataclasses import replace
+from itertools import batched
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stockyard.llm import gru, jobs, language_id
 from tests.llm.support import corpus
@@ -13,6 +16,38 @@ def model(spark, tiny_data_dir):
     return language_id.fit(jobs.read_table(spark, tiny_data_dir, "documents"), updates=60)
 
 
+def plain_probabilities(weights, sequence):
+    """The network's equations, one byte and one direction at a time."""
+    logits = np.tile(weights.bias.T.astype(float), (len(sequence), 1))
+    for direction, places in enumerate([range(len(sequence)), reversed(range(len(sequence)))]):
+        state = np.zeros(weights.inputs.shape[-1])
+        for place in places:
+            driven = weights.inputs[:, 256 * direction + sequence[place]]
+            carried = state @ weights.recurrent[:, direction]
+            update, reset = (0.5 + 0.5 * gate / (1 + abs(gate)) for gate in (driven + carried)[:2])
+            candidate = driven[2] + reset * carried[2]
+            state = update * state + (1 - update) * candidate / (1 + abs(candidate))
+            logits[place] += weights.outputs[direction] @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("window_bytes", [None, 128])
+def test_scores_match_a_plain_pass_over_every_byte(spark, model, tiny_data_dir, window_bytes):
+    texts = [row["text"][: 40 * number + 9] for number, row in enumerate(load_rows(tiny_data_dir, "documents")[:12])]
+    found = language_id.identify(corpus(spark, texts), replace(model, window_bytes=window_bytes))
+    for row, text in zip(rows_of(found), map(str.encode, texts), strict=True):
+        windows = batched(text, window_bytes or len(text))
+        expected = np.vstack([plain_probabilities(model.weights, window) for window in windows]).mean(axis=0)
+        assert [share for _, share in row["language"]["probabilities"]] == pytest.approx(expected, abs=1e-4)
+
+
+def test_training_sees_all_parts_of_a_long_text(spark):
+    docs = corpus(spark, ["".join(letter * 9000 for letter in letters) for letters in ("aceg", "bdfh")])
+    learned = language_id.fit(docs.withColumn("lang", F.col("doc_id").cast("string")), updates=30)
+    probes = corpus(spark, [letter * 50 for letter in "abcdefgh"]).withColumn("language", F.lit("mine"))
+    assert [row["language"]["lang"] for row in rows_of(language_id.identify(probes, learned))] == ["0", "1"] * 4
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = gru.Weights(*[array.astype(np.float64) for array in gru.initial_weights(3, 2, random)])
