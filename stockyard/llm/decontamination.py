@@ -38,6 +38,7 @@ def contamination(
     word is hit if it lies in an occurrence of a window; `hit_spans` are the runs of such words, from 0, end exclusive.
     Null and empty texts have no words and are clean, as is everything if the benchmark is empty. Repeated documents
     each get their result. An item id is listed once, and an item with a null id hits words without being listed.
+    An empty corpus gives no rows.
     """
     return _judged(docs, benchmark, window_words, gram_words, min_hit_percent).drop("key")
 

@@ -114,7 +114,8 @@ def find_personal_data(
     """Set `pii_spans`: the `start`, `end`, `kind`, `score` and `is_base` of each span, ordered by these.
 
     Null and empty texts have no spans. Of added spans that overlap, the higher score wins, then the earlier and
-    then the longer one. Every row is kept, repeated ones too.
+    then the longer one. Every row is kept, repeated ones too, and a given column of that name is replaced. An empty
+    corpus gives no rows.
     """
 
     def find(texts: list[bytes]) -> list[list[tuple]]:

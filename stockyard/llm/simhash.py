@@ -36,7 +36,7 @@ def near_duplicate_groups(
     """Per row: `doc_id`, `fingerprint`, and as `component_id` the smallest id that a chain of links reaches.
 
     Texts without words are linked like any others. Repeated rows each get their result. A null id takes part
-    but never names a group, so `component_id` is null only if all ids of the group are.
+    but never names a group, so `component_id` is null only if all ids of the group are. An empty corpus gives no rows.
     """
     prints, firsts = _group(docs, shingle_words, max_distance, tile_rows)
     return prints.join(firsts, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -9,12 +9,9 @@ import base64
 import os
 from collections.abc import Callable, Sequence
 from functools import cache
+from importlib import import_module
 from pathlib import Path
 
-import regex
-import sentencepiece
-import tiktoken
-import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +34,8 @@ class Tokenizer:
     """
 
     def __init__(self, path: str | None = None, split_pattern: str = SPLIT_PATTERN):
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"Name a vocabulary file, or set TOKENIZER_DIR to a folder with {DEFAULT_VOCABULARY}.")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         if file.suffix not in (".tiktoken", ".json", ".model"):
             raise ValueError(f"{file.name} is not a kind of vocabulary file that can be read.")
@@ -48,14 +47,16 @@ class Tokenizer:
         return [len(self._encode(text.decode(errors="replace"))) for text in texts]
 
     def _load(self) -> Callable[[str], Sequence]:
+        """Only the library that reads this kind of file has to be installed."""
         if self._kind == ".model":
-            return sentencepiece.SentencePieceProcessor(model_proto=self._content).encode
+            return import_module("sentencepiece").SentencePieceProcessor(model_proto=self._content).encode
         if self._kind == ".json":
-            tokenizer = tokenizers.Tokenizer.from_buffer(self._content)
+            tokenizer = import_module("tokenizers").Tokenizer.from_buffer(self._content)
             tokenizer.encode_special_tokens = True
             tokenizer.no_truncation()
             tokenizer.no_padding()
             return lambda text: tokenizer.encode(text, add_special_tokens=False)
+        regex, tiktoken = import_module("regex"), import_module("tiktoken")
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._content.splitlines())}
 
         @cache
@@ -72,7 +73,7 @@ class Tokenizer:
 
 
 def with_token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Set `n_tokens`, the encoded length of the whole text; 0 for null and empty texts."""
+    """Set or replace `n_tokens`, the encoded length of the whole text; 0 for null and empty texts."""
     return docs.withColumn("n_tokens", map_texts(F.col("text"), tokenizer.lengths, "long"))
 
 

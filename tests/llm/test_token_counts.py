@@ -1,5 +1,6 @@
 import math
 import os
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -46,6 +47,20 @@ def test_a_very_long_run_of_one_character_is_counted(unit):
     assert long == pytest.approx(short * 2**9, rel=0.01)
 
 
+def test_the_splitter_for_very_long_texts_counts_exactly_alike(monkeypatch, tiny_data_dir):
+    texts = ["".join(parts).encode() for parts in product([*" \n\xa0aÉ7!漢", "'s"], repeat=4)]
+    texts += [row["text"].encode() for row in load_rows(tiny_data_dir, "documents")]
+    usual = Tokenizer().lengths(texts)
+    monkeypatch.setattr(token_counts, "_SPLITTER_STACK", 0)
+    assert Tokenizer().lengths(texts) == usual
+
+
+def test_a_missing_vocabulary_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        Tokenizer()
+
+
 def test_odd_rows(odd_docs):
     documents = by(token_counts.length_histogram(odd_docs, Tokenizer()), "n_tokens", "documents")
     assert documents == {0: 2, 2: 4, 3: 1, 4: 1, max(documents): 1} and max(documents) > 140_000
