@@ -10,7 +10,8 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ _SYMBOL_BITS, _CONTEXT = 5, 3
 _SYMBOLS, _STATES = 1 << _SYMBOL_BITS, 1 << _SYMBOL_BITS * _CONTEXT
 
 _KEEP, _DROP, _AS_LETTER, _READINGS = 0, 1, slice(2, 4), 4
-_LONGEST_STRETCH = 128
+_PART_POSITIONS = 128
 _TABLE_SIZE = 0x20001
 _GAP = "\n" * _CONTEXT
 
@@ -139,30 +140,81 @@ def viterbi(
 
     `symbols` and `costs` have a row per position and a column per reading. A lattice begins where `is_first` is set,
     after the symbols in its entry of `contexts`. A path's state is the last symbols that it has put out.
+
+    A long lattice is cut into parts that run side by side too, at first from a guess. A part then runs again from the
+    paths that survive the part before, until these no longer change. The result is that of one unbroken pass. Paths
+    soon forget where they came from, so that usually takes a single repetition.
     """
-    is_last = np.roll(is_first, -1)
-    position, state = np.flatnonzero(is_first), contexts
-    cost, origin, trail = np.zeros(len(position), np.float32), np.arange(len(position)), []
-    while len(position):
-        path, reading = np.nonzero(costs[position] < np.inf)
-        position, is_kept = position[path], reading != _DROP
-        gram = state[path] << _SYMBOL_BITS | symbols[position, reading]
-        cost = cost[path] + costs[position, reading] + is_kept * gram_costs[gram]
-        state = np.where(is_kept, gram % _STATES, state[path])
-
-        rivals = position * _STATES + state * ~is_last[position]
-        cheapest_first = np.lexsort((cost, rivals))
-        best = cheapest_first[run_starts(rivals[cheapest_first])]
-        trail.append((position[best], reading[best], origin[path[best]]))
-        origin = np.flatnonzero(~is_last[position[best]])
-        position, state, cost = position[best[origin]] + 1, state[best[origin]], cost[best[origin]]
-
-    chosen, on_path = np.full(len(costs), _KEEP), np.empty(0, int)
-    for position, reading, origin in reversed(trail):
-        on_path = np.concatenate([on_path, np.flatnonzero(is_last[position])])
-        chosen[position[on_path]] = reading[on_path]
-        on_path = origin[on_path]
-    return chosen
+    places, is_last = np.arange(len(is_first)), np.roll(is_first, -1)
+    depth = places - np.maximum.accumulate(places * is_first)
+    is_cut = (depth % _PART_POSITIONS == _PART_POSITIONS - 1) & ~is_last
+    trellis, cuts = _Trellis(symbols, costs, gram_costs, is_last, is_cut), np.flatnonzero(is_cut)
+    starts = np.append(np.flatnonzero(is_first), cuts + 1)
+    survivors = trellis.run(starts, np.append(contexts, 0 * cuts), np.zeros(len(starts)))
+    is_uncut = is_last[survivors.position] & (depth[survivors.position] < _PART_POSITIONS)
+    last_steps, survivors = survivors.step[is_uncut].tolist(), survivors[~is_uncut]
+
+    handed_on, ways = {}, {}
+    while len(survivors):
+        again = []
+        for end, paths in groupby(sorted(survivors.tolist()), itemgetter(0)):
+            _, states, totals, steps, entries = zip(*paths, strict=True)
+            ways[end] = dict(zip(states, zip(steps, entries, strict=True), strict=True))
+            arrears = [round(total - min(totals), 9) for total in totals]
+            onward = [(end + 1, *path) for path in zip(states, arrears, strict=True)]
+            if is_cut[end] and onward != handed_on.get(end):
+                handed_on[end] = onward
+                again += onward
+        survivors = trellis.run(*map(np.array, zip(*again, strict=True))) if again else ()
+
+    state = None
+    for end in sorted(ways, reverse=True):
+        step, state = ways[end].popitem()[1] if is_last[end] else ways[end][state]
+        last_steps.append(step)
+    return trellis.readings(np.array(last_steps, int))
+
+
+class _Trellis:
+    """Each surviving path leaves a step on the trail: its position, its reading and the number of the step before."""
+
+    def __init__(
+        self, symbols: np.ndarray, costs: np.ndarray, gram_costs: np.ndarray, is_last: np.ndarray, is_cut: np.ndarray
+    ):
+        self._symbols, self._costs, self._gram_costs = symbols, costs, gram_costs
+        self._is_last, self._is_end, self._trail, self._n_steps = is_last, is_last | is_cut, bytearray(), 0
+
+    def run(self, position: np.ndarray, state: np.ndarray, cost: np.ndarray) -> np.recarray:
+        """Extend paths to the ends of their parts. Survivors have their last `step` and their state on `entry`."""
+        step, entry = np.full(len(position), -1), state
+        ended = [[column[:0] for column in (position, state, cost, step, entry)]]
+        while len(position):
+            path, reading = np.nonzero(self._costs[position] < np.inf)
+            position, is_kept = position[path], reading != _DROP
+            gram = state[path] << _SYMBOL_BITS | self._symbols[position, reading]
+            cost = cost[path] + self._costs[position, reading] + is_kept * self._gram_costs[gram]
+            state = np.where(is_kept, gram % _STATES, state[path])
+
+            rivals = position * _STATES + state * ~self._is_last[position]
+            cheapest_first = np.lexsort((cost, rivals))
+            best = cheapest_first[run_starts(rivals[cheapest_first])]
+            self._trail += np.array([position[best], reading[best], step[path[best]]], np.int32).T.tobytes()
+            paths = position[best], state[best], cost[best], self._n_steps + np.arange(len(best)), entry[path[best]]
+            self._n_steps += len(best)
+            if (is_done := self._is_end[position[best]]).any():
+                ended.append([column[is_done] for column in paths])
+                paths = [column[~is_done] for column in paths]
+            position, state, cost, step, entry = paths[0] + 1, *paths[1:]
+        columns = [*map(np.concatenate, zip(*ended, strict=True))]
+        return np.rec.fromarrays(columns, names="position, state, cost, step, entry")
+
+    def readings(self, steps: np.ndarray) -> np.ndarray:
+        """The reading at every position, on the paths that end with these steps."""
+        position, reading, before = np.frombuffer(self._trail, np.int32).reshape(-1, 3).T
+        chosen = np.full(len(self._costs), _KEEP)
+        while len(steps):
+            chosen[position[steps]] = reading[steps]
+            steps = before[steps][before[steps] >= 0]
+        return chosen
 
 
 def _drop_costs(points: np.ndarray, in_word: np.ndarray) -> np.ndarray:
@@ -183,14 +235,13 @@ def _stretches(is_ambiguous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions that need decoding, and which of them begin a lattice.
 
     After `_CONTEXT` characters with one reading, all paths are in the same state, so the text falls apart into
-    independent stretches. A very long one is decoded in parts, each after the characters as they are written.
+    independent stretches, each of which is decoded whole.
     """
     is_undecided = np.zeros_like(is_ambiguous)
     for back in range(1, _CONTEXT + 1):
         is_undecided[back:] |= is_ambiguous[:-back]
     positions = np.flatnonzero(is_ambiguous | is_undecided)
-    stretch_start = np.maximum.accumulate(positions * ~is_undecided[positions])
-    return positions, (positions - stretch_start) % _LONGEST_STRETCH == 0
+    return positions, ~is_undecided[positions]
 
 
 def _grams(columns: list[np.ndarray]) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Toxicity scores that see through disguised spelling.
 
 Texts are restored first (see `deobfuscation`). The classifier then looks for cues in the restored text: pieces of
-words that are far more common in toxic documents than in others. Cues only ever raise a score, so friendly
-words around an insult do not cancel it.
+words that are far more common in toxic documents than in others. Every passage of a text is scored by the cues in
+it, and the text gets the score of its worst passage. So no amount of friendly text around an insult cancels it, and
+chance cues that lie far apart in a long text do not add up.
 """
 
 from __future__ import annotations
@@ -16,20 +17,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm import deobfuscation
-from stockyard.llm.batches import chunks, map_batches, map_texts, run_starts
+from stockyard.llm.batches import chunks, map_batches, map_texts, ranges, run_starts
 from stockyard.llm.deobfuscation import Alphabet, Deobfuscator
 from stockyard.llm.documents import balanced_sample, utf8
 from stockyard.session import scratch_tables
 
 THRESHOLD = 0.7
+PASSAGE_CHARS = 1000
 
 _PIECE_LENGTHS = (4, 5, 6)
 _ODD_MULTIPLIER = 0x9E3779B1
 _SIEVE_BITS = 18
-# A word that is repeated all over a document counts no more often than this.
-_MAX_REPEATS = 5
-# A longer text holds more cues by chance, so beyond this length they weaken with its fourth root.
-_USUAL_CHARS = 2000
+# When cues are chosen, a piece counts once in each stretch of this length, so that mere repetition makes no cue.
+_STRETCH_CHARS = 250
+# Different cues say more than one cue again and again, so a repeat within a passage has this share of its weight.
+REPEAT_SHARE = 0.25
+# Weights are multiples of this, which makes their sums exact whatever other texts are scored along with a text.
+_WEIGHT_STEP = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -40,17 +44,48 @@ class ToxicityModel:
     cues: np.ndarray
     weights: np.ndarray
     bias: float
+    passage_chars: int
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        text, cue, strength = _find_cues(self.deobfuscator, self.cues, texts)
+        passages = _Passages(*find_cues(self.deobfuscator, self.cues, texts), self.passage_chars)
+        text, cue, strength = passages.worst(self.weights)
         return _sigmoid(self.bias + np.bincount(text, self.weights[cue] * strength, len(texts)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, max_cues: int = 2000) -> ToxicityModel:
+class _Passages:
+    """The stretches of `chars` characters that begin at a cue. No other stretch can hold more."""
+
+    def __init__(self, text: np.ndarray, position: np.ndarray, cue: np.ndarray, chars: int):
+        place, by_cue = text << 40 | position, np.argsort(cue, kind="stable")
+        self._text, self._cue, self._previous = text, cue, np.full(len(cue), -1)
+        self._previous[by_cue[1:]] = np.where(np.diff(cue[by_cue]) == 0, by_cue[:-1], -1)
+        self._first, self._end = np.searchsorted(place, place - chars, "right"), np.searchsorted(place, place + chars)
+
+    def worst(self, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text, the number and the strength of each cue in its text's highest-scoring passage."""
+        weight, starts = weights[self._cue], run_starts(self._text)
+        # An occurrence enters the passages as a repeat, counts in full once the one before it is out, and leaves.
+        changes = REPEAT_SHARE * np.bincount(self._first, weight, len(weight)) - np.append(0, weight)[:-1]
+        changes += (1 - REPEAT_SHARE) * np.bincount(np.maximum(self._first, self._previous + 1), weight, len(weight))
+        worst = np.lexsort((-np.cumsum(changes), self._text))[starts]
+        sizes = self._end[worst] - worst
+        inside = ranges(worst, sizes)
+        is_repeat = self._previous[inside] >= np.repeat(worst, sizes)
+        return self._text[inside], self._cue[inside], np.where(is_repeat, REPEAT_SHARE, 1)
+
+
+def fit(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 8000,
+    max_cues: int = 2000,
+    passage_chars: int = PASSAGE_CHARS,
+) -> ToxicityModel:
     """Learn spelling from all of `docs`, and toxicity from at most `max_examples` that `labels` covers.
 
     `labels` has `doc_id` and `toxic`, 0 or 1. Null ids and labels are ignored, and an id with both labels counts as
-    toxic. Without a toxic example nothing is learned, and every score is far below the threshold.
+    toxic. Without a toxic example nothing is learned, and every score is far below the threshold. The model has
+    weights for the `max_cues` most telling pieces.
     """
     deobfuscator = deobfuscation.fit(docs)
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
@@ -62,17 +97,20 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, max_cues:
         cues = _choose_cues(keep(_piece_counts(examples, deobfuscator)), max_cues)
 
         def describe(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            text, cue, strength = _find_cues(deobfuscator, cues, texts)
+            text, position, cue = find_cues(deobfuscator, cues, texts)
             borders = np.searchsorted(text, np.arange(1, len(texts)))
-            return zip(np.split(cue, borders), np.split(strength, borders), strict=True)
+            return zip(np.split(position, borders), np.split(cue, borders), strict=True)
 
-        found = map_texts(F.col("text"), describe, "struct<cue: array<long>, strength: array<double>>")
+        found = map_texts(F.col("text"), describe, "struct<position: array<long>, cue: array<long>>")
         table = examples.select("doc_id", "toxic", found.alias("found")).toArrow().flatten().sort_by("doc_id")
-    return ToxicityModel(deobfuscator, cues, *_regress(table, len(cues)))
+    return ToxicityModel(deobfuscator, cues, *_regress(table, len(cues), passage_chars), passage_chars)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Set `toxicity`, from 0 to 1, from the whole text alone. Null and empty texts get the least score there is."""
+    """Set `toxicity`, from 0 to 1, from the whole text alone, in place of any column of that name.
+
+    Null and empty texts get the least score there is. Every row is kept, and an empty corpus gives no rows.
+    """
     return docs.withColumn("toxicity", map_texts(F.col("text"), model.scores, "double"))
 
 
@@ -82,7 +120,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _pieces(alphabet: Alphabet, points: np.ndarray, gaps: np.ndarray, sieve: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The text, hash and capped count of each distinct piece whose hash passes the sieve, ordered by text.
+    """The text, position and hash of each piece whose hash passes the sieve, in order.
 
     A piece lies inside one restored word, and may include the word's start and end as spaces.
     """
@@ -94,31 +132,36 @@ def _pieces(alphabet: Alphabet, points: np.ndarray, gaps: np.ndarray, sieve: np.
         in_word = in_word[:-1] & is_letter[length - 2 : -1] if length > 2 else in_word[:-1]
         if length in _PIECE_LENGTHS:
             starts = np.flatnonzero(in_word & sieve.take(hashes >> 32 - _SIEVE_BITS))
-            found.append((np.searchsorted(gaps, starts) - 1) << 32 | hashes[starts])
-    pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, np.minimum(counts, _MAX_REPEATS)
+            found.append(starts << 32 | hashes[starts])
+    pieces = np.sort(np.concatenate(found), kind="stable")
+    return np.searchsorted(gaps, pieces >> 32) - 1, pieces >> 32, pieces & 0xFFFFFFFF
 
 
-def _find_cues(deobfuscator: Deobfuscator, cues: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """The text, the number and the strength of each cue that occurs, ordered by text."""
+def find_cues(deobfuscator: Deobfuscator, cues: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The text, the position in the restored texts and the number of each cue that occurs, in order."""
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[cues >> 32 - _SIEVE_BITS] = True
     points, gaps = deobfuscator.decode(texts)
-    text, piece, count = _pieces(deobfuscator.alphabet, points, gaps, sieve)
-    strength = np.sqrt(count) * np.minimum(_USUAL_CHARS / np.diff(gaps), 1)[text] ** 0.25
+    text, position, piece = _pieces(deobfuscator.alphabet, points, gaps, sieve)
     is_cue = np.isin(piece, cues)
-    return text[is_cue], np.searchsorted(cues, piece[is_cue]), strength[is_cue]
+    return text[is_cue], position[is_cue], np.searchsorted(cues, piece[is_cue])
 
 
 def _piece_counts(examples: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
-    """Per `piece`: how often it occurs in toxic and in clean examples, and in how many toxic ones."""
+    """Per `piece`: how many stretches of toxic and of clean examples hold it, and how many toxic examples do."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         everything = np.ones(1 << _SIEVE_BITS, bool)
         for batch in batches:
             labels, tallies = batch["toxic"].to_numpy(zero_copy_only=False), []
             for texts in chunks(batch["text"]):
-                text, piece, count = _pieces(deobfuscator.alphabet, *deobfuscator.decode(texts), everything)
+                points, gaps = deobfuscator.decode(texts)
+                text, position, piece = _pieces(deobfuscator.alphabet, points, gaps, everything)
+                held = np.sort(piece << 31 | position - (position - gaps[text]) % _STRETCH_CHARS)
+                held = held[run_starts(held)]
+                piece, text = held >> 31, np.searchsorted(gaps, held & 2**31 - 1, "right") - 1
+                firsts = run_starts(piece << 31 | text)
+                text, piece, count = text[firsts], piece[firsts], np.diff(firsts, append=len(held))
                 is_toxic, labels = labels[text], labels[len(texts) :]
                 tallies.append(_summed(np.column_stack([piece, count * is_toxic, count * ~is_toxic, is_toxic])))
             yield _summed(np.concatenate(tallies)).T
@@ -142,14 +185,21 @@ def _choose_cues(counts: DataFrame, max_cues: int, min_lift: float = 6.0) -> np.
     return np.sort(telling.orderBy(lift.desc(), "piece").limit(max_cues).toArrow()["piece"].to_numpy())
 
 
-def _regress(examples: pa.Table, n_cues: int, penalty: float = 0.02, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression with balanced classes, non-negative weights and an L2 penalty, fitted by AdaGrad."""
-    cues, strengths = (examples[f"found.{name}"].combine_chunks() for name in ("cue", "strength"))
-    example, cue, strength = (a.to_numpy() for a in (cues.value_parent_indices(), cues.flatten(), strengths.flatten()))
+def _regress(
+    examples: pa.Table, n_cues: int, passage_chars: int, penalty: float = 0.02, steps: int = 300
+) -> tuple[np.ndarray, float]:
+    """Logistic regression on each example's worst passage, fitted by AdaGrad.
+
+    Classes are balanced, and weights are non-negative and have an L2 penalty.
+    """
+    positions, cues = (examples[f"found.{name}"].combine_chunks() for name in ("position", "cue"))
+    found = (array.to_numpy() for array in (cues.value_parent_indices(), positions.flatten(), cues.flatten()))
+    passages = _Passages(*found, passage_chars)
     labels = examples["toxic"].to_numpy().astype(bool)
     importance = np.where(labels, max((~labels).sum() / max(labels.sum(), 1), 1), 1)
     parameters, squares = np.append(np.zeros(n_cues), -3.0), np.full(n_cues + 1, 1e-12)
     for _ in range(steps):
+        example, cue, strength = passages.worst(parameters)
         errors = _sigmoid(parameters[-1] + np.bincount(example, parameters[cue] * strength, len(labels))) - labels
         errors *= importance
         of_weights = np.bincount(cue, errors[example] * strength, n_cues) + penalty * parameters[:-1]
@@ -158,7 +208,7 @@ def _regress(examples: pa.Table, n_cues: int, penalty: float = 0.02, steps: int
         parameters -= 0.5 * gradient / np.sqrt(squares)
         # A text without cues is never called toxic, even if all examples are.
         parameters[:-1], parameters[-1] = parameters[:-1].clip(min=0), min(parameters[-1], 0)
-    return parameters[:-1], float(parameters[-1])
+    return np.round(parameters[:-1] / _WEIGHT_STEP) * _WEIGHT_STEP, float(parameters[-1])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

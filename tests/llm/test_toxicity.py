@@ -1,6 +1,7 @@
 """The insults and their disguises here are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -50,6 +51,59 @@ def test_viterbi_finds_the_cheapest_of_all_paths():
         assert cost(chosen[start : start + length], start, context) == pytest.approx(cheapest)
 
 
+def test_a_long_disguised_stretch_is_decoded_in_one_piece(model):
+    """Each digit stands for itself or a letter, and no two neighbours are equal, so none can be dropped."""
+    draw, (alphabet, gram_costs) = random.Random(1), vars(model.deobfuscator).values()
+    text = "".join(draw.choice(["0135", "4679"][place % 2]) for place in range(1000))
+    paths = {0: (0.0, "")}
+    for char in text + "\n\n\n":
+        longer = {}
+        for (state, (cost, read)), reading in product(paths.items(), char + deobfuscation.LOOKALIKES.get(char, "")):
+            gram = state * 32 + int(alphabet.symbols(ord(reading)))
+            path = cost + 2.0 * (reading != char) + float(gram_costs[gram]), read + reading
+            longer[gram % 32**3] = min(path, longer.get(gram % 32**3, path))
+        paths = longer
+    assert model.deobfuscator.restore([text.encode()]) == [paths[0][1].strip()]
+
+
+@pytest.mark.parametrize("part_positions", [1, 2, 7, 128])
+def test_cutting_lattices_into_parts_changes_no_reading(monkeypatch, part_positions):
+    draw, is_first = np.random.default_rng(2), np.isin(range(900), [0, 1, 8, 136, 393])
+    symbols, gram_costs = draw.integers(3, size=(900, 4)), draw.random(32**4).astype(np.float32)
+    costs = np.where(draw.random(symbols.shape) < [1, 0.5, 0.7, 0.3], draw.random(symbols.shape), np.inf)
+
+    def decoded(positions):
+        monkeypatch.setattr(deobfuscation, "_PART_POSITIONS", positions)
+        return deobfuscation.viterbi(symbols, costs, is_first, np.arange(5), gram_costs).tolist()
+
+    assert decoded(part_positions) == decoded(1000)
+
+
+def test_a_score_is_that_of_the_worst_of_all_passages(spark, model, data_dir):
+    def plain_score(text):
+        hits = [*zip(*toxicity.find_cues(model.deobfuscator, model.cues, [text.encode()])[1:], strict=True)]
+        starts = {place + shift for place, _ in hits for shift in (0, 1 - model.passage_chars)}
+        passages = [Counter(cue for place, cue in hits if 0 <= place - start < model.passage_chars) for start in starts]
+        evidence = [sum(model.weights[cue] * (3 + count) / 4 for cue, count in held.items()) for held in passages]
+        return 1 / (1 + np.exp(-model.bias - max(evidence, default=0)))
+
+    docs = jobs.read_table(spark, data_dir, "documents").withColumn("toxicity", F.lit("mine"))
+    rows = rows_of(toxicity.with_toxicity(docs, model))
+    assert [row["toxicity"] for row in rows] == pytest.approx([plain_score(row["text"]) for row in rows], abs=1e-12)
+    assert rows_of(toxicity.with_toxicity(docs.limit(0), model)) == []
+
+
+def test_added_text_never_lowers_a_score_and_clean_texts_do_not_add_up(model, data_dir):
+    texts = [row["text"].encode() for row in load_rows(data_dir, "documents")]
+    scores = dict(zip(texts, model.scores(texts), strict=True))
+    toxic = [text for text in scores if scores[text] >= toxicity.THRESHOLD]
+    harmless = b"\n\n\n".join(text for text in scores if scores[text] < 0.2)
+    assert len(harmless) > 1_000_000 and model.scores([harmless]) < toxicity.THRESHOLD
+    assert all(model.scores([text + b"\n\n\n" + harmless[:100_000]]) >= scores[text] for text in toxic)
+    five_times, endlessly = model.scores([b"idiot " * 5, b"idiot " * 50_000])
+    assert toxicity.THRESHOLD <= five_times <= endlessly
+
+
 def test_disguises_are_undone_and_plain_text_is_not_touched(spark, model):
     plain = ["", "The end of it.", "of 174.91.180.241 and", "漢字 𠀀 😀"]
     docs = corpus(spark, [*[f"the {word} of" for word in DISGUISES], *plain])
