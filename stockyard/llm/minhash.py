@@ -10,7 +10,7 @@ leaves only the pairs that can be links. So documents that merely share a long p
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -24,8 +24,8 @@ from stockyard.llm.batches import map_texts, run_starts, scramble
 from stockyard.llm.documents import document_key, keyed
 from stockyard.llm.sieve import sieved
 from stockyard.operators.components import relabel
-from stockyard.operators.joins import salted_join
-from stockyard.session import materialize, scratch_tables
+from stockyard.operators.joins import salted_join, stack
+from stockyard.session import Keep, materialize, scratch_tables, tasks_for
 
 _SKETCH = "struct<digest: binary, n_shingles: long, bands: array<long>>"
 
@@ -105,40 +105,54 @@ def _group(docs: DataFrame, resemblance: Resemblance) -> tuple[DataFrame, DataFr
     sketch = map_texts(F.col("text"), resemblance.sketches, _SKETCH)
     sketches = texts.select("key", "doc_id", sketch.alias("sketch")).select("key", "doc_id", "sketch.*")
     sketches = materialize(sketches.withColumn("row_no", F.monotonically_increasing_id()))
-    with scratch_tables(docs.sparkSession) as keep:
+    with scratch_tables(docs.sparkSession) as keep_wide:
+        tasks = tasks_for(docs.sparkSession, sketches.count())
+
+        def keep(narrow: DataFrame) -> DataFrame:
+            return keep_wide(narrow.repartition(tasks))
+
         least = [F.min(name).alias(alias) for name, alias in (("row_no", "node"), ("key", "key"), ("doc_id", "id"))]
-        classes = keep(sketches.where("n_shingles > 0").groupBy("digest", "bands").agg(*least))
-        components = _link(classes, texts, resemblance, keep)
+        classes = keep_wide(sketches.where("n_shingles > 0").groupBy("digest", "bands").agg(*least))
+        members = _band_members(classes, keep)
+        wanted = keep(classes.select("node", "key").join(members, "node", "left_semi"))
+        components = _link(members, keep_wide(_full_sets(wanted, texts, resemblance)), resemblance, keep)
+
         grouped = keep(_with_groups(classes.drop("bands"), components))
         firsts = grouped.groupBy("group").agg(F.min("key").alias("first_key"), F.min("id").alias("first_id"))
         named = salted_join(grouped, firsts, "group", spread_by="node")
         return sketches, materialize(named.select("digest", "first_key", "first_id"))
 
 
-def _link(
-    classes: DataFrame, texts: DataFrame, resemblance: Resemblance, keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The components of all links between classes that share a band."""
+def _band_members(classes: DataFrame, keep: Keep) -> DataFrame:
+    """Each class, as a `node`, once for every `bucket` that it shares with another, with that bucket's `leader`."""
     banded = classes.select("node", F.explode("bands").alias("bucket"))
     leaders = keep(_mixed_buckets(banded, "node", F.min("node").alias("leader")))
-    members = keep(salted_join(keep(sieved(banded, leaders, "bucket")), leaders, "bucket", spread_by="node"))
-    sets = keep(_full_sets(keep(classes.select("node", "key").join(members, "node", "left_semi")), texts, resemblance))
+    return keep(sieved(banded, leaders, "bucket").join(leaders, "bucket"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return keep(_similar(keep(pairs), sets, resemblance))
 
-    links = confirmed(_with_best_leader(members))
-    components = union_find.components(links)
-    members = keep(_with_groups(members, components))
-    unsettled = salted_join(members, keep(_mixed_buckets(members, "group")), "bucket", spread_by="node")
-    rare = keep(_rare_shingles(keep(sets.join(unsettled, "node", "left_semi")), resemblance, keep))
+def _link(members: DataFrame, sets: DataFrame, resemblance: Resemblance, keep: Keep) -> DataFrame:
+    """The components of all links between classes that share a band."""
+    links = [keep(_similar(keep(_with_best_leader(members)), sets, resemblance))]
+    components = union_find.components(*links)
+
+    def extended_by(pairs: DataFrame) -> DataFrame:
+        if (pairs := keep(pairs)).isEmpty():
+            return components
+        links.append(keep(_similar(pairs, sets, resemblance)))
+        return union_find.components(stack(*links))
+
+    unsettled = members.join(keep(_mixed_buckets(_with_groups(members, components), "group")), "bucket")
+    if (unsettled := keep(unsettled.select("node").distinct())).isEmpty():
+        return components
+    rare = keep(_with_groups(_rare_shingles(sets.join(unsettled, "node"), resemblance, keep), components))
 
     # The set with the most room is the least edited of its family, so it is similar to the most others.
-    members = _viable(_with_groups(rare, components), keep)
-    followers = members.where("group != leader.group AND room >= leader.size AND size <= leader.room")
-    links = links.union(confirmed(_with_best_leader(followers.withColumn("leader", F.col("leader.node")))))
-    members = _viable(_with_groups(members.select(*rare.columns), union_find.components(links)), keep)
-    return union_find.components(links.union(confirmed(_remaining_pairs(members, keep))))
+    leader = F.max(F.struct("room", "node", "size", "group")).alias("leader")
+    buckets = keep(_mixed_buckets(rare, "group", leader, F.min("size").alias("smallest")))
+    viable = keep(rare.join(buckets, "bucket").where("room >= smallest"))
+    followers = viable.where("group != leader.group AND room >= leader.size AND size <= leader.room")
+    components = extended_by(_with_best_leader(followers.withColumn("leader", F.col("leader.node"))))
+    return extended_by(_remaining_pairs(keep(_with_groups(viable.drop("leader"), components)), keep))
 
 
 def _with_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -163,8 +177,7 @@ def _full_sets(wanted: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
 
 def _with_best_leader(members: DataFrame) -> DataFrame:
     """One pair per class `b`: with the leader `a` that it shares the most buckets with."""
-    shared = members.where("node != leader").groupBy(F.col("node").alias("b"), "leader").count()
-    return shared.groupBy("b").agg(F.max(F.struct("count", "leader")).leader.alias("a"))
+    return members.where("node != leader").groupBy(F.col("node").alias("b")).agg(F.mode("leader").alias("a"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -173,7 +186,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> Dat
     return both.where(F.size("of_b") <= resemblance.largest_partner(F.size("of_a"), overlap)).select("a", "b")
 
 
-def _rare_shingles(sets: DataFrame, resemblance: Resemblance, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _rare_shingles(sets: DataFrame, resemblance: Resemblance, keep: Keep) -> DataFrame:
     """Each set in a `bucket` for every shingle that could be the rarest one that it has in common with a partner.
 
     They could then share only that shingle and the commoner ones, which leaves `room` for a partner of a certain
@@ -189,18 +202,11 @@ def _rare_shingles(sets: DataFrame, resemblance: Resemblance, keep: Callable[[Da
     return entries.where(room >= overlap).select("bucket", "node", "size", room.alias("room"))
 
 
-def _viable(members: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The members of buckets with several groups that have room for their smallest fellow, with their `leader`."""
-    members, leader = keep(members), F.max(F.struct("room", "node", "size", "group")).alias("leader")
-    buckets = keep(_mixed_buckets(members, "group", leader, F.min("size").alias("smallest")))
-    return keep(salted_join(members, buckets, "bucket", spread_by="node").where("room >= smallest").drop("smallest"))
-
-
-def _remaining_pairs(members: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _remaining_pairs(members: DataFrame, keep: Keep) -> DataFrame:
     """A link that is still missing has an end outside its bucket's largest group, so only those ends are paired."""
     sizes = members.groupBy("bucket", "group").count()
-    largest = keep(sizes.groupBy("bucket").agg(F.max(F.struct("count", "group")).group.alias("largest")))
-    outsiders = salted_join(members, largest, "bucket", spread_by="node").where("group != largest")
+    largest = keep(sizes.groupBy("bucket").agg(F.max_by("group", "count").alias("largest")))
+    outsiders = members.join(largest, "bucket").where("group != largest")
     outsiders = keep(outsiders.select("bucket", F.struct("node", "group", "size", "room").alias("other")))
     return (
         salted_join(members, outsiders, "bucket", spread_by="node")

@@ -47,21 +47,23 @@ class DisjointSets:
 
 
 def components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
-    """For links between the integers `a` and `b`: each linked `node` and the node that names its `component`.
+    """For a written table of links between integers `a` and `b`: each `node` and the one that names its `component`.
 
-    Every task unites its own links, about `links_at_once` at a time. A node that ends up under several roots links
-    these roots, and they are united in the same way, until no node has two.
+    Every task unites its own links, `links_at_once` at a time. A node that ends up under several roots links these
+    roots, and they are united in the same way, until so few links are left that one go takes them all.
     """
     with scratch_tables(links.sparkSession) as keep:
         nodes, unite = None, partial(_roots, links_at_once=links_at_once)
         while True:
-            rooted = keep(map_batches(links.select("a", "b"), unite, "node long, b long"))
-            named = keep(rooted.groupBy("node").agg(F.min("b").alias("component"), F.max("b").alias("rival")))
-            nodes = named.drop("rival") if nodes is None else relabel(nodes, "component", named)
-            disputed = named.where("component != rival").select("node", F.col("component").alias("a"))
-            if disputed.isEmpty():
-                return materialize(nodes)
-            links = rooted.join(disputed, "node").where("a != b").select("a", "b").distinct()
+            tasks = max(-(-links.count() // links_at_once), 1)
+            rooted = map_batches(links.select("a", "b").coalesce(tasks), unite, "node long, component long")
+            if tasks == 1:
+                return materialize(rooted if nodes is None else relabel(nodes, "component", keep(rooted)))
+            rooted = keep(rooted)
+            named = keep(rooted.groupBy("node").agg(F.min("component").alias("component")))
+            nodes = named if nodes is None else relabel(nodes, "component", named)
+            rivals = rooted.toDF("node", "a").join(named.toDF("node", "b"), "node").where("a != b")
+            links = keep(rivals.select("a", "b").distinct())
 
 
 def _roots(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
