@@ -1,59 +1,70 @@
-"""Removing lines that repeat across a corpus, exactly or nearly. Everything runs as DataFrame functions.
+"""Removing lines that repeat across a corpus, exactly or nearly.
 
-Lines are compared in normalised form: lower case, without punctuation, with single spaces. Each distinct line gets
-a 128-bit SimHash of its set of words, and a sketch of its character n-grams (`line_sketches`) for the near copies whose
-fingerprints lie far apart. Two lines are compared if their fingerprints or their sketches share a key and are close,
-and linked if their edit similarity confirms it. Of each connected group, the first occurrence in the corpus stays.
+Lines are compared in normalised form: lower case, without punctuation, with single spaces. Each distinct line gets a
+SimHash (`line_fingerprints`). Lines whose fingerprints agree in the blocks of a key (`pigeonhole`) are linked if their
+edit similarity confirms it (`edit_distance`). Of each connected group, the first occurrence in the corpus stays.
+
+Whether two lines are linked depends on those two alone, never on the size of the corpus or of a bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import batched, combinations, product
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.arrays import shared_prefix
-from stockyard.functions.evaluation import bind
+from stockyard.functions.evaluation import bind, computed_once
+from stockyard.llm import line_fingerprints, pigeonhole, union_find
+from stockyard.llm.batches import map_texts
 from stockyard.llm.documents import document_key, keyed
-from stockyard.llm.line_sketches import MARKS, are_alike, sketches
-from stockyard.operators.components import connected_components, relabel
-from stockyard.operators.joins import stack
-from stockyard.session import materialize, scratch_tables
+from stockyard.llm.edit_distance import with_anchored_distance, within_edits, words_line_up
+from stockyard.llm.line_fingerprints import BITS, REGIONS, SAMPLES_PER_REGION
+from stockyard.llm.sieve import sieved
+from stockyard.operators.components import relabel
+from stockyard.operators.joins import salted_join, stack
+from stockyard.session import Keep, materialize, scratch_tables, tasks_for
 
 _SEPARATOR = r"[\p{P}\p{Z}\p{Cc}]"
 # Most gaps between words are one space already. Spaces and plain letters are passed over by one table lookup each.
 _OTHER_GAP = f"[[^{ascii_lowercase} ]&&{_SEPARATOR}]{_SEPARATOR}*+"
-_HALVES = ("half_0", "half_1")
-_FILTER_SLOTS = 1 << 20
-_LOOKAHEAD = 8
-# A line of fewer bytes has under 2^15 words, so that 16 bits can count them.
-_LONG_LINE_BYTES = 2**16 - 1
-# Seven words are the most that lanes of four bits can count without reaching the sign bit.
-_RUN_WORDS, _RUN_LANE_BITS = 7, 4
+# So many copies of the fingerprints take about as much disk as the lines themselves.
+_ROUTES_AT_ONCE = 6
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """When two different lines are linked.
+    """When two different lines are linked: if they are compared, and 1 - edit distance / longer length is enough.
+
+    Each half of a SimHash is sixteen blocks, and any `key_blocks` of them make a key. Lines are compared if they share
+    a key and differ in `max_bit_distance` bits at most. Those within `certain_bits` always do, by the pigeonhole
+    principle, and more distant ones mostly do. They are also compared if they share a sample in every region and
+    `min_equal_samples` in all. `key_blocks=0` with `max_bit_distance=256` compares all pairs, in tiles.
 
-    `min_edit_similarity` bounds 1 - edit distance / longer length. Each half of a fingerprint is cut into `blocks`
-    blocks, and any two of them make a key. So fingerprints less than `2 * (blocks - 1)` bits apart always share a
-    key, and more distant ones often do. More blocks find more pairs, by more and shorter keys. Pairs more than
-    `max_bit_distance` apart are taken for chance meetings. Neither setting limits the pairs that sketches find.
+    Lines of more than `exact_chars` are aligned piece by piece, which can overstate their distance. None never does.
     """
 
     min_edit_similarity: float = 0.8
-    blocks: int = 4
-    max_bit_distance: int = 24
+    key_blocks: int = 3
+    max_bit_distance: int = 64
+    min_equal_samples: int = 5
+    exact_chars: int | None = 8192
+
+    @property
+    def certain_bits(self) -> int:
+        return min(2 * (BITS // 16 - self.key_blocks) + 1, self.max_bit_distance)
+
+    def simhash_keys(self) -> pigeonhole.Keys:
+        keys = {key for half in batched(range(BITS // 8), BITS // 16) for key in combinations(half, self.key_blocks)}
+        return pigeonhole.Keys("simhash", "u1", [*keys], self.max_bit_distance, counts_bits=True)
 
-    def key_masks(self) -> list[int]:
-        """As signed 64-bit integers."""
-        blocks = [sum(1 << bit for bit in range(block, 64, self.blocks)) for block in range(self.blocks)]
-        return [(a + b + 2**63) % 2**64 - 2**63 for a, b in combinations(blocks, 2)]
+    def sample_keys(self) -> pigeonhole.Keys:
+        """A key spans the whole line, so lines that share only a beginning or a passage do not meet."""
+        samples = range(REGIONS * SAMPLES_PER_REGION)
+        keys = product(*batched(samples, SAMPLES_PER_REGION))
+        return pigeonhole.Keys("samples", "<u2", [*keys], len(samples) - self.min_equal_samples, counts_bits=False)
 
     def allowed_edits(self, length: Column, other_length: Column) -> Column:
         return F.floor(F.greatest(length, other_length) * (1 - self.min_edit_similarity) + 1e-9)
@@ -76,7 +87,8 @@ def remove_repeated_lines(
 
     Occurrences are ordered by `doc_id`, null last, then by a hash of the text and by line number. Lines of only
     spaces and punctuation always stay, so null and empty texts are unchanged. Rows that agree on id and text are one
-    document. With `drop_emptied`, documents go that had lines with words and lost them all.
+    document. With `drop_emptied`, documents go that had lines with words and lost them all. Lines of any length count
+    in full. A given column named like `count_as` is replaced, and an empty corpus gives no rows.
     """
     rows = keyed(docs).join(repeated_lines(docs, similarity), "key", "left")
     if drop_emptied:
@@ -93,15 +105,22 @@ def remove_repeated_lines(
     return rows.select(row.alias("row")).select("row.*")
 
 
-def repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = pigeonhole.TILE_ROWS
+) -> DataFrame:
     """Per `key` of a document that loses lines: their `line_numbers`, from 0, and whether it `is_emptied`."""
     # The table of all lines is as large as the corpus and is read several times, so a fast codec pays.
-    with scratch_tables(docs.sparkSession, compression="snappy") as keep:
-        occurrences = keep(_occurrences(docs))
-        groupings = _link(occurrences.select("line", "content"), similarity, keep)
-        places = keep(_places_in_groups(occurrences, groupings, keep))
+    with scratch_tables(docs.sparkSession, compression="snappy") as keep_wide:
+        occurrences = keep_wide(_occurrences(docs))
+        lines, tasks = occurrences.select("line", "content"), tasks_for(docs.sparkSession, occurrences.count())
+
+        def keep(narrow: DataFrame) -> DataFrame:
+            return keep_wide(narrow.repartition(tasks))
+
+        components = _link(lines, keep_wide(_fingerprints(lines)), similarity, tile_rows, keep)
+        places = keep(_places_in_groups(occurrences, components, keep))
         firsts = keep(places.groupBy("group").agg(F.min("place").alias("first")))
-        repeats = places.join(firsts, "group").where("place != first")
+        repeats = salted_join(places, firsts, "group", spread_by="place").where("place != first")
         numbers = F.collect_set("place.line_no")
         return materialize(
             repeats.groupBy(F.col("place.key").alias("key")).agg(
@@ -110,45 +129,6 @@ def repeated_lines(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
         )
 
 
-def fingerprints(lines: DataFrame) -> DataFrame:
-    """Per distinct `line`: the `length` of its normalised `content` and the two halves of its SimHash."""
-    is_long = F.octet_length("content") >= _LONG_LINE_BYTES
-    return _simhash(lines.where(~is_long), lane_bits=16).unionByName(_simhash(lines.where(is_long), lane_bits=32))
-
-
-def within_edits(line: Column, other: Column, edits: Column) -> Column:
-    """Whether the Levenshtein distance of two normalised lines is at most `edits`.
-
-    Computing it takes quadratic time, and most pairs do not need that: one pass lines their words up, and it is cheap
-    enough to delete and insert the others. For the rest, the words that both begin and end with are cut off first.
-    """
-
-    def length_in_common(other_words: Column) -> Column:
-        """The state is one number: the next of `other_words` in its low 32 bits, the length not found above them."""
-
-        def align(state: Column, word: Column) -> Column:
-            def advanced(steps: Column) -> Column:
-                return state + F.when(steps > 0, steps).otherwise(F.shiftleft(F.length(word).cast("long") + 1, 32))
-
-            place = state.bitwiseAND(2**32 - 1).cast("int")
-            steps = F.array_position(F.slice(other_words, place + 1, _LOOKAHEAD), word)
-            return F.when(F.get(other_words, place) == word, state + 1).otherwise(bind(steps, advanced))
-
-        return F.length(line) + 1 - F.shiftright(F.aggregate(F.split(line, " "), F.lit(0).cast("long"), align), 32)
-
-    def trimmed_and_turned(pair: Column) -> Column:
-        skip = shared_prefix(pair[0], pair[1])
-        return F.transform(pair, lambda words: F.reverse(F.slice(words, skip + 1, F.size(words))))
-
-    def is_close(pair: Column) -> Column:
-        texts = [F.concat_ws(" ", pair[side], F.lit("")) for side in (0, 1)]
-        return F.call_function("levenshtein", *texts, edits.cast("int")) >= 0
-
-    unaligned = F.length(line) + F.length(other) + 2 - 2 * bind(F.split(other, " "), length_in_common)
-    both = F.array(F.split(line, " "), F.split(other, " "))
-    return (unaligned <= edits) | bind(bind(bind(both, trimmed_and_turned), trimmed_and_turned), is_close)
-
-
 def _occurrences(docs: DataFrame) -> DataFrame:
     """The lines that have words. `line` is a 64-bit hash that stands for their normalised `content`."""
     lines = docs.select(document_key(docs).alias("key"), F.transform(F.split("text", "\n"), normalise).alias("lines"))
@@ -157,139 +137,73 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("content") != "").withColumn("line", F.xxhash64("content"))
 
 
-def _places_in_groups(
-    occurrences: DataFrame, groupings: list[DataFrame], keep: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _places_in_groups(occurrences: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
     """The `place` of every line that has a copy or a link, and its `group`. Most lines have neither."""
-    lines = occurrences.groupBy("line").count().where("count > 1").select("line")
-    for components in groupings:
-        lines = lines.union(components.select("node"))
-    groups = lines.distinct().withColumn("group", F.col("line"))
-    for components in groupings:
-        groups = relabel(groups, "group", components)
+    copied = occurrences.groupBy("line").count().where("count > 1").select("line")
+    groups = keep(_with_groups(copied.union(components.select("node")).distinct(), components))
     places = occurrences.select("line", F.struct("key", "line_no").alias("place"), "n_lines")
-    return _matching(places, keep(groups), "line", how="inner").drop("line")
+    return salted_join(sieved(places, groups, "line"), groups, "line", spread_by="place").drop("line")
 
 
-def _simhash(lines: DataFrame, lane_bits: int) -> DataFrame:
-    """One sum counts several bits of the words' hashes at once, each in a lane of `lane_bits` bits.
+def _with_groups(lines: DataFrame, components: DataFrame) -> DataFrame:
+    return relabel(lines.withColumn("group", F.col("line")), "group", components)
 
-    Narrow lanes need fewer sums, which also keeps the generated code small enough for the JVM to compile.
-    """
-    bits, lanes, flag = range(lane_bits), _lanes(lane_bits), lane_bits - 2
-
-    def count(half: str, bit: int) -> Column:
-        in_run = f"shiftright({half}_run_{bit % _RUN_LANE_BITS}, {bit - bit % _RUN_LANE_BITS})"
-        return F.expr(f"coalesce(sum({in_run} & {lanes * (2**_RUN_LANE_BITS - 1)}), 0) AS {half}_{bit}")
-
-    def majority(half: str, bit: int) -> str:
-        """Raised by `lift`, a lane reaches its bit `flag` exactly if it counts more than half of the words."""
-        return f"shiftleft(shiftright({half}_{bit} + lift, {flag}) & {lanes}, {bit})"
-
-    lift = F.expr(f"({2**flag - 1} - shiftright(coalesce(max(n_words), 0), 1)) * {lanes} AS lift")
-    runs = _bit_counts_of_runs(lines.dropDuplicates(["line"]))
-    votes = runs.groupBy("line", "length").agg(lift, *[count(half, bit) for half in _HALVES for bit in bits])
-    halves = [" | ".join(majority(half, bit) for bit in bits) + f" AS {half}" for half in _HALVES]
-    return votes.selectExpr("line", "length", *halves)
-
-
-def _bit_counts_of_runs(lines: DataFrame) -> DataFrame:
-    """A row for every `_RUN_WORDS` distinct words of a line: adding within a row is cheaper than in an aggregate."""
-    words = F.array_distinct(F.split("content", " ")).alias("words")
-    lines = lines.select("line", F.length("content").alias("length"), words)
-    runs = lines.select("*", F.explode_outer(F.expr(f"sequence(0, size(words) - 1, {_RUN_WORDS})")).alias("start"))
-    places = range(_RUN_WORDS)
-    runs = runs.withColumns({f"word_{place}": F.get("words", F.col("start") + place) for place in places})
-    hashes = [
-        f"if(word_{place} IS NULL, 0, xxhash64(word_{place}, {seed})) AS {half}_word_{place}"
-        for seed, half in enumerate(_HALVES)
-        for place in places
-    ]
-    counts = [
-        " + ".join(f"(shiftright({half}_word_{place}, {bit}) & {_lanes(_RUN_LANE_BITS)})" for place in places)
-        + f" AS {half}_run_{bit}"
-        for half in _HALVES
-        for bit in range(_RUN_LANE_BITS)
-    ]
-    hashed = runs.selectExpr("line", "length", "size(words) AS n_words", *hashes)
-    return hashed.selectExpr("line", "length", "n_words", *counts)
-
-
-def _lanes(lane_bits: int) -> int:
-    """The lowest bit of every lane."""
-    return sum(1 << start for start in range(0, 64, lane_bits))
-
-
-def _link(lines: DataFrame, similarity: Similarity, keep: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
-    """Two tables of components that, applied in turn, take each line to its group.
-
-    A bucket is not searched pair by pair. Its lines are first compared with one of them, which connects a family
-    of near copies at linear cost. Any link that is still missing has an end outside the bucket's largest group,
-    so only those lines are then compared with the rest.
-    """
-    with scratch_tables(lines.sparkSession, compression="snappy") as keep_briefly:
-        members = keep(_bucket_members(lines, similarity, keep_briefly))
-    contents = keep(_matching(lines, keep(members.select("line").distinct()), "line").dropDuplicates(["line"]))
-
-    members = members.withColumn("group", F.col("line"))
-    leaders = members.groupBy("bucket").agg(F.min(F.struct(*members.drop("bucket").columns)).alias("leader"))
-    tried = keep(_candidates(keep(leaders.select("bucket", "leader.*")), members, similarity))
-    families = connected_components(_confirmed(tried, contents, similarity))
-
-    members = keep(relabel(members, "group", families))
-    sizes = members.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group")).group.alias("largest"))
-    outsiders = members.join(keep(largest), "bucket").where("group != largest").drop("largest")
-    untried = _candidates(keep(outsiders), members, similarity).join(tried, ["a", "b"], "left_anti")
-    links = _confirmed(keep(untried), contents, similarity)
-    return [families, connected_components(relabel(relabel(links, "a", families), "b", families))]
-
-
-def _bucket_members(lines: DataFrame, similarity: Similarity, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each line once for every key, its `bucket`, that it shares with another line."""
-    keys = [F.xxhash64(F.col(half).bitwiseAND(mask)) for half in _HALVES for mask in similarity.key_masks()]
-    prints, sketched = keep(fingerprints(lines)), keep(sketches(lines, similarity.min_edit_similarity))
-    entries = stack(
-        prints.withColumn("bucket", F.explode(F.array(*keys))),
-        sketched.withColumn("bucket", F.explode("bands")).drop("bands"),
-    )
-    shared = keep(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return _matching(entries, shared, "bucket")
-
-
-def _matching(rows: DataFrame, wanted: DataFrame, hash_column: str, how: str = "left_semi") -> DataFrame:
-    """A join that few rows pass, so a bit filter drops most of the others before they are shuffled.
-
-    The filter has `_FILTER_SLOTS` rows at most. As it fills up it lets more rows through, and never loses one.
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    prints = map_texts(F.col("content"), line_fingerprints.fingerprints, line_fingerprints.SCHEMA).alias("prints")
+    measured = lines.select("line", F.length("content").alias("length"), prints)
+    return measured.select("line", "length", "prints.*").distinct()
+
+
+def _link(lines: DataFrame, prints: DataFrame, similarity: Similarity, tile_rows: int, keep: Keep) -> DataFrame:
+    """The components of all links.
+
+    Not all near pairs are compared, only enough to connect them: first those of a few routes, which finds most
+    families, then those between the families. A pair that was left out can only matter if the comparisons that
+    stood in for it have failed. So just the groups with such a failure are searched again, pair by pair.
     """
-    slot = F.pmod(F.shiftright(hash_column, 6), F.lit(_FILTER_SLOTS))
-    bit = F.expr(f"shiftleft(1L, int({hash_column} & 63))")
-    bit_filter = F.broadcast(wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")))
-    likely = rows.join(bit_filter, (slot == F.col("slot")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
-    return likely.join(wanted, hash_column, how)
-
-
-def _candidates(pivots: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs `a` < `b` of a pivot and a line of another group in its bucket that are close and of like length."""
-    one, other = F.col("one"), F.col("other")
-    pivots, members = (
-        rows.select("bucket", F.struct("line", "group", "length", *_HALVES, *MARKS).alias(name))
-        for rows, name in ((pivots, "one"), (members, "other"))
-    )
-    bit_distance = sum(F.bit_count(one[half].bitwiseXOR(other[half])) for half in _HALVES)
-    return (
-        pivots.join(members, "bucket")
-        .where(one.group != other.group)
-        .where(F.coalesce(bit_distance <= similarity.max_bit_distance, are_alike(one, other)))
-        .where(F.abs(one.length - other.length) <= similarity.allowed_edits(one.length, other.length))
-        .select(F.least(one.line, other.line).alias("a"), F.greatest(one.line, other.line).alias("b"))
-        .distinct()
-    )
-
-
-def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    for end in ("a", "b"):
-        pairs = pairs.join(contents.select(F.col("line").alias(end), F.col("content").alias(f"content_{end}")), end)
+    prints = prints.withColumn("group", F.col("line"))
+    n_lines, all_keys = prints.count(), (similarity.simhash_keys(), similarity.sample_keys())
+    routes = [*enumerate(route for keys in all_keys for route in keys.routes(n_lines, tile_rows))]
+    crowded = keep(pigeonhole.crowded_buckets(prints, routes, tile_rows))
+
+    def near_pairs(rows: DataFrame, some_routes: list, spanning: bool, at_once: int = _ROUTES_AT_ONCE) -> DataFrame:
+        options = (crowded, similarity.min_edit_similarity, spanning)
+        found = [keep(pigeonhole.near_pairs(rows, wave, *options)) for wave in batched(some_routes, at_once)]
+        return keep(stack(*found).distinct())
+
+    tried = near_pairs(prints, routes[:_ROUTES_AT_ONCE], spanning=True)
+    links = _confirmed(tried, lines, similarity, keep)
+    more = near_pairs(keep(_with_groups(prints, union_find.components(links))), routes[_ROUTES_AT_ONCE:], spanning=True)
+    links = links.union(_confirmed(more, lines, similarity, keep))
+    components = union_find.components(links)
+
+    failed = relabel(relabel(tried.union(more), "a", components), "b", components).where("a != b")
+    doubtful = failed.select(F.explode(F.array("a", "b")).alias("group")).distinct()
+    doubtful = keep(_with_groups(prints, components).join(doubtful, "group", "left_semi"))
+    if not (n_doubtful := doubtful.count()):
+        return components
+    rest = near_pairs(doubtful, routes, spanning=False, at_once=_ROUTES_AT_ONCE * n_lines // n_doubtful)
+    untried = keep(rest.subtract(tried.union(more)))
+    return union_find.components(links.union(_confirmed(untried, lines, similarity, keep)))
+
+
+def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    if pairs.isEmpty():
+        return pairs
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("line"))
+    contents = keep(sieved(lines, ends, "line").distinct())
+    both = salted_join(pairs, contents.toDF("a", "content_a"), "a", spread_by="b")
+    both = salted_join(both, contents.toDF("b", "content_b"), "b", spread_by="a")
+
     one, other = F.col("content_a"), F.col("content_b")
     allowed = similarity.allowed_edits(F.length(one), F.length(other))
-    return pairs.where(within_edits(one, other, allowed)).select("a", "b")
+    is_long = F.greatest(F.length(one), F.length(other)) > F.lit(similarity.exact_chars).cast("int")
+    at_a_glance = F.when(is_long, F.when(words_line_up(one, other, allowed), True))
+    judged = both.withColumn("is_similar", computed_once(at_a_glance.otherwise(within_edits(one, other, allowed))))
+    still_needed = F.when(F.isnull("is_similar"), F.struct(one, other))
+    judged = keep(judged.select("a", "b", "is_similar", still_needed.alias("open")))
+    links, undecided = judged.where("is_similar"), judged.where("is_similar IS NULL").select("a", "b", "open.*")
+    if undecided.isEmpty():
+        return links.select("a", "b")
+    return keep(stack(links, with_anchored_distance(undecided).where(F.col("distance") <= allowed)).select("a", "b"))

@@ -1,11 +1,12 @@
 import random
+from itertools import combinations, pairwise, starmap
 
 import numpy as np
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
-from stockyard.llm import line_dedup
+from stockyard.llm import line_dedup, line_fingerprints, pigeonhole
+from stockyard.llm.edit_distance import with_anchored_distance
 from stockyard.llm.line_dedup import Similarity
 from stockyard.session import local_rows
 from tests.llm.support import corpus, invented_words, smallest_reachable
@@ -25,10 +26,17 @@ def is_similar(a, b):
     return 5 * edit_distance(a, b) <= max(len(a), len(b))
 
 
-def plain_halves(line):
-    seeds = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line.split())]
-    both = [[xxhash.xxh64_intdigest(half.to_bytes(4, "little"), seed) for seed in seeds] for half in (0, 1)]
-    return [sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hs) > len(hs)) for hs in both]
+def plain_simhash(line):
+    """One vote after the other."""
+    votes = np.einsum("wp,wcb->pcb", line_fingerprints.WAVES, line_fingerprints.signs()).astype(int)
+    borders = [(len(line) * place + 8) // 16 for place in range(17)]
+    places = [place for place, (start, end) in enumerate(pairwise(borders)) for _ in range(start, end)]
+    return bytes(np.packbits(sum(votes[place, ord(char) % 64] for place, char in zip(places, line, strict=True)) > 0))
+
+
+def misspelt_by(draw, line, share):
+    places = set(draw.sample(range(len(line)), int(share * len(line))))
+    return "".join(draw.choice("abcdefghiklmnoprstuvw") if place in places else char for place, char in enumerate(line))
 
 
 def edited(draw, words, edits):
@@ -89,21 +97,54 @@ def test_every_run_of_punctuation_spaces_and_controls_becomes_one_space(spark):
     assert lines.where(line_dedup.normalise(lines.text) != plainly).collect() == []
 
 
-def test_fingerprints_take_the_majority_of_each_bit_however_long_the_line(spark):
-    sizes = (1, 2, 3, 128, 10_000, 2**15, 70_000)
-    contents = [" ".join(f"w{number}" for number in range(size)) for size in sizes]
-    contents += [contents[-1][:size].strip() for size in (2**16 - 2, 2**16 - 1)] + ["again and again"]
-    lines = local_rows(spark, [*enumerate(contents)] * 2, "line long, content string")
-    prints = line_dedup.fingerprints(lines).orderBy("line").collect()
-    assert [[row.half_0 % 2**64, row.half_1 % 2**64] for row in prints] == [*map(plain_halves, contents)]
+def test_fingerprints_take_the_majority_of_each_bit_however_long_the_line():
+    contents = [" ".join(f"w{number}" for number in range(size)) for size in (1, 2, 3, 128, 10_000, 2**15, 70_000)]
+    contents += ["a", "é\U0001f600漢", "again and again"]
+    prints = [*line_fingerprints.fingerprints([content.encode() for content in contents])]
+    assert [simhash for simhash, _ in prints] == [*map(plain_simhash, contents)]
+    assert prints == [next(line_fingerprints.fingerprints([content.encode()])) for content in contents]
 
 
-@pytest.mark.parametrize("blocks", [3, 4, 5])
-def test_close_fingerprints_always_share_a_key(blocks):
-    draw, masks = random.Random(blocks), Similarity(blocks=blocks).key_masks()
+@pytest.mark.parametrize("key_blocks", [2, 3, 4])
+def test_close_fingerprints_always_share_a_key(key_blocks):
+    draw, similarity = random.Random(key_blocks), Similarity(key_blocks=key_blocks)
+    keys = similarity.simhash_keys().keys
     for _ in range(2000):
-        difference = sum(1 << bit for bit in draw.sample(range(128), 2 * (blocks - 1) - 1))
-        assert any(half & mask == 0 for half in divmod(difference, 2**64) for mask in masks)
+        damaged = set(draw.sample(range(32), similarity.certain_bits))
+        assert any(damaged.isdisjoint(key) for key in keys)
+
+
+@pytest.mark.parametrize(("key_blocks", "tile_rows"), [(3, 1000), (2, 4), (0, 40)])
+def test_routes_and_tiles_find_exactly_the_near_pairs(spark, key_blocks, tile_rows):
+    draw, keys = np.random.default_rng(0), Similarity(key_blocks=key_blocks).simhash_keys()
+    bits = np.repeat(draw.random((4, 256)) < 0.5, 30, axis=0) ^ (draw.random((120, 256)) < 0.14)
+    blocks, lengths = np.packbits(bits, axis=1), draw.integers(70, 100, 120).tolist()
+    rows = [(line, line // 2, lengths[line], bytes(blocks[line])) for line in range(120)]
+    lines = local_rows(spark, rows, "line long, group long, length int, simhash binary")
+    expected = [
+        (a, b)
+        for a, b in combinations(range(120), 2)
+        if a // 2 != b // 2
+        and 5 * min(lengths[a], lengths[b]) >= 4 * max(lengths[a], lengths[b])
+        and (bits[a] != bits[b]).sum() <= 64
+        and (blocks[a] == blocks[b]).reshape(2, 16).sum(axis=1).max() >= key_blocks
+    ]
+    routes = [*enumerate(keys.routes(120, tile_rows))]
+    crowded = pigeonhole.crowded_buckets(lines, routes, tile_rows)
+    assert sorted({*pigeonhole.near_pairs(lines, routes, crowded, 0.8, spanning=False).collect()}) == expected
+
+
+def test_scattered_typos_are_found_and_templated_lines_are_seldom_compared(spark, monkeypatch):
+    # The lines and their misspellings are made up for the test.
+    draw, counts, confirmed = random.Random(5), [], line_dedup._confirmed
+    lines = [" ".join(invented_words(draw.choice([6, 15, 40, 100]), seed)) for seed in range(600)]
+    planted = [f"{line}\n{misspelt_by(draw, line, (0.05, 0.1, 0.17)[i % 3])}" for i, line in enumerate(lines)]
+    template = "this page was generated by the archive tool for "
+    templated = [template + " ".join(invented_words(5, seed)) for seed in range(1000, 2000)]
+    monkeypatch.setattr(line_dedup, "_confirmed", lambda *given: counts.append(given[0].count()) or confirmed(*given))
+    removed = by(line_dedup.remove_repeated_lines(corpus(spark, planted + templated)), "doc_id", "n_lines_removed")
+    assert sum(removed[i] for i in range(600)) >= 0.9 * 600 and not any(removed[i] for i in range(600, 1600))
+    assert sum(counts) < 0.05 * 1000 * 999 / 2
 
 
 def test_shortcuts_keep_the_exact_edit_distance(spark):
@@ -121,3 +162,25 @@ def test_very_long_lines_with_scattered_edits_need_no_quadratic_search(spark):
     words = draw.choices(["the", "of", *invented_words(50)], k=150_000)
     pair = local_rows(spark, [(" ".join(words), " ".join(edited(draw, words, 1500)))], "a string, b string")
     assert pair.where(line_dedup.within_edits(pair.a, pair.b, F.length("a") / 5)).count() == 1
+
+
+def test_anchors_give_the_true_distance_or_a_little_more(spark):
+    draw, line = random.Random(6), " ".join(invented_words(500))
+    typos, unrelated = misspelt_by(draw, line, 0.15), " ".join(invented_words(480, 1))
+    others = [typos, typos[:900] + typos[1500:], unrelated[:700] + typos, unrelated, "x"]
+    pairs = [(line, other) for other in others] + [("ab" * 900, "ab" * 400 + "c" + "ab" * 500)]
+    rows = [(i, 0, *pair) for i, pair in enumerate(pairs)]
+    table = local_rows(spark, rows, "a long, b long, content_a string, content_b string")
+    found = by(with_anchored_distance(table), "a", "distance")
+    assert all(true <= found[i] <= 1.05 * true + 4 for i, true in enumerate(starmap(edit_distance, pairs)))
+
+
+def test_a_megabyte_line_with_a_typo_in_every_other_word_is_removed(spark):
+    line = " ".join(invented_words(143_000))
+    result = line_dedup.remove_repeated_lines(corpus(spark, [line, misspelt_by(random.Random(7), line, 0.07)]))
+    assert by(result.drop("text"), "doc_id", "n_lines_removed") == {0: 0, 1: 1}
+
+
+def test_an_empty_corpus_and_a_column_named_like_the_count(spark):
+    result = line_dedup.remove_repeated_lines(corpus(spark, []).withColumn("n_lines_removed", F.lit("mine")))
+    assert result.collect() == [] and result.dtypes[2:] == [("n_lines_removed", "int")]
