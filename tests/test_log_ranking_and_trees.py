@@ -107,6 +107,7 @@ def test_empty_periods_have_all_their_ranges_and_a_node_may_add_statistics(spark
 
 
 def test_a_statistic_cannot_have_two_meanings(spark, tiny_data_dir):
-    tree = {"level": {"kind": "terms", "field": "level", "statistics": {"avg_time_ms": ["max", "logged_at"]}}}
+    level = {"kind": "terms", "field": "level"}
+    tree = {"usual": level, "other": {**level, "statistics": {"avg_time_ms": ["max", "logged_at"]}}}
     with pytest.raises(ValueError, match="two meanings"):
         logs.log_aggregation_tree(spark, tiny_data_dir, tree=tree)

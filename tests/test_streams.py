@@ -12,6 +12,7 @@ from stockyard.catalog import JOBS
 from stockyard.plans.messages_sql import INVENTORY_CONSUMER_STREAM
 from stockyard.sources.outputs import Output, Table
 from stockyard.streaming.storage import DeliveryError
+from stockyard.streaming.tables import CurrentTable
 from tests import loops
 from tests.builders import alert_action, event, inventory_payload, item, location, message, movement, stock
 from tests.support import (
@@ -62,7 +63,6 @@ def run_roughly(spark, tiny_data_dir, tmp_path, monkeypatch):
     ("job", "source", "last_table"),
     [
         ("message_dedup_stream", "topic_messages", "topic_messages"),
-        ("offset_coverage_stream", "topic_messages", "offset_ranges"),
         ("aggregator_snapshot_stream", "raw_events", "snapshots"),
         ("tumbling_window_summary_stream", "raw_events", "aggregated_metrics"),
         ("sliding_throughput_stream", "raw_events", "sliding_throughput"),
@@ -75,6 +75,12 @@ def test_stream_gives_the_batch_result(run_roughly, tiny_data_dir, job, source,
     assert_same_rows(run_roughly(job, source, last_table), run_sql(tiny_data_dir, statement_for(job)))
 
 
+def test_offset_ranges_count_every_redelivery_and_pass_each_message_on_once(spark, run_roughly, tmp_path):
+    ranges = run_roughly("offset_coverage_stream", "topic_messages", "offset_ranges")
+    assert_same_rows(ranges, run_sql(tmp_path / "in", statement_for("offset_coverage_stream")))
+    assert len(stored(spark, tmp_path / "out", "topic_messages")) == sum(row["message_count"] for row in ranges)
+
+
 def test_consumer_gives_the_batch_result_and_publishes_everything_once(spark, run_roughly, tiny_data_dir, tmp_path):
     result = run_roughly("inventory_consumer_stream", "topic_messages", "processed_events")
     assert_same_rows(result, run_sql(tiny_data_dir, INVENTORY_CONSUMER_STREAM))
@@ -179,9 +185,9 @@ def test_a_producers_own_details_are_no_match_and_repeated_nested_keys_hide_no_c
 
 def test_ingested_messages_join_the_stored_history(spark, run_roughly, tiny_data_dir, tmp_path):
     write_tables(tmp_path / "in", raw_events=load_rows(tiny_data_dir, "raw_events"))
-    summary = run_roughly("warehouse_ingest_stream", "topic_messages", "hourly_metrics")
+    summary = run_roughly("warehouse_ingest_stream", "topic_messages", "hourly_metrics_changes")
     assert_same_rows(summary, run_sql(tiny_data_dir, statement_for("warehouse_ingest_stream")))
-    computed = Output(spark, tmp_path / "out").table("hourly_metrics").read().where("origin = 'events'")
+    computed = CurrentTable(Output(spark, tmp_path / "out").table("hourly_metrics")).read().where("origin = 'events'")
     from_copy = JOBS["hourly_inventory_metrics"](spark, tmp_path / "out")
     assert_same_rows(computed.select(*from_copy.columns), from_copy)
 
