@@ -25,6 +25,8 @@ ARITY = 3
 
 # Stands in a path for each level that a source's tree lacks because it is lower than the highest.
 _NO_DIGIT = "-"
+# A plan over all levels would be planned again after each of its many shuffles, which strains Spark's driver.
+_LEVELS_PER_PLAN = 3
 _NODES = "digest string, children array<string>, level int"
 _TRAIL = "prefix string, digest string, segments array<struct<position: int, siblings: array<binary>>>"
 
@@ -58,6 +60,8 @@ class Manifest:
         for depth in range(self.height - 1):
             beginnings = requests.select(F.substring("path", 1, depth + 1).alias("path")).distinct()
             trails = self._descend(trails, beginnings, depth)
+            if (self.height - 1 - depth) % _LEVELS_PER_PLAN == 0:
+                trails = materialize(trails)
         arrived = self._descend(trails, requests, max(self.height - 1, 0))
 
         def readable(segment: Column) -> Column:
