@@ -25,6 +25,7 @@ from stockyard.llm import warc_records
 from stockyard.llm.batches import map_batches
 from stockyard.llm.documents import utf8
 from stockyard.llm.seekable_zstd import FrameReader, FrameWriter
+from stockyard.operators.ordering import number_rows
 from stockyard.session import materialize
 
 _INDEX = "record_id string, bundle string, frame int, offset long, length long"
@@ -46,7 +47,8 @@ def write_archive(
     Of pages with the same payload of at least `min_revisit_bytes`, the one with the largest id is stored as a
     response and the others revisit it. A null id is the smallest, and a hash of the URL breaks ties. Null html is
     an empty payload, a missing URL is about:blank, and spaces and control characters in URLs are percent-encoded.
-    Repeated rows give repeated records, and no rows give an empty archive. A record never spans two frames.
+    A repeated row gets a record id of its own and revisits like any copy. No rows give an empty archive. A record
+    never spans two frames.
     """
     payload, date = utf8(F.col("html")), f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     version = F.md5(F.concat_ws(" ", "url", "digest"))
@@ -54,12 +56,17 @@ def write_archive(
     captures = pages.select(
         "page_id", F.make_valid_utf8("url").alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest")
     ).withColumn("record_id", record_id)
+    may_be_revisited = (F.length("payload") >= min_revisit_bytes).alias("may_be_revisited")
+    response = F.max(F.when(F.col("may_be_revisited"), F.struct("page_id", "record_id"))).record_id
     responses = materialize(
-        captures.where(F.length("payload") >= min_revisit_bytes)
+        captures.groupBy("digest", "page_id", "record_id", may_be_revisited)
+        .count()
         .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "record_id")).record_id.alias("response"), F.count("*").alias("copies"))
+        .agg(response.alias("response"), F.sum("count").alias("copies"), F.max("count").alias("repeats"))
         .where(F.col("copies") > 1)
     )
+    if not responses.where(F.col("repeats") > 1).isEmpty():
+        captures = _with_repeats_numbered(captures)
     refers_to = F.nullif("response", "record_id").alias("refers_to")
     planned = captures.join(responses, "digest", "left").select("record_id", "url", "payload", refers_to)
 
@@ -103,6 +110,12 @@ def read_pages(spark: SparkSession, archive: str) -> DataFrame:
     return records.where(F.col("record_type") == "response").select(*columns).union(resolved.select(*columns))
 
 
+def _with_repeats_numbered(captures: DataFrame) -> DataFrame:
+    """The second of equal rows gets ':2' after its record id, and so on."""
+    numbered = number_rows(captures.withColumn("row", F.monotonically_increasing_id()), ["record_id"], ["row"], "copy")
+    return numbered.withColumn("record_id", F.concat_ws(":", "record_id", F.nullif("copy", F.lit(1)).cast("string")))
+
+
 def _page_id(record_id: str) -> Column:
     return F.split_part(record_id, F.lit(":"), F.lit(3)).try_cast("long")
 

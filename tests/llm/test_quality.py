@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from stockyard.llm import jobs, label_model, quality
@@ -29,6 +30,27 @@ def test_signals_are_exact_and_verdicts_agree_with_unseen_labels(spark, data_dir
     assert sum(good) > 0.95 * len(good) and sum(bad) < 0.1 * len(bad)
 
 
+def plain_posteriors(votes):
+    """Expectation-maximisation document by document, from the same start and with the same prior votes."""
+    cast, good = np.array(votes)[..., None] == [-1, 0, 1], (np.array(votes) >= 0).all(axis=1).astype(float)
+    for _ in range(200):
+        joint = []
+        for belief, prior_votes in ((good, [1, 1, 4]), (1 - good, [4, 1, 1])):
+            tallies = np.tensordot(belief, cast, 1) + prior_votes
+            likelihood = (cast * tallies / tallies.sum(axis=1, keepdims=True)).sum(axis=2).prod(axis=1)
+            joint.append((belief.sum() + 1) * likelihood)
+        good = joint[0] / sum(joint)
+    return good
+
+
+def test_posteriors_and_verdicts_match_a_plain_estimate(spark, tiny_data_dir):
+    votes = by(quality.assess(jobs.read_table(spark, tiny_data_dir, "documents"))[0], "doc_id", "votes")
+    expected = dict(zip(votes, plain_posteriors([*votes.values()]), strict=True))
+    for row in rows_of(jobs.document_quality(spark, tiny_data_dir)):
+        assert row["quality"] == pytest.approx(expected[row["doc_id"]], abs=1e-4)
+        assert row["kept"] == (expected[row["doc_id"]] >= 0.5 and not row["base_failed"])
+
+
 def test_signals_of_repetitive_and_unusual_texts(spark):
     draw = random.Random(0)
     texts = [" ".join(draw.choices(["a", "b", "a\n", "😀#"], [9, 3, 1, 1], k=draw.randrange(50))) for _ in range(200)]

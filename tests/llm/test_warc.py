@@ -1,6 +1,8 @@
 import base64
 import hashlib
 import io
+import random
+from collections import Counter
 
 import pytest
 import zstandard
@@ -56,7 +58,19 @@ def test_odd_pages_survive_the_round_trip_and_stray_files_are_ignored(spark, arc
 def test_the_largest_id_holds_a_shared_payload(spark, archive):
     records = rows_of(warc.read_records(spark, str(archive)).where("record_type = 'revisit'"))
     found = by(records, "page_id", "refers_to", "payload_bytes", "payload")
-    assert found == {1: (10, 14, None), 9: (10, 14, None), None: (10, 14, None), 2: (3, 0, None)}
+    assert found == {1: (10, 14, None), 9: (10, 14, None), None: (10, 14, None), 2: (3, 0, None), 6: (6, 5, None)}
+
+
+def test_revisits_match_a_search_of_all_pages_and_record_ids_are_unique(spark, tmp_path):
+    draw = random.Random(0)
+    pages = [(draw.randrange(60), "http://a.test/", "x" * draw.randrange(12)) for _ in range(200)]
+    records = rows_of(warc.read_records(spark, write(spark, tmp_path, pages, min_revisit_bytes=3)))
+    expected = []
+    for place, (page, _, html) in enumerate(pages):
+        holder, holders_place = max((other, i) for i, (other, _, text) in enumerate(pages) if text == html)
+        expected.append((page, len(html), holder if len(html) >= 3 and place != holders_place else None))
+    assert Counter((row["page_id"], row["payload_bytes"], row["refers_to"]) for row in records) == Counter(expected)
+    assert len({row["record_id"] for row in records}) == len(pages) > len(set(pages))
 
 
 def test_small_payloads_can_be_stored_every_time(spark, tmp_path):
