@@ -128,7 +128,9 @@ class _Fold:
         number = (F.spark_partition_id() * _LANES + F.pmod("_group", F.lit(_LANES))).cast("int")
         sliced = checkpoint(grouped.repartitionByRange(ranges, "_group", *self.transaction).withColumn("slice", number))
         schema = StructType([*sliced.schema, *StructType.fromDDL(_RESULTS)]).toNullable()
-        return self._apply(sliced, self._true_openings(sliced), BookedSlice.results, schema).drop("slice")
+        # Within one range no account has a second slice, so all open with their stored balances.
+        openings = self._true_openings(sliced) if ranges > 1 else local_rows(sliced.sparkSession, [], _BALANCES)
+        return self._apply(sliced, openings, BookedSlice.results, schema).drop("slice")
 
     def _true_openings(self, sliced: DataFrame) -> DataFrame:
         """The opening balance of every account in every slice."""

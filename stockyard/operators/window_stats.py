@@ -13,6 +13,7 @@ from stockyard.functions import stats
 from stockyard.functions.payload import field
 from stockyard.operators.activity import EVENT_ORDER, STATISTICS_MINUTES, window_start
 from stockyard.operators.events import inventory_events, parse_raw_data, size, value
+from stockyard.operators.joins import stack
 from stockyard.operators.ordering import OrderedGroups, group_sum, sum_before
 
 # How much each percentage weighs in the quality score.
@@ -73,14 +74,17 @@ def quality_scores(raw_events: DataFrame, minutes: int = STATISTICS_MINUTES) ->
 
 
 def _ranked(rows: DataFrame, keys: list[str]) -> OrderedGroups:
-    """A histogram per group: each amount's `events`, their summed `positions` in time, and its `rank`."""
-    in_time = OrderedGroups.of(rows, keys, EVENT_ORDER).with_running(position=sum_before(F.lit(1)))
-    histogram = in_time.rows.groupBy(*keys, "amount").agg(
-        F.count("*").alias("events"), F.sum(stats.exact("position")).alias("positions")
-    )
-    events = F.col("events")
-    return OrderedGroups.of(histogram, keys, ["amount"]).with_running(
-        rank=sum_before(events), count=group_sum(events), sum=group_sum(events * F.col("amount"))
+    """Per group a histogram, each `amount` with its `events` and `rank`, and then the events with their `position`.
+
+    Histogram rows have no time, so one sort serves both orders.
+    """
+    histogram, events = rows.groupBy(*keys, "amount").agg(F.count("*").alias("events")), F.col("events")
+    both = stack(histogram, rows.withColumnRenamed("amount", "own_amount"))
+    return OrderedGroups.of(both, keys, [*EVENT_ORDER, "amount"]).with_running(
+        rank=sum_before(events),
+        count=group_sum(events),
+        sum=group_sum(events * F.col("amount")),
+        position=sum_before(events.isNull().cast("int")),
     )
 
 
@@ -109,5 +113,5 @@ def _description(noun: str) -> list[Column]:
 
 
 def _trend(unit: int) -> Column:
-    count, weighted_sum = F.max("count"), F.sum(F.col("positions") * F.col("amount"))
+    count, weighted_sum = F.max("count"), F.sum(stats.exact("position") * F.col("own_amount"))
     return stats.trend(count, stats.slope(count, F.max("sum"), weighted_sum, unit)).alias("trend")
