@@ -14,10 +14,12 @@ from stockyard.operators.alert_rules import RulePack
 from stockyard.operators.retention import WAREHOUSE_RETENTIONS
 from stockyard.session import build_session
 from stockyard.sources import kafka
-from stockyard.sources.inputs import read_table
+from stockyard.sources.inputs import read_table, stream_table
 from stockyard.sources.outputs import Output
+from stockyard.streaming.alert_service import AlertService, rule_calls, staff_calls
 from stockyard.streaming.alerts import manage_alerts
 from stockyard.streaming.consumer import ALERT_FEED, PROCESSED_FEED, WITHDRAWAL_FEED, InventoryConsumer
+from stockyard.streaming.health import HealthMonitor
 from stockyard.streaming.storage import Fanout, land_messages
 
 TOPICS = ("inventory", "orders", "shipments", "alerts", "audit", "metrics", "logs")
@@ -45,14 +47,15 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
 
     follow = commands.add_parser("follow", help="run a message stream on Kafka topics until it is stopped")
-    follow.add_argument("stream", choices=("consumer", "landing", "fanout", "alerts"))
+    follow.add_argument("stream", choices=("consumer", "landing", "fanout", "alerts", "service"))
     follow.add_argument("--servers", required=True, help="Kafka bootstrap servers")
     follow.add_argument("--prefix", default="warehouse.", help="what comes before each topic's name")
     follow.add_argument("--output", required=True)
-    follow.add_argument("--data", help="folder of the item, stock and location tables, for the consumer")
-    follow.add_argument("--rules", help="JSON rule file, for alerts")
+    follow.add_argument("--data", help="folder of the consumer's lookup tables or the service's alert actions")
+    follow.add_argument("--rules", help="JSON rule file, for alerts and the service")
     follow.add_argument("--batch-size", type=int, default=kafka.MESSAGES_PER_BATCH)
     follow.add_argument("--interval", default="1 minute")
+    follow.add_argument("--lateness", default="2 minutes", help="how long the service waits for calls out of order")
     follow.set_defaults(command=_follow)
 
     expire = commands.add_parser("expire", help="rewrite a monthly warehouse table without its expired rows")
@@ -104,8 +107,8 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _follow(arguments: argparse.Namespace) -> None:
-    if arguments.stream == "consumer" and not arguments.data:
-        raise SystemExit("The consumer needs --data.")
+    if arguments.stream in ("consumer", "service") and not arguments.data:
+        raise SystemExit(f"The {arguments.stream} needs --data.")
     spark = build_session()
     output, interval = Output(spark, arguments.output), arguments.interval
     topics = ["inventory"] if arguments.stream == "consumer" else TOPICS
@@ -117,13 +120,17 @@ def _follow(arguments: argparse.Namespace) -> None:
             tables = partial(read_table, spark, arguments.data)
             feeds = {feed: arguments.prefix + topic for feed, topic in FEED_TOPICS.items()}
             publisher = kafka.TopicPublisher(arguments.servers, feeds)
-            InventoryConsumer(output, tables, publish=publisher).run(source, interval)
+            InventoryConsumer(output, tables, publish=publisher, monitor=HealthMonitor(output)).run(source, interval)
         case "landing":
             land_messages(source, output, interval)
         case "fanout":
             Fanout(output).run(source, interval)
         case "alerts":
             manage_alerts(source, RulePack.load(spark, arguments.rules), output, interval=interval)
+        case "service":
+            by_staff = staff_calls(stream_table(spark, arguments.data, "alert_actions"), arguments.lateness)
+            by_rules = rule_calls(source, RulePack.load(spark, arguments.rules), arguments.lateness)
+            AlertService(output).run([by_staff, by_rules], interval)
 
 
 def _expire(arguments: argparse.Namespace) -> None:

@@ -17,7 +17,7 @@ from stockyard.sources.outputs import Output
 from stockyard.streaming import tables
 from stockyard.streaming.batches import run_batches
 from tests.builders import alert_action, event, inventory_payload, item, location, message, movement
-from tests.support import add_file, assert_same_rows, by, rows_of, run_sql, statement_for, stored, when, write_tables
+from tests.support import add_file, assert_same_rows, by, run_sql, statement_for, stored, when, write_tables
 
 
 class HeldState:
