@@ -2,48 +2,60 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from os.path import commonprefix
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.functions.arrays import shared_prefix, total
-from stockyard.functions.evaluation import bind
+from stockyard.functions.arrays import total
+from stockyard.llm.documents import utf8
 
 _LOOKAHEAD = 8
 _ANCHOR_CHARS, _PIECE_CHARS = 12, 512
 
 
-def within_edits(line: Column, other: Column, edits: Column) -> Column:
-    """Whether the Levenshtein distance is at most `edits`. The words that both begin and end with are cut off first."""
-
-    def trimmed_and_turned(pair: Column) -> Column:
-        skip = shared_prefix(pair[0], pair[1])
-        return F.transform(pair, lambda words: F.reverse(F.slice(words, skip + 1, F.size(words))))
-
-    def is_close(pair: Column) -> Column:
-        texts = [F.concat_ws(" ", pair[side], F.lit("")) for side in (0, 1)]
-        return F.call_function("levenshtein", *texts, edits.cast("int")) >= 0
-
-    both = F.array(F.split(line, " "), F.split(other, " "))
-    return words_line_up(line, other, edits) | bind(bind(bind(both, trimmed_and_turned), trimmed_and_turned), is_close)
-
-
-def words_line_up(line: Column, other: Column, edits: Column) -> Column:
-    """Whether one pass lines up so many words that `edits` are enough to delete and insert all the others."""
-
-    def length_in_common(other_words: Column) -> Column:
-        """The state is one number: the next of `other_words` in its low 32 bits, the length not found above them."""
-
-        def align(state: Column, word: Column) -> Column:
-            def advanced(steps: Column) -> Column:
-                return state + F.when(steps > 0, steps).otherwise(F.shiftleft(F.length(word).cast("long") + 1, 32))
-
-            place = state.bitwiseAND(2**32 - 1).cast("int")
-            steps = F.array_position(F.slice(other_words, place + 1, _LOOKAHEAD), word)
-            return F.when(F.get(other_words, place) == word, state + 1).otherwise(bind(steps, advanced))
-
-        return F.length(line) + 1 - F.shiftright(F.aggregate(F.split(line, " "), F.lit(0).cast("long"), align), 32)
-
-    return F.length(line) + F.length(other) + 2 - 2 * bind(F.split(other, " "), length_in_common) <= edits
+def within_edits(line: Column, other: Column, edits: Column, exact_chars: int | None = None) -> Column:
+    """Whether the Levenshtein distance is at most `edits`; null if it takes computing for more than `exact_chars`."""
+
+    def decide(line: bytes, other: bytes, edits: float) -> bool | None:
+        one, other = line.decode(errors="replace"), other.decode(errors="replace")
+        if _unaligned_chars(one, other) <= edits:
+            return True
+        return None if exact_chars and max(len(one), len(other)) > exact_chars else levenshtein(one, other) <= edits
+
+    def apply(lines: pa.Array, others: pa.Array, limits: pa.Array) -> pa.Array:
+        return pa.array([*map(decide, *(column.to_numpy(False) for column in (lines, others, limits)))], pa.bool_())
+
+    # The flag stops the optimizer from copying the call into filters, which would repeat the work.
+    return F.arrow_udf(apply, "boolean").asNondeterministic()(utf8(line), utf8(other), edits)
+
+
+def levenshtein(one: str, other: str) -> int:
+    """By the bit vectors of Myers (1999), which hold where a whole column of the table rises and where it falls."""
+    for _ in ("beginning", "end"):
+        shared = len(commonprefix([one, other]))
+        one, other = one[shared:][::-1], other[shared:][::-1]
+    places, all_places = defaultdict(int), (1 << len(one)) - 1
+    for place, char in enumerate(one):
+        places[char] |= 1 << place
+    rises, falls = all_places, 0
+    for char in other:
+        matches = places[char] | falls
+        diagonal = ((matches & rises) + rises ^ rises) | matches
+        gains, losses = (falls | ~(diagonal | rises)) << 1 | 1, (rises & diagonal) << 1
+        rises, falls = (losses | ~(diagonal | gains)) & all_places, gains & diagonal & all_places
+    return len(other) + rises.bit_count() - falls.bit_count()
+
+
+def _unaligned_chars(one: str, other: str) -> int:
+    """An upper bound of the distance: one pass lines the words up, and all others are deleted or inserted."""
+    other_words, place, aligned = other.split(" "), 0, 0
+    for word in one.split(" "):
+        if word in (ahead := other_words[place : place + _LOOKAHEAD]):
+            place, aligned = place + ahead.index(word) + 1, aligned + len(word) + 1
+    return len(one) + len(other) + 2 - 2 * aligned
 
 
 def with_anchored_distance(pairs: DataFrame) -> DataFrame:

@@ -16,22 +16,24 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.functions.evaluation import bind, computed_once
+from stockyard.functions.evaluation import bind
 from stockyard.llm import line_fingerprints, pigeonhole, union_find
 from stockyard.llm.batches import map_texts
 from stockyard.llm.documents import document_key, keyed
-from stockyard.llm.edit_distance import with_anchored_distance, within_edits, words_line_up
+from stockyard.llm.edit_distance import with_anchored_distance, within_edits
 from stockyard.llm.line_fingerprints import BITS, REGIONS, SAMPLES_PER_REGION
 from stockyard.llm.sieve import sieved
 from stockyard.operators.components import relabel
 from stockyard.operators.joins import salted_join, stack
+from stockyard.operators.ordering import top_rows
 from stockyard.session import Keep, materialize, scratch_tables, tasks_for
 
 _SEPARATOR = r"[\p{P}\p{Z}\p{Cc}]"
 # Most gaps between words are one space already. Spaces and plain letters are passed over by one table lookup each.
 _OTHER_GAP = f"[[^{ascii_lowercase} ]&&{_SEPARATOR}]{_SEPARATOR}*+"
 # So many copies of the fingerprints take about as much disk as the lines themselves.
-_ROUTES_AT_ONCE = 6
+_ROUTES_AT_ONCE = 4
+_FIRST_TRIES = 8
 
 
 @dataclass(frozen=True)
@@ -109,8 +111,7 @@ def repeated_lines(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = pigeonhole.TILE_ROWS
 ) -> DataFrame:
     """Per `key` of a document that loses lines: their `line_numbers`, from 0, and whether it `is_emptied`."""
-    # The table of all lines is as large as the corpus and is read several times, so a fast codec pays.
-    with scratch_tables(docs.sparkSession, compression="snappy") as keep_wide:
+    with scratch_tables(docs.sparkSession) as keep_wide:
         occurrences = keep_wide(_occurrences(docs))
         lines, tasks = occurrences.select("line", "content"), tasks_for(docs.sparkSession, occurrences.count())
 
@@ -172,20 +173,32 @@ def _link(lines: DataFrame, prints: DataFrame, similarity: Similarity, tile_rows
         found = [keep(pigeonhole.near_pairs(rows, wave, *options)) for wave in batched(some_routes, at_once)]
         return keep(stack(*found).distinct())
 
-    tried = near_pairs(prints, routes[:_ROUTES_AT_ONCE], spanning=True)
-    links = _confirmed(tried, lines, similarity, keep)
-    more = near_pairs(keep(_with_groups(prints, union_find.components(links))), routes[_ROUTES_AT_ONCE:], spanning=True)
-    links = links.union(_confirmed(more, lines, similarity, keep))
-    components = union_find.components(links)
+    links = []
 
-    failed = relabel(relabel(tried.union(more), "a", components), "b", components).where("a != b")
-    doubtful = failed.select(F.explode(F.array("a", "b")).alias("group")).distinct()
+    def regrouped(pairs: DataFrame) -> DataFrame:
+        links.append(_confirmed(pairs, lines, similarity, keep))
+        return union_find.components(stack(*links))
+
+    first = near_pairs(prints, routes[:_ROUTES_AT_ONCE], spanning=True)
+    second = near_pairs(keep(_with_groups(prints, regrouped(first))), routes[_ROUTES_AT_ONCE:], spanning=True)
+    components = regrouped(second)
+
+    doubtful = _between_groups(first.union(second), components).select(F.explode("groups").alias("group")).distinct()
     doubtful = keep(_with_groups(prints, components).join(doubtful, "group", "left_semi"))
     if not (n_doubtful := doubtful.count()):
         return components
     rest = near_pairs(doubtful, routes, spanning=False, at_once=_ROUTES_AT_ONCE * n_lines // n_doubtful)
-    untried = keep(rest.subtract(tried.union(more)))
-    return union_find.components(links.union(_confirmed(untried, lines, similarity, keep)))
+    # Two groups that belong together mostly show it at the first few tries.
+    some = top_rows(_between_groups(rest, components), [F.xxhash64("a", "b")], _FIRST_TRIES, ["groups"])
+    components = regrouped(some := keep(some.select("a", "b")))
+    rest = keep(_between_groups(rest.subtract(some), components).select("a", "b"))
+    return components if rest.isEmpty() else regrouped(rest)
+
+
+def _between_groups(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose lines are in two `groups`."""
+    labelled = relabel(relabel(pairs.selectExpr("*", "a AS x", "b AS y"), "x", components), "y", components)
+    return labelled.where("x != y").select("a", "b", F.sort_array(F.array("x", "y")).alias("groups"))
 
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
@@ -198,9 +211,7 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: Similarity, keep:
 
     one, other = F.col("content_a"), F.col("content_b")
     allowed = similarity.allowed_edits(F.length(one), F.length(other))
-    is_long = F.greatest(F.length(one), F.length(other)) > F.lit(similarity.exact_chars).cast("int")
-    at_a_glance = F.when(is_long, F.when(words_line_up(one, other, allowed), True))
-    judged = both.withColumn("is_similar", computed_once(at_a_glance.otherwise(within_edits(one, other, allowed))))
+    judged = both.withColumn("is_similar", within_edits(one, other, allowed, similarity.exact_chars))
     still_needed = F.when(F.isnull("is_similar"), F.struct(one, other))
     judged = keep(judged.select("a", "b", "is_similar", still_needed.alias("open")))
     links, undecided = judged.where("is_similar"), judged.where("is_similar IS NULL").select("a", "b", "open.*")

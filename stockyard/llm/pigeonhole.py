@@ -25,6 +25,7 @@ TILE_ROWS = 1 << 18
 _ROWS_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 16
 _ROW_BITS = 22
+_COUNTED_PER_TILE = 1024
 
 
 @dataclass(frozen=True)
@@ -59,9 +60,10 @@ class Route:
 
 
 def crowded_buckets(lines: DataFrame, routes: Sequence[tuple[int, Route]], tile_rows: int) -> DataFrame:
-    """Each `bucket` of the numbered routes that needs several `tiles`."""
-    counts = _copies(lines, routes).groupBy("bucket").count().where(F.col("count") > tile_rows)
-    return counts.select("bucket", F.ceil(F.col("count") / tile_rows).alias("tiles"))
+    """Each `bucket` of the routes that needs several `tiles`. Their number only sizes tasks, so it is estimated."""
+    step = max(tile_rows // _COUNTED_PER_TILE, 1)
+    counts = _copies(lines.where(F.xxhash64("line", F.lit(step)) % step == 0), routes).groupBy("bucket").count()
+    return counts.select("bucket", F.ceil(F.col("count") * step / tile_rows).alias("tiles")).where("tiles > 1")
 
 
 def near_pairs(
