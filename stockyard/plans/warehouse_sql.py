@@ -1,6 +1,7 @@
 """The warehouse tables and dashboard panels in DuckDB SQL."""
 
 from stockyard.plans.common_sql import AS_OF, INVENTORY_ROWS, cents, json_object, number, numeric, text, whole_days
+from stockyard.plans.stock_sql import MOVEMENT_REQUEST_VALIDATION
 from stockyard.plans.storage_sql import AGGREGATED_RECORDS_LOAD, RAW_EVENTS_LOAD
 
 _DISTINCT_EVENTS = f"(SELECT *, {json_object('raw_data')} AS doc FROM (SELECT DISTINCT * FROM raw_events))"
@@ -132,3 +133,47 @@ WITH samples AS (SELECT topic, {number("processing_time_ms")} AS time_ms FROM {_
 bounds AS (SELECT unnest(string_split('5 10 25 50 75 100 250 500 750 1000 2500 5000 7500 10000 inf', ' ')) AS upper_ms)
 SELECT topic, upper_ms, count(*) FILTER (time_ms <= upper_ms::DOUBLE) AS sample_count
 FROM samples, bounds WHERE time_ms IS NOT NULL GROUP BY ALL"""
+
+# Each item's requests are booked one after the other, by recursion.
+DAILY_ZONE_STOCK_AND_COSTS = f"""
+WITH RECURSIVE accepted AS (
+    SELECT item_id, requested_at, request_id, action, location_id, destination_id, signed_quantity AS units,
+           coalesce(stock_levels.quantity, 0) AS opening
+    FROM movement_requests JOIN ({MOVEMENT_REQUEST_VALIDATION}) USING (request_id)
+    LEFT JOIN stock_levels USING (item_id, location_id) WHERE reject_reason IS NULL),
+queues AS MATERIALIZED (
+    SELECT list(accepted ORDER BY requested_at, request_id) AS queue FROM accepted GROUP BY item_id),
+states(queue, request, earlier, booked) AS (
+    SELECT queue, queue[1], []::STRUCT(shelf TEXT, change BIGINT)[] AS no_legs, no_legs FROM queues
+    UNION ALL
+    SELECT queue[2:], r, so_far, CASE
+        WHEN r.action <> 'stock_in'
+             AND list_sum([r.opening, r.units] || [leg.change FOR leg IN so_far IF leg.shelf = r.location_id]) < 0
+        THEN [] WHEN r.action = 'transfer' THEN [(r.location_id, r.units), (r.destination_id, -r.units)]
+        ELSE [(r.location_id, r.units)] END
+    FROM (SELECT queue, queue[1] AS r, earlier || booked AS so_far FROM states WHERE len(queue) > 0)),
+legs AS MATERIALIZED (SELECT request.action, request.requested_at, unnest(booked, recursive := true) FROM states),
+moved AS (
+    SELECT requested_at::DATE AS kpi_date, warehouse_zone, sum(change) AS net,
+           sum(change::HUGEINT * (86400000000 - epoch_us(requested_at) % 86400000000)) / 86400e6 AS weighted,
+           -sum(change) FILTER (action = 'stock_out') AS withdrawn
+    FROM legs JOIN storage_locations ON shelf = location_id GROUP BY 1, 2),
+calendar AS (SELECT generate_series(min(requested_at)::DATE, max(requested_at)::DATE, INTERVAL 1 DAY) AS days
+             FROM movement_requests),
+zones AS (SELECT warehouse_zone, coalesce(sum(quantity), 0) AS stock
+          FROM storage_locations LEFT JOIN stock_levels USING (location_id) GROUP BY 1),
+zone_days AS (SELECT unnest(days)::DATE AS kpi_date, warehouse_zone, stock FROM zones, calendar),
+levels AS (
+    SELECT *, (stock + sum(coalesce(net, 0)) OVER (PARTITION BY warehouse_zone ORDER BY kpi_date))::BIGINT AS closing
+    FROM zone_days LEFT JOIN moved USING (kpi_date, warehouse_zone)),
+times AS (SELECT event_time::DATE AS kpi_date, warehouse_zone, avg({number("processing_time_ms")}) / 60000 AS minutes
+          FROM {_DISTINCT_EVENTS} GROUP BY 1, 2),
+origins AS (SELECT DISTINCT ON (shipment_id) shipment_id, event_time::DATE AS kpi_date, warehouse_zone
+            FROM raw_events WHERE shipment_id <> '' ORDER BY event_time, topic, partition_no, offset_no),
+costs AS (SELECT kpi_date, warehouse_zone, sum(shipping_cost) AS cost
+          FROM origins JOIN shipments USING (shipment_id) GROUP BY 1, 2)
+SELECT kpi_date, warehouse_zone, (closing - coalesce(net, 0))::BIGINT AS opening_stock, closing AS closing_stock,
+       opening_stock + coalesce(weighted, 0) AS avg_stock_level,
+       if(avg_stock_level > 0, coalesce(withdrawn, 0) / avg_stock_level, NULL) AS stock_turnover_rate,
+       minutes AS avg_processing_time_minutes, coalesce(cost, 0) AS shipping_costs
+FROM levels LEFT JOIN times USING (kpi_date, warehouse_zone) LEFT JOIN costs USING (kpi_date, warehouse_zone)"""
