@@ -8,6 +8,7 @@ chance cues that lie far apart in a long text do not add up.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -198,8 +199,10 @@ def _regress(
     labels = examples["toxic"].to_numpy().astype(bool)
     importance = np.where(labels, max((~labels).sum() / max(labels.sum(), 1), 1), 1)
     parameters, squares = np.append(np.zeros(n_cues), -3.0), np.full(n_cues + 1, 1e-12)
-    for _ in range(steps):
-        example, cue, strength = passages.worst(parameters)
+    for step in range(steps):
+        # The weights move less and less, so the worst passages are looked for ever more rarely.
+        if math.isqrt(step) ** 2 == step:
+            example, cue, strength = passages.worst(parameters)
         errors = _sigmoid(parameters[-1] + np.bincount(example, parameters[cue] * strength, len(labels))) - labels
         errors *= importance
         of_weights = np.bincount(cue, errors[example] * strength, n_cues) + penalty * parameters[:-1]
