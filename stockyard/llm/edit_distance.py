@@ -13,6 +13,7 @@ from stockyard.functions.arrays import total
 from stockyard.llm.documents import utf8
 
 _LOOKAHEAD = 8
+_COLUMNS_PER_CHECK = 16
 _ANCHOR_CHARS, _PIECE_CHARS = 12, 512
 
 
@@ -23,7 +24,7 @@ def within_edits(line: Column, other: Column, edits: Column, exact_chars: int |
         one, other = line.decode(errors="replace"), other.decode(errors="replace")
         if _unaligned_chars(one, other) <= edits:
             return True
-        return None if exact_chars and max(len(one), len(other)) > exact_chars else levenshtein(one, other) <= edits
+        return None if exact_chars and max(len(one), len(other)) > exact_chars else is_within(one, other, edits)
 
     def apply(lines: pa.Array, others: pa.Array, limits: pa.Array) -> pa.Array:
         return pa.array([*map(decide, *(column.to_numpy(False) for column in (lines, others, limits)))], pa.bool_())
@@ -32,21 +33,29 @@ def within_edits(line: Column, other: Column, edits: Column, exact_chars: int |
     return F.arrow_udf(apply, "boolean").asNondeterministic()(utf8(line), utf8(other), edits)
 
 
-def levenshtein(one: str, other: str) -> int:
-    """By the bit vectors of Myers (1999), which hold where a whole column of the table rises and where it falls."""
+def is_within(one: str, other: str, edits: float) -> bool:
+    """By the bit vectors of Myers (1999), which hold where a whole column of the table rises and where it falls.
+
+    Along the diagonal that ends in the distance, the table never falls. So it is given up once that passes `edits`.
+    """
     for _ in ("beginning", "end"):
         shared = len(commonprefix([one, other]))
         one, other = one[shared:][::-1], other[shared:][::-1]
-    places, all_places = defaultdict(int), (1 << len(one)) - 1
-    for place, char in enumerate(one):
+    shorter, longer = sorted([one, other], key=len)
+    places, all_places, lead = defaultdict(int), (1 << len(longer)) - 1, len(longer) - len(shorter)
+    for place, char in enumerate(longer):
         places[char] |= 1 << place
-    rises, falls = all_places, 0
-    for char in other:
-        matches = places[char] | falls
-        diagonal = ((matches & rises) + rises ^ rises) | matches
-        gains, losses = (falls | ~(diagonal | rises)) << 1 | 1, (rises & diagonal) << 1
-        rises, falls = (losses | ~(diagonal | gains)) & all_places, gains & diagonal & all_places
-    return len(other) + rises.bit_count() - falls.bit_count()
+    rises, falls, done, least = all_places, 0, 0, lead
+    while least <= edits < least + len(shorter) - done:
+        for char in (ahead := shorter[done : done + _COLUMNS_PER_CHECK]):
+            matches = places[char] | falls
+            diagonal = ((matches & rises) + rises ^ rises) | matches
+            gains, losses = (falls | (diagonal | rises) ^ all_places) << 1 | 1, (rises & diagonal) << 1
+            rises, falls = (losses | (diagonal | gains) ^ all_places) & all_places, gains & diagonal & all_places
+        done += len(ahead)
+        above = (1 << lead + done) - 1
+        least = done + (rises & above).bit_count() - (falls & above).bit_count()
+    return least <= edits
 
 
 def _unaligned_chars(one: str, other: str) -> int:

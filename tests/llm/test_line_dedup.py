@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockyard.llm import line_dedup, line_fingerprints, pigeonhole
-from stockyard.llm.edit_distance import with_anchored_distance
+from stockyard.llm.edit_distance import is_within, with_anchored_distance
 from stockyard.llm.line_dedup import Similarity
 from stockyard.session import local_rows
 from tests.llm.support import corpus, invented_words, smallest_reachable
@@ -157,6 +157,14 @@ def test_shortcuts_keep_the_exact_edit_distance(spark):
     assert pairs.where(line_dedup.within_edits(pairs.a, pairs.b, pairs.edits) != F.col("expected")).collect() == []
 
 
+def test_stopping_early_keeps_the_exact_edit_distance():
+    draw = random.Random(8)
+    for _ in range(300):
+        a, b = ("".join(draw.choices("abé", k=draw.randrange(150))) for _ in range(2))
+        distance = edit_distance(a, b)
+        assert [is_within(a, b, distance + slack) for slack in (-9, -1, 0, 30)] == [False, False, True, True]
+
+
 def test_very_long_lines_with_scattered_edits_need_no_quadratic_search(spark):
     draw = random.Random(2)
     words = draw.choices(["the", "of", *invented_words(50)], k=150_000)
