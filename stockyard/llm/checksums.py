@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import ipaddress
+import math
+from collections import Counter
+
+_MIN_SECRET_BITS = 28
 
 
 def digits(text: str) -> str:
@@ -49,3 +54,15 @@ def is_ipv6(text: str) -> bool:
         return not ipaddress.IPv6Address(text).is_reserved
     except ValueError:
         return False
+
+
+def looks_random(text: str) -> bool:
+    """Both letters and digits, varied enough to hold `_MIN_SECRET_BITS`. Words and placeholders like XXXX0000 fail."""
+    bits = sum(count * math.log2(len(text) / count) for count in Counter(text).values())
+    return bits >= _MIN_SECRET_BITS and any(map(str.isdigit, text)) and any(map(str.isalpha, text))
+
+
+def is_web_token(text: str) -> bool:
+    """The part before the first dot decodes to a header that names its algorithm, as RFC 7515 demands."""
+    header = text.partition(".")[0]
+    return len(header) % 4 != 1 and b'"alg"' in base64.urlsafe_b64decode(header + "==")

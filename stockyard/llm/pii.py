@@ -1,4 +1,4 @@
-"""Finding and redacting personal data.
+"""Finding and redacting personal data and secrets.
 
 A regular expression proposes a span, a validator confirms it, and the words around it raise or lower its score.
 Spans of the base recognizers are always reported. Others must reach a threshold and overlap no better span.
@@ -36,6 +36,14 @@ _NATIONAL_PHONE = regex.compile(
 )
 _SSN = regex.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b")
 _NINE_DIGITS = regex.compile(r"\b[0-9]{9}\b")
+# \K starts the span at the secret itself, so that redaction leaves what announces it.
+_ASSIGNED_SECRET = regex.compile(
+    r"""[:=](?<=(?i:token|secret|key|password|passwd|pwd)["']? ?.) ?["']?\K[\w+/=!#$%*@~-]{8,}"""
+)
+_BEARER_TOKEN = regex.compile(r"Bearer \K[\w+/=~-]{16,}")
+_URL_PASSWORD = regex.compile(r"://[^\s:/@]*+:\K[^\s/@]++(?=@)")
+_WEB_TOKEN = regex.compile(r"eyJ[A-Za-z0-9_-]+(*SKIP)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+_PRIVATE_KEY = regex.compile(r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----[A-Za-z0-9+/=\s]++-----END \1-----")
 
 # Context words in English, German, French and Spanish.
 _EMAIL_WORDS = "email mail contact kontakt courriel correo"
@@ -44,6 +52,7 @@ _CARD_WORDS = "card credit debit visa mastercard amex karte kreditkarte carte ta
 _PHONE_WORDS = "phone tel call mobile fax telefon handy téléphone portable teléfono móvil"
 _BANK_WORDS = "iban bank account routing aba transfer konto banque compte banco cuenta"
 _SSN_WORDS = "ssn social security"
+_SECRET_WORDS = "token secret password passwd pwd api access auth authorization credentials passwort jeton contraseña"
 # Words that announce a number which is about a thing rather than a person.
 _IMPERSONAL = frozenset("example sample dummy test version order invoice serial tracking isbn sku".split())
 
@@ -104,6 +113,11 @@ RECOGNIZERS = (
     Recognizer("iban", _IBAN, checksums.is_iban, 0.8, _BANK_WORDS, overlapping=True),
     Recognizer("routing", _NINE_DIGITS, checksums.is_routing_number, 0.3, _BANK_WORDS),
     Recognizer("ssn", _SSN, checksums.is_social_security_number, 0.5, _SSN_WORDS),
+    Recognizer("secret", _ASSIGNED_SECRET, checksums.looks_random, 0.5, _SECRET_WORDS, needs=":="),
+    Recognizer("secret", _BEARER_TOKEN, checksums.looks_random, 0.6, _SECRET_WORDS),
+    Recognizer("secret", _URL_PASSWORD, bool, 0.8, _SECRET_WORDS, needs="@"),
+    Recognizer("secret", _WEB_TOKEN, checksums.is_web_token, 0.9, _SECRET_WORDS, needs="J"),
+    Recognizer("secret", _PRIVATE_KEY, bool, 0.9, _SECRET_WORDS, needs="-"),
 )
 KINDS = tuple(dict.fromkeys(recognizer.kind for recognizer in RECOGNIZERS))
 

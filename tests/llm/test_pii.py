@@ -1,5 +1,6 @@
-"""All addresses and numbers here are made up for the tests, or are the examples that their standards publish."""
+"""All addresses, numbers and secrets here are made up for the tests, or are examples that their standards publish."""
 
+import base64
 import hashlib
 import random
 import re
@@ -74,6 +75,28 @@ def test_context_adjusts_scores_but_removes_no_base_span(spark):
     ]
 
 
+def test_secrets_are_redacted_and_their_names_and_placeholders_stay(spark):
+    # None of these credentials opens anything.
+    secret, header = "madeUp0Value1For2Tests", base64.urlsafe_b64encode(b'{"alg":"none"}').decode().rstrip("=")
+    hidden = {
+        'é token = "{}" and more': secret,
+        '{{"API_KEY": "{}"}}': secret,
+        "Authorization: Bearer {}": secret,
+        "postgres://kim:{}@localhost/stock": "invented",
+        "token={}": f"{header}.e30.bWFkZVVw",
+        "before\n{}\nafter": "-----BEGIN MADE UP PRIVATE KEY-----\nbWFkZSB1cA==\n-----END MADE UP PRIVATE KEY-----",
+    }
+    harmless = ['token = "XXXXXXXX00000000"', "password: forgotten", f"name = {secret}", f"example key: {secret}"]
+    harmless += ["eyJhIjoxfQ.e30.x", "eyJab.c.d", "http://localhost:8080/a"]
+    redacted = pii.redact(corpus(spark, [text.format(value) for text, value in hidden.items()] + harmless))
+    assert [row["text"] for row in rows_of(redacted)] == [text.format("[SECRET]") for text in hidden] + harmless
+
+
+def test_unfinished_secrets_take_linear_time(spark):
+    beginnings = ["eyJ", "token=", "key=a", "Bearer ", "://a:b", "-----BEGIN PRIVATE KEY-----\nAAAA"]
+    assert not any(found_in(spark, *[beginning * 10**5 + " @ 1" for beginning in beginnings]))
+
+
 def test_redaction_covers_overlapping_spans_once(spark):
     redacted = pii.redact(corpus(spark, ["é to me@192.0.2.1, or +1 202 555 0143.", None, ""]))
     assert by(redacted, "doc_id", "text") == {0: "é to [EMAIL], or [PHONE].", 1: None, 2: ""}
