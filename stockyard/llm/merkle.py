@@ -70,6 +70,36 @@ class Manifest:
         proof = F.transform(F.reverse("segments"), readable)
         return arrived.select(F.col("row").withField("proof", proof).alias("row")).select("row.*")
 
+    def faults(self) -> DataFrame:
+        """Each `digest` of the stored manifest that has a `fault`. Without any, the root vouches for all records.
+
+        A record is 'corrupt' if its children do not give its digest. A digest is 'missing' if the root or a record
+        names it and no record or leaf has it, and 'unreferenced' the other way round.
+        """
+        root = local_rows(self.nodes.sparkSession, [(self.root,)] if self.root else [], "digest string")
+        named = root.union(self.nodes.select(F.explode("children"))).withColumn("is_named", F.lit(True))
+        records = self.nodes.select("digest", (F.col("digest") == digest_of(F.col("children"))).alias("is_sound"))
+        mentions = stack(named, records, self.leaves.selectExpr("leaf AS digest", "true AS is_sound"))
+        is_sound = F.bool_and("is_sound")
+        fault = F.when(is_sound.isNull(), "missing").when(~is_sound, "corrupt")
+        fault = fault.when(F.count("is_named") == 0, "unreferenced")
+        return mentions.groupBy("digest").agg(fault.alias("fault")).where("fault IS NOT NULL")
+
+    def changes_since(self, older: Manifest) -> DataFrame:
+        """The `source` and `doc_id` of what differs, and the `change`: 'added', 'removed' or 'changed'.
+
+        No text is read, and the leaves of a source whose subroot is the same are not compared. Rows that agree in
+        source and id, null included, are one document, which also changes with the number of its copies.
+        """
+        versions = stack(self.leaves.withColumn("side", F.lit(1)), older.leaves.withColumn("side", F.lit(-1)))
+        sides = [F.min("side").alias("oldest"), F.max("side").alias("newest")]
+        differing = materialize(versions.groupBy("subroot").agg(*sides).where("oldest = newest").select("subroot"))
+        leaves = versions.join(differing, "subroot", "left_semi").groupBy("source", "doc_id", "leaf")
+        change = F.when(F.min("oldest") == 1, "added").when(F.max("newest") == -1, "removed")
+        change = change.when(F.bool_or(F.col("surplus") != 0), "changed")
+        documents = leaves.agg(*sides, F.sum("side").alias("surplus")).groupBy("source", "doc_id")
+        return documents.agg(change.alias("change")).where("change IS NOT NULL")
+
     def _descend(self, trails: DataFrame, travellers: DataFrame, depth: int) -> DataFrame:
         """Take the travellers one digit further from the nodes that the first `depth` digits of their paths reach."""
         turn = {"prefix": F.substring("path", 1, depth), "digit": F.substring("path", depth + 1, 1)}

@@ -1,4 +1,5 @@
 import hashlib
+from dataclasses import replace
 from itertools import batched, groupby
 
 import pytest
@@ -93,3 +94,35 @@ def test_any_change_of_a_text_is_noticed(spark):
     rows = [(i, "ab"[i % 2], "en", 0, *pair) for i, pair in enumerate(pairs)]
     docs = local_rows(spark, rows, f"{SCHEMA}, received_text string")
     assert by(jobs.manifest_verdicts(docs), "doc_id", "verified") == {i: a == b for i, (a, b) in enumerate(pairs)}
+
+
+def test_damage_to_the_stored_records_is_named(spark, odd_docs, tmp_path):
+    manifest = merkle.write_manifest(odd_docs, str(tmp_path))
+    assert rows_of(manifest.faults()) == []
+    # The root's record is lost, and then its children are put out of order, on purpose.
+    is_root, nodes = F.col("digest") == manifest.root, manifest.nodes
+    orphans = dict.fromkeys(nodes.where(is_root).first().children, "unreferenced")
+    lost = replace(manifest, nodes=nodes.where(~is_root))
+    assert by(lost.faults(), "digest", "fault") == orphans | {manifest.root: "missing"}
+    turned = nodes.withColumn("children", F.when(is_root, F.reverse("children")).otherwise(F.col("children")))
+    assert by(replace(manifest, nodes=turned).faults(), "digest", "fault") == {manifest.root: "corrupt"}
+
+
+def test_two_manifests_tell_which_documents_changed(spark, tmp_path):
+    def manifest(name, rows):
+        docs = local_rows(spark, [(doc_id, source, "en", 1, text) for source, doc_id, text in rows], SCHEMA)
+        return merkle.write_manifest(docs, str(tmp_path / name))
+
+    same = [("quiet", 1, "x"), ("quiet", 2, None), ("a", 3, "x"), ("a", 4, "x")]
+    old = manifest("old", [*same, ("a", 5, "x"), (None, None, "x"), ("gone", 6, "x")])
+    new = manifest("new", [*same, ("a", 4, "x"), (None, None, "y"), ("a", 6, "x")])
+    assert {*new.changes_since(old).collect()} == {
+        ("a", 4, "changed"),
+        ("a", 5, "removed"),
+        ("a", 6, "added"),
+        ("gone", 6, "removed"),
+        (None, None, "changed"),
+    }
+    empty = manifest("empty", [])
+    assert new.changes_since(new).isEmpty() and empty.faults().isEmpty()
+    assert [row.change for row in old.changes_since(empty).collect()] == ["added"] * 7
