@@ -50,8 +50,12 @@ class SearchIndex:
     n_terms: int
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> SearchIndex:
-        blocks = spark.read.schema(search_blocks.SCHEMA).parquet(folder)
+    def read(cls, spark: SparkSession, *folders: str) -> SearchIndex:
+        """The folders of `write_index` as one index. Blocks hold no corpus statistics, so none goes out of date.
+
+        A growing corpus thus needs only its new documents indexed, and scores as if all had been indexed together.
+        """
+        blocks = spark.read.schema(search_blocks.SCHEMA).parquet(*folders)
         return cls(blocks, *blocks.select(F.sum(F.size("lengths")), F.sum(total(F.col("lengths")))).fillna(0).first())
 
     def search(

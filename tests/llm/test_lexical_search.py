@@ -90,3 +90,12 @@ def test_odd_documents_and_queries(spark, odd_docs, tmp_path):
     assert_same_rows(index.search(queries), [hit for query in merged.items() for hit in plain.best(*query, size=50)])
     assert rows_of(index.search(queries.limit(0))) == []
     assert rows_of(lexical_search.write_index(odd_docs.limit(0), f"{tmp_path}/empty").search(queries)) == []
+
+
+def test_parts_that_were_indexed_apart_rank_like_the_whole_corpus(spark, tiny_data_dir, tmp_path):
+    docs, queries = (jobs.read_table(spark, tiny_data_dir, name) for name in ("documents", "benchmark"))
+    parts = {f"{tmp_path}/old": "doc_id < 170", f"{tmp_path}/new": "doc_id >= 170", f"{tmp_path}/none": "false"}
+    for folder, condition in parts.items():
+        lexical_search.write_index(docs.where(condition), folder)
+    found = lexical_search.SearchIndex.read(spark, *parts).search(queries)
+    assert_same_rows(found, run_sql(tiny_data_dir, jobs_sql.BENCHMARK_SEARCH_RESULTS))
