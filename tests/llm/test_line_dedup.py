@@ -1,13 +1,17 @@
 import random
+from array import array
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise, starmap
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockyard.llm import line_dedup, line_fingerprints, pigeonhole
+from stockyard.llm import jobs, line_dedup, line_fingerprints, pigeonhole
 from stockyard.llm.edit_distance import is_within, with_anchored_distance
 from stockyard.llm.line_dedup import Similarity
+from stockyard.llm.union_find import DisjointSets
 from stockyard.session import local_rows
 from tests.llm.support import corpus, invented_words, smallest_reachable
 from tests.support import by
@@ -26,6 +30,24 @@ def is_similar(a, b):
     return 5 * edit_distance(a, b) <= max(len(a), len(b))
 
 
+def all_similar_pairs(lines):
+    """A complete search among lines in order of length. It skips a pair only if that provably needs too many edits.
+
+    An edit changes the length by one at most, and destroys four of the longer line's 4-grams at most.
+    """
+    lengths, holders = [*map(len, lines)], defaultdict(lambda: array("i"))
+    for number, line in enumerate(lines):
+        edits, grams = len(line) // 5, Counter(line[i : i + 4] for i in range(len(line) - 3))
+        first = bisect_left(lengths, len(line) - edits)
+        lists = [holders[gram, copy] for gram, count in grams.items() for copy in range(count)]
+        earlier = np.frombuffer(b"".join(held[bisect_left(held, first) :] for held in lists), np.int32)
+        for other in first + np.flatnonzero(np.bincount(earlier, minlength=number)[first:] >= len(lists) - 4 * edits):
+            if is_within(line, lines[other], edits):
+                yield other, number
+        for held in lists:
+            held.append(number)
+
+
 def plain_simhash(line):
     """One vote after the other."""
     votes = np.einsum("wp,wcb->pcb", line_fingerprints.WAVES, line_fingerprints.signs()).astype(int)
@@ -65,6 +87,23 @@ def test_the_first_of_each_group_of_all_linked_pairs_stays(spark):
     }
 
 
+def test_nearly_all_repeats_of_a_complete_search_are_found_and_no_others(spark, tiny_data_dir):
+    docs = jobs.read_table(spark, tiny_data_dir, "documents")
+    numbered = docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), line_dedup.normalise)))
+    places = {(doc_id, line_no): line for doc_id, line_no, line in sorted(numbered.collect()) if line}
+    lines = sorted({*places.values()}, key=len)
+    sets = DisjointSets(len(lines))
+    sets.union(*np.array([*all_similar_pairs(lines)]).T)
+    groups = dict(zip(lines, sets.find(np.arange(len(lines))), strict=True))
+
+    def repeats(group_of):
+        return places.keys() - {group_of(line): place for place, line in reversed(places.items())}.values()
+
+    found = {(row.key.id, number) for row in line_dedup.repeated_lines(docs).collect() for number in row.line_numbers}
+    exact, near = repeats(str), repeats(groups.get) - repeats(str)
+    assert exact <= found <= exact | near and len(found & near) >= 0.95 * len(near) > 10
+
+
 def test_changed_words_and_typos_are_found_in_short_and_long_lines(spark):
     # The lines and their misspellings are made up for the test.
     draw, pairs = random.Random(4), []
