@@ -109,6 +109,18 @@ class OrderedGroups:
         return carried if self._border_groups is None else F.broadcast(carried)
 
 
+@dataclass(frozen=True)
+class WholeGroups:
+    """Like `OrderedGroups`, for groups that are known to fit a task. They need no sample, checkpoint or join."""
+
+    rows: DataFrame
+    in_order: WindowSpec
+
+    def with_running(self, **figures: Running) -> WholeGroups:
+        added = {name: f.merge(f.over(f.value, self.in_order), F.lit(None)) for name, f in figures.items()}
+        return replace(self, rows=self.rows.withColumns(added))
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1; without keys, all rows. `order` must not leave ties."""
     counted = OrderedGroups.of(rows, keys, order).with_running(**{name: sum_before(F.lit(1))})

@@ -1,43 +1,38 @@
 """Exact statistics of inventory events per fixed window of event time.
 
-Percentiles and trends come from ranks rather than from collected lists, and a crowded window is ranked in
-slices, so a burst costs no more per event than a quiet hour.
+Percentiles and trends come from ranks rather than from collected lists. While every window fits a task, one shuffle
+by window serves all steps. Otherwise the windows are ranked in slices, with the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions import stats
 from stockyard.functions.payload import field
 from stockyard.operators.activity import EVENT_ORDER, STATISTICS_MINUTES, window_start
-from stockyard.operators.events import inventory_events, parse_raw_data, size, value
+from stockyard.operators.events import TOPIC_POSITION, inventory_events, inventory_topic, parse_raw_data, size, value
 from stockyard.operators.joins import stack
-from stockyard.operators.ordering import OrderedGroups, group_sum, sum_before
+from stockyard.operators.ordering import OrderedGroups, WholeGroups, group_sum, sum_before
+from stockyard.session import rows_per_task
 
 # How much each percentage weighs in the quality score.
 QUALITY_WEIGHTS = {"item_completeness": 0.3, "location_completeness": 0.2, "quantity_validity": 0.3}
 ANOMALY_WEIGHT = 0.2
 
+_GROUP = ("window_start", "scope")
+
 
 def volume_statistics(raw_events: DataFrame, minutes: int = STATISTICS_MINUTES) -> DataFrame:
     """The distribution and trend of sizes per window: once 'overall' and once per 'action:<name>'."""
-    events = inventory_events(raw_events, "event_time", "action", size().alias("amount"))
-    scopes = F.array(F.lit("overall"), F.concat(F.lit("action:"), "action"))
-    rows = events.select(window_start(minutes), F.explode(scopes).alias("scope"), "amount", *EVENT_ORDER)
-    keys = ["window_start", "scope"]
-    return (
-        _ranked(rows, keys)
-        .rows.groupBy(*keys)
-        .agg(*_description("volume"), _trend(unit=1))
-    )
+    ranked = _ranked(raw_events, minutes, size(), F.concat(F.lit("action:"), "action"))
+    return ranked.rows.groupBy(*_GROUP).agg(*_description("volume"), _trend(unit=1))
 
 
 def value_statistics(raw_events: DataFrame, minutes: int = STATISTICS_MINUTES, sigmas: float = 2.0) -> DataFrame:
     """The distribution and trend of non-zero values per window, and how many lie `sigmas` above the mean."""
-    events = inventory_events(raw_events, "event_time", value().alias("amount")).where(F.col("amount") != 0)
-    ranked = _ranked(events.select(window_start(minutes), "*"), ["window_start"])
+    ranked = _ranked(raw_events.where(value() != 0), minutes, value())
     z_score = F.try_divide(_deviation(), F.sqrt(F.col("squares") / F.col("count")))
     high_count = stats.total(F.when(stats.exceeds(z_score, sigmas), F.col("events")))
     described = (
@@ -73,14 +68,34 @@ def quality_scores(raw_events: DataFrame, minutes: int = STATISTICS_MINUTES) ->
     return windows.withColumn("quality_score", score + (100 - F.col("anomaly_rate")) * ANOMALY_WEIGHT)
 
 
-def _ranked(rows: DataFrame, keys: list[str]) -> OrderedGroups:
+def _ranked(raw_events: DataFrame, minutes: int, amount: Column, *scopes: Column) -> OrderedGroups | WholeGroups:
+    """Each event once in the scope 'overall' and once in each given one, ranked by amount and by time."""
+    all_scopes = F.array(F.lit("overall"), *scopes).alias("scope")
+    events = inventory_topic(raw_events).select(window_start(minutes), all_scopes, amount.alias("amount"), *EVENT_ORDER)
+    crowded = events.groupBy("window_start").count().where(F.col("count") > rows_per_task(events.sparkSession))
+    if crowded.isEmpty():
+        return _ranked_whole(events.repartition("window_start").distinct().withColumn("scope", F.explode("scope")))
+    return _ranked_in_slices(events.distinct().withColumn("scope", F.explode("scope")))
+
+
+def _ranked_whole(rows: DataFrame) -> WholeGroups:
+    """The columns of `_ranked_in_slices`, with every event as its own row of the histogram."""
+    group, amount = Window.partitionBy(*_GROUP), F.col("amount")
+    position = F.row_number().over(group.orderBy(*EVENT_ORDER)) - 1
+    placed = rows.withColumns({"events": F.lit(1), "own_amount": amount, "position": position})
+    return WholeGroups(placed, group.orderBy(amount)).with_running(
+        rank=sum_before(F.lit(1)), count=group_sum(F.lit(1)), sum=group_sum(amount)
+    )
+
+
+def _ranked_in_slices(rows: DataFrame) -> OrderedGroups:
     """Per group a histogram, each `amount` with its `events` and `rank`, and then the events with their `position`.
 
     Histogram rows have no time, so one sort serves both orders.
     """
-    histogram, events = rows.groupBy(*keys, "amount").agg(F.count("*").alias("events")), F.col("events")
+    histogram, events = rows.groupBy(*_GROUP, "amount").agg(F.count("*").alias("events")), F.col("events")
     both = stack(histogram, rows.withColumnRenamed("amount", "own_amount"))
-    return OrderedGroups.of(both, keys, [*EVENT_ORDER, "amount"]).with_running(
+    return OrderedGroups.of(both, _GROUP, [*EVENT_ORDER, "amount"]).with_running(
         rank=sum_before(events),
         count=group_sum(events),
         sum=group_sum(events * F.col("amount")),

@@ -63,6 +63,15 @@ def test_ties_edges_and_extremes_match_sql(spark, bursty, small_tasks, job):
     assert_same_rows(JOBS[job](spark, bursty), run_sql(bursty, statement_for(job)))
 
 
+@pytest.mark.parametrize("job", ["volume_window_statistics", "value_window_statistics"])
+def test_windows_that_fit_a_task_are_shuffled_once(spark, bursty, capsys, job):
+    result = JOBS[job](spark, bursty)
+    result.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
+    assert_same_rows(result, run_sql(bursty, statement_for(job)))
+
+
 def test_a_slope_or_value_exactly_at_its_threshold_does_not_count(spark, tmp_path):
     windows = [(1, 2, 3), (1, 2, 4), (3, 3, 3, 3, 11), (3, 3, 3, 3, 3, 11), (9, 1)]
     events = [
