@@ -125,11 +125,15 @@ class _Fold:
 
     def decide(self, grouped: DataFrame, count: int) -> DataFrame:
         ranges = max(math.ceil(count / (rows_per_task(grouped.sparkSession) * _TASKS_PER_SLICE)), 1)
-        number = (F.spark_partition_id() * _LANES + F.pmod("_group", F.lit(_LANES))).cast("int")
-        sliced = checkpoint(grouped.repartitionByRange(ranges, "_group", *self.transaction).withColumn("slice", number))
+        lane = F.pmod("_group", F.lit(_LANES)).cast("int")
+        if ranges > 1:
+            in_ranges = grouped.repartitionByRange(ranges, "_group", *self.transaction)
+            sliced = checkpoint(in_ranges.withColumn("slice", F.spark_partition_id() * _LANES + lane))
+            openings = self._true_openings(sliced)
+        else:
+            # One range has no sampled bounds to fix, and all its accounts open with their stored balances.
+            sliced, openings = grouped.withColumn("slice", lane), local_rows(grouped.sparkSession, [], _BALANCES)
         schema = StructType([*sliced.schema, *StructType.fromDDL(_RESULTS)]).toNullable()
-        # Within one range no account has a second slice, so all open with their stored balances.
-        openings = self._true_openings(sliced) if ranges > 1 else local_rows(sliced.sparkSession, [], _BALANCES)
         return self._apply(sliced, openings, BookedSlice.results, schema).drop("slice")
 
     def _true_openings(self, sliced: DataFrame) -> DataFrame:
