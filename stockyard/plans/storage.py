@@ -14,9 +14,11 @@ from stockyard.operators.events import POSITION
 from stockyard.operators.joins import stack
 from stockyard.plans import DEFAULT_AS_OF
 from stockyard.session import checkpoint, concurrently
-from stockyard.sources.inputs import FILES_PER_BATCH, read_table, stream_table
+from stockyard.sources import files
+from stockyard.sources.inputs import FILES_PER_BATCH, read_as_stored, read_table, stream_table
 from stockyard.sources.outputs import Output, Table
 from stockyard.streaming.storage import Fanout, land_messages, track_offsets
+from stockyard.streaming.tables import CurrentTable
 
 
 def message_dedup_stream(
@@ -78,11 +80,19 @@ def metric_store_downsample(
 
 
 def log_index_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Merge log, alert and audit records into a copy of the search indices; an id's last write wins."""
-    log = read_table(spark, data_dir, "topic_messages")
-    indices = Output(spark, output).table("log_documents", key=shaping.DOCUMENT_KEY, partition_by=["index_name"])
-    indices.seed(shaping.stored_documents(read_table(spark, data_dir, "log_documents")))
-    indices.upsert(shaping.newer_documents(shaping.documents(shaping.SEARCH.records(log)), indices.read()))
+    """Merge log, alert and audit records into a copy of the search indices; an id's last write wins.
+
+    The first run writes the merged copy once. Later runs into the same folder add only the documents that changed.
+    """
+    out = Output(spark, output)
+    indices = _search_indices(out)
+    incoming = checkpoint(shaping.documents(shaping.SEARCH.records(read_table(spark, data_dir, "topic_messages"))))
+    with out.together():
+        if indices.exists():
+            indices.update(shaping.newer_documents(incoming, indices.read()))
+        else:
+            copied = shaping.stored_documents(read_table(spark, data_dir, "log_documents"))
+            indices.overwrite(incoming.unionByName(copied.join(incoming, [*shaping.DOCUMENT_KEY], "left_anti")))
     return indices.read().select(
         "index_name",
         "doc_id",
@@ -108,9 +118,8 @@ def log_retention_purge(
 ) -> DataFrame:
     """Remove application logs from before midnight `days` ago from a copy of the indices, and report how many."""
     out = Output(spark, output)
-    indices = out.table("log_documents", partition_by=["index_name"])
-    if (documents := indices.read()) is None:
-        documents = read_table(spark, data_dir, "log_documents")
+    indices = _search_indices(out)
+    documents = indices.read() if indices.exists() else read_table(spark, data_dir, "log_documents")
     midnight = clock.instant(as_of).replace(hour=0, minute=0, second=0, microsecond=0)
     policy = retention.Retention("logged_at", {"logs": days}, "index_name")
     with out.together():
@@ -130,11 +139,16 @@ def store_retention_sweep(
     as_of: clock.Moment = DEFAULT_AS_OF,
     days: Mapping[str, Mapping[str, int]] | None = None,
 ) -> DataFrame:
-    """Write each store without its expired rows. `days` overrides declared retentions, by table and dataset."""
+    """Write each store without its expired rows. `days` overrides declared retentions, by table and dataset.
+
+    A store that another job keeps can be swept in place. It keeps its columns and partitions, so that job can go on.
+    """
     out, writes, reports = Output(spark, output), [], []
     for name, policy in retention.configured(days).items():
-        rows = read_table(spark, data_dir, name)
-        writes.append(partial(out.table(name).overwrite, retention.kept_rows(rows, policy, as_of)))
+        rows = read_as_stored(spark, data_dir, name)
+        layout = [column for column in files.partition_columns(spark, out.table(name).path) if column in rows.columns]
+        store = CurrentTable(out.table(name, partition_by=layout))
+        writes.append(partial(store.overwrite, retention.kept_rows(rows, policy, as_of)))
         reports.append(retention.expiry_report(rows, policy, as_of).select(F.lit(name).alias("table_name"), "*"))
     # The report is taken before the tables change, in case they are the ones being read.
     with out.together():
@@ -154,6 +168,10 @@ def raw_events_monthly_archive(
     return warehouse.archive_summary(archive.read())
 
 
+def _search_indices(out: Output) -> CurrentTable:
+    return CurrentTable(out.table("log_documents", key=shaping.DOCUMENT_KEY, partition_by=["index_name"]))
+
+
 def _load(spark: SparkSession, data_dir: str, target: shaping.Target, output: str | None) -> DataFrame:
     """Add the target's records that its table lacks, stamped with the load time, and return the table."""
     table = Output(spark, output).monthly_table(target.name, key=POSITION, sort_by=target.sort_by)

@@ -56,6 +56,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The columns that the folder's `name=value` subfolders stand for, outermost first."""
+    columns = []
+    while deeper := glob(spark, folder, "*=*/" * len(columns) + "*=*"):
+        columns = [level.partition("=")[0] for level in deeper[0].split("/")]
+    return columns
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)

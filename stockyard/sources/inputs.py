@@ -12,10 +12,12 @@ from contextlib import suppress
 from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockyard.session import local_rows
 from stockyard.sources import changes, files
+from stockyard.sources.outputs import stored_schema
 
 FILES_PER_BATCH = 1000
 
@@ -90,8 +92,20 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table in its declared columns. Those that another job's output lacks are null, as are unfit values."""
+    rows, declared = read_as_stored(spark, data_dir, name), StructType.fromDDL(SCHEMAS[name])
+    if rows.schema == declared:
+        return rows
+    rows = rows.withColumns({column: F.lit(None) for column in declared.names if column not in rows.columns})
+    return rows.select(*[F.col(column.name).try_cast(column.dataType).alias(column.name) for column in declared])
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Another job's output with all its columns and its waiting changes. Any other table is read as declared."""
     path = _locate(spark, data_dir, name)
-    return changes.up_to_date(_in_declared_order(spark.read.schema(SCHEMAS[name]).parquet(path), name), path)
+    if path.endswith(".parquet") or (written := stored_schema(spark, path)) is None:
+        return _in_declared_order(spark.read.schema(SCHEMAS[name]).parquet(path), name)
+    return changes.up_to_date(spark.read.schema(written).parquet(path), path)
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -160,11 +160,6 @@ class Table:
         partitions = self._partitions_in(f"{self.output.path}/{staged}")
         return self._scan(self._publish(staged, partitions if self.exists() else [""]), partitions)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Give a table that does not exist yet its first rows."""
-        if not self.exists():
-            self.append(rows)
-
     def append(self, rows: DataFrame) -> None:
         staged, pattern = self._stage(rows), "*=*/" * len(self._partition_columns) + "part-*"
         added = files.glob(self.output.spark, f"{self.output.path}/{staged}", pattern) if self.exists() else [""]
@@ -218,8 +213,7 @@ class Table:
         return self.path if self.output.publish(moves) else f"{self.output.path}/{staged}"
 
     def _scan(self, folder: str, partitions: list[str]) -> DataFrame:
-        spark = self.output.spark
-        schema = StructType.fromJson(json.loads(files.read_text(spark, f"{folder}/{_SCHEMA_FILE}")))
+        spark, schema = self.output.spark, stored_schema(self.output.spark, folder)
         present = [path for name in partitions if files.exists(spark, path := f"{folder}/{name}")]
         if not present:
             return local_rows(spark, [], schema).drop(*self.derived)
@@ -227,5 +221,11 @@ class Table:
         return reader.load(present, self.file_format, schema).to(schema).drop(*self.derived)
 
 
+def stored_schema(spark: SparkSession, folder: str) -> StructType | None:
+    """The columns that the output table in this folder was written with; None if the folder holds no such table."""
+    file = f"{folder}/{_SCHEMA_FILE}"
+    return StructType.fromJson(json.loads(files.read_text(spark, file))) if files.exists(spark, file) else None
+
+
 def _number(partition: str) -> int:
     return int(partition.partition("=")[2])

@@ -75,6 +75,13 @@ class CurrentTable:
             self._changes.overwrite(noted.limit(0))
         return self._note(merged + waiting + count, waiting=0, batches=0)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Let `rows` be the whole table. Waiting changes are given up, so that none brings a removed row back."""
+        written = self._table.replace(rows)
+        if self._changes.exists():
+            self._changes.overwrite(self._changes.read().limit(0))
+        self._note(merged=written.count(), waiting=0, batches=0)
+
     def _note(self, merged: int, waiting: int, batches: int) -> None:
         self.output.set_note(self._changes.name, json.dumps([merged, waiting, batches]))
 

@@ -1,10 +1,14 @@
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+import pytest
+
 from stockyard.plans import messages as message_jobs
 from stockyard.plans import metrics as metric_jobs
 from stockyard.plans import storage as jobs
 from stockyard.session import local_rows
 from stockyard.sources import kafka
+from stockyard.sources.inputs import read_table
 from tests.builders import document, inventory_payload, item, message, point
 from tests.support import MONDAY, add_file, by, rows_of, stored, when, write_tables
 
@@ -133,6 +137,30 @@ def test_the_last_write_of_a_document_wins_also_when_merging_twice(spark, tmp_pa
     assert others == [[("shelf", "7")]]
 
 
+@pytest.mark.parametrize("purge", [jobs.log_retention_purge, jobs.store_retention_sweep])
+def test_a_later_merge_writes_only_its_changes_and_a_purge_takes_them_into_account(spark, tmp_path, purge):
+    def row_counts():
+        return {file: pq.read_metadata(file).num_rows for file in output.rglob("part-*.parquet")}
+
+    existing = [document(str(number), message="stored", logged_at=when()) for number in range(100)]
+    data = write_tables(tmp_path, topic_messages=[], raw_events=[], metric_points=[], log_documents=existing)
+    jobs.log_index_upsert(spark, data, output=(output := tmp_path / "out"))
+    before = row_counts()
+    expired = {"id": "1", "message": "expired", "timestamp": "2020-01-01T00:00:00Z"}
+    write_tables(data, topic_messages=[message(1, expired), message(2, {"id": "2", "message": "changed"})])
+    expected = {str(number): "stored" for number in range(100)} | {"1": "expired", "2": "changed"}
+    for _ in ("merge", "merge again"):
+        assert by(jobs.log_index_upsert(spark, data, output=output), "doc_id", "message") == expected
+        assert row_counts().items() >= before.items() and sum(row_counts().values()) == 102
+    assert by(read_table(spark, output, "log_documents"), "doc_id", "message") == expected
+
+    purge(spark, f"{output},{data}", output=output, as_of=when())
+    del expected["1"]
+    assert by(read_table(spark, output, "log_documents"), "doc_id", "message") == expected
+    assert by(stored(spark, output, "log_documents"), "doc_id", "message") == expected
+    assert "doc_key" in stored(spark, output, "log_documents/index_name=logs")[0]
+
+
 def test_purge_cuts_at_midnight_and_spares_other_indices(spark, tmp_path):
     midnight = when(days=-2, hours=-10)
     documents = [
