@@ -173,6 +173,11 @@ def test_routes_and_tiles_find_exactly_the_near_pairs(spark, key_blocks, tile_ro
     assert sorted({*pigeonhole.near_pairs(lines, routes, crowded, 0.8, spanning=False).collect()}) == expected
 
 
+def test_lines_are_not_shuffled_more_often_while_their_buckets_fit_a_tile():
+    keys, sizes = Similarity().simhash_keys(), (10**6, 3 * 10**7, 6 * 10**7, 10**8)
+    assert [len([*keys.routes(n_lines, pigeonhole.TILE_ROWS)]) for n_lines in sizes] == [28, 28, 28, 210]
+
+
 def test_scattered_typos_are_found_and_templated_lines_are_seldom_compared(spark, monkeypatch):
     # The lines and their misspellings are made up for the test.
     draw, counts, confirmed = random.Random(5), [], line_dedup._confirmed
