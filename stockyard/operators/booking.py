@@ -19,20 +19,18 @@ It is narrowed down in three steps:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockyard.operators import booking_fold
-from stockyard.operators.booking_fold import BookedSlice
 from stockyard.operators.components import connected_components, relabel
-from stockyard.operators.joins import lookup
+from stockyard.operators.joins import lookup, stack
 from stockyard.operators.ordering import OrderedGroups, sum_before
 from stockyard.session import checkpoint, local_rows, rows_per_task
 
@@ -133,8 +131,10 @@ class _Fold:
         else:
             # One range has no sampled bounds to fix, and all its accounts open with their stored balances.
             sliced, openings = grouped.withColumn("slice", lane), local_rows(grouped.sparkSession, [], _BALANCES)
-        schema = StructType([*sliced.schema, *StructType.fromDDL(_RESULTS)]).toNullable()
-        return self._apply(sliced, openings, BookedSlice.results, schema).drop("slice")
+        rows = self._in_order(sliced, openings)
+        schema = StructType([*rows.schema, *StructType.fromDDL(_RESULTS)]).toNullable()
+        booked = rows.mapInArrow(partial(booking_fold.results, transaction=self.transaction), schema)
+        return booked.where("opening IS NULL").drop("slice", "opening")
 
     def _true_openings(self, sliced: DataFrame) -> DataFrame:
         """The opening balance of every account in every slice."""
@@ -152,16 +152,13 @@ class _Fold:
 
     def _balances(self, sliced: DataFrame, openings: DataFrame) -> DataFrame:
         needed = sliced.select("slice", *POSTING_COLUMNS, *self.transaction, *self.order)
-        return self._apply(needed, openings, BookedSlice.balances, StructType.fromDDL(_BALANCES))
+        rows = self._in_order(needed, openings)
+        return rows.mapInArrow(partial(booking_fold.balances, transaction=self.transaction), _BALANCES)
 
-    def _apply(self, sliced: DataFrame, openings: DataFrame, report: Callable, schema: StructType) -> DataFrame:
-        transaction, order, arrow_schema = self.transaction, self.order, to_arrow_schema(schema)
-
-        def book_slice(rows: pa.Table, start: pa.Table) -> pa.Table:
-            return report(BookedSlice(rows, start, transaction, order)).cast(arrow_schema)
-
-        starts = openings.select("slice", "account", "opening").groupBy("slice")
-        return sliced.groupBy("slice").cogroup(starts).applyInArrow(book_slice, schema)
+    def _in_order(self, sliced: DataFrame, openings: DataFrame) -> DataFrame:
+        """Each slice as a sorted stream. Its openings belong to no transaction, and so come first."""
+        rows = stack(sliced, openings.select("slice", "account", "stored", "opening"))
+        return rows.repartition("slice").sortWithinPartitions("slice", *self.transaction, *self.order)
 
 
 def _with_corrections(balances: DataFrame) -> DataFrame:

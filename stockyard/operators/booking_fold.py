@@ -1,9 +1,14 @@
-"""The one sequential step of booking: applying a bounded slice of postings in order. See `booking`."""
+"""The one sequential step of booking: applying a bounded slice of postings in order. See `booking`.
+
+Postings arrive sorted by slice and transaction, and pass through batch by batch. Only the balances of one slice's
+accounts are held. A row with an `opening` posts nothing; it overrides the stored balance of its account.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from array import array
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,35 +17,39 @@ import pyarrow.compute as pc
 _UNLIMITED = 2**62
 
 
-class BookedSlice:
-    """A slice after booking. `openings` overrides the stored balances of some of its accounts."""
+def results(batches: Iterator[pa.RecordBatch], transaction: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Add `booked`, `failed` and `balance_before` to each row."""
+    for _, parts in groupby(_whole_transactions(batches, transaction), _slice_of):
+        accounts = _Accounts()
+        for postings in parts:
+            yield from accounts.book(postings, transaction).to_batches()
+
+
+def balances(batches: Iterator[pa.RecordBatch], transaction: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One row per slice and account, with the balances that it opens and closes with."""
+    for number, parts in groupby(_whole_transactions(batches, transaction), _slice_of):
+        accounts = _Accounts()
+        for postings in parts:
+            accounts.book(postings, transaction)
+        yield accounts.balances(number)
 
-    def __init__(self, postings: pa.Table, openings: pa.Table, transaction: Sequence[str], order: Sequence[str]):
-        self.postings = postings = postings.sort_by([(name, "ascending") for name in (*transaction, *order)])
-        encoded = pc.dictionary_encode(postings["account"].combine_chunks())
-        self.accounts, self.slots = encoded.dictionary, encoded.indices.to_numpy()
 
-        self.stored = np.zeros(len(self.accounts), np.int64)
-        self.stored[self.slots] = postings["stored"].to_numpy()
-        self.opening = self.stored.copy()
-        self.opening[pc.index_in(openings["account"], self.accounts).to_numpy()] = openings["opening"].to_numpy()
+class _Accounts:
+    """The accounts of one slice. Each has a slot in the arrays from its first row on."""
 
-        is_edge = np.zeros(len(postings) + 1, bool)
-        is_edge[[0, -1]] = True
-        for name in transaction:
-            is_edge[1:-1] |= pc.not_equal(postings[name][1:], postings[name][:-1]).to_numpy()
-        self._book(np.flatnonzero(is_edge).tolist())
+    def __init__(self):
+        self._slots: dict[str, int] = {}
+        self._stored, self._opening, self._balances, self._at_limit = array("q"), array("q"), array("q"), bytearray()
 
-    def _book(self, edges: list[int]) -> None:
-        slots, balances = self.slots.tolist(), self.opening.tolist()
+    def book(self, postings: pa.Table, transaction: Sequence[str]) -> pa.Table:
+        slots, balances, at_limit = self._open(postings), self._balances, self._at_limit
         changes, floors, ceilings, stops_at_zero = (
-            self.postings[name].fill_null(default).to_numpy().tolist()
+            postings[name].fill_null(default).to_numpy().tolist()
             for name, default in (("change", 0), ("floor", -_UNLIMITED), ("ceiling", _UNLIMITED), ("clamp", False))
         )
         before = [0] * len(slots)
-        self.booked, self.failed = np.ones(len(slots), bool), np.zeros(len(slots), bool)
-        self.at_limit = np.zeros(len(balances), bool)
-        for start, end in pairwise(edges):
+        booked, failed = np.ones(len(slots), bool), np.zeros(len(slots), bool)
+        for start, end in pairwise([*_starts(postings, transaction), len(slots)]):
             for i in range(start, end):
                 slot = slots[i]
                 before[i] = balances[slot]
@@ -48,27 +57,59 @@ class BookedSlice:
                 if not floors[i] <= after <= ceilings[i]:
                     for undone in range(i - 1, start - 1, -1):
                         balances[slots[undone]] = before[undone]
-                    self.booked[start:end] = False
-                    self.failed[i] = self.at_limit[slot] = True
+                    booked[start:end] = False
+                    failed[i] = at_limit[slot] = True
                     break
                 if after < 0 and stops_at_zero[i]:
-                    after, self.at_limit[slot] = 0, True
+                    after, at_limit[slot] = 0, True
                 balances[slot] = after
-        self.before, self.closing = np.array(before, np.int64), np.array(balances, np.int64)
+        added = {"booked": booked, "failed": failed, "balance_before": pa.array(np.array(before), mask=~booked)}
+        return pa.table({**{name: postings[name] for name in postings.column_names}, **added})
 
-    def results(self) -> pa.Table:
-        before = pa.array(self.before, mask=~self.booked)
-        added = {"booked": self.booked, "failed": self.failed, "balance_before": before}
-        return pa.table({**{name: self.postings[name] for name in self.postings.column_names}, **added})
-
-    def balances(self) -> pa.Table:
-        return pa.table(
+    def balances(self, slice_no: int) -> pa.RecordBatch:
+        return pa.record_batch(
             {
-                "slice": pa.repeat(self.postings["slice"][0], len(self.accounts)),
-                "account": self.accounts,
-                "stored": self.stored,
-                "opening": self.opening,
-                "closing": self.closing,
-                "at_limit": self.at_limit,
+                "slice": np.full(len(self._slots), slice_no, np.int32),
+                "account": pa.array([*self._slots], pa.string()),
+                "stored": np.asarray(self._stored),
+                "opening": np.asarray(self._opening),
+                "closing": np.asarray(self._balances),
+                "at_limit": np.frombuffer(self._at_limit, bool),
             }
         )
+
+    def _open(self, postings: pa.Table) -> list[int]:
+        """The slot of each row's account."""
+        known = len(self._slots)
+        slots = [self._slots.setdefault(account, len(self._slots)) for account in postings["account"].to_numpy()]
+        used, first_rows = np.unique(slots, return_index=True)
+        new = postings.select(["stored", "opening"]).take(first_rows[used >= known])
+        opening = pc.coalesce(new["opening"], new["stored"]).to_numpy().astype(np.int64).tobytes()
+        self._stored.frombytes(new["stored"].to_numpy().astype(np.int64).tobytes())
+        self._opening.frombytes(opening)
+        self._balances.frombytes(opening)
+        self._at_limit.extend(bytes(len(new)))
+        return slots
+
+
+def _whole_transactions(batches: Iterator[pa.RecordBatch], transaction: Sequence[str]) -> Iterator[pa.Table]:
+    """The rows, cut anew so that a table has one slice and no transaction is split."""
+    rest = []
+    for batch in filter(len, batches):
+        rows = pa.concat_tables([*rest, pa.Table.from_batches([batch])])
+        borders = sorted({*_starts(rows, ["slice"]), _starts(rows, ["slice", *transaction])[-1]})
+        yield from (rows[start:end] for start, end in pairwise(borders))
+        rest = [rows[borders[-1] :]]
+    yield from rest
+
+
+def _starts(rows: pa.Table, columns: Sequence[str]) -> list[int]:
+    """Where each run of equal values begins. A null equals nothing."""
+    is_start = np.arange(len(rows)) == 0
+    for name in columns:
+        is_start[1:] |= pc.not_equal(rows[name][1:], rows[name][:-1]).fill_null(True).to_numpy()
+    return np.flatnonzero(is_start).tolist()
+
+
+def _slice_of(postings: pa.Table) -> int:
+    return postings["slice"][0].as_py()
