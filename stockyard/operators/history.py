@@ -7,6 +7,7 @@ then lies within one block, whose size is bounded, and all windows share a singl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from stockyard.operators import history_scans
 from stockyard.operators.history_scans import over_peers
+from stockyard.session import rows_per_task, spread
 
 # The scans travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(history_scans)
@@ -28,13 +30,20 @@ HISTORY_OFFSETS = 1000
 BLOCK_OFFSETS = 4096 - HISTORY_OFFSETS
 
 _BLOCK = "_block"
+# A task holds its rows once for each set of keys that a window sorts them by, so it gets fewer than other tasks.
+_SHARE_OF_TASK = 0.5
 
 
 def in_blocks(events: DataFrame) -> DataFrame:
-    """Partition distinct events for the windows below. `own_rows` removes the copies afterwards."""
-    offset = F.col("offset_no")
+    """Partition distinct events for the windows below. `own_rows` removes the copies afterwards.
+
+    The blocks are counted first, so that a longer log takes more tasks and not larger ones.
+    """
+    offset, task_rows = F.col("offset_no"), rows_per_task(events.sparkSession) * _SHARE_OF_TASK
+    n_blocks = events.select("partition_no", _block_of(offset)).distinct().count()
+    tasks = math.ceil(n_blocks / max(task_rows // (BLOCK_OFFSETS + HISTORY_OFFSETS), 1))
     blocks = F.sequence(_block_of(offset), _block_of(offset + (HISTORY_OFFSETS - 1)), F.lit(BLOCK_OFFSETS))
-    return events.withColumn(_BLOCK, F.explode(blocks)).repartition(_BLOCK, "partition_no")
+    return spread(events.withColumn(_BLOCK, F.explode(blocks)), tasks, _BLOCK, "partition_no")
 
 
 def own_rows(blocked: DataFrame) -> DataFrame:

@@ -63,6 +63,17 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(-(-n_rows // rows_per_task(spark)), 1)
 
 
+def spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Partition by the keys, into `tasks` parts unless Spark would use that many anyway.
+
+    Left alone, Spark makes no more parts than the session's shuffle partitions, and merges them by their compressed
+    size. Either way a task that sorts its rows would hold more of them as the data grows.
+    """
+    spark = rows.sparkSession
+    anyway = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys) if tasks > anyway else rows.repartition(*keys)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may do without the setting."""
     context = spark.sparkContext

@@ -4,8 +4,9 @@ from decimal import Decimal
 
 import pytest
 
-from stockyard.operators.history import BLOCK_OFFSETS
+from stockyard.operators.history import BLOCK_OFFSETS, in_blocks
 from stockyard.plans import anomalies as jobs
+from stockyard.session import ROWS_PER_TASK
 from tests.builders import event, item, stock
 from tests.support import assert_same_rows, by, rows_of, run_sql, statement_for, stored, when, write_tables
 
@@ -146,3 +147,12 @@ def test_a_size_on_a_quartile_fence_is_no_outlier(spark, tmp_path):
     events = runs(**{name: [{"quantity": size} for size in history] for name, history in sizes.items()})
     found = jobs.quantity_iqr_outliers(spark, write_tables(tmp_path, raw_events=events))
     assert by(found, "item_id", "q1", "q3", "upper_bound") == {"beyond": (2, 4, 7), "between": (2, 4, 7)}
+
+
+def test_a_longer_log_takes_more_tasks(spark, configure):
+    def tasks(n_blocks):
+        events = spark.range(n_blocks * BLOCK_OFFSETS).selectExpr("0 AS partition_no", "id AS offset_no")
+        return in_blocks(events).rdd.getNumPartitions()
+
+    configure({ROWS_PER_TASK: 20_000})
+    assert (tasks(12), tasks(48)) == (6, 24)
