@@ -12,9 +12,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockyard.session import checkpoint
+from stockyard.session import checkpoint, rows_per_task, spread
 
 _GROUP, _SLICE, _PLACE = "_of_group", "_slice", "_place"
+# Spark windows this many rows without a spillable buffer, so shorter slices would save nothing.
+_MIN_SLICE_ROWS = 4096
 
 Order = Sequence[Column | str]
 
@@ -69,15 +71,21 @@ class OrderedGroups:
 
     _rows: DataFrame
     _border_groups: DataFrame | None = None
+    _tasks: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedGroups:
-        """Slice by sampled ranges. Only the first group of a slice can have begun in an earlier one."""
-        placed = {_GROUP: _group(keys), _SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+        """Slice by sampled ranges, and cut these to the size of a task.
+
+        Only the first group of a slice can have begun in an earlier one.
+        """
+        slice_rows = max(rows_per_task(rows.sparkSession), _MIN_SLICE_ROWS)
+        placed = {_GROUP: _group(keys), _PLACE: F.monotonically_increasing_id()}
         in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         # The checkpoint fixes the sampled bounds for every reader.
-        sliced = checkpoint(in_order.withColumns(placed))
-        return cls(sliced, sliced.where(F.col(_PLACE) == _first_place()).select(_GROUP))
+        sliced = checkpoint(in_order.withColumns(placed)).withColumn(_SLICE, _first_place(slice_rows))
+        border_groups = sliced.where(F.col(_PLACE) == F.col(_SLICE)).select(_GROUP)
+        return cls(sliced, border_groups, sliced.count() // slice_rows)
 
     @classmethod
     def in_spans(cls, rows: DataFrame, keys: Sequence[str], place: Column, span: int) -> OrderedGroups:
@@ -96,10 +104,12 @@ class OrderedGroups:
             for name, figure in figures.items()
         ]
         rows = self._rows.join(self._carried(figures), [_GROUP, _SLICE], "left")
-        return replace(self, _rows=rows.select(*self._rows.columns, *added))
+        # Later calls find the rows partitioned already.
+        rows = spread(rows, self._tasks, _GROUP, _SLICE) if self._tasks else rows
+        return replace(self, _rows=rows.select(*self._rows.columns, *added), _tasks=0)
 
     def _carried(self, figures: dict[str, Running]) -> DataFrame:
-        """What other slices contribute. Ranges give two rows per partition at most, few enough to broadcast."""
+        """What other slices contribute. Ranges give two rows per slice at most, few enough to broadcast."""
         rows, slices = self._rows, Window.partitionBy(_GROUP).orderBy(_SLICE)
         if self._border_groups is not None:
             rows = rows.join(F.broadcast(self._border_groups), _GROUP, "left_semi")
@@ -141,9 +151,9 @@ def top_rows(rows: DataFrame, order: Order, limit: int, keys: Sequence[str] = ()
     return rows.orderBy(*order).limit(limit).withColumn("rank_no", rank)
 
 
-def _first_place() -> Column:
-    """Spark's increasing ids hold the partition's number above 33 bits that count its rows."""
-    return F.shiftleft(F.col(_SLICE).cast("long"), 33)
+def _first_place(slice_rows: int) -> Column:
+    """Where a row's slice begins. Spark's increasing ids hold the partition's number above 33 bits that count rows."""
+    return F.col(_PLACE) - F.col(_PLACE).bitwiseAND(2**33 - 1) % slice_rows
 
 
 def _group(keys: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ from stockyard.operators.ordering import (
     sum_before,
     top_rows,
 )
-from stockyard.session import local_rows
+from stockyard.session import ROWS_PER_TASK, local_rows
 from tests.support import by
 
 draw = random.Random(2)
@@ -58,3 +58,12 @@ def test_rows_are_numbered_across_slices(rows, keys):
     for limit in (5, 5000):
         best = top_rows(rows, [F.desc("id")], limit, keys)
         assert by(best, "id", "rank_no") == {i: n for i, n in expected.items() if n <= limit}
+
+
+def test_a_long_ordering_is_windowed_in_tasks_of_bounded_size(spark, configure):
+    configure({ROWS_PER_TASK: 5000})
+    rows = spark.range(200_000).withColumn("key", F.col("id") % 3)
+    numbered = number_rows(rows, ["key"], ["id"], "number").withColumn("task", F.spark_partition_id())
+    tasks = numbered.groupBy("task").agg(F.count("*"), F.count_if(F.expr("number != id div 3 + 1"))).collect()
+    assert max(size for _, size, _ in tasks) < 50_000 and sum(size for _, size, _ in tasks) == 200_000
+    assert not any(wrong for _, _, wrong in tasks)
