@@ -31,7 +31,7 @@ BLOCK_OFFSETS = 4096 - HISTORY_OFFSETS
 
 _BLOCK = "_block"
 # A task holds its rows once for each set of keys that a window sorts them by, so it gets fewer than other tasks.
-_SHARE_OF_TASK = 0.5
+_SHARE_OF_TASK = 0.25
 
 
 def in_blocks(events: DataFrame) -> DataFrame:

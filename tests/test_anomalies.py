@@ -155,4 +155,4 @@ def test_a_longer_log_takes_more_tasks(spark, configure):
         return in_blocks(events).rdd.getNumPartitions()
 
     configure({ROWS_PER_TASK: 20_000})
-    assert (tasks(12), tasks(48)) == (6, 24)
+    assert (tasks(12), tasks(48)) == (12, 48)
