@@ -41,3 +41,13 @@ def scoring_tasks(configure, monkeypatch):
 def test_the_alert_stream_takes_a_task_per_block(spark, bursts, scoring_tasks):
     alerts = rows_of(jobs.anomaly_alert_stream(spark, bursts))
     assert [row["anomaly_type"] for row in alerts] == ["frequency_anomaly"] * N_BLOCKS and scoring_tasks == [N_BLOCKS]
+
+
+def test_the_monitored_consumer_takes_a_task_per_block(spark, bursts, scoring_tasks):
+    (hour,) = rows_of(jobs.consumer_health_stream(spark, bursts))
+    assert (hour["accepted"], hour["anomalies"], scoring_tasks) == (N_BLOCKS * BURST, N_BLOCKS, [N_BLOCKS])
+
+
+def test_the_consumer_takes_a_task_per_block(spark, bursts, scoring_tasks):
+    verdicts = [row["anomaly_detected"] for row in rows_of(jobs.inventory_consumer_stream(spark, bursts))]
+    assert (len(verdicts), sum(verdicts), scoring_tasks) == (N_BLOCKS * BURST, N_BLOCKS, [N_BLOCKS])
