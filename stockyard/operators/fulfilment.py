@@ -28,7 +28,7 @@ from stockyard.functions.classify import first_label
 from stockyard.operators import allocation, item_fold, ledger, order_intake, order_reports, order_status, picking
 from stockyard.operators.joins import lookup, sharing_keys, stack
 from stockyard.operators.ledger import REQUEST_ORDER
-from stockyard.session import Keep, concurrently, materialize, scratch_tables
+from stockyard.session import Keep, concurrently, materialize, scratch_tables, spread, tasks_for
 
 # The fold travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(item_fold)
@@ -205,12 +205,18 @@ def _fixed_signals(shares: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _settle(events: DataFrame, fixed_signals: DataFrame, keep: Keep) -> DataFrame:
     """The events of requests with their final results, and the `new_status` that they take their order to, if any."""
-    passes = [keep(_play(events.withColumn("is_refused", F.lit(False)), 0))]
+    # Every pass waits for the task with the busiest item, so the other items of that task must not grow in number.
+    tasks = tasks_for(events.sparkSession, events.count())
+
+    def play(some_events: DataFrame, pass_no: int) -> DataFrame:
+        return keep(_play(spread(some_events, tasks, "item_id"), pass_no))
+
+    passes = [play(events.withColumn("is_refused", F.lit(False)), 0)]
     judged = keep(_judge(_signals(passes[0]), fixed_signals))
     while not (mistaken := judged.where("is_mistaken")).isEmpty():
         refused = judged.where("must_be_refused").selectExpr("request_id", "true AS is_refused").distinct()
         again = lookup(sharing_keys(events, mistaken, ["item_id"]), refused, "request_id")
-        passes.append(keep(_play(again.fillna({"is_refused": False}), len(passes))))
+        passes.append(play(again.fillna({"is_refused": False}), len(passes)))
         standing = judged.join(mistaken.select("item_id").distinct(), "item_id", "left_anti").select(*_SIGNAL)
         judged = keep(_judge(standing.union(_signals(passes[-1])), fixed_signals))
 
@@ -222,8 +228,9 @@ def _settle(events: DataFrame, fixed_signals: DataFrame, keep: Keep) -> DataFram
 
 
 def _play(events: DataFrame, pass_no: int) -> DataFrame:
+    """The `events` are partitioned by item."""
     result_type = DataType.fromDDL(item_fold.RESULT)
-    in_order = events.repartition("item_id").sortWithinPartitions("item_id", *REQUEST_ORDER)
+    in_order = events.sortWithinPartitions("item_id", *REQUEST_ORDER)
     schema = StructType([*events.schema, StructField("result", result_type)]).toNullable()
     played = in_order.mapInArrow(partial(item_fold.play, result_type=to_arrow_type(result_type)), schema)
     results = {name: F.col("result")[name] for name in result_type.names}

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import heapq
-from collections import Counter
+from collections import Counter, namedtuple
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 
 # `closes` says that a completion leaves nothing of the order open on this item, and `opened` is the change of that.
@@ -17,7 +17,11 @@ RESULT = """struct<outcome: string, location_id: string, new_quantity: bigint, d
 
 _NEEDED_STATUS = {"assign": "pending", "start": "assigned", "complete": "in_progress"}
 
-Event = SimpleNamespace
+Event = namedtuple(
+    "Event",
+    """item_id kind location_id quantity fault action destination_id order_id open_tasks missing_units is_last
+    is_refused task_id task pick_no assigned_to user_name""",
+)
 
 
 @dataclass
@@ -121,7 +125,19 @@ def play(batches: Iterator[pa.RecordBatch], result_type: pa.StructType) -> Itera
     item = _Item(None)
     for batch in batches:
         results = []
-        for row in batch.drop_columns(["requested_at", "request_id"]).to_pylist():
-            item = item if row["item_id"] == item.item_id else _Item(row["item_id"])
-            results.append(item.apply(Event(**row)))
+        for event in map(Event._make, zip(*[_values(batch[name]) for name in Event._fields], strict=True)):
+            item = item if event.item_id == item.item_id else _Item(event.item_id)
+            results.append(item.apply(event))
         yield batch.append_column("result", pa.array(results, result_type))
+
+
+def _values(column: pa.Array) -> list:
+    """Like `to_pylist`, but without an Arrow scalar per value, which takes longer than playing the event."""
+    present, values = column.drop_null(), np.full(len(column), None, object)
+    if pa.types.is_struct(column.type):
+        names, fields = [part.name for part in column.type], map(_values, present.flatten())
+        found = [dict(zip(names, row, strict=True)) for row in zip(*fields, strict=True)]
+    else:
+        found = present.to_numpy(zero_copy_only=False)
+    values[column.is_valid().to_numpy(zero_copy_only=False)] = found
+    return values.tolist()
