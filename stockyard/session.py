@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -21,6 +21,14 @@ ROWS_PER_TASK = "spark.stockyard.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 _COMPRESSION = "zstd"
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_INITIAL_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Spark measures parts compressed, and a task that sorts JSON holds about ten times as much.
+_SMALL_PARTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -133,12 +141,29 @@ def _write_and_read(rows: DataFrame, folder: str, compression: str = _COMPRESSIO
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+@contextmanager
+def bounded_shuffles(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Within the block, more rows take more tasks and not larger ones.
+
+    Shuffles start with enough parts for `n_rows`, which Spark merges or splits to a small size. A join with a table
+    too large to broadcast hashes that table's parts, so the rows of a hot key stream past instead of being sorted.
+    """
+    parts = int(spark.conf.get(_INITIAL_PARTS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    with ExitStack() as changed:
+        for name, value in {**_SMALL_PARTS, _INITIAL_PARTS: str(max(parts, tasks_for(spark, n_rows)))}.items():
+            changed.enter_context(setting(spark, name, value))
+        yield
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
-from stockyard.session import local_rows, setting
+from stockyard.session import bounded_shuffles, local_rows
 from stockyard.sources import files
 from stockyard.sources.outputs import Output
 
@@ -38,10 +38,10 @@ def run_batches(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch_no, done = batch_id + 1, last_batch(output)
         try:
-            has_rows = batch.persist().count() > 0
-            if done is None or (has_rows and batch_no > done):
+            n_rows = batch.persist().count()
+            if done is None or (n_rows and batch_no > done):
                 # A stateful stream turns adaptive planning off, but the handler needs it to split hot keys.
-                with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"), output.together():
+                with bounded_shuffles(batch.sparkSession, n_rows), output.together():
                     handle(batch, batch_no)
                     set_last_batch(output, batch_no)
         finally:

@@ -1,10 +1,13 @@
 """However large a batch of the consumer is, its events are scored in tasks of bounded size."""
 
+import re
+
 import pytest
 
 from stockyard.operators import history
 from stockyard.plans import messages as jobs
 from stockyard.session import ROWS_PER_TASK
+from stockyard.streaming import consumer
 from tests.builders import inventory_payload, item, location, message, stock
 from tests.support import rows_of, write_tables
 
@@ -51,3 +54,20 @@ def test_the_monitored_consumer_takes_a_task_per_block(spark, bursts, scoring_ta
 def test_the_consumer_takes_a_task_per_block(spark, bursts, scoring_tasks):
     verdicts = [row["anomaly_detected"] for row in rows_of(jobs.inventory_consumer_stream(spark, bursts))]
     assert (len(verdicts), sum(verdicts), scoring_tasks) == (N_BLOCKS * BURST, N_BLOCKS, [N_BLOCKS])
+
+
+@pytest.mark.parametrize("job", [jobs.inventory_consumer_stream])
+def test_joins_sort_no_events_and_their_parts_follow_the_batch(spark, bursts, configure, monkeypatch, capsys, job):
+    configure({ROWS_PER_TASK: BURST, "spark.sql.autoBroadcastJoinThreshold": -1})
+    checkpoint = consumer.checkpoint
+
+    def explained(events):
+        stored = checkpoint(events)
+        events.explain()
+        return stored
+
+    monkeypatch.setattr(consumer, "checkpoint", explained)
+    job(spark, bursts)
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert plan.count("ShuffledHashJoin") == 3 and "SortMergeJoin" not in plan
+    assert re.findall(r"hashpartitioning\(location_id#\d+, (\d+)\)", plan) == [str(N_BLOCKS)] * 2
