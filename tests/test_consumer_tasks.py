@@ -56,7 +56,7 @@ def test_the_consumer_takes_a_task_per_block(spark, bursts, scoring_tasks):
     assert (len(verdicts), sum(verdicts), scoring_tasks) == (N_BLOCKS * BURST, N_BLOCKS, [N_BLOCKS])
 
 
-@pytest.mark.parametrize("job", [jobs.inventory_consumer_stream])
+@pytest.mark.parametrize("job", [jobs.inventory_consumer_stream, jobs.consumer_health_stream])
 def test_joins_sort_no_events_and_their_parts_follow_the_batch(spark, bursts, configure, monkeypatch, capsys, job):
     configure({ROWS_PER_TASK: BURST, "spark.sql.autoBroadcastJoinThreshold": -1})
     checkpoint = consumer.checkpoint
