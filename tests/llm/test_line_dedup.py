@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockyard.llm import jobs, line_dedup, line_fingerprints, pigeonhole
-from stockyard.llm.edit_distance import is_within, with_anchored_distance
+from stockyard.llm.edit_distance import is_within, least_edits, with_anchored_distance
 from stockyard.llm.line_dedup import Similarity
 from stockyard.llm.union_find import DisjointSets
 from stockyard.session import local_rows
@@ -209,6 +209,21 @@ def test_stopping_early_keeps_the_exact_edit_distance():
         assert [is_within(a, b, distance + slack) for slack in (-9, -1, 0, 30)] == [False, False, True, True]
 
 
+def test_screening_never_overstates_the_edit_distance():
+    draw, pairs = random.Random(9), [("", ""), ("a\0", "a\0"), ("a" * 200, "a" * 130), ("x" * 2000, "y")]
+    for _ in range(300):
+        line = "".join(draw.choices(draw.choice(["ab", "abi\0é漢\U0001f600 "]), k=draw.randrange(200)))
+        pairs += [(line, misspelt_by(draw, line, 0.2)[draw.randrange(9) :]), (line, line[::-1]), (line, line)]
+    assert all(least_edits(*zip(*pairs, strict=True)) <= [*starmap(edit_distance, pairs)])
+    assert not least_edits([""] * 100, [""] * 100).any()
+
+
+def test_screening_settles_lines_that_share_only_a_template():
+    template = "this page was generated by the archive tool for "
+    ones, others = ([template + " ".join(invented_words(12, 2 * i + side)) for i in range(1500)] for side in (0, 1))
+    assert all(5 * least_edits(ones, others) > np.maximum([*map(len, ones)], [*map(len, others)]))
+
+
 def test_very_long_lines_with_scattered_edits_need_no_quadratic_search(spark):
     draw = random.Random(2)
     words = draw.choices(["the", "of", *invented_words(50)], k=150_000)
