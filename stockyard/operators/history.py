@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from stockyard.operators import history_scans
 from stockyard.operators.history_scans import over_peers
-from stockyard.session import rows_per_task, spread
+from stockyard.session import rows_per_task, usual_tasks
 
 # The scans travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(history_scans)
@@ -29,7 +29,7 @@ HISTORY_OFFSETS = 1000
 # With its copies a block has under 4096 rows, the most that Spark windows without a spillable buffer.
 BLOCK_OFFSETS = 4096 - HISTORY_OFFSETS
 
-_BLOCK = "_block"
+_BLOCK, _TASK = "_block", "_task"
 # A task holds its rows once for each set of keys that a window sorts them by, so it gets fewer than other tasks.
 _SHARE_OF_TASK = 0.25
 
@@ -43,16 +43,19 @@ def in_blocks(events: DataFrame) -> DataFrame:
     n_blocks = events.select("partition_no", _block_of(offset)).distinct().count()
     tasks = math.ceil(n_blocks / max(task_rows // (BLOCK_OFFSETS + HISTORY_OFFSETS), 1))
     blocks = F.sequence(_block_of(offset), _block_of(offset + (HISTORY_OFFSETS - 1)), F.lit(BLOCK_OFFSETS))
-    return spread(events.withColumn(_BLOCK, F.explode(blocks)), tasks, _BLOCK, "partition_no")
+    blocked = events.withColumn(_BLOCK, F.explode(blocks)).withColumn(_TASK, _task_of_block(max(tasks, 1)))
+    if tasks > usual_tasks(events.sparkSession):
+        return blocked.repartitionById(tasks, _TASK)
+    return blocked.repartition(_BLOCK, "partition_no")
 
 
 def own_rows(blocked: DataFrame) -> DataFrame:
-    return blocked.where(_is_own()).drop(_BLOCK)
+    return blocked.where(_is_own()).drop(_BLOCK, _TASK)
 
 
 def in_order(*keys: str) -> WindowSpec:
     """The block's events that share the keys, in arrival order."""
-    return Window.partitionBy(_BLOCK, "partition_no", *keys).orderBy("offset_no")
+    return Window.partitionBy(_BLOCK, "partition_no", _TASK, *keys).orderBy("offset_no")
 
 
 def peers(*keys: str) -> WindowSpec:
@@ -105,7 +108,16 @@ def with_scans(blocked: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
             result = result.append_column(name, over_peers(block, keys, reach, figure, inputs))
         return result.cast(arrow_schema)
 
-    return blocked.withColumns(columns).groupBy(_BLOCK, "partition_no").applyInArrow(scan_block, schema)
+    return blocked.withColumns(columns).groupBy(_BLOCK, "partition_no", _TASK).applyInArrow(scan_block, schema)
+
+
+def _task_of_block(tasks: int) -> Column:
+    """Consecutive blocks go to the tasks in turn, where hashing them would overfill some tasks.
+
+    Each lap starts at a hashed task, so that blocks with regular gaps between them are spread too.
+    """
+    number = f"({_BLOCK} div {BLOCK_OFFSETS})"
+    return F.expr(f"int(pmod({number} + hash(partition_no, {number} div {tasks}), {tasks}))")
 
 
 def _is_own() -> Column:

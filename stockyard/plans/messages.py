@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from stockyard.operators import inventory_messages as messages
 from stockyard.operators.alert_rules import RulePack
 from stockyard.operators.events import TOPIC_POSITION
 from stockyard.session import checkpoint
-from stockyard.sources.inputs import FILES_PER_BATCH, read_table, read_tables, stream_table
+from stockyard.sources.inputs import FILES_PER_BATCH, batch_rows, read_table, read_tables, stream_table
 from stockyard.sources.outputs import Output
+from stockyard.streaming.batches import state_sized_for
 from stockyard.streaming.consumer import InventoryConsumer, publish_processed
 from stockyard.streaming.health import HealthMonitor
 
@@ -23,7 +25,7 @@ def inventory_consumer_stream(
 ) -> DataFrame:
     """Consume inventory messages: quarantine the bad, publish the rest enriched and scored, and raise alerts."""
     consumer = InventoryConsumer(Output(spark, output), partial(read_table, spark, data_dir))
-    return consumer.run(stream_table(spark, data_dir, "topic_messages", files_per_batch)).select(
+    return _consume(spark, data_dir, files_per_batch, consumer.run).select(
         *TOPIC_POSITION,
         "item_id",
         "action",
@@ -48,7 +50,7 @@ def consumer_health_stream(
     out = Output(spark, output)
     monitor = HealthMonitor(out)
     consumer = InventoryConsumer(out, partial(read_table, spark, data_dir), monitor=monitor)
-    consumer.run(stream_table(spark, data_dir, "topic_messages", files_per_batch))
+    _consume(spark, data_dir, files_per_batch, consumer.run)
     return monitor.hourly()
 
 
@@ -57,7 +59,7 @@ def anomaly_alert_stream(
 ) -> DataFrame:
     """Publish only the alerts: one keyed message, with its evidence, per anomalous inventory message."""
     consumer = InventoryConsumer(Output(spark, output), partial(read_table, spark, data_dir), alerts_only=True)
-    events = consumer.run(stream_table(spark, data_dir, "topic_messages", files_per_batch))
+    events = _consume(spark, data_dir, files_per_batch, consumer.run)
     return anomalies.as_alerts(events.where("anomaly_detected"))
 
 
@@ -65,9 +67,8 @@ def processed_event_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Publish each accepted message once with all its fields, derived values and current item and location details."""
-    source = stream_table(spark, data_dir, "topic_messages", files_per_batch)
-    feed = publish_processed(source, partial(read_table, spark, data_dir), Output(spark, output))
-    return processed_events.described(feed)
+    publish = partial(publish_processed, tables=partial(read_table, spark, data_dir), output=Output(spark, output))
+    return processed_events.described(_consume(spark, data_dir, files_per_batch, publish))
 
 
 def inventory_message_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -146,6 +147,14 @@ def user_security_report(
     return security.daily_user_report(read_table(spark, data_dir, "topic_messages"), suspicion)
 
 
+def _consume(
+    spark: SparkSession, data_dir: str, files_per_batch: int, run: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run a consumer on the message log. A larger backlog takes more tasks to drop its copies, and not larger ones."""
+    with state_sized_for(spark, batch_rows(spark, data_dir, "topic_messages", files_per_batch)):
+        return run(stream_table(spark, data_dir, "topic_messages", files_per_batch))
+
+
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Accepted messages, each once. Parsing comes first so that the shuffle does not carry the payloads."""
     sound = messages.accepted(messages.validate(read_table(spark, data_dir, "topic_messages")))

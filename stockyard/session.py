@@ -77,9 +77,12 @@ def spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
     Left alone, Spark makes no more parts than the session's shuffle partitions, and merges them by their compressed
     size. Either way a task that sorts its rows would hold more of them as the data grows.
     """
-    spark = rows.sparkSession
-    anyway = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys) if tasks > anyway else rows.repartition(*keys)
+    return rows.repartition(tasks, *keys) if tasks > usual_tasks(rows.sparkSession) else rows.repartition(*keys)
+
+
+def usual_tasks(spark: SparkSession) -> int:
+    """How many tasks Spark gives a shuffle of moderate size without being asked."""
+    return min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def shared_folder(spark: SparkSession) -> str:

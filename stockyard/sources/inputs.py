@@ -129,6 +129,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return _in_declared_order(reader.parquet(re.sub(r"\.parquet$", ".{parquet}", path)), name)
 
 
+def batch_rows(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> int:
+    """About how many rows a batch of `stream_table` has, going by the files that are there now."""
+    table = read_table(spark, data_dir, name)
+    return table.count() * files_per_batch // max(len(table.inputFiles()), files_per_batch)
+
+
 def run_select(spark: SparkSession, data_dir: str, statement: str, more_tables: Mapping[str, str]) -> DataFrame:
     """Run a query over the input tables and these Parquet folders. It runs as a subquery, so commands do not parse.
 

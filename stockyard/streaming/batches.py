@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Event
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
-from stockyard.session import bounded_shuffles, local_rows
+from stockyard.session import bounded_shuffles, local_rows, setting, tasks_for
 from stockyard.sources import files
 from stockyard.sources.outputs import Output
 
@@ -62,6 +62,16 @@ def run_query(writer: DataStreamWriter, output: Output, interval: str | None = N
         query.stop()
 
 
+def state_sized_for(spark: SparkSession, batch_rows: int) -> AbstractContextManager[None]:
+    """A stream that first starts within the block gets enough state partitions for batches of that many rows.
+
+    Each partition sorts its share of a batch in one task. Spark fixes their number at the first start, so a resumed
+    stream keeps those that it has.
+    """
+    name = "spark.sql.shuffle.partitions"
+    return setting(spark, name, str(max(int(spark.conf.get(name)), tasks_for(spark, batch_rows))))
+
+
 def last_batch(output: Output) -> int | None:
     number = output.note("last_batch")
     return None if number is None else int(number)

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from stockyard.operators.history import BLOCK_OFFSETS, in_blocks
+from stockyard.operators.history import BLOCK_OFFSETS, in_blocks, own_rows, peer_count
 from stockyard.plans import anomalies as jobs
 from stockyard.session import ROWS_PER_TASK
 from tests.builders import event, item, stock
@@ -156,3 +156,13 @@ def test_a_longer_log_takes_more_tasks(spark, configure):
 
     configure({ROWS_PER_TASK: 20_000})
     assert (tasks(12), tasks(48)) == (12, 48)
+
+
+def test_blocks_are_dealt_evenly_and_their_windows_share_one_shuffle(spark, configure, capsys):
+    configure({ROWS_PER_TASK: 66_000})
+    events = spark.range(48 * BLOCK_OFFSETS).selectExpr("0 AS partition_no", "id AS offset_no")
+    counted = own_rows(in_blocks(events).withColumn("peers", peer_count()))
+    sizes = counted.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert by(sizes, "task", "count") == dict.fromkeys(range(12), 4 * BLOCK_OFFSETS)
+    counted.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1 and counted.columns == [*events.columns, "peers"]

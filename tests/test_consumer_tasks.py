@@ -71,3 +71,11 @@ def test_joins_sort_no_events_and_their_parts_follow_the_batch(spark, bursts, co
     plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
     assert plan.count("ShuffledHashJoin") == 3 and "SortMergeJoin" not in plan
     assert re.findall(r"hashpartitioning\(location_id#\d+, (\d+)\)", plan) == [str(N_BLOCKS)] * 2
+
+
+def test_state_partitions_follow_the_backlog(spark, bursts, configure, tmp_path):
+    configure({ROWS_PER_TASK: BURST, "spark.sql.shuffle.partitions": 2})
+    (hour,) = rows_of(jobs.consumer_health_stream(spark, bursts, output=str(tmp_path / "out")))
+    assert len([*tmp_path.glob("out/_progress/state/0/[0-9]*")]) == N_BLOCKS
+    assert (hour["accepted"], hour["anomalies"]) == (N_BLOCKS * BURST, N_BLOCKS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
